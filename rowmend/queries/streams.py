@@ -31,8 +31,7 @@ def stream_workbook_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     inbox, output = scratch_path(spark, "inbox"), scratch_path(spark, "stream")
     for _ in replay_uploads(inputs.workbooks(spark, sf_dir), inbox):
         uploads.watch_uploads(spark, inbox, output).awaitTermination()
-    saved = Bundle(spark, output)
-    return uploads.uploads_by_school(saved.read("uploads"), saved.read("rows"))
+    return uploads.uploads_by_school(Bundle(spark, output))
 
 
 def stream_validation_gate(spark: SparkSession, sf_dir: str) -> DataFrame:

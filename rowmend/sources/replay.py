@@ -38,9 +38,13 @@ def _deliver(history: Folder, inbox: Folder, deliveries: int) -> Iterator[int]:
 def replay_records(records: DataFrame, arrived_at: str, inbox: str, deliveries: int = DELIVERIES) -> Iterator[int]:
     """Deliver a table as Parquet files."""
     spark = records.sparkSession
-    history = scratch_path(spark, "replay")
-    records.withColumn("delivery", period_number(records, arrived_at, deliveries)).write.partitionBy("delivery").parquet(history)
-    return _deliver(Folder(spark, history), Folder(spark, inbox), deliveries)
+    history = Folder(spark, scratch_path(spark, "replay"))
+    numbered = records.withColumn("delivery", period_number(records, arrived_at, deliveries))
+    numbered.write.partitionBy("delivery").parquet(history.location)
+    if not history.holds("delivery=0"):
+        # Even an empty history is delivered, so that the job publishes its tables.
+        records.write.parquet(f"{history.location}/delivery=0")
+    return _deliver(history, Folder(spark, inbox), deliveries)
 
 
 def replay_uploads(workbooks: DataFrame, inbox: str, deliveries: int = DELIVERIES) -> Iterator[int]:

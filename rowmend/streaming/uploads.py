@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowmend import school
+from rowmend.functions.columns import local_table
 from rowmend.scaling.lookup import Lookup, with_keys_in
 from rowmend.scaling.parallel import side_by_side
 from rowmend.scaling.scratch import stage
-from rowmend.sources.bundle import Draft
+from rowmend.sources.bundle import Bundle, Draft
 from rowmend.sources.uploads import empty_uploads, stream_uploads
 from rowmend.sources.workbooks import check_headers, rejection_reason, typed_rows, unpack_workbooks
 from rowmend.streaming.runner import start
@@ -57,9 +58,12 @@ def watch_uploads(spark: SparkSession, folder: str, output: str, every: str | No
     return start(stream_uploads(spark, folder), output, partial(_load_batch, folder), "append", every)
 
 
-def uploads_by_school(uploads: DataFrame, rows: DataFrame) -> DataFrame:
-    """Per school: its files, how many had each outcome, and the rows loaded from them."""
-    events = uploads.select("school_id", "outcome").unionByName(rows.select("school_id"), allowMissingColumns=True)
+def uploads_by_school(saved: Bundle) -> DataFrame:
+    """Per school: the files that :func:`watch_uploads` has met, their outcomes, and the rows loaded."""
+    events = local_table(saved.spark, [], "school_id long, outcome string")
+    if saved.version:
+        files, rows = saved.read("uploads").select(events.columns), saved.read("rows").select("school_id")
+        events = files.unionByName(rows, allowMissingColumns=True)
     return events.groupBy("school_id").agg(
         F.count("outcome").alias("uploads"),
         *[F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES],
