@@ -192,7 +192,7 @@ def _start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQue
         case "latest-values":
             return records.track_latest_valid_values(feed, *sink)
         case "repair" if args.learned:
-            return records.repair_submissions(feed, args.learned, *sink)
+            return records.repair_submissions(feed, records.load_repair(spark, args.learned), *sink)
         case "daily-quality":
             return monitors.monitor_daily_quality(feed, *sink)
         case "scorecards":

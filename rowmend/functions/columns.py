@@ -1,6 +1,7 @@
 """Choosing columns by type, and reshaping between wide rows and one row per column."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+Row = Mapping[str, object]
+
 
 def quoted(name: str) -> str:
     """The name as an identifier, so that dots and spaces in it mean nothing special."""
@@ -46,9 +49,14 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns({name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in floats})
 
 
+def number_sql(name: str) -> str:
+    """SQL for a numeric column as a double that is null where it is missing."""
+    return f"nanvl(double({quoted(name)}), NULL)"
+
+
 def number(name: str) -> Column:
     """A numeric column as a double that is null where it is missing."""
-    return F.expr(f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)")
+    return F.expr(number_sql(name))
 
 
 def as_doubles(df: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -56,10 +64,26 @@ def as_doubles(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.withColumns({name: number(name) for name in names})
 
 
-def stack(df: DataFrame, rows: Iterable[Mapping[str, object]], keep: Sequence[str] = ()) -> DataFrame:
+def _structs(rows: Iterable[Row]) -> Column:
+    def named(value: object, name: str) -> Column:
+        return (value if isinstance(value, Column) else F.lit(value)).alias(name)
+
+    return F.array(*[F.struct(*[named(value, name) for name, value in row.items()]) for row in rows])
+
+
+def stack(df: DataFrame, rows: Iterable[Row], keep: Sequence[str] = ()) -> DataFrame:
     """Turn each row into several. Each mapping gives one new row's expressions or constants."""
-    structs = [F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]
-    return df.select(*map(quoted, keep), F.inline(F.array(*structs)))
+    return df.select(*map(quoted, keep), F.inline(_structs(rows)))
+
+
+def aggregate_into_rows(df: DataFrame, rows: Iterable[Row]) -> DataFrame:
+    """A report of several rows from one pass. Each mapping gives one row's aggregates or constants."""
+    return df.agg(_structs(rows).alias("rows")).select(F.inline("rows"))
+
+
+def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables. A column that one of them lacks is null there."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
 def _cells(df: DataFrame, names: Sequence[str], keep: Sequence[str], kind: str) -> DataFrame:

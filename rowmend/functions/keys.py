@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from rowmend.functions.columns import quoted
 
-_DIGEST_LENGTH = 64
+LONG_TEXT_BYTES = 256
+
 _EXACT_TIMES = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -20,12 +21,13 @@ def compact(field: T.StructField) -> Column:
     """A stand-in for a column where only equality matters. Null stays null.
 
     Long text is replaced by the SHA-256 digest of the whole of it, so that pages of free text are
-    neither shuffled nor kept as state. Text that is kept is shorter than a digest and can't be
-    mistaken for one. Maps, which Spark doesn't compare, become their sorted entries.
+    not shuffled. A leading byte that UTF-8 never uses keeps digests apart from short text. Maps,
+    which Spark doesn't compare, become their sorted entries.
     """
     name = quoted(field.name)
     if isinstance(field.dataType, T.StringType):
-        return F.expr(f"if(octet_length({name}) < {_DIGEST_LENGTH}, {name}, sha2({name}, 256))")
+        digest = f"concat(X'FF', unhex(sha2({name}, 256)))"
+        return F.expr(f"if(octet_length({name}) < {LONG_TEXT_BYTES}, binary({name}), {digest})")
     if isinstance(field.dataType, T.BinaryType):
         return F.sha2(name, 256)
     if isinstance(field.dataType, T.MapType):

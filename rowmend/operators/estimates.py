@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowmend.functions.columns import (
+    aggregate_into_rows,
     column,
     listing_every_column,
     nan_to_null,
@@ -27,31 +28,29 @@ SKETCH_BITS = 15
 RANK_ACCURACY = 2_000
 
 
-def _hash(df: DataFrame, names: Sequence[str]) -> Column:
-    """64 bits per distinct combination. ``xxhash64`` alone passes over nulls, also inside lists."""
-    parts = []
-    for name in names:
+def _hashes(df: DataFrame, names: Sequence[str], keep: Sequence[Column] = ()) -> DataFrame:
+    """The columns as ``hash0``, ``hash1`` and so on: 64 bits per distinct value, null for a gap."""
+    hashes = []
+    for i, name in enumerate(names):
+        # Inside lists and structs, xxhash64 passes over nulls and would not tell their places apart.
         nested = isinstance(df.schema[name].dataType, T.ArrayType | T.StructType | T.MapType)
-        parts += [F.to_json(quoted(name)) if nested else column(name), F.isnull(quoted(name))]
-    return F.xxhash64(*parts)
-
-
-def _sketch_of_values(df: DataFrame, name: str) -> Column:
-    return F.hll_sketch_agg(F.when(F.isnotnull(quoted(name)), _hash(df, [name])), SKETCH_BITS)
+        value = f"to_json({quoted(name)})" if nested else quoted(name)
+        hashes.append(F.expr(f"if({quoted(name)} IS NULL, NULL, xxhash64({value})) AS hash{i}"))
+    return nan_to_null(df).select(*keep, *hashes)
 
 
 def approx_profile(df: DataFrame) -> DataFrame:
     """Per column: exact row and gap counts, and an estimate of its distinct values."""
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(quoted(name))).alias("missing_count"),
-            F.least(F.hll_sketch_estimate(_sketch_of_values(df, name)), F.count(quoted(name))).alias("unique_estimate"),
-        )
-        for name in df.columns
+    rows = [
+        {
+            "column_name": name,
+            "row_count": F.expr("count(*)"),
+            "missing_count": F.expr(f"count(*) - count(hash{i})"),
+            "unique_estimate": F.expr(f"least(hll_sketch_estimate(hll_sketch_agg(hash{i}, {SKETCH_BITS})), count(hash{i}))"),
+        }
+        for i, name in enumerate(df.columns)
     ]
-    return nan_to_null(df).agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    return aggregate_into_rows(_hashes(df, df.columns), rows)
 
 
 def _approx_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
@@ -89,14 +88,12 @@ def frequent_values(df: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def daily_sketches(df: DataFrame, day: str, key: str, record: Sequence[str]) -> DataFrame:
     """One summary of bounded size per ``day``: its rows, and sketches of its keys and its records."""
-    return (
-        nan_to_null(df)
-        .groupBy(column(day).alias("day"))
-        .agg(
-            F.count("*").alias("row_count"),
-            _sketch_of_values(df, key).alias("keys"),
-            F.hll_sketch_agg(_hash(df, record), SKETCH_BITS).alias("records"),
-        )
+    hashes = _hashes(df, [key, *record], keep=[column(day).alias("day")])
+    whole = F.xxhash64(*[F.expr(f"coalesce(hash{i}, 0)") for i in range(1, len(record) + 1)])
+    return hashes.groupBy("day").agg(
+        F.count("*").alias("row_count"),
+        F.hll_sketch_agg("hash0", SKETCH_BITS).alias("keys"),
+        F.hll_sketch_agg(whole, SKETCH_BITS).alias("records"),
     )
 
 
@@ -116,14 +113,13 @@ def sampled_quality(df: DataFrame, rules: Sequence[RangeRule], chance: float, se
     ``place`` names columns that tell all rows apart, copies too, such as a file's
     ``_metadata.file_name`` and ``_metadata.row_index``.
     """
-    estimates = [
-        F.struct(
-            F.lit(rule.column).alias("column_name"),
-            F.count("*").alias("sample_rows"),
-            (F.try_divide(F.count(rule.value), F.count("*")) * 100).alias("completeness_pct"),
-            or_perfect(F.try_divide(F.count(rule.valid_value), F.count(rule.value)) * 100).alias("validity_pct"),
-        )
+    rows = [
+        {
+            "column_name": rule.column,
+            "sample_rows": F.count("*"),
+            "completeness_pct": F.try_divide(F.count(rule.value), F.count("*")) * 100,
+            "validity_pct": or_perfect(F.try_divide(F.count(rule.valid_value), F.count(rule.value)) * 100),
+        }
         for rule in rules
     ]
-    sample = df.where(by_chance(chance, seed, "sample", *place))
-    return sample.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
+    return aggregate_into_rows(df.where(by_chance(chance, seed, "sample", *place)), rows)

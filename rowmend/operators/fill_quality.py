@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowmend.functions.columns import column, number, quoted
+from rowmend.functions.columns import aggregate_into_rows, column, number, quoted
 from rowmend.operators.impute import Filler
 from rowmend.operators.knn import Neighbourhood, impute_knn
 from rowmend.operators.statistics import describe, summarise_columns
@@ -74,8 +74,13 @@ def backtest(df: DataFrame, target: str, features: Sequence[str], row_id: str, k
         predictions[f"knn_{k}"] = f"try_divide(aggregate(slice(others, 1, {k}), 0D, (a, b) -> a + b), least({k}, size(others)))"
     known = centre.attach(nearest.attach(cases)).withColumn("others", F.expr("filter(nearest, n -> n.case_id <> case_id).value"))
     errors = known.selectExpr(*[f"{predicted} - value AS {method}" for method, predicted in predictions.items()])
-    results = [
-        f"struct('{method}' AS method, count(*) AS case_count, avg(abs({method})) AS mae, sqrt(avg({method} * {method})) AS rmse)"
+    rows = [
+        {
+            "method": method,
+            "case_count": F.count("*"),
+            "mae": F.expr(f"avg(abs({method}))"),
+            "rmse": F.expr(f"sqrt(avg({method} * {method}))"),
+        }
         for method in predictions
     ]
-    return errors.agg(F.array(*map(F.expr, results)).alias("results")).select(F.inline("results"))
+    return aggregate_into_rows(errors, rows)

@@ -5,12 +5,12 @@ group columns and one column per filled column, which can be inspected, saved an
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmend.functions.columns import as_doubles, column, nan_to_null, number, quoted
+from rowmend.functions.columns import as_doubles, column, nan_to_null, number, quoted, union_by_name
 from rowmend.functions.numbers import count_true
 from rowmend.operators.statistics import KURTOSIS_LIMIT, kurtosis_gate, summarise_columns
 from rowmend.scaling.lookup import Lookup
@@ -44,7 +44,7 @@ def modes(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Data
         F.expr(f"min(struct(-_count, {quoted(name)} AS value)) FILTER (WHERE {quoted(name)} IS NOT NULL)")["value"].alias(name)
         for name in columns
     ]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts).groupBy(*keys).agg(*winners)
+    return union_by_name(counts).groupBy(*keys).agg(*winners)
 
 
 def adaptive_choices(

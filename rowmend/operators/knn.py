@@ -10,20 +10,38 @@ The number of searches can reach three to the power of the number of features, s
 for a handful of features.
 """
 
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowmend.functions.columns import as_doubles, column, local_table, number, quoted, stack
+from rowmend.functions.columns import as_doubles, column, quoted, stack
 from rowmend.functions.numbers import count_true
 from rowmend.operators.impute import Filler, means
 from rowmend.scaling.lookup import Lookup
 from rowmend.scaling.nearest import first_per_position, nearest_candidates
 from rowmend.scaling.parallel import side_by_side
 
+MAX_FEATURES = 16
+
+
+class _Search(NamedTuple):
+    """Three sets of features as bits: those that the donors have, those compared and those donated."""
+
+    offered: int
+    shared: int
+    donated: int
+
+    @property
+    def number(self) -> int:
+        return sum(bits << (i * MAX_FEATURES) for i, bits in enumerate(self))
+
+    @classmethod
+    def numbered(cls, number: int) -> "_Search":
+        return cls(*((number >> (i * MAX_FEATURES)) % (1 << MAX_FEATURES) for i in range(3)))
+
 
 @dataclass(frozen=True)
 class Neighbourhood:
@@ -40,89 +58,123 @@ class Neighbourhood:
     unique: bool = True
     k: int = 5
 
+    def __post_init__(self):
+        if len(self.features) > MAX_FEATURES or not set(self.targets) <= set(self.features):
+            raise ValueError(f"the targets must be among the features, of which there can be {MAX_FEATURES}")
+
     def bit(self, feature: str) -> int:
         return 1 << list(self.features).index(feature)
 
     @property
     def pattern(self) -> Column:
         """The set of features that a row has, as a sum of their bits."""
-        return F.expr(" + ".join(f"if({quoted(name)} IS NULL, 0L, {self.bit(name)}L)" for name in self.features))
+        return F.expr(" + ".join(f"if({quoted(name)} IS NULL, 0, {self.bit(name)})" for name in self.features))
 
     @property
     def has_gap(self) -> Column:
-        return count_true(F.isnull(quoted(name)) for name in self.targets) > 0
+        return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in self.targets))
+
+    @property
+    def axes(self) -> list[str]:
+        return [f"_x{i}" for i in range(len(self.features))]
 
+    @property
+    def gifts(self) -> list[str]:
+        return [f"_gift{i}" for i in range(len(self.targets))]
 
-def _pattern_counts(df: DataFrame, hood: Neighbourhood) -> Counter:
-    return Counter(dict(df.groupBy(hood.pattern).count().collect()))
+    def searches(self, receiver: int, donor: int) -> list[_Search]:
+        """The searches in which receivers of one pattern meet donors of another."""
+        shared = receiver & donor
+        wanted = [self.bit(name) for name in self.targets if self.bit(name) & donor & ~receiver]
+        if not (shared and wanted):
+            return []
+        # Where the donated value breaks ties, each target has its own order of donors.
+        return [_Search(donor, shared, donated) for donated in ([sum(wanted)] if self.unique else wanted)]
 
 
-def _plan_searches(hood: Neighbourhood, receivers: Counter, donors: Counter) -> tuple[list[tuple], list[tuple]]:
-    """For receivers and for donors: pattern, search number, shared features and donated targets."""
-    searches, asked = {}, []
-    for has in sorted(receivers):
-        for offers in sorted(donors):
-            shared = has & offers
-            wanted = [hood.bit(name) for name in hood.targets if hood.bit(name) & offers & ~has]
-            if shared and wanted:
-                # Where the donated value breaks ties, each target has its own order of donors.
-                for donated in [sum(wanted)] if hood.unique else wanted:
-                    asked.append((has, searches.setdefault((offers, shared, donated), len(searches)), shared, donated))
-    return asked, [(offers, search, shared, donated) for (offers, shared, donated), search in searches.items()]
+def _pattern_counts(df: DataFrame, hood: Neighbourhood) -> dict[int, int]:
+    return dict(df.groupBy(hood.pattern).count().collect())
 
 
 def _in_searches(
-    df: DataFrame, searches: list[tuple], hood: Neighbourhood, by: Sequence[str], carried: Sequence[Column | str]
+    df: DataFrame, searches: Mapping[int, Iterable[_Search]], hood: Neighbourhood, by: Sequence[str], carried: Sequence[str]
 ) -> DataFrame:
     """Each row once per search of its pattern, with the features outside the search set to zero."""
-    listed = local_table(df.sparkSession, searches, "_pattern long, _search long, _shared long, _donated long")
-    space = F.to_json(F.struct("_search", *[column(name).cast("string") for name in by])) if by else F.col("_search")
-    axes = [F.expr(f"if(_shared & {hood.bit(name)} > 0, {quoted(name)}, 0D) AS _x{i}") for i, name in enumerate(hood.features)]
-    return df.join(listed, hood.pattern == F.col("_pattern")).select(space.alias("space"), *axes, *carried)
 
+    def listed(found: Iterable[_Search]) -> str:
+        entries = ", ".join(f"({search.number}L, {search.shared}, {search.donated})" for search in sorted(found))
+        return f"CAST(array({entries}) AS array<struct<_search: long, _shared: int, _donated: int>>)"
+
+    cases = " ".join(f"WHEN {pattern} THEN {listed(found)}" for pattern, found in sorted({0: [], **searches}.items()))
+    rows = df.withColumn("_pattern", hood.pattern).selectExpr("*", f"inline(CASE _pattern {cases} END)")
+    space = f"to_json(struct(_search, {', '.join(f'string({quoted(name)})' for name in by)}))" if by else "_search"
+    axes = [f"if(_shared & {hood.bit(name)} > 0, {quoted(name)}, 0D) AS {x}" for name, x in zip(hood.features, hood.axes)]
+    return rows.selectExpr(f"{space} AS space", *axes, *carried)
 
-def _neighbours(receivers: DataFrame, donors: DataFrame, hood: Neighbourhood, by: Sequence[str]) -> DataFrame | None:
-    """The ranked donors of each distinct receiver and ``column_name``; None if nobody has any."""
-    receiver_counts = _pattern_counts(receivers, hood)
-    donor_counts = receiver_counts if donors is receivers else _pattern_counts(donors, hood)
-    asked, offered = _plan_searches(hood, receiver_counts, donor_counts)
-    if not asked:
-        return None
+
+class Donors:
+    """A table's donors laid out by search, with a bound on the ``points`` in each."""
+
+    def __init__(self, points: DataFrame, sizes: Mapping[_Search, int]):
+        self.points, self.sizes = points, sizes
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, counts: Mapping[int, int], receivers: Iterable[int], hood: Neighbourhood, by: Sequence[str]
+    ) -> "Donors":
+        """The donors among rows with these pattern ``counts``, for ``receivers`` of the given patterns."""
+        searches = {donor: {s for receiver in receivers for s in hood.searches(receiver, donor)} for donor in counts}
+        gifts = [f"if(_donated & {hood.bit(name)} > 0, {quoted(name)}, NULL) AS {gift}" for name, gift in zip(hood.targets, hood.gifts)]
+        points = _in_searches(rows, searches, hood, by, [f"{quoted(hood.tie_break)} AS donor_id", *gifts])
+        return cls(points, {search: counts[donor] for donor, found in searches.items() for search in found})
+
+    @classmethod
+    def load(cls, saved: DataFrame) -> "Donors":
+        """The donors in a saved :func:`donor_table`."""
+        return cls(saved, {_Search.numbered(number): size for number, size in saved.groupBy("space").count().collect()})
+
+
+def donor_table(df: DataFrame, hood: Neighbourhood) -> DataFrame:
+    """All of a table that can ever be anyone's neighbour, to be saved for filling other rows later."""
+    rows = as_doubles(df, hood.features)
+    donors = Donors.of(rows, _pattern_counts(rows, hood), range(1 << len(hood.features)), hood, ())
+    return first_per_position(donors.points, hood.axes, ["donor_id", *hood.gifts], hood.k)
+
+
+def _neighbours(rows: DataFrame, hood: Neighbourhood, by: Sequence[str], donors: Donors | None) -> DataFrame:
+    """The ranked donors of each distinct receiver and ``column_name``."""
+    counts = _pattern_counts(rows, hood)
+    donors = donors or Donors.of(rows, counts, counts, hood, by)
+    offered = {search.offered for search in donors.sizes}
+    asked = {receiver: [s for donor in offered for s in hood.searches(receiver, donor)] for receiver in counts}
+    used = {search for found in asked.values() for search in found}
 
     identity = [quoted(name) for name in (*by, *hood.features)]
-    values = {f"_value{i}": name for i, name in enumerate(hood.targets)}
-    gifts = [F.expr(f"if(_donated & {hood.bit(name)} > 0, {quoted(name)}, NULL) AS {value}") for value, name in values.items()]
+    receivers = rows.where(hood.has_gap).select(*identity).distinct()
     candidates = nearest_candidates(
-        queries=_in_searches(receivers.where(hood.has_gap).select(*identity).distinct(), asked, hood, by, [*identity, "_shared"]),
-        points=_in_searches(donors, offered, hood, by, [column(hood.tie_break).alias("donor_id"), *gifts]),
-        axes=[f"_x{i}" for i in range(len(hood.features))],
-        order_by=["donor_id", *values],
+        queries=_in_searches(receivers, asked, hood, by, [*identity, "_shared"]),
+        points=donors.points if by else donors.points.where(F.col("space").isin([search.number for search in sorted(used)])),
+        axes=hood.axes,
+        order_by=["donor_id", *hood.gifts],
         k=hood.k,
-        row_bound=sum(receiver_counts[row[0]] for row in asked) + sum(donor_counts[row[0]] for row in offered),
+        row_bound=sum(counts[receiver] * len(found) for receiver, found in asked.items()) + sum(map(donors.sizes.get, used)),
     ).withColumn("nearness", F.expr("squared_distance / bit_count(_shared)"))
 
-    per_target = [{"column_name": name, "donor_value": F.col(value)} for value, name in values.items()]
-    offers = stack(candidates, per_target, keep=[*by, *hood.features, "donor_id", "nearness"]).where("donor_value IS NOT NULL")
-    ranking = Window.partitionBy(*identity, "column_name").orderBy("nearness", "donor_id", "donor_value")
-    return offers.withColumn("neighbour_rank", F.row_number().over(ranking)).where(f"neighbour_rank <= {hood.k}")
+    per_target = [{"column_name": name, "donor_value": column(gift)} for name, gift in zip(hood.targets, hood.gifts)]
+    offers = stack(candidates, per_target, keep=[*by, *hood.features, "donor_id", "nearness"])
+    rank = F.row_number().over(Window.partitionBy(*identity, "column_name").orderBy("nearness", "donor_id", "donor_value"))
+    return offers.where("donor_value IS NOT NULL").withColumn("neighbour_rank", rank).where(f"neighbour_rank <= {hood.k}")
 
 
-def list_neighbours(df: DataFrame, hood: Neighbourhood, donors: DataFrame | None = None) -> DataFrame:
-    """Each receiver once per gap and donor; ``donors`` defaults to the table itself.
+def list_neighbours(df: DataFrame, hood: Neighbourhood) -> DataFrame:
+    """Each receiver once per gap and donor.
 
     Adds ``column_name``, ``neighbour_rank``, ``donor_id``, ``donor_value`` and ``distance``, the
     Euclidean distance scaled up from the shared features to all of them.
     """
     rows = as_doubles(df, hood.features)
-    offered = rows if donors is None else as_doubles(donors, hood.features)
-    found = _neighbours(rows, offered, hood, ())
-    if found is None:
-        kinds = {"donor_id": offered.schema[hood.tie_break].dataType, "nearness": "double", "column_name": "string"}
-        kinds |= {"donor_value": "double", "neighbour_rank": "int"}
-        listed = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in kinds.items()})
-    else:
-        listed = Lookup(found, hood.features).attach(rows.where(hood.has_gap))
-    distance = F.sqrt(len(hood.features) * F.col("nearness"))
+    listed = Lookup(_neighbours(rows, hood, (), None), hood.features).attach(rows.where(hood.has_gap))
+    distance = F.expr(f"sqrt({len(hood.features)} * nearness)")
     return listed.where("neighbour_rank IS NOT NULL").withColumn("distance", distance).drop("nearness")
 
 
@@ -130,40 +182,29 @@ def impute_knn(
     df: DataFrame,
     hood: Neighbourhood,
     by: Sequence[str] = (),
-    donors: DataFrame | None = None,
+    donors: Donors | None = None,
     fallback: Filler | None = None,
     count_as: str | None = None,
 ) -> DataFrame:
     """Fill each gap with the plain mean of its nearest donors in the same group.
 
-    Fills never feed other fills. A row that shares no feature with any donor gets ``fallback``,
-    by default the donors' column mean. ``donors`` defaults to the table itself. ``count_as``
-    names a new column for the cells filled in each row.
+    Fills never feed other fills. A row that shares no feature with any donor is filled by
+    ``fallback``. By default the donors are the table's own rows, and the fallback is their mean.
+    ``count_as`` names a new column for the cells filled in each row.
     """
-    rows = as_doubles(df, hood.features)
-    offered = rows if donors is None else as_doubles(donors, hood.features)
-    spares = {name: f"_neighbour_mean{i}" for i, name in enumerate(hood.targets)}
+    rows, keys = as_doubles(df, hood.features), [*by, *hood.features]
+    spares = dict(zip(hood.targets, hood.gifts))
 
-    def neighbour_means() -> Lookup | None:
-        if (found := _neighbours(rows, offered, hood, by)) is None:
-            return None
-        mean_of = [F.avg(F.when(F.col("column_name") == name, F.col("donor_value"))).alias(s) for name, s in spares.items()]
-        keys = [*by, *hood.features]
-        return Lookup(found.groupBy(*map(quoted, keys)).agg(*mean_of), keys)
+    def neighbour_means() -> Lookup:
+        target, value = F.expr("column_name"), F.expr("donor_value")
+        per_target = [F.avg(F.when(target == name, value)).alias(spare) for name, spare in spares.items()]
+        return Lookup(_neighbours(rows, hood, by, donors).groupBy(*map(quoted, keys)).agg(*per_target), keys)
 
     near, last_resort = side_by_side(
-        df.sparkSession, neighbour_means, lambda: fallback or Filler(means(offered, hood.targets, by), by)
+        df.sparkSession, neighbour_means, lambda: fallback or Filler(means(rows, hood.targets, by), by)
     )
     present = count_true(F.isnotnull(quoted(name)) for name in hood.targets)
-    filled = rows.withColumn("_present", present)
-    if near:
-        fills = {name: F.coalesce(quoted(name), spare) for name, spare in spares.items()}
-        filled = near.attach(filled, only_where=hood.has_gap).withColumns(fills).drop(*spares.values())
+    offered = near.attach(rows.withColumn("_present", present), only_where=hood.has_gap)
+    filled = last_resort.fill(offered.withColumns({name: F.coalesce(quoted(name), s) for name, s in spares.items()}))
     counted = {count_as: present - F.col("_present")} if count_as else {}
-    return last_resort.fill(filled).withColumns(counted).drop("_present")
-
-
-def useful_donors(df: DataFrame, hood: Neighbourhood) -> DataFrame:
-    """The part of a table that can ever be a neighbour: the first ``k`` rows of equal features."""
-    narrow = df.select(quoted(hood.tie_break), *[number(name).alias(name) for name in hood.features])
-    return first_per_position(narrow, [quoted(name) for name in hood.features], [quoted(hood.tie_break)], hood.k)
+    return filled.withColumns(counted).drop("_present", *spares.values())

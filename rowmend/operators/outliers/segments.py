@@ -5,6 +5,7 @@ segments. Here the seeds are the best of many starts on a coarse grid summary of
 the same on every run and so close to the optimum that a few passes over the rows finish the job.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,6 +17,8 @@ from rowmend.scaling.lookup import Lookup
 from rowmend.scaling.scratch import checkpoint_and_measure
 
 GRID_CELLS = 64**3
+MAX_SUMMARIES = 5
+HIDDEN_SHARE = 0.05
 STARTS = 12
 SETTLED_SHARE = 0.001
 MAX_PASSES = 200
@@ -31,25 +34,28 @@ def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
     return (F.array_position(squared, F.array_min(squared)) - 1).cast("int")
 
 
-def _grid_summary(rows: DataFrame, features: Sequence[str], moments: Sequence[Sequence[float]]) -> np.ndarray:
-    """Weight and mean of at most about ``GRID_CELLS`` cells, fine near the mean and coarse far out."""
-    half = int(GRID_CELLS ** (1 / len(features))) // 2
-    cells = [
-        F.expr(f"greatest(least(floor(5 * asinh(({quoted(name)} - {mean:.9e}) / {deviation or 1:.9e})), {half}), -{half})")
-        for name, (mean, deviation) in zip(features, moments)
-    ]
-    summary = rows.groupBy(F.array(*cells).alias("cell")).agg(F.count("*"), *[F.avg(quoted(name)) for name in features])
-    return np.array([figures for _, *figures in sorted(summary.collect())])
+def _grid_summary(rows: DataFrame, features: Sequence[str], centres: np.ndarray, scale: float) -> np.ndarray:
+    """Weight, variance and mean of each cell of a grid that is fine near the centres and coarse far out.
+
+    There are at most about ``GRID_CELLS`` cells around each centre.
+    """
+    names, half = [quoted(name) for name in features], int(GRID_CELLS ** (1 / len(features))) // 2
+    placed = rows.withColumn("_around", F.get(F.lit(centres.tolist()), _nearest(features, centres)))
+    steps = [f"floor(5 * asinh(({name} - _around[{i}]) / {scale:.6e}))" for i, name in enumerate(names)]
+    cells = placed.groupBy("_around", *[F.expr(f"greatest(least({step}, {half}), -{half})") for step in steps])
+    variance = F.expr(" + ".join(f"var_pop({name})" for name in names))
+    summary = cells.agg(F.array(F.count("*"), variance, *map(F.avg, names)).alias("figures"))
+    return np.array([cell["figures"] for cell in sorted(summary.collect())])
 
 
-def _seeds(summary: np.ndarray, k: int) -> np.ndarray:
-    """The best centres that weighted k-means++ finds on the summary (Arthur and Vassilvitskii, 2007)."""
-    weights, points, random = summary[:, 0], summary[:, 1:], np.random.default_rng(0)
+def _best_centres(weights: np.ndarray, points: np.ndarray, k: int) -> tuple[float, np.ndarray]:
+    """The least squared distance that weighted k-means++ reaches, and its centres (Arthur and Vassilvitskii, 2007)."""
+    random = np.random.default_rng(0)
 
     def squared(centres: np.ndarray) -> np.ndarray:
         return np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
 
-    def start() -> np.ndarray:
+    def start() -> tuple[float, np.ndarray]:
         centres, odds = [], weights
         while len(centres) < k and odds.sum() > 0:
             centres.append(points[random.choice(len(points), p=odds / odds.sum())])
@@ -59,9 +65,25 @@ def _seeds(summary: np.ndarray, k: int) -> np.ndarray:
             centres = np.array([np.average(points[owner == i], 0, weights[owner == i]) for i in np.unique(owner)])
             if np.array_equal(centres, previous):
                 break
-        return centres
-
-    return min((start() for _ in range(STARTS)), key=lambda centres: np.float32(weights @ squared(centres).min(axis=0)))
+        return weights @ squared(centres).min(axis=0), centres
+
+    # Single precision keeps rounding noise from choosing between equally good starts.
+    return min((start() for _ in range(STARTS)), key=lambda outcome: np.float32(outcome[0]))
+
+
+def _seeds(rows: DataFrame, features: Sequence[str], k: int) -> np.ndarray:
+    """Centres found on a summary, which is redrawn around them until it hides little of what is left."""
+    names = [quoted(name) for name in features]
+    variance, *mean = rows.agg(F.expr(" + ".join(f"var_pop({name})" for name in names)), *map(_mean, names)).first()
+    centres = np.array([mean])
+    for _ in range(MAX_SUMMARIES):
+        summary = _grid_summary(rows, features, centres, math.sqrt(variance) or 1)
+        weights, hidden = summary[:, 0], summary[:, 0] @ summary[:, 1]
+        shown, centres = _best_centres(weights, summary[:, 2:], k)
+        if hidden <= HIDDEN_SHARE * (shown + hidden):
+            break
+        variance = (shown + hidden) / weights.sum()
+    return centres
 
 
 def _settle(rows: DataFrame, features: Sequence[str], centres: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,12 +117,10 @@ def segment_outliers(
     Segments are numbered by their centres. A segment's ``distance_limit`` lies ``deviations``
     standard deviations above the mean distance of its rows.
     """
-    moments = F.array(*[F.array(F.avg(quoted(name)), F.stddev_pop(quoted(name))) for name in features])
     rows, measured = checkpoint_and_measure(rows, rows=F.count("*"))
     splitters = centres = np.zeros((1, len(features)))
     if measured["rows"]:
-        seeds = _seeds(_grid_summary(rows, features, rows.agg(moments).first()[0]), k)
-        splitters, centres = _settle(rows, features, seeds, k)
+        splitters, centres = _settle(rows, features, _seeds(rows, features, k), k)
 
     order = np.lexsort(centres.T[::-1])
     placed = rows.withColumn("segment", F.get(F.lit(np.argsort(order).tolist()), _nearest(features, splitters)))

@@ -1,30 +1,28 @@
-"""The whole repair, and accounts of what it did.
+"""The whole repair, in six steps.
 
 The order matters. Labels come first because they hide duplicates. Duplicates go next, so that
 copies don't weigh on any statistic. Caps come before fills, so that impossible values don't feed
 them. Simple fills come before neighbour fills, which use the filled columns as features.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rowmend.functions.columns import column, nan_to_null, number, quoted, require_columns, stack
+from rowmend.functions.columns import as_doubles, column, nan_to_null, quoted, require_columns
 from rowmend.functions.keys import row_key
 from rowmend.functions.numbers import round_to_int
 from rowmend.operators.duplicates import drop_duplicates
 from rowmend.operators.impute import Filler, means, medians, modes
-from rowmend.operators.knn import Neighbourhood, impute_knn, useful_donors
+from rowmend.operators.knn import Donors, Neighbourhood, donor_table, impute_knn
 from rowmend.operators.labels import Vocabulary
 from rowmend.operators.rules import RangeRule
-from rowmend.operators.scorecard import QualityChecks, scorecard
 from rowmend.operators.validity import cap
 from rowmend.scaling.parallel import side_by_side
-from rowmend.scaling.scratch import stage
+from rowmend.scaling.scratch import stage_and_measure
 
 
 @dataclass(frozen=True)
@@ -56,16 +54,20 @@ class RepairSettings:
         return list(dict.fromkeys([*(rule.column for rule in self.caps), *self.fill_methods, *self.whole_columns]))
 
 
-def _fill(df: DataFrame, fillers: Sequence[Filler]) -> DataFrame:
+def _cap(df: DataFrame, settings: RepairSettings) -> DataFrame:
+    return cap(as_doubles(df, [*settings.median_columns, *settings.neighbours.features]), settings.caps)
+
+
+def _fill(df: DataFrame, fillers: Iterable[Filler]) -> DataFrame:
     return reduce(lambda rows, filler: filler.fill(rows), fillers, df)
 
 
-def _rounded(df: DataFrame, settings: RepairSettings) -> DataFrame:
+def _round(df: DataFrame, settings: RepairSettings) -> DataFrame:
     return df.withColumns({name: round_to_int(column(name)) for name in settings.whole_columns})
 
 
 class Repair:
-    """One table's repair. Each step is an attribute, worked out when it is first needed."""
+    """One table's repair. Its steps are worked out when they are first needed."""
 
     def __init__(self, raw: DataFrame, vocabulary: Vocabulary, settings: RepairSettings):
         hood = settings.neighbours
@@ -73,125 +75,55 @@ class Repair:
         self.raw, self.vocabulary, self.settings = raw, vocabulary, settings
 
     @cached_property
-    def canonical(self) -> DataFrame:
-        """After step 1: labels are canonical."""
-        return self.vocabulary.canonicalize(nan_to_null(self.raw), self.settings.label)
+    def _staged(self) -> tuple[DataFrame, dict[str, int]]:
+        canonical = self.vocabulary.canonicalize(self.raw, self.settings.label)
+        gaps = {name: F.count_if(F.isnull(quoted(name))) for name in self.settings.fill_methods}
+        return stage_and_measure(drop_duplicates(canonical, self.settings.row_id), **gaps)
 
-    @cached_property
+    @property
     def distinct(self) -> DataFrame:
-        """After step 2: duplicates are gone. This is the one shuffle of whole rows, so it is staged."""
-        return stage(drop_duplicates(self.canonical, self.settings.row_id))
+        """After step 2: labels are canonical and duplicates gone. It takes the one shuffle of whole rows."""
+        return self._staged[0]
+
+    def _has_gaps(self, *columns: str) -> bool:
+        return any(self._staged[1][name] for name in columns)
+
+    def _noting(self, step: int, df: DataFrame) -> DataFrame:
+        return df.withColumn(f"after_step{step}", F.struct(*map(quoted, self.settings.changed_columns)))
 
     @cached_property
     def _capped(self) -> DataFrame:
-        # The old values ride along for the change log. Spark prunes them from every other use.
-        old = F.struct(*map(quoted, self.settings.changed_columns))
-        return cap(self.distinct.withColumn("_old", old), self.settings.caps)
+        return self._noting(3, _cap(self._noting(2, self.distinct), self.settings))
 
     @cached_property
     def fillers(self) -> dict[str, Filler]:
         """The fill values of step 4, by method."""
         settings, capped = self.settings, self._capped
         methods = {"median": (medians, settings.median_columns), "mode": (modes, settings.mode_columns)}
-        used = {method: pair for method, pair in methods.items() if pair[1]}
+        used = [method for method, (_, columns) in methods.items() if columns]
 
-        def learn(statistic, columns: Sequence[str]) -> Filler:
+        def learn(method: str) -> Filler:
+            statistic, columns = methods[method]
             return Filler(statistic(capped, columns, settings.by), settings.by)
 
-        return dict(zip(used, side_by_side(capped.sparkSession, *[partial(learn, *pair) for pair in used.values()])))
+        return dict(zip(used, side_by_side(capped.sparkSession, *[partial(learn, method) for method in used])))
 
     @cached_property
     def _filled(self) -> DataFrame:
-        return _fill(self._capped, list(self.fillers.values()))
+        needed = self._has_gaps(*self.settings.median_columns, *self.settings.mode_columns)
+        return self._noting(4, _fill(self._capped, self.fillers.values() if needed else ()))
 
     @cached_property
-    def _imputed(self) -> DataFrame:
-        return impute_knn(self._filled, self.settings.neighbours, self.settings.by)
+    def traced(self) -> DataFrame:
+        """The result, with the changed columns' values after each step as structs ``after_step2`` to ``after_step6``."""
+        rows, hood = self._filled, self.settings.neighbours
+        imputed = impute_knn(rows, hood, self.settings.by) if self._has_gaps(*hood.targets) else rows
+        return self._noting(6, _round(self._noting(5, imputed), self.settings))
 
-    @cached_property
+    @property
     def clean(self) -> DataFrame:
         """After all six steps: values are capped, filled simply, filled from neighbours and rounded."""
-        return _rounded(self._imputed, self.settings).drop("_old")
-
-    def scores_by_step(self, checks: QualityChecks) -> DataFrame:
-        """The scorecard of the raw table (``after_step`` 0) and of the table after each step."""
-        steps = [self.raw, self.canonical, self.distinct, self._capped, self._filled, self._imputed, self.clean]
-        cards = [scorecard(table, checks).select(F.lit(step).alias("after_step"), "*") for step, table in enumerate(steps)]
-        return reduce(DataFrame.union, cards)
-
-    def change_log(self, keep: Sequence[str]) -> DataFrame:
-        """One row per cell that is capped, filled or rounded, with the row's ``keep`` columns."""
-        settings, entries = self.settings, []
-        caps = {rule.column: rule for rule in settings.caps}
-        final = _rounded(self._imputed, settings)
-        new = F.struct(*map(quoted, settings.changed_columns)).alias("_new")
-        both = final.select(*map(quoted, keep), "_old.*", new)
-        for name in settings.changed_columns:
-            before, after = column(name), F.col("_new")[name]
-            is_number = isinstance(both.schema[name].dataType, T.NumericType)
-            kind = (
-                F.when(before.eqNullSafe(after), None)
-                .when(before.isNull(), settings.fill_methods.get(name))
-                .when(caps[name].broken if name in caps else F.lit(False), "capped")
-                .otherwise("rounded")
-            )
-            entries.append(
-                {
-                    "column_name": name,
-                    "change_kind": kind,
-                    "old_number": number(name) if is_number else F.lit(None).cast("double"),
-                    "new_number": (after if is_number else F.lit(None)).cast("double"),
-                    "new_label": (F.lit(None) if is_number else after).cast("string"),
-                }
-            )
-        return stack(both, entries, keep).where("change_kind IS NOT NULL")
-
-    def imputation_audit(self) -> DataFrame:
-        """Per filled column of an ungrouped repair: method, cells filled, and fill value or ``k``."""
-        if self.settings.by:
-            raise ValueError("a grouped repair has fill values per group; see Repair.fillers")
-        fills = {name: value for filler in self.fillers.values() for name, value in filler.values.first().asDict().items()}
-        audits = [
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(method).alias("method"),
-                F.expr(f"if(count({quoted(name)}) = 0, 0, count(*) - count({quoted(name)}))").alias("cells_filled"),
-                F.lit(fills[name] if method == "median" else None).cast("double").alias("fill_number"),
-                F.lit(fills[name] if method == "mode" else None).cast("string").alias("fill_label"),
-                F.lit(self.settings.neighbours.k if method == "knn" else None).cast("int").alias("neighbours"),
-            )
-            for name, method in self.settings.fill_methods.items()
-        ]
-        return self.distinct.agg(F.array(*audits).alias("audits")).select(F.inline("audits"))
-
-    def summary(self) -> DataFrame:
-        """Per column: cells capped and filled, and its gaps before the fills and in the real result.
-
-        Every row also tells the rows dropped, the gaps left in all columns, and whether there are none.
-        """
-        names, caps = self.raw.columns, {rule.column: rule.broken for rule in self.settings.caps}
-        gaps = F.array(*[F.isnull(quoted(name)) for name in names])
-        capped = F.array(*[caps.get(name, F.lit(False)) for name in names])
-        steps = [
-            self.raw.select(F.lit("raw").alias("step")),
-            self.distinct.select(F.lit("before").alias("step"), gaps.alias("gap"), capped.alias("capped")),
-            self.clean.select(F.lit("after").alias("step"), gaps.alias("gap")),
-        ]
-        per_column = [
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.expr(f"count_if(capped[{i}]) AS cells_capped"),
-                *[F.expr(f"count_if(gap[{i}] AND step = '{step}') AS missing_{step}") for step in ("before", "after")],
-            )
-            for i, name in enumerate(names)
-        ]
-        counts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), steps).agg(
-            F.array(*per_column).alias("columns"),
-            F.expr("count_if(step = 'raw') - count_if(step = 'after') AS rows_dropped"),
-        )
-        left = "aggregate(columns.missing_after, 0L, (a, b) -> a + b)"
-        listed = counts.selectExpr("inline(columns)", "rows_dropped", f"{left} AS total_missing")
-        return listed.selectExpr("*", "total_missing = 0 AS is_complete", "missing_before - missing_after AS cells_filled")
+        return self.traced.select(*map(quoted, self.raw.columns))
 
     def learned(self) -> dict[str, DataFrame]:
         """What the repair learned from its table, as tables to save for a :class:`LearnedRepair`."""
@@ -199,9 +131,9 @@ class Repair:
             raise ValueError("only an ungrouped repair can be applied to other rows")
         hood = self.settings.neighbours
         return {f"{method}_values": filler.values for method, filler in self.fillers.items()} | {
-            "vocabulary": self.vocabulary.entries,
-            "donors": useful_donors(self._filled, hood),
+            "donors": donor_table(self._filled, hood),
             "column_means": means(self._filled, hood.targets),
+            "vocabulary": self.vocabulary.entries,
         }
 
 
@@ -211,26 +143,30 @@ class LearnedRepair:
     No row affects another and none is removed, so the rows can come in batches of any size.
     """
 
-    def __init__(self, learned: dict[str, DataFrame], settings: RepairSettings):
-        self._settings, self._donors = settings, learned["donors"]
-        self._vocabulary = Vocabulary(learned["vocabulary"])
-        self._fillers = [Filler(learned[name]) for name in ("median_values", "mode_values") if name in learned]
-        self._column_means = Filler(learned["column_means"])
+    def __init__(self, learned: Mapping[str, DataFrame], settings: RepairSettings):
+        self._settings = settings
+        self._donors, self._vocabulary, self._column_means, *self._fillers = side_by_side(
+            learned["donors"].sparkSession,
+            partial(Donors.load, learned["donors"]),
+            partial(Vocabulary, learned["vocabulary"]),
+            *[partial(Filler, learned[name]) for name in ("column_means", "median_values", "mode_values") if name in learned],
+        )
 
     def apply(self, df: DataFrame) -> DataFrame:
         settings = self._settings
-        capped = cap(self._vocabulary.canonicalize(nan_to_null(df), settings.label), settings.caps)
-        filled = _fill(capped, self._fillers)
-        return _rounded(impute_knn(filled, settings.neighbours, donors=self._donors, fallback=self._column_means), settings)
+        filled = _fill(_cap(self._vocabulary.canonicalize(df, settings.label), settings), self._fillers)
+        imputed = impute_knn(filled, settings.neighbours, donors=self._donors, fallback=self._column_means)
+        return _round(imputed, settings)
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
     """Whether two tables hold the same rows equally often; NaN is null and numbers go by value."""
-    signed = nan_to_null(left).withColumn("_sign", F.lit(1)).unionByName(nan_to_null(right).withColumn("_sign", F.lit(-1)))
+    signed = nan_to_null(left).selectExpr("*", "1L AS _sign").unionByName(nan_to_null(right).selectExpr("*", "-1L AS _sign"))
     # A difference nearly always shows in a sum of hashes, which takes no shuffle to find.
-    if signed.agg(F.sum(F.hash(*map(quoted, left.columns)).cast("long") * F.col("_sign"))).first()[0]:
+    if signed.agg(F.sum(F.hash(*map(quoted, left.columns)) * F.col("_sign"))).first()[0]:
         return False
-    return signed.groupBy(row_key(signed, left.columns)).agg(F.sum("_sign").alias("surplus")).where("surplus <> 0").count() == 0
+    surplus = signed.groupBy(row_key(signed, left.columns)).agg(F.sum("_sign").alias("surplus"))
+    return surplus.where("surplus <> 0").count() == 0
 
 
 def repair_until_stable(

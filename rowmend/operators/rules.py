@@ -7,13 +7,17 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowmend.functions.columns import number, numeric_columns
+from rowmend.functions.columns import number, number_sql, numeric_columns
 
 
 def _plain(bound: float) -> str:
     return format(Decimal(repr(bound + 0.0)).normalize(), "f")
 
 
+def _literal(bound: float | None) -> str:
+    return "double(NULL)" if bound is None else f"double('{float(bound)!r}')"
+
+
 @dataclass(frozen=True)
 class RangeRule:
     """Inclusive bounds on a numeric column; ``None`` is an open end. A gap never breaks a rule."""
@@ -27,36 +31,41 @@ class RangeRule:
         upper = "" if self.hi is None else f" <= {_plain(self.hi)}"
         return f"{lower}value{upper}"
 
+    def _choose(self, if_low: str, if_high: str, otherwise: str) -> Column:
+        value = number_sql(self.column)
+        low, high = f"{value} < {_literal(self.lo)}", f"{value} > {_literal(self.hi)}"
+        return F.expr(f"CASE WHEN {low} THEN {if_low} WHEN {high} THEN {if_high} ELSE {otherwise} END")
+
     @property
     def value(self) -> Column:
         return number(self.column)
 
     @property
     def too_low(self) -> Column:
-        return F.lit(False) if self.lo is None else F.coalesce(self.value < self.lo, F.lit(False))
+        return self._choose("true", "false", "false")
 
     @property
     def too_high(self) -> Column:
-        return F.lit(False) if self.hi is None else F.coalesce(self.value > self.hi, F.lit(False))
+        return self._choose("false", "true", "false")
 
     @property
     def broken(self) -> Column:
-        return self.too_low | self.too_high
+        return self._choose("true", "true", "false")
 
     @property
     def side(self) -> Column:
         """``low`` or ``high`` where the rule is broken, else null."""
-        return F.when(self.too_low, "low").when(self.too_high, "high")
+        return self._choose("'low'", "'high'", "NULL")
 
     @property
     def valid_value(self) -> Column:
         """The value where it is present and allowed, else null."""
-        return F.when(~self.broken, self.value)
+        return self._choose("NULL", "NULL", number_sql(self.column))
 
     @property
     def capped(self) -> Column:
         """The value moved to the bound that it passes. ``least`` and ``greatest`` would fill gaps too."""
-        return F.when(self.too_low, self.lo).when(self.too_high, self.hi).otherwise(self.value)
+        return self._choose(_literal(self.lo), _literal(self.hi), number_sql(self.column))
 
 
 def rules_for(df: DataFrame, rule_table: DataFrame) -> list[RangeRule]:

@@ -7,12 +7,11 @@ tell which rows and labels are new.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowmend.functions.columns import column, nan_to_null, quoted, require_columns, stack
+from rowmend.functions.columns import column, local_table, nan_to_null, quoted, require_columns, stack, union_by_name
 from rowmend.functions.keys import compact, fingerprint
 from rowmend.functions.numbers import mean_of, percent_without, round_tenth, signed_label, total
 from rowmend.functions.text import normalise
@@ -82,10 +81,30 @@ def sighting_tallies(first_sightings: DataFrame, by: Sequence[str]) -> DataFrame
 
 def add_up(parts: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
     """The sum of partial tallies per group. A part needn't have every tally."""
-    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    together = union_by_name(parts)
     return together.groupBy(*map(quoted, by)).agg(*[total(name).alias(name) for name in together.columns if name not in by])
 
 
+def _identity(df: DataFrame, checks: QualityChecks, by: Sequence[str] = ()) -> dict[str, Column]:
+    """The columns by which copies are merged. All but the groups and the label are in compact form."""
+    compared = {name: compact(df.schema[name]) for name in checks.compared}
+    return {name: key.alias(name) for name, key in (compared | {n: column(n) for n in (*by, checks.label)}).items()}
+
+
+def _tally_merged(rows: DataFrame, checks: QualityChecks, by: Sequence[str]) -> DataFrame:
+    """Tallies from distinct rows with their ``_copies``, and with the counts of any tests already made."""
+    keys, tests, copies = [quoted(name) for name in by], checks.row_tests, F.expr("_copies")
+    spellings = rows.groupBy(*keys, column(checks.label).alias("_label")).agg(
+        F.sum(copies).alias("row_count"),
+        *[F.sum(name if name in rows.columns else F.when(test, copies)).alias(name) for name, (_, test) in tests.items()],
+        F.count("*").alias("distinct_rows"),
+    )
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("row_count", *tests, "distinct_rows")]
+    tidy = normalise("_label").alias("_tidy")
+    labels = spellings.groupBy(*keys, tidy).agg(*sums, F.count("_label").alias("spellings"))
+    return labels.groupBy(*keys).agg(*sums, total("spellings").alias("spellings"), F.count("_tidy").alias("labels"))
+
+
 def tally(df: DataFrame, checks: QualityChecks, by: Sequence[str] = ()) -> DataFrame:
     """All tallies per group, from one scan and one shuffle of the rows.
 
@@ -93,22 +112,11 @@ def tally(df: DataFrame, checks: QualityChecks, by: Sequence[str] = ()) -> DataF
     those into groups. The number merged at each level is one of the distinct counts.
     """
     require_columns(df, [*by, *checks.needed])
-    keys, label, tests = [quoted(name) for name in by], quoted(checks.label), checks.row_tests
-    kept = dict.fromkeys([*by, checks.label, *checks.compared])
-    identity = [column(name) if name in (*by, checks.label) else compact(df.schema[name]).alias(name) for name in kept]
+    identity = _identity(df, checks, by)
     # Tests on compared columns wait until copies are merged, which keeps the shuffled rows narrow.
-    early = {name: test for name, (source, test) in tests.items() if source not in kept}
-    rows = nan_to_null(df).groupBy(*identity)
-    rows = rows.agg(F.count("*").alias("_copies"), *[F.count_if(test).alias(name) for name, test in early.items()])
-    copies = F.col("_copies")
-    spellings = rows.groupBy(*keys, F.expr(label).alias("_label")).agg(
-        F.sum(copies).alias("row_count"),
-        *[F.sum(name if name in early else F.when(test, copies)).alias(name) for name, (_, test) in tests.items()],
-        F.count("*").alias("distinct_rows"),
-    )
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("row_count", *tests, "distinct_rows")]
-    labels = spellings.groupBy(*keys, normalise("_label").alias("_tidy")).agg(*sums, F.count("_label").alias("spellings"))
-    return labels.groupBy(*keys).agg(*sums, total("spellings").alias("spellings"), F.count("_tidy").alias("labels"))
+    early = [F.count_if(test).alias(name) for name, (source, test) in checks.row_tests.items() if source not in identity]
+    merged = nan_to_null(df).groupBy(*identity.values()).agg(F.count("*").alias("_copies"), *early)
+    return _tally_merged(merged, checks, by)
 
 
 def _completeness(column_count: int) -> Column:
@@ -132,6 +140,21 @@ def scorecard(df: DataFrame, checks: QualityChecks, by: Sequence[str] = ()) -> D
     return scores(tally(df, checks, by), checks, by)
 
 
+def scorecard_of_versions(df: DataFrame, checks: QualityChecks, version: str, versions: int) -> DataFrame:
+    """A scorecard per ``version``, numbered from 0, of a table most of whose rows are the same in all.
+
+    Grouping by the version would shuffle such a row once per version. Here it is shuffled once,
+    with a count for each.
+    """
+    if not set(checks.needed) <= {*checks.compared, checks.label}:
+        return scorecard(df, checks, [version])
+    copies = F.array(*[F.expr(f"count_if({quoted(version)} = {i})") for i in range(versions)]).alias("_per_version")
+    merged = nan_to_null(df).groupBy(*_identity(df, checks).values()).agg(copies)
+    apart = merged.select("*", F.posexplode("_per_version").alias(version, "_copies")).where("_copies > 0")
+    listed = local_table(df.sparkSession, [(i,) for i in range(versions)], f"{quoted(version)} int")
+    return scores(add_up([_tally_merged(apart, checks, [version]), listed], [version]), checks, [version])
+
+
 def by_dimension(card: DataFrame) -> DataFrame:
     """A one-row scorecard as five rows of ``dimension``, ``score_pct`` and ``description``."""
     rows = [{"dimension": name, "score_pct": F.col(score), "description": text} for score, (name, text) in DIMENSIONS.items()]

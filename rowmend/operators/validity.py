@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowmend.functions.columns import column, local_table, nan_to_null, quoted, stack
+from rowmend.functions.columns import aggregate_into_rows, column, local_table, nan_to_null, quoted, stack
 from rowmend.functions.numbers import count_true, mean_of, or_perfect, percent_without, round_tenth
 from rowmend.operators.rules import RangeRule
 
@@ -78,14 +78,14 @@ def cap_audit(df: DataFrame, caps: Sequence[RangeRule], rules: Sequence[RangeRul
     """Per cap: the cells it changes, the range that remains, and the values that still break ``rules``."""
     allowed = {rule.column: rule for rule in rules}
     changed = df.withColumns({f"_capped{i}": limit.broken for i, limit in enumerate(caps)})
-    audits = [
-        F.struct(
-            F.lit(limit.column).alias("column_name"),
-            F.count_if(f"_capped{i}").alias("cells_capped"),
-            F.min(quoted(limit.column)).alias("min_after"),
-            F.max(quoted(limit.column)).alias("max_after"),
-            F.count_if(allowed.get(limit.column, limit).broken).alias("still_invalid"),
-        )
+    rows = [
+        {
+            "column_name": limit.column,
+            "cells_capped": F.count_if(f"_capped{i}"),
+            "min_after": F.min(quoted(limit.column)),
+            "max_after": F.max(quoted(limit.column)),
+            "still_invalid": F.count_if(allowed.get(limit.column, limit).broken),
+        }
         for i, limit in enumerate(caps)
     ]
-    return cap(changed, caps).agg(F.array(*audits).alias("audits")).select(F.inline("audits"))
+    return aggregate_into_rows(cap(changed, caps), rows)

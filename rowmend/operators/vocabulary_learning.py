@@ -16,13 +16,13 @@ members of a group: each name is only ever compared with the group's most freque
 import itertools
 import unicodedata
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowmend.functions.columns import column
-from rowmend.functions.text import spelling, strip
+from rowmend.functions.columns import column, union_by_name
+from rowmend.functions.text import spelling, strip, title_case
 from rowmend.operators.labels import Vocabulary
 from rowmend.scaling.components import merge_labels
 from rowmend.scaling.lookup import Lookup
@@ -52,21 +52,42 @@ def _fold(text: Column | str, letters: dict[str, str]) -> Column:
 
 
 def _learn_letters(entries: DataFrame) -> dict[str, str]:
-    """Each foreign letter's usual Latin one, from entries as long as their label. One row per letter."""
+    """Each foreign letter's usual Latin one, from entries as long as their label. One row per letter is fetched."""
     plain = _plain_letters()
     sides = [F.split(_fold(text, plain), "") for text in ("spelling", spelling("canonical"))]
-    aligned = entries.select(*sides).toDF("letter", "latin").where("size(letter) = size(latin)")
-    pairs = aligned.select(F.inline(F.arrays_zip("letter", "latin"))).where("ascii(letter) > 127 AND ascii(latin) BETWEEN 1 AND 127")
-    usual = pairs.groupBy("letter", "latin").count().groupBy("letter").agg(F.expr("max(struct(count, latin)).latin"))
+    usual = (
+        entries.select(*sides)
+        .toDF("letter", "latin")
+        .where("size(letter) = size(latin)")
+        .select(F.inline(F.arrays_zip("letter", "latin")))
+        .where("ascii(letter) > 127 AND ascii(latin) BETWEEN 1 AND 127")
+        .groupBy("letter", "latin")
+        .count()
+        .groupBy("letter")
+        .agg(F.expr("max(struct(count, latin)).latin"))
+    )
     return plain | dict(usual.collect())
 
 
-def _linked(links: DataFrame, evidence: str) -> DataFrame:
-    return links.select("name", "parent", F.col("support").cast("double"), F.lit(EVIDENCE.index(evidence)).alias("evidence"))
+def _weighed_spellings(labels: DataFrame, entries: DataFrame, letters: dict[str, str]) -> DataFrame:
+    """Every typed or listed ``spelling`` with its ``name``, its ``rows``, and its ``label`` if it were kept."""
+    commonest = F.min(F.struct(-F.col("count"), strip("raw").alias("text")))["text"].alias("usual")
+    counts = labels.groupBy("raw").count()
+    typed = counts.groupBy(spelling("raw").alias("spelling")).agg(F.sum("count").alias("rows"), commonest)
+    tidied = F.when(F.expr("usual IN (lower(usual), upper(usual))"), title_case("usual")).otherwise(F.col("usual"))
+    weighed = typed.join(entries, "spelling", "full").select(
+        "spelling",
+        _fold("spelling", letters).alias("name"),
+        F.expr("coalesce(rows, 0) AS rows"),
+        F.isnotnull("canonical").alias("listed"),
+        F.coalesce("canonical", tidied).alias("label"),
+        F.expr(f"usual = upper(usual) AND usual <> spelling AND length(usual) <= {MAX_CODE_LENGTH} AS looks_coded"),
+    )
+    return weighed.where(~F.col("name").isin(*FILLERS))
 
 
 def _vocabulary_links(names: DataFrame) -> DataFrame:
-    return _linked(names.selectExpr("name", "label_name AS parent", "rows AS support").where("parent <> name"), "vocabulary")
+    return names.selectExpr("name", "label_name AS parent", "rows AS support")
 
 
 def _subject_links(names: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -75,53 +96,74 @@ def _subject_links(names: DataFrame, sightings: DataFrame) -> DataFrame:
     A subject's vote is split over its names, so a placeholder id with hundreds decides nothing.
     One subject may simply have moved, so a lone vote counts only if the names are alike.
     """
-    seen = Lookup(names.select("name", "rows"), ["name"]).attach(sightings).dropna().distinct()
-    subjects = seen.groupBy("subject").agg(F.count("*").alias("names"), F.expr("max(struct(rows, name)).name").alias("parent"))
+    seen = checkpoint(Lookup(names.select("name", "rows"), ["name"]).attach(sightings).dropna().distinct())
+    subjects = seen.groupBy("subject").agg(F.expr("count(*) AS names"), F.expr("max(struct(rows, name)).name AS parent"))
     mixed = Lookup(subjects.where("names > 1"), ["subject"]).attach(seen).where("names > 1")
-    votes = mixed.groupBy("name", "parent").agg(F.expr("sum(1 / (names - 1))").alias("support"))
-    tallied = votes.groupBy("name").agg(F.max(F.struct("support", "parent")).alias("best"), F.sum("support").alias("all_votes"))
-    alike = F.expr("levenshtein(name, parent) <= 2") | (
-        F.expr(f"length(name) <= {MAX_CODE_LENGTH}") & F.rlike("parent", F.concat(F.lit("^"), F.array_join(F.split("name", ""), ".*")))
-    )
-    best = tallied.select("name", "best.*", "all_votes").where(f"parent <> name AND support >= {MAJORITY} * all_votes")
-    return _linked(best.where(F.col("support") >= F.when(alike, 1).otherwise(2)), "same_subject")
+    votes = mixed.groupBy("name", "parent").agg(F.expr("sum(1 / (names - 1)) AS support"))
+    picks_its_letters = F.rlike("parent", F.concat(F.lit("^"), F.array_join(F.split("name", ""), ".*")))
+    is_short = F.length("name") <= MAX_CODE_LENGTH
+    alike = (F.levenshtein("name", "parent", 2) >= 0) | F.when(is_short, picks_its_letters)
+    return _majority_choice(votes).where(F.col("support") >= F.when(alike, 1).otherwise(2))
+
+
+def _majority_choice(offers: DataFrame) -> DataFrame:
+    """For each ``name``, the ``parent`` that has most of the ``support``, if one does."""
+    tallied = offers.groupBy("name").agg(F.expr("max(struct(support, parent)) AS best"), F.expr("sum(support) AS whole"))
+    return tallied.where(f"best.support >= {MAJORITY} * whole").select("name", "best.parent", "best.support")
 
 
 def _typo_links(names: DataFrame) -> DataFrame:
-    """A rare name that a letter dropped, added, changed or swapped turns into a frequent one."""
-    shortened = "transform(sequence(1, length(name) + 1), i -> overlay(name, '', i, 1))"
-    keyed = names.where(f"length(name) >= {MIN_TYPO_LENGTH}").selectExpr("name", "rows", f"explode(array_distinct({shortened})) AS rest")
-    leaders = keyed.groupBy("rest").agg(F.expr("max(struct(rows AS support, name AS parent))").alias("leader"))
-    same_letters = "array_sort(split(name, '')) = array_sort(split(parent, ''))"
-    close = Lookup(leaders, ["rest"]).attach(keyed).select("name", "rows", "leader.*")
-    rare = close.where(f"3 * rows <= support AND rows <= {MIN_ROWS_FOR_NEW_LABEL} + {TYPO_RATE} * support")
-    return _linked(rare.where(f"parent <> name AND (levenshtein(name, parent) = 1 OR {same_letters})"), "typo")
+    """A rare name that a letter dropped, added, changed or swapped turns into a frequent or listed one.
+
+    Two such names are equal once at most one letter is taken out of each.
+    """
+    shortened = "transform(sequence(1, length(name) + 1), i -> xxhash64(overlay(name, '', i, 1)))"
+    keyed = names.where(f"length(name) >= {MIN_TYPO_LENGTH}").selectExpr(
+        "name",
+        f"rows + if(head.listed, {MIN_ROWS_FOR_NEW_LABEL}, 0) AS weight",
+        f"explode(array_distinct({shortened})) AS rest",
+    )
+    leaders = keyed.groupBy("rest").agg(F.expr("max(struct(weight AS support, name AS parent)) AS leader"))
+    close = Lookup(leaders, ["rest"]).attach(keyed).select("name", "weight", "leader.*")
+    rare = close.where(f"3 * weight <= support AND weight <= {MIN_ROWS_FOR_NEW_LABEL} + {TYPO_RATE} * support")
+    return rare.where("levenshtein(name, parent, 1) = 1 OR array_sort(split(name, '')) = array_sort(split(parent, ''))")
+
+
+def _abbreviated(df: DataFrame, text: str, ways: Sequence[Sequence[int]]) -> DataFrame:
+    """Each row once per way of picking letters, with those ``places`` and the ``code`` that they give."""
+    listed = ", ".join(f"array({', '.join(map(str, places))})" for places in ways)
+    each_way = df.selectExpr("*", f"explode(CAST(array({listed}) AS array<array<int>>)) AS places")
+    return each_way.withColumn("code", F.expr(f"array_join(transform(places, i -> substring({text}, i, 1)), '')"))
 
 
 def _code_links(names: DataFrame) -> DataFrame:
     """A short name that picks a frequent name's letters at the places where listed codes pick theirs."""
     later = range(2, 2 * MAX_CODE_LENGTH)
     ways = [(1, *rest) for length in range(1, MAX_CODE_LENGTH) for rest in itertools.combinations(later, length)]
+    listed_codes = names.where(f"length(name) <= {MAX_CODE_LENGTH} AND length(label_name) > length(name)")
+    explained = _abbreviated(listed_codes, "label_name", ways).groupBy("places").agg(F.expr("avg(int(code = name)) AS share"))
+    habits = [way["places"] for way in explained.where(f"share >= {MAJORITY}").collect()]
+    full_names = names.where(f"length(name) > {MAX_CODE_LENGTH} AND rows >= {MIN_ROWS_FOR_NEW_LABEL}")
+    meanings = _abbreviated(full_names, "name", habits).selectExpr("code AS name", "name AS parent", "rows AS support")
+    return _majority_choice(meanings)
 
-    def abbreviated(df: DataFrame, text: str, choices: Sequence[Sequence[int]]) -> DataFrame:
-        listed = ", ".join(f"array({', '.join(map(str, places))})" for places in choices)
-        each_way = df.selectExpr("*", f"explode(CAST(array({listed}) AS array<array<int>>)) AS places")
-        return each_way.withColumn("code", F.expr(f"array_join(transform(places, i -> substring({text}, i, 1)), '')"))
 
-    codes = abbreviated(names.where(f"length(name) <= {MAX_CODE_LENGTH} AND length(label_name) > length(name)"), "label_name", ways)
-    habits = codes.groupBy("places").agg(F.expr("avg(int(code = name))").alias("share")).where(f"share >= {MAJORITY}").collect()
-    full = names.where(f"length(name) > {MAX_CODE_LENGTH} AND rows >= {MIN_ROWS_FOR_NEW_LABEL}")
-    meanings = abbreviated(full, "name", [habit["places"] for habit in habits]).groupBy(F.col("code").alias("short"))
-    meanings = meanings.agg(F.expr("max(struct(rows AS support, name AS parent))").alias("best"), F.sum("rows").alias("all_rows"))
-    return _linked(meanings.selectExpr("short AS name", "best.*", "all_rows").where(f"support >= {MAJORITY} * all_rows"), "code")
+def _with_strongest_link(names: DataFrame, sightings: DataFrame) -> DataFrame:
+    finders = (_vocabulary_links, partial(_subject_links, sightings=sightings), _typo_links, _code_links)
+    found = side_by_side(names.sparkSession, *[partial(find, names) for find in finders])
+    links = union_by_name(df.withColumn("evidence", F.lit(strength)) for strength, df in enumerate(found))
+    strongest = links.where("parent <> name").groupBy("name").agg(F.expr("min(struct(evidence, -support, parent)) AS link"))
+    # What the vocabulary says about a name is never overruled.
+    allowed = F.expr("if(link.evidence = 0 OR NOT head.listed, link, NULL)")
+    return checkpoint(names.join(strongest.hint("merge"), "name", "left").withColumn("link", allowed))
 
 
-def _weighed_spellings(labels: DataFrame, entries: DataFrame, letters: dict[str, str]) -> DataFrame:
-    """Every typed or listed spelling with its ``name``, ``rows``, ``usual`` typed form and listed label."""
-    typed = labels.groupBy("raw").count().groupBy(spelling("raw").alias("spelling"))
-    typed = typed.agg(F.sum("count").alias("rows"), F.min(F.struct(-F.col("count"), strip("raw").alias("text")))["text"].alias("usual"))
-    both = typed.join(entries, "spelling", "full").fillna(0)
-    return both.withColumn("name", _fold("spelling", letters)).where(~F.col("name").isin(*FILLERS))
+def _with_root(linked: DataFrame) -> DataFrame:
+    """Add the ``root`` of each name's group: the name without a link, or the most frequent one of a cycle."""
+    edges = linked.where("link IS NOT NULL").selectExpr("xxhash64(name) AS a", "xxhash64(link.parent) AS b")
+    grouped = merge_labels(linked.withColumn("group_id", F.xxhash64("name")), "group_id", edges)
+    roots = grouped.groupBy("group_id").agg(F.expr("max(struct(link IS NULL, rows, head)) AS root"))
+    return Lookup(roots, ["group_id"]).attach(grouped)
 
 
 def learn_vocabulary(records: DataFrame, subject: str, label: str, vocabulary: Vocabulary) -> DataFrame:
@@ -129,27 +171,20 @@ def learn_vocabulary(records: DataFrame, subject: str, label: str, vocabulary: V
 
     Besides the kinds of link, ``evidence`` can be ``same_letters`` for a spelling that folds to
     the same name as a better one, or ``new_label`` for a frequent label that isn't listed at all.
-    Rare spellings that nothing explains are left out, as are fillers.
+    Rare spellings and codes that nothing explains are left out, as are fillers.
     """
     labels = records.select(column(subject).alias("subject"), column(label).alias("raw")).where("raw IS NOT NULL")
     letters = _learn_letters(vocabulary.entries)
-    spellings = checkpoint(_weighed_spellings(labels, vocabulary.entries, letters))
-    head = F.expr("max(struct(canonical IS NOT NULL AS listed, rows, spelling, coalesce(canonical, usual) AS label))")
-    names = spellings.groupBy("name").agg(F.sum("rows").alias("rows"), head.alias("head"))
-    names = checkpoint(names.withColumn("label_name", F.when(F.col("head.listed"), _fold(spelling("head.label"), letters))))
-
-    name_of = Lookup(spellings.select("spelling", "name"), ["spelling"])
-    sightings = name_of.attach(labels.select("subject", spelling("raw").alias("spelling"))).drop("spelling")
-    finders = (_vocabulary_links, partial(_subject_links, sightings=sightings), _typo_links, _code_links)
-    links = reduce(DataFrame.union, side_by_side(records.sparkSession, *[partial(find, names) for find in finders]))
-    strongest = links.groupBy("name").agg(F.expr("min(struct(evidence, -support, parent))").alias("link"))
-    # What the vocabulary says about a name is never overruled.
-    linked = checkpoint(names.join(strongest, "name", "left").withColumn("link", F.expr("if(link.evidence = 0 OR NOT head.listed, link, NULL)")))
-
-    edges = linked.where("link IS NOT NULL").selectExpr("xxhash64(name) AS a", "xxhash64(link.parent) AS b")
-    grouped = merge_labels(linked.withColumn("group_id", F.xxhash64("name")), "group_id", edges)
-    ends = grouped.groupBy("group_id").agg(F.expr("max(struct(link IS NULL, rows, head.listed, head.label))").alias("root"))
-    resolved = Lookup(Lookup(ends, ["group_id"]).attach(grouped).select("name", "head", "link", "root"), ["name"])
-    evidence = F.coalesce(F.get(F.lit(list(EVIDENCE)), "link.evidence"), F.expr("if(spelling = head.spelling, 'new_label', 'same_letters')"))
-    proposed = resolved.attach(spellings.where("canonical IS NULL")).where(f"root.listed OR root.rows >= {MIN_ROWS_FOR_NEW_LABEL}")
-    return proposed.select("spelling", F.col("root.label").alias("canonical"), evidence.alias("evidence"), F.col("rows").alias("row_count"))
+    spellings = Lookup(_weighed_spellings(labels, vocabulary.entries, letters), ["spelling"])
+    names = spellings.table.groupBy("name").agg(
+        F.sum("rows").alias("rows"), F.expr("max(struct(listed, rows, spelling, label, looks_coded)) AS head")
+    )
+    label_name = F.when(F.col("head.listed"), _fold(spelling("head.label"), letters))
+    sightings = spellings.attach(labels.select("subject", spelling("raw").alias("spelling"))).select("subject", "name")
+    rooted = _with_root(_with_strongest_link(checkpoint(names.withColumn("label_name", label_name)), sightings))
+
+    unlisted = Lookup(rooted.select("name", "head", "link", "root"), ["name"]).attach(spellings.table.where("NOT listed"))
+    proposed = unlisted.where(f"root.head.listed OR root.rows >= {MIN_ROWS_FOR_NEW_LABEL} AND NOT root.head.looks_coded")
+    unlinked = F.expr("if(spelling = head.spelling, 'new_label', 'same_letters')")
+    evidence = F.coalesce(F.get(F.lit(list(EVIDENCE)), "link.evidence"), unlinked)
+    return proposed.select("spelling", "root.head.label", evidence, "rows").toDF("spelling", "canonical", "evidence", "row_count")

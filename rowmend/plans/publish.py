@@ -8,6 +8,7 @@ from rowmend.operators.gate import ROUTES, judge_release, route_rows_and_copies
 from rowmend.operators.impute import adaptive_choices, fill_as_chosen
 from rowmend.operators.labels import Vocabulary
 from rowmend.operators.repair import Repair, repair_until_stable
+from rowmend.operators.repair_reports import change_log
 from rowmend.sources.bundle import Bundle
 
 
@@ -33,7 +34,7 @@ def release_notes(raw: DataFrame, vocabulary: Vocabulary, output: str) -> Bundle
 def repair_with_log(raw: DataFrame, vocabulary: Vocabulary, output: str) -> Bundle:
     """Save ``clean_data`` together with the ``change_log`` of every cell capped, filled or rounded."""
     repair = Repair(school.conform(raw), vocabulary, school.REPAIR)
-    tables = {"clean_data": repair.clean, "change_log": repair.change_log(["student_id"])}
+    tables = {"clean_data": repair.clean, "change_log": change_log(repair, ["student_id"])}
     return Bundle(raw.sparkSession, output).save(tables)
 
 

@@ -13,6 +13,7 @@ from rowmend import school
 from rowmend.operators import duplicates, labels, profile, statistics, validity
 from rowmend.operators.labels import Vocabulary
 from rowmend.operators.repair import Repair
+from rowmend.operators.repair_reports import repair_summary
 from rowmend.operators.scorecard import DIMENSIONS, by_dimension, compare, completeness_by_column, scorecard
 from rowmend.scaling.parallel import side_by_side
 from rowmend.scaling.scratch import checkpoint
@@ -86,7 +87,8 @@ def audit_stage(raw: DataFrame, output: str) -> Bundle:
 def clean_stage(raw: DataFrame, vocabulary: Vocabulary, output: str) -> Bundle:
     """Save ``clean_data``, and a ``repair_summary`` of rows dropped and cells capped, filled and left."""
     repair = Repair(school.conform(raw), vocabulary, school.REPAIR)
-    return Bundle(raw.sparkSession, output).save({"clean_data": repair.clean, "repair_summary": repair.summary})
+    tables = {"clean_data": repair.clean, "repair_summary": partial(repair_summary, repair)}
+    return Bundle(raw.sparkSession, output).save(tables)
 
 
 def repair_stage(raw: DataFrame, vocabulary: Vocabulary, output: str) -> Bundle:

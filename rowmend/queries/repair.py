@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmend import school
+from rowmend.operators import repair_reports
 from rowmend.operators.repair import Repair
 from rowmend.plans import publish
 from rowmend.queries import inputs
@@ -16,18 +17,18 @@ def _repair(spark: SparkSession, sf_dir: str) -> Repair:
 
 def imputation_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each filled column: the method, the cells filled, and the fill value or number of neighbours."""
-    return _repair(spark, sf_dir).imputation_audit()
+    return repair_reports.imputation_audit(_repair(spark, sf_dir))
 
 
 def residual_missing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether any cell is still missing after the repair, and in which columns."""
-    summary = _repair(spark, sf_dir).summary()
+    summary = repair_reports.repair_summary(_repair(spark, sf_dir))
     return summary.select("column_name", "missing_before", "missing_after", "total_missing", "is_complete")
 
 
 def scores_by_repair_step(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The scorecard after each step of the repair, which shows what each step adds or takes away."""
-    return _repair(spark, sf_dir).scores_by_step(school.CHECKS)
+    return repair_reports.scores_by_step(_repair(spark, sf_dir), school.CHECKS)
 
 
 def repair_change_log(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -70,5 +70,5 @@ def stream_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each submission as repaired with the fill values and neighbours learned from the register."""
     learned = scratch_path(spark, "learned")
     records.learn_repair(inputs.students(spark, sf_dir), inputs.cities(spark, sf_dir), learned)
-    saved = _replay_feed(spark, sf_dir, records.repair_submissions, learned)
+    saved = _replay_feed(spark, sf_dir, records.repair_submissions, records.load_repair(spark, learned))
     return saved.read("repaired").select("submission_id", *school.REQUIRED_COLUMNS)

@@ -48,9 +48,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merged = edges.repartitionByRange(shares, "a", "b").mapInArrow(_merge_share, "node long, component long")
     if shares == 1:
         return merged
-    chosen = checkpoint(merged.withColumn("chosen", F.min("component").over(Window.partitionBy("node"))))
-    ties = chosen.where("component <> chosen").selectExpr("component AS a", "chosen AS b").distinct()
-    return merge_labels(chosen.where("component = chosen").drop("chosen"), "component", ties)
+    # A node has at most one row per share.
+    chosen = F.min("component").over(Window.partitionBy("node"))
+    claims = checkpoint(merged.withColumn("chosen", chosen).distinct())
+    ties = claims.where("component <> chosen").selectExpr("component AS a", "chosen AS b").distinct()
+    return merge_labels(claims.where("component = chosen").drop("chosen"), "component", ties)
 
 
 def merge_labels(df: DataFrame, label: str, edges: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """An exact k-nearest-neighbour join that never compares all pairs.
 
-1. Of points at one position only the first ``k`` can be anyone's neighbours. The rest are left
-   out before the shuffle, so a position that holds a third of the table costs ``k`` rows.
-2. A bounded sample of the positions cuts each search space into blocks of about equal weight,
-   as a range partitioner does in one dimension.
+1. A bounded sample of the points cuts each search space into blocks of about equal weight, as a
+   range partitioner does in one dimension.
+2. Of points at one position only the first ``k`` can be anyone's neighbours. If the sample shows
+   crowded positions, the rest are left out before the shuffle, so a position that holds a third of
+   the table costs ``k`` rows.
 3. Each point goes to its block. Each query goes to every block within its *reach*, the distance
    to its ``k``-th nearest sampled point. Sampled points are real ones, so no true neighbour can
    lie beyond that reach. The sample affects the cost and never the result.
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,52 +38,55 @@ SAMPLE_PER_NEIGHBOUR = 16
 QUERIES_AT_ONCE = 2_048
 
 
-def _matrix(table: pa.Table | pa.RecordBatch, axes: Sequence[str]) -> np.ndarray:
-    return np.column_stack([table[axis].to_numpy() for axis in axes])
+def _positions(rows: pa.Table | pa.RecordBatch, axes: Sequence[str]) -> np.ndarray:
+    return np.column_stack([rows[axis].to_numpy() for axis in axes])
 
 
-def _tree_of(table: pa.Table | pa.RecordBatch, spaces: pa.Array) -> np.ndarray:
+def _tree_of(rows: pa.Table | pa.RecordBatch, spaces: pa.Array) -> np.ndarray:
     """Each row's place in ``spaces``, or -1."""
-    return pc.index_in(table["space"], spaces).fill_null(-1).to_numpy()
+    return pc.index_in(rows["space"], spaces).fill_null(-1).to_numpy()
 
 
 class _Blocks:
-    """Assigns points and queries to blocks.
+    """Assigns points and queries to blocks, given a sample of each.
 
-    A space too small to show in the sample stays whole and shares a block with others. A leaf of
-    the sample's trees that is expected to hold too many points or queries for one task becomes a
-    grid of blocks: its points are dealt out over the rows and its queries over the columns.
+    A space that hardly shows in the samples stays whole and shares one of ``shared_blocks`` with
+    others. The other spaces get a tree, whose leaves are blocks. A leaf that is expected to hold
+    too many points or queries for one task becomes a grid of blocks: its points are dealt out over
+    the rows, its queries over the columns, and each meets the other in one block.
     """
 
-    def __init__(self, sample: pa.Table, axes: Sequence[str], k: int, sampled_per_task: float, shared_blocks: int):
+    def __init__(self, queries: pa.Table, points: pa.Table, axes: Sequence[str], k: int, rate: float, shared_blocks: int):
         self.axes, self.k, self.shared_blocks = axes, k, shared_blocks
-        points, queries = sample.filter(pc.invert(sample["_is_query"])), sample.filter(sample["_is_query"])
-        counts = pc.value_counts(sample["space"])
+        counts = pc.value_counts(pa.concat_tables([queries, points])["space"])
         self.spaces = counts.field("values").filter(pc.greater(counts.field("counts"), SAMPLE_PER_NEIGHBOUR))
         if not len(self.spaces):
             return
-        # A point at infinity gives a root to every space, also to one whose sample is all queries.
-        trees = np.concatenate([_tree_of(points, self.spaces), np.arange(len(self.spaces))])
-        positions = np.concatenate([_matrix(points, axes), np.full((len(self.spaces), len(axes)), np.inf)])
-        used = np.concatenate([trees[: len(points)] >= 0, ~np.isin(trees[len(points) :], trees[: len(points)])])
-        with np.errstate(invalid="ignore"):
-            self.forest = KdForest(positions[used], trees[used], SAMPLE_PER_NEIGHBOUR * k)
-        self.forest.cover_all_space(len(self.spaces))
-
-        visits = np.zeros(len(self.forest.size), dtype=np.int64)
+        leaf_size = SAMPLE_PER_NEIGHBOUR * k
+        self.forest = self._grow(points, leaf_size)
+        visits = np.zeros(len(self.forest.size))
         for batch in queries.to_batches(QUERIES_AT_ONCE):
-            np.add.at(visits, self._leaves(batch, True)[1], 1)
-        is_leaf = self.forest.left < 0
-        self.grid_rows = np.ceil(self.forest.size / sampled_per_task).astype(np.int64) * is_leaf
-        self.grid_columns = np.ceil(visits / min(sampled_per_task, 4 * SAMPLE_PER_NEIGHBOUR * k)).astype(np.int64).clip(1)
-        cells = self.grid_rows * self.grid_columns
-        self.first_block = shared_blocks + np.cumsum(cells) - cells
+            np.add.at(visits, self._leaves(batch, is_query=True)[1], 1)
+        self.grid_rows = np.ceil(self.forest.size / (rate * MAX_BLOCK)).astype(np.int64)
+        self.grid_columns = np.ceil(visits / min(rate * MAX_BLOCK, 4 * leaf_size)).astype(np.int64).clip(min=1)
+        blocks = self.grid_rows * self.grid_columns * (self.forest.left < 0)
+        self.first_block = shared_blocks + np.cumsum(blocks) - blocks
+
+    def _grow(self, points: pa.Table, leaf_size: int) -> KdForest:
+        points = points.filter(pc.is_in(points["space"], self.spaces))
+        trees = _tree_of(points, self.spaces)
+        # A space whose sample is all queries gets one point so far away that it bounds nobody's reach.
+        bare = np.setdiff1d(np.arange(len(self.spaces)), trees)
+        positions = np.concatenate([_positions(points, self.axes), np.full((len(bare), len(self.axes)), np.inf)])
+        forest = KdForest(positions, np.concatenate([trees, bare]), leaf_size)
+        forest.cover_all_space(len(self.spaces))
+        return forest
 
     def _leaves(self, batch: pa.RecordBatch, is_query: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, leaf and reach for each leaf that a row of a sampled space goes to."""
+        """Row, leaf and reach for each leaf that a row of a space with a tree goes to."""
         trees = _tree_of(batch, self.spaces)
         rows = np.flatnonzero(trees >= 0)
-        positions, trees = _matrix(batch, self.axes)[rows], trees[rows]
+        positions, trees = _positions(batch, self.axes)[rows], trees[rows]
         if not is_query:
             return rows, self.forest.home(positions, trees), np.full(len(rows), np.inf)
         reach = self.forest.reach(positions, trees, self.k)
@@ -90,17 +94,18 @@ class _Blocks:
         return rows[query], leaf, reach[query]
 
     def assign(self, batch: pa.RecordBatch, is_query: bool) -> Iterator[pa.RecordBatch]:
-        """The rows, once per block that they go to, with ``_block`` and ``_reach`` added."""
+        """The rows, once per block that they go to, with ``_block`` and ``_reach`` in place of the hashes."""
 
         def placed(rows: np.ndarray, block: np.ndarray, reach: np.ndarray) -> pa.RecordBatch:
-            return batch.take(rows).append_column("_block", pa.array(block)).append_column("_reach", pa.array(reach))
+            taken = batch.drop_columns(["_space_hash", "_row_hash"]).take(rows)
+            return taken.append_column("_block", pa.array(block)).append_column("_reach", pa.array(reach))
 
         whole = np.flatnonzero(_tree_of(batch, self.spaces) < 0)
         yield placed(whole, batch["_space_hash"].to_numpy()[whole] % self.shared_blocks, np.full(len(whole), np.inf))
         if len(whole) == len(batch):
             return
         rows, leaf, reach = self._leaves(batch, is_query)
-        height, width, hashes = self.grid_rows[leaf], self.grid_columns[leaf], batch["_hash"].to_numpy()[rows]
+        height, width, hashes = self.grid_rows[leaf], self.grid_columns[leaf], batch["_row_hash"].to_numpy()[rows]
         copies = height if is_query else width
         for copy in range(copies.max(initial=0)):
             cell = copy * width + hashes % width if is_query else hashes % height * width + copy
@@ -114,6 +119,16 @@ def _assign(blocks: Broadcast, is_query: bool, batches: Iterator[pa.RecordBatch]
         yield from layout.assign(batch, is_query)
 
 
+def _in_tie_order(points: pa.Table, axes: Sequence[str], order_by: Sequence[str], k: int) -> pa.Table:
+    """The points sorted by ``order_by``, without those that come after ``k`` others at their position."""
+    points = points.sort_by([(name, "ascending") for name in order_by], null_placement="at_start")
+    places = np.column_stack([_tree_of(points, pc.unique(points["space"])), _positions(points, axes)])
+    together = np.lexsort(places.T)
+    needed = np.ones(len(points), dtype=bool)
+    needed[together[k:]] = (places[together[k:]] != places[together[:-k]]).any(axis=1)
+    return points.filter(needed)
+
+
 def _search_block(
     queries: pa.Table, points: pa.Table, axes: Sequence[str], order_by: Sequence[str], k: int
 ) -> tuple[pa.Table, pa.Table, np.ndarray]:
@@ -121,10 +136,10 @@ def _search_block(
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     points = points.filter(pc.is_in(points["space"], pc.unique(queries["space"])))
     if len(points):
-        points = points.sort_by([(name, "ascending") for name in order_by], null_placement="at_start")
+        points = _in_tie_order(points, axes, order_by, k)
         spaces = pc.unique(points["space"])
-        forest = KdForest(_matrix(points, axes), _tree_of(points, spaces), max(16, 3 * k))
-        positions, trees, reach = _matrix(queries, axes), _tree_of(queries, spaces), queries["_reach"].to_numpy()
+        forest = KdForest(_positions(points, axes), _tree_of(points, spaces), max(16, 3 * k))
+        positions, trees, reach = _positions(queries, axes), _tree_of(queries, spaces), queries["_reach"].to_numpy()
         asking = np.flatnonzero(trees >= 0)
         for rows in np.array_split(asking, len(asking) // QUERIES_AT_ONCE + 1):
             query, point, squared = forest.nearest(positions[rows], trees[rows], k, reach[rows])
@@ -133,21 +148,29 @@ def _search_block(
     return queries.take(query), points.take(point), squared
 
 
-def first_per_position(points: DataFrame, position: Sequence[str], order_by: Sequence[str], k: int) -> DataFrame:
-    """The first ``k`` rows at each position. Spark applies the limit before the shuffle as well."""
+def first_per_position(points: DataFrame, axes: Sequence[str], order_by: Sequence[str], k: int) -> DataFrame:
+    """The first ``k`` points at each position of each space. Spark applies the limit before the shuffle too."""
     # The hash in front lets the sort tell positions apart by their first eight bytes.
-    ranked = Window.partitionBy("_position_hash", *position).orderBy(*order_by)
-    numbered = points.withColumn("_position_hash", F.xxhash64(*position)).withColumn("_place", F.row_number().over(ranked))
-    return numbered.where(f"_place <= {k}").drop("_position_hash", "_place")
+    ranking = Window.partitionBy("_position_hash", "space", *axes).orderBy(*order_by)
+    hashed = points.withColumn("_position_hash", F.xxhash64("space", *axes))
+    return hashed.withColumn("_place", F.row_number().over(ranking)).where(f"_place <= {k}").select(points.columns)
 
 
-def _plan_blocks(queries: DataFrame, points: DataFrame, axes: Sequence[str], k: int, row_bound: int) -> _Blocks:
-    block_size = min(max(row_bound // (4 * task_count(points.sparkSession)), MIN_BLOCK), MAX_BLOCK)
-    rate = min(1.0, SAMPLE_PER_NEIGHBOUR * k / block_size, MAX_SAMPLE / row_bound)
-    chosen = by_chance(rate, 0, "blocks", "space", *axes)
-    sides = [df.select("space", *axes, F.lit(flag).alias("_is_query")) for df, flag in ((queries, True), (points, False))]
-    sample = sides[0].union(sides[1]).where(chosen).distinct().toArrow()
-    return _Blocks(sample, axes, k, rate * MAX_BLOCK, shared_blocks=math.ceil(row_bound / block_size))
+def _sample(queries: DataFrame, points: DataFrame, axes: Sequence[str], k: int, rate: float) -> tuple[pa.Table, pa.Table, bool]:
+    """Samples of the queries and of the points that will be shuffled, and whether positions are crowded.
+
+    Crowded positions are cut down to ``k`` points, after which each weighs about the same. So one
+    pass draws both a sample of positions and a sample of rows, and the latter decides between them.
+    """
+    both = queries.selectExpr("space", *axes, "true AS is_query").union(points.selectExpr("space", *axes, "false"))
+    drawn = both.withColumns({"as_position": by_chance(rate, 0, "blocks", "space", *axes), "as_row": F.rand(0) < rate})
+    counted = drawn.where("as_position OR as_row").groupBy(*both.columns, "as_position").agg(F.count_if("as_row").alias("hits"))
+    sample = counted.toArrow()
+    is_query, as_position, hits = (sample[name].to_numpy() for name in ("is_query", "as_position", "hits"))
+    crowded = bool(hits[~is_query].max(initial=0) > k)
+    times = as_position if crowded else hits
+    query_rows, point_rows = (np.repeat(np.arange(len(sample)), n) for n in (hits * is_query, times * ~is_query))
+    return sample.take(query_rows), sample.take(point_rows), crowded
 
 
 def nearest_candidates(
@@ -160,22 +183,30 @@ def nearest_candidates(
     ``squared_distance``. Equally near points go by ``order_by``. Queries should be few per
     position. ``row_bound`` is at least the number of rows in both tables, and sizes the sample.
     """
-    spark = points.sparkSession
-    plan = _plan_blocks(queries, points, axes, k, max(row_bound, 1))
-    blocks = spark.sparkContext.broadcast(cloudpickle.dumps(plan))
-    asked, offered = ([f for f in df.schema if f.name not in ("space", *axes)] for df in (queries, points))
-
-    def in_blocks(df: DataFrame, is_query: bool):
-        hashed = df.withColumns({"_space_hash": F.xxhash64("space"), "_hash": F.xxhash64(*axes)})
-        schema = T.StructType([*hashed.schema]).add("_block", "long").add("_reach", "double")
-        placed = hashed.mapInArrow(partial(_assign, blocks, is_query), schema).drop("_space_hash", "_hash")
-        return placed.repartition(task_count(spark), "_block").groupBy("_block")
+    spark, row_bound = points.sparkSession, max(row_bound, 1)
+    tasks = max(task_count(spark), row_bound // MAX_BLOCK)
+    block_size = min(max(row_bound // (4 * tasks), MIN_BLOCK), MAX_BLOCK)
+    rate = min(1.0, SAMPLE_PER_NEIGHBOUR * k / block_size, MAX_SAMPLE / row_bound)
+    *samples, crowded = _sample(queries, points, axes, k, rate)
+    layout = _Blocks(*samples, axes, k, rate, shared_blocks=math.ceil(row_bound / block_size))
+    blocks = spark.sparkContext.broadcast(cloudpickle.dumps(layout))
+    asked, offered = ([name for name in df.columns if name not in ("space", *axes)] for df in (queries, points))
+    # Arrow functions can't take names with dots or backticks in them.
+    plain = {name: f"_asked{i}" for i, name in enumerate(asked)}
+    queries = queries.withColumnsRenamed(plain)
+
+    def in_blocks(df: DataFrame, is_query: bool) -> GroupedData:
+        hashed = df.withColumns({"_space_hash": F.xxhash64("space"), "_row_hash": F.xxhash64(F.struct("*"))})
+        schema = T.StructType([*df.schema]).add("_block", "long").add("_reach", "double")
+        return hashed.mapInArrow(partial(_assign, blocks, is_query), schema).repartition(tasks, "_block").groupBy("_block")
 
     def search(block_queries: pa.Table, block_points: pa.Table) -> pa.Table:
         left, right, squared = _search_block(block_queries, block_points, axes, order_by, k)
-        columns = {f.name: left[f.name] for f in asked} | {f.name: right[f.name] for f in offered}
+        columns = {name: left[name] for name in plain.values()} | {name: right[name] for name in offered}
         return pa.table(columns | {"squared_distance": squared})
 
-    needed = first_per_position(points, ["space", *axes], order_by, k)
-    result = T.StructType([*asked, *offered]).add("squared_distance", "double")
-    return in_blocks(queries, True).cogroup(in_blocks(needed, False)).applyInArrow(search, result)
+    needed = first_per_position(points, axes, order_by, k) if crowded else points
+    fields = [*(queries.schema[name] for name in plain.values()), *(points.schema[name] for name in offered)]
+    paired = in_blocks(queries, True).cogroup(in_blocks(needed, False))
+    found = paired.applyInArrow(search, T.StructType(fields).add("squared_distance", "double"))
+    return found.toDF(*asked, *offered, "squared_distance")

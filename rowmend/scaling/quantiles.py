@@ -1,10 +1,10 @@
 """Exact order statistics per group, without sorting a large group or holding it in one task.
 
 Spark's ``percentile`` merges all distinct values of a group into one buffer. Here each pass
-builds a histogram over the spans of values that can still hold a wanted rank, and keeps only the
-buckets that do. A pass narrows a span about a thousandfold and shuffles nothing but counts. Once
-a span is small, its buckets are its single values. Marks, percentages and other columns with few
-distinct values are small from the start, at any table size.
+builds a histogram over the *spans* of values that can still hold a wanted rank, and keeps only the
+buckets that do. A pass narrows a span about a thousandfold and shuffles nothing but counts. A span
+is settled once it holds one distinct value, which for marks and percentages takes a single pass at
+any table size, or once it has been counted at no more than ``SMALL_SPAN`` values and can be sorted.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,43 +12,47 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowmend.functions.columns import quoted
-from rowmend.scaling.lookup import Lookup, left_join
+from rowmend.functions.columns import quoted, union_by_name
+from rowmend.scaling.lookup import Lookup
 
-SMALL_SPAN = 100_000
+SMALL_SPAN = 50_000
 BUCKETS = 4096
 
 Ranks = Callable[[Column], Mapping[str, Column]]
 
 
-def _is_large(size: str) -> Column:
-    return F.expr(f"{size} > {SMALL_SPAN} AND double(_low) < double(_high)")
+def _measured(spans: DataFrame, keys: Sequence[str]) -> Lookup:
+    """A span holds the ``_size`` values from ``_low`` to ``_high``, and its group has ``_before`` smaller ones."""
+    any_large = F.expr(f"bool_or(_size > {SMALL_SPAN} AND double(_low) < double(_high))")
+    return Lookup(spans, keys, any_large=any_large, any_mixed=F.expr("bool_or(_low < _high)"))
 
 
 def _holds(rank: Column) -> Column:
-    return rank.between(F.col("_before"), F.expr("_before + _size - 1"))
+    return rank.between(F.expr("_before"), F.expr("_before + _size - 1"))
 
 
 def _narrow(cells: DataFrame, spans: Lookup, ranks: Sequence[Column]) -> DataFrame:
-    """Cut each span into buckets, and return those holding a wanted rank as the new spans."""
+    """Cut each span into buckets, and return those that hold a wanted rank as the new spans."""
     keys = [quoted(key) for key in spans.keys]
+    # Halves can't overflow, and the ends get buckets of their own so that every pass makes progress.
+    inner = f"floor(try_divide(value / 2 - _low / 2, _high / 2 - _low / 2) * {BUCKETS})"
+    bucket = F.expr(f"CASE value WHEN _low THEN -1 WHEN _high THEN -2 ELSE {inner} END AS _bucket")
     buckets = (
         spans.attach(cells)
         .where("value BETWEEN _low AND _high")
-        .groupBy(
-            *keys,
-            "value_count",
-            F.col("_before").alias("_span_start"),
-            F.expr(f"if(_large, width_bucket(value, _low, _high, {BUCKETS}), value)").alias("_bucket"),
-        )
+        .groupBy(*keys, "value_count", "_before", bucket)
         .agg(F.count("*").alias("_size"), F.min("value").alias("_low"), F.max("value").alias("_high"))
     )
-    so_far = Window.partitionBy(*keys, "_span_start").orderBy("_low").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        buckets.withColumn("_before", F.sum("_size").over(so_far) + F.expr("_span_start - _size"))
-        .where(F.array_contains(F.array(*map(_holds, ranks)), True))
-        .select(*keys, "value_count", "_before", "_size", "_low", "_high", _is_large("_size").alias("_large"))
-    )
+    so_far = Window.partitionBy(*keys, "_before").orderBy("_low").rowsBetween(Window.unboundedPreceding, 0)
+    placed = buckets.withColumn("_before", F.sum("_size").over(so_far) + F.expr("_before - _size"))
+    return placed.where(F.array_contains(F.array(*map(_holds, ranks)), True)).drop("_bucket")
+
+
+def _sorted_values(cells: DataFrame, spans: Lookup) -> DataFrame:
+    """The ``_values`` of each span that has several distinct ones. All such spans are known to be small."""
+    inside = spans.attach(cells).where("_low < _high AND value BETWEEN _low AND _high")
+    per_span = inside.groupBy(*map(quoted, spans.keys), "value_count", "_before", "_size")
+    return per_span.agg(F.sort_array(F.collect_list("value")).alias("_values"))
 
 
 def order_statistics(
@@ -61,24 +65,30 @@ def order_statistics(
     further ``aggregates``, which share the first pass. There must be at least one key.
     """
     names = [quoted(key) for key in keys]
-    wanted = ranks(F.col("value_count"))
-    whole = cells.groupBy(*names).agg(
+    wanted = ranks(F.expr("value_count"))
+    summary = cells.groupBy(*names).agg(
         F.count("value").alias("value_count"),
-        F.min("value").alias("_low"),
-        F.max("value").alias("_high"),
-        F.approx_count_distinct("value", 0.1).alias("_distinct"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
         *aggregates,
     )
-    whole = whole.withColumns({"_before": F.lit(0), "_large": _is_large("_distinct")})
-    spans = first = Lookup(whole, keys, any_large=F.bool_or("_large"))
+    whole = summary.selectExpr("*", "0L AS _before", "value_count AS _size", "min_value AS _low", "max_value AS _high")
+    spans = groups = _measured(whole, keys)
     while spans.measured["any_large"]:
-        spans = Lookup(_narrow(cells, spans, list(wanted.values())), keys, any_large=F.bool_or("_large"))
-    values = _narrow(cells, spans, list(wanted.values()))
-    picked = values.groupBy(*names).agg(
-        *[F.max(F.when(_holds(rank), F.col("_low"))).alias(name) for name, rank in wanted.items()]
-    )
-    summary = first.table.withColumnsRenamed({"_low": "min_value", "_high": "max_value"})
-    return left_join(summary.drop("_distinct", "_before", "_large"), picked, keys)
+        spans = _measured(_narrow(cells, spans, list(wanted.values())), keys)
+
+    def picked(settled: DataFrame, value_at: Callable[[Column], Column]) -> DataFrame:
+        return settled.select(*names, *[F.when(_holds(at), value_at(at)).alias(name) for name, at in wanted.items()])
+
+    parts = [
+        groups.table.select(*map(quoted, summary.columns)),
+        picked(spans.table.where("_low = _high"), lambda rank: F.expr("_low")),
+    ]
+    if spans.measured["any_mixed"]:
+        before = F.expr("_before")
+        parts.append(picked(_sorted_values(cells, spans), lambda rank: F.get("_values", (rank - before).cast("int"))))
+    figures = [F.max(quoted(name)).alias(name) for name in (*summary.columns[len(keys) :], *wanted)]
+    return union_by_name(parts).groupBy(*names).agg(*figures)
 
 
 def exact_quantiles(

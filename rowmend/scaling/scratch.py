@@ -5,6 +5,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -41,15 +42,24 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def checkpoint_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint a table and evaluate aggregates over it in the same pass."""
-    observation = Observation()
-    observed = df.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
-    return checkpoint(observed), observation.get
-
-
 def stage(df: DataFrame) -> DataFrame:
     """Compute a wide table once, as Parquet, so that later passes read only the columns they need."""
     path = scratch_path(df.sparkSession, "staged")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _measuring(keep: Callable[[DataFrame], DataFrame], df: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, dict]:
+    observation = Observation()
+    kept = keep(df.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    return kept, observation.get
+
+
+def checkpoint_and_measure(df: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """:func:`checkpoint` a table, and evaluate aggregates over it in the same pass."""
+    return _measuring(checkpoint, df, aggregates)
+
+
+def stage_and_measure(df: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """:func:`stage` a table, and evaluate aggregates over it in the same pass."""
+    return _measuring(stage, df, aggregates)

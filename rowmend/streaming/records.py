@@ -5,7 +5,7 @@ Each takes a stream of submissions and an output location, and returns the start
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -69,8 +69,12 @@ def learn_repair(register: DataFrame, vocabulary: Vocabulary, location: str) ->
     return Bundle(register.sparkSession, location).save(repair.learned())
 
 
-def repair_submissions(feed: DataFrame, learned: str, output: str, every: str | None = None) -> StreamingQuery:
-    """Append each submission to ``repaired``, mended with what :func:`learn_repair` saved at ``learned``."""
-    saved = Bundle(feed.sparkSession, learned)
-    repair = LearnedRepair({name: saved.read(name) for name in {"donors", *saved.names}}, school.REPAIR)
+def load_repair(spark: SparkSession, location: str) -> LearnedRepair:
+    """The repair that :func:`learn_repair` saved."""
+    saved = Bundle(spark, location)
+    return LearnedRepair({name: saved.read(name) for name in {"donors", *saved.names}}, school.REPAIR)
+
+
+def repair_submissions(feed: DataFrame, repair: LearnedRepair, output: str, every: str | None = None) -> StreamingQuery:
+    """Append each submission to ``repaired``, with its ids and notes as they came."""
     return start(feed, output, lambda batch, draft: draft.append("repaired", repair.apply(batch)), "append", every)

@@ -1,7 +1,9 @@
 """Comparing Spark results with expected rows."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -42,3 +44,9 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
     assert len(got) == len(wanted)
     differing = [(a, b) for a, b in zip(got, wanted) if len(a) != len(b) or not all(map(_close, a, b))]
     assert differing[:3] == []
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()

@@ -1,4 +1,4 @@
-"""Sending small tables down the paths that very large ones take."""
+"""Sending small tables down the paths that very large ones, and failing jobs, take."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,6 +7,7 @@ import pytest
 
 from rowmend.scaling import components, copies, lookup, nearest, quantiles
 from rowmend.sources import bundle, workbooks
+from rowmend.sources.files import Folder
 
 _TINY_LIMITS = {
     lookup: {"BROADCAST_BYTES": 2_000, "ROWS_PER_SALT": 20},
@@ -26,3 +27,15 @@ def tiny_limits() -> Iterator[None]:
             for name, value in limits.items():
                 patch.setattr(module, name, value)
         yield
+
+
+@contextmanager
+def failing_to_publish() -> Iterator[None]:
+    """Stops the job inside the block after it has written its tables, but before it publishes them."""
+
+    def stop(*_) -> None:
+        raise InterruptedError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Folder, "publish_text", stop)
+        yield
