@@ -1,3 +1,5 @@
+"""Runs the command line, under ``python -m rowmend`` or ``spark-submit``."""
+
 from rowmend.cli import main
 
 raise SystemExit(main())

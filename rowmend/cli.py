@@ -7,11 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rowmend import school
+from rowmend import queries, school
 from rowmend.operators.labels import Vocabulary
 from rowmend.operators.rules import rules_for
 from rowmend.operators.vocabulary_learning import learn_vocabulary
-from rowmend.plans import generate, incremental, ingest, publish, register, stages
+from rowmend.plans import export, generate, incremental, ingest, publish, register, stages
 from rowmend.session import get_session
 from rowmend.sources.bundle import Bundle
 from rowmend.streaming import monitors, records, uploads
@@ -34,6 +34,8 @@ _OPTIONS = {
     "like": {"help": "a register whose commonest cities and notes are to be used"},
     "stop-after": {"choices": stages.STAGES, "default": stages.STAGES[-1]},
     "resume": {"action": "store_true", "help": "leave finished stages as they are"},
+    "name": {"choices": sorted(queries.catalogue()), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "tables": {"help": "the folder that holds students.parquet and the other school tables"},
     "job": {"choices": STREAMS},
     "inbox": {"help": "a folder in which Parquet files of submissions appear"},
     "learned": {"help": "the output of learn-repair"},
@@ -216,6 +218,19 @@ def _watch_uploads(spark, args):
     return Bundle(spark, args.output)
 
 
+@_command("query", "name tables output")
+def _query(spark, args):
+    """Run one of the ready-made reports, and publish its result."""
+    return Bundle(spark, args.output).save({args.name: queries.catalogue()[args.name](spark, args.tables)})
+
+
+@_command("export", "input output", "table")
+def _export(spark, args):
+    """Write a table as Excel workbooks."""
+    export.export_table(_input(spark, args), args.table or "data", args.output)
+    return {}
+
+
 @_command("show", "input")
 def _show(spark, args):
     """Print the first rows and the folders of the tables that a command published."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowmend.functions.columns import number_cells, quoted
+from rowmend.functions.columns import number_cells, quoted, union_by_name
 from rowmend.functions.numbers import round_tenth
 from rowmend.operators.scorecard import QualityChecks, scorecard
 from rowmend.scaling.lookup import Lookup
@@ -15,10 +15,31 @@ from rowmend.scaling.scratch import checkpoint
 
 def quality_trend(df: DataFrame, checks: QualityChecks, period: str) -> DataFrame:
     """A scorecard per ``period``, with the ``overall_change`` since the period before."""
+    # The window holds one row per period.
     previous = F.lag("overall").over(Window.orderBy(quoted(period)))
     return scorecard(df, checks, [period]).withColumn("overall_change", round_tenth(F.col("overall") - previous))
 
 
+def _curves(cells: DataFrame, side: Sequence[str]) -> DataFrame:
+    """At each step of each side's distribution: how many of its ``own`` and of the ``base`` values are passed.
+
+    A batch's value takes two steps, one either side of the same value in the baseline.
+    """
+    steps = (
+        cells.groupBy(*map(quoted, side), "value")
+        .count()
+        .withColumn("step", F.expr("explode(if(in_batch AND value IS NOT NULL, array(-1, 1), array(0)))"))
+        .withColumn("gaps", F.expr("if(value IS NULL, count, 0)"))
+        .withColumn("own", F.expr("if(value IS NULL OR step < 0, 0, count)"))
+        .withColumn("base", F.expr("if(value IS NULL OR in_batch, 0, count)"))
+        .drop("count")
+    )
+    with_base = running_total(steps, ["value", "step"], "base", "base_so_far", by=["column_name"])
+    with_base = with_base.withColumn("base_share", F.try_divide("base_so_far", "group_total"))
+    with_base = with_base.drop("base", "base_so_far", "group_total")
+    return running_total(with_base, ["value", "step"], "own", "own_so_far", by=side)
+
+
 def profile_drift(batches: DataFrame, baseline: DataFrame, batch: str, columns: Sequence[str]) -> DataFrame:
     """Per batch and column: share of gaps and median on both sides, and their ``distribution_gap``.
 
@@ -27,29 +48,22 @@ def profile_drift(batches: DataFrame, baseline: DataFrame, batch: str, columns:
     One running count over all values therefore serves every batch, and the baseline is never
     paired with each of them.
     """
-    cells = number_cells(batches, columns, keep=[batch]).withColumn("in_batch", F.lit(True))
-    base = number_cells(baseline, columns).withColumn("in_batch", F.lit(False))
+    arrived = number_cells(batches, columns, keep=[batch]).withColumn("in_batch", F.lit(True))
+    usual = number_cells(baseline, columns).withColumn("in_batch", F.lit(False))
     side = ["column_name", "in_batch", batch]
-    counts = cells.unionByName(base, allowMissingColumns=True).groupBy(*map(quoted, side), "value").count()
-    # A batch's value takes two steps, one either side of the same value in the baseline.
-    steps = counts.withColumn("step", F.expr("explode(if(in_batch AND value IS NOT NULL, array(-1, 1), array(0)))")).withColumns(
-        {
-            "gaps": F.expr("if(value IS NULL, count, 0)"),
-            "own": F.expr("if(value IS NULL OR step < 0, 0, count)"),
-            "base": F.expr("if(value IS NULL OR in_batch, 0, count)"),
-        }
-    )
-    curves = running_total(steps, ["value", "step"], "base", "base_so_far", by=["column_name"])
-    curves = running_total(curves.withColumnRenamed("group_total", "base_total"), ["value", "step"], "own", "own_so_far", by=side)
-    middle = "min(value) FILTER (WHERE own_so_far > {}((group_total - 1) / 2))"
-    figures = curves.groupBy(*map(quoted, side)).agg(
-        F.expr("sum(gaps) / sum(gaps + own)").alias("missing_share"),
-        F.expr(f"({middle.format('floor')} + {middle.format('ceil')}) / 2").alias("median_value"),
-        F.expr("max(abs(try_divide(own_so_far, group_total) - try_divide(base_so_far, base_total)))").alias("distribution_gap"),
+    lower, upper = (f"min(value) FILTER (WHERE own_so_far > {end}((group_total - 1) / 2))" for end in ("floor", "ceil"))
+    figures = checkpoint(
+        _curves(union_by_name([arrived, usual]), side)
+        .groupBy(*map(quoted, side))
+        .agg(
+            F.expr("sum(gaps) / sum(gaps + own) AS missing_share"),
+            F.expr(f"({lower} + {upper}) / 2 AS median_value"),
+            F.expr("max(abs(try_divide(own_so_far, group_total) - base_share)) AS distribution_gap"),
+        )
     )
-    figures = checkpoint(figures)
-    usual = figures.where("NOT in_batch").selectExpr(
+    of_baseline = figures.where("NOT in_batch").selectExpr(
         "column_name", "missing_share AS baseline_missing_share", "median_value AS baseline_median"
     )
+    compared = Lookup(of_baseline, ["column_name"]).attach(figures.where("in_batch"))
     shown = ["missing_share", "baseline_missing_share", "median_value", "baseline_median", "distribution_gap"]
-    return Lookup(usual, ["column_name"]).attach(figures.where("in_batch")).select(quoted(batch), "column_name", *shown)
+    return compared.select(quoted(batch), "column_name", *shown)

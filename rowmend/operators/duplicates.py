@@ -4,22 +4,25 @@ Everything here starts from an aggregate, which merges copies before they are sh
 over equal rows would instead send all copies of one row to one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowmend.functions.columns import nan_to_null, quoted
-from rowmend.functions.keys import compact, row_key
+from rowmend.functions.columns import column, nan_to_null, quoted
+from rowmend.functions.keys import compact, fingerprint
 from rowmend.functions.numbers import percent_without, total
 from rowmend.operators.labels import Vocabulary
 from rowmend.scaling.copies import count_copies, repeat_rows
 from rowmend.scaling.lookup import Lookup
+from rowmend.scaling.parallel import side_by_side
+from rowmend.scaling.scratch import checkpoint
 
 
 def _versions(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """The counted distinct rows, with all but the ``key`` columns in compact form."""
-    fields = [F.expr(quoted(f.name)) if f.name in key else compact(f).alias(f.name) for f in df.schema]
+    fields = [column(f.name) if f.name in key else compact(f).alias(f.name) for f in df.schema]
     return count_copies(df.select(*fields))
 
 
@@ -48,21 +51,30 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
     return repeat_rows(count_copies(df).where("copies > 1"), F.col("copies"))
 
 
-def with_first_id(df: DataFrame, row_id: str, columns: Sequence[str], name: str) -> DataFrame:
-    """Add, as ``name``, the smallest ``row_id`` among the rows that agree with each in ``columns``."""
-    keyed = nan_to_null(df).withColumn("_key", row_key(df, columns))
-    repeated = keyed.groupBy("_key").agg(F.min(quoted(row_id)).alias(name), F.count("*").alias("_copies"))
-    found = Lookup(repeated.where("_copies > 1").drop("_copies"), ["_key"]).attach(keyed)
-    return found.withColumn(name, F.coalesce(name, quoted(row_id))).drop("_key")
+def first_ids(df: DataFrame, row_id: str, comparisons: Mapping[str, Sequence[str]]) -> DataFrame:
+    """For each ``row_id`` and each named list of columns, the smallest id of a row that agrees in them."""
+    keys = {name: fingerprint(df, columns).alias(f"_{name}") for name, columns in comparisons.items()}
+    rows = checkpoint(nan_to_null(df).select(column(row_id).alias("_id"), *keys.values()))
+
+    def repeated(name: str) -> Lookup:
+        groups = rows.groupBy(quoted(f"_{name}")).agg(F.min("_id").alias(name), F.count("*").alias("_copies"))
+        return Lookup(groups.where("_copies > 1"), [f"_{name}"], rows_per_key="_copies")
+
+    found = rows
+    for firsts in side_by_side(df.sparkSession, *[partial(repeated, name) for name in keys]):
+        found = firsts.attach(found).drop("_copies")
+    return found.select(F.col("_id").alias(row_id), *[F.coalesce(quoted(name), "_id").alias(name) for name in keys])
 
 
 def conflicting_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys whose rows disagree: their rows, their distinct versions and the columns at odds."""
-    differing = [
-        F.when(F.expr(f"min({c}) <> max({c}) OR count({c}) NOT IN (0, count(*))"), name)
-        for name, c in ((name, quoted(name)) for name in df.columns if name not in key)
-    ]
-    per_key = (
+
+    def named_if_differing(name: str) -> Column:
+        value = quoted(name)
+        return F.when(F.expr(f"min({value}) <> max({value}) OR count({value}) NOT IN (0, count(*))"), name)
+
+    differing = [named_if_differing(name) for name in df.columns if name not in key]
+    return (
         _versions(df, key)
         .groupBy(*map(quoted, key))
         .agg(
@@ -70,8 +82,8 @@ def conflicting_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
             F.count("*").alias("version_count"),
             F.concat_ws(",", *differing).alias("differing_columns"),
         )
+        .where("version_count > 1")
     )
-    return per_key.where("version_count > 1")
 
 
 def keep_first(df: DataFrame, row_id: str) -> DataFrame:

@@ -39,6 +39,10 @@ def _hashes(df: DataFrame, names: Sequence[str], keep: Sequence[Column] = ()) ->
     return nan_to_null(df).select(*keep, *hashes)
 
 
+def _estimate(sketch: Column, at_most: Column) -> Column:
+    return F.least(F.hll_sketch_estimate(sketch), at_most)
+
+
 def approx_profile(df: DataFrame) -> DataFrame:
     """Per column: exact row and gap counts, and an estimate of its distinct values."""
     rows = [
@@ -46,7 +50,7 @@ def approx_profile(df: DataFrame) -> DataFrame:
             "column_name": name,
             "row_count": F.expr("count(*)"),
             "missing_count": F.expr(f"count(*) - count(hash{i})"),
-            "unique_estimate": F.expr(f"least(hll_sketch_estimate(hll_sketch_agg(hash{i}, {SKETCH_BITS})), count(hash{i}))"),
+            "unique_estimate": _estimate(F.hll_sketch_agg(f"hash{i}", SKETCH_BITS), at_most=F.count(f"hash{i}")),
         }
         for i, name in enumerate(df.columns)
     ]
@@ -62,7 +66,8 @@ def _approx_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[fl
 def approx_quartiles(df: DataFrame) -> DataFrame:
     """Per numeric column and ``quartile`` 1 to 3: its ``value_count`` and an ``estimate``."""
     sketched = _approx_quantiles(df, numeric_columns(df), (0.25, 0.5, 0.75))
-    rows = [{"quartile": i + 1, "value_count": F.col("value_count"), "estimate": F.get("estimates", i)} for i in range(3)]
+    count = F.col("value_count")
+    rows = [{"quartile": i + 1, "value_count": count, "estimate": F.get("estimates", i)} for i in range(3)]
     return stack(sketched, rows, keep=["column_name"])
 
 
@@ -99,15 +104,15 @@ def daily_sketches(df: DataFrame, day: str, key: str, record: Sequence[str]) ->
 
 def period_uniqueness(sketches: DataFrame) -> DataFrame:
     """Distinct keys and records per day, per month and in ``all``, from :func:`daily_sketches` alone."""
-    periods = F.array(F.col("day").cast("string"), F.format_string("%04d-%02d", F.year("day"), F.month("day")), F.lit("all"))
-    estimates = [
-        F.least(F.hll_sketch_estimate(F.hll_union_agg(name)), F.sum("row_count")).alias(f"{name}_estimate")
-        for name in ("keys", "records")
-    ]
-    return sketches.withColumn("period", F.explode(periods)).groupBy("period").agg(F.sum("row_count").alias("row_count"), *estimates)
+    periods = F.expr("array(string(day), format_string('%04d-%02d', year(day), month(day)), 'all')")
+    rows = F.sum("row_count")
+    estimates = [_estimate(F.hll_union_agg(name), rows).alias(f"{name}_estimate") for name in ("keys", "records")]
+    return sketches.withColumn("period", F.explode(periods)).groupBy("period").agg(rows.alias("row_count"), *estimates)
 
 
-def sampled_quality(df: DataFrame, rules: Sequence[RangeRule], chance: float, seed: int, place: Sequence[str]) -> DataFrame:
+def sampled_quality(
+    df: DataFrame, rules: Sequence[RangeRule], chance: float, seed: int, place: Sequence[str]
+) -> DataFrame:
     """Completeness and validity of each rule's column in a random sample of the rows, unrounded.
 
     ``place`` names columns that tell all rows apart, copies too, such as a file's

@@ -1,4 +1,4 @@
-"""Evidence for choosing a fill method: what it does to the spread, and how well it predicts."""
+"""Evidence for choosing a fill method: who has the gaps, what a fill does to the spread, and how well it predicts."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowmend.functions.columns import aggregate_into_rows, column, number, quoted
+from rowmend.functions.columns import aggregate_into_rows, as_doubles, number, quoted
 from rowmend.operators.impute import Filler
 from rowmend.operators.knn import Neighbourhood, impute_knn
 from rowmend.operators.statistics import describe, summarise_columns
@@ -17,6 +17,30 @@ from rowmend.scaling.quantiles import order_statistics
 from rowmend.scaling.scratch import checkpoint_and_measure
 
 
+def gap_bias(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Whether the rows that lack a column differ from those that have it, in each other column.
+
+    ``shift`` is the difference between the two groups' means, in standard deviations of the
+    compared column. If it is far from 0 the gaps are not random, and a flat fill will be biased.
+    """
+
+    def comparison(name: str, other: str) -> dict:
+        value = quoted(other)
+        lacking, having = (f"FILTER (WHERE {quoted(name)} {test})" for test in ("IS NULL", "IS NOT NULL"))
+        return {
+            "column_name": name,
+            "compared_column": other,
+            "gap_rows": F.expr(f"count({value}) {lacking}"),
+            "mean_with_gap": F.expr(f"avg({value}) {lacking}"),
+            "mean_without_gap": F.expr(f"avg({value}) {having}"),
+            "std_dev": F.stddev_samp(value),
+        }
+
+    rows = [comparison(name, other) for name in columns for other in columns if other != name]
+    compared = aggregate_into_rows(as_doubles(df, columns), rows)
+    return compared.withColumn("shift", F.expr("try_divide(mean_with_gap - mean_without_gap, std_dev)")).drop("std_dev")
+
+
 def spread_by_method(df: DataFrame, target: str, hood: Neighbourhood) -> DataFrame:
     """Count, mean, standard deviation and outer quartiles of a column, as observed and under each fill."""
 
@@ -28,8 +52,9 @@ def spread_by_method(df: DataFrame, target: str, hood: Neighbourhood) -> DataFra
         return impute_knn(df.withColumn("_observed", number(target)), replace(hood, targets=[target]))
 
     flat, near = side_by_side(df.sparkSession, flat_fills, neighbour_fills)
-    variants = near.select(*[F.col("_observed").alias(name) for name in ("observed", "mean", "median")], column(target).alias("knn"))
-    return describe(flat.fill(variants)).selectExpr("column_name AS method", "value_count", "mean_value", "std_dev", "p25", "p75")
+    unfilled = [f"_observed AS {method}" for method in ("observed", "mean", "median")]
+    spread = describe(flat.fill(near.selectExpr(*unfilled, f"{quoted(target)} AS knn")))
+    return spread.selectExpr("column_name AS method", "value_count", "mean_value", "std_dev", "p25", "p75")
 
 
 def _centre_statistics(cases: DataFrame) -> Lookup:
@@ -46,14 +71,32 @@ def _nearest_cases(cases: DataFrame, axes: Sequence[str], k: int, case_count: in
     """For each position, its ``k`` nearest cases in order."""
     own = [f"own_{axis}" for axis in axes]
     positions = cases.select("space", *axes).distinct().withColumns(dict(zip(own, map(F.col, axes))))
-    candidates = nearest_candidates(positions, cases, axes, ["case_id"], k, 2 * case_count)
     place = F.row_number().over(Window.partitionBy(*own).orderBy("squared_distance", "case_id"))
-    best = candidates.withColumn("place", place).where(f"place <= {k}")
-    listed = best.groupBy(*own).agg(F.sort_array(F.collect_list(F.struct("place", "case_id", "value"))))
+    listed = (
+        nearest_candidates(positions, cases, axes, ["case_id"], k, 2 * case_count)
+        .withColumn("place", place)
+        .where(f"place <= {k}")
+        .groupBy(*own)
+        .agg(F.sort_array(F.collect_list(F.struct("place", "case_id", "value"))))
+    )
     return Lookup(listed.toDF(*axes, "nearest"), axes)
 
 
-def backtest(df: DataFrame, target: str, features: Sequence[str], row_id: str, ks: Sequence[int] = (1, 5, 15)) -> DataFrame:
+def _predictions(ks: Sequence[int]) -> dict[str, str]:
+    """SQL for what each method predicts for a case from all the ``others``."""
+    predictions = {
+        "mean": "try_divide(value_sum - value, value_count - 1)",
+        "median": "(if(value > lower, lower, after_lower) + if(value > upper, upper, after_upper)) / 2",
+    }
+    for k in ks:
+        sum_of_nearest = f"aggregate(slice(others, 1, {k}), 0D, (a, b) -> a + b)"
+        predictions[f"knn_{k}"] = f"try_divide({sum_of_nearest}, least({k}, size(others)))"
+    return predictions
+
+
+def backtest(
+    df: DataFrame, target: str, features: Sequence[str], row_id: str, ks: Sequence[int] = (1, 5, 15)
+) -> DataFrame:
     """Leave-one-out errors of the mean, the median and the mean of each number of neighbours.
 
     The cases are the distinct complete combinations of target and features. A copy of a case would
@@ -64,16 +107,15 @@ def backtest(df: DataFrame, target: str, features: Sequence[str], row_id: str, k
     cases = complete.groupBy("value", *axes).agg(F.min("row_id").alias("case_id")).withColumn("space", F.lit(0))
     cases, measured = checkpoint_and_measure(cases, cases=F.count("*"))
     centre, nearest = side_by_side(
-        df.sparkSession, lambda: _centre_statistics(cases), lambda: _nearest_cases(cases, axes, max(ks) + 1, measured["cases"])
+        df.sparkSession,
+        lambda: _centre_statistics(cases),
+        lambda: _nearest_cases(cases, axes, max(ks) + 1, measured["cases"]),
+    )
+    errors = (
+        centre.attach(nearest.attach(cases))
+        .withColumn("others", F.expr("filter(nearest, near -> near.case_id <> case_id).value"))
+        .selectExpr(*[f"{predicted} - value AS {method}" for method, predicted in _predictions(ks).items()])
     )
-    predictions = {
-        "mean": "try_divide(value_sum - value, value_count - 1)",
-        "median": "(if(value > lower, lower, after_lower) + if(value > upper, upper, after_upper)) / 2",
-    }
-    for k in ks:
-        predictions[f"knn_{k}"] = f"try_divide(aggregate(slice(others, 1, {k}), 0D, (a, b) -> a + b), least({k}, size(others)))"
-    known = centre.attach(nearest.attach(cases)).withColumn("others", F.expr("filter(nearest, n -> n.case_id <> case_id).value"))
-    errors = known.selectExpr(*[f"{predicted} - value AS {method}" for method, predicted in predictions.items()])
     rows = [
         {
             "method": method,
@@ -81,6 +123,6 @@ def backtest(df: DataFrame, target: str, features: Sequence[str], row_id: str, k
             "mae": F.expr(f"avg(abs({method}))"),
             "rmse": F.expr(f"sqrt(avg({method} * {method}))"),
         }
-        for method in predictions
+        for method in errors.columns
     ]
     return aggregate_into_rows(errors, rows)

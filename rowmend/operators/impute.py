@@ -4,7 +4,7 @@ Learning and filling are separate. The functions that learn return *fill values*
 group columns and one column per filled column, which can be inspected, saved and used on other rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rowmend.functions.columns import as_doubles, column, nan_to_null, number, quoted, union_by_name
 from rowmend.functions.numbers import count_true
 from rowmend.operators.statistics import KURTOSIS_LIMIT, kurtosis_gate, summarise_columns
-from rowmend.scaling.lookup import Lookup
+from rowmend.scaling.lookup import Constants, Lookup
 from rowmend.scaling.parallel import side_by_side
 
 
@@ -41,8 +41,8 @@ def modes(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Data
     keys, values = [quoted(name) for name in by], nan_to_null(df)
     counts = [values.groupBy(*keys, quoted(name)).agg(F.count("*").alias("_count")) for name in columns]
     winners = [
-        F.expr(f"min(struct(-_count, {quoted(name)} AS value)) FILTER (WHERE {quoted(name)} IS NOT NULL)")["value"].alias(name)
-        for name in columns
+        F.expr(f"min(struct(-_count, {value} AS value)) FILTER (WHERE {value} IS NOT NULL)")["value"].alias(name)
+        for name, value in zip(columns, map(quoted, columns))
     ]
     return union_by_name(counts).groupBy(*keys).agg(*winners)
 
@@ -66,7 +66,12 @@ class Filler:
 
     def __init__(self, fill_values: DataFrame, by: Sequence[str] = ()):
         self._spare = {name: f"_fill{i}" for i, name in enumerate(fill_values.columns) if name not in by}
-        self._lookup = Lookup(fill_values.withColumnsRenamed(self._spare), by)
+        renamed = fill_values.withColumnsRenamed(self._spare)
+        self._lookup = Lookup(renamed, by) if by else Constants(renamed)
+
+    @property
+    def columns(self) -> list[str]:
+        return list(self._spare)
 
     @property
     def values(self) -> DataFrame:
@@ -97,7 +102,9 @@ def fill_as_chosen(df: DataFrame, choices: DataFrame, columns: Sequence[str], by
     return Filler(as_fill_values(choices, "fill_value", columns, by), by).fill(as_doubles(df, columns))
 
 
-def gaps_with_choices(df: DataFrame, choices: DataFrame, row_id: str, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def gaps_with_choices(
+    df: DataFrame, choices: DataFrame, row_id: str, columns: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """One row per missing cell, named by ``row_id`` and ``column_name``, with the choice made for it."""
     absent = F.array_compact(F.array(*[F.when(F.isnull(number(name)), name) for name in columns]))
     gaps = df.select(quoted(row_id), F.explode(absent).alias("column_name"), *map(quoted, by))
@@ -110,21 +117,24 @@ def impute_by_group(df: DataFrame, group: str, median_columns: Sequence[str], mo
     Rows without a group, and groups without a value, fall back on the whole table. A new column
     ``<column>_source`` says where each value came from: given, group, table or none.
     """
-    grouped = df.where(column(group).isNotNull())
-    methods = [(learn, columns) for learn, columns in ((medians, median_columns), (modes, mode_columns)) if columns]
-    levels = {"group": (grouped, [group]), "table": (df, [])}
-
-    def filler(learn, columns: Sequence[str], source: str) -> tuple[str, Sequence[str], Filler]:
-        rows, by = levels[source]
-        return source, columns, Filler(learn(rows, columns, by), by)
 
-    def note(rows: DataFrame, columns: Sequence[str], source: str) -> DataFrame:
-        found = {name: F.when(F.isnotnull(quoted(name)), source) for name in columns}
-        return rows.withColumns({f"{name}_source": F.coalesce(quoted(f"{name}_source"), found[name]) for name in columns})
+    def learn(statistic: Callable[..., DataFrame], columns: Sequence[str], source: str) -> tuple[str, Filler]:
+        rows, by = (df.where(column(group).isNotNull()), [group]) if source == "group" else (df, [])
+        return source, Filler(statistic(rows, columns, by), by)
 
+    methods = [method for method in ((medians, median_columns), (modes, mode_columns)) if method[1]]
+    learning = [partial(learn, *method, source) for source in ("group", "table") for method in methods]
     names = [*median_columns, *mode_columns]
-    result = nan_to_null(df).withColumns({f"{name}_source": F.when(F.isnotnull(quoted(name)), "given") for name in names})
-    learning = [partial(filler, learn, columns, source) for source in levels for learn, columns in methods]
-    for source, columns, learned in side_by_side(df.sparkSession, *learning):
-        result = note(learned.fill(result), columns, source)
-    return result.withColumns({f"{name}_source": F.coalesce(quoted(f"{name}_source"), F.lit("none")) for name in names})
+    result = _credit(nan_to_null(df).withColumns({f"{name}_source": F.lit("none") for name in names}), names, "given")
+    for source, filler in side_by_side(df.sparkSession, *learning):
+        result = _credit(filler.fill(result), filler.columns, source)
+    return result
+
+
+def _credit(df: DataFrame, columns: Sequence[str], source: str) -> DataFrame:
+    """Name ``source`` as the origin of the values that have none yet."""
+    for name in columns:
+        so_far = column(f"{name}_source")
+        is_new = (so_far == "none") & column(name).isNotNull()
+        df = df.withColumn(f"{name}_source", F.when(is_new, source).otherwise(so_far))
+    return df

@@ -97,7 +97,11 @@ def _pattern_counts(df: DataFrame, hood: Neighbourhood) -> dict[int, int]:
 
 
 def _in_searches(
-    df: DataFrame, searches: Mapping[int, Iterable[_Search]], hood: Neighbourhood, by: Sequence[str], carried: Sequence[str]
+    df: DataFrame,
+    searches: Mapping[int, Iterable[_Search]],
+    hood: Neighbourhood,
+    by: Sequence[str],
+    carried: Sequence[str],
 ) -> DataFrame:
     """Each row once per search of its pattern, with the features outside the search set to zero."""
 
@@ -107,63 +111,79 @@ def _in_searches(
 
     cases = " ".join(f"WHEN {pattern} THEN {listed(found)}" for pattern, found in sorted({0: [], **searches}.items()))
     rows = df.withColumn("_pattern", hood.pattern).selectExpr("*", f"inline(CASE _pattern {cases} END)")
-    space = f"to_json(struct(_search, {', '.join(f'string({quoted(name)})' for name in by)}))" if by else "_search"
-    axes = [f"if(_shared & {hood.bit(name)} > 0, {quoted(name)}, 0D) AS {x}" for name, x in zip(hood.features, hood.axes)]
+    group = ", ".join(f"string({quoted(name)})" for name in by)
+    space = f"to_json(struct(_search, {group}))" if by else "_search"
+    axes = [
+        f"if(_shared & {hood.bit(name)} > 0, {quoted(name)}, 0D) AS {axis}"
+        for name, axis in zip(hood.features, hood.axes)
+    ]
     return rows.selectExpr(f"{space} AS space", *axes, *carried)
 
 
-class Donors:
-    """A table's donors laid out by search, with a bound on the ``points`` in each."""
-
-    def __init__(self, points: DataFrame, sizes: Mapping[_Search, int]):
-        self.points, self.sizes = points, sizes
+class Donors(NamedTuple):
+    """A table's donors laid out by search, with a bound on the number of ``points`` in each."""
 
-    @classmethod
-    def of(
-        cls, rows: DataFrame, counts: Mapping[int, int], receivers: Iterable[int], hood: Neighbourhood, by: Sequence[str]
-    ) -> "Donors":
-        """The donors among rows with these pattern ``counts``, for ``receivers`` of the given patterns."""
-        searches = {donor: {s for receiver in receivers for s in hood.searches(receiver, donor)} for donor in counts}
-        gifts = [f"if(_donated & {hood.bit(name)} > 0, {quoted(name)}, NULL) AS {gift}" for name, gift in zip(hood.targets, hood.gifts)]
-        points = _in_searches(rows, searches, hood, by, [f"{quoted(hood.tie_break)} AS donor_id", *gifts])
-        return cls(points, {search: counts[donor] for donor, found in searches.items() for search in found})
+    points: DataFrame
+    sizes: Mapping[_Search, int]
 
     @classmethod
     def load(cls, saved: DataFrame) -> "Donors":
         """The donors in a saved :func:`donor_table`."""
-        return cls(saved, {_Search.numbered(number): size for number, size in saved.groupBy("space").count().collect()})
+        sizes = saved.groupBy("space").count().collect()
+        return cls(saved, {_Search.numbered(number): size for number, size in sizes})
+
+
+def _donors_among(
+    rows: DataFrame, counts: Mapping[int, int], receivers: Iterable[int], hood: Neighbourhood, by: Sequence[str]
+) -> Donors:
+    """The donors among rows with these pattern ``counts``, for ``receivers`` of the given patterns."""
+    searches = {
+        donor: {search for receiver in receivers for search in hood.searches(receiver, donor)} for donor in counts
+    }
+    gifts = [
+        f"if(_donated & {hood.bit(name)} > 0, {quoted(name)}, NULL) AS {gift}"
+        for name, gift in zip(hood.targets, hood.gifts)
+    ]
+    points = _in_searches(rows, searches, hood, by, [f"{quoted(hood.tie_break)} AS donor_id", *gifts])
+    return Donors(points, {search: counts[donor] for donor, found in searches.items() for search in found})
 
 
 def donor_table(df: DataFrame, hood: Neighbourhood) -> DataFrame:
     """All of a table that can ever be anyone's neighbour, to be saved for filling other rows later."""
     rows = as_doubles(df, hood.features)
-    donors = Donors.of(rows, _pattern_counts(rows, hood), range(1 << len(hood.features)), hood, ())
+    donors = _donors_among(rows, _pattern_counts(rows, hood), range(1 << len(hood.features)), hood, ())
     return first_per_position(donors.points, hood.axes, ["donor_id", *hood.gifts], hood.k)
 
 
-def _neighbours(rows: DataFrame, hood: Neighbourhood, by: Sequence[str], donors: Donors | None) -> DataFrame:
-    """The ranked donors of each distinct receiver and ``column_name``."""
+def _candidates(rows: DataFrame, hood: Neighbourhood, by: Sequence[str], donors: Donors | None) -> DataFrame:
+    """Each distinct receiver with the best donors of each of its searches, and their ``nearness``."""
     counts = _pattern_counts(rows, hood)
-    donors = donors or Donors.of(rows, counts, counts, hood, by)
-    offered = {search.offered for search in donors.sizes}
-    asked = {receiver: [s for donor in offered for s in hood.searches(receiver, donor)] for receiver in counts}
-    used = {search for found in asked.values() for search in found}
+    points, sizes = donors or _donors_among(rows, counts, counts, hood, by)
+    offered = {search.offered for search in sizes}
+    asked = {receiver: [found for donor in offered for found in hood.searches(receiver, donor)] for receiver in counts}
+    used = sorted({search for found in asked.values() for search in found})
+    if donors:
+        points = points.where(F.col("space").isin([search.number for search in used]))
 
     identity = [quoted(name) for name in (*by, *hood.features)]
     receivers = rows.where(hood.has_gap).select(*identity).distinct()
-    candidates = nearest_candidates(
-        queries=_in_searches(receivers, asked, hood, by, [*identity, "_shared"]),
-        points=donors.points if by else donors.points.where(F.col("space").isin([search.number for search in sorted(used)])),
-        axes=hood.axes,
-        order_by=["donor_id", *hood.gifts],
-        k=hood.k,
-        row_bound=sum(counts[receiver] * len(found) for receiver, found in asked.items()) + sum(map(donors.sizes.get, used)),
-    ).withColumn("nearness", F.expr("squared_distance / bit_count(_shared)"))
+    queries = _in_searches(receivers, asked, hood, by, [*identity, "_shared"])
+    row_bound = sum(counts[receiver] * len(found) for receiver, found in asked.items()) + sum(map(sizes.get, used))
+    found = nearest_candidates(queries, points, hood.axes, ["donor_id", *hood.gifts], hood.k, row_bound)
+    return found.withColumn("nearness", F.expr("squared_distance / bit_count(_shared)"))
+
 
+def _neighbours(rows: DataFrame, hood: Neighbourhood, by: Sequence[str], donors: Donors | None) -> DataFrame:
+    """The ranked donors of each distinct receiver and ``column_name``."""
+    receiver = [*by, *hood.features]
     per_target = [{"column_name": name, "donor_value": column(gift)} for name, gift in zip(hood.targets, hood.gifts)]
-    offers = stack(candidates, per_target, keep=[*by, *hood.features, "donor_id", "nearness"])
-    rank = F.row_number().over(Window.partitionBy(*identity, "column_name").orderBy("nearness", "donor_id", "donor_value"))
-    return offers.where("donor_value IS NOT NULL").withColumn("neighbour_rank", rank).where(f"neighbour_rank <= {hood.k}")
+    ranking = Window.partitionBy(*map(quoted, receiver), "column_name").orderBy("nearness", "donor_id", "donor_value")
+    return (
+        stack(_candidates(rows, hood, by, donors), per_target, keep=[*receiver, "donor_id", "nearness"])
+        .where("donor_value IS NOT NULL")
+        .withColumn("neighbour_rank", F.row_number().over(ranking))
+        .where(f"neighbour_rank <= {hood.k}")
+    )
 
 
 def list_neighbours(df: DataFrame, hood: Neighbourhood) -> DataFrame:
@@ -192,6 +212,8 @@ def impute_knn(
     ``fallback``. By default the donors are the table's own rows, and the fallback is their mean.
     ``count_as`` names a new column for the cells filled in each row.
     """
+    if by and donors:
+        raise ValueError("saved donors have no groups")
     rows, keys = as_doubles(df, hood.features), [*by, *hood.features]
     spares = dict(zip(hood.targets, hood.gifts))
 

@@ -8,98 +8,135 @@ are questions about a few nearest points, which the nearest-neighbour join answe
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmend.functions.columns import number
+from rowmend.functions.columns import number, quoted
 from rowmend.scaling.components import merge_labels
 from rowmend.scaling.lookup import Lookup, with_keys_in, without_keys_in
 from rowmend.scaling.nearest import nearest_candidates
 from rowmend.scaling.ordering import number_rows
-from rowmend.scaling.parallel import task_count
+from rowmend.scaling.parallel import over_all_cores
 from rowmend.scaling.scratch import checkpoint, checkpoint_and_measure
 
 
-def _squared_length(differences: Sequence[str]) -> str:
+def _squared_length(differences: Iterable[str]) -> str:
     return " + ".join(f"({difference}) * ({difference})" for difference in differences)
 
 
 class _Grid:
-    """The distinct positions of the rows, each with its ``weight`` and the number of its ``cell``."""
+    """The distinct positions of the rows as ``points``, each with its ``weight`` and the number of its ``_cell``."""
 
     def __init__(self, rows: DataFrame, axes: Sequence[str], radius: float):
         self.axes, self.squared_radius = list(axes), float(radius) ** 2
         self.side = radius / math.sqrt(len(axes)) * (1 - 1e-9)
-        steps = [f"floor({axis} / {self.side!r}D)" for axis in axes]
-        ends = {f"{end}{i}": F.expr(f"coalesce({end}({step}), 0)") for i, step in enumerate(steps) for end in ("min", "max")}
+        steps = {axis: f"floor({axis} / {self.side!r}D)" for axis in axes}
+        farthest = {axis: F.expr(f"coalesce(max(abs({step})), 0)") for axis, step in steps.items()}
         points = rows.groupBy(*axes).agg(F.count("*").alias("weight"))
-        points, measured = checkpoint_and_measure(points, points=F.count("*"), **ends)
+        points, measured = checkpoint_and_measure(points, points=F.count("*"), **farthest)
         self.point_count = measured["points"]
 
-        margin = math.isqrt(len(axes)) + 1
-        extents = [measured[f"max{i}"] - measured[f"min{i}"] + 1 + 2 * margin for i in range(len(axes))]
-        if math.prod(extents) >= 2**62:
+        self._margin = math.isqrt(len(axes)) + 1
+        extents = [2 * (measured[axis] + self._margin) + 1 for axis in axes]
+        if math.prod(extents) >= 2**63:
             raise ValueError("the radius is too small for the range of the features")
-        strides = [math.prod(extents[i + 1 :]) for i in range(len(axes))]
-        cell = " + ".join(f"({step} - {measured[f'min{i}']}L) * {strides[i]}L" for i, step in enumerate(steps))
-        self.points = points.withColumn("cell", F.expr(cell))
-        shifts = (
-            sum(step * stride for step, stride in zip(move, strides))
-            for move in itertools.product(range(-margin, margin + 1), repeat=len(axes))
-            if sum(max(abs(step) - 1, 0) ** 2 for step in move) <= len(axes)
-        )
-        self.shifts_to_later_cells = [shift for shift in shifts if shift > 0]
-
-    def within_radius(self, queries: DataFrame, points: DataFrame, k: int, copies: int = 2) -> DataFrame:
-        found = nearest_candidates(queries, points, self.axes, self.axes, k, copies * self.point_count)
+        self._strides = [math.prod(extents[i + 1 :]) for i in range(len(axes))]
+        self.cell = F.expr(" + ".join(f"{step} * {stride}L" for step, stride in zip(steps.values(), self._strides)))
+        self.points = points.withColumn("_cell", self.cell)
+
+    @property
+    def shifts(self) -> list[int]:
+        """What to add to a cell's number to get each later cell that can hold a neighbour."""
+        moves = itertools.product(range(-self._margin, self._margin + 1), repeat=len(self.axes))
+        near = (move for move in moves if sum(max(abs(step) - 1, 0) ** 2 for step in move) <= len(self.axes))
+        return [shift for move in near if (shift := math.sumprod(move, self._strides)) > 0]
+
+    def within_radius(self, queries: DataFrame, points: DataFrame, k: int, row_bound: int) -> DataFrame:
+        found = nearest_candidates(queries, points, self.axes, self.axes, k, row_bound)
         return found.where(F.col("squared_distance") <= self.squared_radius)
 
 
 def _fringe(grid: _Grid, min_neighbours: int) -> DataFrame:
-    """Each ``position`` that is not core, with the positions of its ``neighbours``, of which it has few."""
-    position = F.struct(*grid.axes)
-    thin_cells = grid.points.groupBy("cell").agg(F.sum("weight").alias("rows")).where(f"rows < {min_neighbours}")
-    doubtful = with_keys_in(grid.points, thin_cells, ["cell"]).select(F.lit(0).alias("space"), *grid.axes, position.alias("position"))
-    everyone = grid.points.select(F.lit(0).alias("space"), *grid.axes, position.alias("neighbour"), "weight")
-    around = grid.within_radius(doubtful, everyone, min_neighbours).groupBy("position")
-    counted = around.agg(F.sum("weight").alias("rows"), F.collect_list("neighbour").alias("neighbours"))
-    return checkpoint(counted.where(f"rows < {min_neighbours}").drop("rows"))
-
-
-def _cell_pairs(grid: _Grid, core: DataFrame) -> DataFrame:
-    """Cells ``a`` and ``b`` whose boxes of core points are within the radius; ``sure`` if their central points are."""
-    off_centre = _squared_length([f"pmod({axis}, {grid.side!r}D) - {grid.side / 2!r}D" for axis in grid.axes])
+    """Each position that is not core, with its ``neighbours``, of which it therefore has few."""
+    thin_cells = grid.points.groupBy("_cell").agg(F.sum("weight").alias("rows")).where(f"rows < {min_neighbours}")
+    points = grid.points.withColumns({"space": F.lit(0), "position": F.struct(*grid.axes, "_cell")})
+    doubtful = with_keys_in(points, thin_cells, ["_cell"]).select("space", *grid.axes, "position")
+    everyone = points.selectExpr("space", *grid.axes, "position AS neighbour", "weight")
+    return checkpoint(
+        grid.within_radius(doubtful, everyone, min_neighbours, 2 * grid.point_count)
+        .groupBy("position")
+        .agg(F.sum("weight").alias("rows"), F.collect_list("neighbour").alias("neighbours"))
+        .where(f"rows < {min_neighbours}")
+        .select("position.*", "neighbours")
+    )
+
+
+def _core_cells(grid: _Grid, core: DataFrame) -> Lookup:
+    """The ``shape`` of each cell's core points: their number, box, smallest and most central one."""
+    off_centre = F.expr(_squared_length(f"pmod({axis}, {grid.side!r}D) - {grid.side / 2!r}D" for axis in grid.axes))
     shape = F.struct(
-        F.min(F.struct(F.expr(off_centre), *grid.axes)).alias("central"),
+        F.count("*").alias("points"),
         F.struct(*[F.min(axis).alias(axis) for axis in grid.axes]).alias("low"),
         F.struct(*[F.max(axis).alias(axis) for axis in grid.axes]).alias("high"),
+        F.min(F.struct(*grid.axes)).alias("smallest"),
+        F.min(F.struct(off_centre, *grid.axes)).alias("central"),
+    )
+    return Lookup(core.groupBy("_cell").agg(shape.alias("shape")), ["_cell"])
+
+
+def _cell_pairs(grid: _Grid, cells: Lookup) -> DataFrame:
+    """Cells ``a`` and ``b`` whose boxes are within the radius. They are ``sure`` if their central points are."""
+    box_gap = _squared_length(
+        f"greatest(shape.low.{axis} - own.high.{axis}, own.low.{axis} - shape.high.{axis}, 0)" for axis in grid.axes
     )
-    cells = Lookup(core.groupBy(F.col("cell").alias("b")).agg(shape.alias("other")), ["b"])
-    own = cells.table.toDF("a", "own").repartition(task_count(core.sparkSession), "a")
-    nearby = own.withColumn("shift", F.explode(F.lit(grid.shifts_to_later_cells))).withColumn("b", F.expr("a + shift"))
-    box_gap = _squared_length([f"greatest(other.low.{x} - own.high.{x}, own.low.{x} - other.high.{x}, 0)" for x in grid.axes])
-    central_gap = _squared_length([f"own.central.{x} - other.central.{x}" for x in grid.axes])
-    possible = cells.attach(nearby).where(F.isnotnull("other") & (F.expr(box_gap) <= grid.squared_radius))
-    return checkpoint(possible.select("a", "b", (F.expr(central_gap) <= grid.squared_radius).alias("sure")))
+    central_gap = _squared_length(f"own.central.{axis} - shape.central.{axis}" for axis in grid.axes)
+    nearby = (
+        over_all_cores(cells.table.toDF("a", "own"))
+        .selectExpr("*", f"explode(array({', '.join(map(str, grid.shifts))})) AS shift")
+        .withColumn("_cell", F.expr("a + shift"))
+    )
+    possible = cells.attach(nearby).where(f"shape IS NOT NULL AND {box_gap} <= {grid.squared_radius!r}D")
+    sure = f"{central_gap} <= {grid.squared_radius!r}D AS sure"
+    return checkpoint(possible.selectExpr("a", "_cell AS b", sure, "own.points + shape.points AS points"))
 
 
 def _components(grid: _Grid, core: DataFrame) -> DataFrame:
-    """The core points, each with the ``component`` of cells that it belongs to."""
-    pairs = _cell_pairs(grid, core)
-    cells = core.selectExpr("cell", "cell AS component").distinct()
-    components = Lookup(merge_labels(cells, "component", pairs.where("sure")), ["cell"])
+    """Each ``_cell`` that has core points, with the ``smallest`` of them and its ``component``."""
+    cells = _core_cells(grid, core)
+    pairs = _cell_pairs(grid, cells)
+    apart = cells.table.selectExpr("_cell", "shape.smallest", "_cell AS component")
+    joined = Lookup(merge_labels(apart, "component", pairs.where("sure")), ["_cell"])
+
     # Only pairs that the sure links haven't already joined need a look at all of their points.
-    unsure = components.attach(pairs.where("NOT sure").selectExpr("b AS cell", "a"))
-    unsure = components.attach(unsure.selectExpr("a AS cell", "cell AS space", "component AS b"))
-    open_pairs = Lookup(unsure.where("component <> b").withColumnRenamed("component", "a"), ["cell"], pairs=F.count("*"))
-    if not open_pairs.measured["pairs"]:
-        return components.attach(core)
-    queries = open_pairs.attach(core).where("space IS NOT NULL").select("space", *grid.axes, "a", "b")
-    targets = with_keys_in(core.selectExpr("cell AS space", *grid.axes), open_pairs.table.select("space").distinct(), ["space"])
-    links = grid.within_radius(queries, targets, 1, len(grid.shifts_to_later_cells) + 1).select("a", "b").distinct()
-    return merge_labels(components.attach(core), "component", links)
+    unsure = joined.attach(pairs.where("NOT sure").selectExpr("b AS _cell", "a", "points"))
+    unsure = joined.attach(unsure.selectExpr("a AS _cell", "_cell AS space", "component AS b", "points"))
+    undecided = unsure.where("component <> b").selectExpr("_cell", "space", "component AS a", "b", "points")
+    undecided = Lookup(undecided, ["_cell"], points=F.sum("points"))
+    if not undecided.measured["points"]:
+        return joined.table
+    queries = undecided.attach(core).where("space IS NOT NULL").select("space", *grid.axes, "a", "b")
+    searched = undecided.table.select("space").distinct()
+    targets = with_keys_in(core.selectExpr("_cell AS space", *grid.axes), searched, ["space"])
+    links = grid.within_radius(queries, targets, 1, undecided.measured["points"]).select("a", "b").distinct()
+    return merge_labels(joined.table, "component", links)
+
+
+def _numbered(components: DataFrame) -> Lookup:
+    """Each ``_cell``'s ``_cluster``."""
+    smallest = components.groupBy("component").agg(F.min("smallest").alias("smallest"))
+    numbers = number_rows(smallest, ["smallest"], "_cluster", start=1).select("component", "_cluster")
+    return Lookup(Lookup(numbers, ["component"]).attach(components).select("_cell", "_cluster"), ["_cell"])
+
+
+def _borders(fringe: DataFrame, clusters: Lookup, axes: Sequence[str]) -> Lookup:
+    """For each position that is not core, the ``_border_of`` the lowest cluster that it touches, if any."""
+    neighbours = fringe.select(F.struct(*axes).alias("position"), F.inline("neighbours"))
+    touched = clusters.attach(without_keys_in(neighbours, fringe, axes)).select("position.*", "_cluster")
+    everyone = touched.unionByName(fringe.select(*axes), allowMissingColumns=True)
+    lowest = everyone.groupBy(*axes).agg(F.min("_cluster").alias("_border_of"))
+    return Lookup(lowest.withColumn("_in_fringe", F.lit(True)), axes)
 
 
 def density_outliers(rows: DataFrame, features: Sequence[str], radius: float, min_neighbours: int) -> DataFrame:
@@ -110,17 +147,13 @@ def density_outliers(rows: DataFrame, features: Sequence[str], radius: float, mi
     cluster among its core neighbours, and noise has none.
     """
     axes = [f"_x{i}" for i in range(len(features))]
-    rows = checkpoint(rows).withColumns(dict(zip(axes, map(number, features))))
-    grid = _Grid(rows, axes, radius)
+    placed = checkpoint(rows).withColumns(dict(zip(axes, map(number, features))))
+    grid = _Grid(placed, axes, radius)
     fringe = _fringe(grid, min_neighbours)
-    core = checkpoint(_components(grid, checkpoint(without_keys_in(grid.points, fringe.select("position.*"), axes))))
-
-    smallest = core.groupBy("component").agg(F.min(F.struct(*axes)).alias("smallest"))
-    numbers = number_rows(smallest, ["smallest"], "cluster_id", start=1).select("component", "cluster_id")
-    clustered = Lookup(numbers, ["component"]).attach(core).select(*axes, "cluster_id")
-    reached = fringe.select("position", F.inline("neighbours")).join(clustered.hint("merge"), axes, "left")
-    outer = reached.groupBy("position").agg(F.min("cluster_id").alias("cluster_id"))
-    roles = clustered.selectExpr(*axes, "'core' AS role", "cluster_id").union(
-        outer.selectExpr("position.*", "if(cluster_id IS NULL, 'noise', 'border')", "cluster_id")
+    clusters = _numbered(_components(grid, without_keys_in(grid.points, fringe, axes)))
+    labelled = _borders(fringe, clusters, axes).attach(clusters.attach(placed.withColumn("_cell", grid.cell)))
+    return labelled.selectExpr(
+        *map(quoted, rows.columns),
+        "CASE WHEN _in_fringe IS NULL THEN 'core' WHEN _border_of IS NULL THEN 'noise' ELSE 'border' END AS role",
+        "if(_in_fringe, _border_of, _cluster) AS cluster_id",
     )
-    return Lookup(roles, axes).attach(rows).drop(*axes)

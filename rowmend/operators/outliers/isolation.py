@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from rowmend.functions.columns import quoted
 from rowmend.functions.keys import by_chance, random_bits
-from rowmend.scaling.lookup import Lookup
+from rowmend.scaling.lookup import Constants
 from rowmend.scaling.parallel import task_count
 from rowmend.scaling.quantiles import order_statistics
 from rowmend.scaling.scratch import checkpoint, checkpoint_and_measure
@@ -51,7 +51,8 @@ def _grow(points: np.ndarray, depth: int, random: np.random.Generator) -> dict[s
             axis[node] = varying[random.integers(len(varying))]
             values = held[:, axis[node]]
             cut[node] = random.uniform(values.min(), values.max())
-            waiting += [(2 * node, level + 1, held[values < cut[node]]), (2 * node + 1, level + 1, held[values >= cut[node]])]
+            below = values < cut[node]
+            waiting += [(2 * node, level + 1, held[below]), (2 * node + 1, level + 1, held[~below])]
         else:
             path[node << (depth - level)] = level + expected_path(len(held))
     return {"axis": axis, "cut": cut, "path": path}
@@ -77,7 +78,9 @@ def _learn(rows: DataFrame, row_count: int, features: Sequence[str], trees: int,
     return [tuple(map(np.array, arrays)) for _, *arrays in sorted(forest.collect())]
 
 
-def _score(forest: list[tuple], features: Sequence[str], usual: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score(
+    forest: list[tuple], features: Sequence[str], usual_path: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values, starts = _positions(batch, features).ravel(), np.arange(len(batch)) * len(features)
         lengths = np.zeros(len(batch))
@@ -86,11 +89,16 @@ def _score(forest: list[tuple], features: Sequence[str], usual: float, batches:
             for _ in range(len(cut).bit_length() - 1):
                 node = 2 * node + (values[starts + axis[node]] >= cut[node])
             lengths += path[node]
-        yield batch.append_column("anomaly_score", pa.array(2 ** -(lengths / len(forest) / usual)))
+        yield batch.append_column("anomaly_score", pa.array(2 ** -(lengths / len(forest) / usual_path)))
 
 
 def isolation_outliers(
-    rows: DataFrame, features: Sequence[str], one_in: int = 100, trees: int = 128, sample_size: int = 256, seed: int = 42
+    rows: DataFrame,
+    features: Sequence[str],
+    one_in: int = 100,
+    trees: int = 128,
+    sample_size: int = 256,
+    seed: int = 42,
 ) -> DataFrame:
     """Add ``anomaly_score`` in (0, 1], and ``is_outlier`` for the highest one in ``one_in``, ties included."""
     rows, measured = checkpoint_and_measure(rows, rows=F.count("*"))
@@ -103,4 +111,4 @@ def isolation_outliers(
     flagged = -(-measured["rows"] // one_in)
     scores = scored.selectExpr("0 AS whole_table", "anomaly_score AS value")
     bar = order_statistics(scores, ["whole_table"], lambda count: {"_bar": count - flagged}).select("_bar")
-    return Lookup(bar).attach(scored).withColumn("is_outlier", F.expr("anomaly_score >= _bar")).drop("_bar")
+    return Constants(bar).attach(scored).withColumn("is_outlier", F.expr("anomaly_score >= _bar")).drop("_bar")

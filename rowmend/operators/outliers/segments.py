@@ -86,22 +86,28 @@ def _seeds(rows: DataFrame, features: Sequence[str], k: int) -> np.ndarray:
     return centres
 
 
+def _farthest_row(rows: DataFrame, features: Sequence[str], centres: np.ndarray) -> list[float] | None:
+    """The position farthest from all centres, unless every row lies on one."""
+    gap = F.array_min(_squared_distances(features, centres))
+    widest, *position = rows.agg(F.max(F.struct(gap, *map(quoted, features)))).first()[0]
+    return position if widest > 0 else None
+
+
 def _settle(rows: DataFrame, features: Sequence[str], centres: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Lloyd's passes over all rows. Returns the centres that split them, and the means of that split."""
-    names, before = [quoted(name) for name in features], None
+    mean = F.array(*[_mean(quoted(name)) for name in features]).alias("mean")
+    splitters = None
     for _ in range(MAX_PASSES):
-        if len(centres) < k:
-            gap, *farthest = rows.agg(F.max(F.struct(F.array_min(_squared_distances(features, centres)), *names))).first()[0]
-            if gap > 0:
-                centres, before = np.vstack([centres, farthest]), None
-                continue
+        while len(centres) < k and (farthest := _farthest_row(rows, features, centres)):
+            centres, splitters = np.vstack([centres, farthest]), None
         segment = _nearest(features, centres)
-        moved = F.lit(True) if before is None else segment != _nearest(features, before)
-        found = np.array(sorted(rows.groupBy(segment).agg(F.count("*"), F.count_if(moved), *map(_mean, names)).collect()))
-        if found[:, 2].sum() <= SETTLED_SHARE * found[:, 1].sum():
+        has_moved = F.lit(True) if splitters is None else segment != _nearest(features, splitters)
+        figures = [F.count("*").alias("size"), F.count_if(has_moved).alias("moved"), mean]
+        split = sorted(rows.groupBy(segment.alias("number")).agg(*figures).collect())
+        if sum(part.moved for part in split) <= SETTLED_SHARE * sum(part.size for part in split):
             break
-        before, centres = centres[found[:, 0].astype(int)], found[:, 3:]
-    return before, centres
+        splitters, centres = centres[[part.number for part in split]], np.array([part.mean for part in split])
+    return splitters, centres
 
 
 def _mean(name: str) -> Column:

@@ -17,11 +17,12 @@ from rowmend.scaling.ordering import number_rows
 from rowmend.scaling.scratch import checkpoint_and_measure
 
 
-def with_column_names(positions: DataFrame, df: DataFrame) -> DataFrame:
+def _with_column_names(positions: DataFrame, df: DataFrame) -> DataFrame:
     """Put the ``column_name`` and ``dtype`` of ``df``'s columns before a report keyed by ``column_position``."""
     described = [(field.name, position, field.dataType.simpleString()) for position, field in enumerate(df.schema)]
     names = local_table(df.sparkSession, described, "column_name string, column_position int, dtype string")
-    return names.join(positions, "column_position", "left").select(*names.columns, *positions.drop("column_position").columns)
+    figures = positions.drop("column_position").columns
+    return names.join(positions, "column_position", "left").select(*names.columns, *figures)
 
 
 def schema_info(df: DataFrame) -> DataFrame:
@@ -29,13 +30,13 @@ def schema_info(df: DataFrame) -> DataFrame:
     present = F.array(*[F.count(quoted(name)) for name in df.columns])
     counts = nan_to_null(df).agg(present.alias("present"), F.count("*").alias("row_count"))
     per_column = counts.select(F.posexplode("present").alias("column_position", "present_count"), "row_count")
-    return with_column_names(per_column, df).withColumn("column_count", F.lit(len(df.columns)))
+    return _with_column_names(per_column, df).withColumn("column_count", F.lit(len(df.columns)))
 
 
 def missing_counts(df: DataFrame) -> DataFrame:
     """Each column's ``missing_count`` and ``missing_pct``."""
-    missing = F.expr("row_count - present_count")
-    return schema_info(df).select("column_name", missing.alias("missing_count"), percent(missing, "row_count").alias("missing_pct"))
+    counted = schema_info(df).withColumn("missing_count", F.expr("row_count - present_count"))
+    return counted.select("column_name", "missing_count", percent("missing_count", "row_count").alias("missing_pct"))
 
 
 def missing_report(df: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def profile(df: DataFrame) -> DataFrame:
         by_type[field.dataType].append(position)
     values = nan_to_null(df)
     counts = reduce(DataFrame.union, [_count_distinct(values, positions) for positions in by_type.values()])
-    named = with_column_names(counts, df).fillna(0)
+    named = _with_column_names(counts, df).fillna(0)
     missing_pct = percent("missing_count", "row_count").alias("missing_pct")
     return named.select("column_name", "dtype", "row_count", "missing_count", missing_pct, "unique_values")
 

@@ -115,7 +115,10 @@ class Repair:
 
     @cached_property
     def traced(self) -> DataFrame:
-        """The result, with the changed columns' values after each step as structs ``after_step2`` to ``after_step6``."""
+        """The result, with the changed columns' earlier values in the structs ``after_step2`` to ``after_step6``.
+
+        Spark prunes these structs from every use that doesn't read them.
+        """
         rows, hood = self._filled, self.settings.neighbours
         imputed = impute_knn(rows, hood, self.settings.by) if self._has_gaps(*hood.targets) else rows
         return self._noting(6, _round(self._noting(5, imputed), self.settings))
@@ -145,11 +148,12 @@ class LearnedRepair:
 
     def __init__(self, learned: Mapping[str, DataFrame], settings: RepairSettings):
         self._settings = settings
+        fill_values = [learned[name] for name in ("median_values", "mode_values") if name in learned]
         self._donors, self._vocabulary, self._column_means, *self._fillers = side_by_side(
             learned["donors"].sparkSession,
             partial(Donors.load, learned["donors"]),
             partial(Vocabulary, learned["vocabulary"]),
-            *[partial(Filler, learned[name]) for name in ("column_means", "median_values", "mode_values") if name in learned],
+            *[partial(Filler, values) for values in (learned["column_means"], *fill_values)],
         )
 
     def apply(self, df: DataFrame) -> DataFrame:
@@ -161,7 +165,7 @@ class LearnedRepair:
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
     """Whether two tables hold the same rows equally often; NaN is null and numbers go by value."""
-    signed = nan_to_null(left).selectExpr("*", "1L AS _sign").unionByName(nan_to_null(right).selectExpr("*", "-1L AS _sign"))
+    signed = nan_to_null(left.selectExpr("*", "1L AS _sign").unionByName(right.selectExpr("*", "-1L AS _sign")))
     # A difference nearly always shows in a sum of hashes, which takes no shuffle to find.
     if signed.agg(F.sum(F.hash(*map(quoted, left.columns)) * F.col("_sign"))).first()[0]:
         return False

@@ -15,7 +15,10 @@ def scores_by_step(repair: Repair, checks: QualityChecks) -> DataFrame:
     label, changed, names = repair.settings.label, repair.settings.changed_columns, repair.raw.columns
     relabelled = repair.vocabulary.canonicalize(repair.raw.withColumn("_typed", column(label)), label)
     early = [{"after_step": step, label: column(source)} for step, source in enumerate(("_typed", label))]
-    late = [{"after_step": step} | {n: F.expr(f"after_step{step}.{quoted(n)}") for n in changed} for step in range(2, 7)]
+    late = [
+        {"after_step": step} | {name: F.expr(f"after_step{step}.{quoted(name)}") for name in changed}
+        for step in range(2, 7)
+    ]
     versions = stack(relabelled, early, keep=[name for name in names if name != label]).unionByName(
         stack(repair.traced, late, keep=[name for name in names if name not in changed])
     )
@@ -50,14 +53,14 @@ def imputation_audit(repair: Repair) -> DataFrame:
     """Per filled column of an ungrouped repair: the method, the cells filled, and the fill value or ``k``."""
     if repair.settings.by:
         raise ValueError("a grouped repair has fill values per group; see Repair.fillers")
-    fills = {name: value for filler in repair.fillers.values() for name, value in filler.values.first().asDict().items()}
+    fills = {method: filler.values.first() for method, filler in repair.fillers.items()}
     rows = [
         {
             "column_name": name,
             "method": method,
             "cells_filled": F.expr(f"if(count({quoted(name)}) = 0, 0, count(*) - count({quoted(name)}))"),
-            "fill_number": F.lit(fills[name] if method == "median" else None).cast("double"),
-            "fill_label": F.lit(fills[name] if method == "mode" else None).cast("string"),
+            "fill_number": F.lit(fills[method][name] if method == "median" else None).cast("double"),
+            "fill_label": F.lit(fills[method][name] if method == "mode" else None).cast("string"),
             "neighbours": F.lit(repair.settings.neighbours.k if method == "knn" else None).cast("int"),
         }
         for name, method in repair.settings.fill_methods.items()

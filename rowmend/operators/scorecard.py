@@ -76,13 +76,15 @@ def sightings(df: DataFrame, checks: QualityChecks, by: Sequence[str]) -> DataFr
 
 def sighting_tallies(first_sightings: DataFrame, by: Sequence[str]) -> DataFrame:
     """What each first sighting adds to the distinct counts."""
-    return first_sightings.selectExpr(*map(quoted, by), *[f"bigint(tally = '{name}') AS {name}" for name in DISTINCT_TALLIES])
+    added = [f"bigint(tally = '{name}') AS {name}" for name in DISTINCT_TALLIES]
+    return first_sightings.selectExpr(*map(quoted, by), *added)
 
 
 def add_up(parts: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
     """The sum of partial tallies per group. A part needn't have every tally."""
     together = union_by_name(parts)
-    return together.groupBy(*map(quoted, by)).agg(*[total(name).alias(name) for name in together.columns if name not in by])
+    sums = [total(name).alias(name) for name in together.columns if name not in by]
+    return together.groupBy(*map(quoted, by)).agg(*sums)
 
 
 def _identity(df: DataFrame, checks: QualityChecks, by: Sequence[str] = ()) -> dict[str, Column]:
@@ -94,9 +96,10 @@ def _identity(df: DataFrame, checks: QualityChecks, by: Sequence[str] = ()) -> d
 def _tally_merged(rows: DataFrame, checks: QualityChecks, by: Sequence[str]) -> DataFrame:
     """Tallies from distinct rows with their ``_copies``, and with the counts of any tests already made."""
     keys, tests, copies = [quoted(name) for name in by], checks.row_tests, F.expr("_copies")
+    hits = {name: name if name in rows.columns else F.when(test, copies) for name, (_, test) in tests.items()}
     spellings = rows.groupBy(*keys, column(checks.label).alias("_label")).agg(
         F.sum(copies).alias("row_count"),
-        *[F.sum(name if name in rows.columns else F.when(test, copies)).alias(name) for name, (_, test) in tests.items()],
+        *[F.sum(count).alias(name) for name, count in hits.items()],
         F.count("*").alias("distinct_rows"),
     )
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("row_count", *tests, "distinct_rows")]
@@ -114,7 +117,8 @@ def tally(df: DataFrame, checks: QualityChecks, by: Sequence[str] = ()) -> DataF
     require_columns(df, [*by, *checks.needed])
     identity = _identity(df, checks, by)
     # Tests on compared columns wait until copies are merged, which keeps the shuffled rows narrow.
-    early = [F.count_if(test).alias(name) for name, (source, test) in checks.row_tests.items() if source not in identity]
+    tests = checks.row_tests.items()
+    early = [F.count_if(test).alias(name) for name, (source, test) in tests if source not in identity]
     merged = nan_to_null(df).groupBy(*identity.values()).agg(F.count("*").alias("_copies"), *early)
     return _tally_merged(merged, checks, by)
 
@@ -157,7 +161,10 @@ def scorecard_of_versions(df: DataFrame, checks: QualityChecks, version: str, ve
 
 def by_dimension(card: DataFrame) -> DataFrame:
     """A one-row scorecard as five rows of ``dimension``, ``score_pct`` and ``description``."""
-    rows = [{"dimension": name, "score_pct": F.col(score), "description": text} for score, (name, text) in DIMENSIONS.items()]
+    rows = [
+        {"dimension": name, "score_pct": F.col(score), "description": description}
+        for score, (name, description) in DIMENSIONS.items()
+    ]
     return stack(card, rows)
 
 

@@ -21,7 +21,9 @@ def summarise_columns(
 ) -> DataFrame:
     """Per group and ``column_name``: count, extremes, exact quantiles and ``aggregates`` of ``value``."""
     cells = number_cells(df, columns, keep=by)
-    return exact_quantiles(cells if by else listing_every_column(cells, columns), [*by, "column_name"], quantiles, aggregates)
+    if not by:
+        cells = listing_every_column(cells, columns)
+    return exact_quantiles(cells, [*by, "column_name"], quantiles, aggregates)
 
 
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -37,7 +39,9 @@ def breaker_trips(kurtosis: Column, limit: float = KURTOSIS_LIMIT) -> Column:
     return F.coalesce(F.abs(kurtosis) > limit, F.lit(False))
 
 
-def kurtosis_gate(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), limit: float = KURTOSIS_LIMIT) -> DataFrame:
+def kurtosis_gate(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), limit: float = KURTOSIS_LIMIT
+) -> DataFrame:
     """Per group and column: kurtosis, the gap between mean and median, and which of the two to fill with."""
     moments = [sample_kurtosis("value").alias("kurtosis"), F.avg("value").alias("mean_value")]
     tripped = breaker_trips(F.col("kurtosis"), limit)

@@ -15,36 +15,54 @@ def _piece(text: str, pieces: int, shift: str = "0") -> str:
     return f"substring({text}, {start} + {shift} + 1, {end} - {start})"
 
 
-def unmapped_labels(df: DataFrame, label: str, vocabulary: Vocabulary, max_edits: int = 2) -> DataFrame:
-    """Per unlisted ``spelling``: its rows, its typed variants, and the closest entry within ``max_edits``.
+def _entry_pieces(vocabulary: Vocabulary, max_edits: int) -> Lookup:
+    entries = (
+        vocabulary.entries.selectExpr("spelling AS entry", "canonical", "length(spelling) AS entry_length")
+        .withColumn("piece", F.expr(f"explode(sequence(0, {max_edits}))"))
+        .withColumn("letters", F.expr(_piece("entry", max_edits + 1)))
+    )
+    return Lookup(entries, ["entry_length", "piece", "letters"])
 
-    Entries are cut into ``max_edits + 1`` pieces. So few edits must leave one piece whole and move
-    it by at most ``max_edits`` places (Li et al., PVLDB 5(3), 2011). Candidates therefore come from
-    an equi-join on pieces, and no entry within reach is missed.
-    """
-    typed = df.groupBy(column(label).alias("raw")).count().where("raw IS NOT NULL")
-    weighed = typed.groupBy(spelling("raw").alias("spelling")).agg(F.sum("count").alias("row_count"), F.count("*").alias("raw_variants"))
-    unlisted = without_keys_in(weighed, vocabulary.entries, ["spelling"])
 
-    pieces, around = max_edits + 1, range(-max_edits, max_edits + 1)
-    entries = vocabulary.entries.selectExpr(
-        "spelling AS entry", "canonical", "length(spelling) AS entry_length", f"explode(sequence(0, {max_edits})) AS piece"
-    ).withColumn("letters", F.expr(_piece("entry", pieces)))
+def _probes(spellings: DataFrame, max_edits: int) -> DataFrame:
+    """Each spelling once per length that a close entry can have, piece of it, and place where that can lie."""
+    around = range(-max_edits, max_edits + 1)
     # The edits before a piece shift it, and those after it make up the rest of the change in length.
     layouts = [
         f"struct({growth} AS growth, {piece} AS piece, {shift} AS shift)"
         for growth in around
-        for piece in range(pieces)
+        for piece in range(max_edits + 1)
         for shift in around
         if abs(shift) + abs(growth - shift) <= max_edits
     ]
-    probes = (
-        unlisted.selectExpr("*", f"inline(array({', '.join(layouts)}))")
+    return (
+        spellings.selectExpr("*", f"inline(array({', '.join(layouts)}))")
         .withColumn("entry_length", F.expr("length(spelling) - growth"))
-        .withColumn("letters", F.expr(_piece("spelling", pieces, "shift")))
+        .withColumn("letters", F.expr(_piece("spelling", max_edits + 1, "shift")))
+    )
+
+
+def unmapped_labels(df: DataFrame, label: str, vocabulary: Vocabulary, max_edits: int = 2) -> DataFrame:
+    """Per unlisted ``spelling``: its rows, its typed variants, and the closest entry within ``max_edits``.
+
+    Entries are cut into ``max_edits + 1`` pieces. So few edits must leave one piece whole and move
+    it by at most ``max_edits`` places (Li et al., PVLDB 5(3), 2011). Candidates therefore come from
+    an equi-join on pieces, and no entry within reach is missed.
+    """
+    weighed = (
+        df.groupBy(column(label).alias("raw"))
+        .count()
+        .where("raw IS NOT NULL")
+        .groupBy(spelling("raw").alias("spelling"))
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("raw_variants"))
     )
-    compared = Lookup(entries, ["entry_length", "piece", "letters"]).attach(probes)
-    compared = compared.withColumn("edits", F.levenshtein("spelling", "entry", max_edits))
-    closest = F.min(F.when(F.col("edits") >= 0, F.struct("edits", "entry", "canonical"))).alias("closest")
+    unlisted = without_keys_in(weighed, vocabulary.entries, ["spelling"])
     shown = ["closest.entry AS nearest_spelling", "closest.edits AS edit_count", "closest.canonical AS suggestion"]
-    return compared.groupBy(*weighed.columns).agg(closest).selectExpr(*weighed.columns, *shown)
+    return (
+        _entry_pieces(vocabulary, max_edits)
+        .attach(_probes(unlisted, max_edits))
+        .withColumn("edits", F.levenshtein("spelling", "entry", max_edits))
+        .groupBy(*weighed.columns)
+        .agg(F.expr("min(struct(edits, entry, canonical)) FILTER (WHERE edits >= 0) AS closest"))
+        .selectExpr(*weighed.columns, *shown)
+    )

@@ -44,8 +44,8 @@ def offending_cells(df: DataFrame, rules: Sequence[RangeRule], row_id: str) -> D
 def validity_detail(df: DataFrame, rules: Sequence[RangeRule]) -> DataFrame:
     """Per rule: cells ``checked``, cells ``invalid`` and its score, beside the score over all rules."""
     if not rules:
-        schema = "column_name string, rule string, checked long, invalid long, validity_pct double, table_validity_pct double"
-        return local_table(df.sparkSession, [], schema)
+        figures = "checked long, invalid long, validity_pct double, table_validity_pct double"
+        return local_table(df.sparkSession, [], f"column_name string, rule string, {figures}")
     counts = df.agg(
         *[F.count(rule.value).alias(f"checked{i}") for i, rule in enumerate(rules)],
         *[F.count_if(rule.broken).alias(f"invalid{i}") for i, rule in enumerate(rules)],

@@ -97,8 +97,9 @@ def _subject_links(names: DataFrame, sightings: DataFrame) -> DataFrame:
     One subject may simply have moved, so a lone vote counts only if the names are alike.
     """
     seen = checkpoint(Lookup(names.select("name", "rows"), ["name"]).attach(sightings).dropna().distinct())
-    subjects = seen.groupBy("subject").agg(F.expr("count(*) AS names"), F.expr("max(struct(rows, name)).name AS parent"))
-    mixed = Lookup(subjects.where("names > 1"), ["subject"]).attach(seen).where("names > 1")
+    most_frequent = F.expr("max(struct(rows, name)).name")
+    subjects = seen.groupBy("subject").agg(F.count("*").alias("names"), most_frequent.alias("parent"))
+    mixed = Lookup(subjects.where("names > 1"), ["subject"], rows_per_key="names").attach(seen).where("names > 1")
     votes = mixed.groupBy("name", "parent").agg(F.expr("sum(1 / (names - 1)) AS support"))
     picks_its_letters = F.rlike("parent", F.concat(F.lit("^"), F.array_join(F.split("name", ""), ".*")))
     is_short = F.length("name") <= MAX_CODE_LENGTH
@@ -108,7 +109,8 @@ def _subject_links(names: DataFrame, sightings: DataFrame) -> DataFrame:
 
 def _majority_choice(offers: DataFrame) -> DataFrame:
     """For each ``name``, the ``parent`` that has most of the ``support``, if one does."""
-    tallied = offers.groupBy("name").agg(F.expr("max(struct(support, parent)) AS best"), F.expr("sum(support) AS whole"))
+    best = F.max(F.struct("support", "parent"))
+    tallied = offers.groupBy("name").agg(best.alias("best"), F.sum("support").alias("whole"))
     return tallied.where(f"best.support >= {MAJORITY} * whole").select("name", "best.parent", "best.support")
 
 
@@ -141,7 +143,8 @@ def _code_links(names: DataFrame) -> DataFrame:
     later = range(2, 2 * MAX_CODE_LENGTH)
     ways = [(1, *rest) for length in range(1, MAX_CODE_LENGTH) for rest in itertools.combinations(later, length)]
     listed_codes = names.where(f"length(name) <= {MAX_CODE_LENGTH} AND length(label_name) > length(name)")
-    explained = _abbreviated(listed_codes, "label_name", ways).groupBy("places").agg(F.expr("avg(int(code = name)) AS share"))
+    tried = _abbreviated(listed_codes, "label_name", ways)
+    explained = tried.groupBy("places").agg(F.expr("avg(int(code = name)) AS share"))
     habits = [way["places"] for way in explained.where(f"share >= {MAJORITY}").collect()]
     full_names = names.where(f"length(name) > {MAX_CODE_LENGTH} AND rows >= {MIN_ROWS_FOR_NEW_LABEL}")
     meanings = _abbreviated(full_names, "name", habits).selectExpr("code AS name", "name AS parent", "rows AS support")
@@ -152,7 +155,8 @@ def _with_strongest_link(names: DataFrame, sightings: DataFrame) -> DataFrame:
     finders = (_vocabulary_links, partial(_subject_links, sightings=sightings), _typo_links, _code_links)
     found = side_by_side(names.sparkSession, *[partial(find, names) for find in finders])
     links = union_by_name(df.withColumn("evidence", F.lit(strength)) for strength, df in enumerate(found))
-    strongest = links.where("parent <> name").groupBy("name").agg(F.expr("min(struct(evidence, -support, parent)) AS link"))
+    best = F.expr("min(struct(evidence, -support, parent))")
+    strongest = links.where("parent <> name").groupBy("name").agg(best.alias("link"))
     # What the vocabulary says about a name is never overruled.
     allowed = F.expr("if(link.evidence = 0 OR NOT head.listed, link, NULL)")
     return checkpoint(names.join(strongest.hint("merge"), "name", "left").withColumn("link", allowed))
@@ -183,8 +187,11 @@ def learn_vocabulary(records: DataFrame, subject: str, label: str, vocabulary: V
     sightings = spellings.attach(labels.select("subject", spelling("raw").alias("spelling"))).select("subject", "name")
     rooted = _with_root(_with_strongest_link(checkpoint(names.withColumn("label_name", label_name)), sightings))
 
-    unlisted = Lookup(rooted.select("name", "head", "link", "root"), ["name"]).attach(spellings.table.where("NOT listed"))
-    proposed = unlisted.where(f"root.head.listed OR root.rows >= {MIN_ROWS_FOR_NEW_LABEL} AND NOT root.head.looks_coded")
     unlinked = F.expr("if(spelling = head.spelling, 'new_label', 'same_letters')")
-    evidence = F.coalesce(F.get(F.lit(list(EVIDENCE)), "link.evidence"), unlinked)
-    return proposed.select("spelling", "root.head.label", evidence, "rows").toDF("spelling", "canonical", "evidence", "row_count")
+    return (
+        Lookup(rooted.select("name", "head", "link", "root"), ["name"])
+        .attach(spellings.table.where("NOT listed"))
+        .where(f"root.head.listed OR root.rows >= {MIN_ROWS_FOR_NEW_LABEL} AND NOT root.head.looks_coded")
+        .withColumn("evidence", F.coalesce(F.get(F.lit(list(EVIDENCE)), "link.evidence"), unlinked))
+        .selectExpr("spelling", "root.head.label AS canonical", "evidence", "rows AS row_count")
+    )

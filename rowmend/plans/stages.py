@@ -4,12 +4,13 @@ Each stage saves its hand-off tables. Run on its own, it also saves the listings
 reads. These are tables too, since on a large register they are far too long to print.
 """
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmend import school
+from rowmend.functions.columns import local_table, union_by_name
 from rowmend.operators import duplicates, labels, profile, statistics, validity
 from rowmend.operators.labels import Vocabulary
 from rowmend.operators.repair import Repair
@@ -17,7 +18,7 @@ from rowmend.operators.repair_reports import repair_summary
 from rowmend.operators.scorecard import DIMENSIONS, by_dimension, compare, completeness_by_column, scorecard
 from rowmend.scaling.parallel import side_by_side
 from rowmend.scaling.scratch import checkpoint
-from rowmend.sources.bundle import Bundle, Table
+from rowmend.sources.bundle import Bundle, Draft
 
 STAGES = ("profile", "audit", "repair")
 _IS_OVERALL = f"dimension = '{DIMENSIONS['overall'][0]}'"
@@ -27,44 +28,49 @@ def _scores(records: DataFrame) -> DataFrame:
     return checkpoint(by_dimension(scorecard(records, school.CHECKS)))
 
 
-def _profile_tables(raw: DataFrame, with_listings: bool = False) -> dict[str, Table]:
+def _write_profile(draft: Draft, raw: DataFrame, with_listings: bool = False) -> None:
     tables = {"raw_data": raw, "profile_summary": lambda: profile.profile(raw).drop("row_count")}
-    listings = {
-        "numeric_summary": partial(statistics.describe, raw),
-        "text_values": partial(profile.text_values, raw),
-        "kurtosis_gate": partial(statistics.kurtosis_gate, raw, ["attendance_pct"]),
-        "schema_info": partial(profile.schema_info, raw),
-    }
-    return tables | listings if with_listings else tables
+    if with_listings:
+        tables |= {
+            "numeric_summary": partial(statistics.describe, raw),
+            "text_values": partial(profile.text_values, raw),
+            "kurtosis_gate": partial(statistics.kurtosis_gate, raw, ["attendance_pct"]),
+            "schema_info": partial(profile.schema_info, raw),
+        }
+    draft.replace_all(tables)
 
 
-def _audit_tables(raw: DataFrame, with_listings: bool = False) -> dict[str, Table]:
-    scores = _scores(raw)
+def _write_audit(draft: Draft, raw: DataFrame, with_listings: bool = False) -> None:
     tables = {
         "raw_data": raw,
         "consistency_map": partial(labels.consistency_map, raw, "city"),
         "validity_detail": partial(validity.validity_detail, raw, school.RULES),
-        "scorecard": scores.where(f"NOT {_IS_OVERALL}"),
-    }
-    listings = {
-        "duplicate_rows": partial(duplicates.duplicate_rows, raw),
-        "uniqueness_summary": partial(duplicates.uniqueness_summary, raw, ["student_id"]),
-        "offending_cells": partial(validity.offending_cells, raw, school.RULES, "student_id"),
-        "completeness": partial(completeness_by_column, raw),
-        "overall_score": scores.where(_IS_OVERALL),
-    }
-    return tables | listings if with_listings else tables
-
-
-def _repair_tables(raw: DataFrame, vocabulary: Vocabulary) -> dict[str, Table]:
-    repair = Repair(raw, vocabulary, school.REPAIR)
-    before, after = side_by_side(raw.sparkSession, lambda: _scores(raw), lambda: _scores(repair.clean))
-    return {
-        "clean_data": repair.clean,
-        "scores_before": before.where(f"NOT {_IS_OVERALL}").drop("description"),
-        "scores_after": after.where(f"NOT {_IS_OVERALL}").drop("description"),
-        "score_comparison": compare(before, after),
     }
+    if with_listings:
+        tables |= {
+            "duplicate_rows": partial(duplicates.duplicate_rows, raw),
+            "uniqueness_summary": partial(duplicates.uniqueness_summary, raw, ["student_id"]),
+            "offending_cells": partial(validity.offending_cells, raw, school.RULES, "student_id"),
+            "completeness": partial(completeness_by_column, raw),
+        }
+    scores, _ = side_by_side(raw.sparkSession, lambda: _scores(raw), lambda: draft.replace_all(tables))
+    draft.replace("scorecard", scores.where(f"NOT {_IS_OVERALL}"))
+    if with_listings:
+        draft.replace("overall_score", scores.where(_IS_OVERALL))
+
+
+def _write_repair(draft: Draft, raw: DataFrame, vocabulary: Vocabulary) -> None:
+    def repair_and_score() -> DataFrame:
+        return _scores(draft.replace("clean_data", Repair(raw, vocabulary, school.REPAIR).clean))
+
+    after, before = side_by_side(raw.sparkSession, repair_and_score, lambda: _scores(raw))
+    draft.replace_all(
+        {
+            "scores_before": before.where(f"NOT {_IS_OVERALL}").drop("description"),
+            "scores_after": after.where(f"NOT {_IS_OVERALL}").drop("description"),
+            "score_comparison": compare(before, after),
+        }
+    )
 
 
 def profile_stage(raw: DataFrame, output: str) -> Bundle:
@@ -72,7 +78,10 @@ def profile_stage(raw: DataFrame, output: str) -> Bundle:
 
     The listings give its shape, numeric summary, distinct texts and the kurtosis verdict on attendance.
     """
-    return Bundle(raw.sparkSession, output).save(_profile_tables(school.conform(raw), with_listings=True))
+    bundle = Bundle(raw.sparkSession, output)
+    with bundle.change(from_scratch=True) as draft:
+        _write_profile(draft, school.conform(raw), with_listings=True)
+    return bundle
 
 
 def audit_stage(raw: DataFrame, output: str) -> Bundle:
@@ -81,7 +90,10 @@ def audit_stage(raw: DataFrame, output: str) -> Bundle:
     The listings give the overall score, completeness per column, offending cells, all copies of
     duplicated rows and the count of repeated ids.
     """
-    return Bundle(raw.sparkSession, output).save(_audit_tables(school.conform(raw), with_listings=True))
+    bundle = Bundle(raw.sparkSession, output)
+    with bundle.change(from_scratch=True) as draft:
+        _write_audit(draft, school.conform(raw), with_listings=True)
+    return bundle
 
 
 def clean_stage(raw: DataFrame, vocabulary: Vocabulary, output: str) -> Bundle:
@@ -93,7 +105,10 @@ def clean_stage(raw: DataFrame, vocabulary: Vocabulary, output: str) -> Bundle:
 
 def repair_stage(raw: DataFrame, vocabulary: Vocabulary, output: str) -> Bundle:
     """Save ``clean_data`` with ``scores_before``, ``scores_after`` and their ``score_comparison``."""
-    return Bundle(raw.sparkSession, output).save(_repair_tables(school.conform(raw), vocabulary))
+    bundle = Bundle(raw.sparkSession, output)
+    with bundle.change(from_scratch=True) as draft:
+        _write_repair(draft, school.conform(raw), vocabulary)
+    return bundle
 
 
 def run_stages(
@@ -110,32 +125,29 @@ def run_stages(
     One that died halfway published nothing and is done again. ``raw`` is only needed, and only
     read, when the first stage runs.
     """
+    writers = dict(zip(STAGES, (_write_profile, _write_audit, partial(_write_repair, vocabulary=vocabulary))))
     bundles = {name: Bundle(spark, f"{output}/{name}") for name in STAGES}
     run = 1 + max(bundle.notes.get("run", 0) for bundle in bundles.values())
-    tables_of = dict(zip(STAGES, (_profile_tables, _audit_tables, partial(_repair_tables, vocabulary=vocabulary))))
     wanted, previous = STAGES[: STAGES.index(stop_after) + 1], None
     for name in wanted:
-        bundle, input_version = bundles[name], previous.version if previous else 0
+        bundle = bundles[name]
+        input_version = previous.version if previous else 0
         if not resume or bundle.notes.get("input_version") != input_version:
             if previous is None and raw is None:
                 raise FileNotFoundError(f"stage {name} has not finished at {output}, and has no input to run on")
             with bundle.change(from_scratch=True) as draft:
-                draft.replace_all(tables_of[name](previous.read("raw_data") if previous else school.conform(raw)))
+                writers[name](draft, previous.read("raw_data") if previous else school.conform(raw))
                 draft.notes.update(run=run, input_version=input_version)
         previous = bundle
     return {name: bundles[name] for name in wanted}
 
 
-def saved_tables(bundles: dict[str, Bundle]) -> DataFrame:
+def saved_tables(spark: SparkSession, bundles: dict[str, Bundle]) -> DataFrame:
     """One row per table that the stages saved: its rows as read back, and the run that wrote it."""
-    counts = [
-        bundle.read(table).agg(
-            F.lit(stage).alias("stage"),
-            F.lit(table).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.lit(bundle.notes["run"]).alias("written_in_run"),
-        )
-        for stage, bundle in bundles.items()
-        for table in bundle.names
-    ]
-    return reduce(DataFrame.union, counts)
+    listed = [(stage, table, bundle.notes["run"]) for stage, bundle in bundles.items() for table in bundle.names]
+    names = local_table(spark, listed, "stage string, table_name string, run int")
+    rows = [bundles[stage].read(table).select(F.lit(stage), F.lit(table)) for stage, table, _ in listed]
+    together = union_by_name([names, *(df.toDF("stage", "table_name") for df in rows)])
+    return together.groupBy("stage", "table_name").agg(
+        F.count_if(F.isnull("run")).alias("row_count"), F.max("run").alias("written_in_run")
+    )

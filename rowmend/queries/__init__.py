@@ -4,3 +4,21 @@ Every query takes a session and the folder, and returns a DataFrame. Queries tha
 its output in a new scratch folder and return what was saved. Each ``*_sql`` module restates the
 queries of the module beside it in DuckDB SQL, which the tests compare them with.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name."""
+    topics = [found.name for found in pkgutil.iter_modules(__path__) if not found.name.endswith(("_sql", "inputs"))]
+    return {
+        name: query
+        for module in (importlib.import_module(f"{__name__}.{topic}") for topic in topics)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

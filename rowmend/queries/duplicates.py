@@ -24,8 +24,8 @@ def duplicate_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def duplicate_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each submission, whether an earlier one has the same record or the same student."""
-    feed = duplicates.with_first_id(inputs.feed(spark, sf_dir), "submission_id", ["student_id"], "first_of_student")
-    return duplicates.with_first_id(feed, "submission_id", school.RECORD_COLUMNS, "first_submission_id").selectExpr(
+    comparisons = {"first_submission_id": school.RECORD_COLUMNS, "first_of_student": ["student_id"]}
+    return duplicates.first_ids(inputs.feed(spark, sf_dir), "submission_id", comparisons).selectExpr(
         "submission_id",
         "first_submission_id",
         "first_submission_id < submission_id AS repeats_record",

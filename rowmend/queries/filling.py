@@ -76,3 +76,8 @@ def imputation_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each method's error in predicting known math scores, hidden one at a time."""
     results = inputs.results(spark, sf_dir)
     return fill_quality.backtest(results, "score_math", ["score_science", "score_reading"], "result_id")
+
+
+def gap_bias(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether students who lack one measure are weaker or stronger in the others, which would bias a flat fill."""
+    return fill_quality.gap_bias(inputs.students(spark, sf_dir), school.MEASURES)

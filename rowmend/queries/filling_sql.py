@@ -8,6 +8,7 @@ from rowmend.queries.shared_sql import (
     MEASURES,
     RESULTS,
     SCORES,
+    STUDENTS,
     cells,
     commonest,
     kurtosis,
@@ -58,7 +59,8 @@ ADAPTIVE_FILL_PER_BATCH = f"""
     SELECT submission_id, column_name, batch_day, strategy, fill_value
     FROM {cells(DAYS, MEASURES)} JOIN (
         SELECT batch_day, column_name, {_ADAPTIVE} AS fill_value,
-               CASE WHEN count(v) = 0 THEN 'none' WHEN abs({kurtosis("v")}) > 3 THEN 'median' ELSE 'mean' END AS strategy
+               CASE WHEN count(v) = 0 THEN 'none' WHEN abs({kurtosis("v")}) > 3 THEN 'median' ELSE 'mean' END
+                   AS strategy
         FROM {cells(DAYS, MEASURES)} GROUP BY ALL
     ) USING (batch_day, column_name) WHERE v IS NULL"""
 
@@ -107,3 +109,15 @@ IMPUTATION_BACKTEST = f"""
                min_by(o.y, ((c.a - o.a) * (c.a - o.a) + (c.b - o.b) * (c.b - o.b), o.id), 15) AS nearest
         FROM cases c JOIN cases o ON c.id <> o.id GROUP BY ALL
     ) {_ERRORS}"""
+
+GAP_BIAS = union_all(
+    f"""SELECT '{name}' AS column_name, '{other}' AS compared_column, count({other}) AS gap_rows,
+               avg({other}) AS mean_with_gap,
+               (SELECT avg({other}) FROM {STUDENTS} WHERE {name} IS NOT NULL) AS mean_without_gap,
+               (mean_with_gap - (SELECT avg({other}) FROM {STUDENTS} WHERE {name} IS NOT NULL))
+                   / (SELECT nullif(stddev_samp({other}), 0) FROM {STUDENTS}) AS shift
+        FROM {STUDENTS} WHERE {name} IS NULL"""
+    for name in MEASURES
+    for other in MEASURES
+    if other != name
+)

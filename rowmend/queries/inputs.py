@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowmend import school
 from rowmend.operators.labels import Vocabulary
-from rowmend.scaling.parallel import task_count
+from rowmend.scaling.parallel import over_all_cores
 from rowmend.sources.tables import read_table
 
 SCORES = ("score_math", "score_science", "score_reading", "score_writing")
@@ -27,7 +27,7 @@ def results(spark: SparkSession, folder: str) -> DataFrame:
 
 def workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Uploaded class lists, one xlsx file per row. Unpacking one costs far more than shuffling it."""
-    return read_table(spark, folder, "workbooks").repartition(task_count(spark), "workbook_id")
+    return over_all_cores(read_table(spark, folder, "workbooks"))
 
 
 def rule_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,7 +36,8 @@ _PROFILED = {
     "student_feed": (FEED, FEED_COLUMNS),
     "lineitem": (
         without_nan("lineitem", _PRICES),
-        ("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber", *_PRICES, "l_returnflag", "l_linestatus", "l_shipdate"),
+        ("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber", *_PRICES)
+        + ("l_returnflag", "l_linestatus", "l_shipdate"),
     ),
     "orders": (
         without_nan("orders", ["o_totalprice"]),
@@ -120,7 +121,8 @@ DAILY_PROFILE_DRIFT = f"""
     WITH sides AS (
         SELECT batch_day, column_name, v, true AS own FROM {cells(DAYS, MEASURES)}
         UNION ALL
-        SELECT unnest((SELECT list(DISTINCT batch_day) FROM {DAYS})), column_name, v, false FROM {cells(STUDENTS, MEASURES)}
+        SELECT unnest((SELECT list(DISTINCT batch_day) FROM {DAYS})), column_name, v, false
+        FROM {cells(STUDENTS, MEASURES)}
     ), curves AS (
         SELECT *, {share("count(v) FILTER (own) OVER so_far", "count(v) FILTER (own) OVER whole")}
                 - {share("count(v) FILTER (NOT own) OVER so_far", "count(v) FILTER (NOT own) OVER whole")} AS gap

@@ -48,7 +48,7 @@ def _flags(name: str) -> str:
     return f"({name} < 0) IS TRUE AS {short}_low, ({name} > 100) IS TRUE AS {short}_high"
 
 
-def _capped(name: str) -> str:
+def capped_by_rule(name: str) -> str:
     lo, hi = bound("lo", name), bound("hi", name)
     return f"CASE WHEN {name} < {lo} THEN {lo} WHEN {name} > {hi} THEN {hi} ELSE {name}::DOUBLE END AS {name}"
 
@@ -77,7 +77,7 @@ VALIDITY_DETAIL = union_all(
 )
 
 CAP_TO_RULES = f"""
-    SELECT result_id, {", ".join(map(_capped, _CAPPED))}, {" + ".join(map(_is_capped, _CAPPED))} AS cells_capped
+    SELECT result_id, {", ".join(map(capped_by_rule, _CAPPED))}, {" + ".join(map(_is_capped, _CAPPED))} AS cells_capped
     FROM {RESULTS} t"""
 
 CAP_AUDIT = union_all(

@@ -1,11 +1,14 @@
-"""Accounts of the register's repair, and what is done with its result."""
+"""Accounts of the register's repair, what is done with its result, and the same repair on another table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmend import school
 from rowmend.operators import repair_reports
-from rowmend.operators.repair import Repair
+from rowmend.operators.knn import Neighbourhood
+from rowmend.operators.labels import Vocabulary
+from rowmend.operators.repair import Repair, RepairSettings
+from rowmend.operators.rules import rules_for
 from rowmend.plans import publish
 from rowmend.queries import inputs
 from rowmend.scaling.scratch import scratch_path
@@ -49,3 +52,19 @@ def repair_until_stable(spark: SparkSession, sf_dir: str) -> DataFrame:
     raw, vocabulary = inputs.students(spark, sf_dir), inputs.cities(spark, sf_dir)
     saved = publish.repair_repeatedly(raw, vocabulary, scratch_path(spark, "stable"))
     return saved.read("clean_data").withColumn("rounds", F.lit(saved.notes["passes"]))
+
+
+def repair_term_results(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The wide term results under the same six steps, with the table of rules for caps."""
+    results = inputs.results(spark, sf_dir)
+    settings = RepairSettings(
+        label="track",
+        row_id="result_id",
+        caps=rules_for(results, inputs.rule_table(spark, sf_dir)),
+        median_columns=("study_hours", "days_absent", "fee_due"),
+        mode_columns=("track", "grade_level", "boarder"),
+        neighbours=Neighbourhood(inputs.SCORES, inputs.SCORES, tie_break="result_id"),
+        whole_columns=("grade_level", "days_absent"),
+    )
+    clean = Repair(results, Vocabulary.of(spark, {}), settings).clean
+    return clean.select("result_id", *settings.mode_columns, *inputs.SCORES, *settings.median_columns)

@@ -1,14 +1,20 @@
 """The accounts of the repair, in DuckDB SQL."""
 
+from rowmend.queries.ranges_sql import capped_by_rule
 from rowmend.queries.shared_sql import (
     MEASURES,
     RECORD,
+    RESULT_COLUMNS,
+    RESULT_FIGURES,
+    RESULTS,
+    SCORES,
     STUDENTS,
     WITH_REPAIR,
     capped,
     commonest,
     distinct_records,
     neighbour_fill,
+    normalised,
     repair_steps,
     rounded,
     scorecard,
@@ -64,10 +70,27 @@ RELEASE_VALIDATED_NOTES = f"""{WITH_REPAIR}
 
 _PASSES = range(1, 11)
 _UNCHANGED = " ".join(
-    f"""WHEN NOT EXISTS ((FROM pass{n}_6 EXCEPT ALL FROM pass{n}_0) UNION ALL (FROM pass{n}_0 EXCEPT ALL FROM pass{n}_6))
-        THEN {n}"""
+    f"""WHEN NOT EXISTS ((FROM pass{n}_6 EXCEPT ALL FROM pass{n}_0)
+                         UNION ALL (FROM pass{n}_0 EXCEPT ALL FROM pass{n}_6)) THEN {n}"""
     for n in _PASSES
 )
 REPAIR_UNTIL_STABLE = f"""
     WITH pass0_6 AS {STUDENTS}, {", ".join(repair_steps(f"pass{n - 1}_6", f"pass{n}_") for n in _PASSES)}
     SELECT *, CASE {_UNCHANGED} ELSE 10 END AS rounds FROM pass10_6"""
+
+_SIMPLE_FILLS = {name: f"median({name}) OVER ()" for name in ("study_hours", "days_absent", "fee_due")} | {
+    name: commonest("limited", name) for name in ("track", "grade_level", "boarder")
+}
+REPAIR_TERM_RESULTS = f"""
+    WITH firsts AS (
+        FROM (SELECT * REPLACE ({normalised("track")} AS track) FROM {RESULTS})
+        QUALIFY result_id = min(result_id) OVER (PARTITION BY {", ".join(RESULT_COLUMNS[1:])})
+    ), limited AS (
+        SELECT * REPLACE ({", ".join(map(capped_by_rule, RESULT_FIGURES))}) FROM firsts
+    ), filled AS (
+        SELECT * REPLACE ({", ".join(f"coalesce({name}, {fill}) AS {name}" for name, fill in _SIMPLE_FILLS.items())})
+        FROM limited
+    )
+    SELECT result_id, track, round_even(grade_level, 0)::BIGINT AS grade_level, boarder, {", ".join(SCORES)},
+           study_hours, round_even(days_absent, 0)::BIGINT AS days_absent, fee_due
+    FROM ({neighbour_fill("filled", "filled", SCORES, SCORES, "result_id")})"""

@@ -132,7 +132,8 @@ def capped(table: str) -> str:
 
 
 def simply_filled(table: str, basis: str) -> str:
-    return f"""SELECT * REPLACE (coalesce(attendance_pct, (SELECT median(attendance_pct) FROM {basis})) AS attendance_pct,
+    median = f"(SELECT median(attendance_pct) FROM {basis})"
+    return f"""SELECT * REPLACE (coalesce(attendance_pct, {median}) AS attendance_pct,
                                  coalesce(city, {commonest(basis, "city")}) AS city) FROM {table}"""
 
 

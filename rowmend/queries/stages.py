@@ -42,7 +42,7 @@ def staged_run_with_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the stages up to the audit, resume without the input, and list what each run saved."""
     vocabulary, output = inputs.cities(spark, sf_dir), scratch_path(spark, "stages")
     stages.run_stages(spark, inputs.students(spark, sf_dir), vocabulary, output, stop_after="audit")
-    return stages.saved_tables(stages.run_stages(spark, None, vocabulary, output))
+    return stages.saved_tables(spark, stages.run_stages(spark, None, vocabulary, output))
 
 
 def table_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:

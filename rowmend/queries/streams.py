@@ -13,6 +13,7 @@ from rowmend import school
 from rowmend.operators.rules import rules_for
 from rowmend.queries import inputs
 from rowmend.scaling.scratch import scratch_path
+from rowmend.session import STATE_ON_DISK, with_defaults
 from rowmend.sources.bundle import Bundle
 from rowmend.sources.replay import replay_records, replay_uploads
 from rowmend.streaming import monitors, records, uploads
@@ -21,8 +22,12 @@ from rowmend.streaming.runner import stream_feed
 
 def _replay_feed(spark: SparkSession, sf_dir: str, job: Callable[..., StreamingQuery], *settings: object) -> Bundle:
     inbox, output = scratch_path(spark, "inbox"), scratch_path(spark, "stream")
-    for _ in replay_records(inputs.feed(spark, sf_dir), "received_at", inbox):
-        job(stream_feed(spark, inbox), *settings, output).awaitTermination()
+    history = inputs.feed(spark, sf_dir)
+    # A query's number of state stores is fixed at its first start, and Spark never merges small ones.
+    stores = max(spark.sparkContext.defaultParallelism, history.rdd.getNumPartitions())
+    session = with_defaults(spark, {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(stores)})
+    for _ in replay_records(history, "received_at", inbox):
+        job(stream_feed(session, inbox), *settings, output).awaitTermination()
     return Bundle(spark, output)
 
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from rowmend import school
 from rowmend.operators.scorecard import scorecard
-from rowmend.plans import ingest
+from rowmend.plans import export, ingest
 from rowmend.queries import inputs
 from rowmend.scaling.scratch import scratch_path
-from rowmend.sources.uploads import lay_out_uploads
-from rowmend.sources.workbooks import inferred_types, intake_report
+from rowmend.sources.uploads import lay_out_uploads, read_uploads
+from rowmend.sources.workbooks import inferred_types, intake_report, typed_rows, unpack_workbooks
 
 
 def _upload_folder(spark: SparkSession, sf_dir: str) -> str:
@@ -49,3 +49,10 @@ def clean_each_workbook(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every class list repaired on its own, so that gaps are filled from classmates only."""
     files, vocabulary = inputs.workbooks(spark, sf_dir), inputs.cities(spark, sf_dir)
     return ingest.clean_each_workbook(files, vocabulary, scratch_path(spark, "clean")).read("clean_data")
+
+
+def export_clean_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write every repaired class list back as a workbook for its school, and return the rows found in those files."""
+    folder = scratch_path(spark, "exports")
+    export.export_class_lists(clean_each_workbook(spark, sf_dir), folder)
+    return typed_rows(unpack_workbooks(read_uploads(spark, folder)), school.RECORD_SCHEMA, ["file"])

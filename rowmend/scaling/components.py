@@ -19,7 +19,7 @@ from rowmend.scaling.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-EDGES_PER_TASK = 100_000
+EDGES_PER_TASK = 250_000
 
 
 def _merge_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,14 +1,12 @@
 """Attaching per-key values to a large table whose keys may be badly skewed."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowmend.functions.columns import quoted
+from rowmend.functions.columns import quoted, union_by_name
 from rowmend.scaling.parallel import task_count
 from rowmend.scaling.scratch import checkpoint, checkpoint_and_measure
 
@@ -34,29 +32,30 @@ def _bytes_sql(value: str, kind: T.DataType, depth: int = 0) -> str:
     return "8L"
 
 
+def _left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join on same-named columns in which null keys match each other."""
+    renamed = {key: f"_right_key{i}" for i, key in enumerate(keys)}
+    match = F.expr(" AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), match, "left").drop(*renamed.values())
+
+
 class Lookup:
     """A table of values per key, computed once and measured, ready to be left-joined to rows.
 
     The join is a broadcast if the table was measured at no more than ``BROADCAST_BYTES``.
     Otherwise it is a shuffle join in which the rows of each heavy key are spread over many tasks.
-    Null keys match each other. Without keys the table must be a one-row aggregate, whose values
-    are attached as constants.
+    Null keys match each other.
 
-    ``aggregates`` are evaluated over a keyed table while it is computed, and end up in ``measured``.
+    Heavy keys are found in a sample of the rows, unless the table has a column that tells the
+    ``rows_per_key``. Any ``aggregates`` are evaluated over the table while it is computed, and end
+    up in ``measured``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str] = (), **aggregates: Column):
-        self.keys = list(keys)
-        self._values = [field for field in table.schema if field.name not in self.keys]
-        if self.keys:
-            row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in table.schema)
-            size = F.expr(f"coalesce(sum(16L + {row_bytes}), 0)")
-            self.table, self.measured = checkpoint_and_measure(table, bytes=size, **aggregates)
-        else:
-            (row,) = table.collect()
-            self._constants = {f.name: F.lit(row[f.name]).cast(f.dataType) for f in self._values}
-            named = [value.alias(name) for name, value in self._constants.items()]
-            self.table = table.sparkSession.range(1, numPartitions=1).select(*named)
+    def __init__(self, table: DataFrame, keys: Sequence[str], rows_per_key: str | None = None, **aggregates: Column):
+        self.keys, self._rows_per_key = list(keys), rows_per_key
+        row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in table.schema)
+        size = F.expr(f"coalesce(sum(16L + {row_bytes}), 0)")
+        self.table, self.measured = checkpoint_and_measure(table, bytes=size, **aggregates)
 
     def attach(self, rows: DataFrame, only_where: Column | None = None) -> DataFrame:
         """``rows`` with the table's other columns added, null where a key isn't listed.
@@ -64,44 +63,59 @@ class Lookup:
         ``only_where`` marks the rows whose values will be used. The others are spared the shuffle,
         if there is one, and may get nulls.
         """
-        if not self.keys:
-            return rows.withColumns(self._constants)
         if self.measured["bytes"] <= BROADCAST_BYTES:
-            return left_join(rows, F.broadcast(self.table), self.keys)
+            return _left_join(rows, F.broadcast(self.table), self.keys)
         if only_where is None:
             return self._salted_join(rows)
         wanted = F.coalesce(only_where, F.lit(False))
-        return self._salted_join(rows.where(wanted)).unionByName(rows.where(~wanted), allowMissingColumns=True)
+        return union_by_name([self._salted_join(rows.where(wanted)), rows.where(~wanted)])
 
     def _salted_join(self, rows: DataFrame) -> DataFrame:
         if rows.isStreaming:
             left, right = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, self.table))
         else:
             key_hash = F.xxhash64(*map(quoted, self.keys))
-            heavy = F.broadcast(_heavy_keys(rows.select(key_hash.alias("_key_hash"))))
-            left, right = (side.join(heavy, key_hash == F.col("_key_hash"), "left") for side in (rows, self.table))
-        salts = F.coalesce("_salts", F.lit(1))
+            heavy = F.broadcast(self._heavy_keys(rows, key_hash))
+            left, right = (
+                side.join(heavy, key_hash == F.col("_key_hash"), "left").drop("_key_hash").fillna({"_salts": 1})
+                for side in (rows, self.table)
+            )
         # The input partition tells identical rows apart and, unlike a random salt, survives a retry.
-        left = left.withColumn("_salt", F.pmod(F.spark_partition_id(), salts)).drop("_salts", "_key_hash")
-        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts", "_key_hash")
-        return left_join(left, right.hint("merge"), [*self.keys, "_salt"]).drop("_salt")
-
+        left = left.withColumn("_salt", F.expr("pmod(spark_partition_id(), _salts)")).drop("_salts")
+        right = right.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))")).drop("_salts")
+        return _left_join(left, right.hint("merge"), [*self.keys, "_salt"]).drop("_salt")
 
-def _heavy_keys(hashes: DataFrame) -> DataFrame:
-    """The heaviest key hashes, with the number of tasks to spread each over, judged from a sample."""
-    rate = min(1.0, 100 / ROWS_PER_SALT)
-    salts = F.least(F.ceil(F.col("count") / (rate * ROWS_PER_SALT)), F.lit(4 * task_count(hashes.sparkSession)))
-    counts = hashes.sample(rate, seed=0).groupBy("_key_hash").count()
-    heaviest = counts.where(salts > 1).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS)
-    return checkpoint(heaviest.select("_key_hash", salts.cast("int").alias("_salts")))
+    def _heavy_keys(self, rows: DataFrame, key_hash: Column) -> DataFrame:
+        """The hashes of the heaviest keys, and the number of tasks to spread each over.
 
+        Any key beyond the first ``MAX_SALTED_KEYS`` has too small a share of the rows to matter.
+        """
+        if self._rows_per_key:
+            weights = self.table.groupBy(key_hash).agg(F.max(quoted(self._rows_per_key)))
+        else:
+            rate = min(1.0, 100 / ROWS_PER_SALT)
+            weights = rows.sample(rate, seed=0).groupBy(key_hash).agg(F.count("*") / rate)
+        heavy = weights.toDF("_key_hash", "weight").where(f"weight > {ROWS_PER_SALT}")
+        salts = f"int(least(ceil(weight / {ROWS_PER_SALT}), {4 * task_count(rows.sparkSession)})) AS _salts"
+        return checkpoint(heavy.orderBy(F.desc("weight")).limit(MAX_SALTED_KEYS).selectExpr("_key_hash", salts))
+
+
+class Constants:
+    """The values of a one-row aggregate, computed once. Like a :class:`Lookup` that has no key."""
+
+    def __init__(self, aggregate: DataFrame):
+        if all(isinstance(field.dataType, T.NumericType | T.StringType | T.BooleanType) for field in aggregate.schema):
+            (row,) = aggregate.collect()
+            self._values = {field.name: F.lit(row[field.name]).cast(field.dataType) for field in aggregate.schema}
+            named = [value.alias(name) for name, value in self._values.items()]
+            self.table = aggregate.sparkSession.range(1, numPartitions=1).select(*named)
+        else:
+            # Times and nested values don't survive being turned into Python literals.
+            self.table = checkpoint(aggregate)
+            self._values = {name: self.table.select(quoted(name)).scalar() for name in aggregate.columns}
 
-def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join on same-named columns in which null keys match each other."""
-    renamed = {key: f"_right_key{i}" for i, key in enumerate(keys)}
-    matches = [F.expr(f"{quoted(key)} <=> {other}") for key, other in renamed.items()]
-    joined = left.join(right.withColumnsRenamed(renamed), reduce(operator.and_, matches), "left")
-    return joined.drop(*renamed.values())
+    def attach(self, rows: DataFrame, only_where: Column | None = None) -> DataFrame:
+        return rows.withColumns(self._values)
 
 
 def _marked(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:

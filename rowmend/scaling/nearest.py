@@ -15,6 +15,7 @@ import math
 import pickle
 from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,6 @@ from pyspark.sql import types as T
 
 from rowmend.functions.keys import by_chance
 from rowmend.scaling.kdforest import KdForest
-from rowmend.scaling.parallel import task_count
 from rowmend.scaling.shipping import ship_with_tasks
 
 ship_with_tasks(__name__, KdForest.__module__)
@@ -34,6 +34,7 @@ ship_with_tasks(__name__, KdForest.__module__)
 MIN_BLOCK = 4_096
 MAX_BLOCK = 1_000_000
 MAX_SAMPLE = 2_000_000
+MAX_TASKS = 100_000
 SAMPLE_PER_NEIGHBOUR = 16
 QUERIES_AT_ONCE = 2_048
 
@@ -47,6 +48,15 @@ def _tree_of(rows: pa.Table | pa.RecordBatch, spaces: pa.Array) -> np.ndarray:
     return pc.index_in(rows["space"], spaces).fill_null(-1).to_numpy()
 
 
+class _Sample(NamedTuple):
+    """About a share ``rate`` of the queries, and of the points that will be shuffled."""
+
+    queries: pa.Table
+    points: pa.Table
+    rate: float
+    is_crowded: bool
+
+
 class _Blocks:
     """Assigns points and queries to blocks, given a sample of each.
 
@@ -56,19 +66,20 @@ class _Blocks:
     the rows, its queries over the columns, and each meets the other in one block.
     """
 
-    def __init__(self, queries: pa.Table, points: pa.Table, axes: Sequence[str], k: int, rate: float, shared_blocks: int):
+    def __init__(self, sample: _Sample, axes: Sequence[str], k: int, shared_blocks: int):
         self.axes, self.k, self.shared_blocks = axes, k, shared_blocks
-        counts = pc.value_counts(pa.concat_tables([queries, points])["space"])
+        counts = pc.value_counts(pa.concat_tables([sample.queries, sample.points])["space"])
         self.spaces = counts.field("values").filter(pc.greater(counts.field("counts"), SAMPLE_PER_NEIGHBOUR))
         if not len(self.spaces):
             return
         leaf_size = SAMPLE_PER_NEIGHBOUR * k
-        self.forest = self._grow(points, leaf_size)
+        self.forest = self._grow(sample.points, leaf_size)
         visits = np.zeros(len(self.forest.size))
-        for batch in queries.to_batches(QUERIES_AT_ONCE):
+        for batch in sample.queries.to_batches(QUERIES_AT_ONCE):
             np.add.at(visits, self._leaves(batch, is_query=True)[1], 1)
-        self.grid_rows = np.ceil(self.forest.size / (rate * MAX_BLOCK)).astype(np.int64)
-        self.grid_columns = np.ceil(visits / min(rate * MAX_BLOCK, 4 * leaf_size)).astype(np.int64).clip(min=1)
+        per_task = sample.rate * MAX_BLOCK
+        self.grid_rows = np.ceil(self.forest.size / per_task).astype(np.int64)
+        self.grid_columns = np.ceil(visits / min(per_task, 4 * leaf_size)).astype(np.int64).clip(min=1)
         blocks = self.grid_rows * self.grid_columns * (self.forest.left < 0)
         self.first_block = shared_blocks + np.cumsum(blocks) - blocks
 
@@ -98,7 +109,7 @@ class _Blocks:
 
         def placed(rows: np.ndarray, block: np.ndarray, reach: np.ndarray) -> pa.RecordBatch:
             taken = batch.drop_columns(["_space_hash", "_row_hash"]).take(rows)
-            return taken.append_column("_block", pa.array(block)).append_column("_reach", pa.array(reach))
+            return taken.append_column("_block", pa.array(block, pa.int32())).append_column("_reach", pa.array(reach))
 
         whole = np.flatnonzero(_tree_of(batch, self.spaces) < 0)
         yield placed(whole, batch["_space_hash"].to_numpy()[whole] % self.shared_blocks, np.full(len(whole), np.inf))
@@ -156,21 +167,36 @@ def first_per_position(points: DataFrame, axes: Sequence[str], order_by: Sequenc
     return hashed.withColumn("_place", F.row_number().over(ranking)).where(f"_place <= {k}").select(points.columns)
 
 
-def _sample(queries: DataFrame, points: DataFrame, axes: Sequence[str], k: int, rate: float) -> tuple[pa.Table, pa.Table, bool]:
-    """Samples of the queries and of the points that will be shuffled, and whether positions are crowded.
+def _draw_sample(queries: DataFrame, points: DataFrame, axes: Sequence[str], k: int, rate: float) -> _Sample:
+    """Draw both a sample of rows and one of positions, in one pass.
 
-    Crowded positions are cut down to ``k`` points, after which each weighs about the same. So one
-    pass draws both a sample of positions and a sample of rows, and the latter decides between them.
+    If the first shows crowded positions, these will be cut down to ``k`` points. Every position
+    then weighs about the same, and the second sample is the one that stands for the points.
     """
     both = queries.selectExpr("space", *axes, "true AS is_query").union(points.selectExpr("space", *axes, "false"))
-    drawn = both.withColumns({"as_position": by_chance(rate, 0, "blocks", "space", *axes), "as_row": F.rand(0) < rate})
-    counted = drawn.where("as_position OR as_row").groupBy(*both.columns, "as_position").agg(F.count_if("as_row").alias("hits"))
-    sample = counted.toArrow()
-    is_query, as_position, hits = (sample[name].to_numpy() for name in ("is_query", "as_position", "hits"))
-    crowded = bool(hits[~is_query].max(initial=0) > k)
-    times = as_position if crowded else hits
-    query_rows, point_rows = (np.repeat(np.arange(len(sample)), n) for n in (hits * is_query, times * ~is_query))
-    return sample.take(query_rows), sample.take(point_rows), crowded
+    drawn = (
+        both.withColumns({"as_position": by_chance(rate, 0, "blocks", "space", *axes), "as_row": F.rand(0) < rate})
+        .where("as_position OR as_row")
+        .groupBy(*both.columns, "as_position")
+        .agg(F.count_if("as_row").alias("hits"))
+        .toArrow()
+    )
+    is_query, as_position, hits = (drawn[name].to_numpy() for name in ("is_query", "as_position", "hits"))
+    is_crowded = bool(hits[~is_query].max(initial=0) > k)
+
+    def repeated(times: np.ndarray) -> pa.Table:
+        return drawn.take(np.repeat(np.arange(len(drawn)), times))
+
+    point_weights = as_position if is_crowded else hits
+    return _Sample(repeated(hits * is_query), repeated(point_weights * ~is_query), rate, is_crowded)
+
+
+def _in_blocks(df: DataFrame, is_query: bool, blocks: Broadcast, tasks: int) -> GroupedData:
+    hashed = df.withColumns({"_space_hash": F.xxhash64("space"), "_row_hash": F.xxhash64(F.struct("*"))})
+    schema = T.StructType([*df.schema]).add("_block", "integer").add("_reach", "double")
+    placed = hashed.mapInArrow(partial(_assign, blocks, is_query), schema)
+    # Blocks are about equally heavy, so dealing them out in turn is more even than hashing them.
+    return placed.repartitionById(tasks, "_block").groupBy("_block")
 
 
 def nearest_candidates(
@@ -183,30 +209,26 @@ def nearest_candidates(
     ``squared_distance``. Equally near points go by ``order_by``. Queries should be few per
     position. ``row_bound`` is at least the number of rows in both tables, and sizes the sample.
     """
-    spark, row_bound = points.sparkSession, max(row_bound, 1)
-    tasks = max(task_count(spark), row_bound // MAX_BLOCK)
+    context, row_bound = points.sparkSession.sparkContext, max(row_bound, 1)
+    tasks = max(context.defaultParallelism, min(row_bound // MAX_BLOCK, MAX_TASKS))
     block_size = min(max(row_bound // (4 * tasks), MIN_BLOCK), MAX_BLOCK)
     rate = min(1.0, SAMPLE_PER_NEIGHBOUR * k / block_size, MAX_SAMPLE / row_bound)
-    *samples, crowded = _sample(queries, points, axes, k, rate)
-    layout = _Blocks(*samples, axes, k, rate, shared_blocks=math.ceil(row_bound / block_size))
-    blocks = spark.sparkContext.broadcast(cloudpickle.dumps(layout))
+    sample = _draw_sample(queries, points, axes, k, rate)
+    blocks = context.broadcast(cloudpickle.dumps(_Blocks(sample, axes, k, math.ceil(row_bound / block_size))))
+    if sample.is_crowded:
+        points = first_per_position(points, axes, order_by, k)
+
     asked, offered = ([name for name in df.columns if name not in ("space", *axes)] for df in (queries, points))
     # Arrow functions can't take names with dots or backticks in them.
-    plain = {name: f"_asked{i}" for i, name in enumerate(asked)}
-    queries = queries.withColumnsRenamed(plain)
-
-    def in_blocks(df: DataFrame, is_query: bool) -> GroupedData:
-        hashed = df.withColumns({"_space_hash": F.xxhash64("space"), "_row_hash": F.xxhash64(F.struct("*"))})
-        schema = T.StructType([*df.schema]).add("_block", "long").add("_reach", "double")
-        return hashed.mapInArrow(partial(_assign, blocks, is_query), schema).repartition(tasks, "_block").groupBy("_block")
+    plain = [f"_asked{i}" for i in range(len(asked))]
+    queries = queries.withColumnsRenamed(dict(zip(asked, plain)))
 
     def search(block_queries: pa.Table, block_points: pa.Table) -> pa.Table:
         left, right, squared = _search_block(block_queries, block_points, axes, order_by, k)
-        columns = {name: left[name] for name in plain.values()} | {name: right[name] for name in offered}
+        columns = {name: left[name] for name in plain} | {name: right[name] for name in offered}
         return pa.table(columns | {"squared_distance": squared})
 
-    needed = first_per_position(points, axes, order_by, k) if crowded else points
-    fields = [*(queries.schema[name] for name in plain.values()), *(points.schema[name] for name in offered)]
-    paired = in_blocks(queries, True).cogroup(in_blocks(needed, False))
+    fields = [*(queries.schema[name] for name in plain), *(points.schema[name] for name in offered)]
+    paired = _in_blocks(queries, True, blocks, tasks).cogroup(_in_blocks(points, False, blocks, tasks))
     found = paired.applyInArrow(search, T.StructType(fields).add("squared_distance", "double"))
     return found.toDF(*asked, *offered, "squared_distance")

@@ -17,8 +17,9 @@ from rowmend.scaling.scratch import checkpoint
 def _in_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
     names = [quoted(name) for name in order]
     ranged = df.repartitionByRange(*names).sortWithinPartitions(*names)
+    marked = ranged.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     # Range bounds come from a sample, so both later readers must see one and the same split.
-    return checkpoint(ranged.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+    return checkpoint(marked)
 
 
 def _with_offsets(ranged: DataFrame, by: Sequence[str], weight: str) -> DataFrame:

@@ -12,10 +12,19 @@ MAX_JOBS_AT_ONCE = 8
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for work that is heavy for its size in bytes, which Spark would otherwise merge."""
+    """The number of tasks that the session means a large shuffle to have."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def over_all_cores(stored: DataFrame) -> DataFrame:
+    """Deal a small stored table out to all cores, ahead of work that is heavy for its size in bytes.
+
+    A large table has enough partitions as it is, and is not shuffled.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() <= cores else stored
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions together, and return their results in order."""
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:

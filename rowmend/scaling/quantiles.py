@@ -24,7 +24,7 @@ Ranks = Callable[[Column], Mapping[str, Column]]
 def _measured(spans: DataFrame, keys: Sequence[str]) -> Lookup:
     """A span holds the ``_size`` values from ``_low`` to ``_high``, and its group has ``_before`` smaller ones."""
     any_large = F.expr(f"bool_or(_size > {SMALL_SPAN} AND double(_low) < double(_high))")
-    return Lookup(spans, keys, any_large=any_large, any_mixed=F.expr("bool_or(_low < _high)"))
+    return Lookup(spans, keys, "value_count", any_large=any_large, any_mixed=F.expr("bool_or(_low < _high)"))
 
 
 def _holds(rank: Column) -> Column:

@@ -49,7 +49,7 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _measuring(keep: Callable[[DataFrame], DataFrame], df: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, dict]:
+def _measuring(keep: Callable[[DataFrame], DataFrame], df: DataFrame, aggregates: dict) -> tuple[DataFrame, dict]:
     observation = Observation()
     kept = keep(df.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
     return kept, observation.get

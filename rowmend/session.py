@@ -1,21 +1,43 @@
-"""A Spark session with settings that suit the jobs. The library works with any other session too."""
+"""Spark sessions with settings that suit the jobs. The library works with any other session too."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# No record is ever too late, so streaming state is never dropped. It has to live on disk, not in the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every expression makes plans five times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs run many short stages, more than Spark's default of 100 compiled classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    **STATE_ON_DISK,
 }
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Without ``master``, ``spark-submit`` decides where it runs."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("rowmend").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` that has these settings wherever ``spark`` has none. ``spark`` is left as it is."""
+    chosen = spark.conf.getAll
+    if defaults.keys() <= chosen.keys():
+        return spark
+    session = spark.newSession()
+    for name, value in {**defaults, **chosen}.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session

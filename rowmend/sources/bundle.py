@@ -88,7 +88,8 @@ class Bundle:
         """Draft the next version, which is published if the block ends without an error."""
         draft = Draft(self, from_scratch)
         yield draft
-        self._versions.publish_text(f"{draft.version}.json", json.dumps({"tables": draft._tables, "notes": draft.notes}))
+        listing = json.dumps({"tables": draft._tables, "notes": draft.notes})
+        self._versions.publish_text(f"{draft.version}.json", listing)
         self.version, self._tables, self.notes = draft.version, draft._tables, draft.notes
 
     def save(self, tables: Mapping[str, Table]) -> "Bundle":

@@ -4,13 +4,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# By default a file stream passes over files dated a week before the newest one, such as a late upload.
+WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store. It needn't exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._path_type(location)
+        self._root = self._path_type(str(location))
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):

@@ -51,5 +51,6 @@ def replay_uploads(workbooks: DataFrame, inbox: str, deliveries: int = DELIVERIE
     """Deliver a table of uploaded workbooks as xlsx files."""
     spark = workbooks.sparkSession
     history = scratch_path(spark, "replay")
-    lay_out_uploads(workbooks, history, F.format_string("delivery=%d", period_number(workbooks, "uploaded_at", deliveries)))
+    number = period_number(workbooks, "uploaded_at", deliveries)
+    lay_out_uploads(workbooks, history, F.format_string("delivery=%d", number))
     return _deliver(Folder(spark, history), Folder(spark, inbox), deliveries)

@@ -4,22 +4,25 @@ A file named ``school<id>_workbook<id>.xlsx`` carries its sender and its number.
 other name has no sender and is numbered by a hash of its path within the folder.
 """
 
+import posixpath
 from collections.abc import Iterator
 from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowmend.scaling.parallel import task_count
 from rowmend.scaling.shipping import ship_with_tasks
-from rowmend.sources.files import Folder
+from rowmend.session import with_defaults
+from rowmend.sources.files import WATCH_OPTIONS, Folder
 
 ship_with_tasks(__name__)
 
 _NAME = r"(?:\A|/)school(-?[0-9]+)_workbook(-?[0-9]+)\.xlsx\z"
+_HIDDEN = r"(\A|/)[._]"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -31,59 +34,71 @@ def _open(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
-def _write_files(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_batches(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = _open(location)
     for batch in batches:
-        for subfolder in batch["subfolder"].unique().to_pylist():
-            files.create_dir(f"{root}/{subfolder}")
-        for subfolder, name, content in zip(batch["subfolder"].to_pylist(), batch["name"].to_pylist(), batch["content"]):
-            with files.open_output_stream(f"{root}/{subfolder}/{name}") as stream:
+        paths = [f"{root}/{name}" for name in batch["file"].to_pylist()]
+        for folder in set(map(posixpath.dirname, paths)):
+            files.create_dir(folder)
+        for path, content in zip(paths, batch["content"]):
+            with files.open_output_stream(path, compression=None) as stream:
                 stream.write(content.as_py() or b"")
-        yield batch.select(["name"])
+        yield batch.select(["file"])
 
 
-def lay_out_uploads(workbooks: DataFrame, folder: str, subfolder: Column) -> None:
-    """Write each row's ``content`` as a file, from the executors; null gives an empty file.
+def write_files(files: DataFrame, folder: str) -> None:
+    """From the executors, write each ``content`` to its ``file`` under a folder; null gives an empty file.
 
     A task that is run again writes the same bytes to the same names.
     """
-    spark = workbooks.sparkSession
-    target = Folder(spark, folder)
+    target = Folder(files.sparkSession, folder)
     target.create()
-    name = F.format_string("school%d_workbook%d.xlsx", "school_id", "workbook_id")
-    named = workbooks.select(subfolder.cast("string").alias("subfolder"), name.alias("name"), "content")
-    named.mapInArrow(partial(_write_files, target.location), "name string").write.format("noop").mode("append").save()
+    written = files.select("file", "content").mapInArrow(partial(_write_batches, target.location), "file string")
+    written.write.format("noop").mode("append").save()
+
+
+def lay_out_uploads(workbooks: DataFrame, folder: str, subfolder: Column) -> None:
+    """Write a table of uploads as files that are named after their sender and number."""
+    name = F.format_string("%s/school%d_workbook%d.xlsx", subfolder, "school_id", "workbook_id")
+    write_files(workbooks.withColumn("file", name), folder)
 
 
 def _identified(files: DataFrame) -> DataFrame:
     school, number = (F.regexp_extract("file", _NAME, group).try_cast("bigint") for group in (1, 2))
-    return files.select(F.coalesce(number, F.xxhash64("file")).alias("workbook_id"), school.alias("school_id"), "file", "content")
+    workbook = F.coalesce(number, F.xxhash64("file"))
+    return files.select(workbook.alias("workbook_id"), school.alias("school_id"), "file", "content")
 
 
 def _scanned(spark: SparkSession, reader, folder: str) -> DataFrame:
     location = Folder(spark, folder).location
-    files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True).load(location)
+    files = reader.format("binaryFile").schema(_BINARY_FILE).options(**WATCH_OPTIONS).load(location)
     return _identified(files.withColumn("file", F.substr("path", F.lit(len(location) + 2))))
 
 
-def _list_empty(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _look_inside(location: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by the empty files in it and, unless ``recursive``, by its subfolders."""
     files, root = _open(location)
-    top = sorted(files.get_file_info(fs.FileSelector(root)), key=lambda entry: entry.path)
     for batch in batches:
-        for share, shares in zip(batch["id"].to_pylist(), batch["shares"].to_pylist()):
-            for entry in (entry for entry in top if sum(entry.base_name.encode()) % shares == share):
-                inside = [entry] if entry.is_file else files.get_file_info(fs.FileSelector(entry.path, recursive=True))
-                names = [found.path[len(root) + 1 :] for found in inside if found.is_file and found.size == 0]
-                visible = [name for name in names if not any(part.startswith(("_", ".")) for part in name.split("/"))]
-                if visible:
-                    yield pa.record_batch({"file": visible})
+        yield batch.filter(batch["is_file"])
+        for folder in batch["file"].filter(pc.invert(batch["is_file"])).to_pylist():
+            found = [
+                {"file": entry.path[len(root) :].lstrip("/"), "is_file": entry.is_file}
+                for entry in files.get_file_info(fs.FileSelector(f"{root}/{folder}", recursive=recursive))
+                if (entry.size == 0 if entry.is_file else not recursive)
+            ]
+            yield pa.RecordBatch.from_pylist(found, batch.schema)
 
 
 def empty_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The zero-length files of a folder, which Spark's file sources pass over without a word."""
-    shares = task_count(spark)
-    tasks = spark.range(shares, numPartitions=shares).withColumn("shares", F.lit(shares))
-    files = tasks.mapInArrow(partial(_list_empty, Folder(spark, folder).location), "file string")
+    look_inside = partial(_look_inside, Folder(spark, folder).location)
+    root = spark.range(1, numPartitions=1).selectExpr("'' AS file", "false AS is_file")
+    files = (
+        root.mapInArrow(partial(look_inside, False), root.schema)
+        .repartition(spark.sparkContext.defaultParallelism, "file")
+        .mapInArrow(partial(look_inside, True), root.schema)
+        .where(~F.col("file").rlike(_HIDDEN))
+    )
     return _identified(files.withColumn("content", F.lit(b"")))
 
 
@@ -94,4 +109,7 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty files of a folder as they arrive. See :func:`empty_uploads` for the others."""
+    cores = spark.sparkContext.defaultParallelism
+    # Spark would otherwise start a task per file just to look up each batch's file sizes.
+    spark = with_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)})
     return _scanned(spark, spark.readStream, folder)

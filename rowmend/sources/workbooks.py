@@ -76,9 +76,10 @@ def unpack_workbooks(files: DataFrame, sheet: str = DATA_SHEET) -> DataFrame:
 def check_headers(pages: DataFrame, expected: Sequence[str]) -> DataFrame:
     """Add ``status`` (ok, missing_columns or unreadable), ``missing_columns`` and ``extra_columns``."""
     absent = F.array_except(F.lit(list(expected)), "header.text")
+    status = F.when(F.isnotnull("error"), "unreadable").when(F.size(absent) > 0, "missing_columns").otherwise("ok")
     return pages.withColumns(
         {
-            "status": F.when(F.isnotnull("error"), "unreadable").when(F.size(absent) > 0, "missing_columns").otherwise("ok"),
+            "status": status,
             "missing_columns": F.array_join(absent, ","),
             "extra_columns": F.array_size("header") - (len(expected) - F.array_size(absent)),
         }
@@ -111,11 +112,13 @@ def typed_rows(pages: DataFrame, schema: T.StructType, keep: Sequence[str]) -> D
     null, and a row with no cell in any of the columns is skipped. The result has the file's
     columns ``keep``, then ``sheet_row``, then the schema's columns.
     """
-    places = [F.get("header.column_number", F.array_position("header.text", name).cast("int") - 1) for name in schema.names]
-    complete = pages.select(*keep, F.array(*places).alias("_places"), "rows").where("forall(_places, p -> p IS NOT NULL)")
+    in_header = [F.array_position("header.text", name).cast("int") - 1 for name in schema.names]
+    places = F.array(*[F.get("header.column_number", index) for index in in_header])
     picked = F.expr("transform(_places, p -> get(filter(cells, cell -> cell.column_number = p), 0))")
     rows = (
-        complete.select(*keep, "_places", F.inline("rows"))
+        pages.select(*keep, places.alias("_places"), "rows")
+        .where("forall(_places, p -> p IS NOT NULL)")
+        .select(*keep, "_places", F.inline("rows"))
         .where("arrays_overlap(_places, cells.column_number)")
         .select(*keep, "sheet_row", picked.alias("_picked"))
     )

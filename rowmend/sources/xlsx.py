@@ -1,13 +1,26 @@
-"""Unpacking the cells of one xlsx file (ECMA-376). Typing and header checks are left to Spark."""
+"""The zip container of one xlsx file (ECMA-376). Typing and header checks are left to Spark."""
 
 import io
 import posixpath
 import zipfile
+from collections.abc import Iterable
 from xml.etree import ElementTree
+from xml.sax.saxutils import escape, quoteattr
 
 Cell = tuple[int, str, bool]
 """Column number (A is 1), the text as stored, and whether it is stored as a number."""
 
+# The namespaces and content types that the standard lays down.
+_STANDARD = "http://schemas.openxmlformats.org"
+_SPREADSHEET = f"{_STANDARD}/spreadsheetml/2006/main"
+_LINKS = f"{_STANDARD}/officeDocument/2006/relationships"
+_PART_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+_CONTENT_TYPES = f"""<Types xmlns="{_STANDARD}/package/2006/content-types">
+<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>
+<Override PartName="/xl/workbook.xml" ContentType="{_PART_TYPE}.sheet.main+xml"/>
+<Override PartName="/xl/worksheets/sheet1.xml" ContentType="{_PART_TYPE}.worksheet+xml"/>
+</Types>"""
+
 
 def _relationships(archive: zipfile.ZipFile, part: str) -> list[tuple[str, str, str]]:
     """Id, kind and archive member of everything that a part links to."""
@@ -86,3 +99,27 @@ def read_sheet(content: bytes, preferred: str) -> tuple[str, list[tuple[int, lis
                         rows.append((number, cells))
                     element.clear()
         return tab.attrib["name"], rows
+
+
+def _link(kind: str, target: str) -> str:
+    link = f'<Relationship Id="rId1" Type="{_LINKS}/{kind}" Target="{target}"/>'
+    return f'<Relationships xmlns="{_STANDARD}/package/2006/relationships">{link}</Relationships>'
+
+
+def pack_sheet(name: str, header: Iterable[str], rows: Iterable[str]) -> bytes:
+    """A workbook of one sheet, given each row's cells as XML. Equal sheets give equal bytes."""
+    titles = "".join(f'<c t="inlineStr"><is><t>{escape(title)}</t></is></c>' for title in header)
+    body = "".join(f'<row r="{number}">{cells}</row>' for number, cells in enumerate((titles, *rows), 1))
+    tab = f'<sheet name={quoteattr(name)} sheetId="1" r:id="rId1"/>'
+    parts = {
+        "[Content_Types].xml": _CONTENT_TYPES,
+        "_rels/.rels": _link("officeDocument", "xl/workbook.xml"),
+        "xl/workbook.xml": f'<workbook xmlns="{_SPREADSHEET}" xmlns:r="{_LINKS}"><sheets>{tab}</sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": _link("worksheet", "worksheets/sheet1.xml"),
+        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{_SPREADSHEET}"><sheetData>{body}</sheetData></worksheet>',
+    }
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        for member, text in parts.items():
+            archive.writestr(zipfile.ZipInfo(member), text, zipfile.ZIP_DEFLATED)
+    return packed.getvalue()

@@ -1,8 +1,6 @@
 """What all streaming jobs share: a source for the feed, state, and an exactly-once sink."""
 
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,22 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowmend import school
 from rowmend.functions.columns import quoted
+from rowmend.session import STATE_ON_DISK, with_defaults
 from rowmend.sources.bundle import Bundle, Draft
-
-# Nothing is ever too late, so state is never dropped. It has to live on disk, not in the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_starting = threading.Lock()
+from rowmend.sources.files import WATCH_OPTIONS
 
 
 def stream_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """Submissions from the Parquet files that appear anywhere under ``inbox``."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(school.FEED_SCHEMA).options(recursiveFileLookup=True, **limit).parquet(inbox)
+    reader = with_defaults(spark, STATE_ON_DISK).readStream.schema(school.FEED_SCHEMA)
+    return reader.options(**WATCH_OPTIONS, **limit).parquet(inbox)
 
 
 def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -39,20 +31,6 @@ def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return seen.where("_is_new").drop("_is_new")
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the settings when it starts. Those that the session has chosen are respected."""
-    with _starting:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, _STATE_SETTINGS[name])
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
-
-
 def start(
     stream: DataFrame, output: str, save_batch: Callable[[DataFrame, Draft], None], mode: str, every: str | None
 ) -> StreamingQuery:
@@ -75,5 +53,4 @@ def start(
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/_checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
-        return writer.foreachBatch(publish).start()
+    return writer.foreachBatch(publish).start()

@@ -10,7 +10,7 @@ from rowmend import school
 from rowmend.functions.columns import local_table
 from rowmend.scaling.lookup import Lookup, with_keys_in
 from rowmend.scaling.parallel import side_by_side
-from rowmend.scaling.scratch import stage
+from rowmend.scaling.scratch import checkpoint
 from rowmend.sources.bundle import Bundle, Draft
 from rowmend.sources.uploads import empty_uploads, stream_uploads
 from rowmend.sources.workbooks import check_headers, rejection_reason, typed_rows, unpack_workbooks
@@ -37,7 +37,7 @@ def _load_batch(folder: str, batch: DataFrame, draft: Draft) -> None:
     if ledger is not None:
         empty = empty.join(ledger.where("outcome = 'rejected'"), "file", "left_anti")
     arrived = batch.unionByName(empty).withColumn("digest", F.sha2("content", 256))
-    pages = stage(check_headers(unpack_workbooks(arrived), school.RECORD_COLUMNS))
+    pages = checkpoint(check_headers(unpack_workbooks(arrived), school.RECORD_COLUMNS))
 
     about = ["workbook_id", "school_id", "file", "digest", rejection_reason().alias("reason")]
     files = draft.append("uploads", _with_outcome(pages.where("page = 0").select(*about), ledger))

@@ -28,7 +28,8 @@ def _plain(value):
 
 def _order(row: tuple) -> tuple:
     """Exact values first, so that rounding noise in doubles doesn't change the order."""
-    return [repr(v) for v in row if not isinstance(v, float)], [repr(round(v, 6) + 0) if isinstance(v, float) else "" for v in row]
+    exact = [repr(value) for value in row if not isinstance(value, float)]
+    return exact, [repr(round(value, 6) + 0) if isinstance(value, float) else "" for value in row]
 
 
 def _close(left, right) -> bool:

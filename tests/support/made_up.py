@@ -11,9 +11,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 CITIES = (
-    *("Arvale", "arvale ", "　ARVALE\n", "Arvale​", "Arval", "Old Arvale", "Older Arvale", "ARV"),
-    *("o'mell-on-sea", "O'Mell-on-Sea\xa0", "3rd ward", "Zéphor", "Zéphor", "ЗЕФОР", "зефо", "जेफर"),
-    *("Ping", "Pong", "", " ", "?", "a", "\U0001f642", "￭", None),
+    *("Arvale", "arvale ", "\u3000ARVALE\n", "Arvale\u200b", "Arval", "Old Arvale", "Older Arvale", "ARV"),
+    *("o'mell-on-sea", "O'Mell-on-Sea\xa0", "3rd ward", "Zéphor", "Ze\u0301phor", "ЗЕФОР", "зефо", "ज\u0947फर"),
+    *("Ping", "Pong", "", " ", "?", "a", "\U0001f642", "\uffed", None),
 )
 ALIASES = {
     "arvale": "Arvale",
@@ -24,7 +24,7 @@ ALIASES = {
     "зефор": "Zéphor",
     "ab": "Abbey",
 }
-NOTES = ("ok", "OK", "Ok ", "", "\t ", "Long note. " * 40 + "A", "Long note. " * 40 + "B", "two\nlines", None)
+NOTES = ("ok", "OK", "Ok ", "", "\t\u2003", "Long note. " * 40 + "A", "Long note. " * 40 + "B", "two\nlines", None)
 RULES = (
     ("marks_math", 10.5, 90.0),
     ("marks_science", None, 100.0),
@@ -52,10 +52,12 @@ def _figure(dice: random.Random):
 
 def _records(dice: random.Random, count: int, ids: list) -> list[tuple]:
     """A third are copies of one row, and nearly a third share one id."""
-    fresh = [
-        (dice.choice([dice.choice(ids), 2**62 + 1]), *(_figure(dice) for _ in range(3)), dice.choice(CITIES), dice.choice(NOTES))
-        for _ in range(count // 2)
-    ]
+
+    def record() -> tuple:
+        student = dice.choice([dice.choice(ids), 2**62 + 1])
+        return student, _figure(dice), _figure(dice), _figure(dice), dice.choice(CITIES), dice.choice(NOTES)
+
+    fresh = [record() for _ in range(count // 2)]
     respelled = [(*row[:4], dice.choice(CITIES[:3]), row[5]) for row in dice.choices(fresh[:25], k=count // 6)]
     rows = fresh + respelled + [(7, None, 50.0, math.nan, "arvale ", "ok")] * (count // 3)
     return dice.sample(rows, len(rows))
@@ -71,17 +73,27 @@ def _submissions(dice: random.Random, records: list[tuple]) -> list[tuple]:
 
 
 def _results(dice: random.Random, count: int) -> list[tuple]:
+    def maybe(*values):
+        return dice.choice([None, *values])
+
     def content() -> tuple:
-        school = dice.choice([1, 1, 2, 3, 4, None])
+        school = maybe(1, 1, 2, 3, 4)
         return (
-            *(dice.choice([None, 1, 2, 2**40]), school, dice.choice([None, START.date()]), dice.choice([None, 1, 7, 99])),
-            None if school == 3 else dice.choice(["arts", "Arts ", "ARTS", "science", "", None]),
+            maybe(1, 2, 2**40),
+            school,
+            maybe(START.date()),
+            maybe(1, 7, 99),
+            None if school == 3 else maybe("arts", "Arts ", "ARTS", "science", ""),
             *(_figure(dice) for _ in range(4)),
-            *(None, dice.choice([None, 100]), None if school == 4 else _figure(dice), dice.choice([None, 0, 1, 2, 60])),
-            *(dice.choice([None, Decimal("0.00"), Decimal("-12.35"), Decimal("0.25")]), dice.choice([None, True, False])),
-            dice.choice([None, [], [None], [1, None], [None, 1], [1]]),
-            dice.choice([None, (None, None), ("bus", None), (None, 5), ("bus", 5)]),
-            dice.choice([None, START, START + timedelta(microseconds=1)]),
+            None,
+            maybe(100),
+            None if school == 4 else _figure(dice),
+            maybe(0, 1, 2, 60),
+            maybe(Decimal("0.00"), Decimal("-12.35"), Decimal("0.25")),
+            maybe(True, False),
+            maybe([], [None], [1, None], [None, 1], [1]),
+            maybe((None, None), ("bus", None), (None, 5), ("bus", 5)),
+            maybe(START, START + timedelta(microseconds=1)),
         )
 
     fresh = [content() for _ in range(count // 2)]
@@ -105,7 +117,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
 def hollow_tables() -> dict[str, list[tuple]]:
     """A few rows with whole columns missing, no vocabulary and no rules."""
     students = [(1, 50.5, None, None, None, None), (2, None, 20.0, math.nan, None, None), (3, *[None] * 5)]
-    feed = [(1, 1, None, START, None, None, None, 70.0, " x", None), (2, 1, None, START, None, None, 3.0, None, None, None)]
+    feed = [
+        (1, 1, None, START, None, None, None, 70.0, " x", None),
+        (2, 1, None, START, None, None, 3.0, None, None, None),
+    ]
     results = [(1, *[None] * 18), (2, *[None] * 5, 1.0, 2.0, 3.0, *[None] * 10)]
     return {"students": students, "student_feed": feed, "term_results": results}
 

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -35,7 +36,7 @@ def test_distinct_values(spark, tables):
 def test_quartiles(spark, tables):
     folder, sql = tables
     rows = estimates.approx_quartiles(spark, folder).collect()
-    assert {row[:2] for row in rows} == {(name, q) for name in shared_sql.NUMERIC_COLUMNS["term_results"] for q in (1, 2, 3)}
+    assert_rows([row[:2] for row in rows], product(shared_sql.NUMERIC_COLUMNS["term_results"], (1, 2, 3)))
     for name, quartile, count, estimate in rows:
         values = _present(sql, name)
         assert count == len(values) and (estimate is None) == (count == 0)
@@ -70,7 +71,8 @@ def test_uniqueness_per_period(spark, tables):
     folder, sql = tables
     exact = sql(f"""
         SELECT period, count(*), count(DISTINCT student_id), count(DISTINCT ({shared_sql.RECORD_LIST}))
-        FROM (SELECT *, unnest([batch_day::VARCHAR, strftime(batch_day, '%Y-%m'), 'all']) AS period FROM {shared_sql.DAYS})
+        FROM (SELECT *, unnest([batch_day::VARCHAR, strftime(batch_day, '%Y-%m'), 'all']) AS period
+              FROM {shared_sql.DAYS})
         GROUP BY 1 ORDER BY 1""")
     for found, wanted in zip(sorted(estimates.approx_period_uniqueness(spark, folder).collect()), exact, strict=True):
         assert found[:2] == wanted[:2]
@@ -89,5 +91,6 @@ def test_the_sampled_scores(spark, tables):
         if not total:
             assert (complete, valid) == (None, 100)
             continue
-        for estimate, share, cells in ((complete, present / total, sampled), (valid, allowed / present, sampled * complete / 100)):
+        checked = sampled * complete / 100
+        for estimate, share, cells in ((complete, present / total, sampled), (valid, allowed / present, checked)):
             assert abs(estimate / 100 - share) <= 6 / cells + 6 * math.sqrt(share * (1 - share) / cells)

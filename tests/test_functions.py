@@ -1,4 +1,3 @@
-import math
 import sys
 from datetime import datetime
 
@@ -46,11 +45,11 @@ def test_sample_kurtosis_keeps_its_precision_far_from_zero(table):
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text("aZéÉßǆяЖ3ज'-.( \t\n\x1f\x85\xa0​́　\U0001f642", max_size=9), min_size=50))
+@given(st.lists(st.text("aZéÉßǆяЖ3ज'-.( \t\n\x1f\x85\xa0\u200b\u0301\u3000\U0001f642", max_size=9), min_size=50))
 def test_label_tidying_follows_python(table, texts):
     texts += [city for city in CITIES if city is not None]
     tidied = table(zip(texts), "x string").select(text.normalise("x"), text.spelling("x"), text.is_blank("x"))
-    assert [tuple(row) for row in tidied.collect()] == [(t.strip().title(), t.strip().lower(), not t.strip()) for t in texts]
+    assert tidied.collect() == [(bare.title(), bare.lower(), not bare) for bare in map(str.strip, texts)]
 
 
 def test_the_white_space_list_is_complete():

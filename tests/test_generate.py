@@ -22,7 +22,8 @@ def test_a_generated_register_has_the_planted_defects_and_even_draws(spark, medi
     with duckdb_over(medium) as connection:
         size = connection.sql("SELECT count(*) FROM students").fetchall()[0][0]
         top = "SELECT {0} FROM students WHERE {0} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT {1}"
-        cities, notes = ([v for (v,) in connection.sql(top.format(*pool)).fetchall()] for pool in (("city", 8), ("teacher_notes", 15)))
+        cities = [city for (city,) in connection.sql(top.format("city", 8)).fetchall()]
+        notes = [note for (note,) in connection.sql(top.format("teacher_notes", 15)).fetchall()]
     assert Counter(row.student_id for row in rows) == {i: 2 if i % 40 in (8, 24) else 1 for i in range(1, size + 1)}
     students = set(rows)
     assert len(students) == size
@@ -54,15 +55,16 @@ def test_generating_from_nothing(spark, hollow, empty):
 
 
 def test_exactly_the_asked_cells_are_blanked(spark, awkward, tiny_limits):
+    names = ["submission_id", *shared_sql.MEASURES]
     rows = sorted(defects.inject_nulls(spark, str(awkward)).collect())
     with duckdb_over(awkward) as connection:
-        given = connection.sql(f"SELECT submission_id, {', '.join(shared_sql.MEASURES)} FROM {shared_sql.FEED} ORDER BY 1").fetchall()
+        given = connection.sql(f"SELECT {', '.join(names)} FROM {shared_sql.FEED} ORDER BY 1").fetchall()
     share = 3 * len(given) // 40
-    assert Counter(row.blanked for row in rows) == {"marks_math": share, "attendance_pct": share, None: len(given) - 2 * share}
+    assert Counter(row.blanked for row in rows if row.blanked) == {"marks_math": share, "attendance_pct": share}
     for row, before in zip(rows, given, strict=True):
-        assert list(row[:4]) == [None if name == row.blanked else value for name, value in zip(row.asDict(), before)]
-    reordered = inputs.feed(spark, str(awkward)).select(*rows[0].asDict().keys() - {"blanked"}).repartition(5, "marks_math")
-    assert_rows(inject_nulls(reordered, "submission_id", generate.GAP_SHARES, 42).select(*rows[0].asDict()), rows)
+        assert list(row[:4]) == [None if name == row.blanked else value for name, value in zip(names, before)]
+    reordered = inputs.feed(spark, str(awkward)).select(names).repartition(5, "marks_math")
+    assert_rows(inject_nulls(reordered, "submission_id", generate.GAP_SHARES, 42), rows)
 
 
 def test_more_than_all_rows_cannot_be_blanked(table):

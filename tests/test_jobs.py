@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowmend import school
 from rowmend.plans import incremental, publish, register, stages
-from rowmend.queries import duplicates_sql, inputs, scoring_sql
+from rowmend.queries import duplicates_sql, inputs, scoring_sql, shared_sql
 from rowmend.sources.bundle import Bundle
 from tests.support.compare import assert_rows, duckdb_over
 from tests.support.limits import failing_to_publish
@@ -50,7 +50,8 @@ def test_a_resumed_run_redoes_only_the_stage_that_died(spark, students, vocabula
     assert_rows(resumed["audit"].read("raw_data"), students)
 
     stages.run_stages(spark, students.limit(3), vocabulary, tmp_path, stop_after="profile", resume=False)
-    assert stages.run_stages(spark, None, vocabulary, tmp_path, stop_after="audit")["audit"].read("raw_data").count() == 3
+    outdated = stages.run_stages(spark, None, vocabulary, tmp_path, stop_after="audit")["audit"]
+    assert outdated.read("raw_data").count() == 3
 
 
 def test_merges_give_one_result_in_any_order_and_however_often(spark, students, feed, sql, tmp_path):
@@ -61,8 +62,9 @@ def test_merges_give_one_result_in_any_order_and_however_often(spark, students,
     assert_rows(Bundle(spark, tmp_path).read("register"), started)
     for part in (2, 0, 1, 2):
         saved = register.merge_submissions(batches[part], tmp_path)
-    assert_rows(saved.read("register").select(*school.RECORD_COLUMNS, "outcome"), sql(duplicates_sql.MERGE_FEED_INTO_STUDENTS))
-    assert_rows(saved.read("quarantine").select("submission_id"), feed.where("student_id IS NULL").select("submission_id"))
+    merged = saved.read("register").select(*school.RECORD_COLUMNS, "outcome")
+    assert_rows(merged, sql(duplicates_sql.MERGE_FEED_INTO_STUDENTS))
+    assert_rows(saved.read("quarantine"), sql(f"FROM {shared_sql.FEED} WHERE student_id IS NULL"))
 
 
 def test_appending_the_same_records_again_adds_nothing(spark, students, feed, vocabulary, tmp_path):
@@ -74,7 +76,8 @@ def test_appending_the_same_records_again_adds_nothing(spark, students, feed, vo
 
 def test_the_score_history_survives_repeats_and_stops(feed, sql, tmp_path):
     def score(condition: str) -> Bundle:
-        return incremental.score_new_days(school.with_batch_day(feed).where(condition), school.CHECKS, "batch_day", tmp_path)
+        days = school.with_batch_day(feed).where(condition)
+        return incremental.score_new_days(days, school.CHECKS, "batch_day", tmp_path)
 
     first = score("batch_day <= '2025-01-30'")
     assert score("batch_day = '2025-01-30'").version == first.version

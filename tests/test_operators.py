@@ -1,6 +1,7 @@
 """Edge cases of single operators, on tables other than the school's."""
 
 import math
+from datetime import datetime
 
 import pytest
 
@@ -14,7 +15,12 @@ XY = knn.Neighbourhood(["x", "y"], ["y"], tie_break="id")
 
 @pytest.mark.parametrize(
     ("lo", "hi", "text"),
-    [(0, 100, "0 <= value <= 100"), (0.5, None, "0.5 <= value"), (None, 1e21, f"value <= {10**21}"), (-0.0, 1e-7, "0 <= value <= 0.0000001")],
+    [
+        (0, 100, "0 <= value <= 100"),
+        (0.5, None, "0.5 <= value"),
+        (None, 1e21, f"value <= {10**21}"),
+        (-0.0, 1e-7, "0 <= value <= 0.0000001"),
+    ],
 )
 def test_rules_read_as_plain_decimals(lo, hi, text):
     assert str(RangeRule("x", lo, hi)) == text
@@ -36,6 +42,12 @@ def test_a_whole_number_column_gets_an_interpolated_median(table):
     assert_rows(impute.impute_median(table(zip([1, 2, 3, 4, None]), "x int"), ["x"]), zip([1.0, 2.0, 3.0, 4.0, 2.5]))
 
 
+def test_times_and_structs_can_be_filled_with_their_mode(table):
+    usual = (datetime(2025, 9, 28, 2, 30), ("bus", None))
+    df = table([usual, (None, None)], "at timestamp_ntz, way struct<means: string, minutes: int>")
+    assert_rows(impute.impute_mode(df, df.columns), [usual] * 2)
+
+
 def test_a_tied_mode_is_the_smallest_value(table):
     assert_rows(impute.modes(table(zip([*"baccab", None, None, None]), "x string"), ["x"]), [("a",)])
 
@@ -57,7 +69,11 @@ def test_neighbour_fills(table, receiver, donors, fill):
 
 def test_profiling_and_scoring_take_any_column_names_and_types(table):
     schema = "`a.b` float, `value` map<string, int>, `count` binary, `x ``y` string, column_name array<double>"
-    rows = [(1, {"a": 1, "b": 2}, b"\0", "x", [math.nan]), (1, {"b": 2, "a": 1}, b"\0", "x", [math.nan]), (math.nan, {}, b"", "X", None)]
+    rows = [
+        (1, {"a": 1, "b": 2}, b"\0", "x", [math.nan]),
+        (1, {"b": 2, "a": 1}, b"\0", "x", [math.nan]),
+        (math.nan, {}, b"", "X", None),
+    ]
     df = table(rows, schema)
     counts = [("a.b", 1, 1), ("value", 0, 2), ("count", 0, 2), ("x `y", 0, 2), ("column_name", 1, 1)]
     assert_rows(profile.profile(df).select("column_name", "missing_count", "unique_values"), counts)

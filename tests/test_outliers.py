@@ -37,8 +37,8 @@ def _assert_density_roles(rows) -> None:
             cluster[reached] = number
             reached = near[reached].any(axis=0)
     lowest = [min(cluster[near[i] & core].tolist(), default=None) for i in range(len(rows))]
-    expected = [("core" if is_core else "border" if number else "noise", number) for is_core, number in zip(core, lowest)]
-    assert [row[4:] for row in rows] == expected
+    roles = ["core" if is_core else "border" if number else "noise" for is_core, number in zip(core, lowest)]
+    assert [row[4:] for row in rows] == list(zip(roles, lowest))
 
 
 def test_density_roles_in_the_register(spark, small):
@@ -97,7 +97,10 @@ def test_segments_of_the_register(spark, small):
         pytest.param([(0.1, 2, 3)] * 3 + [(0.7, 2, 3)] * 7, id="two positions"),
         pytest.param([(0, 0, 0), (0.001, 0, 0), (100, 0, 0)], id="three positions in two cells"),
         pytest.param([*np.random.default_rng(5).normal(50, 0.1, (400, 3)), (0, 0, 0), (99, 0, 99)], id="two strays"),
-        pytest.param([*np.random.default_rng(6).normal(20, (0.2, 0.01, 0.01), (200, 3)), *[(90, 90, 90)] * 200, (90, 90, 91)], id="two tight crowds"),
+        pytest.param(
+            [*np.random.default_rng(6).normal(20, (0.2, 0.01, 0.01), (200, 3)), *[(90, 90, 90)] * 200, (90, 90, 91)],
+            id="two tight crowds",
+        ),
     ],
 )
 def test_segments_of_degenerate_tables(points_table, points):

@@ -15,7 +15,16 @@ def _nodes(plan: str, name: str) -> int:
 
 
 @pytest.mark.parametrize(
-    "query", [ranges.range_flags, ranges.cap_to_rules, defects.inject_nulls, defects.inject_duplicates, labels.canonicalize_cities, filling.impute_median, filling.impute_knn]
+    "query",
+    [
+        ranges.range_flags,
+        ranges.cap_to_rules,
+        defects.inject_nulls,
+        defects.inject_duplicates,
+        labels.canonicalize_cities,
+        filling.impute_median,
+        filling.impute_knn,
+    ],
 )
 def test_row_wise_results_are_one_scan_without_a_shuffle_or_python(spark, small, query):
     plan = physical_plan(query(spark, str(small)))
@@ -24,7 +33,14 @@ def test_row_wise_results_are_one_scan_without_a_shuffle_or_python(spark, small,
 
 
 @pytest.mark.parametrize(
-    "query", [scoring.scorecard_by_city, defects.defect_summary, duplicates.uniqueness_summary, duplicates.dedup_audit, profiling.schema_info]
+    "query",
+    [
+        scoring.scorecard_by_city,
+        defects.defect_summary,
+        duplicates.uniqueness_summary,
+        duplicates.dedup_audit,
+        profiling.schema_info,
+    ],
 )
 def test_summaries_scan_once_and_never_multiply_or_window_the_rows(spark, small, query):
     plan = physical_plan(query(spark, str(small)))
@@ -32,7 +48,15 @@ def test_summaries_scan_once_and_never_multiply_or_window_the_rows(spark, small,
     assert not re.search("Expand|Window|Cartesian|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("query", [ranges.range_flags, labels.canonicalize_cities, estimates.sampled_quality_estimate, repair.imputation_audit])
+@pytest.mark.parametrize(
+    "query",
+    [
+        ranges.range_flags,
+        labels.canonicalize_cities,
+        estimates.sampled_quality_estimate,
+        repair.imputation_audit,
+    ],
+)
 def test_free_text_is_not_read_unless_it_is_needed(spark, small, query):
     assert not re.search("ReadSchema.*teacher_notes", physical_plan(query(spark, str(small))))
 

@@ -1,9 +1,9 @@
 """Every query that SQL can state returns what its DuckDB statement returns, on four sets of tables."""
 
-import importlib
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
@@ -12,32 +12,27 @@ from tests.support.compare import assert_rows, duckdb_over
 from tests.support.limits import tiny_limits
 
 
-def _queries_with_sql() -> dict[str, tuple]:
-    modules = {found.name: importlib.import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__)}
-    return {
-        name: (query, getattr(modules[f"{topic}_sql"], name.upper()))
-        for topic, module in modules.items()
-        if f"{topic}_sql" in modules
-        for name, query in vars(module).items()
-        if getattr(query, "__module__", None) == module.__name__ and hasattr(modules[f"{topic}_sql"], name.upper())
-    }
+def _statement_of(query) -> str | None:
+    module = f"{query.__module__}_sql"
+    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
 
 
-CASES = _queries_with_sql()
+CASES = {name: (query, _statement_of(query)) for name, query in queries.catalogue().items() if _statement_of(query)}
 
 
 @pytest.fixture(scope="module", params=["medium", "awkward", "hollow", "empty"])
 def outcomes(request, spark):
     """The results of the selected queries, computed several at a time, and a connection to the same tables."""
     folder = request.getfixturevalue(request.param)
-    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_query_matches_sql"]
+    cases = [item.callspec.params for item in request.session.items if item.originalname == "test_query_matches_sql"]
+    selected = [case["name"] for case in cases if case["outcomes"] == request.param]
 
     def run(name: str) -> tuple[list[str], list]:
         result = CASES[name][0](spark, str(folder))
         return result.columns, result.collect()
 
     with tiny_limits() if request.param == "awkward" else nullcontext(), ThreadPoolExecutor(6) as pool:
-        results = {case["name"]: pool.submit(run, case["name"]) for case in selected if case["outcomes"] == request.param}
+        results = {name: pool.submit(run, name) for name in selected}
     with duckdb_over(folder) as connection:
         yield results, connection
 

@@ -58,6 +58,12 @@ def test_a_large_lookup_spreads_the_copies_of_a_heavy_key(spark, table, tiny_lim
     assert len({row.task for row in found if row.k is None}) > 2
 
 
+def test_a_large_lookup_with_several_rows_per_heavy_key_repeats_none(table, tiny_limits):
+    values = table([(k, 100, v) for k in range(50) for v in "ab"], "k int, weight int, v string")
+    found = Lookup(values, ["k"], rows_per_key="weight").attach(table([(1,)] * 100, "k int"))
+    assert_rows(found.groupBy("v").count(), [("a", 100), ("b", 100)])
+
+
 def test_row_numbers_and_running_totals_continue_across_ranges(table, unmerged_partitions):
     rows = [(group, order, order % 7) for group, size in (("a", 300), (None, 20), ("b", 1)) for order in range(size)]
     df, sizes = table(rows[::-1], "g string, o int, w int"), Counter(group for group, *_ in rows)
@@ -69,8 +75,8 @@ def test_row_numbers_and_running_totals_continue_across_ranges(table, unmerged_p
 
 def test_a_row_repeated_very_often_is_written_by_several_tasks(table):
     repeated = repeat_rows(table([("a", 20_001), ("b", 2), ("c", 0)], "x string, n long"), F.col("n"))
-    counts = repeated.withColumn("task", F.spark_partition_id()).groupBy("x").agg(F.count("*"), F.count_distinct("task"))
-    assert_rows(counts, [("a", 20_001, 4), ("b", 2, 1)])
+    per_row = repeated.withColumn("task", F.spark_partition_id()).groupBy("x")
+    assert_rows(per_row.agg(F.count("*"), F.count_distinct("task")), [("a", 20_001, 4), ("b", 2, 1)])
 
 
 def test_quantiles_are_exact_on_hostile_distributions(table, tiny_limits):
@@ -85,7 +91,7 @@ def test_quantiles_are_exact_on_hostile_distributions(table, tiny_limits):
         None: np.array([5.0]),
     }
     cells = table([("gaps", None), *((g, v) for g, values in groups.items() for v in values)], "g string, value double")
-    found = exact_quantiles(cells, ["g"], {"q1": 0.25, "q2": 0.5, "q3": 0.75}).select("g", "value_count", "q1", "q2", "q3")
+    found = exact_quantiles(cells, ["g"], {"q1": 0.25, "q2": 0.5, "q3": 0.75}).drop("min_value", "max_value")
     expected = [(g, len(values), *np.quantile(values, [0.25, 0.5, 0.75]).tolist()) for g, values in groups.items()]
     assert_rows(found, [("gaps", 0, None, None, None), *expected])
 
@@ -131,12 +137,11 @@ def test_the_nearest_neighbour_join_is_exact_across_blocks(table, tiny_limits, c
     points = {0: np.r_[dice.normal(size=(1500, 2)), line, np.full((crowd, 2), 0.5)], 1: dice.normal(size=(3, 2))}
     far, huddle = dice.normal(size=(30, 2)) * 1000, dice.normal(0.5, 0.01, (400, 2))
     queries = {0: np.r_[dice.normal(size=(150, 2)), far, huddle], 1: dice.normal(size=(300, 2)), 2: huddle}
-    sides = [
-        table([(s, *xy, i) for s, rows in side.items() for i, xy in enumerate(rows)], f"space int, x double, y double, {name} int")
-        for side, name in ((queries, "query"), (points, "point"))
-    ]
+    asking, offered = ([(s, *xy, i) for s in side for i, xy in enumerate(side[s])] for side in (queries, points))
+    asking = table(asking, "space int, x double, y double, query int").selectExpr("*", "space AS s")
+    offered = table(offered, "space int, x double, y double, point int")
     found = defaultdict(list)
-    for row in nearest_candidates(sides[0].selectExpr("*", "space AS s"), sides[1], ["x", "y"], ["point"], 5, 9000).collect():
+    for row in nearest_candidates(asking, offered, ["x", "y"], ["point"], 5, 9000).collect():
         found[row.s, row.query].append((row.squared_distance, row.point))
     expected = {
         (space, i): np.argsort(((points[space] - query) ** 2).sum(axis=1), kind="stable")[:5].tolist()

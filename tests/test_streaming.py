@@ -6,6 +6,7 @@ import pytest
 
 from rowmend import school
 from rowmend.queries import inputs, streams_sql
+from rowmend.session import with_defaults
 from rowmend.sources.bundle import Bundle
 from rowmend.sources.files import Folder
 from rowmend.streaming import monitors, records
@@ -15,7 +16,10 @@ from tests.support.limits import failing_to_publish
 
 JOBS = {
     "records": (records.deduplicate_records, streams_sql.STREAM_DEDUPLICATE),
-    "students": (lambda feed, _, output: records.track_latest_valid_values(feed, output), streams_sql.STREAM_LATEST_VALID_VALUES),
+    "students": (
+        lambda feed, _, output: records.track_latest_valid_values(feed, output),
+        streams_sql.STREAM_LATEST_VALID_VALUES,
+    ),
     "scorecards": (
         lambda feed, _, output: monitors.monitor_scorecards(feed, school.CHECKS, ["school_id"], output),
         streams_sql.STREAM_SCHOOL_SCORECARDS,
@@ -50,7 +54,7 @@ def test_no_row_is_lost_or_repeated_across_failures(spark, awkward, tmp_path, mo
         assert_rows(Bundle(spark, output).read(saved_table), connection.sql(statement).fetchall())
 
 
-def test_a_running_job_publishes_each_batch_and_leaves_the_settings_alone(spark, awkward, tmp_path):
+def test_a_running_job_publishes_each_batch(spark, awkward, tmp_path):
     feed = stream_feed(spark, str(awkward / "student_feed.parquet"), files_per_batch=1)
     query = monitors.monitor_daily_quality(feed, str(tmp_path), every="100 milliseconds")
     try:
@@ -59,6 +63,14 @@ def test_a_running_job_publishes_each_batch_and_leaves_the_settings_alone(spark,
         query.stop()
     saved = Bundle(spark, tmp_path)
     assert saved.version == 3
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     with duckdb_over(awkward) as connection:
         assert_rows(saved.read("daily_quality"), connection.sql(streams_sql.STREAM_DAILY_QUALITY).fetchall())
+
+
+def test_a_jobs_defaults_yield_to_the_callers_settings_and_leave_them_alone(spark):
+    caller = spark.newSession()
+    caller.conf.set("spark.sql.shuffle.partitions", "3")
+    session = with_defaults(caller, {"spark.sql.shuffle.partitions": "9", "spark.sql.files.maxRecordsPerFile": "7"})
+    assert session.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert session.conf.get("spark.sql.files.maxRecordsPerFile") == "7"
+    assert caller.conf.get("spark.sql.files.maxRecordsPerFile", None) is None

@@ -58,7 +58,8 @@ def test_validity_and_uniqueness(students):
 
 def test_the_neighbours_of_the_student_without_math(table):
     rows = table([(4, None, *row[2:]) if row[0] == 4 else row for row in CLEAN], school.RECORD_SCHEMA)
-    found = knn.list_neighbours(rows, school.REPAIR.neighbours).selectExpr("neighbour_rank", "donor_id", "distance * distance / 1.5")
+    listed = knn.list_neighbours(rows, school.REPAIR.neighbours)
+    found = listed.selectExpr("neighbour_rank", "donor_id", "distance * distance / 1.5")
     assert_rows(found, [(1, 2, 8.0), (2, 8, 18.0), (3, 1, 208.0), (4, 5, 324.0), (5, 3, 548.0)])
 
 
@@ -68,7 +69,8 @@ def test_the_repair_stage(students, vocabulary, tmp_path):
     before = {"Completeness": 95.0, "Validity": 92.5, "Uniqueness": 90.0, "Consistency": 62.5}
     assert_rows(saved.read("scores_before"), before.items())
     assert_rows(saved.read("scores_after"), [(name, 100.0) for name in before])
-    changes = [(name, score, 100.0, 100 - score, f"+{100 - score}") for name, score in (before | {"OVERALL": 85.0}).items()]
+    before["OVERALL"] = 85.0
+    changes = [(name, score, 100.0, 100 - score, f"+{100 - score}") for name, score in before.items()]
     assert_rows(saved.read("score_comparison"), changes)
 
 

@@ -19,8 +19,10 @@ LISTED = {
 
 
 def test_each_kind_of_evidence(spark, table):
-    typed = {"Marlow": 90, "Tarvis": 90, "Torvis": 1, "Sålmira-on-Sea": 60, "Marlaw": 40, "Unknown": 30, "?": 9, None: 5}
-    typed |= dict.fromkeys(["Mralow", "Tarviss", "Old Marlo", "salmira on sea​", "салмира-оn-сeа", "SAL", "Zzyzx"], 1)
+    typed = {"Marlow": 90, "Tarvis": 90, "Torvis": 1, "Sålmira-on-Sea": 60, "Marlaw": 40}
+    typed |= {"Unknown": 30, "?": 9, None: 5}
+    typed |= dict.fromkeys(["Mralow", "Tarviss", "Old Marlo", "SAL", "Zzyzx"], 1)
+    typed |= dict.fromkeys(["salmira on sea\u200b", "салмира-оn-сeа"], 1)
     records = list(enumerate(city for city, count in typed.items() for _ in range(count)))
     renamed = [(student, "Fort Keld") for student in range(100, 103)]
     moved_once = [(0, "Hamlet")]
@@ -31,7 +33,7 @@ def test_each_kind_of_evidence(spark, table):
         ("tarviss", "Tarvis", "typo"),
         ("fort keld", "Tarvis", "same_subject"),
         ("sålmira-on-sea", "Sålmira-on-Sea", "new_label"),
-        ("salmira on sea​", "Sålmira-on-Sea", "same_letters"),
+        ("salmira on sea\u200b", "Sålmira-on-Sea", "same_letters"),
         ("салмира-оn-сeа", "Sålmira-on-Sea", "same_letters"),
         ("sal", "Sålmira-on-Sea", "code"),
         ("marlaw", "Marlaw", "new_label"),
@@ -46,7 +48,7 @@ def test_entries_held_out_of_the_vocabulary_are_found_again(spark, data_dir):
     hidden = set(sorted(entries)[::4])
     records = inputs.students(spark, folder).unionByName(inputs.feed(spark, folder), allowMissingColumns=True)
     reduced = Vocabulary.of(spark, {spelling: label for spelling, label in entries.items() if spelling not in hidden})
-    proposed = {row.spelling: row.canonical for row in learn_vocabulary(records, "student_id", "city", reduced).collect()}
+    proposed = dict(learn_vocabulary(records, "student_id", "city", reduced).select("spelling", "canonical").collect())
 
     def final_name(label: str) -> str:
         for _ in range(5):

@@ -2,14 +2,16 @@
 
 import math
 from datetime import timedelta
+from itertools import groupby
 
 import pyarrow as pa
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rowmend import school
-from rowmend.plans import ingest
+from rowmend.plans import export, ingest
 from rowmend.queries import shared_sql, streams, workbooks
+from rowmend.sources import workbook_sink
 from tests.support import made_up
 from tests.support.compare import assert_rows, duckdb_over
 from tests.support.spreadsheets import ERROR, Stored, workbook
@@ -49,8 +51,8 @@ FILES = {
 }
 
 
-def _folder(files: dict[int, bytes | None], small, tmp_path_factory, **more_tables) -> str:
-    uploads = [(n, 2 if n == 11 else 1, "é 1.xlsx", made_up.START + timedelta(days=n), content) for n, content in files.items()]
+def _folder(files: dict[int, bytes | None], small, tmp_path_factory, **more_tables):
+    uploads = [(n, 2 if n == 11 else 1, "é 1.xlsx", made_up.START + timedelta(days=n), files[n]) for n in files]
     return made_up.write_tables({"workbooks": uploads, **more_tables}, small, tmp_path_factory.mktemp("uploads"))
 
 
@@ -161,6 +163,32 @@ def test_each_file_is_repaired_from_its_own_rows(spark, class_lists):
     assert_rows(workbooks.clean_each_workbook(spark, folder), expected)
 
 
-@pytest.mark.parametrize("query", ["workbook_ingest", "workbook_intake_report", "workbook_inferred_types", "clean_each_workbook"])
+def test_repaired_class_lists_come_back_from_their_exported_files(spark, class_lists, monkeypatch):
+    monkeypatch.setattr(workbook_sink, "ROWS_PER_FILE", 50)
+    clean = sorted(workbooks.clean_each_workbook(spark, class_lists[0]).collect(), key=lambda row: row[:2])
+
+    def as_read_back(row) -> tuple:
+        """A sheet has no separate whole numbers, and no cell for the empty text that a blank city becomes."""
+        math_mark = None if row.marks_math is None else float(row.marks_math)
+        return row.student_id, math_mark, row.marks_science, row.attendance_pct, row.city or None, row.teacher_notes
+
+    expected = [
+        (f"workbook{number}-{i // 50}.xlsx", i % 50 + 2, *as_read_back(row))
+        for number, rows in groupby(clean, key=lambda row: row.workbook_id)
+        for i, row in enumerate(rows)
+    ]
+    assert_rows(workbooks.export_clean_workbooks(spark, class_lists[0]), expected)
+
+
+def test_odd_text_and_numbers_survive_an_export(spark, table, tmp_path):
+    records = [(2**62 + 1, 1e-9, -1.5e22, None, " <b>&amp; ", "a\r\nb\t\U0001f642"), (2, None, 0.1, 3.0, None, "12")]
+    export.export_table(table(records, school.RECORD_SCHEMA), "raw_data", tmp_path / "files")
+    loaded = ingest.ingest_workbooks(spark, tmp_path / "files", tmp_path / "out").read("rows")
+    assert_rows(loaded.select(*HEADER), records)
+
+
+@pytest.mark.parametrize(
+    "query", ["workbook_ingest", "workbook_intake_report", "workbook_inferred_types", "export_clean_workbooks"]
+)
 def test_no_files_give_no_rows(spark, empty, query):
     assert getattr(workbooks, query)(spark, str(empty)).count() == 0
