@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 # Every Unicode white space character; the ideographic space U+3000 is the last of them.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-_CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+# ASCII letters come first, since they are the quickest to test.
+_CASED = r"[a-zA-Z\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
 
 def strip(text: Column | str) -> Column:
@@ -17,10 +18,12 @@ def strip(text: Column | str) -> Column:
 def title_case(text: Column | str) -> Column:
     """Capitalise each run of cased letters: ``new-york`` gives ``New-York``, ``3rd`` gives ``3Rd``.
 
-    ``initcap`` starts words at spaces only, so each run is given a space and loses it afterwards.
+    ``initcap`` starts words at spaces only. Where a run may start after anything else, each run
+    is given a space and loses it afterwards.
     """
     spaced = F.regexp_replace(text, f"{_CASED}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), f" (?={_CASED})", "")
+    by_runs = F.regexp_replace(F.initcap(spaced), f" (?={_CASED})", "")
+    return F.when(F.rlike(text, F.lit(f"[^a-zA-Z ]{_CASED}")), by_runs).otherwise(F.initcap(text))
 
 
 def normalise(text: Column | str) -> Column:

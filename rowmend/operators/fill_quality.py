@@ -11,7 +11,7 @@ from rowmend.operators.impute import Filler
 from rowmend.operators.knn import Neighbourhood, impute_knn
 from rowmend.operators.statistics import describe, summarise_columns
 from rowmend.scaling.lookup import Lookup
-from rowmend.scaling.nearest import nearest_candidates
+from rowmend.scaling.nearest import Nearest, PointIndex
 from rowmend.scaling.parallel import side_by_side
 from rowmend.scaling.quantiles import order_statistics
 from rowmend.scaling.scratch import checkpoint_and_measure
@@ -73,7 +73,8 @@ def _nearest_cases(cases: DataFrame, axes: Sequence[str], k: int, case_count: in
     positions = cases.select("space", *axes).distinct().withColumns(dict(zip(own, map(F.col, axes))))
     place = F.row_number().over(Window.partitionBy(*own).orderBy("squared_distance", "case_id"))
     listed = (
-        nearest_candidates(positions, cases, axes, ["case_id"], k, 2 * case_count)
+        PointIndex.build(cases, Nearest(axes, ["case_id"], k), case_count)
+        .candidates(positions)
         .withColumn("place", place)
         .where(f"place <= {k}")
         .groupBy(*own)

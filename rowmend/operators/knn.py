@@ -17,11 +17,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowmend.functions.columns import as_doubles, column, quoted, stack
+from rowmend.functions.columns import as_doubles, column, local_table, quoted, stack
 from rowmend.functions.numbers import count_true
 from rowmend.operators.impute import Filler, means
 from rowmend.scaling.lookup import Lookup
-from rowmend.scaling.nearest import first_per_position, nearest_candidates
+from rowmend.scaling.nearest import Nearest, PointIndex
 from rowmend.scaling.parallel import side_by_side
 
 MAX_FEATURES = 16
@@ -38,10 +38,6 @@ class _Search(NamedTuple):
     def number(self) -> int:
         return sum(bits << (i * MAX_FEATURES) for i, bits in enumerate(self))
 
-    @classmethod
-    def numbered(cls, number: int) -> "_Search":
-        return cls(*((number >> (i * MAX_FEATURES)) % (1 << MAX_FEATURES) for i in range(3)))
-
 
 @dataclass(frozen=True)
 class Neighbourhood:
@@ -82,6 +78,10 @@ class Neighbourhood:
     def gifts(self) -> list[str]:
         return [f"_gift{i}" for i in range(len(self.targets))]
 
+    @property
+    def nearest(self) -> Nearest:
+        return Nearest(self.axes, ["donor_id", *self.gifts], self.k)
+
     def searches(self, receiver: int, donor: int) -> list[_Search]:
         """The searches in which receivers of one pattern meet donors of another."""
         shared = receiver & donor
@@ -93,6 +93,7 @@ class Neighbourhood:
 
 
 def _pattern_counts(df: DataFrame, hood: Neighbourhood) -> dict[int, int]:
+    """The rows of each pattern. There are at most two to the power of the number of features."""
     return dict(df.groupBy(hood.pattern).count().collect())
 
 
@@ -121,16 +122,26 @@ def _in_searches(
 
 
 class Donors(NamedTuple):
-    """A table's donors laid out by search, with a bound on the number of ``points`` in each."""
+    """A table's donors, indexed by search, and their ``patterns``."""
 
-    points: DataFrame
-    sizes: Mapping[_Search, int]
+    index: PointIndex
+    patterns: Sequence[int]
 
     @classmethod
-    def load(cls, saved: DataFrame) -> "Donors":
-        """The donors in a saved :func:`donor_table`."""
-        sizes = saved.groupBy("space").count().collect()
-        return cls(saved, {_Search.numbered(number): size for number, size in sizes})
+    def of(cls, df: DataFrame, hood: Neighbourhood) -> "Donors":
+        """The donors for receivers of any pattern, for filling other rows later."""
+        rows = as_doubles(df, hood.features)
+        return _donors_among(rows, _pattern_counts(rows, hood), range(1 << len(hood.features)), hood, ())
+
+    def tables(self) -> dict[str, DataFrame]:
+        """What to save for :meth:`load`."""
+        patterns = local_table(self.index.points.sparkSession, zip(self.patterns), "pattern int")
+        return {"donors": self.index.points, "donor_layout": self.index.layout, "donor_patterns": patterns}
+
+    @classmethod
+    def load(cls, tables: Mapping[str, DataFrame], hood: Neighbourhood) -> "Donors":
+        index = PointIndex.load(tables["donors"], tables["donor_layout"], hood.nearest)
+        return cls(index, [pattern for (pattern,) in tables["donor_patterns"].collect()])
 
 
 def _donors_among(
@@ -145,31 +156,18 @@ def _donors_among(
         for name, gift in zip(hood.targets, hood.gifts)
     ]
     points = _in_searches(rows, searches, hood, by, [f"{quoted(hood.tie_break)} AS donor_id", *gifts])
-    return Donors(points, {search: counts[donor] for donor, found in searches.items() for search in found})
-
-
-def donor_table(df: DataFrame, hood: Neighbourhood) -> DataFrame:
-    """All of a table that can ever be anyone's neighbour, to be saved for filling other rows later."""
-    rows = as_doubles(df, hood.features)
-    donors = _donors_among(rows, _pattern_counts(rows, hood), range(1 << len(hood.features)), hood, ())
-    return first_per_position(donors.points, hood.axes, ["donor_id", *hood.gifts], hood.k)
+    point_count = sum(counts[donor] * len(found) for donor, found in searches.items())
+    return Donors(PointIndex.build(points, hood.nearest, point_count), sorted(counts))
 
 
 def _candidates(rows: DataFrame, hood: Neighbourhood, by: Sequence[str], donors: Donors | None) -> DataFrame:
     """Each distinct receiver with the best donors of each of its searches, and their ``nearness``."""
     counts = _pattern_counts(rows, hood)
-    points, sizes = donors or _donors_among(rows, counts, counts, hood, by)
-    offered = {search.offered for search in sizes}
-    asked = {receiver: [found for donor in offered for found in hood.searches(receiver, donor)] for receiver in counts}
-    used = sorted({search for found in asked.values() for search in found})
-    if donors:
-        points = points.where(F.col("space").isin([search.number for search in used]))
-
+    index, patterns = donors or _donors_among(rows, counts, counts, hood, by)
+    asked = {receiver: [found for donor in patterns for found in hood.searches(receiver, donor)] for receiver in counts}
     identity = [quoted(name) for name in (*by, *hood.features)]
     receivers = rows.where(hood.has_gap).select(*identity).distinct()
-    queries = _in_searches(receivers, asked, hood, by, [*identity, "_shared"])
-    row_bound = sum(counts[receiver] * len(found) for receiver, found in asked.items()) + sum(map(sizes.get, used))
-    found = nearest_candidates(queries, points, hood.axes, ["donor_id", *hood.gifts], hood.k, row_bound)
+    found = index.candidates(_in_searches(receivers, asked, hood, by, [*identity, "_shared"]))
     return found.withColumn("nearness", F.expr("squared_distance / bit_count(_shared)"))
 
 

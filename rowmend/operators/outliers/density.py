@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rowmend.functions.columns import number, quoted
 from rowmend.scaling.components import merge_labels
 from rowmend.scaling.lookup import Lookup, with_keys_in, without_keys_in
-from rowmend.scaling.nearest import nearest_candidates
+from rowmend.scaling.nearest import Nearest, PointIndex
 from rowmend.scaling.ordering import number_rows
 from rowmend.scaling.parallel import over_all_cores
 from rowmend.scaling.scratch import checkpoint, checkpoint_and_measure
@@ -53,8 +53,8 @@ class _Grid:
         near = (move for move in moves if sum(max(abs(step) - 1, 0) ** 2 for step in move) <= len(self.axes))
         return [shift for move in near if (shift := math.sumprod(move, self._strides)) > 0]
 
-    def within_radius(self, queries: DataFrame, points: DataFrame, k: int, row_bound: int) -> DataFrame:
-        found = nearest_candidates(queries, points, self.axes, self.axes, k, row_bound)
+    def within_radius(self, queries: DataFrame, points: DataFrame, k: int, point_bound: int) -> DataFrame:
+        found = PointIndex.build(points, Nearest(self.axes, self.axes, k), point_bound).candidates(queries)
         return found.where(F.col("squared_distance") <= self.squared_radius)
 
 
@@ -65,7 +65,7 @@ def _fringe(grid: _Grid, min_neighbours: int) -> DataFrame:
     doubtful = with_keys_in(points, thin_cells, ["_cell"]).select("space", *grid.axes, "position")
     everyone = points.selectExpr("space", *grid.axes, "position AS neighbour", "weight")
     return checkpoint(
-        grid.within_radius(doubtful, everyone, min_neighbours, 2 * grid.point_count)
+        grid.within_radius(doubtful, everyone, min_neighbours, grid.point_count)
         .groupBy("position")
         .agg(F.sum("weight").alias("rows"), F.collect_list("neighbour").alias("neighbours"))
         .where(f"rows < {min_neighbours}")
@@ -99,7 +99,7 @@ def _cell_pairs(grid: _Grid, cells: Lookup) -> DataFrame:
     )
     possible = cells.attach(nearby).where(f"shape IS NOT NULL AND {box_gap} <= {grid.squared_radius!r}D")
     sure = f"{central_gap} <= {grid.squared_radius!r}D AS sure"
-    return checkpoint(possible.selectExpr("a", "_cell AS b", sure, "own.points + shape.points AS points"))
+    return checkpoint(possible.selectExpr("a", "_cell AS b", sure, "shape.points"))
 
 
 def _components(grid: _Grid, core: DataFrame) -> DataFrame:

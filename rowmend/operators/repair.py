@@ -17,7 +17,7 @@ from rowmend.functions.keys import row_key
 from rowmend.functions.numbers import round_to_int
 from rowmend.operators.duplicates import drop_duplicates
 from rowmend.operators.impute import Filler, means, medians, modes
-from rowmend.operators.knn import Donors, Neighbourhood, donor_table, impute_knn
+from rowmend.operators.knn import Donors, Neighbourhood, impute_knn
 from rowmend.operators.labels import Vocabulary
 from rowmend.operators.rules import RangeRule
 from rowmend.operators.validity import cap
@@ -133,8 +133,9 @@ class Repair:
         if self.settings.by:
             raise ValueError("only an ungrouped repair can be applied to other rows")
         hood = self.settings.neighbours
-        return {f"{method}_values": filler.values for method, filler in self.fillers.items()} | {
-            "donors": donor_table(self._filled, hood),
+        return {
+            **Donors.of(self._filled, hood).tables(),
+            **{f"{method}_values": filler.values for method, filler in self.fillers.items()},
             "column_means": means(self._filled, hood.targets),
             "vocabulary": self.vocabulary.entries,
         }
@@ -151,7 +152,7 @@ class LearnedRepair:
         fill_values = [learned[name] for name in ("median_values", "mode_values") if name in learned]
         self._donors, self._vocabulary, self._column_means, *self._fillers = side_by_side(
             learned["donors"].sparkSession,
-            partial(Donors.load, learned["donors"]),
+            partial(Donors.load, learned, settings.neighbours),
             partial(Vocabulary, learned["vocabulary"]),
             *[partial(Filler, values) for values in (learned["column_means"], *fill_values)],
         )

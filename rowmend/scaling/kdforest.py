@@ -32,7 +32,7 @@ class KdForest:
 
     def __init__(self, positions: np.ndarray, trees: np.ndarray, leaf_size: int):
         ties = _tie_order(positions)
-        by_tie = np.argsort(ties)
+        by_tie = np.argsort(ties, kind="stable")
         axis_rank = np.empty(positions.shape, dtype=np.int64)
         for axis, values in enumerate(positions.T):
             axis_rank[by_tie[np.argsort(values[by_tie], kind="stable")], axis] = np.arange(len(positions))
@@ -46,7 +46,7 @@ class KdForest:
             members, first = order[slot], np.cumsum(size) - size
             low = np.minimum.reduceat(positions[members], first)
             high = np.maximum.reduceat(positions[members], first)
-            axis = np.argmax(np.subtract(high, low, out=np.zeros_like(low), where=high > low), axis=1)
+            axis = np.argmax(high - low, axis=1)
             order[slot] = members[np.argsort(node * len(positions) + axis_rank[members, axis[node]])]
             half, splits = size // 2, size > leaf_size
             pivot = order[start + half]

@@ -5,230 +5,175 @@
 2. Of points at one position only the first ``k`` can be anyone's neighbours. If the sample shows
    crowded positions, the rest are left out before the shuffle, so a position that holds a third of
    the table costs ``k`` rows.
-3. Each point goes to its block. Each query goes to every block within its *reach*, the distance
-   to its ``k``-th nearest sampled point. Sampled points are real ones, so no true neighbour can
-   lie beyond that reach. The sample affects the cost and never the result.
-4. Each block is searched in a task, and gives at most ``k`` candidates per query.
+3. Each query goes to every block within its *reach*, the distance to its ``k``-th nearest sampled
+   point. Sampled points are real ones, so no true neighbour can lie beyond that reach. The sample
+   affects the cost and never the result.
+4. The queries of each block are counted. A block without any is not shuffled, and one with too
+   many is searched by several tasks. A task gives at most ``k`` candidates per query.
 """
 
 import math
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowmend.functions.keys import by_chance
+from rowmend.scaling.blocks import BlockLayout, search_block
 from rowmend.scaling.kdforest import KdForest
+from rowmend.scaling.lookup import Lookup
+from rowmend.scaling.scratch import checkpoint_and_measure
 from rowmend.scaling.shipping import ship_with_tasks
 
-ship_with_tasks(__name__, KdForest.__module__)
+ship_with_tasks(BlockLayout.__module__, KdForest.__module__)
 
 MIN_BLOCK = 4_096
 MAX_BLOCK = 1_000_000
 MAX_SAMPLE = 2_000_000
 MAX_TASKS = 100_000
 SAMPLE_PER_NEIGHBOUR = 16
-QUERIES_AT_ONCE = 2_048
 
 
-def _positions(rows: pa.Table | pa.RecordBatch, axes: Sequence[str]) -> np.ndarray:
-    return np.column_stack([rows[axis].to_numpy() for axis in axes])
+@dataclass(frozen=True)
+class Nearest:
+    """What is looked for: the ``k`` points nearest on ``axes``, equally near ones going by ``order_by``.
 
+    Queries and points have a non-null ``space`` of one plain type, and meet only within it. Their
+    ``axes`` are non-null doubles.
+    """
 
-def _tree_of(rows: pa.Table | pa.RecordBatch, spaces: pa.Array) -> np.ndarray:
-    """Each row's place in ``spaces``, or -1."""
-    return pc.index_in(rows["space"], spaces).fill_null(-1).to_numpy()
-
-
-class _Sample(NamedTuple):
-    """About a share ``rate`` of the queries, and of the points that will be shuffled."""
-
-    queries: pa.Table
-    points: pa.Table
-    rate: float
-    is_crowded: bool
+    axes: Sequence[str]
+    order_by: Sequence[str]
+    k: int
 
 
-class _Blocks:
-    """Assigns points and queries to blocks, given a sample of each.
+def _split_up(df: DataFrame, rows: int) -> tuple[int, int]:
+    """The number of tasks for that many rows, and a block size that gives each task a few blocks."""
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, min(rows // MAX_BLOCK, MAX_TASKS))
+    return tasks, min(max(rows // (4 * tasks), MIN_BLOCK), MAX_BLOCK)
 
-    A space that hardly shows in the samples stays whole and shares one of ``shared_blocks`` with
-    others. The other spaces get a tree, whose leaves are blocks. A leaf that is expected to hold
-    too many points or queries for one task becomes a grid of blocks: its points are dealt out over
-    the rows, its queries over the columns, and each meets the other in one block.
-    """
 
-    def __init__(self, sample: _Sample, axes: Sequence[str], k: int, shared_blocks: int):
-        self.axes, self.k, self.shared_blocks = axes, k, shared_blocks
-        counts = pc.value_counts(pa.concat_tables([sample.queries, sample.points])["space"])
-        self.spaces = counts.field("values").filter(pc.greater(counts.field("counts"), SAMPLE_PER_NEIGHBOUR))
-        if not len(self.spaces):
-            return
-        leaf_size = SAMPLE_PER_NEIGHBOUR * k
-        self.forest = self._grow(sample.points, leaf_size)
-        visits = np.zeros(len(self.forest.size))
-        for batch in sample.queries.to_batches(QUERIES_AT_ONCE):
-            np.add.at(visits, self._leaves(batch, is_query=True)[1], 1)
-        per_task = sample.rate * MAX_BLOCK
-        self.grid_rows = np.ceil(self.forest.size / per_task).astype(np.int64)
-        self.grid_columns = np.ceil(visits / min(per_task, 4 * leaf_size)).astype(np.int64).clip(min=1)
-        blocks = self.grid_rows * self.grid_columns * (self.forest.left < 0)
-        self.first_block = shared_blocks + np.cumsum(blocks) - blocks
-
-    def _grow(self, points: pa.Table, leaf_size: int) -> KdForest:
-        points = points.filter(pc.is_in(points["space"], self.spaces))
-        trees = _tree_of(points, self.spaces)
-        # A space whose sample is all queries gets one point so far away that it bounds nobody's reach.
-        bare = np.setdiff1d(np.arange(len(self.spaces)), trees)
-        positions = np.concatenate([_positions(points, self.axes), np.full((len(bare), len(self.axes)), np.inf)])
-        forest = KdForest(positions, np.concatenate([trees, bare]), leaf_size)
-        forest.cover_all_space(len(self.spaces))
-        return forest
-
-    def _leaves(self, batch: pa.RecordBatch, is_query: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, leaf and reach for each leaf that a row of a space with a tree goes to."""
-        trees = _tree_of(batch, self.spaces)
-        rows = np.flatnonzero(trees >= 0)
-        positions, trees = _positions(batch, self.axes)[rows], trees[rows]
-        if not is_query:
-            return rows, self.forest.home(positions, trees), np.full(len(rows), np.inf)
-        reach = self.forest.reach(positions, trees, self.k)
-        query, leaf = self.forest.leaves_within(positions, trees, reach)
-        return rows[query], leaf, reach[query]
-
-    def assign(self, batch: pa.RecordBatch, is_query: bool) -> Iterator[pa.RecordBatch]:
-        """The rows, once per block that they go to, with ``_block`` and ``_reach`` in place of the hashes."""
-
-        def placed(rows: np.ndarray, block: np.ndarray, reach: np.ndarray) -> pa.RecordBatch:
-            taken = batch.drop_columns(["_space_hash", "_row_hash"]).take(rows)
-            return taken.append_column("_block", pa.array(block, pa.int32())).append_column("_reach", pa.array(reach))
-
-        whole = np.flatnonzero(_tree_of(batch, self.spaces) < 0)
-        yield placed(whole, batch["_space_hash"].to_numpy()[whole] % self.shared_blocks, np.full(len(whole), np.inf))
-        if len(whole) == len(batch):
-            return
-        rows, leaf, reach = self._leaves(batch, is_query)
-        height, width, hashes = self.grid_rows[leaf], self.grid_columns[leaf], batch["_row_hash"].to_numpy()[rows]
-        copies = height if is_query else width
-        for copy in range(copies.max(initial=0)):
-            cell = copy * width + hashes % width if is_query else hashes % height * width + copy
-            more = copy < copies
-            yield placed(rows[more], (self.first_block[leaf] + cell)[more], reach[more])
-
-
-def _assign(blocks: Broadcast, is_query: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    layout = pickle.loads(blocks.value)
-    for batch in batches:
-        yield from layout.assign(batch, is_query)
-
-
-def _in_tie_order(points: pa.Table, axes: Sequence[str], order_by: Sequence[str], k: int) -> pa.Table:
-    """The points sorted by ``order_by``, without those that come after ``k`` others at their position."""
-    points = points.sort_by([(name, "ascending") for name in order_by], null_placement="at_start")
-    places = np.column_stack([_tree_of(points, pc.unique(points["space"])), _positions(points, axes)])
-    together = np.lexsort(places.T)
-    needed = np.ones(len(points), dtype=bool)
-    needed[together[k:]] = (places[together[k:]] != places[together[:-k]]).any(axis=1)
-    return points.filter(needed)
-
-
-def _search_block(
-    queries: pa.Table, points: pa.Table, axes: Sequence[str], order_by: Sequence[str], k: int
-) -> tuple[pa.Table, pa.Table, np.ndarray]:
-    """Matching rows of queries and points, and the squared distances between them."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    points = points.filter(pc.is_in(points["space"], pc.unique(queries["space"])))
-    if len(points):
-        points = _in_tie_order(points, axes, order_by, k)
-        spaces = pc.unique(points["space"])
-        forest = KdForest(_positions(points, axes), _tree_of(points, spaces), max(16, 3 * k))
-        positions, trees, reach = _positions(queries, axes), _tree_of(queries, spaces), queries["_reach"].to_numpy()
-        asking = np.flatnonzero(trees >= 0)
-        for rows in np.array_split(asking, len(asking) // QUERIES_AT_ONCE + 1):
-            query, point, squared = forest.nearest(positions[rows], trees[rows], k, reach[rows])
-            found.append((rows[query], point, squared))
-    query, point, squared = map(np.concatenate, zip(*found))
-    return queries.take(query), points.take(point), squared
-
-
-def first_per_position(points: DataFrame, axes: Sequence[str], order_by: Sequence[str], k: int) -> DataFrame:
-    """The first ``k`` points at each position of each space. Spark applies the limit before the shuffle too."""
+def _first_per_position(points: DataFrame, wanted: Nearest) -> DataFrame:
+    """The first ``k`` points at each position. Spark applies this limit before the shuffle too."""
     # The hash in front lets the sort tell positions apart by their first eight bytes.
-    ranking = Window.partitionBy("_position_hash", "space", *axes).orderBy(*order_by)
-    hashed = points.withColumn("_position_hash", F.xxhash64("space", *axes))
-    return hashed.withColumn("_place", F.row_number().over(ranking)).where(f"_place <= {k}").select(points.columns)
+    place = F.row_number().over(Window.partitionBy("_position_hash", "space", *wanted.axes).orderBy(*wanted.order_by))
+    hashed = points.withColumn("_position_hash", F.xxhash64("space", *wanted.axes))
+    return hashed.withColumn("_place", place).where(f"_place <= {wanted.k}").select(points.columns)
 
 
-def _draw_sample(queries: DataFrame, points: DataFrame, axes: Sequence[str], k: int, rate: float) -> _Sample:
-    """Draw both a sample of rows and one of positions, in one pass.
+def _draw_sample(points: DataFrame, wanted: Nearest, rate: float) -> tuple[pa.Table, bool]:
+    """A sample of the points that will be shuffled, and whether positions are crowded.
 
-    If the first shows crowded positions, these will be cut down to ``k`` points. Every position
-    then weighs about the same, and the second sample is the one that stands for the points.
+    One pass draws both a sample of rows and one of positions. If the first shows crowding, every
+    position will be cut down to about the same weight, and the second is the one to go by.
     """
-    both = queries.selectExpr("space", *axes, "true AS is_query").union(points.selectExpr("space", *axes, "false"))
+    draws = {"as_position": by_chance(rate, 0, "blocks", "space", *wanted.axes), "as_row": F.rand(0) < rate}
     drawn = (
-        both.withColumns({"as_position": by_chance(rate, 0, "blocks", "space", *axes), "as_row": F.rand(0) < rate})
+        points.withColumns(draws)
         .where("as_position OR as_row")
-        .groupBy(*both.columns, "as_position")
+        .groupBy("space", *wanted.axes, "as_position")
         .agg(F.count_if("as_row").alias("hits"))
         .toArrow()
     )
-    is_query, as_position, hits = (drawn[name].to_numpy() for name in ("is_query", "as_position", "hits"))
-    is_crowded = bool(hits[~is_query].max(initial=0) > k)
+    is_crowded = bool(drawn["hits"].to_numpy().max(initial=0) > wanted.k)
+    times = drawn["as_position" if is_crowded else "hits"].to_numpy()
+    return drawn.select(["space", *wanted.axes]).take(np.repeat(np.arange(len(drawn)), times)), is_crowded
 
-    def repeated(times: np.ndarray) -> pa.Table:
-        return drawn.take(np.repeat(np.arange(len(drawn)), times))
 
-    point_weights = as_position if is_crowded else hits
-    return _Sample(repeated(hits * is_query), repeated(point_weights * ~is_query), rate, is_crowded)
+def _placed(df: DataFrame, place: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], added: str) -> DataFrame:
+    """The rows with the columns that a method of the layout, whose size the sample bounds, adds."""
+    shipped = df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(place))
 
+    def place_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place_batch = pickle.loads(shipped.value)
+        for batch in batches:
+            yield from place_batch(batch)
 
-def _in_blocks(df: DataFrame, is_query: bool, blocks: Broadcast, tasks: int) -> GroupedData:
     hashed = df.withColumns({"_space_hash": F.xxhash64("space"), "_row_hash": F.xxhash64(F.struct("*"))})
-    schema = T.StructType([*df.schema]).add("_block", "integer").add("_reach", "double")
-    placed = hashed.mapInArrow(partial(_assign, blocks, is_query), schema)
-    # Blocks are about equally heavy, so dealing them out in turn is more even than hashing them.
-    return placed.repartitionById(tasks, "_block").groupBy("_block")
-
-
-def nearest_candidates(
-    queries: DataFrame, points: DataFrame, axes: Sequence[str], order_by: Sequence[str], k: int, row_bound: int
-) -> DataFrame:
-    """For each query, a few points of its space among which its ``k`` nearest are sure to be.
-
-    Both tables have a non-null ``space`` of one plain type and the non-null double columns
-    ``axes``. Their other columns must have different names, and make up the result along with
-    ``squared_distance``. Equally near points go by ``order_by``. Queries should be few per
-    position. ``row_bound`` is at least the number of rows in both tables, and sizes the sample.
-    """
-    context, row_bound = points.sparkSession.sparkContext, max(row_bound, 1)
-    tasks = max(context.defaultParallelism, min(row_bound // MAX_BLOCK, MAX_TASKS))
-    block_size = min(max(row_bound // (4 * tasks), MIN_BLOCK), MAX_BLOCK)
-    rate = min(1.0, SAMPLE_PER_NEIGHBOUR * k / block_size, MAX_SAMPLE / row_bound)
-    sample = _draw_sample(queries, points, axes, k, rate)
-    blocks = context.broadcast(cloudpickle.dumps(_Blocks(sample, axes, k, math.ceil(row_bound / block_size))))
-    if sample.is_crowded:
-        points = first_per_position(points, axes, order_by, k)
-
-    asked, offered = ([name for name in df.columns if name not in ("space", *axes)] for df in (queries, points))
-    # Arrow functions can't take names with dots or backticks in them.
-    plain = [f"_asked{i}" for i in range(len(asked))]
-    queries = queries.withColumnsRenamed(dict(zip(asked, plain)))
-
-    def search(block_queries: pa.Table, block_points: pa.Table) -> pa.Table:
-        left, right, squared = _search_block(block_queries, block_points, axes, order_by, k)
-        columns = {name: left[name] for name in plain} | {name: right[name] for name in offered}
-        return pa.table(columns | {"squared_distance": squared})
-
-    fields = [*(queries.schema[name] for name in plain), *(points.schema[name] for name in offered)]
-    paired = _in_blocks(queries, True, blocks, tasks).cogroup(_in_blocks(points, False, blocks, tasks))
-    found = paired.applyInArrow(search, T.StructType(fields).add("squared_distance", "double"))
-    return found.toDF(*asked, *offered, "squared_distance")
+    schema = T.StructType([*hashed.schema, *T.StructType.fromDDL(added)])
+    return hashed.mapInArrow(place_all, schema).drop("_space_hash", "_row_hash")
+
+
+class PointIndex:
+    """Points laid out in blocks. To search them again later, save ``points`` and ``layout`` and :meth:`load` them."""
+
+    def __init__(self, points: DataFrame, wanted: Nearest, layout: pa.Table):
+        (sizes,) = layout["sizes"].drop_null().to_pylist()
+        self._wanted, self._layout, self._row_bound = wanted, layout, sizes.pop("row_bound")
+        self._blocks = BlockLayout(layout.drop_columns("sizes").drop_null(), wanted.axes, **sizes)
+        is_placed = "_block" in points.columns
+        self.points = points if is_placed else _placed(points, self._blocks.place_points, "_block long")
+
+    @classmethod
+    def build(cls, points: DataFrame, wanted: Nearest, row_bound: int) -> "PointIndex":
+        """``row_bound`` is at least the number of points, and keeps the sample within ``MAX_SAMPLE``."""
+        row_bound = max(row_bound, 1)
+        _, rows_per_block = _split_up(points, row_bound)
+        leaf_size = SAMPLE_PER_NEIGHBOUR * wanted.k
+        rate = min(1.0, leaf_size / rows_per_block, MAX_SAMPLE / row_bound)
+        sample, is_crowded = _draw_sample(points, wanted, rate)
+        sizes = {
+            "row_bound": row_bound,
+            "leaf_size": leaf_size,
+            "block_size": rate * MAX_BLOCK,
+            "shared_blocks": math.ceil(row_bound / rows_per_block),
+        }
+        layout = pa.concat_tables([sample, pa.table({"sizes": [sizes]})], promote_options="default")
+        return cls(_first_per_position(points, wanted) if is_crowded else points, wanted, layout)
+
+    @classmethod
+    def load(cls, points: DataFrame, layout: DataFrame, wanted: Nearest) -> "PointIndex":
+        return cls(points, wanted, layout.toArrow())
+
+    @property
+    def layout(self) -> DataFrame:
+        """The sample, and one more row with the sizes that the blocks were cut to."""
+        return self.points.sparkSession.createDataFrame(self._layout)
+
+    def _paired(self, queries: DataFrame) -> tuple[GroupedData, GroupedData]:
+        """Queries and points grouped by block, and by share of the block's queries."""
+        place = partial(self._blocks.place_queries, k=self._wanted.k)
+        visits, measured = checkpoint_and_measure(_placed(queries, place, "_block long, _reach double"), n=F.count("*"))
+        tasks, queries_per_share = _split_up(queries, max(self._row_bound, measured["n"]))
+        counted = visits.groupBy("_block").agg(F.expr(f"ceil(count(*) / {queries_per_share}) AS _shares"))
+        shares = Lookup(counted, ["_block"])
+        own_share = F.pmod(F.xxhash64(*self._wanted.axes), F.col("_shares"))
+        sides = (
+            shares.attach(visits).withColumn("_share", own_share),
+            shares.attach(self.points).withColumn("_share", F.expr("explode(sequence(0, _shares - 1))")),
+        )
+        # Blocks are about equally heavy, so dealing them out in turn is more even than hashing them.
+        task = F.expr(f"int((_block + _share) % {tasks})")
+        return tuple(
+            side.withColumn("_task", task).repartitionById(tasks, "_task").groupBy("_block", "_share", "_task")
+            for side in sides
+        )
+
+    def candidates(self, queries: DataFrame) -> DataFrame:
+        """For each query, a few points among which its ``k`` nearest are sure to be.
+
+        The result has both sides' other columns, whose names must differ, and ``squared_distance``.
+        Queries should be few per position.
+        """
+        axes, order_by, k = self._wanted.axes, self._wanted.order_by, self._wanted.k
+        asked, offered = (side.drop("space", "_block", *axes).columns for side in (queries, self.points))
+        # Arrow functions can't take names with dots or backticks in them.
+        plain = [f"_asked{i}" for i in range(len(asked))]
+        queries = queries.withColumnsRenamed(dict(zip(asked, plain)))
+
+        def search(block_queries: pa.Table, block_points: pa.Table) -> pa.Table:
+            left, right, squared = search_block(block_queries, block_points, axes, order_by, k)
+            columns = {name: left[name] for name in plain} | {name: right[name] for name in offered}
+            return pa.table(columns | {"squared_distance": squared})
+
+        fields = [*(queries.schema[name] for name in plain), *(self.points.schema[name] for name in offered)]
+        asking, offering = self._paired(queries)
+        found = asking.cogroup(offering).applyInArrow(search, T.StructType(fields).add("squared_distance", "double"))
+        return found.toDF(*asked, *offered, "squared_distance")

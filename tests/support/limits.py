@@ -5,14 +5,15 @@ from contextlib import contextmanager
 
 import pytest
 
-from rowmend.scaling import components, copies, lookup, nearest, quantiles
+from rowmend.scaling import blocks, components, copies, lookup, nearest, quantiles
 from rowmend.sources import bundle, workbooks
 from rowmend.sources.files import Folder
 
 _TINY_LIMITS = {
     lookup: {"BROADCAST_BYTES": 2_000, "ROWS_PER_SALT": 20},
     quantiles: {"SMALL_SPAN": 60, "BUCKETS": 16},
-    nearest: {"MIN_BLOCK": 16, "MAX_BLOCK": 64, "MAX_SAMPLE": 1_000, "SAMPLE_PER_NEIGHBOUR": 4, "QUERIES_AT_ONCE": 16},
+    nearest: {"MIN_BLOCK": 16, "MAX_BLOCK": 64, "MAX_SAMPLE": 400, "SAMPLE_PER_NEIGHBOUR": 4},
+    blocks: {"QUERIES_AT_ONCE": 16},
     components: {"EDGES_PER_TASK": 150},
     copies: {"COPIES_PER_RUN": 3},
     bundle: {"MAX_UPSERT_PARTS": 2},

@@ -20,7 +20,7 @@ def _statement_of(query) -> str | None:
 CASES = {name: (query, _statement_of(query)) for name, query in queries.catalogue().items() if _statement_of(query)}
 
 
-@pytest.fixture(scope="module", params=["medium", "awkward", "hollow", "empty"])
+@pytest.fixture(scope="module", params=["small", "awkward", "hollow", "empty"])
 def outcomes(request, spark):
     """The results of the selected queries, computed several at a time, and a connection to the same tables."""
     folder = request.getfixturevalue(request.param)

@@ -14,10 +14,10 @@ from rowmend.scaling.components import connected_components
 from rowmend.scaling.copies import repeat_rows
 from rowmend.scaling.kdforest import KdForest
 from rowmend.scaling.lookup import Lookup
-from rowmend.scaling.nearest import nearest_candidates
+from rowmend.scaling.nearest import Nearest, PointIndex
 from rowmend.scaling.ordering import number_rows, running_total
 from rowmend.scaling.quantiles import exact_quantiles, order_statistics
-from rowmend.scaling.scratch import scratch_path
+from rowmend.scaling.scratch import scratch_path, stage
 from tests.support.compare import assert_rows, physical_plan
 
 
@@ -140,8 +140,10 @@ def test_the_nearest_neighbour_join_is_exact_across_blocks(table, tiny_limits, c
     asking, offered = ([(s, *xy, i) for s in side for i, xy in enumerate(side[s])] for side in (queries, points))
     asking = table(asking, "space int, x double, y double, query int").selectExpr("*", "space AS s")
     offered = table(offered, "space int, x double, y double, point int")
+    wanted = Nearest(["x", "y"], ["point"], 5)
+    index = PointIndex.build(offered, wanted, 3000)
     found = defaultdict(list)
-    for row in nearest_candidates(asking, offered, ["x", "y"], ["point"], 5, 9000).collect():
+    for row in PointIndex.load(stage(index.points), stage(index.layout), wanted).candidates(asking).collect():
         found[row.s, row.query].append((row.squared_distance, row.point))
     expected = {
         (space, i): np.argsort(((points[space] - query) ** 2).sum(axis=1), kind="stable")[:5].tolist()
