@@ -4,6 +4,7 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -177,6 +178,19 @@ def _merge(spark, args):
     return register.merge_submissions(_input(spark, args), args.output)
 
 
+@_command("start-records", "input output", "table vocabulary")
+def _start_records(spark, args):
+    """Save a register's distinct records as the target of appends."""
+    return register.start_records(_input(spark, args), _vocabulary(spark, args), args.output)
+
+
+@_command("append", "input output", "table vocabulary")
+def _append(spark, args):
+    """Append the submitted records that the saved ones lack under any spelling of the city."""
+    register.append_unseen(_input(spark, args), _vocabulary(spark, args), args.output)
+    return Bundle(spark, args.output)
+
+
 @_command("learn-repair", "input output", "table vocabulary")
 def _learn_repair(spark, args):
     """Learn from a register how to repair arriving records."""
@@ -256,7 +270,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         published = args.run(get_session(), args)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         print(f"rowmend: {error}", file=sys.stderr)
         return 1
     for bundle in published.values() if isinstance(published, dict) else [published]:

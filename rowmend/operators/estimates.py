@@ -26,6 +26,8 @@ from rowmend.operators.rules import RangeRule
 SKETCH_BITS = 15
 # Quantile sketches miss a rank by at most the number of values over this.
 RANK_ACCURACY = 2_000
+# One task merges the sketches of all others, so there must not be millions of those.
+MAX_SKETCHING_TASKS = 10_000
 
 
 def _hashes(df: DataFrame, names: Sequence[str], keep: Sequence[Column] = ()) -> DataFrame:
@@ -36,7 +38,7 @@ def _hashes(df: DataFrame, names: Sequence[str], keep: Sequence[Column] = ()) ->
         nested = isinstance(df.schema[name].dataType, T.ArrayType | T.StructType | T.MapType)
         value = f"to_json({quoted(name)})" if nested else quoted(name)
         hashes.append(F.expr(f"if({quoted(name)} IS NULL, NULL, xxhash64({value})) AS hash{i}"))
-    return nan_to_null(df).select(*keep, *hashes)
+    return nan_to_null(df).select(*keep, *hashes).coalesce(MAX_SKETCHING_TASKS)
 
 
 def _estimate(sketch: Column, at_most: Column) -> Column:
@@ -58,7 +60,7 @@ def approx_profile(df: DataFrame) -> DataFrame:
 
 
 def _approx_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
-    cells = listing_every_column(number_cells(df, columns), columns)
+    cells = listing_every_column(number_cells(df, columns), columns).coalesce(MAX_SKETCHING_TASKS)
     estimates = F.percentile_approx("value", list(shares), RANK_ACCURACY)
     return cells.groupBy("column_name").agg(F.count("value").alias("value_count"), estimates.alias("estimates"))
 
@@ -83,7 +85,7 @@ def frequent_values(df: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     # The sketch is off by at most 3.5 n over its size, which is at least 4/3 of the items tracked.
     tracked, listed = round(30 / min_share), round(1.25 / min_share)
-    cells = text_cells(df, text_columns(df)).where("value IS NOT NULL")
+    cells = text_cells(df, text_columns(df)).where("value IS NOT NULL").coalesce(MAX_SKETCHING_TASKS)
     sketched = cells.groupBy("column_name").agg(
         F.expr(f"approx_top_k(value, {listed}, {tracked})").alias("top"), F.count("*").alias("present_count")
     )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowmend.functions.columns import aggregate_into_rows, as_doubles, number, quoted
@@ -59,11 +59,8 @@ def spread_by_method(df: DataFrame, target: str, hood: Neighbourhood) -> DataFra
 
 def _centre_statistics(cases: DataFrame) -> Lookup:
     """The sum, the count, and the values that can be in the middle once one case is taken out."""
-
-    def middle_ranks(count: Column) -> dict[str, Column]:
-        lower, upper = F.floor((count - 2) / 2), F.ceil((count - 2) / 2)
-        return {"lower": lower, "after_lower": lower + 1, "upper": upper, "after_upper": upper + 1}
-
+    lower, upper = "floor(value_count / 2 - 1)", "ceil(value_count / 2 - 1)"
+    middle_ranks = {"lower": lower, "after_lower": f"{lower} + 1", "upper": upper, "after_upper": f"{upper} + 1"}
     return Lookup(order_statistics(cases, ["space"], middle_ranks, [F.sum("value").alias("value_sum")]), ["space"])
 
 

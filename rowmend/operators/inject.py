@@ -11,6 +11,8 @@ from rowmend.functions.keys import random_bits
 from rowmend.scaling.lookup import Lookup
 from rowmend.scaling.quantiles import order_statistics
 
+ROWS_PER_TASK = 5_000_000
+
 Pool = range | Sequence[str]
 
 
@@ -25,7 +27,8 @@ def _draw(pool: Pool, bits: Column) -> Column:
 def synthetic_table(spark: SparkSession, rows: int, row_id: str, pools: Mapping[str, Pool], seed: int) -> DataFrame:
     """Rows numbered from 1, each column drawn uniformly from a range of whole numbers or a list of texts."""
     drawn = [_draw(pool, random_bits(seed, name, "id")).alias(name) for name, pool in pools.items()]
-    return spark.range(1, rows + 1).select(F.col("id").alias(row_id), *drawn)
+    tasks = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_TASK)
+    return spark.range(1, rows + 1, numPartitions=tasks).select(F.col("id").alias(row_id), *drawn)
 
 
 def inject_nulls(df: DataFrame, row_id: str, shares: Mapping[str, Fraction], seed: int) -> DataFrame:
@@ -35,21 +38,15 @@ def inject_nulls(df: DataFrame, row_id: str, shares: Mapping[str, Fraction], see
     stretch. Only the ends of the stretches are looked for, so nothing is sorted or shuffled. The
     new column ``blanked`` names the column that a row lost.
     """
-
-    def stretch_ends(rows: Column) -> dict[str, Column]:
-        ends, taken = {}, F.lit(0)
-        for i, share in enumerate(shares.values()):
-            taken += F.call_function("div", rows * share.numerator, F.lit(share.denominator))
-            ends[f"end{i}"] = taken - 1
-        return ends
-
     if sum(shares.values()) > 1:
         raise ValueError("the shares add up to more than the whole table")
+    lengths = [f"value_count * {share.numerator} div {share.denominator}" for share in shares.values()]
+    last_ranks = {f"end{i}": f"{' + '.join(lengths[: i + 1])} - 1" for i in range(len(shares))}
     ticket = random_bits(seed, "blanked", quoted(row_id))
     tickets = df.select(F.lit(0).alias("whole_table"), ticket.alias("value"))
-    found = order_statistics(tickets, ["whole_table"], stretch_ends).collect()
-    stretches = [F.when(ticket <= F.lit(ends[f"end{i}"]), name) for ends in found for i, name in enumerate(shares)]
-    marked = nan_to_null(df).withColumn("blanked", F.coalesce(*stretches, F.lit(None).cast("string")))
+    ends = order_statistics(tickets, ["whole_table"], last_ranks).agg(*map(F.max, last_ranks)).first()
+    stretches = [F.when(ticket <= F.lit(end), name) for name, end in zip(shares, ends)]
+    marked = nan_to_null(df).withColumn("blanked", F.coalesce(*stretches))
     return marked.withColumns({name: F.when(~F.col("blanked").eqNullSafe(name), column(name)) for name in shares})
 
 

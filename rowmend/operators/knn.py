@@ -25,6 +25,7 @@ from rowmend.scaling.nearest import Nearest, PointIndex
 from rowmend.scaling.parallel import side_by_side
 
 MAX_FEATURES = 16
+SMALL_TABLE = 1_000_000
 
 
 class _Search(NamedTuple):
@@ -135,13 +136,14 @@ class Donors(NamedTuple):
 
     def tables(self) -> dict[str, DataFrame]:
         """What to save for :meth:`load`."""
-        patterns = local_table(self.index.points.sparkSession, zip(self.patterns), "pattern int")
-        return {"donors": self.index.points, "donor_layout": self.index.layout, "donor_patterns": patterns}
+        tables = self.index.tables()
+        tables["patterns"] = local_table(tables["points"].sparkSession, zip(self.patterns), "pattern int")
+        return {f"donor_{name}": table for name, table in tables.items()}
 
     @classmethod
-    def load(cls, tables: Mapping[str, DataFrame], hood: Neighbourhood) -> "Donors":
-        index = PointIndex.load(tables["donors"], tables["donor_layout"], hood.nearest)
-        return cls(index, [pattern for (pattern,) in tables["donor_patterns"].collect()])
+    def load(cls, saved: Mapping[str, DataFrame], hood: Neighbourhood) -> "Donors":
+        tables = {name.removeprefix("donor_"): table for name, table in saved.items()}
+        return cls(PointIndex.load(tables, hood.nearest), [pattern for (pattern,) in tables["patterns"].collect()])
 
 
 def _donors_among(
@@ -155,8 +157,11 @@ def _donors_among(
         f"if(_donated & {hood.bit(name)} > 0, {quoted(name)}, NULL) AS {gift}"
         for name, gift in zip(hood.targets, hood.gifts)
     ]
-    points = _in_searches(rows, searches, hood, by, [f"{quoted(hood.tie_break)} AS donor_id", *gifts])
     point_count = sum(counts[donor] * len(found) for donor, found in searches.items())
+    if sum(counts.values()) < min(SMALL_TABLE, point_count / 8):
+        # A table small enough to be one input split is about to grow manyfold.
+        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    points = _in_searches(rows, searches, hood, by, [f"{quoted(hood.tie_break)} AS donor_id", *gifts])
     return Donors(PointIndex.build(points, hood.nearest, point_count), sorted(counts))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from rowmend.functions.columns import quoted
 from rowmend.functions.keys import by_chance, random_bits
 from rowmend.scaling.lookup import Constants
-from rowmend.scaling.parallel import task_count
+from rowmend.scaling.parallel import over_all_cores
 from rowmend.scaling.quantiles import order_statistics
 from rowmend.scaling.scratch import checkpoint, checkpoint_and_measure
 from rowmend.scaling.shipping import ship_with_tasks
@@ -66,7 +66,7 @@ def _learn(rows: DataFrame, row_count: int, features: Sequence[str], trees: int,
         rows.where(by_chance(pool_size / row_count, seed, "pool", *identity))
         .withColumn("_tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
         .where(by_chance((2 * size + 64) / pool_size, seed, "offer", "_tree", *identity))
-        .repartition(min(trees, task_count(rows.sparkSession)), "_tree")
+        .repartition(min(trees, rows.sparkSession.sparkContext.defaultParallelism), "_tree")
     )
     turn = F.row_number().over(Window.partitionBy("_tree").orderBy(random_bits(seed, "turn", "_tree", *identity)))
 
@@ -106,9 +106,10 @@ def isolation_outliers(
         return rows.withColumns({"anomaly_score": F.lit(0.5), "is_outlier": F.lit(True)})
     forest = _learn(rows, measured["rows"], features, trees, sample_size, seed)
     scorer = partial(_score, forest, features, expected_path(min(sample_size, measured["rows"])))
-    scored = checkpoint(rows.mapInArrow(scorer, T.StructType([*rows.schema]).add("anomaly_score", "double")))
+    schema = T.StructType([*rows.schema]).add("anomaly_score", "double")
+    scored = checkpoint(over_all_cores(rows).mapInArrow(scorer, schema))
 
     flagged = -(-measured["rows"] // one_in)
     scores = scored.selectExpr("0 AS whole_table", "anomaly_score AS value")
-    bar = order_statistics(scores, ["whole_table"], lambda count: {"_bar": count - flagged}).select("_bar")
+    bar = order_statistics(scores, ["whole_table"], {"_bar": f"value_count - {flagged}"}).select("_bar")
     return Constants(bar).attach(scored).withColumn("is_outlier", F.expr("anomaly_score >= _bar")).drop("_bar")

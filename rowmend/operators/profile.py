@@ -5,32 +5,36 @@ Missing means null or NaN. Blank text, empty lists and structs of nulls are valu
 
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowmend.functions.columns import column, local_table, nan_to_null, quoted, text_cells, text_columns
+from rowmend.functions.columns import column, local_table, nan_to_null, quoted, text_cells, text_columns, union_by_name
 from rowmend.functions.keys import compact
 from rowmend.functions.numbers import percent, total
 from rowmend.scaling.ordering import number_rows
 from rowmend.scaling.scratch import checkpoint_and_measure
 
 
-def _with_column_names(positions: DataFrame, df: DataFrame) -> DataFrame:
-    """Put the ``column_name`` and ``dtype`` of ``df``'s columns before a report keyed by ``column_position``."""
+def _per_column(df: DataFrame, counts: Sequence[DataFrame]) -> DataFrame:
+    """Each of ``df``'s columns with its name, position and type, and the sums of its ``counts``."""
     described = [(field.name, position, field.dataType.simpleString()) for position, field in enumerate(df.schema)]
     names = local_table(df.sparkSession, described, "column_name string, column_position int, dtype string")
-    figures = positions.drop("column_position").columns
-    return names.join(positions, "column_position", "left").select(*names.columns, *figures)
+    figures = counts[0].drop("column_position").columns
+    return (
+        union_by_name([names, *counts])
+        .groupBy("column_position")
+        .agg(*[F.max(name).alias(name) for name in ("column_name", "dtype")], *[total(n).alias(n) for n in figures])
+        .select(*names.columns, *figures)
+    )
 
 
 def schema_info(df: DataFrame) -> DataFrame:
     """Each column's position, type and number of present values, beside the table's shape."""
     present = F.array(*[F.count(quoted(name)) for name in df.columns])
     counts = nan_to_null(df).agg(present.alias("present"), F.count("*").alias("row_count"))
-    per_column = counts.select(F.posexplode("present").alias("column_position", "present_count"), "row_count")
-    return _with_column_names(per_column, df).withColumn("column_count", F.lit(len(df.columns)))
+    by_position = counts.select(F.posexplode("present").alias("column_position", "present_count"), "row_count")
+    return _per_column(df, [by_position]).withColumn("column_count", F.lit(len(df.columns)))
 
 
 def missing_counts(df: DataFrame) -> DataFrame:
@@ -58,14 +62,21 @@ def missing_patterns(df: DataFrame) -> DataFrame:
     )
 
 
-def _count_distinct(df: DataFrame, positions: Sequence[int]) -> DataFrame:
-    """Row, gap and distinct counts of columns of one type, from one count per distinct value."""
-    pairs = [F.struct(F.lit(i).alias("column_position"), compact(df.schema[i]).alias("value")) for i in positions]
-    values = df.select(F.inline(F.array(*pairs))).groupBy("column_position", "value").count()
-    return values.groupBy("column_position").agg(
-        F.sum("count").alias("row_count"),
-        F.expr("sum(if(value IS NULL, count, 0))").alias("missing_count"),
-        F.count("value").alias("unique_values"),
+def _distinct_values(df: DataFrame, positions: Sequence[int]) -> DataFrame:
+    """For columns of one type, what each distinct value adds to its column's counts."""
+    pairs = ", ".join(f"struct({i} AS column_position, value{i} AS value)" for i in positions)
+    return (
+        df.select(*[compact(df.schema[i]) for i in positions])
+        .toDF(*[f"value{i}" for i in positions])
+        .selectExpr(f"inline(array({pairs}))")
+        .groupBy("column_position", "value")
+        .count()
+        .selectExpr(
+            "column_position",
+            "count AS row_count",
+            "if(value IS NULL, count, 0) AS missing_count",
+            "if(value IS NULL, 0, 1) AS unique_values",
+        )
     )
 
 
@@ -79,10 +90,9 @@ def profile(df: DataFrame) -> DataFrame:
     for position, field in enumerate(df.schema):
         by_type[field.dataType].append(position)
     values = nan_to_null(df)
-    counts = reduce(DataFrame.union, [_count_distinct(values, positions) for positions in by_type.values()])
-    named = _with_column_names(counts, df).fillna(0)
+    counted = _per_column(df, [_distinct_values(values, positions) for positions in by_type.values()])
     missing_pct = percent("missing_count", "row_count").alias("missing_pct")
-    return named.select("column_name", "dtype", "row_count", "missing_count", missing_pct, "unique_values")
+    return counted.select("column_name", "dtype", "row_count", "missing_count", missing_pct, "unique_values")
 
 
 def text_values(df: DataFrame) -> DataFrame:

@@ -151,7 +151,7 @@ class LearnedRepair:
         self._settings = settings
         fill_values = [learned[name] for name in ("median_values", "mode_values") if name in learned]
         self._donors, self._vocabulary, self._column_means, *self._fillers = side_by_side(
-            learned["donors"].sparkSession,
+            learned["vocabulary"].sparkSession,
             partial(Donors.load, learned, settings.neighbours),
             partial(Vocabulary, learned["vocabulary"]),
             *[partial(Filler, values) for values in (learned["column_means"], *fill_values)],

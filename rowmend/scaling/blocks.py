@@ -1,6 +1,6 @@
 """The part of the nearest-neighbour join that runs inside tasks: finding a row's blocks, and searching one."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +9,15 @@ import pyarrow.compute as pc
 from rowmend.scaling.kdforest import KdForest
 
 QUERIES_AT_ONCE = 2_048
+# More than any block is cut into, and prime, so that block numbers deal out evenly to any number of tasks.
+BLOCKS_PER_BLOCK = 1_000_003
 
 
-def _positions(rows: pa.Table | pa.RecordBatch, axes: Sequence[str]) -> np.ndarray:
+def _positions(rows: pa.Table, axes: Sequence[str]) -> np.ndarray:
     return np.column_stack([rows[axis].to_numpy() for axis in axes])
 
 
-def _tree_of(rows: pa.Table | pa.RecordBatch, spaces: pa.Array) -> np.ndarray:
+def _tree_of(rows: pa.Table, spaces: pa.Array) -> np.ndarray:
     """Each row's place in ``spaces``, or -1."""
     return pc.index_in(rows["space"], spaces).fill_null(-1).to_numpy()
 
@@ -24,12 +26,11 @@ class BlockLayout:
     """Cuts search spaces into blocks. The same ``sample`` of points and the same sizes give the same layout.
 
     A space that hardly shows in the sample stays whole, and shares one of ``shared_blocks`` with
-    others. Each other space gets a tree with up to ``leaf_size`` sampled points per leaf. A leaf is
-    one block, or several if it has more than ``block_size`` sampled points; its points are then
-    dealt out over them, and its queries visit them all.
+    others, chosen by its ``_space_hash``. Each other space gets a tree with up to ``leaf_size``
+    sampled points per leaf, and each leaf is a block.
     """
 
-    def __init__(self, sample: pa.Table, axes: Sequence[str], leaf_size: int, block_size: float, shared_blocks: int):
+    def __init__(self, sample: pa.Table, axes: Sequence[str], leaf_size: int, shared_blocks: int):
         self.axes, self.shared_blocks = axes, shared_blocks
         sample = sample.sort_by([(name, "ascending") for name in ("space", *axes)])
         counts = pc.value_counts(sample["space"])
@@ -38,33 +39,28 @@ class BlockLayout:
             sample = sample.filter(pc.is_in(sample["space"], self.spaces))
             self.forest = KdForest(_positions(sample, axes), _tree_of(sample, self.spaces), leaf_size)
             self.forest.cover_all_space(len(self.spaces))
-            self.block_count = np.ceil(self.forest.size / block_size).astype(np.int64) * (self.forest.left < 0)
-            self.first_block = shared_blocks + np.cumsum(self.block_count) - self.block_count
-
-    def place_points(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """The points with their ``_block``."""
-        trees = _tree_of(batch, self.spaces)
-        block = batch["_space_hash"].to_numpy() % self.shared_blocks
-        if len(rows := np.flatnonzero(trees >= 0)):
-            leaf = self.forest.home(_positions(batch, self.axes)[rows], trees[rows])
-            block[rows] = self.first_block[leaf] + batch["_row_hash"].to_numpy()[rows] % self.block_count[leaf]
-        yield batch.append_column("_block", pa.array(block))
-
-    def place_queries(self, batch: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
-        """The queries, once for each ``_block`` within the squared ``_reach`` that is sure to hold ``k`` points."""
-
-        def placed(rows: np.ndarray, block: np.ndarray, reach: np.ndarray) -> pa.RecordBatch:
-            return batch.take(rows).append_column("_block", pa.array(block)).append_column("_reach", pa.array(reach))
-
-        trees, positions = _tree_of(batch, self.spaces), _positions(batch, self.axes)
-        whole = np.flatnonzero(trees < 0)
-        yield placed(whole, batch["_space_hash"].to_numpy()[whole] % self.shared_blocks, np.full(len(whole), np.inf))
-        if len(rows := np.flatnonzero(trees >= 0)):
-            reach = self.forest.reach(positions[rows], trees[rows], k)
-            query, leaf = self.forest.leaves_within(positions[rows], trees[rows], reach)
-            for number in range(self.block_count[leaf].max()):
-                has_it = number < self.block_count[leaf]
-                yield placed(rows[query[has_it]], self.first_block[leaf[has_it]] + number, reach[query[has_it]])
+
+    def place(self, rows: pa.Table, k: int | None) -> pa.Table:
+        """Points (``k`` is None) in their block, or queries in each block that can hold one of their ``k`` nearest.
+
+        The rows' ``_block`` becomes that of the new block within their old one, and their squared
+        ``_reach`` is narrowed to what the sample shows to be enough.
+        """
+        trees, positions = _tree_of(rows, self.spaces), _positions(rows, self.axes)
+        reach, whole, cut = rows["_reach"].to_numpy().copy(), np.flatnonzero(trees < 0), np.flatnonzero(trees >= 0)
+        found = [(whole, rows["_space_hash"].to_numpy()[whole] % self.shared_blocks)]
+        for start in range(0, len(cut), QUERIES_AT_ONCE):
+            some = cut[start : start + QUERIES_AT_ONCE]
+            if k is None:
+                row, leaf = slice(None), self.forest.home(positions[some], trees[some])
+            else:
+                reach[some] = np.minimum(reach[some], self.forest.reach(positions[some], trees[some], k))
+                row, leaf = self.forest.leaves_within(positions[some], trees[some], reach[some])
+            found.append((some[row], self.shared_blocks + leaf))
+        row, inner = map(np.concatenate, zip(*found))
+        block = rows["_block"].to_numpy()[row] * BLOCKS_PER_BLOCK + inner
+        placed = rows.drop_columns(["_block", "_reach"]).take(row)
+        return placed.append_column("_block", [block]).append_column("_reach", [reach[row]]).select(rows.column_names)
 
 
 def _in_tie_order(points: pa.Table, axes: Sequence[str], order_by: Sequence[str], k: int) -> pa.Table:

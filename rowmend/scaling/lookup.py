@@ -10,7 +10,7 @@ from rowmend.functions.columns import quoted, union_by_name
 from rowmend.scaling.parallel import task_count
 from rowmend.scaling.scratch import checkpoint, checkpoint_and_measure
 
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 16 << 20
 ROWS_PER_SALT = 100_000
 MAX_SALTED_KEYS = 100_000
 STREAM_SALTS = 16

@@ -10,32 +10,35 @@
    affects the cost and never the result.
 4. The queries of each block are counted. A block without any is not shuffled, and one with too
    many is searched by several tasks. A task gives at most ``k`` candidates per query.
+
+From some billions of points on, a bounded sample can't cut blocks small enough. Each block
+is then cut again inside tasks, by a finer sample that stays on the cluster.
 """
 
-import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from rowmend.functions.keys import by_chance
 from rowmend.scaling.blocks import BlockLayout, search_block
 from rowmend.scaling.kdforest import KdForest
 from rowmend.scaling.lookup import Lookup
-from rowmend.scaling.scratch import checkpoint_and_measure
+from rowmend.scaling.scratch import checkpoint, checkpoint_and_measure, stage_and_measure
 from rowmend.scaling.shipping import ship_with_tasks
 
 ship_with_tasks(BlockLayout.__module__, KdForest.__module__)
 
 MIN_BLOCK = 4_096
-MAX_BLOCK = 1_000_000
+MAX_BLOCK = 250_000
+BLOCKS_PER_TASK = 4
 MAX_SAMPLE = 2_000_000
 MAX_TASKS = 100_000
 SAMPLE_PER_NEIGHBOUR = 16
@@ -56,8 +59,9 @@ class Nearest:
 
 def _split_up(df: DataFrame, rows: int) -> tuple[int, int]:
     """The number of tasks for that many rows, and a block size that gives each task a few blocks."""
-    tasks = max(df.sparkSession.sparkContext.defaultParallelism, min(rows // MAX_BLOCK, MAX_TASKS))
-    return tasks, min(max(rows // (4 * tasks), MIN_BLOCK), MAX_BLOCK)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, min(rows // (BLOCKS_PER_TASK * MAX_BLOCK), MAX_TASKS))
+    return tasks, min(max(rows // (BLOCKS_PER_TASK * tasks), MIN_BLOCK), MAX_BLOCK)
 
 
 def _first_per_position(points: DataFrame, wanted: Nearest) -> DataFrame:
@@ -87,74 +91,85 @@ def _draw_sample(points: DataFrame, wanted: Nearest, rate: float) -> tuple[pa.Ta
     return drawn.select(["space", *wanted.axes]).take(np.repeat(np.arange(len(drawn)), times)), is_crowded
 
 
-def _placed(df: DataFrame, place: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], added: str) -> DataFrame:
-    """The rows with the columns that a method of the layout, whose size the sample bounds, adds."""
-    shipped = df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(place))
+def _by_block(rows: DataFrame, block_data: DataFrame, row_bound: int) -> PandasCogroupedOps:
+    """Each block's ``rows``, in shares that fit a task, together with all of that block's ``block_data``."""
+    rows, measured = checkpoint_and_measure(rows, rows=F.count("*"))
+    tasks, rows_per_share = _split_up(rows, max(row_bound, measured["rows"]))
+    shares = Lookup(rows.groupBy("_block").agg(F.expr(f"ceil(count(*) / {rows_per_share}) AS _shares")), ["_block"])
 
-    def place_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place_batch = pickle.loads(shipped.value)
-        for batch in batches:
-            yield from place_batch(batch)
+    def grouped(df: DataFrame, share: str):
+        numbered = shares.attach(df).withColumn("_share", F.expr(share))
+        # Blocks are about equally heavy, so dealing them out in turn is more even than hashing them.
+        dealt = numbered.withColumn("_task", F.expr(f"int((_block + _share) % {tasks})")).drop("_shares")
+        return dealt.repartitionById(tasks, "_task").groupBy("_block", "_share", "_task")
 
-    hashed = df.withColumns({"_space_hash": F.xxhash64("space"), "_row_hash": F.xxhash64(F.struct("*"))})
-    schema = T.StructType([*hashed.schema, *T.StructType.fromDDL(added)])
-    return hashed.mapInArrow(place_all, schema).drop("_space_hash", "_row_hash")
+    own_share = f"pmod(xxhash64({', '.join(rows.columns)}), _shares)"
+    return grouped(rows, own_share).cogroup(grouped(block_data, "explode(sequence(0, _shares - 1))"))
 
 
 class PointIndex:
-    """Points laid out in blocks. To search them again later, save ``points`` and ``layout`` and :meth:`load` them."""
+    """Points laid out in blocks. To search them again later, save its :meth:`tables` and :meth:`load` them."""
 
-    def __init__(self, points: DataFrame, wanted: Nearest, layout: pa.Table):
+    def __init__(self, wanted: Nearest, layout: pa.Table, points: DataFrame, fine_sample: DataFrame | None = None):
         (sizes,) = layout["sizes"].drop_null().to_pylist()
-        self._wanted, self._layout, self._row_bound = wanted, layout, sizes.pop("row_bound")
-        self._blocks = BlockLayout(layout.drop_columns("sizes").drop_null(), wanted.axes, **sizes)
-        is_placed = "_block" in points.columns
-        self.points = points if is_placed else _placed(points, self._blocks.place_points, "_block long")
+        self._wanted, self._layout, self._points, self._fine_sample = wanted, layout, points, fine_sample
+        self._row_bound, self._leaf_size = sizes["row_bound"], sizes["leaf_size"]
+        sample = layout.drop_columns("sizes").drop_null()
+        blocks = BlockLayout(sample, wanted.axes, self._leaf_size, sizes["shared_blocks"])
+        # The size of this broadcast is bounded by that of the sample.
+        self._blocks = points.sparkSession.sparkContext.broadcast(cloudpickle.dumps(blocks))
 
     @classmethod
     def build(cls, points: DataFrame, wanted: Nearest, row_bound: int) -> "PointIndex":
         """``row_bound`` is at least the number of points, and keeps the sample within ``MAX_SAMPLE``."""
-        row_bound = max(row_bound, 1)
-        _, rows_per_block = _split_up(points, row_bound)
         leaf_size = SAMPLE_PER_NEIGHBOUR * wanted.k
-        rate = min(1.0, leaf_size / rows_per_block, MAX_SAMPLE / row_bound)
-        sample, is_crowded = _draw_sample(points, wanted, rate)
-        sizes = {
-            "row_bound": row_bound,
-            "leaf_size": leaf_size,
-            "block_size": rate * MAX_BLOCK,
-            "shared_blocks": math.ceil(row_bound / rows_per_block),
-        }
+        if row_bound * leaf_size > MAX_SAMPLE * MAX_BLOCK:
+            # So thin a sample could miss a crowded position.
+            points, measured = stage_and_measure(_first_per_position(points, wanted), rows=F.count("*"))
+            row_bound = measured["rows"]
+        _, rows_per_block = _split_up(points, row_bound)
+        rate, affordable_rate = min(1.0, leaf_size / rows_per_block), MAX_SAMPLE / max(row_bound, 1)
+        sample, is_crowded = _draw_sample(points, wanted, min(rate, affordable_rate))
+        sizes = {"row_bound": row_bound, "leaf_size": leaf_size, "shared_blocks": row_bound // rows_per_block + 1}
         layout = pa.concat_tables([sample, pa.table({"sizes": [sizes]})], promote_options="default")
-        return cls(_first_per_position(points, wanted) if is_crowded else points, wanted, layout)
+        index = cls(wanted, layout, _first_per_position(points, wanted) if is_crowded else points)
+        index._lay_out(fine_rate=rate if rate > affordable_rate else None)
+        return index
+
+    def _lay_out(self, fine_rate: float | None) -> None:
+        if fine_rate:
+            drawn = self._points.select("space", *self._wanted.axes).sample(fine_rate, seed=1)
+            self._fine_sample = checkpoint(self._in_blocks(drawn, None))
+        self._points = self._in_blocks(self._points, None).drop("_reach")
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The placed points, and the samples and sizes by which queries are placed."""
+        tables = {"points": self._points, "layout": self._points.sparkSession.createDataFrame(self._layout)}
+        return tables if self._fine_sample is None else tables | {"fine_sample": self._fine_sample}
 
     @classmethod
-    def load(cls, points: DataFrame, layout: DataFrame, wanted: Nearest) -> "PointIndex":
-        return cls(points, wanted, layout.toArrow())
-
-    @property
-    def layout(self) -> DataFrame:
-        """The sample, and one more row with the sizes that the blocks were cut to."""
-        return self.points.sparkSession.createDataFrame(self._layout)
-
-    def _paired(self, queries: DataFrame) -> tuple[GroupedData, GroupedData]:
-        """Queries and points grouped by block, and by share of the block's queries."""
-        place = partial(self._blocks.place_queries, k=self._wanted.k)
-        visits, measured = checkpoint_and_measure(_placed(queries, place, "_block long, _reach double"), n=F.count("*"))
-        tasks, queries_per_share = _split_up(queries, max(self._row_bound, measured["n"]))
-        counted = visits.groupBy("_block").agg(F.expr(f"ceil(count(*) / {queries_per_share}) AS _shares"))
-        shares = Lookup(counted, ["_block"])
-        own_share = F.pmod(F.xxhash64(*self._wanted.axes), F.col("_shares"))
-        sides = (
-            shares.attach(visits).withColumn("_share", own_share),
-            shares.attach(self.points).withColumn("_share", F.expr("explode(sequence(0, _shares - 1))")),
-        )
-        # Blocks are about equally heavy, so dealing them out in turn is more even than hashing them.
-        task = F.expr(f"int((_block + _share) % {tasks})")
-        return tuple(
-            side.withColumn("_task", task).repartitionById(tasks, "_task").groupBy("_block", "_share", "_task")
-            for side in sides
-        )
+    def load(cls, tables: Mapping[str, DataFrame], wanted: Nearest) -> "PointIndex":
+        return cls(wanted, tables["layout"].toArrow(), tables["points"], tables.get("fine_sample"))
+
+    def _in_blocks(self, df: DataFrame, k: int | None) -> DataFrame:
+        """Points (``k`` is None) or queries with their ``_block`` and ``_reach``."""
+        shipped, axes, leaf_size = self._blocks, self._wanted.axes, self._leaf_size
+        unplaced = df.selectExpr("*", "0L AS _block", "double('inf') AS _reach", "xxhash64(space) AS _space_hash")
+        names = unplaced.columns
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = pickle.loads(shipped.value)
+            for batch in batches:
+                yield from blocks.place(pa.table(batch), k).to_batches()
+
+        def place_again(rows: pa.Table, sample: pa.Table) -> pa.Table:
+            return BlockLayout(sample, axes, leaf_size, len(sample) // leaf_size + 1).place(rows.select(names), k)
+
+        placed = unplaced.mapInArrow(place, unplaced.schema)
+        if self._fine_sample is not None:
+            rehashed = placed.withColumn("_space_hash", F.xxhash64("_space_hash"))
+            placed = _by_block(rehashed, self._fine_sample, self._row_bound).applyInArrow(place_again, unplaced.schema)
+        return placed.drop("_space_hash")
 
     def candidates(self, queries: DataFrame) -> DataFrame:
         """For each query, a few points among which its ``k`` nearest are sure to be.
@@ -163,7 +178,7 @@ class PointIndex:
         Queries should be few per position.
         """
         axes, order_by, k = self._wanted.axes, self._wanted.order_by, self._wanted.k
-        asked, offered = (side.drop("space", "_block", *axes).columns for side in (queries, self.points))
+        asked, offered = (side.drop("space", "_block", *axes).columns for side in (queries, self._points))
         # Arrow functions can't take names with dots or backticks in them.
         plain = [f"_asked{i}" for i in range(len(asked))]
         queries = queries.withColumnsRenamed(dict(zip(asked, plain)))
@@ -173,7 +188,7 @@ class PointIndex:
             columns = {name: left[name] for name in plain} | {name: right[name] for name in offered}
             return pa.table(columns | {"squared_distance": squared})
 
-        fields = [*(queries.schema[name] for name in plain), *(self.points.schema[name] for name in offered)]
-        asking, offering = self._paired(queries)
-        found = asking.cogroup(offering).applyInArrow(search, T.StructType(fields).add("squared_distance", "double"))
+        fields = [*(queries.schema[name] for name in plain), *(self._points.schema[name] for name in offered)]
+        paired = _by_block(self._in_blocks(queries, k), self._points, self._row_bound)
+        found = paired.applyInArrow(search, T.StructType(fields).add("squared_distance", "double"))
         return found.toDF(*asked, *offered, "squared_distance")

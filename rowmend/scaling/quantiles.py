@@ -7,7 +7,7 @@ is settled once it holds one distinct value, which for marks and percentages tak
 any table size, or once it has been counted at no more than ``SMALL_SPAN`` values and can be sorted.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +18,6 @@ from rowmend.scaling.lookup import Lookup
 SMALL_SPAN = 50_000
 BUCKETS = 4096
 
-Ranks = Callable[[Column], Mapping[str, Column]]
-
 
 def _measured(spans: DataFrame, keys: Sequence[str]) -> Lookup:
     """A span holds the ``_size`` values from ``_low`` to ``_high``, and its group has ``_before`` smaller ones."""
@@ -27,11 +25,11 @@ def _measured(spans: DataFrame, keys: Sequence[str]) -> Lookup:
     return Lookup(spans, keys, "value_count", any_large=any_large, any_mixed=F.expr("bool_or(_low < _high)"))
 
 
-def _holds(rank: Column) -> Column:
-    return rank.between(F.expr("_before"), F.expr("_before + _size - 1"))
+def _holds(rank: str) -> str:
+    return f"({rank}) BETWEEN _before AND _before + _size - 1"
 
 
-def _narrow(cells: DataFrame, spans: Lookup, ranks: Sequence[Column]) -> DataFrame:
+def _narrow(cells: DataFrame, spans: Lookup, ranks: Iterable[str]) -> DataFrame:
     """Cut each span into buckets, and return those that hold a wanted rank as the new spans."""
     keys = [quoted(key) for key in spans.keys]
     # Halves can't overflow, and the ends get buckets of their own so that every pass makes progress.
@@ -45,7 +43,7 @@ def _narrow(cells: DataFrame, spans: Lookup, ranks: Sequence[Column]) -> DataFra
     )
     so_far = Window.partitionBy(*keys, "_before").orderBy("_low").rowsBetween(Window.unboundedPreceding, 0)
     placed = buckets.withColumn("_before", F.sum("_size").over(so_far) + F.expr("_before - _size"))
-    return placed.where(F.array_contains(F.array(*map(_holds, ranks)), True)).drop("_bucket")
+    return placed.where(" OR ".join(map(_holds, ranks))).drop("_bucket")
 
 
 def _sorted_values(cells: DataFrame, spans: Lookup) -> DataFrame:
@@ -56,16 +54,16 @@ def _sorted_values(cells: DataFrame, spans: Lookup) -> DataFrame:
 
 
 def order_statistics(
-    cells: DataFrame, keys: Sequence[str], ranks: Ranks, aggregates: Sequence[Column] = ()
+    cells: DataFrame, keys: Sequence[str], ranks: Mapping[str, str], aggregates: Sequence[Column] = ()
 ) -> DataFrame:
-    """Per group of ``cells``: the ``value`` at given ranks among its sorted non-null values.
+    """Per group of ``cells``: the ``value`` at each named rank among its sorted non-null values.
 
-    ``ranks`` maps a group's number of values to named ranks, counted from 0; a rank outside the
-    group gives null. The result also has ``value_count``, ``min_value``, ``max_value`` and any
-    further ``aggregates``, which share the first pass. There must be at least one key.
+    Ranks count from 0 and are SQL in terms of the group's ``value_count``, such as
+    ``value_count - 1`` for the last. A rank outside the group gives null. The result also has
+    ``value_count``, ``min_value``, ``max_value`` and any further ``aggregates``, which share the
+    first pass. There must be at least one key.
     """
     names = [quoted(key) for key in keys]
-    wanted = ranks(F.expr("value_count"))
     summary = cells.groupBy(*names).agg(
         F.count("value").alias("value_count"),
         F.min("value").alias("min_value"),
@@ -75,19 +73,16 @@ def order_statistics(
     whole = summary.selectExpr("*", "0L AS _before", "value_count AS _size", "min_value AS _low", "max_value AS _high")
     spans = groups = _measured(whole, keys)
     while spans.measured["any_large"]:
-        spans = _measured(_narrow(cells, spans, list(wanted.values())), keys)
+        spans = _measured(_narrow(cells, spans, ranks.values()), keys)
 
-    def picked(settled: DataFrame, value_at: Callable[[Column], Column]) -> DataFrame:
-        return settled.select(*names, *[F.when(_holds(at), value_at(at)).alias(name) for name, at in wanted.items()])
+    def picked(settled: DataFrame, value: str) -> DataFrame:
+        picks = [f"if({_holds(rank)}, {value.format(rank=rank)}, NULL) AS {name}" for name, rank in ranks.items()]
+        return settled.selectExpr(*names, *picks)
 
-    parts = [
-        groups.table.select(*map(quoted, summary.columns)),
-        picked(spans.table.where("_low = _high"), lambda rank: F.expr("_low")),
-    ]
+    parts = [groups.table.select(*map(quoted, summary.columns)), picked(spans.table.where("_low = _high"), "_low")]
     if spans.measured["any_mixed"]:
-        before = F.expr("_before")
-        parts.append(picked(_sorted_values(cells, spans), lambda rank: F.get("_values", (rank - before).cast("int"))))
-    figures = [F.max(quoted(name)).alias(name) for name in (*summary.columns[len(keys) :], *wanted)]
+        parts.append(picked(_sorted_values(cells, spans), "get(_values, int(({rank}) - _before))"))
+    figures = [F.expr(f"max({name}) AS {name}") for name in map(quoted, (*summary.columns[len(keys) :], *ranks))]
     return union_by_name(parts).groupBy(*names).agg(*figures)
 
 
@@ -95,17 +90,10 @@ def exact_quantiles(
     cells: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float], aggregates: Sequence[Column] = ()
 ) -> DataFrame:
     """Like :func:`order_statistics`, for named quantiles interpolated between neighbouring values."""
-
-    def neighbours(count: Column) -> dict[str, Column]:
-        ranks = {}
-        for name, share in quantiles.items():
-            position = (count - 1) * share
-            ranks |= {f"_{name}_below": F.floor(position), f"_{name}_above": F.ceil(position)}
-        return ranks
-
-    result = order_statistics(cells, keys, neighbours, aggregates)
-    for name, share in quantiles.items():
-        below, above, weight = f"_{name}_below", f"_{name}_above", f"((value_count - 1) * {share}D % 1)"
-        blend = f"if({below} = {above}, {below}, {below} * (1 - {weight}) + {above} * {weight})"
-        result = result.withColumn(name, F.expr(blend)).drop(below, above)
-    return result
+    ranks, blends = {}, {}
+    for i, (name, share) in enumerate(quantiles.items()):
+        below, above, position = f"_below{i}", f"_above{i}", f"(value_count - 1) * {share}D"
+        ranks |= {below: f"floor({position})", above: f"ceil({position})"}
+        between = f"{below} * (1 - {position} % 1) + {above} * ({position} % 1)"
+        blends[name] = F.expr(f"if({below} = {above}, {below}, {between})")
+    return order_statistics(cells, keys, ranks, aggregates).withColumns(blends).drop(*ranks)

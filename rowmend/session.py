@@ -34,10 +34,9 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` that has these settings wherever ``spark`` has none. ``spark`` is left as it is."""
-    chosen = spark.conf.getAll
-    if defaults.keys() <= chosen.keys():
+    if all(spark.conf.get(name, None) is not None for name in defaults):
         return spark
     session = spark.newSession()
-    for name, value in {**defaults, **chosen}.items() - session.conf.getAll.items():
+    for name, value in {**defaults, **spark.conf.getAll}.items() - session.conf.getAll.items():
         session.conf.set(name, value)
     return session

@@ -72,7 +72,9 @@ def learn_repair(register: DataFrame, vocabulary: Vocabulary, location: str) ->
 def load_repair(spark: SparkSession, location: str) -> LearnedRepair:
     """The repair that :func:`learn_repair` saved."""
     saved = Bundle(spark, location)
-    return LearnedRepair({name: saved.read(name) for name in {"donors", *saved.names}}, school.REPAIR)
+    if "donor_points" not in saved:
+        raise FileNotFoundError(f"no repair has been learned at {location}")
+    return LearnedRepair({name: saved.read(name) for name in saved.names}, school.REPAIR)
 
 
 def repair_submissions(feed: DataFrame, repair: LearnedRepair, output: str, every: str | None = None) -> StreamingQuery:

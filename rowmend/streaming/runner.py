@@ -43,13 +43,16 @@ def start(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         bundle = Bundle(batch.sparkSession, output)
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if bundle.notes.get("query_id", query_id) != query_id:
+            raise RuntimeError(f"the tables at {output} were written from another checkpoint")
         if batch_id <= bundle.notes.get("batch_id", -1):
             # The batch must still be computed, or the query's state would miss it.
             batch.write.format("noop").mode("append").save()
             return
         with bundle.change() as draft:
             save_batch(batch, draft)
-            draft.notes["batch_id"] = batch_id
+            draft.notes.update(query_id=query_id, batch_id=batch_id)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/_checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rowmend.scaling import nearest
 from rowmend.scaling.components import connected_components
 from rowmend.scaling.copies import repeat_rows
 from rowmend.scaling.kdforest import KdForest
@@ -98,7 +99,7 @@ def test_quantiles_are_exact_on_hostile_distributions(table, tiny_limits):
 
 def test_order_statistics_end_on_infinite_values(table, tiny_limits):
     cells = table([(0, value) for value in (-np.inf, *range(200), np.inf)], "g int, value double")
-    found = order_statistics(cells, ["g"], lambda n: {"tenth": F.lit(10), "last": n - 1, "beyond": n})
+    found = order_statistics(cells, ["g"], {"tenth": "10", "last": "value_count - 1", "beyond": "value_count"})
     assert found.select("tenth", "last", "beyond").first() == (9.0, np.inf, None)
 
 
@@ -126,12 +127,13 @@ def test_the_forest_finds_what_comparing_all_pairs_finds(seed, size, axes, k, gr
     query, point, _ = KdForest(points, trees, 4).nearest(queries, asked, k, np.full(20, np.inf))
     for i in range(20):
         own = np.flatnonzero(trees == asked[i])
-        nearest = own[np.argsort(((points[own] - queries[i]) ** 2).sum(axis=1), kind="stable")[:k]]
-        assert point[query == i].tolist() == nearest.tolist()
+        closest = own[np.argsort(((points[own] - queries[i]) ** 2).sum(axis=1), kind="stable")[:k]]
+        assert point[query == i].tolist() == closest.tolist()
 
 
-@pytest.mark.parametrize("crowd", [0, 700])
-def test_the_nearest_neighbour_join_is_exact_across_blocks(table, tiny_limits, crowd):
+@pytest.mark.parametrize(("crowd", "levels"), [(0, 1), (700, 1), (700, 2)])
+def test_the_nearest_neighbour_join_is_exact_across_blocks(table, tiny_limits, monkeypatch, crowd, levels):
+    monkeypatch.setattr(nearest, "MAX_SAMPLE", 2000 if levels == 1 else 100)
     dice = np.random.default_rng(3)
     line = np.column_stack([np.zeros(500), dice.normal(size=500)])
     points = {0: np.r_[dice.normal(size=(1500, 2)), line, np.full((crowd, 2), 0.5)], 1: dice.normal(size=(3, 2))}
@@ -141,9 +143,11 @@ def test_the_nearest_neighbour_join_is_exact_across_blocks(table, tiny_limits, c
     asking = table(asking, "space int, x double, y double, query int").selectExpr("*", "space AS s")
     offered = table(offered, "space int, x double, y double, point int")
     wanted = Nearest(["x", "y"], ["point"], 5)
-    index = PointIndex.build(offered, wanted, 3000)
+    saved = {name: stage(df) for name, df in PointIndex.build(offered, wanted, 3000).tables().items()}
+    assert ("fine_sample" in saved) == (levels == 2)
+    assert max(Counter(row._block for row in saved["points"].collect()).values()) <= 3 * nearest.MAX_BLOCK
     found = defaultdict(list)
-    for row in PointIndex.load(stage(index.points), stage(index.layout), wanted).candidates(asking).collect():
+    for row in PointIndex.load(saved, wanted).candidates(asking).collect():
         found[row.s, row.query].append((row.squared_distance, row.point))
     expected = {
         (space, i): np.argsort(((points[space] - query) ** 2).sum(axis=1), kind="stable")[:5].tolist()

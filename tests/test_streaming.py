@@ -67,6 +67,21 @@ def test_a_running_job_publishes_each_batch(spark, awkward, tmp_path):
         assert_rows(saved.read("daily_quality"), connection.sql(streams_sql.STREAM_DAILY_QUALITY).fetchall())
 
 
+def test_submissions_without_a_student_are_quarantined_whole(spark, awkward, tmp_path):
+    feed = stream_feed(spark, str(awkward / "student_feed.parquet"))
+    records.track_latest_valid_values(feed, str(tmp_path)).awaitTermination()
+    nameless = inputs.feed(spark, str(awkward)).where("student_id IS NULL")
+    assert_rows(Bundle(spark, tmp_path).read("quarantine"), nameless)
+
+
+def test_tables_whose_checkpoint_is_gone_are_not_continued(spark, hollow, tmp_path):
+    feed = stream_feed(spark, str(hollow / "student_feed.parquet"))
+    records.gate_submissions(feed, school.RULES, str(tmp_path / "old")).awaitTermination()
+    shutil.copytree(tmp_path / "old", tmp_path / "new", ignore=shutil.ignore_patterns("_checkpoint"))
+    with pytest.raises(Exception, match="written from another checkpoint"):
+        records.gate_submissions(feed, school.RULES, str(tmp_path / "new")).awaitTermination()
+
+
 def test_a_jobs_defaults_yield_to_the_callers_settings_and_leave_them_alone(spark):
     caller = spark.newSession()
     caller.conf.set("spark.sql.shuffle.partitions", "3")

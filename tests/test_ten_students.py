@@ -1,4 +1,7 @@
-"""A register small enough to check by hand. The ninth row is a copy; the tenth is one once its city is canonical."""
+"""A made-up register small enough to check by hand.
+
+The ninth row is a copy, and the tenth becomes one once its city is canonical.
+"""
 
 from dataclasses import replace
 
