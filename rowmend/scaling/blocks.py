@@ -38,7 +38,7 @@ class BlockLayout:
         if len(self.spaces):
             sample = sample.filter(pc.is_in(sample["space"], self.spaces))
             self.forest = KdForest(_positions(sample, axes), _tree_of(sample, self.spaces), leaf_size)
-            self.forest.cover_all_space(len(self.spaces))
+            self.forest.cover_all_space()
 
     def place(self, rows: pa.Table, k: int | None) -> pa.Table:
         """Points (``k`` is None) in their block, or queries in each block that can hold one of their ``k`` nearest.

@@ -18,59 +18,77 @@ def _squared_length(vectors: np.ndarray) -> np.ndarray:
     return sum(axis * axis for axis in vectors.T)
 
 
+def _rows(matrix: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """``matrix[index]``, but several times faster."""
+    return matrix.take(index, axis=0)
+
+
+def _squared_gap(queries: np.ndarray, low: np.ndarray, high: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """The squared distance from each query to its node's box."""
+    return _squared_length(queries - np.clip(queries, _rows(low, node), _rows(high, node)))
+
+
 def _tie_order(positions: np.ndarray) -> np.ndarray:
     """Orders positions that share the coordinate being split, so that halves stay even."""
     return sum(axis * np.pi ** (-i) for i, axis in enumerate(positions.T))
 
 
+def _ranks_per_axis(positions: np.ndarray, ties: np.ndarray) -> np.ndarray:
+    by_tie = np.argsort(ties, kind="stable")
+    ranks = np.empty(positions.shape, dtype=np.int64)
+    for axis, values in enumerate(positions.T):
+        ranks[by_tie[np.argsort(values[by_tie], kind="stable")], axis] = np.arange(len(positions))
+    return ranks
+
+
 class KdForest:
     """Trees over ``positions``; point ``i`` belongs to tree ``trees[i]``, numbered without gaps.
 
-    Nodes are rows of parallel arrays and node ``t`` is the root of tree ``t``. A node covers
-    ``order[start:start + size]``. Its children are ``left`` and ``left + 1``; a leaf has -1.
+    Nodes are rows of parallel arrays, and node ``t`` is the root of tree ``t``. A node covers the
+    points ``order[start:start + size]``, which lie in the box from ``low`` to ``high``. It is
+    halved at ``cut`` on its widest ``axis`` into the nodes ``left`` and ``left + 1``. A leaf has
+    -1 for ``left``.
     """
 
     def __init__(self, positions: np.ndarray, trees: np.ndarray, leaf_size: int):
         ties = _tie_order(positions)
-        by_tie = np.argsort(ties, kind="stable")
-        axis_rank = np.empty(positions.shape, dtype=np.int64)
-        for axis, values in enumerate(positions.T):
-            axis_rank[by_tie[np.argsort(values[by_tie], kind="stable")], axis] = np.arange(len(positions))
-
+        ranks = _ranks_per_axis(positions, ties)
         order = np.argsort(trees, kind="stable")
         size = np.bincount(trees)
         start = np.cumsum(size) - size
+        self.tree_count = len(size)
+
         levels, node_count = [], 0
         while len(size):
             node, slot = _runs(start, size)
             members, first = order[slot], np.cumsum(size) - size
-            low = np.minimum.reduceat(positions[members], first)
-            high = np.maximum.reduceat(positions[members], first)
+            low, high = (extreme.reduceat(_rows(positions, members), first) for extreme in (np.minimum, np.maximum))
             axis = np.argmax(high - low, axis=1)
-            order[slot] = members[np.argsort(node * len(positions) + axis_rank[members, axis[node]])]
-            half, splits = size // 2, size > leaf_size
+            order[slot] = members[np.argsort(node * len(positions) + ranks[members, axis[node]])]
+            half, is_split = size // 2, size > leaf_size
             pivot = order[start + half]
             node_count += len(size)
-            left = np.where(splits, node_count + 2 * (np.cumsum(splits) - 1), -1)
+            left = np.where(is_split, node_count + 2 * (np.cumsum(is_split) - 1), -1)
             levels.append((start, size, low, high, axis, positions[pivot, axis], ties[pivot], left))
-            start = np.column_stack([start, start + half])[splits].ravel()
-            size = np.column_stack([half, size - half])[splits].ravel()
+            start = np.column_stack([start, start + half])[is_split].ravel()
+            size = np.column_stack([half, size - half])[is_split].ravel()
 
         self.order, self.positions = order, positions[order]
-        self.start, self.size, self.low, self.high, self.axis, self.cut, self.cut_tie, self.left = map(
-            np.concatenate, zip(*levels)
-        )
-
-    def cover_all_space(self, tree_count: int) -> None:
-        """Widen each node's box to all positions that :meth:`home` leads to it."""
-        nodes = np.arange(tree_count)
-        self.low[nodes], self.high[nodes] = -np.inf, np.inf
+        nodes = map(np.concatenate, zip(*levels))
+        self.start, self.size, self.low, self.high, self.axis, self.cut, self.cut_tie, self.left = nodes
+        self.regions = self.low, self.high
+
+    def cover_all_space(self) -> None:
+        """Let each node's region be all positions that :meth:`home` leads to it, not just its points' box."""
+        low, high = np.full_like(self.low, -np.inf), np.full_like(self.high, np.inf)
+        nodes = np.arange(self.tree_count)
         while len(nodes := nodes[self.left[nodes] >= 0]):
             lower, upper = self.left[nodes], self.left[nodes] + 1
-            self.low[lower] = self.low[upper] = self.low[nodes]
-            self.high[lower] = self.high[upper] = self.high[nodes]
-            self.high[lower, self.axis[nodes]] = self.low[upper, self.axis[nodes]] = self.cut[nodes]
+            low[lower] = low[upper] = low[nodes]
+            high[lower] = high[upper] = high[nodes]
+            high[lower, self.axis[nodes]] = low[upper, self.axis[nodes]] = self.cut[nodes]
             nodes = np.concatenate([lower, upper])
+        self.regions = low, high
 
     def home(self, queries: np.ndarray, trees: np.ndarray) -> np.ndarray:
         """The one leaf that each query falls in."""
@@ -81,21 +99,34 @@ class KdForest:
             node[rows] = self.left[at] + ((value > cut) | ((value == cut) & (ties[rows] >= self.cut_tie[at])))
         return node
 
-    def reach(self, queries: np.ndarray, trees: np.ndarray, k: int) -> np.ndarray:
-        """A squared distance within which each query is sure to find ``k`` points, or infinity."""
-        leaf = self.home(queries, trees)
+    def _promising_leaf(self, queries: np.ndarray, trees: np.ndarray) -> np.ndarray:
+        """The leaf reached by always going to the nearer box. For a remote query it beats its home."""
+        node = trees.astype(np.int64)
+        while len(rows := np.flatnonzero(self.left[node] >= 0)):
+            left, at = self.left[node[rows]], _rows(queries, rows)
+            to_left, to_right = (_squared_gap(at, self.low, self.high, child) for child in (left, left + 1))
+            node[rows] = left + (to_right < to_left)
+        return node
+
+    def _kth_in_leaf(self, queries: np.ndarray, leaf: np.ndarray, k: int) -> np.ndarray:
         query, slot = _runs(self.start[leaf], self.size[leaf])
         squared = np.full((len(queries), self.size[leaf].max(initial=k)), np.inf)
-        squared[query, slot - self.start[leaf][query]] = _squared_length(queries[query] - self.positions[slot])
+        squared[query, slot - self.start[leaf][query]] = self._squared_distance(queries, query, slot)
         return np.partition(squared, k - 1, axis=1)[:, k - 1]
 
+    def _squared_distance(self, queries: np.ndarray, query: np.ndarray, slot: np.ndarray) -> np.ndarray:
+        return _squared_length(_rows(queries, query) - _rows(self.positions, slot))
+
+    def reach(self, queries: np.ndarray, trees: np.ndarray, k: int) -> np.ndarray:
+        """A squared distance within which each query is sure to find ``k`` points, or infinity."""
+        return self._kth_in_leaf(queries, self._promising_leaf(queries, trees), k)
+
     def leaves_within(self, queries: np.ndarray, trees: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query's index and a leaf whose box lies within its squared ``reach``."""
+        """Pairs of a query's index and a leaf whose region lies within its squared ``reach``."""
         query, node = np.arange(len(queries)), trees.astype(np.int64)
         found = [(query[:0], node[:0])]
         while len(query):
-            at = queries[query]
-            near = _squared_length(at - np.clip(at, self.low[node], self.high[node])) <= reach[query]
+            near = _squared_gap(_rows(queries, query), *self.regions, node) <= reach[query]
             query, node = query[near], node[near]
             left = self.left[node]
             found.append((query[left < 0], node[left < 0]))
@@ -113,7 +144,7 @@ class KdForest:
         query, leaf = self.leaves_within(queries, trees, reach)
         pair, slot = _runs(self.start[leaf], self.size[leaf])
         query = query[pair]
-        squared = _squared_length(queries[query] - self.positions[slot])
+        squared = self._squared_distance(queries, query, slot)
         near = squared <= reach[query]
         query, point, squared = query[near], self.order[slot[near]], squared[near]
         ranked = np.lexsort((point, squared, query))
