@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowmend.functions.columns import nan_to_null, quoted
+from rowmend.functions.columns import nan_to_null, quoted, stack
 from rowmend.functions.numbers import count_true
 from rowmend.functions.text import is_blank
 from rowmend.operators.rules import RangeRule
@@ -38,10 +38,10 @@ def route_rows(df: DataFrame, required: Sequence[str], rules: Sequence[RangeRule
 
 def route_rows_and_copies(df: DataFrame, required: Sequence[str], rules: Sequence[RangeRule]) -> DataFrame:
     """Like :func:`route_rows`, with the last reason ``duplicate`` for all but one of equal rows."""
-    counted = count_copies(df)
-    surplus = repeat_rows(counted, F.col("copies") - 1).withColumn("_fault", F.lit("duplicate"))
-    rows = counted.unionByName(surplus, allowMissingColumns=True)
-    return _routed(rows, [*_faults(required, rules), F.col("_fault")]).drop("copies", "_fault")
+    first = {"_count": F.lit(1).cast("long"), "_fault": F.lit(None).cast("string")}
+    surplus = {"_count": F.expr("copies - 1"), "_fault": "duplicate"}
+    rows = repeat_rows(stack(count_copies(df), [first, surplus], keep=df.columns), F.col("_count"))
+    return _routed(rows, [*_faults(required, rules), F.col("_fault")]).drop("_count", "_fault")
 
 
 def judge_release(df: DataFrame, text_column: str, required: Sequence[str], rules: Sequence[RangeRule]) -> DataFrame:

@@ -18,15 +18,11 @@ from rowmend.scaling.scratch import checkpoint_and_measure
 
 def _per_column(df: DataFrame, counts: Sequence[DataFrame]) -> DataFrame:
     """Each of ``df``'s columns with its name, position and type, and the sums of its ``counts``."""
-    described = [(field.name, position, field.dataType.simpleString()) for position, field in enumerate(df.schema)]
-    names = local_table(df.sparkSession, described, "column_name string, column_position int, dtype string")
+    positions = local_table(df.sparkSession, zip(range(len(df.columns))), "column_position int")
     figures = counts[0].drop("column_position").columns
-    return (
-        union_by_name([names, *counts])
-        .groupBy("column_position")
-        .agg(*[F.max(name).alias(name) for name in ("column_name", "dtype")], *[total(n).alias(n) for n in figures])
-        .select(*names.columns, *figures)
-    )
+    summed = union_by_name([positions, *counts]).groupBy("column_position").agg(*[total(n).alias(n) for n in figures])
+    name, dtype = (F.get(F.lit(list(labels)), "column_position") for labels in zip(*df.dtypes))
+    return summed.select(name.alias("column_name"), "column_position", dtype.alias("dtype"), *figures)
 
 
 def schema_info(df: DataFrame) -> DataFrame:

@@ -26,9 +26,9 @@ def score_new_days(rows: DataFrame, checks: QualityChecks, day: str, location: s
     if finished and first < finished:
         raise ValueError(f"{first} comes before {finished}, which has been scored already")
 
-    fresh = sightings(rows, checks, [day]).groupBy("tally", "digest").agg(F.min(when).alias(day))
+    fresh = sightings(rows, checks, [day]).groupBy("digest", "tally").agg(F.min(when).alias(day))
     if finished:
-        fresh = fresh.join(bundle.read("seen").hint("merge"), ["tally", "digest"], "left_anti")
+        fresh = fresh.join(bundle.read("seen").hint("merge"), ["digest", "tally"], "left_anti")
     with bundle.change() as draft:
         distinct = sighting_tallies(draft.append("seen", fresh), [day])
         added = draft.append("tallies", add_up([row_tallies(rows, checks, [day]), distinct], [day]))

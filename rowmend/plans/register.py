@@ -64,8 +64,11 @@ def append_unseen(batch: DataFrame, vocabulary: Vocabulary, location: str) -> Da
     bundle = Bundle(batch.sparkSession, location)
     canonical = vocabulary.canonicalize(batch.select("submission_id", *school.RECORD_COLUMNS), "city")
     offered = drop_duplicates(canonical, "submission_id")
-    key = row_key(offered, school.RECORD_COLUMNS).alias("_record")
+    key = row_key(offered, school.RECORD_COLUMNS)
+    # The hash in front lets the join's sort tell records apart by their first eight bytes.
+    keys = [F.xxhash64(key).alias("_hash"), key.alias("_record")]
+    held = bundle.read("records").select(*keys)
     # Both sides hold each record once, so this join has no heavy key.
-    unseen = offered.select("*", key).join(bundle.read("records").select(key).hint("merge"), "_record", "left_anti")
+    unseen = offered.select("*", *keys).join(held.hint("merge"), held.columns, "left_anti")
     with bundle.change() as draft:
-        return draft.append("records", unseen.drop("_record"))
+        return draft.append("records", unseen.drop(*held.columns))

@@ -1,10 +1,14 @@
 """Properties of the plans that results alone can't show."""
 
 import re
+from functools import partial
 
 import pytest
 
 from rowmend import school
+from rowmend.operators.duplicates import duplicate_rows
+from rowmend.operators.gate import route_rows_and_copies
+from rowmend.operators.profile import profile
 from rowmend.operators.validity import offending_cells
 from rowmend.queries import defects, duplicates, estimates, filling, inputs, labels, profiling, ranges, repair, scoring
 from tests.support.compare import physical_plan
@@ -64,3 +68,15 @@ def test_free_text_is_not_read_unless_it_is_needed(spark, small, query):
 def test_range_rules_reach_the_scan(spark, small):
     plan = physical_plan(offending_cells(inputs.students(spark, str(small)), school.RULES, "student_id"))
     assert re.search(r"PushedFilters.*GreaterThan\(attendance_pct,100", plan)
+
+
+@pytest.mark.parametrize("operator", [duplicate_rows, partial(route_rows_and_copies, required=[], rules=school.RULES)])
+def test_listing_copies_shuffles_the_table_once(spark, awkward, operator):
+    listed = operator(inputs.students(spark, str(awkward)))
+    listed.collect()
+    final_plan = physical_plan(listed).split("== Initial Plan ==")[0]
+    assert final_plan.count("Scan parquet") == 1
+
+
+def test_distinct_values_are_counted_without_sorting_or_padding_them(spark, small):
+    assert not re.search("Sort|Expand", physical_plan(profile(inputs.results(spark, str(small)))))
