@@ -43,8 +43,8 @@ def inject_nulls(df: DataFrame, row_id: str, shares: Mapping[str, Fraction], see
     lengths = [f"value_count * {share.numerator} div {share.denominator}" for share in shares.values()]
     last_ranks = {f"end{i}": f"{' + '.join(lengths[: i + 1])} - 1" for i in range(len(shares))}
     ticket = random_bits(seed, "blanked", quoted(row_id))
-    tickets = df.select(F.lit(0).alias("whole_table"), ticket.alias("value"))
-    ends = order_statistics(tickets, ["whole_table"], last_ranks).agg(*map(F.max, last_ranks)).first()
+    tickets = df.unpivot([], [ticket.alias("ticket")], "column_name", "value")
+    ends = order_statistics(tickets, ["column_name"], last_ranks).agg(*map(F.max, last_ranks)).first()
     stretches = [F.when(ticket <= F.lit(end), name) for name, end in zip(shares, ends)]
     marked = nan_to_null(df).withColumn("blanked", F.coalesce(*stretches))
     return marked.withColumns({name: F.when(~F.col("blanked").eqNullSafe(name), column(name)) for name in shares})

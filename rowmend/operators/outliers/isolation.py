@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowmend.functions.columns import quoted
+from rowmend.functions.columns import number_cells, quoted
 from rowmend.functions.keys import by_chance, random_bits
 from rowmend.scaling.lookup import Constants
 from rowmend.scaling.parallel import over_all_cores
@@ -110,6 +110,6 @@ def isolation_outliers(
     scored = checkpoint(over_all_cores(rows).mapInArrow(scorer, schema))
 
     flagged = -(-measured["rows"] // one_in)
-    scores = scored.selectExpr("0 AS whole_table", "anomaly_score AS value")
-    bar = order_statistics(scores, ["whole_table"], {"_bar": f"value_count - {flagged}"}).select("_bar")
+    scores = number_cells(scored, ["anomaly_score"])
+    bar = order_statistics(scores, ["column_name"], {"_bar": f"value_count - {flagged}"}).select("_bar")
     return Constants(bar).attach(scored).withColumn("is_outlier", F.expr("anomaly_score >= _bar")).drop("_bar")

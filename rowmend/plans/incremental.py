@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rowmend.functions.columns import quoted
 from rowmend.operators.scorecard import QualityChecks, add_up, row_tallies, scores, sighting_tallies, sightings
-from rowmend.scaling.lookup import without_keys_in
+from rowmend.scaling.lookup import relevant_to, without_keys_in
+from rowmend.scaling.scratch import checkpoint
 from rowmend.sources.bundle import Bundle
 
 
@@ -28,7 +29,9 @@ def score_new_days(rows: DataFrame, checks: QualityChecks, day: str, location: s
 
     fresh = sightings(rows, checks, [day]).groupBy("digest", "tally").agg(F.min(when).alias(day))
     if finished:
-        fresh = fresh.join(bundle.read("seen").hint("merge"), ["digest", "tally"], "left_anti")
+        fresh = checkpoint(fresh)
+        seen = relevant_to(fresh, bundle.read("seen"), ["digest"])
+        fresh = fresh.join(seen.hint("merge"), ["digest", "tally"], "left_anti")
     with bundle.change() as draft:
         distinct = sighting_tallies(draft.append("seen", fresh), [day])
         added = draft.append("tallies", add_up([row_tallies(rows, checks, [day]), distinct], [day]))

@@ -11,6 +11,7 @@ from rowmend.functions.columns import nan_to_null
 from rowmend.functions.keys import row_key
 from rowmend.operators.duplicates import drop_duplicates
 from rowmend.operators.labels import Vocabulary
+from rowmend.scaling.lookup import relevant_to
 from rowmend.sources.bundle import Bundle
 
 
@@ -25,8 +26,9 @@ def start_register(students: DataFrame, location: str) -> Bundle:
 def _newer_submissions(batch: DataFrame, register: DataFrame) -> DataFrame:
     """Each student's latest submission as a row of the register, unless that has a later one."""
     latest = batch.groupBy("student_id").agg(F.max_by(F.struct("*"), school.recency()).alias("latest"))
+    touched = relevant_to(batch, register, ["student_id"])
     # A student's rows in the register come either all from its start or from one submission.
-    held = register.groupBy("student_id").agg(
+    held = touched.groupBy("student_id").agg(
         F.expr("struct(max(submitted_at) AS submitted_at, max(submission_id) AS submission_id) AS held"),
         F.expr("bool_or(outcome <> 'inserted') AS was_registered"),
     )
@@ -62,12 +64,12 @@ def append_unseen(batch: DataFrame, vocabulary: Vocabulary, location: str) -> Da
     Each comes with the first ``submission_id`` that carried it.
     """
     bundle = Bundle(batch.sparkSession, location)
-    canonical = vocabulary.canonicalize(batch.select("submission_id", *school.RECORD_COLUMNS), "city")
-    offered = drop_duplicates(canonical, "submission_id")
+    batch = school.conform(batch, school.FEED_SCHEMA).select("submission_id", *school.RECORD_COLUMNS)
+    offered = drop_duplicates(vocabulary.canonicalize(batch, "city"), "submission_id")
     key = row_key(offered, school.RECORD_COLUMNS)
     # The hash in front lets the join's sort tell records apart by their first eight bytes.
     keys = [F.xxhash64(key).alias("_hash"), key.alias("_record")]
-    held = bundle.read("records").select(*keys)
+    held = relevant_to(batch, bundle.read("records"), ["student_id"]).select(*keys)
     # Both sides hold each record once, so this join has no heavy key.
     unseen = offered.select("*", *keys).join(held.hint("merge"), held.columns, "left_anti")
     with bundle.change() as draft:

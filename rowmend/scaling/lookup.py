@@ -57,13 +57,17 @@ class Lookup:
         size = F.expr(f"coalesce(sum(16L + {row_bytes}), 0)")
         self.table, self.measured = checkpoint_and_measure(table, bytes=size, **aggregates)
 
+    @property
+    def is_small(self) -> bool:
+        return self.measured["bytes"] <= BROADCAST_BYTES
+
     def attach(self, rows: DataFrame, only_where: Column | None = None) -> DataFrame:
         """``rows`` with the table's other columns added, null where a key isn't listed.
 
         ``only_where`` marks the rows whose values will be used. The others are spared the shuffle,
         if there is one, and may get nulls.
         """
-        if self.measured["bytes"] <= BROADCAST_BYTES:
+        if self.is_small:
             return _left_join(rows, F.broadcast(self.table), self.keys)
         if only_where is None:
             return self._salted_join(rows)
@@ -130,3 +134,15 @@ def with_keys_in(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> Dat
 def without_keys_in(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``listed``."""
     return _marked(rows, listed, keys).where("_listed IS NULL").drop("_listed")
+
+
+def relevant_to(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows of ``history`` that share their key with a row of ``batch``.
+
+    Put before a join of the two, it spares a long history the shuffle when the batch is small.
+    """
+    key_hash = F.xxhash64(*map(quoted, keys))
+    wanted = Lookup(batch.select(key_hash.alias("_hash"), F.lit(True).alias("_listed")).distinct(), ["_hash"])
+    if not wanted.is_small:
+        return history
+    return wanted.attach(history.withColumn("_hash", key_hash)).where("_listed").drop("_hash", "_listed")

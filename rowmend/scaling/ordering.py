@@ -1,15 +1,17 @@
 """Row numbers and running totals over orders too long for one window partition.
 
-The rows are range-partitioned and handled range by range. Only the one total per range and group
-goes through a window, which tells each range where it starts.
+The rows are range-partitioned and handled range by range. One total per range and group
+tells each range where it starts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowmend.functions.columns import quoted
+from rowmend.functions.numbers import total
 from rowmend.scaling.lookup import Lookup
 from rowmend.scaling.scratch import checkpoint
 
@@ -22,11 +24,30 @@ def _in_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
     return checkpoint(marked)
 
 
+def _by_range(numbers: Iterable[int]) -> Column:
+    return F.expr(f"get(array({', '.join(f'{number}L' for number in numbers)}), _range)")
+
+
+def _with_table_offsets(ranged: DataFrame, totals: DataFrame) -> DataFrame:
+    """Without groups there is one total per partition, few enough to add up on the spot."""
+    known = {number: (weight, first) for number, weight, first in totals.collect()}
+    weights, firsts = zip(*[known.get(number, (0, 0)) for number in range(max(known, default=0) + 1)])
+    return ranged.withColumns(
+        {
+            "_offset": _by_range(accumulate(weights, initial=0)),
+            "_first_serial": _by_range(firsts),
+            "group_total": F.lit(sum(weights)).cast("long"),
+        }
+    )
+
+
 def _with_offsets(ranged: DataFrame, by: Sequence[str], weight: str) -> DataFrame:
     keys = [quoted(name) for name in by]
     totals = ranged.groupBy(*keys, "_range").agg(
-        F.expr(f"sum({weight})").alias("_weight"), F.min("_serial").alias("_first_serial")
+        total(F.expr(weight)).alias("_weight"), F.min("_serial").alias("_first_serial")
     )
+    if not by:
+        return _with_table_offsets(ranged, totals)
     group = Window.partitionBy(*keys)
     offsets = totals.withColumns(
         {
@@ -45,7 +66,7 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str, by: Sequence[
 
 
 def running_total(df: DataFrame, order_by: Sequence[str], weight: str, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add the sum of ``weight`` up to and including each row as ``name``, and the whole as ``group_total``."""
+    """Add the sum of a whole-number ``weight`` up to each row as ``name``, and over all as ``group_total``."""
     placed = _with_offsets(_in_ranges(df, [*by, *order_by]), by, quoted(weight))
     so_far = Window.partitionBy("_range", *map(quoted, by)).orderBy("_serial")
     running = F.col("_offset") + F.sum(quoted(weight)).over(so_far.rowsBetween(Window.unboundedPreceding, 0))

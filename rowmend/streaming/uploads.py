@@ -35,7 +35,7 @@ def _load_batch(folder: str, batch: DataFrame, draft: Draft) -> None:
     ledger = draft.read("uploads") if "uploads" in draft else None
     empty = empty_uploads(spark, folder)
     if ledger is not None:
-        empty = empty.join(ledger.where("outcome = 'rejected'"), "file", "left_anti")
+        empty = empty.join(ledger.where("outcome = 'rejected'").hint("merge"), "file", "left_anti")
     arrived = batch.unionByName(empty).withColumn("digest", F.sha2("content", 256))
     pages = checkpoint(check_headers(unpack_workbooks(arrived), school.RECORD_COLUMNS))
 

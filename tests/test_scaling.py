@@ -14,7 +14,7 @@ from rowmend.scaling import nearest
 from rowmend.scaling.components import connected_components
 from rowmend.scaling.copies import repeat_rows
 from rowmend.scaling.kdforest import KdForest
-from rowmend.scaling.lookup import Lookup
+from rowmend.scaling.lookup import Lookup, relevant_to
 from rowmend.scaling.nearest import Nearest, PointIndex
 from rowmend.scaling.ordering import number_rows, running_total
 from rowmend.scaling.quantiles import exact_quantiles, order_statistics
@@ -65,10 +65,17 @@ def test_a_large_lookup_with_several_rows_per_heavy_key_repeats_none(table, tiny
     assert_rows(found.groupBy("v").count(), [("a", 100), ("b", 100)])
 
 
+def test_only_a_small_batch_narrows_the_history_down(table, tiny_limits):
+    history = table(zip([None, *range(500)]), "k long")
+    assert_rows(relevant_to(table(zip([7, 7, None, -1]), "k long"), history, ["k"]), zip([7, None]))
+    assert relevant_to(history, history, ["k"]) is history
+
+
 def test_row_numbers_and_running_totals_continue_across_ranges(table, unmerged_partitions):
     rows = [(group, order, order % 7) for group, size in (("a", 300), (None, 20), ("b", 1)) for order in range(size)]
     df, sizes = table(rows[::-1], "g string, o int, w int"), Counter(group for group, *_ in rows)
     assert_rows(number_rows(df, ["o"], "n", by=["g"], start=1), [(g, o, w, o + 1, sizes[g]) for g, o, w in rows])
+    assert_rows(number_rows(df.where("g = 'a'"), ["o"], "n"), [(g, o, w, o, 300) for g, o, w in rows[:300]])
     sums = list(itertools.accumulate(order % 7 for order in range(300)))
     expected = [(g, o, w, sums[o], sums[sizes[g] - 1]) for g, o, w in rows]
     assert_rows(running_total(df, ["o"], "w", "s", by=["g"]), expected)
