@@ -26,6 +26,8 @@ def _draw(pool: Pool, bits: Column) -> Column:
 
 def synthetic_table(spark: SparkSession, rows: int, row_id: str, pools: Mapping[str, Pool], seed: int) -> DataFrame:
     """Rows numbered from 1, each column drawn uniformly from a range of whole numbers or a list of texts."""
+    if rows < 0:
+        raise ValueError(f"a table can't have {rows} rows")
     drawn = [_draw(pool, random_bits(seed, name, "id")).alias(name) for name, pool in pools.items()]
     tasks = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_TASK)
     return spark.range(1, rows + 1, numPartitions=tasks).select(F.col("id").alias(row_id), *drawn)
@@ -35,8 +37,8 @@ def inject_nulls(df: DataFrame, row_id: str, shares: Mapping[str, Fraction], see
     """Blank each column in exactly its share of the rows, rounded down, and no row twice.
 
     The rows are put in a random order by their unique ``row_id``, and each column takes the next
-    stretch. Only the ends of the stretches are looked for, so nothing is sorted or shuffled. The
-    new column ``blanked`` names the column that a row lost.
+    stretch. Only the ends of the stretches are looked for, so the table is never sorted or shuffled.
+    The new column ``blanked`` names the column that a row lost.
     """
     if sum(shares.values()) > 1:
         raise ValueError("the shares add up to more than the whole table")

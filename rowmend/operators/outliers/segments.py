@@ -16,9 +16,12 @@ from rowmend.functions.columns import quoted
 from rowmend.scaling.lookup import Lookup
 from rowmend.scaling.scratch import checkpoint_and_measure
 
+# The summary: its size, how often it may be redrawn, and the share of the squared distance it may hide.
 GRID_CELLS = 64**3
 MAX_SUMMARIES = 5
 HIDDEN_SHARE = 0.05
+
+# The search: starts on the summary, and the share of rows that may still change segment at the end.
 STARTS = 12
 SETTLED_SHARE = 0.001
 MAX_PASSES = 200

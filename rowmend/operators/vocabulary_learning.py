@@ -34,9 +34,12 @@ FILLERS = ("", "na", "none", "null", "unknown")
 EVIDENCE = ("vocabulary", "same_subject", "typo", "code")
 
 MIN_ROWS_FOR_NEW_LABEL = 5
+# Shorter names are too often one letter apart by chance.
 MIN_TYPO_LENGTH = 5
+# One typo makes up no more than about this share of a name's rows.
 TYPO_RATE = 0.01
 MAX_CODE_LENGTH = 5
+# The share of the evidence that must agree before it decides anything.
 MAJORITY = 0.6
 
 _ACCENTED_LATIN = (*range(0xC0, 0x250), *range(0x1E00, 0x1F00))

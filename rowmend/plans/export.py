@@ -1,4 +1,4 @@
-"""Handing results back as Excel workbooks."""
+"""Handing results back as Excel workbooks. Files of the same name are overwritten, and no others are touched."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

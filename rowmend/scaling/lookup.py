@@ -11,6 +11,8 @@ from rowmend.scaling.parallel import task_count
 from rowmend.scaling.scratch import checkpoint, checkpoint_and_measure
 
 BROADCAST_BYTES = 16 << 20
+
+# A key gets one salt per so many rows. A stream can't be sampled, so all of its keys get a few.
 ROWS_PER_SALT = 100_000
 MAX_SALTED_KEYS = 100_000
 STREAM_SALTS = 16

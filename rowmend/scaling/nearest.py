@@ -36,11 +36,14 @@ from rowmend.scaling.shipping import ship_with_tasks
 
 ship_with_tasks(BlockLayout.__module__, KdForest.__module__)
 
+# A task holds one block's points, and at most as many queries, in memory at a time.
 MIN_BLOCK = 4_096
 MAX_BLOCK = 250_000
 BLOCKS_PER_TASK = 4
-MAX_SAMPLE = 2_000_000
 MAX_TASKS = 100_000
+
+# The sample is collected and broadcast. More sampled points per block give queries a tighter reach.
+MAX_SAMPLE = 2_000_000
 SAMPLE_PER_NEIGHBOUR = 16
 
 

@@ -61,7 +61,7 @@ def order_statistics(
     Ranks count from 0 and are SQL in terms of the group's ``value_count``, such as
     ``value_count - 1`` for the last. A rank outside the group gives null. The result also has
     ``value_count``, ``min_value``, ``max_value`` and any further ``aggregates``, which share the
-    first pass. There must be at least one key.
+    first pass. There must be at least one key that isn't a literal, such as an unpivot's column name.
     """
     names = [quoted(key) for key in keys]
     summary = cells.groupBy(*names).agg(

@@ -36,6 +36,11 @@ def _relationships(archive: zipfile.ZipFile, part: str) -> list[tuple[str, str,
     ]
 
 
+def _main_part(archive: zipfile.ZipFile) -> str:
+    links = _relationships(archive, "") if "_rels/.rels" in archive.namelist() else []
+    return next((member for _, kind, member in links if kind == "officeDocument"), "xl/workbook.xml")
+
+
 def _namespace(element: ElementTree.Element) -> str:
     return element.tag[: element.tag.find("}") + 1]
 
@@ -77,8 +82,9 @@ def _in_sheet(number: int) -> int:
 def read_sheet(content: bytes, preferred: str) -> tuple[str, list[tuple[int, list[Cell]]]]:
     """The name and the numbered non-empty rows of the sheet named ``preferred``, else the first tab."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        workbook = ElementTree.fromstring(archive.read("xl/workbook.xml"))
-        ns, links = _namespace(workbook), _relationships(archive, "xl/workbook.xml")
+        main_part = _main_part(archive)
+        workbook = ElementTree.fromstring(archive.read(main_part))
+        ns, links = _namespace(workbook), _relationships(archive, main_part)
         tabs = list(workbook.iter(f"{ns}sheet"))
         tab = next((tab for tab in tabs if tab.get("name") == preferred), tabs[0])
         (link_id,) = (value for key, value in tab.attrib.items() if key.endswith("}id"))
