@@ -22,6 +22,18 @@ ship_with_tasks(__name__)
 EDGES_PER_TASK = 250_000
 
 
+def merged_roots(root: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Given each node's ``root``, its root once the pairs of nodes in ``edges`` are connected too."""
+    edges = root[edges]
+    while len(edges := edges[edges[:, 0] != edges[:, 1]]):
+        root = root.copy()
+        np.minimum.at(root, edges.max(axis=1), edges.min(axis=1))
+        while not np.array_equal(root[root], root):
+            root = root[root]
+        edges = root[edges]
+    return root
+
+
 def _merge_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = [np.column_stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if not ends:
@@ -30,12 +42,7 @@ def _merge_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # With representatives in id order, a long chain could lose just one node per level.
     shuffled = np.random.default_rng(len(nodes)).permutation(len(nodes))
     nodes, edges = nodes[np.argsort(shuffled)], shuffled[edges.reshape(-1, 2)]
-    root = np.arange(len(nodes))
-    while len(edges := edges[edges[:, 0] != edges[:, 1]]):
-        np.minimum.at(root, edges.max(axis=1), edges.min(axis=1))
-        while not np.array_equal(root[root], root):
-            root = root[root]
-        edges = root[edges]
+    root = merged_roots(np.arange(len(nodes)), edges)
     yield pa.record_batch({"node": nodes, "component": nodes[root]})
 
 
@@ -45,7 +52,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if not measured["edges"]:
         return edges.toDF("node", "component")
     shares = math.ceil(measured["edges"] / EDGES_PER_TASK)
-    merged = edges.repartitionByRange(shares, "a", "b").mapInArrow(_merge_share, "node long, component long")
+    dealt = edges.coalesce(1) if shares == 1 else edges.repartitionByRange(shares, "a", "b")
+    merged = dealt.mapInArrow(_merge_share, "node long, component long")
     if shares == 1:
         return merged
     # A node has at most one row per share.
