@@ -21,9 +21,9 @@ class Boosting:
     bins: int = 64
     pair_bins: int = 16
     pairs: int = 6
-    cycles: int = 40
-    learning_rate: float = 0.05
-    leaf_penalty: float = 2.0
+    cycles: int = 80
+    learning_rate: float = 0.02
+    leaf_penalty: float = 0.02
 
 
 @dataclass

@@ -13,7 +13,8 @@ from rowmend.scaling.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_ARRAYS = "vectors array<double>, members array<int>, node_sizes array<int>, layer_sizes array<int>, neighbours array<int>"
+_ARRAYS = """vectors array<double>, members array<int>, node_sizes array<int>,
+    layer_sizes array<int>, neighbours array<int>"""
 # The graph is walked in single precision. Nodes this close to the last place are all scored again in double.
 _ROUNDING = 1e-5
 
@@ -92,7 +93,7 @@ def build_graph_index(
 def nearest_by_cosine(
     index: DataFrame, queries: DataFrame, k: int, row_id: str = "vec_id", vector: str = "embedding", beam: int = 256
 ) -> DataFrame:
-    """Each query's ``k`` nearest rows found, as ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine ``score``.
+    """Each query's ``k`` nearest rows found, as ``query_id``, ``rank`` from 1, ``vec_id`` and exact ``score``.
 
     A wider ``beam`` finds more of the true neighbours. Ties go to the smaller id. A query never finds its own id or
     a vector of another length, and gets fewer rows if there are no more. Unusable queries get none. A repeated

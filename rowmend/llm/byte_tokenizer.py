@@ -34,9 +34,10 @@ def _require_plain_byte_level(spec: dict) -> None:
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     flags = ("single_word", "lstrip", "rstrip")
-    is_byte_level = model.get("type") == "BPE" and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    kind = model.get("type"), splitter.get("type"), splitter.get("use_regex", True)
     has_extras = spec.get("normalizer") or splitter.get("add_prefix_space") or any(map(model.get, extras))
-    if not is_byte_level or has_extras or any(token.get(flag) for token in spec["added_tokens"] for flag in flags):
+    has_flags = any(token.get(flag) for token in spec["added_tokens"] for flag in flags)
+    if kind != ("BPE", "ByteLevel", True) or has_extras or has_flags:
         raise ValueError("only plain byte-level BPE is supported, without a normalizer, prefixes or suffixes")
 
 
@@ -73,7 +74,9 @@ class ByteTokenizer:
 
     def _encode_segments(self, segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all segments, and how many each has. Every distinct word is merged only once."""
-        special = {number: self.special_ids[segment] for number, segment in enumerate(segments) if segment in self.special_ids}
+        special = {
+            number: self.special_ids[segment] for number, segment in enumerate(segments) if segment in self.special_ids
+        }
         # One byte, and so one token, keeps the place of a special token.
         segments = [b"?" if number in special else segment for number, segment in enumerate(segments)]
         data, starts = b"".join(segments), offsets_of(list(map(len, segments)))

@@ -80,7 +80,9 @@ def read_until_certain(
     return best, scores, read
 
 
-def _search_shard(shard: Arrays, query_ids: np.ndarray, scaled: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _search_shard(
+    shard: Arrays, query_ids: np.ndarray, scaled: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     ids, queries = shard["ids"], _whole(scaled)
     vectors = shard["vectors"].reshape(len(ids), -1)
     for query_id, query, (floors, ceilings) in zip(query_ids, queries, score_bounds(shard, queries)):
@@ -108,11 +110,18 @@ def build_approximation_file(
     """
     if not 1 <= bits <= 7:
         raise ValueError("a cell number must have 1 to 7 bits")
-    return build_shards(_scaled(table, row_id, vector, scale), shard_size, partial(approximate_shard, bits=bits), _ARRAYS)
+    return build_shards(
+        _scaled(table, row_id, vector, scale), shard_size, partial(approximate_shard, bits=bits), _ARRAYS
+    )
 
 
 def top_inner_products(
-    index: DataFrame, queries: DataFrame, k: int, row_id: str = "vec_id", vector: str = "embedding", scale: float = SCALE
+    index: DataFrame,
+    queries: DataFrame,
+    k: int,
+    row_id: str = "vec_id",
+    vector: str = "embedding",
+    scale: float = SCALE,
 ) -> DataFrame:
     """Exactly each query's ``k`` highest scores, as ``query_id``, ``rank`` from 1, ``vec_id`` and a whole ``score``.
 

@@ -25,11 +25,13 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     The reach doubles with each pass, which takes n log n steps where appending to an array would take n squared.
     """
 
-    def widen(partial: Column, level: Column) -> Column:
+    def widen(so_far: Column, level: Column) -> Column:
         reach = F.pow(F.lit(2), level).cast("int")
-        return F.transform(partial, lambda own, at: F.when(at < reach, own).otherwise(combine(partial[at - reach], own)))
+        return F.transform(so_far, lambda own, at: F.when(at < reach, own).otherwise(combine(so_far[at - reach], own)))
 
-    return let(values, lambda start: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int")), start, widen))
+    return let(
+        values, lambda start: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int")), start, widen)
+    )
 
 
 def uniform(*keys: object) -> Column:

@@ -68,7 +68,11 @@ def _with_dropped_positions(rows: DataFrame, sightings: DataFrame, boilerplate:
 
 
 def remove_boilerplate(
-    docs: DataFrame, text: str = "text", site: str = "source", min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS
+    docs: DataFrame,
+    text: str = "text",
+    site: str = "source",
+    min_sites: int = MIN_SITES,
+    sketch_bits: int = SKETCH_BITS,
 ) -> DataFrame:
     """Take every line that stands on at least ``min_sites`` sites out of all texts; add ``n_lines`` and ``n_removed``.
 

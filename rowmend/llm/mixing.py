@@ -86,7 +86,12 @@ def _with_copies(docs: DataFrame, mix: Mix, doc_id: str, text: str, source: str,
 
 
 def plan_mix(
-    docs: DataFrame, mix: Mix, doc_id: str = "doc_id", text: str = "text", source: str = "source", size: Column | None = None
+    docs: DataFrame,
+    mix: Mix,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    size: Column | None = None,
 ) -> DataFrame:
     """Add each document's ``size`` and ``copies`` in the mix, and its source's ``source_size`` and ``target``.
 
@@ -103,7 +108,12 @@ def plan_mix(
 
 
 def mix_sources(
-    docs: DataFrame, mix: Mix, doc_id: str = "doc_id", text: str = "text", source: str = "source", size: Column | None = None
+    docs: DataFrame,
+    mix: Mix,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    size: Column | None = None,
 ) -> DataFrame:
     """The mix itself: each row, with its columns unchanged, as often as :func:`plan_mix` says."""
     given, planned = _with_copies(docs, mix, doc_id, text, source, size)

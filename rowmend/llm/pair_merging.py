@@ -64,7 +64,8 @@ class MergeTable:
 
     def merge(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge consecutive words of these ``lengths`` until no pair is left. Gives the tokens and the new lengths."""
-        symbols, words, count = symbols.copy(), np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), len(lengths)
+        count = len(lengths)
+        symbols, words = symbols.copy(), np.repeat(np.arange(count, dtype=np.int32), lengths)
         ranks = self._ranks_at(np.arange(len(symbols)), symbols, words)
         finished = [(symbols[:0], words[:0])]
         while len(symbols):

@@ -12,7 +12,7 @@ the lower bound and then exactly, and passes on only a spanning forest of the li
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +55,7 @@ def _placements(points: DataFrame, max_distance: int) -> DataFrame:
     for grid in range(grids):
         axes = [_SEGMENT_MASK << shift for shift in _SEGMENTS[grid::grids]]
         steps = [0, *axes] if max_distance >= grids else [0]
-        places += [f"named_struct('grid', {_signed(reduce(int.__or__, axes))}, 'axis', {_signed(axis)})" for axis in steps]
+        places += [f"named_struct('grid', {_signed(sum(axes))}, 'axis', {_signed(axis)})" for axis in steps]
     # A unary count falls by one when it is shifted within its segment.
     stepped = "(point & grid & ~axis) | (shiftrightunsigned(point & axis, 1) & axis)"
     return (
@@ -75,7 +75,8 @@ def _meetings(points: DataFrame, max_distance: int) -> DataFrame:
         crowded.attach(_placements(points, max_distance))
         .fillna({"tiles": 1})
         .selectExpr("*", "pmod(xxhash64(fingerprint), tiles) AS own", "explode(sequence(0, tiles - 1)) AS other")
-        .selectExpr("xxhash64(cell, least(own, other), greatest(own, other)) AS meeting", "is_visitor", "point", "fingerprint")
+        .withColumn("meeting", F.expr("xxhash64(cell, least(own, other), greatest(own, other))"))
+        .select("meeting", "is_visitor", "point", "fingerprint")
     )
 
 
@@ -119,5 +120,5 @@ def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     spread = fingerprints.select("fingerprint").distinct().repartition(cores)
     points, measured = checkpoint_and_measure(spread.withColumn("point", _point("fingerprint")), rows=F.count("*"))
     gathered = _meetings(points, max_distance).repartition(max(cores, measured["rows"] // POINTS_PER_TASK), "meeting")
-    compare = partial(_spanning_links, max_distance=max_distance)
-    return gathered.sortWithinPartitions("meeting", "is_visitor", "fingerprint").mapInArrow(compare, "a long, b long").distinct()
+    in_order = gathered.sortWithinPartitions("meeting", "is_visitor", "fingerprint")
+    return in_order.mapInArrow(partial(_spanning_links, max_distance=max_distance), "a long, b long").distinct()

@@ -46,7 +46,8 @@ def train_quality_model(
     marks = labels.select(column(doc_id), column(label).cast("double")).toDF("doc_id", "label").where("label IN (0, 1)")
     known = marks.distinct().join(texts.select("doc_id").distinct().hint("merge"), "doc_id")
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_training_rows)
-    measured = texts.join(F.broadcast(sample), "doc_id").select("doc_id", "label", _features(F.col("text")).alias("values"))
+    labelled = texts.join(F.broadcast(sample), "doc_id")
+    measured = labelled.select("doc_id", "label", _features(F.col("text")).alias("values"))
     # One id can have several texts, so the bound is applied once more.
     rows = measured.distinct().orderBy(F.xxhash64("doc_id", "label", "values")).limit(max_training_rows).toArrow()
     values = pc.list_flatten(rows["values"]).to_numpy().reshape(-1, len(FEATURES))
@@ -72,6 +73,8 @@ def score_quality(docs: DataFrame, model: AdditiveModel, text: str = "text", out
     return docs.withColumn(output, quality_score(column(text), model))
 
 
-def keep_good_documents(docs: DataFrame, model: AdditiveModel, text: str = "text", min_score: float = MIN_SCORE) -> DataFrame:
+def keep_good_documents(
+    docs: DataFrame, model: AdditiveModel, text: str = "text", min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows, unchanged, whose :func:`quality_score` is at least ``min_score``."""
     return docs.where(quality_score(column(text), model) >= min_score)

@@ -68,7 +68,8 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, counted by kind, with a digest of those of a known shape."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     def counted(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -135,7 +136,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out of the training."""
     docs = read_table(spark, sf_dir, "documents")
     predicted = (F.col("score") >= MIN_SCORE).cast("int").alias("predicted")
-    return score_quality(docs, quality_model(docs, sf_dir)).select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+    scored = score_quality(docs, quality_model(docs, sf_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

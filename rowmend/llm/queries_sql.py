@@ -1,7 +1,7 @@
 """The corpus reports that plain DuckDB SQL can state. The tests compare the queries with these."""
 
 LINE_DEDUP = r"""
-WITH docs AS (SELECT row_number() OVER () AS row, doc_id, source, text, string_split(text, chr(10)) AS parts FROM documents),
+WITH docs AS (SELECT *, row_number() OVER () AS row, string_split(text, chr(10)) AS parts FROM documents),
 lines AS (
     SELECT row, source, line, place, trim(line, E' \t\r\f' || chr(11)) AS content
     FROM (SELECT row, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS place FROM docs)

@@ -15,6 +15,8 @@ from rowmend.llm import randomness
 from rowmend.llm.expressions import let, record, running
 
 RANDOM = "random"
+# Letters of one case, or digits alone, show no encoding.
+_WORD_OR_NUMBER = "^(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)=*$"
 
 
 @dataclass(frozen=True)
@@ -97,8 +99,7 @@ def _tested_tokens(text: Column, settings: RandomnessSettings) -> Column:
     """Every long stretch of key characters, with its deviation. Where one fails, its alphanumeric parts stand in."""
 
     def tokens(within: Column, regex: str, offset: Column) -> Column:
-        # Letters of one case, or digits alone, are a word or a number and show no encoding.
-        mixed = F.filter(_matches(within, regex), lambda match: ~match["value"].rlike("^(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)=*$"))
+        mixed = F.filter(_matches(within, regex), lambda match: ~match["value"].rlike(_WORD_OR_NUMBER))
         return F.transform(
             mixed,
             lambda match: let(
@@ -139,7 +140,8 @@ def _without_covered_tokens(spans: Column) -> Column:
     return let(
         running(spans["end"], F.greatest),
         lambda reached: F.filter(
-            spans, lambda span, at: (span["kind"] != RANDOM) | (span["end"] > F.coalesce(F.get(reached, at - 1), F.lit(0)))
+            spans,
+            lambda span, at: (span["kind"] != RANDOM) | (span["end"] > F.coalesce(F.get(reached, at - 1), F.lit(0))),
         ),
     )
 
@@ -164,6 +166,7 @@ def find_secrets(
         raise ValueError("the tests need tokens of at least two characters")
     content = F.coalesce(column(text), F.lit(""))
     shaped = [_shaped_spans(content, pattern, order) for order, pattern in enumerate(patterns)]
-    spans = let(F.sort_array(F.concat(*shaped, _random_spans(content, settings, len(patterns)))), _without_covered_tokens)
+    found = F.concat(*shaped, _random_spans(content, settings, len(patterns)))
+    spans = let(F.sort_array(found), _without_covered_tokens)
     fields = ("kind", "start", "end", "encoding", "p_value")
     return docs.withColumn(output, F.transform(spans, lambda span: record(**{name: span[name] for name in fields})))

@@ -29,7 +29,8 @@ _POSITION_MASK = (1 << 33) - 1
 
 def _permuted_locally(rows: DataFrame, seed: int) -> DataFrame:
     keyed = rows.withColumn("key", F.xxhash64(F.lit("send"), F.lit(seed), F.monotonically_increasing_id()))
-    placed = {"partition": F.spark_partition_id(), "position": F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)}
+    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+    placed = {"partition": F.spark_partition_id(), "position": position}
     return keyed.sortWithinPartitions("key").withColumns(placed).drop("key")
 
 
@@ -47,7 +48,7 @@ def _with_slots(rows: DataFrame, pieces: int, seed: int) -> DataFrame:
     key = uniform("receive", seed, F.col("partition"), F.col("position"))
     keyed = rows.withColumn("key", key).withColumn("piece", F.floor(F.col("key") * pieces))
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("piece")) - F.col("count")
-    starts = Lookup(keyed.groupBy("shard", "piece").count().select("shard", "piece", earlier.alias("start")), ["shard", "piece"])
+    starts = Lookup(keyed.groupBy("shard", "piece").count().withColumn("start", earlier), ["shard", "piece"])
     within = Window.partitionBy("shard", "piece").orderBy("key", "partition", "position")
     return starts.attach(keyed).withColumn("slot", F.col("start") + F.row_number().over(within) - 1)
 
@@ -71,7 +72,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     sizes = permuted.groupBy("partition").agg(F.count("*").alias("rows"))
     matrix = Lookup(communication_matrix(sizes, (measured["last"] or 0) + 1, shards, seed), ["partition"])
     pieces = math.ceil(max(measured["rows"] / ROWS_PER_PIECE, PIECES_PER_TASK * tasks) / shards)
-    return given.restore(_with_slots(_with_shards(permuted, matrix, shards), pieces, seed), {"shard": "shard", "slot": "slot"})
+    placed = _with_slots(_with_shards(permuted, matrix, shards), pieces, seed)
+    return given.restore(placed, {"shard": "shard", "slot": "slot"})
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -62,7 +62,8 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 def _with_groups(printed: DataFrame, max_distance: int, first: Column) -> DataFrame:
     """Add the least value of ``first`` in each row's group, and the group's size. Both are null for a lone row."""
-    grouped = merge_labels(printed.withColumn("group", F.col("fingerprint")), "group", near_links(printed, max_distance))
+    links = near_links(printed, max_distance)
+    grouped = merge_labels(printed.withColumn("group", F.col("fingerprint")), "group", links)
     groups = grouped.groupBy("group").agg(F.min(first).alias("first"), F.count("*").alias("group_size"))
     return Lookup(groups.where("group_size > 1"), ["group"], rows_per_key="group_size").attach(grouped)
 
@@ -102,8 +103,12 @@ def drop_near_duplicates(
     printed = stage(given.rows.select(*keys, fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     identity = F.struct(F.isnull("doc_id").alias("lacks_id"), *keys)
     contested = _with_groups(printed, max_distance, identity).where("first IS NOT NULL")
-    verdicts = contested.groupBy(*keys).agg(F.bool_or(identity != F.col("first")).alias("loses"), F.count("*").alias("rows"))
-    listed = Lookup(verdicts.where("loses OR rows > 1"), keys, rows_per_key="rows", repeated=F.count_if(~F.col("loses")))
+    verdicts = contested.groupBy(*keys).agg(
+        F.bool_or(identity != F.col("first")).alias("loses"), F.count("*").alias("rows")
+    )
+    listed = Lookup(
+        verdicts.where("loses OR rows > 1"), keys, rows_per_key="rows", repeated=F.count_if(~F.col("loses"))
+    )
     judged = listed.attach(given.rows.drop("text"))
     kept = judged.where("loses IS NULL")
     if listed.measured["repeated"]:

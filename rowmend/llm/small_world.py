@@ -91,7 +91,8 @@ class SmallWorld:
             seen[walker, node] = place + 1
             once = seen[walker, node] == place + 1
             scores = np.full(met.shape, -np.inf, np.float32)
-            scores[row[once], place[once]] = np.einsum("ij,ij->i", targets.take(walker[once], 0), self.points.take(node[once], 0))
+            pairs = targets.take(walker[once], 0), self.points.take(node[once], 0)
+            scores[row[once], place[once]] = np.einsum("ij,ij->i", *pairs)
             pooled = np.hstack([closeness[rows], scores])
             kept = np.argpartition(pooled, -beam, axis=1)[:, -beam:]
             closeness[rows] = np.take_along_axis(pooled, kept, 1)

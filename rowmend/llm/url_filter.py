@@ -91,15 +91,17 @@ def index_rules(rules: DataFrame, addresses: DataFrame) -> DataFrame:
     choices = _compiled(rules).withColumn("token", F.explode("tokens")).drop("tokens")
     in_rules = with_keys_in(_address_tokens(addresses), choices.select("token").distinct(), ["token"])
     frequencies = Lookup(in_rules.groupBy("token").agg(F.count("*").alias("addresses")), ["token"])
-    rarity = F.struct(F.coalesce("addresses", F.lit(0)), -F.length("token"), "token")
-    return frequencies.attach(choices).groupBy("action", "scope", "rule", "regex").agg(F.min(rarity)["token"].alias("token"))
+    rarest = F.min(F.struct(F.coalesce("addresses", F.lit(0)), -F.length("token"), "token"))["token"]
+    return frequencies.attach(choices).groupBy("action", "scope", "rule", "regex").agg(rarest.alias("token"))
 
 
 def _winning_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     candidates = Lookup(index_rules(rules, addresses), ["token"]).attach(_address_tokens(addresses))
     searched = F.when(F.col("scope") == "host", F.regexp_extract("address", "[^/?]*", 0)).otherwise(F.col("address"))
     fitting = candidates.where(F.regexp_like(searched, F.col("regex")))
-    precedence = record(is_site=F.col("scope") == "site", length=F.length("rule"), action=F.col("action"), rule=F.col("rule"))
+    precedence = record(
+        is_site=F.col("scope") == "site", length=F.length("rule"), action=F.col("action"), rule=F.col("rule")
+    )
     return fitting.groupBy("address").agg(F.max(precedence).alias("winner"))
 
 

@@ -83,7 +83,7 @@ def search_shards(index: DataFrame, queries: DataFrame, k: int, search: Searcher
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    is_whole = index.schema["vectors"].dataType.elementType.typeName() == "long"
+    score_type = index.schema["vectors"].dataType.elementType.simpleString()
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,8 +93,10 @@ def search_shards(index: DataFrame, queries: DataFrame, k: int, search: Searcher
                 query_ids = arrays["query_ids"]
                 ids, scores = zip(*search(arrays, query_ids, arrays["queries"].reshape(len(query_ids), -1)))
                 asked = np.repeat(query_ids, list(map(len, ids)))
-                yield pa.record_batch({"query_id": asked, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
+                yield pa.record_batch(
+                    {"query_id": asked, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)}
+                )
 
-    found = _visits(index, queries).mapInArrow(answer, f"query_id long, vec_id long, score {'long' if is_whole else 'double'}")
+    found = _visits(index, queries).mapInArrow(answer, f"query_id long, vec_id long, score {score_type}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -5,7 +5,6 @@ run of white space, less its last character if something else follows.
 """
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 
 from rowmend.scaling.shipping import ship_with_tasks

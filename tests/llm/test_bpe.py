@@ -16,7 +16,9 @@ from rowmend.llm.bpe import decode_tokens, encode_texts
 from rowmend.llm.byte_tokenizer import ByteTokenizer
 from tests.support.compare import assert_rows, physical_plan
 
-PARTS = ["'", "'s", "'ll", "re", "ve", "t", "D", " ", "  ", "\n", "\t", "\xa0", "\u3000", "\x1c", "\x85", "\0", "a", "aa"]
+PARTS = [
+    "'", "'s", "'ll", "re", "ve", "t", "D", " ", "  ", "\n", "\t", "\xa0", "\u3000", "\x1c", "\x85", "\0", "a", "aa"
+]
 PARTS += ["the", "1", "½", "!", "=", "é", "e\u0301", "中", "。", "😀", "<|endoftext|>", "<|endof", "?"]
 
 
@@ -54,8 +56,12 @@ def test_every_character_splits_words_like_in_the_library(ours, library):
 
 def test_very_long_words(ours, library):
     chance = random.Random(11)
-    words = ["".join(chance.choices(letters, k=30_000)) for letters in (string.ascii_letters, "ab", "01", "-=*", "ÃÂ", "的一是")]
-    runs = ["".join(chance.choice(signs) * chance.randint(1, 700) for _ in range(150)) for signs in ("-=_.*#", "aeo", "019")]
+    words = [
+        "".join(chance.choices(letters, k=30_000)) for letters in (string.ascii_letters, "ab", "01", "-=*", "ÃÂ", "的一是")
+    ]
+    runs = [
+        "".join(chance.choice(signs) * chance.randint(1, 700) for _ in range(150)) for signs in ("-=_.*#", "aeo", "019")
+    ]
     assert_like_the_library(ours, library, [*words, *runs, "a" * 300_001, " " * 5_000 + "x", "\n" * 5_001, "ÃÂ" * 999])
 
 

@@ -39,10 +39,16 @@ def test_a_run_equals_its_stages(spark, medium, results):
 
 
 @pytest.mark.parametrize("name, apply_stage", corpus_pipeline.STAGES)
-def test_each_stage_takes_odd_rows_and_empty_tables(spark, small, table, cluttered, assert_clutter_kept, name, apply_stage):
+def test_each_stage_takes_odd_rows_and_empty_tables(
+    spark, small, table, cluttered, assert_clutter_kept, name, apply_stage
+):
     sample = spark.read.parquet(str(small / "documents.parquet"))
-    odd = table([(None,) * 5, (-1, "", None, None, 0), (-2, "many words. " * 200_000, "en", None, None)] * 2, sample.schema)
-    docs = cluttered(sample.union(sample).union(odd).selectExpr("*", "0 AS score", "0 AS n_removed", "0 AS size", "0 AS decoded"))
+    odd = table(
+        [(None,) * 5, (-1, "", None, None, 0), (-2, "many words. " * 200_000, "en", None, None)] * 2, sample.schema
+    )
+    docs = cluttered(
+        sample.union(sample).union(odd).selectExpr("*", "0 AS score", "0 AS n_removed", "0 AS size", "0 AS decoded")
+    )
     result = apply_stage(spark, docs, str(small))
     if name == "bpe_encoding":
         assert len(result.collect()) == docs.count()

@@ -35,7 +35,9 @@ def test_hand_worked_documents(table, either_removal):
 
 def test_counts_near_the_threshold_are_exact_where_the_sketch_is_not(spark):
     spreads = spark.range(1, 400).selectExpr("id * 5 AS line_hash")
-    sightings = spreads.selectExpr("line_hash", "explode(sequence(1, line_hash)) AS n").selectExpr("line_hash", "xxhash64(line_hash, n) AS site")
+    sightings = spreads.selectExpr("line_hash", "explode(sequence(1, line_hash)) AS n").selectExpr(
+        "line_hash", "xxhash64(line_hash, n) AS site"
+    )
     found = widespread_lines(sightings.union(sightings), min_sites=1000).collect()
     assert sorted(row.line_hash for row in found) == list(range(1000, 2000, 5))
     assert all(row.is_exact and row.sites == row.line_hash for row in found if row.line_hash < 1050)

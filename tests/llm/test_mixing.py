@@ -18,7 +18,10 @@ def targets_by_resharing(sizes):
     full = {}
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in full}
-        targets = {source: (sum(sizes.values()) - sum(full.values())) * weight / sum(rest.values()) for source, weight in rest.items()}
+        targets = {
+            source: (sum(sizes.values()) - sum(full.values())) * weight / sum(rest.values())
+            for source, weight in rest.items()
+        }
         if not (over := {source: 3.0 * sizes[source] for source in rest if targets[source] > 3 * sizes[source]}):
             return targets | full
         full |= over
@@ -28,7 +31,10 @@ def test_the_excess_is_reshared_until_no_source_is_over_its_limit(table, either_
     sizes = {"B": 10, "a": 70, "é": 900, "\uffff": 0, "😀": 110, None: 200}
     expected = {"B": 30.0, "a": 210.0, "é": 360.0, "\uffff": 0.0, "😀": 330.0, None: 360.0}
     assert targets_by_resharing(sizes) == expected
-    assert_rows(source_targets(table(sizes.items(), "source string, size long"), MIX).select("source", "target"), expected.items())
+    assert_rows(
+        source_targets(table(sizes.items(), "source string, size long"), MIX).select("source", "target"),
+        expected.items(),
+    )
 
 
 def test_a_budget_out_of_reach_stops_at_the_limits(table):
@@ -38,7 +44,9 @@ def test_a_budget_out_of_reach_stops_at_the_limits(table):
 
 
 def test_the_mix_meets_its_weights_however_the_input_is_laid_out(spark, either_join):
-    docs = spark.range(30_000).selectExpr("id AS doc_id", "IF(id % 5 = 0, 'rare', 'common') AS source", "'two words' AS text")
+    docs = spark.range(30_000).selectExpr(
+        "id AS doc_id", "IF(id % 5 = 0, 'rare', 'common') AS source", "'two words' AS text"
+    )
     mix = Mix(named_weights({"rare": 1, "common": 1}))
     copies = Counter(row.doc_id for row in mix_sources(docs, mix).collect())
     rare, common = ([copies[doc] for doc in range(30_000) if (doc % 5 == 0) == side] for side in (True, False))
@@ -50,7 +58,10 @@ def test_the_mix_meets_its_weights_however_the_input_is_laid_out(spark, either_j
 def test_odd_rows(table):
     rows = [(1, "a", None), (2, "a", " \t"), (None, None, "a\x0bb\xa0c"), *[(4, "b", "w " * 200_000)] * 2]
     planned = plan_mix(table(rows, SCHEMA), MIX).select("doc_id", "size", "source_size", "target", "copies")
-    assert_rows(planned, [(1, 0, 0, 0.0, 0), (2, 0, 0, 0.0, 0), (None, 2, 2, 6.0, 3), *[(4, 200_000, 400_000, 399_996.0, 1)] * 2])
+    assert_rows(
+        planned,
+        [(1, 0, 0, 0.0, 0), (2, 0, 0, 0.0, 0), (None, 2, 2, 6.0, 3), *[(4, 200_000, 400_000, 399_996.0, 1)] * 2],
+    )
 
 
 def test_empty_tables_and_clashing_columns(table, cluttered, assert_clutter_kept):
@@ -69,5 +80,10 @@ def test_the_report_comes_near_every_target(spark, medium, documents):
         by_source[row.source].append(row)
     for source, target in targets_by_resharing(sizes).items():
         rows, fraction = by_source[source], target / sizes[source] % 1
-        assert all(row.source_size == sizes[source] and math.isclose(row.target, target) and row.taken <= 3 * row.size for row in rows)
-        assert abs(sum(row.taken for row in rows) - target) <= 4 * math.sqrt(fraction * (1 - fraction) * sum(row.size**2 for row in rows))
+        assert all(
+            row.source_size == sizes[source] and math.isclose(row.target, target) and row.taken <= 3 * row.size
+            for row in rows
+        )
+        assert abs(sum(row.taken for row in rows) - target) <= 4 * math.sqrt(
+            fraction * (1 - fraction) * sum(row.size**2 for row in rows)
+        )

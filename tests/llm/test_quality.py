@@ -39,7 +39,12 @@ def test_a_single_table_learns_a_band():
 def test_features_by_hand():
     nothing, blank, measured = text_features(pa.array([None, "", "Go go on.\nGo go on.\n"]))
     assert not nothing.any() and not blank.any()
-    expected = {"upper_case_share": 0.1, "distinct_word_share": 2 / 6, "doubled_word_share": 2 / 6, "repeated_phrase_share": 1 / 6}
+    expected = {
+        "upper_case_share": 0.1,
+        "distinct_word_share": 2 / 6,
+        "doubled_word_share": 2 / 6,
+        "repeated_phrase_share": 1 / 6,
+    }
     expected |= {"words_per_line": 3, "repeated_line_share": 0.5, "finished_line_share": 1}
     assert {name: measured[FEATURES.index(name)] for name in expected} == pytest.approx(expected)
 
@@ -49,9 +54,14 @@ def test_held_out_labels_are_predicted_but_never_read(spark, medium, documents,
     assert "Exchange" not in physical_plan(report)
     rows, truth = report.collect(), {row.doc_id: row.quality for row in labels.collect()}
     assert len(rows) == documents.count()
-    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) and row.predicted == (row.score >= 0.3) for row in rows)
+    assert all(
+        row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) and row.predicted == (row.score >= 0.3)
+        for row in rows
+    )
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]) >= 0.9
+        assert np.mean(
+            [row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        ) >= 0.9
 
     flipped = F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
@@ -60,14 +70,18 @@ def test_held_out_labels_are_predicted_but_never_read(spark, medium, documents,
 
 
 def test_junk_at_the_end_of_a_long_text_counts(table, documents, labels, model):
-    good = "\n".join(row.text for row in documents.join(labels.where("quality = 1"), "doc_id").orderBy("doc_id").take(30))
+    good = "\n".join(
+        row.text for row in documents.join(labels.where("quality = 1"), "doc_id").orderBy("doc_id").take(30)
+    )
     # The junk is made up for the test.
     docs = table([(1, good), (2, good + "\nBUY!!! NOW$$$ " * 100_000)], "doc_id long, text string")
     assert_rows(keep_good_documents(docs, model).select("doc_id"), [(1,)])
 
 
 def test_odd_rows_are_scored(table, model, cluttered, assert_clutter_kept):
-    scored = score_quality(cluttered(table([(None, "x"), ("", "x"), (" \n", "x"), ("é", "x")], "text string, score string")), model)
+    scored = score_quality(
+        cluttered(table([(None, "x"), ("", "x"), (" \n", "x"), ("é", "x")], "text string, score string")), model
+    )
     assert_clutter_kept(scored)
     scores = [row.score for row in scored.collect()]
     assert scores[0] == scores[1] and all(0 <= score <= 1 for score in scores)
@@ -76,11 +90,16 @@ def test_odd_rows_are_scored(table, model, cluttered, assert_clutter_kept):
 def test_training_reads_a_bounded_sample_of_usable_labels(table, monkeypatch):
     monkeypatch.setattr(quality, "fit_additive_model", lambda values, marks, _: sorted(marks))
     docs = table([*[(1, "a")] * 50, (2, None), (3, "c"), (4, "d"), (None, "e")], "doc_id long, text string")
-    marks = table([(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 7), (None, 1), *[(n, 0) for n in range(10, 99)]], "doc_id long, quality int")
+    marks = table(
+        [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 7), (None, 1), *[(n, 0) for n in range(10, 99)]],
+        "doc_id long, quality int",
+    )
     assert train_quality_model(docs, marks) == [0, 1, 1]
     assert len(train_quality_model(docs, marks, max_training_rows=2)) == 2
 
 
 def test_without_labels_or_documents_everything_scores_a_half(documents, labels):
     for docs, marks in ((documents, labels.limit(0)), (documents.limit(0), labels)):
-        assert {row.score for row in score_quality(documents.limit(3), train_quality_model(docs, marks)).collect()} == {0.5}
+        assert {
+            row.score for row in score_quality(documents.limit(3), train_quality_model(docs, marks)).collect()
+        } == {0.5}

@@ -13,7 +13,9 @@ from rowmend.llm import queries, randomness
 from rowmend.llm.secret_scan import SecretPattern, find_secrets
 from tests.support.compare import physical_plan
 
-ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+ASSIGNMENT = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
+)
 
 
 def shaped_by_brute_force(text):
@@ -47,9 +49,13 @@ def test_known_shapes_equal_brute_force(scan):
 def test_random_tokens_of_every_encoding_are_found(scan):
     chance = random.Random(2)
     alphabets = [encoding.lower + encoding.upper + encoding.others for encoding in randomness.ENCODINGS]
-    tokens = ["".join(chance.choices(alphabet, k=size)) for alphabet in alphabets for size in (22, 40, 200) for _ in range(30)]
+    tokens = [
+        "".join(chance.choices(alphabet, k=size)) for alphabet in alphabets for size in (22, 40, 200) for _ in range(30)
+    ]
     found = scan([f"é see {token} there" for token in tokens])
-    whole = [any((span.start, span.end) == (6, 6 + len(token)) for span in spans) for token, spans in zip(tokens, found)]
+    whole = [
+        any((span.start, span.end) == (6, 6 + len(token)) for span in spans) for token, spans in zip(tokens, found)
+    ]
     assert statistics.mean(whole) > 0.97
     assert all(len(spans) == 1 for spans, is_whole in zip(found, whole) if is_whole)
 
@@ -74,7 +80,9 @@ def test_words_names_and_regular_strings_are_left_alone(scan):
 
 def test_the_scores_are_standard_normal_on_random_tokens(table):
     chance = random.Random(3)
-    tokens = table([("".join(chance.choices(string.ascii_letters + string.digits, k=64)),) for _ in range(1500)], "token string")
+    tokens = table(
+        [("".join(chance.choices(string.ascii_letters + string.digits, k=64)),) for _ in range(1500)], "token string"
+    )
     scores = tokens.select(randomness.battery(F.col("token")).alias("scores")).collect()
     for test in ("uniformity", "runs", "serial"):
         values = [row.scores[test] for row in scores]
@@ -88,13 +96,16 @@ def test_the_false_discovery_cutoff_steps_up(table):
 
 
 def test_a_short_token_needs_more_evidence_among_many_candidates(scan):
-    short, long, clutter = "q7Zp2LxV9mKd4RtB", "q7Zp2LxV9mKd4RtB8wYc3NhFz7pQ2LLa9fK3dR1x", " some_long_identifier_name" * 300
+    short, long = "q7Zp2LxV9mKd4RtB", "q7Zp2LxV9mKd4RtB8wYc3NhFz7pQ2LLa9fK3dR1x"
+    clutter = " some_long_identifier_name" * 300
     alone, crowded = scan([short, f"{short} {long}{clutter}"])
     assert len(alone) == 1 and [span.end - span.start for span in crowded] == [len(long)]
 
 
 def test_own_patterns_can_be_given(scan):
-    assert [span[:3] for span in scan(["pin 12 pin 1234"], patterns=[SecretPattern("pin", r"pin (\d+)", 1, 4)])[0]] == [("pin", 7, 15)]
+    assert [
+        span[:3] for span in scan(["pin 12 pin 1234"], patterns=[SecretPattern("pin", r"pin (\d+)", 1, 4)])[0]
+    ] == [("pin", 7, 15)]
 
 
 def test_empty_tables_and_clashing_columns(table, cluttered, assert_clutter_kept):

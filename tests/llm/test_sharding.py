@@ -15,7 +15,9 @@ from tests.support.compare import assert_rows
 
 def assert_even_and_gapless(rows, shards):
     sizes = [len(rows) // shards + (shard < len(rows) % shards) for shard in range(shards)]
-    assert sorted((row.shard, row.slot) for row in rows) == [(shard, slot) for shard in range(shards) for slot in range(sizes[shard])]
+    assert sorted((row.shard, row.slot) for row in rows) == [
+        (shard, slot) for shard in range(shards) for slot in range(sizes[shard])
+    ]
 
 
 def draws(spark, count, *urn):
@@ -27,7 +29,9 @@ def draws(spark, count, *urn):
 def test_draws_follow_the_hypergeometric_law(spark, marked, population, taken):
     seen = Counter(draws(spark, 20_000, marked, population, taken))
     for outcome in range(taken + 1):
-        expected = 20_000 * math.comb(marked, outcome) * math.comb(population - marked, taken - outcome) / math.comb(population, taken)
+        expected = 20_000 * math.comb(marked, outcome) * math.comb(
+            population - marked, taken - outcome
+        ) / math.comb(population, taken)
         assert abs(seen[outcome] - expected) <= 4.5 * math.sqrt(expected)
 
 
@@ -56,7 +60,9 @@ def test_sorted_input_comes_out_mixed_and_the_seed_fixes_how(spark, either_join)
     ids, shards, slots = np.array(rows).T
     pairs = [(ids, shards), (ids, slots), (shards[1:], shards[:-1]), (slots[1:], slots[:-1])]
     assert all(abs(np.corrcoef(*pair)[0, 1]) < 0.05 for pair in pairs)
-    assert rows == sorted(shuffle_into_shards(ordered, 7).collect()) != sorted(shuffle_into_shards(ordered, 7, seed=1).collect())
+    assert rows == sorted(shuffle_into_shards(ordered, 7).collect()) != sorted(
+        shuffle_into_shards(ordered, 7, seed=1).collect()
+    )
 
 
 @pytest.mark.parametrize("rows, shards", [(0, 3), (2, 5), (30, 1), (64, 8)])
@@ -78,5 +84,7 @@ def test_shards_are_saved_with_all_their_columns(spark, table, cluttered, assert
 def test_the_report_places_every_document(spark, medium, documents):
     rows = queries.shuffled_shards(spark, str(medium)).collect()
     assert_even_and_gapless(rows, 40)
-    expected = [(doc.doc_id, len(doc.text.encode()) + 16, zlib.crc32(doc.text.encode()), "rows") for doc in documents.collect()]
+    expected = [
+        (doc.doc_id, len(doc.text.encode()) + 16, zlib.crc32(doc.text.encode()), "rows") for doc in documents.collect()
+    ]
     assert_rows([row[:4] for row in rows], expected)

@@ -15,8 +15,12 @@ from tests.support.compare import assert_rows
 
 
 def plain_fingerprint(text, width=3):
-    words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
-    shingles = [" ".join(words[start : start + width]) for start in range(max(len(words) - width + 1, 1))] if words else []
+    words = re.findall(
+        r"[^\x20\x09-\x0D]+", (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+    )
+    shingles = [
+        " ".join(words[start : start + width]) for start in range(max(len(words) - width + 1, 1))
+    ] if words else []
     hashes = [xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
@@ -53,22 +57,38 @@ def test_the_grid_connects_exactly_what_all_pairs_do(table, distance, tile, monk
     values = sorted({*centres, *partners, *crowd})
     signed = np.array(values, np.uint64).view(np.int64).tolist()
     place = {value: number for number, value in enumerate(signed)}
-    edges = [(place[a], place[b]) for a, b in near_links(table(zip(signed * 2), "fingerprint long"), distance).collect()]
-    assert merged_roots(np.arange(len(values)), np.array(edges, int).reshape(-1, 2)).tolist() == first_reachable(values, distance)
+    edges = [
+        (place[a], place[b]) for a, b in near_links(table(zip(signed * 2), "fingerprint long"), distance).collect()
+    ]
+    assert merged_roots(
+        np.arange(len(values)), np.array(edges, int).reshape(-1, 2)
+    ).tolist() == first_reachable(values, distance)
 
 
-ODD_ROWS = [(5, None), (3, ""), (None, " "), *[(7, "a b c d")] * 50, (8, "A  B C D"), (7, "other words here"), (None, "no id at all")]
+ODD_ROWS = [
+    (5, None),
+    (3, ""),
+    (None, " "),
+    *[(7, "a b c d")] * 50,
+    (8, "A  B C D"),
+    (7, "other words here"),
+    (None, "no id at all"),
+]
 
 
 def test_odd_rows_each_get_a_group(table, either_join):
     groups = near_duplicate_groups(table(ODD_ROWS, "doc_id long, text string")).drop("fingerprint")
-    assert_rows(groups, [(5, 3, 3), (3, 3, 3), (None, 3, 3), *[(7, 7, 51)] * 50, (8, 7, 51), (7, 7, 1), (None, None, 1)])
+    assert_rows(
+        groups, [(5, 3, 3), (3, 3, 3), (None, 3, 3), *[(7, 7, 51)] * 50, (8, 7, 51), (7, 7, 1), (None, None, 1)]
+    )
 
 
 def test_exactly_one_row_of_each_group_stays(table, cluttered, assert_clutter_kept, either_join):
     kept = drop_near_duplicates(cluttered(table(ODD_ROWS, "doc_id long, text string")))
     assert_clutter_kept(kept)
-    assert_rows(kept.select("doc_id", "text"), [(3, ""), (7, "a b c d"), (7, "other words here"), (None, "no id at all")])
+    assert_rows(
+        kept.select("doc_id", "text"), [(3, ""), (7, "a b c d"), (7, "other words here"), (None, "no id at all")]
+    )
 
 
 def test_empty_tables(table):

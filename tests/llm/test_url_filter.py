@@ -54,11 +54,15 @@ def test_the_index_loses_no_rule(spark, table, either_join):
     def made_up_rule():
         scope = chance.choice(["site", "host", "url", "url"])
         site = some(".", 2) + chance.choice(words) + chance.choice(["", "/" + some(["/", ""], 2)])
-        pattern = chance.choice("^*/.a") + some(["^", "*", "/", ".", "?", "(", ""], 2) + chance.choice(words) + chance.choice("^/s")
+        pattern = chance.choice("^*/.a") + some(
+            ["^", "*", "/", ".", "?", "(", ""], 2
+        ) + chance.choice(words) + chance.choice("^/s")
         return chance.choice(["allow", "block"]), scope, site.lower() if scope == "site" else pattern
 
     rules = [made_up_rule() for _ in range(60)]
-    urls = [f"x://{some('.-', 2)}{chance.choice(words)}/{some('/.?#(_', 4)}" for _ in range(1500)] + ["x://ad.org/"] * 700
+    urls = [
+        f"x://{some('.-', 2)}{chance.choice(words)}/{some('/.?#(_', 4)}" for _ in range(1500)
+    ] + ["x://ad.org/"] * 700
     expected = [(url, *judged_by_every_rule(url, rules)) for url in urls]
     assert len({row[3] for row in expected}) > 3 and len({row[5] for row in expected}) > 10
     assert_rows(judge_urls(table(zip(urls), "url string"), rule_table(spark, rules * 2)), expected)
@@ -66,7 +70,9 @@ def test_the_index_loses_no_rule(spark, table, either_join):
 
 def test_rules_are_filed_under_their_rarest_whole_token(spark, table):
     addresses = table(zip(["a.example.org/en/1", "b.example.org/en/2", "example.net/es/3"]), "address string")
-    rules = rule_table(spark, [("block", "site", "example.org/es/9"), ("block", "url", "/en/track*"), ("block", "url", "*ad*")])
+    rules = rule_table(
+        spark, [("block", "site", "example.org/es/9"), ("block", "url", "/en/track*"), ("block", "url", "*ad*")]
+    )
     filed = [("example.org/es/9", "es"), ("/en/track*", "en"), ("*ad*", "")]
     assert_rows(index_rules(rules, addresses).select("rule", "token"), filed)
 

@@ -10,7 +10,9 @@ from rowmend.llm.small_world import SmallWorld, layer_sizes
 from tests.support.compare import assert_rows, duckdb_over
 
 SCHEMA = "vec_id long, embedding array<float>"
-UNUSABLE = [(901, None), (902, []), (903, [1.0, None]), (904, [math.nan, 1.0]), (905, [-math.inf, 1.0]), (None, [1.0, 1.0])]
+UNUSABLE = [
+    (901, None), (902, []), (903, [1.0, None]), (904, [math.nan, 1.0]), (905, [-math.inf, 1.0]), (None, [1.0, 1.0])
+]
 SEARCHES = [(build_graph_index, nearest_by_cosine), (build_approximation_file, top_inner_products)]
 
 
@@ -51,10 +53,14 @@ def test_graph_search_recalls_the_true_neighbours_with_exact_scores(spark, table
     build_graph_index(vectors).write.parquet(str(tmp_path / "index"))
     index = spark.read.parquet(str(tmp_path / "index"))
     assert sorted(row[0] for row in index.selectExpr("explode(ids)").collect()) == [row[0] for row in skewed_rows]
-    found, expected = nearest_by_cosine(index, vectors.where("vec_id % 20 = 0"), 5, beam=48).collect(), brute_force(skewed_rows, 20, 5, cosines)
+    found, expected = nearest_by_cosine(index, vectors.where("vec_id % 20 = 0"), 5, beam=48).collect(), brute_force(
+        skewed_rows, 20, 5, cosines
+    )
     assert len(found) == len(expected) and recall(found, expected) >= 0.97
     true_scores = {(row[0], row[2]): row[3] for row in expected}
-    assert all(math.isclose(row.score, true_scores.get((row.query_id, row.vec_id), row.score), rel_tol=1e-14) for row in found)
+    assert all(
+        math.isclose(row.score, true_scores.get((row.query_id, row.vec_id), row.score), rel_tol=1e-14) for row in found
+    )
 
 
 def test_one_large_graph_has_layers_and_finds_neighbours_with_a_narrow_beam():
@@ -75,7 +81,9 @@ def test_exact_search_equals_brute_force(table, skewed_rows, bits, monkeypatch):
     monkeypatch.setattr(vector_shards, "QUERIES_PER_BLOCK", 120)
     vectors = table(skewed_rows, SCHEMA)
     index = build_approximation_file(vectors, bits=bits, shard_size=1_000)
-    assert_rows(top_inner_products(index, vectors.where("vec_id % 20 = 0"), 7), brute_force(skewed_rows, 20, 7, whole_products))
+    assert_rows(
+        top_inner_products(index, vectors.where("vec_id % 20 = 0"), 7), brute_force(skewed_rows, 20, 7, whole_products)
+    )
 
 
 @pytest.mark.parametrize("magnitude", [30, 1e8])
@@ -90,9 +98,23 @@ def test_cells_bound_every_score_and_spare_most_reads(magnitude):
 
 
 def test_ties_zero_vectors_and_unusable_rows(table):
-    vectors = table([(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [2.0, 0.0]), (2, [2.0, 0.0]), (4, [0.0, 0.0]), (5, [-0.001, 0.0]), (6, [1.0]), *UNUSABLE], SCHEMA)
+    vectors = table(
+        [
+            (0, [1.0, 0.0]),
+            (0, [1.0, 0.0]),
+            (3, [2.0, 0.0]),
+            (2, [2.0, 0.0]),
+            (4, [0.0, 0.0]),
+            (5, [-0.001, 0.0]),
+            (6, [1.0]),
+            *UNUSABLE,
+        ],
+        SCHEMA,
+    )
     asked = vectors.where("vec_id = 0 OR vec_id > 5 OR vec_id IS NULL")
-    assert_rows(nearest_by_cosine(build_graph_index(vectors), asked, 5), [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 5, -1.0)])
+    assert_rows(
+        nearest_by_cosine(build_graph_index(vectors), asked, 5), [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 5, -1.0)]
+    )
     products = [(0, 1, 2, 131_072), (0, 2, 3, 131_072), (0, 3, 4, 0), (0, 4, 5, -256)]
     assert_rows(top_inner_products(build_approximation_file(vectors), asked, 5), products)
 
@@ -112,6 +134,8 @@ def test_scores_beyond_64_bits_are_refused():
 
 def test_the_reports_agree_with_brute_force(spark, medium):
     rows = spark.read.parquet(str(medium / "embeddings.parquet")).collect()
-    assert recall(queries.approximate_neighbours(spark, str(medium)).collect(), brute_force(rows, 50, 5, cosines)) >= 0.9
+    assert recall(
+        queries.approximate_neighbours(spark, str(medium)).collect(), brute_force(rows, 50, 5, cosines)
+    ) >= 0.9
     with duckdb_over(medium) as connection:
         assert_rows(queries.exact_top_k(spark, str(medium)), connection.sql(queries_sql.EXACT_TOP_K).fetchall())
