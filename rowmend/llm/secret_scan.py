@@ -96,7 +96,7 @@ def _shaped_spans(text: Column, pattern: SecretPattern, order: int) -> Column:
 
 
 def _tested_tokens(text: Column, settings: RandomnessSettings) -> Column:
-    """Every long stretch of key characters, with its deviation. Where one fails, its alphanumeric parts stand in."""
+    """Every long stretch of key characters, and the alphanumeric parts of those that fail, with their deviations."""
 
     def tokens(within: Column, regex: str, offset: Column) -> Column:
         mixed = F.filter(_matches(within, regex), lambda match: ~match["value"].rlike(_WORD_OR_NUMBER))
@@ -113,12 +113,13 @@ def _tested_tokens(text: Column, settings: RandomnessSettings) -> Column:
             ),
         )
 
-    def whole_or_parts(token: Column) -> Column:
+    def whole_and_parts(token: Column) -> Column:
         parts = tokens(token["value"], f"[A-Za-z0-9]{{{settings.min_length},}}", token["start"])
-        return F.when(token["deviation"] <= settings.max_deviation, F.array(token)).otherwise(parts)
+        is_settled = (token["deviation"] <= settings.max_deviation) | ~token["value"].rlike("[+/_-]")
+        return F.when(is_settled, F.array(token)).otherwise(F.array_prepend(parts, token))
 
     stretches = tokens(text, f"[A-Za-z0-9+/_-]{{{settings.min_length},}}={{0,2}}", F.lit(0))
-    return F.flatten(F.transform(stretches, whole_or_parts))
+    return F.flatten(F.transform(stretches, whole_and_parts))
 
 
 def _random_spans(text: Column, settings: RandomnessSettings, order: int) -> Column:
