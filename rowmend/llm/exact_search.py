@@ -21,6 +21,8 @@ ship_with_tasks(__name__)
 SCALE = 256
 BOUNDS_AT_ONCE = 1 << 20
 FIRST_READ = 16
+# Components and scores stop at the largest bigint that is also a double.
+LARGEST = 2**63 - 1024
 
 _ARRAYS = "cells array<byte>, cell_lows array<long>, cell_highs array<long>, vectors array<long>"
 
@@ -30,10 +32,13 @@ def _scaled(table: DataFrame, row_id: str, vector: str, scale: float) -> DataFra
 
 
 def _whole(vectors: np.ndarray) -> np.ndarray:
-    floored = np.floor(vectors)
-    if np.linalg.norm(floored, axis=1).max() >= 3e9:
-        raise OverflowError("inner products of these vectors may not fit 64 bits; use a smaller scale")
-    return floored.astype(np.int64)
+    return np.floor(vectors).clip(-LARGEST, LARGEST).astype(np.int64)
+
+
+def _scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    if (np.abs(vectors) @ np.abs(query).astype(np.float64)).max() < LARGEST / 2:
+        return vectors @ query
+    return (vectors.astype(object) @ query.astype(object)).clip(-LARGEST, LARGEST).astype(np.int64)
 
 
 def approximate_shard(_: np.ndarray, scaled: np.ndarray, bits: int) -> Arrays:
@@ -52,17 +57,18 @@ def score_bounds(shard: Arrays, queries: np.ndarray) -> Iterator[tuple[np.ndarra
     """For each query, the lowest and highest score that each vector's cells allow."""
     axes = np.arange(queries.shape[1])
     cells = shard["cells"].reshape(-1, len(axes))
-    lows, highs = (shard[name].reshape(len(axes), -1) for name in ("cell_lows", "cell_highs"))
+    lows, highs = (shard[name].reshape(len(axes), -1).astype(np.float64) for name in ("cell_lows", "cell_highs"))
     # Doubles hold the bounds exactly unless the vectors are huge. Then the cells are widened by the rounding error.
     reach = np.maximum(np.abs(lows), np.abs(highs))
-    is_exact = float(reach.max()) * np.abs(queries).sum(axis=1).max() < 2**51
+    is_exact = reach.max() * np.abs(queries).sum(axis=1, dtype=np.float64).max() < 2**51
     slack = 0 if is_exact else reach * len(axes) * 2.0**-50
     centres, radii = ((highs + lows) / 2)[axes, cells].T, ((highs - lows) / 2 + slack)[axes, cells].T
     step = max(1, BOUNDS_AT_ONCE // len(cells))
     for start in range(0, len(queries), step):
         block = queries[start : start + step].astype(np.float64)
         middle, spread = block @ centres, np.abs(block) @ radii
-        yield from zip(middle - spread, middle + spread)
+        bounds = middle - spread, middle + spread
+        yield from zip(*(bounds if is_exact else np.clip(bounds, -LARGEST, LARGEST)))
 
 
 def read_until_certain(
@@ -73,7 +79,7 @@ def read_until_certain(
     while read < len(rows) and (len(best) < k or ceilings[read] >= scores[-1]):
         fetched = rows[read : read + max(FIRST_READ, read)]
         read += len(fetched)
-        best, scores = np.concatenate([best, fetched]), np.concatenate([scores, vectors[fetched] @ query])
+        best, scores = np.concatenate([best, fetched]), np.concatenate([scores, _scores(vectors[fetched], query)])
         # A shard is sorted by id, so the smaller row has the smaller id.
         kept = np.lexsort((best, -scores))[:k]
         best, scores = best[kept], scores[kept]
@@ -106,7 +112,7 @@ def build_approximation_file(
     """Index every usable row, with each component x taken as ``floor(scale * x)`` and given a cell of so many ``bits``.
 
     Rows without an id, and vectors that are null, empty, or hold a null or non-finite component, take no part. Other
-    columns are ignored. An empty table gives an empty index. Vectors too long for 64-bit scores are an error.
+    columns are ignored. An empty table gives an empty index. Numbers beyond 64 bits stop at ``LARGEST``.
     """
     if not 1 <= bits <= 7:
         raise ValueError("a cell number must have 1 to 7 bits")

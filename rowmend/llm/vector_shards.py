@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowmend.functions.columns import column
-from rowmend.scaling.scratch import checkpoint, checkpoint_and_measure
+from rowmend.scaling.lookup import Lookup
+from rowmend.scaling.scratch import checkpoint
 
 QUERIES_PER_BLOCK = 32_768
 # Long vectors make for fewer per shard or block, so that one never has many more components than this.
 COMPONENTS_PER_SHARD = 1 << 21
+MAX_TASKS = 100_000
 
 Arrays = Mapping[str, np.ndarray]
 # From a shard's ids and matrix of vectors to the arrays that are stored beside the ids.
@@ -66,14 +68,17 @@ def _visits(index: DataFrame, queries: DataFrame) -> DataFrame:
     asked = checkpoint(queries.groupBy("id").agg(F.min("vector").alias("vector")))
     packed = _packed(asked, QUERIES_PER_BLOCK, 1, lambda _, vectors: {"queries": vectors}, "queries array<double>")
     numbered = packed.withColumnRenamed("ids", "query_ids").withColumn("block", F.spark_partition_id())
-    blocks, measured = checkpoint_and_measure(numbered, last=F.max("block"))
-    last_block, lanes = measured["last"] or 0, max(index.count(), 1)
-    shards = index.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int"))
-    keys = ["lane", "block", "dimensions"]
-    tasks = lanes * (last_block + 1)
-    left = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(last_block)))).repartition(tasks, *keys)
-    right = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).repartition(tasks, *keys)
-    return left.join(right.hint("merge"), keys)
+    blocks = Lookup(numbered, ["dimensions"], count=F.coalesce(F.max("block"), F.lit(0)) + 1)
+    if blocks.is_small:
+        return blocks.attach(index).where("block IS NOT NULL")
+    # Too many queries to broadcast meet the shards in a grid, with about one shard in each lane.
+    keys, lanes, block_count = ["lane", "block", "dimensions"], max(index.count(), 1), blocks.measured["count"]
+    shards = index.selectExpr(
+        "*", f"int(pmod(xxhash64(ids), {lanes})) AS lane", f"explode(sequence(0, {block_count - 1})) AS block"
+    )
+    visitors = blocks.table.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+    shards, visitors = (side.repartition(min(lanes * block_count, MAX_TASKS), *keys) for side in (shards, visitors))
+    return shards.join(visitors.hint("merge"), keys)
 
 
 def search_shards(index: DataFrame, queries: DataFrame, k: int, search: Searcher) -> DataFrame:

@@ -47,7 +47,9 @@ def skewed_rows():
     return list(enumerate(vectors.tolist(), -1_000))
 
 
-def test_graph_search_recalls_the_true_neighbours_with_exact_scores(spark, table, skewed_rows, monkeypatch, tmp_path):
+def test_graph_search_recalls_the_true_neighbours_with_exact_scores(
+    spark, table, skewed_rows, monkeypatch, tmp_path, either_join
+):
     monkeypatch.setattr(vector_shards, "QUERIES_PER_BLOCK", 120)
     vectors = table(skewed_rows, SCHEMA)
     build_graph_index(vectors).write.parquet(str(tmp_path / "index"))
@@ -77,7 +79,7 @@ def test_one_large_graph_has_layers_and_finds_neighbours_with_a_narrow_beam():
 
 
 @pytest.mark.parametrize("bits", [1, 6])
-def test_exact_search_equals_brute_force(table, skewed_rows, bits, monkeypatch):
+def test_exact_search_equals_brute_force(table, skewed_rows, bits, monkeypatch, either_join):
     monkeypatch.setattr(vector_shards, "QUERIES_PER_BLOCK", 120)
     vectors = table(skewed_rows, SCHEMA)
     index = build_approximation_file(vectors, bits=bits, shard_size=1_000)
@@ -127,9 +129,26 @@ def test_empty_tables_and_clashing_columns(table, cluttered, build, search):
     assert search(index, vectors.limit(0), 5).count() == search(build(vectors.limit(0)), vectors, 5).count() == 0
 
 
-def test_scores_beyond_64_bits_are_refused():
-    with pytest.raises(OverflowError):
-        exact_search.approximate_shard(None, np.array([[1e12, 1.0]]), bits=6)
+def test_huge_and_tiny_vectors(table):
+    vectors = table(
+        [
+            (0, [1.0, 1.0]),
+            (1, [2.0**120, 0.0]),
+            (2, [-(2.0**120), 2.0**120]),
+            (3, [2.0**44, 2.0**-8]),
+            (4, [2.0**-140] * 2),
+        ],
+        SCHEMA,
+    )
+    asked, root = vectors.where("vec_id = 0"), math.sqrt(0.5)
+    products = [(1, exact_search.LARGEST), (3, 2**60 + 256), (2, 0), (4, 0)]
+    assert [
+        row[2:] for row in sorted(top_inner_products(build_approximation_file(vectors), asked, 4).collect())
+    ] == products
+    assert_rows(
+        nearest_by_cosine(build_graph_index(vectors), asked, 4).select("vec_id", "score"),
+        [(4, 1.0), (1, root), (3, root), (2, 0.0)],
+    )
 
 
 def test_the_reports_agree_with_brute_force(spark, medium):
