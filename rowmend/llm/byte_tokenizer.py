@@ -19,8 +19,12 @@ ship_with_tasks(__name__)
 
 BYTES_AT_ONCE = 1 << 21
 
-# White space after a visible ASCII character, or after a common CJK one, always starts a new word.
-_BETWEEN_WORDS = re.compile(rb"(?:(?<=[!-~])|(?<=[\xe4-\xe9][\x80-\xbf]{2})|(?<=\xe3\x80\x82))\s")
+# Places where a new word starts whatever surrounds them: after an ASCII letter or digit, before another kind of ASCII
+# character; after an ASCII sign, before white space; after a Chinese character, before white space or a full stop.
+_BETWEEN_WORDS = re.compile(
+    rb"(?<=[A-Za-z])[^A-Za-z\x80-\xff]|(?<=[0-9])[^0-9\x80-\xff]|(?<=[!-~])\s"
+    rb"|(?<=[\xe5-\xe9][\x80-\xbf]{2})(?:\s|\xe3\x80\x82)"
+)
 
 
 def _byte_of_character() -> dict[int, int]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rowmend.functions.columns import column
 from rowmend.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
 from rowmend.llm.text_features import FEATURES, text_features
+from rowmend.scaling.lookup import Lookup
 
 MAX_TRAINING_ROWS = 50_000
 MIN_SCORE = 0.3
@@ -44,7 +45,7 @@ def train_quality_model(
     """
     texts = docs.select(column(doc_id), column(text)).toDF("doc_id", "text")
     marks = labels.select(column(doc_id), column(label).cast("double")).toDF("doc_id", "label").where("label IN (0, 1)")
-    known = marks.distinct().join(texts.select("doc_id").distinct().hint("merge"), "doc_id")
+    known = Lookup(marks.distinct(), ["doc_id"]).attach(texts.select("doc_id")).dropna().distinct()
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_training_rows)
     labelled = texts.join(F.broadcast(sample), "doc_id")
     measured = labelled.select("doc_id", "label", _features(F.col("text")).alias("values"))

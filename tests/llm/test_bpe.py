@@ -19,7 +19,7 @@ from tests.support.compare import assert_rows, physical_plan
 PARTS = [
     "'", "'s", "'ll", "re", "ve", "t", "D", " ", "  ", "\n", "\t", "\xa0", "\u3000", "\x1c", "\x85", "\0", "a", "aa"
 ]
-PARTS += ["the", "1", "½", "!", "=", "é", "e\u0301", "中", "。", "😀", "<|endoftext|>", "<|endof", "?"]
+PARTS += ["the", "1", "½", "!", "=", "é", "e\u0301", "的", "。", "😀", "<|endoftext|>", "<|endof", "?"]
 
 
 @pytest.fixture(scope="module")
