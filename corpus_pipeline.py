@@ -2,8 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
 columns that they were given, whatever those are called. Every stage turns an empty table into an empty one.
+
+As a command, ``python corpus_pipeline.py TABLES OUTPUT`` publishes the result as the table ``tokens``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,8 @@ from rowmend.llm.quality import keep_good_documents
 from rowmend.llm.queries import TRAINING_MIX, quality_model, tokenized
 from rowmend.llm.simhash import drop_near_duplicates
 from rowmend.scaling.scratch import stage
+from rowmend.session import get_session
+from rowmend.sources.bundle import Bundle
 from rowmend.sources.tables import read_table
 
 
@@ -59,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Take raw documents to training tokens.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where to publish the tokens")
+    args, spark = parser.parse_args(), get_session()
+    print(*Bundle(spark, args.output).save({"tokens": run(spark, args.tables)}).paths("tokens"))
+
+
+if __name__ == "__main__":
+    main()
