@@ -113,12 +113,12 @@ def period_uniqueness(sketches: DataFrame) -> DataFrame:
 
 
 def sampled_quality(
-    df: DataFrame, rules: Sequence[RangeRule], chance: float, seed: int, place: Sequence[str]
+    df: DataFrame, rules: Sequence[RangeRule], chance: float, seed: int, place: Sequence[Column | str]
 ) -> DataFrame:
     """Completeness and validity of each rule's column in a random sample of the rows, unrounded.
 
-    ``place`` names columns that tell all rows apart, copies too, such as a file's
-    ``_metadata.file_name`` and ``_metadata.row_index``.
+    ``place`` must tell all rows apart, copies too, as a file's path and a row number do. A file's
+    name is not enough, since the folders of a partitioned table repeat it.
     """
     rows = [
         {

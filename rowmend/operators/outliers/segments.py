@@ -108,9 +108,9 @@ def _settle(rows: DataFrame, features: Sequence[str], centres: np.ndarray, k: in
         figures = [F.count("*").alias("size"), F.count_if(has_moved).alias("moved"), mean]
         split = sorted(rows.groupBy(segment.alias("number")).agg(*figures).collect())
         if sum(part.moved for part in split) <= SETTLED_SHARE * sum(part.size for part in split):
-            break
+            return splitters, centres
         splitters, centres = centres[[part.number for part in split]], np.array([part.mean for part in split])
-    return splitters, centres
+    raise RuntimeError(f"the segments have not settled after {MAX_PASSES} passes over the rows")
 
 
 def _mean(name: str) -> Column:

@@ -8,7 +8,7 @@ from rowmend.queries import inputs
 from rowmend.scaling.parallel import for_each_table
 from rowmend.scaling.scratch import scratch_path
 from rowmend.sources.bundle import Bundle
-from rowmend.sources.tables import read_table, read_tables
+from rowmend.sources.tables import read_table, read_tables, stored_place
 
 
 def approx_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -46,5 +46,5 @@ def approx_period_uniqueness(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sampled_quality_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Completeness and validity of the register's measures, judged from a repeatable tenth of its rows."""
-    students, place = read_table(spark, sf_dir, "students"), ["_metadata.file_name", "_metadata.row_index"]
+    students, place = read_table(spark, sf_dir, "students"), stored_place("students")
     return estimates.sampled_quality(students, school.RULES, chance=0.1, seed=42, place=place)

@@ -5,6 +5,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+import warnings
 from collections.abc import Callable
 from urllib.parse import urlparse
 
@@ -20,10 +21,13 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     with _choosing:
         shared = spark.conf.get(_SETTING, None)
         current = context.getCheckpointDir()
+        on_one_machine = context.master.partition("[")[0] == "local"
+        if shared and urlparse(shared).scheme == "file" and not on_one_machine:
+            warnings.warn(f"{_SETTING} is a local path; every executor must have it mounted", stacklevel=1)
         if shared and (current is None or urlparse(shared).path.rstrip("/") not in current):
             context.setCheckpointDir(shared)
         elif current is None:
-            if not context.master.startswith("local"):
+            if not on_one_machine:
                 raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
             temporary = tempfile.mkdtemp(prefix="rowmend-")
             atexit.register(shutil.rmtree, temporary, ignore_errors=True)

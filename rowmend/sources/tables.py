@@ -1,6 +1,7 @@
 """Reading input tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -8,6 +9,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def stored_place(name: str) -> list[Column]:
+    """What tells the rows of a :func:`read_table` apart, wherever it lies: the path within it and a row number."""
+    return [F.substring_index("_metadata.file_path", f"/{name}.parquet", -1), F.col("_metadata.row_index")]
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
     """Several tables of one folder, by name."""
     return {name: read_table(spark, folder, name) for name in names}

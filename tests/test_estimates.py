@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from rowmend.queries import estimates, shared_sql
@@ -94,3 +95,12 @@ def test_the_sampled_scores(spark, tables):
         checked = sampled * complete / 100
         for estimate, share, cells in ((complete, present / total, sampled), (valid, allowed / present, checked)):
             assert abs(estimate / 100 - share) <= 6 / cells + 6 * math.sqrt(share * (1 - share) / cells)
+
+
+def test_files_of_one_name_are_sampled_independently(spark, small, tmp_path):
+    rows = pq.read_table(small / "students.parquet").slice(0, 15)
+    for folder in (tmp_path / root / "students.parquet" / f"school={n}" for root in "ab" for n in range(400)):
+        folder.mkdir(parents=True)
+        pq.write_table(rows, folder / "part-0.parquet")
+    here, moved = (estimates.sampled_quality_estimate(spark, str(tmp_path / root)).collect() for root in "ab")
+    assert here == moved and abs(here[0].sample_rows - 600) <= 6 * math.sqrt(6_000 * 0.09)

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from rowmend.operators.outliers import segments as k_means
 from rowmend.operators.outliers.density import density_outliers
 from rowmend.operators.outliers.isolation import expected_path, isolation_outliers
 from rowmend.operators.outliers.segments import segment_outliers
@@ -84,6 +85,12 @@ def _assert_good_segments(rows) -> None:
     assert (flagged == (distance > limits[segment] + 1e-12)).all()
 
 
+def test_a_split_that_has_not_settled_is_an_error(spark, small, monkeypatch):
+    monkeypatch.setattr(k_means, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        outliers.segment_outliers(spark, str(small))
+
+
 def test_segments_of_the_register(spark, small):
     rows = outliers.segment_outliers(spark, str(small)).collect()
     assert any(row.is_outlier for row in rows)

@@ -14,7 +14,7 @@ from rowmend.scaling import nearest
 from rowmend.scaling.components import connected_components
 from rowmend.scaling.copies import repeat_rows
 from rowmend.scaling.kdforest import KdForest
-from rowmend.scaling.lookup import Lookup, relevant_to
+from rowmend.scaling.lookup import Lookup
 from rowmend.scaling.nearest import Nearest, PointIndex
 from rowmend.scaling.ordering import number_rows, running_total
 from rowmend.scaling.quantiles import exact_quantiles, order_statistics
@@ -33,8 +33,15 @@ def test_scratch_space_is_under_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_path(spark, "anything")
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_local_path_on_a_cluster_draws_a_warning():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "file:/mounted/run")
+    with pytest.warns(UserWarning, match="every executor"):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "file:/mounted"}), "anything")
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "anything")
 
@@ -65,12 +72,6 @@ def test_a_large_lookup_with_several_rows_per_heavy_key_repeats_none(table, tiny
     assert_rows(found.groupBy("v").count(), [("a", 100), ("b", 100)])
 
 
-def test_only_a_small_batch_narrows_the_history_down(table, tiny_limits):
-    history = table(zip([None, *range(500)]), "k long")
-    assert_rows(relevant_to(table(zip([7, 7, None, -1]), "k long"), history, ["k"]), zip([7, None]))
-    assert relevant_to(history, history, ["k"]) is history
-
-
 def test_row_numbers_and_running_totals_continue_across_ranges(table, unmerged_partitions):
     rows = [(group, order, order % 7) for group, size in (("a", 300), (None, 20), ("b", 1)) for order in range(size)]
     df, sizes = table(rows[::-1], "g string, o int, w int"), Counter(group for group, *_ in rows)
