@@ -5,15 +5,16 @@ script. Each name is then linked to at most one other, on the strongest evidence
 
 ``vocabulary``    the vocabulary leads from one to the other, as from a former name to the next
 ``same_subject``  the same subjects, such as students, are recorded under both
-``typo``          it is one slip of the keyboard away from a far more frequent name
+``typo``          it is one slip of the keyboard away from a listed or far more frequent name
 ``code``          it abbreviates the other in the way that the listed codes do
 
-Linked names form a group, which takes the label of the name where the links end. How other scripts
-map to Latin and how codes are formed is learned from the vocabulary. Nothing here pairs up all
-members of a group: each name is only ever compared with the group's most frequent one.
+Linked names form a group, which takes the label of the name where the links end. A spelling's
+*weight* is its number of distinct subjects, so repeated rows sway nothing, and weights are judged
+as shares of other weights. How other scripts map to Latin, how codes are formed and how long a name
+must be for a typo to show are learned from the vocabulary. Nothing here pairs up all members of a
+group: each name is only ever compared with the group's leaders.
 """
 
-import itertools
 import unicodedata
 from collections.abc import Sequence
 from functools import partial
@@ -27,22 +28,22 @@ from rowmend.operators.labels import Vocabulary
 from rowmend.scaling.components import merge_labels
 from rowmend.scaling.lookup import Lookup
 from rowmend.scaling.parallel import side_by_side
-from rowmend.scaling.scratch import checkpoint
+from rowmend.scaling.scratch import checkpoint, checkpoint_and_measure
 
 # What clerks type for "don't know", as folded names.
 FILLERS = ("", "na", "none", "null", "unknown")
 EVIDENCE = ("vocabulary", "same_subject", "typo", "code")
 
-MIN_ROWS_FOR_NEW_LABEL = 5
-# Shorter names are too often one letter apart by chance.
-MIN_TYPO_LENGTH = 5
-# One typo makes up no more than about this share of a name's rows.
-TYPO_RATE = 0.01
-MAX_CODE_LENGTH = 5
+# A new label needs this share of the weight of a typical listed one.
+NEW_LABEL_SHARE = 0.1
+# One typo is expected to have no more than this share of its name's weight.
+TYPO_SHARE = 0.02
 # The share of the evidence that must agree before it decides anything.
 MAJORITY = 0.6
 
 _ACCENTED_LATIN = (*range(0xC0, 0x250), *range(0x1E00, 0x1F00))
+# In other scripts, such as the Indic ones, marks are vowels and tell names apart.
+_ACCENTS_AND_SIGNS = r"(?<=[\p{IsLatin}\p{IsGreek}\p{IsCyrillic}])\p{M}+|[^\p{L}\p{N}\p{M}]"
 
 
 def _plain_letters() -> dict[str, str]:
@@ -51,7 +52,7 @@ def _plain_letters() -> dict[str, str]:
 
 
 def _fold(text: Column | str, letters: dict[str, str]) -> Column:
-    return F.regexp_replace(F.translate(text, "".join(letters), "".join(letters.values())), r"[^\p{L}\p{N}]", "")
+    return F.translate(F.regexp_replace(text, _ACCENTS_AND_SIGNS, ""), "".join(letters), "".join(letters.values()))
 
 
 def _learn_letters(entries: DataFrame) -> dict[str, str]:
@@ -72,25 +73,26 @@ def _learn_letters(entries: DataFrame) -> dict[str, str]:
     return plain | dict(usual.collect())
 
 
-def _weighed_spellings(labels: DataFrame, entries: DataFrame, letters: dict[str, str]) -> DataFrame:
-    """Every typed or listed ``spelling`` with its ``name``, its ``rows``, and its ``label`` if it were kept."""
-    commonest = F.min(F.struct(-F.col("count"), strip("raw").alias("text")))["text"].alias("usual")
-    counts = labels.groupBy("raw").count()
-    typed = counts.groupBy(spelling("raw").alias("spelling")).agg(F.sum("count").alias("rows"), commonest)
+def _weighed_spellings(uses: DataFrame, entries: DataFrame, letters: dict[str, str]) -> DataFrame:
+    """Every typed or listed ``spelling`` with its ``name``, ``weight``, ``rows``, and ``label`` if it were kept."""
+    commonest = F.min(F.struct(-F.col("weight"), strip("raw").alias("text")))["text"].alias("usual")
+    counts = uses.groupBy("raw").agg(F.count("*").alias("weight"), F.sum("count").alias("rows"))
+    sums = [F.sum(name).alias(name) for name in ("weight", "rows")]
+    typed = counts.groupBy(spelling("raw").alias("spelling")).agg(*sums, commonest)
     tidied = F.when(F.expr("usual IN (lower(usual), upper(usual))"), title_case("usual")).otherwise(F.col("usual"))
-    weighed = typed.join(entries, "spelling", "full").select(
+    return typed.join(entries, "spelling", "full").select(
         "spelling",
         _fold("spelling", letters).alias("name"),
+        F.expr("coalesce(weight, 0) AS weight"),
         F.expr("coalesce(rows, 0) AS rows"),
         F.isnotnull("canonical").alias("listed"),
         F.coalesce("canonical", tidied).alias("label"),
-        F.expr(f"usual = upper(usual) AND usual <> spelling AND length(usual) <= {MAX_CODE_LENGTH} AS looks_coded"),
+        F.expr("usual = upper(usual) AND usual <> spelling AS in_capitals"),
     )
-    return weighed.where(~F.col("name").isin(*FILLERS))
 
 
 def _vocabulary_links(names: DataFrame) -> DataFrame:
-    return names.selectExpr("name", "label_name AS parent", "rows AS support")
+    return names.selectExpr("name", "label_name AS parent", "weight AS support")
 
 
 def _subject_links(names: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -99,14 +101,13 @@ def _subject_links(names: DataFrame, sightings: DataFrame) -> DataFrame:
     A subject's vote is split over its names, so a placeholder id with hundreds decides nothing.
     One subject may simply have moved, so a lone vote counts only if the names are alike.
     """
-    seen = checkpoint(Lookup(names.select("name", "rows"), ["name"]).attach(sightings).dropna().distinct())
-    most_frequent = F.expr("max(struct(rows, name)).name")
+    seen = checkpoint(Lookup(names.select("name", "weight"), ["name"]).attach(sightings).dropna().distinct())
+    most_frequent = F.expr("max(struct(weight, name)).name")
     subjects = seen.groupBy("subject").agg(F.count("*").alias("names"), most_frequent.alias("parent"))
     mixed = Lookup(subjects.where("names > 1"), ["subject"], rows_per_key="names").attach(seen).where("names > 1")
     votes = mixed.groupBy("name", "parent").agg(F.expr("sum(1 / (names - 1)) AS support"))
-    picks_its_letters = F.rlike("parent", F.concat(F.lit("^"), F.array_join(F.split("name", ""), ".*")))
-    is_short = F.length("name") <= MAX_CODE_LENGTH
-    alike = (F.levenshtein("name", "parent", 2) >= 0) | F.when(is_short, picks_its_letters)
+    picks_its_letters = F.rlike("parent", F.concat(F.lit("^"), F.regexp_replace("name", r"(?!\A).", "[^$0]*+$0")))
+    alike = (F.levenshtein("name", "parent", 2) >= 0) | picks_its_letters
     return _majority_choice(votes).where(F.col("support") >= F.when(alike, 1).otherwise(2))
 
 
@@ -117,45 +118,82 @@ def _majority_choice(offers: DataFrame) -> DataFrame:
     return tallied.where(f"best.support >= {MAJORITY} * whole").select("name", "best.parent", "best.support")
 
 
-def _typo_links(names: DataFrame) -> DataFrame:
-    """A rare name that a letter dropped, added, changed or swapped turns into a frequent or listed one.
+def _slips(names: DataFrame) -> DataFrame:
+    """Each name beside the leading names that a letter dropped, added, changed or swapped turns it into.
 
-    Two such names are equal once at most one letter is taken out of each.
+    Two such names are equal once at most one letter is taken out of each. Of all names with one
+    such rest, the heaviest and the heaviest listed one lead.
     """
     shortened = "transform(sequence(1, length(name) + 1), i -> xxhash64(overlay(name, '', i, 1)))"
-    keyed = names.where(f"length(name) >= {MIN_TYPO_LENGTH}").selectExpr(
-        "name",
-        f"rows + if(head.listed, {MIN_ROWS_FOR_NEW_LABEL}, 0) AS weight",
-        f"explode(array_distinct({shortened})) AS rest",
+    keyed = names.selectExpr("name", "weight", "label_name", f"explode(array_distinct({shortened})) AS rest")
+    heaviest = "max(struct(weight AS support, name AS parent, label_name AS parent_label))"
+    leaders = F.expr(f"array({heaviest}, {heaviest} FILTER (WHERE label_name IS NOT NULL)) AS leaders")
+    close = Lookup(keyed.groupBy("rest").agg(leaders), ["rest"]).attach(keyed)
+    one_slip = "levenshtein(name, parent, 1) = 1 OR array_sort(split(name, '')) = array_sort(split(parent, ''))"
+    return close.select("name", "weight", "label_name", F.inline("leaders")).where("name <> parent").where(one_slip)
+
+
+def _typo_links(names: DataFrame) -> DataFrame:
+    """A slip of a listed or heavier name whose weight, give or take chance, is a typo's share of that name's.
+
+    Short names are often one slip apart by accident. The listed names show up to which length.
+    """
+    slips = checkpoint(_slips(names))
+    accidents = slips.where("label_name <> parent_label").selectExpr("name", "true AS is_accident").distinct()
+    listed = union_by_name([names.where("head.listed").select("name"), accidents])
+    lengths = listed.groupBy(F.length("name").alias("length")).agg(
+        F.expr("count(is_accident) / count_if(is_accident IS NULL) AS share")
+    )
+    (too_short,) = lengths.where(f"share > {1 - MAJORITY}").agg(F.max("length")).first()
+    expected = f"{TYPO_SHARE} * support"
+    return (
+        slips.where(f"length(name) > {too_short or 0} AND length(name) - 1 >= {MAJORITY} * length(name)")
+        .where("parent_label IS NOT NULL OR support > 2 * weight")
+        .where(f"weight - 1 <= {expected} + 3 * sqrt({expected})")
+        .select("name", "parent", "support")
+    )
+
+
+def _learn_code_habits(names: DataFrame) -> list[list[int]]:
+    """For each length of listed code, the places in the label that most take their letters from, if there are such.
+
+    Places below 0 count from the end.
+    """
+    codes = names.where("length(label_name) > length(name)").selectExpr("name", "label_name", "length(name) AS length")
+    # Every code also counts once at place 0, which gives the number of codes of its length.
+    places = "explode(sequence(-length(label_name), length(label_name))) AS place"
+    usual = (
+        codes.selectExpr("*", "explode(sequence(1, length)) AS letter")
+        .selectExpr("*", places)
+        .where("place = 0 OR substring(label_name, place, 1) = substring(name, letter, 1)")
+        .groupBy("length", "letter", "place")
+        .count()
+        .groupBy("length", "letter")
+        .agg(
+            F.expr("max(struct(count, place > 0, -abs(place), place)) FILTER (WHERE place <> 0) AS best"),
+            F.max("count").alias("codes"),
+        )
+        .where(f"best.count > 1 AND best.count >= {MAJORITY} * codes")
+    )
+    habits = usual.groupBy("length").agg(F.expr("sort_array(collect_list(struct(letter, best.place))).place AS places"))
+    return [habit["places"] for habit in habits.where("size(places) = length").collect()]
+
+
+def _code_links(names: DataFrame, habits: Sequence[Sequence[int]]) -> DataFrame:
+    """A name that picks a longer name's letters at the places where listed codes pick theirs."""
+    ways = ", ".join(f"array({', '.join(map(str, places))})" for places in habits)
+    code = "array_join(transform(places, place -> substring(name, place, 1)), '')"
+    meanings = (
+        names.selectExpr("name", "weight", f"explode(CAST(array({ways}) AS array<array<int>>)) AS places")
+        .where("weight > 0 AND length(name) > size(places)")
+        .selectExpr(f"{code} AS name", "name AS parent", "weight AS support")
     )
-    leaders = keyed.groupBy("rest").agg(F.expr("max(struct(weight AS support, name AS parent)) AS leader"))
-    close = Lookup(leaders, ["rest"]).attach(keyed).select("name", "weight", "leader.*")
-    rare = close.where(f"3 * weight <= support AND weight <= {MIN_ROWS_FOR_NEW_LABEL} + {TYPO_RATE} * support")
-    return rare.where("levenshtein(name, parent, 1) = 1 OR array_sort(split(name, '')) = array_sort(split(parent, ''))")
-
-
-def _abbreviated(df: DataFrame, text: str, ways: Sequence[Sequence[int]]) -> DataFrame:
-    """Each row once per way of picking letters, with those ``places`` and the ``code`` that they give."""
-    listed = ", ".join(f"array({', '.join(map(str, places))})" for places in ways)
-    each_way = df.selectExpr("*", f"explode(CAST(array({listed}) AS array<array<int>>)) AS places")
-    return each_way.withColumn("code", F.expr(f"array_join(transform(places, i -> substring({text}, i, 1)), '')"))
-
-
-def _code_links(names: DataFrame) -> DataFrame:
-    """A short name that picks a frequent name's letters at the places where listed codes pick theirs."""
-    later = range(2, 2 * MAX_CODE_LENGTH)
-    ways = [(1, *rest) for length in range(1, MAX_CODE_LENGTH) for rest in itertools.combinations(later, length)]
-    listed_codes = names.where(f"length(name) <= {MAX_CODE_LENGTH} AND length(label_name) > length(name)")
-    tried = _abbreviated(listed_codes, "label_name", ways)
-    explained = tried.groupBy("places").agg(F.expr("avg(int(code = name)) AS share"))
-    habits = [way["places"] for way in explained.where(f"share >= {MAJORITY}").collect()]
-    full_names = names.where(f"length(name) > {MAX_CODE_LENGTH} AND rows >= {MIN_ROWS_FOR_NEW_LABEL}")
-    meanings = _abbreviated(full_names, "name", habits).selectExpr("code AS name", "name AS parent", "rows AS support")
     return _majority_choice(meanings)
 
 
-def _with_strongest_link(names: DataFrame, sightings: DataFrame) -> DataFrame:
-    finders = (_vocabulary_links, partial(_subject_links, sightings=sightings), _typo_links, _code_links)
+def _with_strongest_link(names: DataFrame, sightings: DataFrame, habits: Sequence[Sequence[int]]) -> DataFrame:
+    by_subject, by_code = partial(_subject_links, sightings=sightings), partial(_code_links, habits=habits)
+    finders = (_vocabulary_links, by_subject, _typo_links, by_code)
     found = side_by_side(names.sparkSession, *[partial(find, names) for find in finders])
     links = union_by_name(df.withColumn("evidence", F.lit(strength)) for strength, df in enumerate(found))
     best = F.expr("min(struct(evidence, -support, parent))")
@@ -166,35 +204,48 @@ def _with_strongest_link(names: DataFrame, sightings: DataFrame) -> DataFrame:
 
 
 def _with_root(linked: DataFrame) -> DataFrame:
-    """Add the ``root`` of each name's group: the name without a link, or the most frequent one of a cycle."""
+    """Add the ``root`` of each name's group: the name without a link, or the heaviest one of a cycle."""
     edges = linked.where("link IS NOT NULL").selectExpr("xxhash64(name) AS a", "xxhash64(link.parent) AS b")
     grouped = merge_labels(linked.withColumn("group_id", F.xxhash64("name")), "group_id", edges)
-    roots = grouped.groupBy("group_id").agg(F.expr("max(struct(link IS NULL, rows, head)) AS root"))
+    roots = grouped.groupBy("group_id").agg(F.expr("max(struct(link IS NULL, weight, head, name)) AS root"))
     return Lookup(roots, ["group_id"]).attach(grouped)
 
 
 def learn_vocabulary(records: DataFrame, subject: str, label: str, vocabulary: Vocabulary) -> DataFrame:
-    """New entries for the vocabulary: ``spelling``, ``canonical``, ``evidence`` and ``row_count``.
+    """Every typed ``spelling`` that the vocabulary lacks, with a ``canonical``, its ``evidence`` and ``row_count``.
 
     Besides the kinds of link, ``evidence`` can be ``same_letters`` for a spelling that folds to
-    the same name as a better one, or ``new_label`` for a frequent label that isn't listed at all.
-    Rare spellings and codes that nothing explains are left out, as are fillers.
+    the same name as a better one, or ``new_label`` for a label that isn't listed at all but that
+    several subjects attest. ``canonical`` is null where the evidence is ``filler``, or
+    ``unresolved`` for the rare spellings and the codes that nothing explains.
     """
     labels = records.select(column(subject).alias("subject"), column(label).alias("raw")).where("raw IS NOT NULL")
-    letters = _learn_letters(vocabulary.entries)
-    spellings = Lookup(_weighed_spellings(labels, vocabulary.entries, letters), ["spelling"])
-    names = spellings.table.groupBy("name").agg(
-        F.sum("rows").alias("rows"), F.expr("max(struct(listed, rows, spelling, label, looks_coded)) AS head")
+    uses, letters = side_by_side(
+        records.sparkSession,
+        lambda: checkpoint(labels.groupBy("subject", "raw").count()),
+        lambda: _learn_letters(vocabulary.entries),
+    )
+    spellings = Lookup(_weighed_spellings(uses, vocabulary.entries, letters), ["spelling"])
+    is_filler = F.col("name").isin(*FILLERS)
+    head = F.expr("max(struct(listed, weight, spelling, label, in_capitals)) AS head")
+    names = spellings.table.where(~is_filler).groupBy("name").agg(F.sum("weight").alias("weight"), head)
+    names, measured = checkpoint_and_measure(
+        names.withColumn("label_name", F.when(F.col("head.listed"), _fold(spelling("head.label"), letters))),
+        typical=F.expr("coalesce(exp(avg(if(name = label_name, ln(weight), NULL))), 0)"),
     )
-    label_name = F.when(F.col("head.listed"), _fold(spelling("head.label"), letters))
-    sightings = spellings.attach(labels.select("subject", spelling("raw").alias("spelling"))).select("subject", "name")
-    rooted = _with_root(_with_strongest_link(checkpoint(names.withColumn("label_name", label_name)), sightings))
+    sightings = spellings.attach(uses.select("subject", spelling("raw").alias("spelling"))).select("subject", "name")
+    habits = _learn_code_habits(names)
+    rooted = _with_root(_with_strongest_link(names, sightings, habits))
 
+    looks_coded = f"root.head.in_capitals AND length(root.name) <= {max(map(len, habits), default=0)}"
+    is_attested = f"root.weight > 1 AND root.weight >= {NEW_LABEL_SHARE * measured['typical']}"
+    is_explained = F.expr(f"root.head.listed OR {is_attested} AND NOT ({looks_coded})")
     unlinked = F.expr("if(spelling = head.spelling, 'new_label', 'same_letters')")
-    return (
-        Lookup(rooted.select("name", "head", "link", "root"), ["name"])
-        .attach(spellings.table.where("NOT listed"))
-        .where(f"root.head.listed OR root.rows >= {MIN_ROWS_FOR_NEW_LABEL} AND NOT root.head.looks_coded")
-        .withColumn("evidence", F.coalesce(F.get(F.lit(list(EVIDENCE)), "link.evidence"), unlinked))
-        .selectExpr("spelling", "root.head.label AS canonical", "evidence", "rows AS row_count")
+    link_kind = F.coalesce(F.get(F.lit(list(EVIDENCE)), "link.evidence"), unlinked)
+    by_name = Lookup(rooted.select("name", "head", "link", "root"), ["name"])
+    return by_name.attach(spellings.table.where("NOT listed")).select(
+        "spelling",
+        F.when(is_explained, F.col("root.head.label")).alias("canonical"),
+        F.when(is_filler, "filler").when(is_explained, link_kind).otherwise("unresolved").alias("evidence"),
+        F.col("rows").alias("row_count"),
     )

@@ -9,6 +9,7 @@ from rowmend.operators.impute import adaptive_choices, fill_as_chosen
 from rowmend.operators.labels import Vocabulary
 from rowmend.operators.repair import Repair, repair_until_stable
 from rowmend.operators.repair_reports import change_log
+from rowmend.operators.vocabulary_learning import learn_vocabulary
 from rowmend.sources.bundle import Bundle
 
 
@@ -34,6 +35,7 @@ def release_notes(raw: DataFrame, vocabulary: Vocabulary, output: str) -> Bundle
 def repair_with_log(raw: DataFrame, vocabulary: Vocabulary, output: str) -> Bundle:
     """Save ``clean_data`` together with the ``change_log`` of every cell capped, filled or rounded."""
     repair = Repair(school.conform(raw), vocabulary, school.REPAIR)
+    # The log reads only the few narrow columns that change, so the notes are still read and written once.
     tables = {"clean_data": repair.clean, "change_log": change_log(repair, ["student_id"])}
     return Bundle(raw.sparkSession, output).save(tables)
 
@@ -48,6 +50,16 @@ def repair_repeatedly(raw: DataFrame, vocabulary: Vocabulary, output: str) -> Bu
     return bundle
 
 
+def propose_cities(records: DataFrame, vocabulary: Vocabulary, output: str) -> Bundle:
+    """Save each unlisted city spelling among the ``proposals``, or as ``unresolved`` if nothing explains it."""
+    unlisted, bundle = learn_vocabulary(records, "student_id", "city", vocabulary), Bundle(records.sparkSession, output)
+    with bundle.change(from_scratch=True) as draft:
+        draft.append_split(
+            unlisted, F.expr("if(canonical IS NULL, 'unresolved', 'proposals')"), ("proposals", "unresolved")
+        )
+    return bundle
+
+
 def fill_daily_batches(feed: DataFrame, output: str) -> Bundle:
     """Fill each day's gaps with that day's mean or median, and save ``filled_feed`` with the ``decisions``."""
     days, bundle = school.with_batch_day(feed), Bundle(feed.sparkSession, output)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowmend.operators import labels
 from rowmend.operators.unmapped import unmapped_labels
-from rowmend.operators.vocabulary_learning import learn_vocabulary
+from rowmend.plans.publish import propose_cities
 from rowmend.queries import inputs
 from rowmend.scaling.parallel import for_each_table
+from rowmend.scaling.scratch import scratch_path
 from rowmend.sources.tables import read_tables
 
 
@@ -33,6 +34,7 @@ def unmapped_cities(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def learn_city_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Proposed entries for the typos, codes, scripts and former names in the register and the feed."""
+    """Proposed entries for the typos, codes, scripts and former names in all records; the rest are unresolved."""
     register, feed = (read(spark, sf_dir).select("student_id", "city") for read in (inputs.students, inputs.feed))
-    return learn_vocabulary(register.union(feed), "student_id", "city", inputs.cities(spark, sf_dir))
+    saved = propose_cities(register.union(feed), inputs.cities(spark, sf_dir), scratch_path(spark, "vocabulary"))
+    return saved.read("proposals").union(saved.read("unresolved"))

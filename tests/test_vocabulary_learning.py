@@ -1,5 +1,7 @@
 """Proposed city entries, on a made-up case of each kind and on entries held out of a real vocabulary."""
 
+import pytest
+
 from rowmend.operators.labels import Vocabulary
 from rowmend.operators.vocabulary_learning import learn_vocabulary
 from rowmend.queries import inputs, labels
@@ -18,7 +20,8 @@ LISTED = {
 }
 
 
-def test_each_kind_of_evidence(spark, table):
+@pytest.mark.parametrize("repeated", ["nothing", "every row", "one typo"])
+def test_each_kind_of_evidence_however_often_rows_are_repeated(spark, table, repeated):
     typed = {"Marlow": 90, "Tarvis": 90, "Torvis": 1, "Sålmira-on-Sea": 60, "Marlaw": 40}
     typed |= {"Unknown": 30, "?": 9, None: 5}
     typed |= dict.fromkeys(["Mralow", "Tarviss", "Old Marlo", "SAL", "Zzyzx"], 1)
@@ -27,7 +30,9 @@ def test_each_kind_of_evidence(spark, table):
     renamed = [(student, "Fort Keld") for student in range(100, 103)]
     moved_once = [(0, "Hamlet")]
     placeholder = [(-1, city) for city in ("Marlow", "Tarvis", "Marlaw", "Nowhere")]
-    df = table([*records, *renamed, *moved_once, *placeholder], "student long, city string")
+    rows = [*records, *renamed, *moved_once, *placeholder]
+    copies = {"nothing": [], "every row": rows * 9, "one typo": [row for row in rows if row[1] == "Mralow"] * 500}
+    df = table(rows + copies[repeated], "student long, city string")
     expected = [
         ("mralow", "Marlow", "typo"),
         ("tarviss", "Tarvis", "typo"),
@@ -38,17 +43,50 @@ def test_each_kind_of_evidence(spark, table):
         ("sal", "Sålmira-on-Sea", "code"),
         ("marlaw", "Marlaw", "new_label"),
         ("old marlo", "Marlow", "typo"),
+        *[(spelling, None, "filler") for spelling in ("unknown", "?")],
+        *[(spelling, None, "unresolved") for spelling in ("zzyzx", "hamlet", "nowhere")],
     ]
     assert_rows(learn_vocabulary(df, "student", "city", Vocabulary.of(spark, LISTED)).drop("row_count"), expected)
 
 
+def _proposed(spark, table, typed, listed):
+    records = table(enumerate(city for city, count in typed.items() for _ in range(count)), "student long, city string")
+    return dict(
+        learn_vocabulary(
+            records, "student", "city", Vocabulary.of(spark, listed)
+        ).select("spelling", "canonical").collect()
+    )
+
+
+def test_vowel_signs_tell_names_apart_but_accents_do_not(spark, table):
+    typed = {"पटना": 50, "पाटन": 30, "Zéphor": 40, "Ze\u0301phor": 30}
+    assert _proposed(spark, table, typed, {}) == {
+        "पटना": "पटना", "पाटन": "पाटन", "zéphor": "Zéphor", "ze\u0301phor": "Zéphor"
+    }
+
+
+def test_short_names_get_typos_unless_the_listed_ones_are_that_close_by_chance(spark, table):
+    typed, listed = {"Pune": 200, "Pnue": 1}, {"pune": "Pune"}
+    assert _proposed(spark, table, typed, listed) == {"pnue": "Pune"}
+    assert _proposed(spark, table, typed, listed | {"bard": "Bard", "bart": "Bart", "barn": "Barn"}) == {"pnue": None}
+
+
+def test_codes_can_take_letters_from_anywhere_in_a_name(spark, table):
+    listed = {
+        (name[0] + name[10] + name[-1]).lower(): name
+        for name in ("Crossingtowfax", "Westmoryfickdmarsh", "Belleavenudz")
+    }
+    assert _proposed(spark, table, {"Harrowingdalestoq": 50, "HAQ": 1}, listed)["haq"] == "Harrowingdalestoq"
+
+
 def test_entries_held_out_of_the_vocabulary_are_found_again(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     entries = dict(inputs.cities(spark, folder).entries.collect())
     hidden = set(sorted(entries)[::4])
     records = inputs.students(spark, folder).unionByName(inputs.feed(spark, folder), allowMissingColumns=True)
     reduced = Vocabulary.of(spark, {spelling: label for spelling, label in entries.items() if spelling not in hidden})
-    proposed = dict(learn_vocabulary(records, "student_id", "city", reduced).select("spelling", "canonical").collect())
+    unlisted = learn_vocabulary(records, "student_id", "city", reduced)
+    proposed = dict(unlisted.select("spelling", "canonical").dropna().collect())
 
     def final_name(label: str) -> str:
         for _ in range(5):
