@@ -1,5 +1,6 @@
 """Keys for comparing rows, and random numbers that don't depend on how the work is split."""
 
+import random
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import types as T
 from rowmend.functions.columns import quoted
 
 LONG_TEXT_BYTES = 256
+SWAP_STEPS = 20
 
 _EXACT_TIMES = {
     "timeZone": "UTC",
@@ -57,6 +59,22 @@ def random_bits(seed: int, purpose: str, *key: Column | str) -> Column:
     return F.xxhash64(F.lit(f"{seed}:{purpose}"), *key)
 
 
+def permuted(index: Column, size: int, seed: int) -> Column:
+    """A seeded permutation of 0 to ``size - 1`` that each row works out alone.
+
+    Each step pairs the numbers up around a random pivot, and a hash decides whether a pair swaps
+    (Hoang, Morris and Rogaway, 2012).
+    """
+    dice = random.Random(seed)
+    pivots = F.expr(f"array({', '.join(f'{dice.randrange(size)}L' for _ in range(SWAP_STEPS))})")
+
+    def swap_or_not(number: Column, pivot: Column) -> Column:
+        partner = F.pmod(pivot - number, F.lit(size))
+        return F.when(F.xxhash64(pivot, F.greatest(number, partner)) < 0, partner).otherwise(number)
+
+    return F.aggregate(pivots, index.cast("long"), swap_or_not)
+
+
 def by_chance(chance: float, seed: int, purpose: str, *key: Column | str) -> Column:
     """True for about that share of keys, and for the same ones on every run."""
     scale = 1 << 52

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmend.functions.columns import column, nan_to_null, quoted
-from rowmend.functions.keys import random_bits
+from rowmend.functions.keys import permuted, random_bits
 from rowmend.scaling.lookup import Lookup
 from rowmend.scaling.quantiles import order_statistics
 
@@ -40,16 +41,33 @@ def inject_nulls(df: DataFrame, row_id: str, shares: Mapping[str, Fraction], see
     stretch. Only the ends of the stretches are looked for, so the table is never sorted or shuffled.
     The new column ``blanked`` names the column that a row lost.
     """
-    if sum(shares.values()) > 1:
-        raise ValueError("the shares add up to more than the whole table")
+    _require_whole(shares)
     lengths = [f"value_count * {share.numerator} div {share.denominator}" for share in shares.values()]
     last_ranks = {f"end{i}": f"{' + '.join(lengths[: i + 1])} - 1" for i in range(len(shares))}
     ticket = random_bits(seed, "blanked", quoted(row_id))
     tickets = df.unpivot([], [ticket.alias("ticket")], "column_name", "value")
     ends = order_statistics(tickets, ["column_name"], last_ranks).agg(*map(F.max, last_ranks)).first()
-    stretches = [F.when(ticket <= F.lit(end), name) for name, end in zip(shares, ends)]
-    marked = nan_to_null(df).withColumn("blanked", F.coalesce(*stretches))
-    return marked.withColumns({name: F.when(~F.col("blanked").eqNullSafe(name), column(name)) for name in shares})
+    return _blank_stretches(df, ticket, dict(zip(shares, ends)))
+
+
+def inject_nulls_by_number(
+    df: DataFrame, row_id: str, rows: int, shares: Mapping[str, Fraction], seed: int
+) -> DataFrame:
+    """Like :func:`inject_nulls` for a table numbered from 1 to ``rows``, which takes no pass over it."""
+    _require_whole(shares)
+    ends = accumulate(int(rows * share) for share in shares.values())
+    return _blank_stretches(df, permuted(column(row_id) - 1, max(rows, 1), seed) + 1, dict(zip(shares, ends)))
+
+
+def _require_whole(shares: Mapping[str, Fraction]) -> None:
+    if sum(shares.values()) > 1:
+        raise ValueError("the shares add up to more than the whole table")
+
+
+def _blank_stretches(df: DataFrame, ticket: Column, last_tickets: Mapping[str, int | None]) -> DataFrame:
+    stretches = [F.when(F.col("_ticket") <= F.lit(last), name) for name, last in last_tickets.items()]
+    marked = nan_to_null(df).withColumn("_ticket", ticket).withColumn("blanked", F.coalesce(*stretches)).drop("_ticket")
+    return marked.withColumns({name: F.when(~F.col("blanked").eqNullSafe(name), column(name)) for name in last_tickets})
 
 
 def inject_value(df: DataFrame, name: str, value: object, where: Column) -> DataFrame:

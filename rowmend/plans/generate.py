@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmend import school
-from rowmend.operators.inject import inject_duplicates, inject_nulls, inject_value, synthetic_table
+from rowmend.operators.inject import inject_duplicates, inject_nulls_by_number, inject_value, synthetic_table
 from rowmend.operators.profile import commonest_values
 from rowmend.operators.rules import RangeRule
 from rowmend.operators.scorecard import QualityChecks, tally
@@ -35,7 +35,7 @@ def dirty_students(spark: SparkSession, rows: int, seed: int, cities: Sequence[s
     """``rows`` students, damaged in this order: gaps, impossible values, copies."""
     pools = dict(zip(school.RECORD_COLUMNS[1:], (MARKS, MARKS, ATTENDANCE, cities, notes)))
     table = synthetic_table(spark, rows, "student_id", pools, seed)
-    table = inject_nulls(table, "student_id", GAP_SHARES, seed).drop("blanked")
+    table = inject_nulls_by_number(table, "student_id", rows, GAP_SHARES, seed).drop("blanked")
     seat = F.col("student_id") % CLASS_SIZE
     for place, (name, value) in IMPOSSIBLE_VALUES.items():
         table = inject_value(table, name, value, seat == place)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowmend.plans import generate, stages
 from rowmend.queries import inputs
+from rowmend.scaling.parallel import side_by_side
 from rowmend.scaling.scratch import scratch_path
 from rowmend.sources.bundle import Bundle
 
@@ -11,8 +12,8 @@ from rowmend.sources.bundle import Bundle
 def generate_dirty_students(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A synthetic register as large as the real one, with its commonest texts and with planted defects."""
     real = inputs.students(spark, sf_dir)
-    saved = generate.generate(spark, real.count(), scratch_path(spark, "generate"), **generate.texts_like(real))
-    return saved.read("student_data")
+    rows, texts = side_by_side(spark, real.count, lambda: generate.texts_like(real))
+    return generate.generate(spark, rows, scratch_path(spark, "generate"), **texts).read("student_data")
 
 
 def profile_students(spark: SparkSession, sf_dir: str) -> DataFrame:
