@@ -28,14 +28,15 @@ def _versions(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def uniqueness_summary(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: surplus copies of whole rows and of the key, and the uniqueness score."""
-    per_key = (
-        _versions(df, key)
-        .groupBy(*map(quoted, key))
-        .agg(
-            F.sum("copies").alias("_rows"),
-            F.count("*").alias("_versions"),
-            F.expr("sum(if(copies > 1, copies, 0))").alias("_duplicated"),
-        )
+    return uniqueness_of_counted(_versions(df, key), key)
+
+
+def uniqueness_of_counted(counted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """:func:`uniqueness_summary` from the distinct rows and their ``copies``."""
+    per_key = counted.groupBy(*map(quoted, key)).agg(
+        F.sum("copies").alias("_rows"),
+        F.count("*").alias("_versions"),
+        F.expr("sum(if(copies > 1, copies, 0))").alias("_duplicated"),
     )
     counts = per_key.agg(
         total("_rows").alias("row_count"),
@@ -48,7 +49,12 @@ def uniqueness_summary(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Every copy of each row that occurs more than once, with its number of ``copies``."""
-    return repeat_rows(count_copies(df).where("copies > 1"), F.col("copies"))
+    return duplicates_of_counted(count_copies(df))
+
+
+def duplicates_of_counted(counted: DataFrame) -> DataFrame:
+    """:func:`duplicate_rows` from the distinct rows and their ``copies``."""
+    return repeat_rows(counted.where("copies > 1"), F.col("copies"))
 
 
 def first_ids(df: DataFrame, row_id: str, comparisons: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -86,16 +92,17 @@ def conflicting_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def keep_first(df: DataFrame, row_id: str) -> DataFrame:
-    """Of rows equal in all but a surrogate ``row_id``, the one with the smallest, and its ``copies``."""
+def keep_first(df: DataFrame, row_id: str | None, count_as: str = "copies") -> DataFrame:
+    """Of rows equal in all but a surrogate ``row_id``, if there is one, that with the smallest, and their number."""
     content = [quoted(name) for name in df.columns if name != row_id]
-    firsts = nan_to_null(df).groupBy(*content).agg(F.min(quoted(row_id)).alias(row_id), F.count("*").alias("copies"))
-    return firsts.select(*map(quoted, df.columns), "copies")
+    first_id = [F.min(quoted(row_id)).alias(row_id)] if row_id else []
+    firsts = nan_to_null(df).groupBy(*content).agg(*first_id, F.count("*").alias(count_as))
+    return firsts.select(*map(quoted, df.columns), count_as)
 
 
 def drop_duplicates(df: DataFrame, row_id: str | None = None) -> DataFrame:
     """One of each set of equal rows. A surrogate ``row_id`` isn't compared, and the smallest stays."""
-    return keep_first(df, row_id).drop("copies") if row_id else nan_to_null(df).distinct()
+    return keep_first(df, row_id, "_copies").drop("_copies")
 
 
 def _merge_spellings(versions: DataFrame, label: str, vocabulary: Vocabulary) -> DataFrame:

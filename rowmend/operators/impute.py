@@ -4,8 +4,8 @@ Learning and filling are separate. The functions that learn return *fill values*
 group columns and one column per filled column, which can be inspected, saved and used on other rows.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,29 +62,68 @@ def adaptive_choices(
 
 
 class Filler:
-    """Fill values, computed once, ready to fill any table that has the same columns."""
+    """Fill values, computed once, ready to fill any table that has the same columns.
 
-    def __init__(self, fill_values: DataFrame, by: Sequence[str] = ()):
-        self._spare = {name: f"_fill{i}" for i, name in enumerate(fill_values.columns) if name not in by}
-        renamed = fill_values.withColumnsRenamed(self._spare)
+    A column's values stand under its own name, unless ``sources`` tells for each column where they are.
+    """
+
+    def __init__(self, fill_values: DataFrame, by: Sequence[str] = (), sources: Mapping[str, str] | None = None):
+        self._sources = sources or {name: name for name in fill_values.columns if name not in by}
+        self._spare = {name: f"_fill{i}" for i, name in enumerate(self._sources)}
+        renamed = fill_values.withColumnsRenamed({self._sources[name]: spare for name, spare in self._spare.items()})
         self._lookup = Lookup(renamed, by) if by else Constants(renamed)
 
     @property
     def columns(self) -> list[str]:
         return list(self._spare)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether filling takes no shuffle."""
+        return self._lookup.is_small
+
     @property
     def values(self) -> DataFrame:
-        return self._lookup.table.withColumnsRenamed({spare: name for name, spare in self._spare.items()})
+        return self._lookup.table.withColumnsRenamed(
+            {spare: self._sources[name] for name, spare in self._spare.items()}
+        )
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        """Offer the values to every row. :func:`fill_in_turn` spares complete rows the join."""
+        changes = {name: F.coalesce(quoted(name), spare) for name, spare in self._spare.items()}
+        return self._lookup.attach(rows).withColumns(changes).drop(*self._spare.values())
 
     def fill(self, df: DataFrame, count_as: str | None = None) -> DataFrame:
         """Fill the gaps. ``count_as`` names a new column for the cells filled in each row."""
-        gaps = {name: F.isnull(quoted(name)) for name in self._spare}
-        offered = self._lookup.attach(nan_to_null(df), only_where=count_true(gaps.values()) > 0)
-        changes = {name: F.coalesce(quoted(name), spare) for name, spare in self._spare.items()}
-        if count_as:
-            changes[count_as] = count_true(gaps[name] & F.isnotnull(spare) for name, spare in self._spare.items())
-        return offered.withColumns(changes).drop(*self._spare.values())
+        return fill_in_turn(df, [self], count_as)
+
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+def fill_in_turn(df: DataFrame, steps: Sequence[Step], count_as: str | None = None) -> DataFrame:
+    """Apply fillers, and any row-wise steps between them, one after the other.
+
+    If some filler takes a shuffle, the table is split once, and its complete rows pass all fillers by.
+    """
+    fillers = [step for step in steps if isinstance(step, Filler)]
+    names = list(dict.fromkeys(name for filler in fillers for name in filler.columns))
+    gaps = count_true(F.isnull(quoted(name)) for name in names)
+    rows = nan_to_null(df).withColumns({count_as: gaps} if count_as else {})
+    if all(filler.is_small for filler in fillers):
+        filled = reduce(DataFrame.transform, steps, rows)
+    else:
+        complete = reduce(DataFrame.transform, [step for step in steps if step not in fillers], rows.where(gaps == 0))
+        filled = reduce(DataFrame.transform, steps, rows.where(gaps > 0)).unionByName(complete)
+    return filled.withColumns({count_as: column(count_as) - gaps} if count_as else {})
+
+
+def in_one_join(fillers: Sequence[Filler], by: Sequence[str]) -> list[Filler]:
+    """Fillers of different columns for the same groups, made one if each would otherwise shuffle the rows."""
+    if sum(not filler.is_small for filler in fillers) < 2:
+        return list(fillers)
+    picks = [F.max(quoted(name)).alias(name) for filler in fillers for name in filler.columns]
+    return [Filler(union_by_name(filler.values for filler in fillers).groupBy(*map(quoted, by)).agg(*picks), by)]
 
 
 def impute_median(df: DataFrame, columns: Sequence[str], count_as: str | None = None) -> DataFrame:
@@ -117,18 +156,20 @@ def impute_by_group(df: DataFrame, group: str, median_columns: Sequence[str], mo
     Rows without a group, and groups without a value, fall back on the whole table. A new column
     ``<column>_source`` says where each value came from: given, group, table or none.
     """
+    methods = [method for method in ((medians, median_columns), (modes, mode_columns)) if method[1]]
 
-    def learn(statistic: Callable[..., DataFrame], columns: Sequence[str], source: str) -> tuple[str, Filler]:
-        rows, by = (df.where(column(group).isNotNull()), [group]) if source == "group" else (df, [])
-        return source, Filler(statistic(rows, columns, by), by)
+    def learn(rows: DataFrame, by: Sequence[str]) -> list[Filler]:
+        def filler(statistic: Callable[..., DataFrame], columns: Sequence[str]) -> Filler:
+            return Filler(statistic(rows, columns, by), by)
 
-    methods = [method for method in ((medians, median_columns), (modes, mode_columns)) if method[1]]
-    learning = [partial(learn, *method, source) for source in ("group", "table") for method in methods]
+        return in_one_join(side_by_side(df.sparkSession, *[partial(filler, *method) for method in methods]), by)
+
+    grouped = df.where(column(group).isNotNull())
+    own, overall = side_by_side(df.sparkSession, partial(learn, grouped, [group]), partial(learn, df, []))
     names = [*median_columns, *mode_columns]
-    result = _credit(nan_to_null(df).withColumns({f"{name}_source": F.lit("none") for name in names}), names, "given")
-    for source, filler in side_by_side(df.sparkSession, *learning):
-        result = _credit(filler.fill(result), filler.columns, source)
-    return result
+    credit = {source: partial(_credit, columns=names, source=source) for source in ("given", "group", "table")}
+    uncredited = df.withColumns({f"{name}_source": F.lit("none") for name in names})
+    return fill_in_turn(uncredited, [credit["given"], *own, credit["group"], *overall, credit["table"]])
 
 
 def _credit(df: DataFrame, columns: Sequence[str], source: str) -> DataFrame:

@@ -6,26 +6,32 @@ both have, so it is no single metric. Within one *search*, that is one pattern o
 among donors and one set of shared features, it is the plain Euclidean distance. Each receiver
 takes part in one search per donor pattern, and the best of all its searches are its neighbours.
 
-The number of searches can reach three to the power of the number of features, so this is meant
-for a handful of features.
+A search needs its own copy of its donors, which pays only for the common patterns of gaps. The
+receivers of all rare patterns are instead sent to the donors, and answered in one pass over them.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowmend.functions.columns import as_doubles, column, local_table, quoted, stack
-from rowmend.functions.numbers import count_true
-from rowmend.operators.impute import Filler, means
+from rowmend.functions.columns import as_doubles, column, local_table, quoted, stack, union_by_name
+from rowmend.operators.impute import Filler, fill_in_turn, means
+from rowmend.scaling.donor_scan import scan_donors
 from rowmend.scaling.lookup import Lookup
 from rowmend.scaling.nearest import Nearest, PointIndex
-from rowmend.scaling.parallel import side_by_side
+from rowmend.scaling.parallel import side_by_side, task_count
 
 MAX_FEATURES = 16
 SMALL_TABLE = 1_000_000
+# Comparing a donor with so many receivers costs about as much as indexing one more copy of it.
+RARE_PATTERN_ROWS = 1_000
+# The receivers of the rare patterns are collected and sent to every task.
+MAX_SCANNING_ROWS = 20_000
 
 
 class _Search(NamedTuple):
@@ -165,28 +171,56 @@ def _donors_among(
     return Donors(PointIndex.build(points, hood.nearest, point_count), sorted(counts))
 
 
-def _candidates(rows: DataFrame, hood: Neighbourhood, by: Sequence[str], donors: Donors | None) -> DataFrame:
-    """Each distinct receiver with the best donors of each of its searches, and their ``nearness``."""
-    counts = _pattern_counts(rows, hood)
-    index, patterns = donors or _donors_among(rows, counts, counts, hood, by)
-    asked = {receiver: [found for donor in patterns for found in hood.searches(receiver, donor)] for receiver in counts}
-    identity = [quoted(name) for name in (*by, *hood.features)]
+def _rare_patterns(counts: Mapping[int, int], receivers: Iterable[int]) -> list[int]:
+    """The patterns of receivers that are too rare to be worth a copy of the donors, within one bound on their rows."""
+    rarest = sorted((pattern for pattern in receivers if counts[pattern] <= RARE_PATTERN_ROWS), key=counts.get)
+    return [pattern for pattern, rows in zip(rarest, accumulate(map(counts.get, rarest))) if rows <= MAX_SCANNING_ROWS]
+
+
+def _offers_from_scan(rows: DataFrame, hood: Neighbourhood, patterns: Sequence[int]) -> DataFrame:
+    """Receivers of rare patterns go to the donors, all in one pass."""
+    positions = [column(name).alias(axis) for name, axis in zip(hood.features, hood.axes)]
+    receivers = rows.where(hood.pattern.isin(*patterns)).select(*positions).toArrow().group_by(hood.axes).aggregate([])
+    donors = rows.select(*positions, column(hood.tie_break).alias("donor_id"))
+    scan = partial(scan_donors, receivers, [list(hood.features).index(name) for name in hood.targets], hood.k)
+    schema = donors.schema.toNullable().add("donor_value", "double").add("target", "long").add("nearness", "double")
+    found = donors.coalesce(task_count(rows.sparkSession)).mapInArrow(scan, schema)
+    named = found.withColumn("column_name", F.get(F.lit(list(hood.features)), F.col("target").cast("int")))
+    return named.withColumnsRenamed(dict(zip(hood.axes, hood.features))).drop("target")
+
+
+def _offers_from_index(
+    rows: DataFrame, hood: Neighbourhood, by: Sequence[str], patterns: Sequence[int], donors: Donors
+) -> DataFrame:
+    """Each distinct receiver of these patterns with the best donors of each of its searches."""
+    asked = {mine: [found for donor in donors.patterns for found in hood.searches(mine, donor)] for mine in patterns}
+    receiver = [*by, *hood.features]
+    identity = [quoted(name) for name in receiver]
     receivers = rows.where(hood.has_gap).select(*identity).distinct()
-    found = index.candidates(_in_searches(receivers, asked, hood, by, [*identity, "_shared"]))
-    return found.withColumn("nearness", F.expr("squared_distance / bit_count(_shared)"))
+    found = donors.index.candidates(_in_searches(receivers, asked, hood, by, [*identity, "_shared"]))
+    found = found.withColumn("nearness", F.expr("squared_distance / bit_count(_shared)"))
+    per_target = [{"column_name": name, "donor_value": column(gift)} for name, gift in zip(hood.targets, hood.gifts)]
+    return stack(found, per_target, keep=[*receiver, "donor_id", "nearness"]).where("donor_value IS NOT NULL")
 
 
 def _neighbours(rows: DataFrame, hood: Neighbourhood, by: Sequence[str], donors: Donors | None) -> DataFrame:
     """The ranked donors of each distinct receiver and ``column_name``."""
-    receiver = [*by, *hood.features]
-    per_target = [{"column_name": name, "donor_value": column(gift)} for name, gift in zip(hood.targets, hood.gifts)]
-    ranking = Window.partitionBy(*map(quoted, receiver), "column_name").orderBy("nearness", "donor_id", "donor_value")
-    return (
-        stack(_candidates(rows, hood, by, donors), per_target, keep=[*receiver, "donor_id", "nearness"])
-        .where("donor_value IS NOT NULL")
-        .withColumn("neighbour_rank", F.row_number().over(ranking))
-        .where(f"neighbour_rank <= {hood.k}")
-    )
+    counts = _pattern_counts(rows, hood)
+    offered = donors.patterns if donors else counts
+    asking = [pattern for pattern in counts if any(hood.searches(pattern, donor) for donor in offered)]
+    rare = [] if by or donors else _rare_patterns(counts, asking)
+    common = [pattern for pattern in asking if pattern not in rare]
+
+    def from_index() -> DataFrame:
+        return _offers_from_index(rows, hood, by, common, donors or _donors_among(rows, counts, common, hood, by))
+
+    ways = [partial(_offers_from_scan, rows, hood, rare)] if rare else []
+    if common or not rare:
+        ways.append(from_index)
+    receiver = map(quoted, (*by, *hood.features))
+    ranking = Window.partitionBy(*receiver, "column_name").orderBy("nearness", "donor_id", "donor_value")
+    offers = union_by_name(side_by_side(rows.sparkSession, *ways))
+    return offers.withColumn("neighbour_rank", F.row_number().over(ranking)).where(f"neighbour_rank <= {hood.k}")
 
 
 def list_neighbours(df: DataFrame, hood: Neighbourhood) -> DataFrame:
@@ -201,35 +235,36 @@ def list_neighbours(df: DataFrame, hood: Neighbourhood) -> DataFrame:
     return listed.where("neighbour_rank IS NOT NULL").withColumn("distance", distance).drop("nearness")
 
 
-def impute_knn(
-    df: DataFrame,
+def neighbour_fillers(
+    rows: DataFrame,
     hood: Neighbourhood,
     by: Sequence[str] = (),
     donors: Donors | None = None,
     fallback: Filler | None = None,
-    count_as: str | None = None,
-) -> DataFrame:
-    """Fill each gap with the plain mean of its nearest donors in the same group.
+) -> list[Filler]:
+    """What fills these rows, whose features are doubles: the means of their neighbours, then ``fallback``.
 
-    Fills never feed other fills. A row that shares no feature with any donor is filled by
-    ``fallback``. By default the donors are the table's own rows, and the fallback is their mean.
-    ``count_as`` names a new column for the cells filled in each row.
+    By default the donors are the rows themselves, and the fallback is their mean.
     """
     if by and donors:
         raise ValueError("saved donors have no groups")
-    rows, keys = as_doubles(df, hood.features), [*by, *hood.features]
-    spares = dict(zip(hood.targets, hood.gifts))
+    keys, gifts = [*by, *hood.features], dict(zip(hood.targets, hood.gifts))
 
-    def neighbour_means() -> Lookup:
+    def neighbour_means() -> Filler:
         target, value = F.expr("column_name"), F.expr("donor_value")
-        per_target = [F.avg(F.when(target == name, value)).alias(spare) for name, spare in spares.items()]
-        return Lookup(_neighbours(rows, hood, by, donors).groupBy(*map(quoted, keys)).agg(*per_target), keys)
+        per_target = [F.avg(F.when(target == name, value)).alias(gift) for name, gift in gifts.items()]
+        return Filler(_neighbours(rows, hood, by, donors).groupBy(*map(quoted, keys)).agg(*per_target), keys, gifts)
 
-    near, last_resort = side_by_side(
-        df.sparkSession, neighbour_means, lambda: fallback or Filler(means(rows, hood.targets, by), by)
+    return side_by_side(
+        rows.sparkSession, neighbour_means, lambda: fallback or Filler(means(rows, hood.targets, by), by)
     )
-    present = count_true(F.isnotnull(quoted(name)) for name in hood.targets)
-    offered = near.attach(rows.withColumn("_present", present), only_where=hood.has_gap)
-    filled = last_resort.fill(offered.withColumns({name: F.coalesce(quoted(name), s) for name, s in spares.items()}))
-    counted = {count_as: present - F.col("_present")} if count_as else {}
-    return filled.withColumns(counted).drop("_present", *spares.values())
+
+
+def impute_knn(df: DataFrame, hood: Neighbourhood, by: Sequence[str] = (), count_as: str | None = None) -> DataFrame:
+    """Fill each gap with the plain mean of its nearest donors in the same group.
+
+    Fills never feed other fills. A row that shares no feature with any donor gets the column's mean.
+    ``count_as`` names a new column for the cells filled in each row.
+    """
+    rows = as_doubles(df, hood.features)
+    return fill_in_turn(rows, neighbour_fillers(rows, hood, by), count_as)

@@ -91,6 +91,18 @@ def profile(df: DataFrame) -> DataFrame:
     return counted.select("column_name", "dtype", "row_count", "missing_count", missing_pct, "unique_values")
 
 
+def schema_info_of_profile(profiled: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`schema_info` from the :func:`profile` of a table with these columns."""
+    return profiled.select(
+        "column_name",
+        (F.array_position(F.lit(list(columns)), F.col("column_name")) - 1).cast("int").alias("column_position"),
+        "dtype",
+        F.expr("row_count - missing_count AS present_count"),
+        "row_count",
+        F.lit(len(columns)).alias("column_count"),
+    )
+
+
 def text_values(df: DataFrame) -> DataFrame:
     """The distinct values of every text column as rows, numbered from 1 in code point order."""
     values = text_cells(df, text_columns(df)).where("value IS NOT NULL").distinct()

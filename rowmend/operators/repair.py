@@ -5,24 +5,25 @@ copies don't weigh on any statistic. Caps come before fills, so that impossible
 them. Simple fills come before neighbour fills, which use the filled columns as features.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmend.functions.columns import as_doubles, column, nan_to_null, quoted, require_columns
-from rowmend.functions.keys import row_key
-from rowmend.functions.numbers import round_to_int
-from rowmend.operators.duplicates import drop_duplicates
-from rowmend.operators.impute import Filler, means, medians, modes
-from rowmend.operators.knn import Donors, Neighbourhood, impute_knn
+from rowmend.functions.columns import as_doubles, column, nan_to_null, quoted, require_columns, text_columns
+from rowmend.functions.keys import fingerprint, row_key
+from rowmend.functions.numbers import round_to_int, total
+from rowmend.operators.duplicates import keep_first
+from rowmend.operators.impute import Filler, fill_in_turn, in_one_join, means, medians, modes
+from rowmend.operators.knn import Donors, Neighbourhood, neighbour_fillers
 from rowmend.operators.labels import Vocabulary
 from rowmend.operators.rules import RangeRule
 from rowmend.operators.validity import cap
+from rowmend.scaling.lookup import Lookup
 from rowmend.scaling.parallel import side_by_side
-from rowmend.scaling.scratch import stage_and_measure
+from rowmend.scaling.scratch import stage, stage_and_measure
 
 
 @dataclass(frozen=True)
@@ -53,15 +54,17 @@ class RepairSettings:
         """The columns that are capped, filled or rounded."""
         return list(dict.fromkeys([*(rule.column for rule in self.caps), *self.fill_methods, *self.whole_columns]))
 
+    @property
+    def used_columns(self) -> list[str]:
+        """The columns whose values matter. Of all others, only equality does."""
+        keys = [*self.by, self.neighbours.tie_break, *filter(None, [self.row_id])]
+        return [self.label, *self.changed_columns, *self.neighbours.features, *keys]
+
 
 def _cap(df: DataFrame, settings: RepairSettings) -> DataFrame:
     return cap(as_doubles(df, [*settings.median_columns, *settings.neighbours.features]), settings.caps)
 
 
-def _fill(df: DataFrame, fillers: Iterable[Filler]) -> DataFrame:
-    return reduce(lambda rows, filler: filler.fill(rows), fillers, df)
-
-
 def _round(df: DataFrame, settings: RepairSettings) -> DataFrame:
     return df.withColumns({name: round_to_int(column(name)) for name in settings.whole_columns})
 
@@ -70,23 +73,34 @@ class Repair:
     """One table's repair. Its steps are worked out when they are first needed."""
 
     def __init__(self, raw: DataFrame, vocabulary: Vocabulary, settings: RepairSettings):
-        hood = settings.neighbours
-        require_columns(raw, [settings.label, *settings.changed_columns, *hood.features, hood.tie_break, *settings.by])
+        require_columns(raw, settings.used_columns)
         self.raw, self.vocabulary, self.settings = raw, vocabulary, settings
 
     @cached_property
-    def _staged(self) -> tuple[DataFrame, dict[str, int]]:
-        canonical = self.vocabulary.canonicalize(self.raw, self.settings.label)
-        gaps = {name: F.count_if(F.isnull(quoted(name))) for name in self.settings.fill_methods}
-        return stage_and_measure(drop_duplicates(canonical, self.settings.row_id), **gaps)
+    def _staged(self) -> tuple[DataFrame, dict]:
+        settings, figures = self.settings, {"rows_before": total("_copies"), "rows_after": F.count("*")}
+        figures |= {f"gaps:{name}": F.count_if(F.isnull(quoted(name))) for name in self.raw.columns}
+        for rule in settings.caps:
+            per_cap = {"capped": F.count_if(rule.broken), "min": F.min(rule.capped), "max": F.max(rule.capped)}
+            figures |= {f"{kind}:{rule.column}": figure for kind, figure in per_cap.items()}
+        canonical = self.vocabulary.canonicalize(self.raw, settings.label)
+        staged, measured = stage_and_measure(keep_first(canonical, settings.row_id, "_copies"), **figures)
+        return staged.drop("_copies"), measured
 
     @property
     def distinct(self) -> DataFrame:
         """After step 2: labels are canonical and duplicates gone. It takes the one shuffle of whole rows."""
         return self._staged[0]
 
+    def figure(self, kind: str, name: str | None = None) -> float | None:
+        """What that shuffle's pass measured: ``rows_before`` and ``rows_after``, or a column's ``gaps``.
+
+        A capped column also has its number of ``capped`` cells, and its ``min`` and ``max`` after capping.
+        """
+        return self._staged[1].get(kind if name is None else f"{kind}:{name}")
+
     def _has_gaps(self, *columns: str) -> bool:
-        return any(self._staged[1][name] for name in columns)
+        return any(self.figure("gaps", name) for name in columns)
 
     def _noting(self, step: int, df: DataFrame) -> DataFrame:
         return df.withColumn(f"after_step{step}", F.struct(*map(quoted, self.settings.changed_columns)))
@@ -109,9 +123,17 @@ class Repair:
         return dict(zip(used, side_by_side(capped.sparkSession, *[partial(learn, method) for method in used])))
 
     @cached_property
-    def _filled(self) -> DataFrame:
+    def _simple_fills(self) -> list[Filler]:
         needed = self._has_gaps(*self.settings.median_columns, *self.settings.mode_columns)
-        return self._noting(4, _fill(self._capped, self.fillers.values() if needed else ()))
+        return in_one_join(list(self.fillers.values()), self.settings.by) if needed else []
+
+    @cached_property
+    def _filled(self) -> DataFrame:
+        """What the neighbour search reads, after step 4. If the fills take a shuffle, they are made only once."""
+        hood = self.settings.neighbours
+        needed = dict.fromkeys([*self.settings.by, *hood.features, hood.tie_break])
+        filled = fill_in_turn(self._capped, self._simple_fills).select(*map(quoted, needed))
+        return filled if all(filler.is_small for filler in self._simple_fills) else stage(filled)
 
     @cached_property
     def traced(self) -> DataFrame:
@@ -119,8 +141,9 @@ class Repair:
 
         Spark prunes these structs from every use that doesn't read them.
         """
-        rows, hood = self._filled, self.settings.neighbours
-        imputed = impute_knn(rows, hood, self.settings.by) if self._has_gaps(*hood.targets) else rows
+        hood = self.settings.neighbours
+        near = neighbour_fillers(self._filled, hood, self.settings.by) if self._has_gaps(*hood.targets) else []
+        imputed = fill_in_turn(self._capped, [*self._simple_fills, partial(self._noting, 4), *near])
         return self._noting(6, _round(self._noting(5, imputed), self.settings))
 
     @property
@@ -159,9 +182,9 @@ class LearnedRepair:
 
     def apply(self, df: DataFrame) -> DataFrame:
         settings = self._settings
-        filled = _fill(_cap(self._vocabulary.canonicalize(df, settings.label), settings), self._fillers)
-        imputed = impute_knn(filled, settings.neighbours, donors=self._donors, fallback=self._column_means)
-        return _round(imputed, settings)
+        filled = fill_in_turn(_cap(self._vocabulary.canonicalize(df, settings.label), settings), self._fillers)
+        near = neighbour_fillers(filled, settings.neighbours, donors=self._donors, fallback=self._column_means)
+        return _round(fill_in_turn(filled, near), settings)
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
@@ -180,11 +203,18 @@ def repair_until_stable(
     """Repair again and again until nothing changes, and return the result and the passes made.
 
     One pass can make rows equal by capping or filling them, and follows a renamed label by one
-    name only. ``max_passes`` ends the loop if the vocabulary holds a cycle.
+    name only. ``max_passes`` ends the loop if the vocabulary holds a cycle. Free text, which no
+    pass changes, goes through them as one digest per row and is put back at the end.
     """
-    current = raw
+    require_columns(raw, settings.used_columns)
+    free_text = [name for name in text_columns(raw) if name not in settings.used_columns]
+    digested = raw.withColumn("_free_text", fingerprint(raw, free_text)) if free_text else raw
+    current = digested.select(*[quoted(name) for name in digested.columns if name not in free_text])
     for passes in range(1, max_passes + 1):
         previous, current = current, Repair(current, vocabulary, settings).clean
         if same_rows(previous, current):
             break
-    return current, passes
+    if free_text:
+        texts = Lookup(digested.select("_free_text", *map(quoted, free_text)).distinct(), ["_free_text"])
+        current = texts.attach(current)
+    return current.select(*map(quoted, raw.columns)), passes

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowmend.functions.columns import aggregate_into_rows, column, numeric_columns, quoted, stack, union_by_name
+from rowmend.functions.columns import aggregate_into_rows, column, numeric_columns, quoted, stack
 from rowmend.operators.repair import Repair
 from rowmend.operators.scorecard import QualityChecks, scorecard_of_versions
 
@@ -49,49 +49,59 @@ def change_log(repair: Repair, keep: Sequence[str]) -> DataFrame:
     return stack(repair.traced, entries, keep).where("change_kind IS NOT NULL")
 
 
-def imputation_audit(repair: Repair) -> DataFrame:
-    """Per filled column of an ungrouped repair: the method, the cells filled, and the fill value or ``k``."""
+def _fill_methods(repair: Repair) -> dict[str, dict[str, Column]]:
+    """For every column of an ungrouped repair: its ``method`` of filling, and the fill value or ``neighbours``."""
     if repair.settings.by:
         raise ValueError("a grouped repair has fill values per group; see Repair.fillers")
     fills = {method: filler.values.first() for method, filler in repair.fillers.items()}
-    rows = [
-        {
-            "column_name": name,
-            "method": method,
-            "cells_filled": F.expr(f"if(count({quoted(name)}) = 0, 0, count(*) - count({quoted(name)}))"),
+    methods = dict.fromkeys(repair.raw.columns) | repair.settings.fill_methods
+    return {
+        name: {
+            "method": F.lit(method).cast("string"),
             "fill_number": F.lit(fills[method][name] if method == "median" else None).cast("double"),
             "fill_label": F.lit(fills[method][name] if method == "mode" else None).cast("string"),
             "neighbours": F.lit(repair.settings.neighbours.k if method == "knn" else None).cast("int"),
         }
+        for name, method in methods.items()
+    }
+
+
+def imputation_audit(repair: Repair) -> DataFrame:
+    """Per filled column of an ungrouped repair: the method, the cells filled, and the fill value or ``k``."""
+    fills = _fill_methods(repair)
+    filled = "if(count({0}) = 0, 0, count(*) - count({0}))"
+    rows = [
+        {"column_name": name, "method": method, "cells_filled": F.expr(filled.format(quoted(name)))} | fills[name]
         for name, method in repair.settings.fill_methods.items()
     ]
     return aggregate_into_rows(repair.distinct, rows)
 
 
-def repair_summary(repair: Repair) -> DataFrame:
-    """Per column: cells capped and filled, and its gaps before the fills and in the real result.
+def repair_summary(repair: Repair, clean: DataFrame) -> DataFrame:
+    """Per column of an ungrouped repair: cells capped and the range left, how it was filled, and its gaps.
 
     Every row also tells the rows dropped, the gaps left in all columns, and whether there are none.
+    The gaps left are counted in ``clean``, the result as it was saved. All else was measured on the way.
     """
-    names, caps = repair.raw.columns, {rule.column: rule.broken for rule in repair.settings.caps}
-    gaps = F.array(*[F.isnull(quoted(name)) for name in names])
-    capped = F.array(*[caps.get(name, F.lit(False)) for name in names])
-    steps = [
-        repair.raw.select(F.lit(True).alias("raw")),
-        repair.distinct.select(gaps.alias("gap_before"), capped.alias("capped")),
-        repair.clean.select(gaps.alias("gap_after")),
-    ]
-    left = " + ".join(f"count_if(gap_after[{i}])" for i in range(len(names)))
+
+    def count(kind: str, name: str | None = None) -> Column:
+        return F.lit(repair.figure(kind, name) or 0).cast("long")
+
+    gaps = {name: f"count_if({quoted(name)} IS NULL)" for name in repair.raw.columns}
     rows = [
         {
             "column_name": name,
-            "cells_capped": F.expr(f"count_if(capped[{i}])"),
-            "cells_filled": F.expr(f"count_if(gap_before[{i}]) - count_if(gap_after[{i}])"),
-            "missing_before": F.expr(f"count_if(gap_before[{i}])"),
-            "missing_after": F.expr(f"count_if(gap_after[{i}])"),
-            "rows_dropped": F.expr("count(raw) - count(gap_after)"),
-            "total_missing": F.expr(left),
+            "cells_capped": count("capped", name),
+            "min_after": F.lit(repair.figure("min", name)).cast("double"),
+            "max_after": F.lit(repair.figure("max", name)).cast("double"),
+            **fill,
+            "cells_filled": count("gaps", name) - F.expr(gaps[name]),
+            "missing_after": F.expr(gaps[name]),
+            "missing_before": count("gaps", name),
+            "total_missing": F.expr(" + ".join(gaps.values())),
         }
-        for i, name in enumerate(names)
+        for name, fill in _fill_methods(repair).items()
     ]
-    return aggregate_into_rows(union_by_name(steps), rows).withColumn("is_complete", F.expr("total_missing = 0"))
+    by_column, before, after = aggregate_into_rows(clean, rows), count("rows_before"), count("rows_after")
+    sizes = before.alias("rows_before"), after.alias("rows_after"), (before - after).alias("rows_dropped")
+    return by_column.select("column_name", *sizes, *by_column.columns[1:], F.expr("total_missing = 0 AS is_complete"))

@@ -93,7 +93,7 @@ def _identity(df: DataFrame, checks: QualityChecks, by: Sequence[str] = ()) -> d
     return {name: key.alias(name) for name, key in (compared | {n: column(n) for n in (*by, checks.label)}).items()}
 
 
-def _tally_merged(rows: DataFrame, checks: QualityChecks, by: Sequence[str]) -> DataFrame:
+def tally_merged(rows: DataFrame, checks: QualityChecks, by: Sequence[str] = ()) -> DataFrame:
     """Tallies from distinct rows with their ``_copies``, and with the counts of any tests already made."""
     keys, tests, copies = [quoted(name) for name in by], checks.row_tests, F.expr("_copies")
     hits = {name: name if name in rows.columns else F.when(test, copies) for name, (_, test) in tests.items()}
@@ -120,7 +120,7 @@ def tally(df: DataFrame, checks: QualityChecks, by: Sequence[str] = ()) -> DataF
     tests = checks.row_tests.items()
     early = [F.count_if(test).alias(name) for name, (source, test) in tests if source not in identity]
     merged = nan_to_null(df).groupBy(*identity.values()).agg(F.count("*").alias("_copies"), *early)
-    return _tally_merged(merged, checks, by)
+    return tally_merged(merged, checks, by)
 
 
 def _completeness(column_count: int) -> Column:
@@ -156,22 +156,23 @@ def scorecard_of_versions(df: DataFrame, checks: QualityChecks, version: str, ve
     merged = nan_to_null(df).groupBy(*_identity(df, checks).values()).agg(copies)
     apart = merged.select("*", F.posexplode("_per_version").alias(version, "_copies")).where("_copies > 0")
     listed = local_table(df.sparkSession, [(i,) for i in range(versions)], f"{quoted(version)} int")
-    return scores(add_up([_tally_merged(apart, checks, [version]), listed], [version]), checks, [version])
+    return scores(add_up([tally_merged(apart, checks, [version]), listed], [version]), checks, [version])
 
 
-def by_dimension(card: DataFrame) -> DataFrame:
-    """A one-row scorecard as five rows of ``dimension``, ``score_pct`` and ``description``."""
+def by_dimension(card: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each row of a scorecard as five rows of ``dimension``, ``score_pct`` and ``description``."""
     rows = [
         {"dimension": name, "score_pct": F.col(score), "description": description}
         for score, (name, description) in DIMENSIONS.items()
     ]
-    return stack(card, rows)
+    return stack(card, rows, keep=by)
 
 
-def compare(before: DataFrame, after: DataFrame) -> DataFrame:
+def compare(before: DataFrame, after: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Two scorecards in the form of :func:`by_dimension` side by side, with the change in each score."""
-    both = before.selectExpr("dimension", "score_pct AS before_pct").join(
-        after.selectExpr("dimension", "score_pct AS after_pct"), "dimension"
+    key = [*by, "dimension"]
+    both = before.selectExpr(*map(quoted, key), "score_pct AS before_pct").join(
+        after.selectExpr(*map(quoted, key), "score_pct AS after_pct"), key
     )
     change = round_tenth(F.expr("after_pct - before_pct"))
     return both.withColumns({"change": change, "change_str": signed_label(change)})
@@ -180,13 +181,17 @@ def compare(before: DataFrame, after: DataFrame) -> DataFrame:
 def completeness_by_column(df: DataFrame) -> DataFrame:
     """Each column's completeness, beside that of the whole table."""
     gaps = [F.count_if(F.isnull(quoted(name))).alias(f"missing{i}") for i, name in enumerate(df.columns)]
-    counts = nan_to_null(df).agg(F.count("*").alias("row_count"), *gaps).withColumn("overall", _completeness(len(gaps)))
+    return completeness_of_tallies(nan_to_null(df).agg(F.count("*").alias("row_count"), *gaps), df.columns)
+
+
+def completeness_of_tallies(tallies: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`completeness_by_column` from the tallies of the whole table."""
     rows = [
         {
             "column_name": name,
             "completeness_pct": percent_without(f"missing{i}", "row_count"),
             "table_completeness_pct": F.col("overall"),
         }
-        for i, name in enumerate(df.columns)
+        for i, name in enumerate(columns)
     ]
-    return stack(counts, rows)
+    return stack(tallies.withColumn("overall", _completeness(len(columns))), rows)

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from rowmend.functions.columns import listing_every_column, number_cells, numeric_columns
 from rowmend.functions.numbers import sample_kurtosis
 from rowmend.scaling.quantiles import exact_quantiles
+from rowmend.scaling.scratch import checkpoint
 
 KURTOSIS_LIMIT = 3.0
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+_DESCRIBED = ("column_name", "value_count", "mean_value", "std_dev", "min_value", *QUARTILES, "max_value")
 
 
 def summarise_columns(
@@ -26,12 +29,22 @@ def summarise_columns(
     return exact_quantiles(cells, [*by, "column_name"], quantiles, aggregates)
 
 
+def _distributions(df: DataFrame, columns: Sequence[str] | None = None, *more: Column) -> DataFrame:
+    """:func:`describe`, with any ``more`` aggregates of ``value`` from the same passes."""
+    moments = [F.avg("value").alias("mean_value"), F.stddev_samp("value").alias("std_dev"), *more]
+    return summarise_columns(df, numeric_columns(df) if columns is None else columns, (), QUARTILES, moments)
+
+
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of the numeric columns."""
-    moments = [F.avg("value").alias("mean_value"), F.stddev_samp("value").alias("std_dev")]
-    quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-    summary = summarise_columns(df, numeric_columns(df) if columns is None else columns, (), quartiles, moments)
-    return summary.select("column_name", "value_count", "mean_value", "std_dev", "min_value", *quartiles, "max_value")
+    return _distributions(df, columns).select(*_DESCRIBED)
+
+
+def describe_and_gate(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`describe` and :func:`kurtosis_gate` of the numeric columns, from one set of passes."""
+    summary = checkpoint(_distributions(df, None, sample_kurtosis("value").alias("kurtosis")))
+    centres = summary.selectExpr("column_name", "value_count", "kurtosis", "mean_value", "p50 AS median_value")
+    return summary.select(*_DESCRIBED), _with_verdict(centres, KURTOSIS_LIMIT)
 
 
 def breaker_trips(kurtosis: Column, limit: float = KURTOSIS_LIMIT) -> Column:
@@ -44,9 +57,13 @@ def kurtosis_gate(
 ) -> DataFrame:
     """Per group and column: kurtosis, the gap between mean and median, and which of the two to fill with."""
     moments = [sample_kurtosis("value").alias("kurtosis"), F.avg("value").alias("mean_value")]
-    tripped = breaker_trips(F.col("kurtosis"), limit)
     summary = summarise_columns(df, columns, by, {"median_value": 0.5}, moments)
-    return summary.drop("min_value", "max_value").withColumns(
+    return _with_verdict(summary.drop("min_value", "max_value"), limit)
+
+
+def _with_verdict(centres: DataFrame, limit: float) -> DataFrame:
+    tripped = breaker_trips(F.col("kurtosis"), limit)
+    return centres.withColumns(
         {
             "gap": F.expr("abs(mean_value - median_value)"),
             "tripped": tripped,

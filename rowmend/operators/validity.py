@@ -50,6 +50,11 @@ def validity_detail(df: DataFrame, rules: Sequence[RangeRule]) -> DataFrame:
         *[F.count(rule.value).alias(f"checked{i}") for i, rule in enumerate(rules)],
         *[F.count_if(rule.broken).alias(f"invalid{i}") for i, rule in enumerate(rules)],
     )
+    return validity_of_tallies(counts, rules)
+
+
+def validity_of_tallies(counts: DataFrame, rules: Sequence[RangeRule]) -> DataFrame:
+    """:func:`validity_detail` from one row that counts ``checked<i>`` and ``invalid<i>`` cells for each rule."""
     scores = [rule_score(f"invalid{i}", f"checked{i}") for i in range(len(rules))]
     rows = [
         {

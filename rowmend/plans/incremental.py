@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowmend.functions.columns import quoted
 from rowmend.operators.scorecard import QualityChecks, add_up, row_tallies, scores, sighting_tallies, sightings
-from rowmend.scaling.lookup import relevant_to, without_keys_in
+from rowmend.scaling.lookup import without_keys_in
 from rowmend.scaling.scratch import checkpoint
 from rowmend.sources.bundle import Bundle
 
@@ -27,13 +27,13 @@ def score_new_days(rows: DataFrame, checks: QualityChecks, day: str, location: s
     if finished and first < finished:
         raise ValueError(f"{first} comes before {finished}, which has been scored already")
 
-    fresh = sightings(rows, checks, [day]).groupBy("digest", "tally").agg(F.min(when).alias(day))
+    sighted = sightings(rows, checks, [day]).withColumn("digest", F.expr("concat(digest, binary(tally))"))
+    fresh = sighted.groupBy("digest", "tally").agg(F.min(when).alias(day))
     if finished:
         fresh = checkpoint(fresh)
-        seen = relevant_to(fresh, bundle.read("seen"), ["digest"])
-        fresh = fresh.join(seen.hint("merge"), ["digest", "tally"], "left_anti")
+        fresh = fresh.join(bundle.history_of("seen", fresh.select("digest")).hint("merge"), "digest", "left_anti")
     with bundle.change() as draft:
-        distinct = sighting_tallies(draft.append("seen", fresh), [day])
+        distinct = sighting_tallies(draft.remember("seen", fresh, "digest"), [day])
         added = draft.append("tallies", add_up([row_tallies(rows, checks, [day]), distinct], [day]))
         # The window holds one row per day.
         so_far = [F.sum(name).over(Window.orderBy(when)).alias(name) for name in added.drop(day).columns]

@@ -1,6 +1,7 @@
 """Keeping a saved register up to date from batches of submissions.
 
 Each job publishes one new version or nothing, and giving it the same batch again changes nothing.
+What a batch is compared with is saved in buckets, so only the batch is shuffled, however large it is.
 """
 
 from pyspark.sql import DataFrame
@@ -8,11 +9,23 @@ from pyspark.sql import functions as F
 
 from rowmend import school
 from rowmend.functions.columns import nan_to_null
-from rowmend.functions.keys import row_key
+from rowmend.functions.keys import fingerprint
 from rowmend.operators.duplicates import drop_duplicates
 from rowmend.operators.labels import Vocabulary
-from rowmend.scaling.lookup import relevant_to
-from rowmend.sources.bundle import Bundle
+from rowmend.operators.resolve import resolve_records, rival_values
+from rowmend.operators.validity import cap
+from rowmend.scaling.scratch import stage
+from rowmend.sources.bundle import Bundle, Draft
+
+
+def resolve_students(raw: DataFrame, vocabulary: Vocabulary, output: str) -> Bundle:
+    """Save ``students`` with one row per id, once cities are canonical and values capped, and the ``rival_values``."""
+    records = cap(vocabulary.canonicalize(school.conform(raw), "city"), school.REPAIR.caps)
+    bundle = Bundle(raw.sparkSession, output)
+    with bundle.change(from_scratch=True) as draft:
+        resolved = draft.replace("students", resolve_records(records, "student_id"))
+        draft.replace("rival_values", rival_values(records, "student_id", resolved))
+    return bundle
 
 
 def start_register(students: DataFrame, location: str) -> Bundle:
@@ -20,21 +33,23 @@ def start_register(students: DataFrame, location: str) -> Bundle:
     register = drop_duplicates(school.conform(students)).selectExpr(
         "*", "'kept' AS outcome", "CAST(NULL AS TIMESTAMP_NTZ) AS submitted_at", "bigint(NULL) AS submission_id"
     )
-    return Bundle(students.sparkSession, location).save({"register": register})
+    bundle = Bundle(students.sparkSession, location)
+    with bundle.change(from_scratch=True) as draft:
+        draft.replace_bucketed("register", register, "student_id")
+    return bundle
 
 
-def _newer_submissions(batch: DataFrame, register: DataFrame) -> DataFrame:
+def _newer_submissions(batch: DataFrame, saved: Bundle) -> DataFrame:
     """Each student's latest submission as a row of the register, unless that has a later one."""
     latest = batch.groupBy("student_id").agg(F.max_by(F.struct("*"), school.recency()).alias("latest"))
-    touched = relevant_to(batch, register, ["student_id"])
-    # A student's rows in the register come either all from its start or from one submission.
+    touched = saved.history_of("register", batch.select("student_id"))
     held = touched.groupBy("student_id").agg(
-        F.expr("struct(max(submitted_at) AS submitted_at, max(submission_id) AS submission_id) AS held"),
+        F.max(school.recency()).alias("held"),
         F.expr("bool_or(outcome <> 'inserted') AS was_registered"),
     )
     offered = latest.join(held.hint("merge"), "student_id", "left").select("latest.*", "held", "was_registered")
     newer = offered.where(F.isnull("held") | (school.recency() > F.col("held")))
-    return newer.withColumn("outcome", F.expr("if(was_registered, 'updated', 'inserted')")).select(register.columns)
+    return newer.withColumn("outcome", F.expr("if(was_registered, 'updated', 'inserted')")).select(touched.columns)
 
 
 def merge_submissions(batch: DataFrame, location: str) -> Bundle:
@@ -44,7 +59,7 @@ def merge_submissions(batch: DataFrame, location: str) -> Bundle:
     Submissions without a student id go to ``quarantine``.
     """
     bundle, batch = Bundle(batch.sparkSession, location), nan_to_null(school.conform(batch, school.FEED_SCHEMA))
-    changes = _newer_submissions(batch.where("student_id IS NOT NULL"), bundle.read("register"))
+    changes = _newer_submissions(batch.where("student_id IS NOT NULL"), bundle)
     with bundle.change() as draft:
         draft.upsert("register", changes, ["student_id"])
         draft.upsert("quarantine", batch.where("student_id IS NULL"), ["submission_id"])
@@ -54,8 +69,21 @@ def merge_submissions(batch: DataFrame, location: str) -> Bundle:
 def start_records(students: DataFrame, vocabulary: Vocabulary, location: str) -> Bundle:
     """Save the distinct records, with canonical cities, as the ``records`` that :func:`append_unseen` adds to."""
     records = drop_duplicates(vocabulary.canonicalize(school.conform(students), "city"))
-    unsubmitted = records.selectExpr("bigint(NULL) AS submission_id", "*")
-    return Bundle(students.sparkSession, location).save({"records": unsubmitted})
+    bundle = Bundle(students.sparkSession, location)
+    with bundle.change(from_scratch=True) as draft:
+        _hold(draft, records.selectExpr("bigint(NULL) AS submission_id", "*"))
+    return bundle
+
+
+def _with_digest(records: DataFrame) -> DataFrame:
+    return records.withColumn("digest", fingerprint(records, school.RECORD_COLUMNS))
+
+
+def _hold(draft: Draft, records: DataFrame) -> DataFrame:
+    """Save new records, and their ``digests``, which are all that later batches are compared with."""
+    saved = draft.append("records", records)
+    draft.remember("digests", _with_digest(saved).select("digest"), "digest")
+    return saved
 
 
 def append_unseen(batch: DataFrame, vocabulary: Vocabulary, location: str) -> DataFrame:
@@ -65,12 +93,9 @@ def append_unseen(batch: DataFrame, vocabulary: Vocabulary, location: str) -> Da
     """
     bundle = Bundle(batch.sparkSession, location)
     batch = school.conform(batch, school.FEED_SCHEMA).select("submission_id", *school.RECORD_COLUMNS)
-    offered = drop_duplicates(vocabulary.canonicalize(batch, "city"), "submission_id")
-    key = row_key(offered, school.RECORD_COLUMNS)
-    # The hash in front lets the join's sort tell records apart by their first eight bytes.
-    keys = [F.xxhash64(key).alias("_hash"), key.alias("_record")]
-    held = relevant_to(batch, bundle.read("records"), ["student_id"]).select(*keys)
+    offered = stage(_with_digest(drop_duplicates(vocabulary.canonicalize(batch, "city"), "submission_id")))
+    held = bundle.history_of("digests", offered.select("digest"))
     # Both sides hold each record once, so this join has no heavy key.
-    unseen = offered.select("*", *keys).join(held.hint("merge"), held.columns, "left_anti")
+    unseen = offered.join(held.hint("merge"), "digest", "left_anti").drop("digest")
     with bundle.change() as draft:
-        return draft.append("records", unseen.drop(*held.columns))
+        return _hold(draft, unseen)

@@ -15,9 +15,19 @@ from rowmend.operators import duplicates, labels, profile, statistics, validity
 from rowmend.operators.labels import Vocabulary
 from rowmend.operators.repair import Repair
 from rowmend.operators.repair_reports import repair_summary
-from rowmend.operators.scorecard import DIMENSIONS, by_dimension, compare, completeness_by_column, scorecard
+from rowmend.operators.scorecard import (
+    DIMENSIONS,
+    by_dimension,
+    compare,
+    completeness_of_tallies,
+    scorecard,
+    scores,
+    tally,
+    tally_merged,
+)
+from rowmend.scaling.copies import count_copies
 from rowmend.scaling.parallel import side_by_side
-from rowmend.scaling.scratch import checkpoint
+from rowmend.scaling.scratch import checkpoint, stage
 from rowmend.sources.bundle import Bundle, Draft
 
 STAGES = ("profile", "audit", "repair")
@@ -29,48 +39,81 @@ def _scores(records: DataFrame) -> DataFrame:
 
 
 def _write_profile(draft: Draft, raw: DataFrame, with_listings: bool = False) -> None:
-    tables = {"raw_data": raw, "profile_summary": lambda: profile.profile(raw).drop("row_count")}
+    def count_values() -> None:
+        counts = checkpoint(profile.profile(raw))
+        listings = {"schema_info": profile.schema_info_of_profile(counts, raw.columns)} if with_listings else {}
+        draft.replace_all({"profile_summary": counts.drop("row_count")} | listings)
+
+    def summarise_numbers() -> None:
+        summary, gate = statistics.describe_and_gate(raw)
+        draft.replace_all({"numeric_summary": summary, "kurtosis_gate": gate.where("column_name = 'attendance_pct'")})
+
+    passes = [partial(draft.replace, "raw_data", raw), count_values]
     if with_listings:
-        tables |= {
-            "numeric_summary": partial(statistics.describe, raw),
-            "text_values": partial(profile.text_values, raw),
-            "kurtosis_gate": partial(statistics.kurtosis_gate, raw, ["attendance_pct"]),
-            "schema_info": partial(profile.schema_info, raw),
-        }
-    draft.replace_all(tables)
+        passes += [summarise_numbers, lambda: draft.replace("text_values", profile.text_values(raw))]
+    side_by_side(raw.sparkSession, *passes)
 
 
-def _write_audit(draft: Draft, raw: DataFrame, with_listings: bool = False) -> None:
+def _counted_records(raw: DataFrame) -> DataFrame:
+    """The distinct records with their ``copies``. Only duplicates are listed, so the others shed their notes' text."""
+    notes = F.expr("if(copies > 1, teacher_notes, left(teacher_notes, 0))")
+    return stage(count_copies(raw).withColumn("teacher_notes", notes))
+
+
+def _write_scores(draft: Draft, tallies: DataFrame, with_listings: bool) -> None:
+    tallies = checkpoint(tallies)
+    card = by_dimension(scores(tallies, school.CHECKS))
     tables = {
-        "raw_data": raw,
-        "consistency_map": partial(labels.consistency_map, raw, "city"),
-        "validity_detail": partial(validity.validity_detail, raw, school.RULES),
+        "scorecard": card.where(f"NOT {_IS_OVERALL}"),
+        "validity_detail": partial(validity.validity_of_tallies, tallies, school.RULES),
     }
     if with_listings:
-        tables |= {
-            "duplicate_rows": partial(duplicates.duplicate_rows, raw),
-            "uniqueness_summary": partial(duplicates.uniqueness_summary, raw, ["student_id"]),
-            "offending_cells": partial(validity.offending_cells, raw, school.RULES, "student_id"),
-            "completeness": partial(completeness_by_column, raw),
+        completeness = partial(completeness_of_tallies, tallies, school.RECORD_COLUMNS)
+        tables |= {"overall_score": card.where(_IS_OVERALL), "completeness": completeness}
+    draft.replace_all(tables)
+
+
+def _write_audit(draft: Draft, raw: DataFrame, with_listings: bool = False) -> None:
+    """The rows are shuffled once. Their counted copies give the tallies, and the tallies all scores."""
+
+    def score() -> None:
+        _write_scores(draft, tally(raw, school.CHECKS), with_listings)
+
+    def score_and_list_copies() -> None:
+        counted = _counted_records(raw)
+        listings = {
+            "duplicate_rows": partial(duplicates.duplicates_of_counted, counted),
+            "uniqueness_summary": partial(duplicates.uniqueness_of_counted, counted, ["student_id"]),
         }
-    scores, _ = side_by_side(raw.sparkSession, lambda: _scores(raw), lambda: draft.replace_all(tables))
-    draft.replace("scorecard", scores.where(f"NOT {_IS_OVERALL}"))
+        tallies = tally_merged(counted.withColumnRenamed("copies", "_copies"), school.CHECKS)
+        side_by_side(spark, partial(_write_scores, draft, tallies, with_listings), partial(draft.replace_all, listings))
+
+    spark, tables = raw.sparkSession, {"raw_data": raw, "consistency_map": partial(labels.consistency_map, raw, "city")}
     if with_listings:
-        draft.replace("overall_score", scores.where(_IS_OVERALL))
+        tables["offending_cells"] = partial(validity.offending_cells, raw, school.RULES, "student_id")
+    side_by_side(spark, score_and_list_copies if with_listings else score, partial(draft.replace_all, tables))
 
 
-def _write_repair(draft: Draft, raw: DataFrame, vocabulary: Vocabulary) -> None:
-    def repair_and_score() -> DataFrame:
-        return _scores(draft.replace("clean_data", Repair(raw, vocabulary, school.REPAIR).clean))
+def _write_repair(draft: Draft, raw: DataFrame, vocabulary: Vocabulary, with_listings: bool = False) -> None:
+    spark, repair = raw.sparkSession, Repair(raw, vocabulary, school.REPAIR)
 
-    after, before = side_by_side(raw.sparkSession, repair_and_score, lambda: _scores(raw))
-    draft.replace_all(
-        {
-            "scores_before": before.where(f"NOT {_IS_OVERALL}").drop("description"),
-            "scores_after": after.where(f"NOT {_IS_OVERALL}").drop("description"),
-            "score_comparison": compare(before, after),
-        }
+    def score(name: str, records: DataFrame) -> DataFrame:
+        card = _scores(records)
+        draft.replace(name, card.where(f"NOT {_IS_OVERALL}").drop("description"))
+        return card
+
+    def give_account(clean: DataFrame) -> None:
+        summary = repair_summary(repair, clean)
+        if with_listings:
+            draft.replace("repair_summary", summary)
+        else:
+            draft.notes["repair_summary"] = [row.asDict() for row in summary.collect()]
+
+    clean, before = side_by_side(
+        spark, lambda: draft.replace("clean_data", repair.clean), partial(score, "scores_before", raw)
     )
+    after, _ = side_by_side(spark, partial(score, "scores_after", clean), partial(give_account, clean))
+    draft.replace("score_comparison", compare(before, after))
 
 
 def profile_stage(raw: DataFrame, output: str) -> Bundle:
@@ -97,17 +140,18 @@ def audit_stage(raw: DataFrame, output: str) -> Bundle:
 
 
 def clean_stage(raw: DataFrame, vocabulary: Vocabulary, output: str) -> Bundle:
-    """Save ``clean_data``, and a ``repair_summary`` of rows dropped and cells capped, filled and left."""
-    repair = Repair(school.conform(raw), vocabulary, school.REPAIR)
-    tables = {"clean_data": repair.clean, "repair_summary": partial(repair_summary, repair)}
-    return Bundle(raw.sparkSession, output).save(tables)
+    """Save ``clean_data``, and a ``repair_summary`` of rows dropped, cells capped, fill values and gaps left."""
+    repair, bundle = Repair(school.conform(raw), vocabulary, school.REPAIR), Bundle(raw.sparkSession, output)
+    with bundle.change(from_scratch=True) as draft:
+        draft.replace("repair_summary", repair_summary(repair, draft.replace("clean_data", repair.clean)))
+    return bundle
 
 
 def repair_stage(raw: DataFrame, vocabulary: Vocabulary, output: str) -> Bundle:
-    """Save ``clean_data`` with ``scores_before``, ``scores_after`` and their ``score_comparison``."""
+    """Save ``clean_data`` with its ``repair_summary``, ``scores_before``, ``scores_after`` and ``score_comparison``."""
     bundle = Bundle(raw.sparkSession, output)
     with bundle.change(from_scratch=True) as draft:
-        _write_repair(draft, school.conform(raw), vocabulary)
+        _write_repair(draft, school.conform(raw), vocabulary, with_listings=True)
     return bundle
 
 
@@ -123,7 +167,7 @@ def run_stages(
 
     With ``resume``, a stage is skipped if it was published from its predecessor's current version.
     One that died halfway published nothing and is done again. ``raw`` is only needed, and only
-    read, when the first stage runs.
+    read, when the first stage runs. The repair's account of itself is in its note ``repair_summary``.
     """
     writers = dict(zip(STAGES, (_write_profile, _write_audit, partial(_write_repair, vocabulary=vocabulary))))
     bundles = {name: Bundle(spark, f"{output}/{name}") for name in STAGES}

@@ -9,7 +9,7 @@ from rowmend.queries import inputs
 from rowmend.scaling.ordering import number_rows
 from rowmend.scaling.scratch import scratch_path
 from rowmend.sources.bundle import Bundle
-from rowmend.sources.replay import period_number
+from rowmend.sources.replay import day_ranges
 
 
 def uniqueness_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -56,13 +56,18 @@ def keep_first_of_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return number_rows(ids, ["result_id"], "row_position").drop("group_total")
 
 
+def resolve_student_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One merged record per student id. The values on which a student's rows disagree are saved for review."""
+    students, vocabulary = inputs.students(spark, sf_dir), inputs.cities(spark, sf_dir)
+    return register.resolve_students(students, vocabulary, scratch_path(spark, "resolved")).read("students")
+
+
 def merge_feed_into_students(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A saved copy of the register after the feed's corrections and new students are merged in, in two batches."""
-    feed, location, batches = inputs.feed(spark, sf_dir), scratch_path(spark, "register"), 2
+    feed, location = inputs.feed(spark, sf_dir), scratch_path(spark, "register")
     saved = register.start_register(inputs.students(spark, sf_dir), location)
-    due_in_batch = period_number(feed, "received_at", batches)
-    for batch in range(batches):
-        saved = register.merge_submissions(feed.where(due_in_batch == batch), location)
+    for is_due in day_ranges(feed, "received_at", periods=2):
+        saved = register.merge_submissions(feed.where(is_due), location)
     return saved.read("register").select(*school.RECORD_COLUMNS, "outcome")
 
 

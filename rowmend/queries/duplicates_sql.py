@@ -8,6 +8,7 @@ from rowmend.queries.shared_sql import (
     RESULTS,
     STUDENTS,
     canonical,
+    capped,
     distinct_records,
     share,
     tenth,
@@ -60,3 +61,14 @@ APPEND_UNSEEN_RECORDS = f"""
     FROM {canonical(FEED)} f ANTI JOIN {canonical(STUDENTS)} s
         ON {" AND ".join(f"f.{name} IS NOT DISTINCT FROM s.{name}" for name in RECORD)}
     GROUP BY ALL"""
+
+RESOLVE_STUDENT_RECORDS = f"""
+    SELECT *, CASE WHEN disputed_columns <> '' THEN 'disputed' WHEN row_count = 1 THEN 'single' ELSE 'merged' END
+              AS outcome
+    FROM (
+        SELECT student_id,
+               {", ".join(f"if(count(DISTINCT {name}) = 1, min({name}), NULL) AS {name}" for name in RECORD[1:])},
+               count(*) AS row_count,
+               concat_ws(',', {", ".join(f"if(count(DISTINCT {name}) > 1, '{name}', NULL)" for name in RECORD[1:])})
+                   AS disputed_columns
+        FROM ({capped(canonical(STUDENTS))}) GROUP BY student_id)"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowmend import school
+from rowmend.functions.keys import compact
 from rowmend.operators.labels import Vocabulary
 from rowmend.scaling.parallel import over_all_cores
 from rowmend.sources.tables import read_table
@@ -15,6 +16,11 @@ def students(spark: SparkSession, folder: str) -> DataFrame:
     return school.conform(read_table(spark, folder, "students"))
 
 
+def students_to_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The register for reports that compare notes but show none: a long note is replaced by its digest."""
+    return students(spark, folder).withColumn("teacher_notes", compact(school.RECORD_SCHEMA["teacher_notes"]))
+
+
 def feed(spark: SparkSession, folder: str) -> DataFrame:
     """Records as schools submit them, with corrections, repeats and delays."""
     return school.conform(read_table(spark, folder, "student_feed"), school.FEED_SCHEMA)

@@ -50,8 +50,8 @@ def cap_to_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cap_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many cells the repair caps, and the range of values that its one-sided caps leave."""
-    records = drop_duplicates(inputs.cities(spark, sf_dir).canonicalize(inputs.students(spark, sf_dir), "city"))
-    return validity.cap_audit(records, school.REPAIR.caps, school.RULES)
+    records = inputs.cities(spark, sf_dir).canonicalize(inputs.students_to_count(spark, sf_dir), "city")
+    return validity.cap_audit(drop_duplicates(records), school.REPAIR.caps, school.RULES)
 
 
 def validation_gate(spark: SparkSession, sf_dir: str) -> DataFrame:

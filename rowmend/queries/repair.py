@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmend import school
+from rowmend.functions.columns import as_doubles
 from rowmend.operators import repair_reports
 from rowmend.operators.knn import Neighbourhood
 from rowmend.operators.labels import Vocabulary
 from rowmend.operators.repair import Repair, RepairSettings
 from rowmend.operators.rules import rules_for
-from rowmend.plans import publish
+from rowmend.plans import publish, stages
 from rowmend.queries import inputs
 from rowmend.scaling.scratch import scratch_path
+from rowmend.sources.bundle import Bundle
 
 
 def _repair(spark: SparkSession, sf_dir: str) -> Repair:
-    return Repair(inputs.students(spark, sf_dir), inputs.cities(spark, sf_dir), school.REPAIR)
+    return Repair(inputs.students_to_count(spark, sf_dir), inputs.cities(spark, sf_dir), school.REPAIR)
 
 
 def imputation_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -25,10 +27,18 @@ def imputation_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def residual_missing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether any cell is still missing after the repair, and in which columns."""
-    summary = repair_reports.repair_summary(_repair(spark, sf_dir))
+    repair = _repair(spark, sf_dir)
+    summary = repair_reports.repair_summary(repair, repair.clean)
     return summary.select("column_name", "missing_before", "missing_after", "total_missing", "is_complete")
 
 
+def repair_run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The account that a repair saves beside its clean data: rows dropped, caps, fill values and gaps left."""
+    raw, vocabulary = inputs.students(spark, sf_dir), inputs.cities(spark, sf_dir)
+    summary = stages.clean_stage(raw, vocabulary, scratch_path(spark, "clean")).read("repair_summary")
+    return summary.drop("missing_before", "total_missing", "is_complete")
+
+
 def scores_by_repair_step(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The scorecard after each step of the repair, which shows what each step adds or takes away."""
     return repair_reports.scores_by_step(_repair(spark, sf_dir), school.CHECKS)
@@ -55,16 +65,17 @@ def repair_until_stable(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repair_term_results(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The wide term results under the same six steps, with the table of rules for caps."""
-    results = inputs.results(spark, sf_dir)
+    """The wide term results, saved whole after the same six steps, with the table of rules for caps."""
+    # Capping turns a column into doubles. This keeps the saved schema the same under any rules.
+    results = as_doubles(inputs.results(spark, sf_dir), ["max_score"])
     settings = RepairSettings(
         label="track",
         row_id="result_id",
-        caps=rules_for(results, inputs.rule_table(spark, sf_dir)),
+        caps=rules_for(results.drop("result_id", "student_id", "school_id"), inputs.rule_table(spark, sf_dir)),
         median_columns=("study_hours", "days_absent", "fee_due"),
         mode_columns=("track", "grade_level", "boarder"),
         neighbours=Neighbourhood(inputs.SCORES, inputs.SCORES, tie_break="result_id"),
         whole_columns=("grade_level", "days_absent"),
     )
     clean = Repair(results, Vocabulary.of(spark, {}), settings).clean
-    return clean.select("result_id", *settings.mode_columns, *inputs.SCORES, *settings.median_columns)
+    return Bundle(spark, scratch_path(spark, "results")).save({"clean_data": clean}).read("clean_data")

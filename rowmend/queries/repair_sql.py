@@ -42,6 +42,21 @@ _GAPS = union_all(
 RESIDUAL_MISSING = f"""{WITH_REPAIR}
     SELECT *, (sum(missing_after) OVER ())::BIGINT AS total_missing, total_missing = 0 AS is_complete FROM ({_GAPS})"""
 
+_CAPPED_WHERE = {"marks_science": "marks_science < 0", "attendance_pct": "attendance_pct > 100"}
+_STEP_FIGURES = union_all(
+    f"""SELECT '{name}' AS column_name,
+               (SELECT count(*) FROM step2 WHERE {_CAPPED_WHERE.get(name, "false")}) AS cells_capped,
+               min({name if name in _CAPPED_WHERE else "NULL"})::DOUBLE AS min_after,
+               max({name if name in _CAPPED_WHERE else "NULL"})::DOUBLE AS max_after FROM step3"""
+    for name in RECORD
+)
+REPAIR_RUN_SUMMARY = f"""{WITH_REPAIR}
+    SELECT column_name, (SELECT count(*) FROM step0) AS rows_before, (SELECT count(*) FROM step2) AS rows_after,
+           (SELECT count(*) FROM step0) - (SELECT count(*) FROM step2) AS rows_dropped, cells_capped, min_after,
+           max_after, method, fill_number, fill_label, neighbours, missing_before - missing_after AS cells_filled,
+           missing_after
+    FROM ({_STEP_FIGURES}) JOIN ({_GAPS}) USING (column_name) LEFT JOIN ({IMPUTATION_AUDIT}) USING (column_name)"""
+
 SCORES_BY_REPAIR_STEP = WITH_REPAIR + union_all(
     f"SELECT {step} AS after_step, * FROM ({scorecard(f'step{step}')})" for step in range(7)
 )
@@ -91,6 +106,6 @@ REPAIR_TERM_RESULTS = f"""
         SELECT * REPLACE ({", ".join(f"coalesce({name}, {fill}) AS {name}" for name, fill in _SIMPLE_FILLS.items())})
         FROM limited
     )
-    SELECT result_id, track, round_even(grade_level, 0)::BIGINT AS grade_level, boarder, {", ".join(SCORES)},
-           study_hours, round_even(days_absent, 0)::BIGINT AS days_absent, fee_due
+    SELECT * REPLACE (round_even(grade_level, 0)::BIGINT AS grade_level,
+                      round_even(days_absent, 0)::BIGINT AS days_absent)
     FROM ({neighbour_fill("filled", "filled", SCORES, SCORES, "result_id")})"""

@@ -10,7 +10,7 @@ from rowmend.plans.incremental import score_new_days
 from rowmend.queries import inputs
 from rowmend.scaling.parallel import for_each_table
 from rowmend.scaling.scratch import scratch_path
-from rowmend.sources.replay import period_number
+from rowmend.sources.replay import day_ranges
 from rowmend.sources.tables import read_tables
 
 SURROGATES = ("result_id", "submission_id", "received_at")
@@ -47,8 +47,7 @@ def daily_quality_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def incremental_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The scorecard of all submissions up to each day, built in two runs that each see only their own days."""
-    days, location, runs = school.with_batch_day(inputs.feed(spark, sf_dir)), scratch_path(spark, "history"), 2
-    due_in_run = period_number(days, "batch_day", runs, unit="DAY")
-    for run in range(runs):
-        saved = score_new_days(days.where(due_in_run == run), school.CHECKS, "batch_day", location)
+    days, location = school.with_batch_day(inputs.feed(spark, sf_dir)), scratch_path(spark, "history")
+    for is_due in day_ranges(days, "received_at", periods=2):
+        saved = score_new_days(days.where(is_due), school.CHECKS, "batch_day", location)
     return saved.read("history")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowmend.functions.columns import quoted, union_by_name
+from rowmend.functions.columns import quoted
 from rowmend.scaling.parallel import task_count
 from rowmend.scaling.scratch import checkpoint, checkpoint_and_measure
 
@@ -63,18 +63,9 @@ class Lookup:
     def is_small(self) -> bool:
         return self.measured["bytes"] <= BROADCAST_BYTES
 
-    def attach(self, rows: DataFrame, only_where: Column | None = None) -> DataFrame:
-        """``rows`` with the table's other columns added, null where a key isn't listed.
-
-        ``only_where`` marks the rows whose values will be used. The others are spared the shuffle,
-        if there is one, and may get nulls.
-        """
-        if self.is_small:
-            return _left_join(rows, F.broadcast(self.table), self.keys)
-        if only_where is None:
-            return self._salted_join(rows)
-        wanted = F.coalesce(only_where, F.lit(False))
-        return union_by_name([self._salted_join(rows.where(wanted)), rows.where(~wanted)])
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the table's other columns added, null where a key isn't listed."""
+        return _left_join(rows, F.broadcast(self.table), self.keys) if self.is_small else self._salted_join(rows)
 
     def _salted_join(self, rows: DataFrame) -> DataFrame:
         if rows.isStreaming:
@@ -109,6 +100,8 @@ class Lookup:
 class Constants:
     """The values of a one-row aggregate, computed once. Like a :class:`Lookup` that has no key."""
 
+    is_small = True
+
     def __init__(self, aggregate: DataFrame):
         if all(isinstance(field.dataType, T.NumericType | T.StringType | T.BooleanType) for field in aggregate.schema):
             (row,) = aggregate.collect()
@@ -120,7 +113,7 @@ class Constants:
             self.table = checkpoint(aggregate)
             self._values = {name: self.table.select(quoted(name)).scalar() for name in aggregate.columns}
 
-    def attach(self, rows: DataFrame, only_where: Column | None = None) -> DataFrame:
+    def attach(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(self._values)
 
 
@@ -136,15 +129,3 @@ def with_keys_in(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> Dat
 def without_keys_in(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``listed``."""
     return _marked(rows, listed, keys).where("_listed IS NULL").drop("_listed")
-
-
-def relevant_to(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least the rows of ``history`` that share their key with a row of ``batch``.
-
-    Put before a join of the two, it spares a long history the shuffle when the batch is small.
-    """
-    key_hash = F.xxhash64(*map(quoted, keys))
-    wanted = Lookup(batch.select(key_hash.alias("_hash"), F.lit(True).alias("_listed")).distinct(), ["_hash"])
-    if not wanted.is_small:
-        return history
-    return wanted.attach(history.withColumn("_hash", key_hash)).where("_listed").drop("_hash", "_listed")

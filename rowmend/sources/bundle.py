@@ -14,18 +14,21 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowmend.functions.columns import local_table, quoted
-from rowmend.scaling.lookup import without_keys_in
+from rowmend.functions.columns import local_table, quoted, union_by_name
+from rowmend.scaling.buckets import bucket_count, filter_by_keys, read_bucketed, write_bucketed
+from rowmend.scaling.lookup import Lookup
 from rowmend.scaling.parallel import side_by_side
+from rowmend.scaling.scratch import stage
 from rowmend.sources.files import Folder
 
 MAX_UPSERT_PARTS = 16
+HEAVY_KEY_ROWS = 100_000
 
 Table = DataFrame | Callable[[], DataFrame]
 
@@ -40,12 +43,13 @@ def _latest_version(versions: Folder) -> int:
     return known
 
 
-def _with_upserts(base: DataFrame, upserts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """``base``, with the rows of each upserted key replaced by that key's row in the last upsert."""
-    numbered = reduce(DataFrame.unionByName, [df.withColumn("_part", F.lit(i)) for i, df in enumerate(upserts)])
-    row = F.struct(*map(quoted, base.columns))
-    latest = numbered.groupBy(*map(quoted, key)).agg(F.max_by(row, "_part").alias("_row")).select("_row.*")
-    return without_keys_in(base, numbered, key).unionByName(latest)
+def _latest(upserts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Each key's row in the last upsert that has it."""
+    if len(upserts) == 1:
+        return upserts[0]
+    numbered = union_by_name(df.withColumn("_part", F.lit(i)) for i, df in enumerate(upserts))
+    row = F.struct(*map(quoted, upserts[0].columns))
+    return numbered.groupBy(*map(quoted, key)).agg(F.max_by(row, "_part").alias("_row")).select("_row.*")
 
 
 class Bundle:
@@ -66,22 +70,60 @@ class Bundle:
     def names(self) -> list[str]:
         return sorted(self._tables)
 
-    def paths(self, name: str) -> list[str]:
-        """The Parquet folders that make up a table, oldest first."""
+    def _table(self, name: str) -> dict:
         if name not in self:
             raise FileNotFoundError(f"no table named {name} has been published at {self.location}")
-        return [f"{self.location}/{part}" for part in self._tables[name]["parts"]]
+        return self._tables[name]
+
+    def paths(self, name: str) -> list[str]:
+        """The Parquet folders that make up a table, oldest first."""
+        return [f"{self.location}/{part}" for part in self._table(name)["parts"]]
+
+    @property
+    def file_folder(self) -> str | None:
+        """The folder of this version's files, such as exported workbooks, if it has any."""
+        return f"{self.location}/{self.notes['files']}" if "files" in self.notes else None
+
+    def _schema(self, name: str) -> T.StructType:
+        return T.StructType.fromJson(self._tables[name]["schema"])
+
+    def _scan(self, name: str, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return local_table(self.spark, [], self._schema(name))
+        return self.spark.read.schema(self._schema(name)).parquet(*[f"{self.location}/{part}" for part in parts])
 
     def read(self, name: str) -> DataFrame:
         """A table, with the schema that it was saved with."""
-        paths, table = self.paths(name), self._tables[name]
-        schema = T.StructType.fromJson(table["schema"])
-        if not paths:
-            return local_table(self.spark, [], schema)
-        if "key" in table and len(paths) > 1:
-            base, *upserts = (self.spark.read.schema(schema).parquet(path) for path in paths)
-            return _with_upserts(base, upserts, table["key"])
-        return self.spark.read.schema(schema).parquet(*paths)
+        table = self._table(name)
+        split = table.get("base_parts", 1) if "key" in table else len(table["parts"])
+        base, upserts = table["parts"][:split], table["parts"][split:]
+        if not upserts:
+            return self._scan(name, base)
+        upserted = self._scan(name, upserts).select(*map(quoted, table["key"]))
+        latest = _latest([self._scan(name, [part]) for part in upserts], table["key"])
+        return self._filtered(name, base, upserted, keep=False).unionByName(latest)
+
+    def history_of(self, name: str, keys: DataFrame) -> DataFrame:
+        """All rows that a table holds for these keys, those replaced by upserts included.
+
+        ``keys`` has just the key columns. If the table is bucketed by that key, none of it is shuffled.
+        """
+        return self._filtered(name, self._table(name)["parts"], keys, keep=True)
+
+    def _filtered(self, name: str, parts: Sequence[str], keys: DataFrame, keep: bool) -> DataFrame:
+        """Few keys are broadcast. Many are dealt out to the buckets of each part that has them."""
+        table = self._tables[name]
+        listed = Lookup(keys.distinct().withColumn("_listed", F.lit(True)), keys.columns)
+        buckets = table["buckets"] if not listed.is_small and keys.columns == [table.get("bucket_by")] else {}
+        loose, found = [part for part in parts if part not in buckets], []
+        if loose or not parts:
+            found.append(listed.attach(self._scan(name, loose)).where(F.isnotnull("_listed") == keep).drop("_listed"))
+        for part in (part for part in parts if part in buckets):
+            rows = read_bucketed(
+                self.spark, f"{self.location}/{part}", self._schema(name), *keys.columns, buckets[part]
+            )
+            found.append(filter_by_keys(rows, listed.table.drop("_listed"), buckets[part], keep))
+        return union_by_name(found)
 
     @contextmanager
     def change(self, from_scratch: bool = False) -> Iterator["Draft"]:
@@ -115,12 +157,46 @@ class Draft(Bundle):
             raise ValueError(f"rows of type {schema.simpleString()} don't fit the saved table {name}")
         table["parts"] += parts
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows to a table, and return just those rows as saved."""
-        part = self._new_part(name)
-        df.write.parquet(f"{self.location}/{part}")
+    def new_file_folder(self) -> str:
+        """A new folder to write files to, which becomes this version's :attr:`file_folder`."""
+        self.notes["files"] = self._new_part("files")
+        return self.file_folder
+
+    def append(self, name: str, df: DataFrame, bucket_by: str | None = None) -> DataFrame:
+        """Add rows to a table, and return just those rows as saved. No key of ``bucket_by`` may be heavy."""
+        part, buckets = self._new_part(name), bucket_count(self.spark)
+        if bucket_by:
+            write_bucketed(df, f"{self.location}/{part}", bucket_by, buckets)
+        else:
+            df.write.parquet(f"{self.location}/{part}")
         self._add(name, df.schema, [part])
-        return self.spark.read.schema(df.schema).parquet(f"{self.location}/{part}")
+        if bucket_by:
+            table = self._tables[name]
+            table.update(bucket_by=bucket_by, buckets=table.get("buckets", {}) | {part: buckets})
+        return self._scan(name, [part])
+
+    def remember(self, name: str, df: DataFrame, key: str) -> DataFrame:
+        """Append rows of new keys to a table that is kept for :meth:`history_of`, and return them as saved.
+
+        Once in ``MAX_UPSERT_PARTS`` times, the earlier rows are rewritten as one part.
+        """
+        if name in self and len(self.paths(name)) >= MAX_UPSERT_PARTS:
+            earlier = self.read(name)
+            del self._tables[name]
+            self.append(name, earlier, key)
+        return self.append(name, df, key)
+
+    def replace_bucketed(self, name: str, df: DataFrame, key: str) -> None:
+        """Make ``df`` the whole of a table, bucketed by ``key``. The rows of heavy keys stay outside the buckets."""
+        rows = stage(df)
+        self._tables.pop(name, None)
+        counts = rows.groupBy(quoted(key)).agg(F.count("*").alias("_rows"))
+        heavy = Lookup(counts.where(f"_rows > {HEAVY_KEY_ROWS}"), [key], rows_per_key="_rows")
+        if heavy.measured["bytes"]:
+            self.append(name, heavy.attach(rows).where("_rows IS NOT NULL").drop("_rows"))
+            rows = heavy.attach(rows).where("_rows IS NULL").drop("_rows")
+        self.append(name, rows, key)
+        self._tables[name]["base_parts"] = len(self.paths(name))
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Make ``df`` the whole of a table, and return it as saved."""
@@ -149,7 +225,12 @@ class Draft(Bundle):
         Only the new rows are written. Every ``MAX_UPSERT_PARTS`` upserts the table is rewritten
         as a whole, which keeps reading it cheap.
         """
-        self.append(name, df)
+        bucket_by = self._tables.get(name, {}).get("bucket_by")
+        self.append(name, df, bucket_by)
         self._tables[name]["key"] = list(key)
-        if len(self.paths(name)) > MAX_UPSERT_PARTS:
+        if len(self.paths(name)) <= MAX_UPSERT_PARTS:
+            return
+        if bucket_by:
+            self.replace_bucketed(name, self.read(name), bucket_by)
+        else:
             self.replace(name, self.read(name))

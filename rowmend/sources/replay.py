@@ -6,6 +6,8 @@ delivery into the inbox, where it appears all at once.
 """
 
 from collections.abc import Iterator
+from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +20,20 @@ from rowmend.sources.uploads import lay_out_uploads
 DELIVERIES = 3
 
 
-def period_number(df: DataFrame, time_column: str, periods: int, unit: str = "SECOND") -> Column:
-    """Numbers ``periods`` equal spans of the table's time from 0, never cutting through a ``unit``."""
-    tick = F.expr(f"timestampdiff({unit}, TIMESTAMP_NTZ'0001-01-01', CAST({quoted(time_column)} AS TIMESTAMP_NTZ))")
+def day_ranges(df: DataFrame, time_column: str, periods: int) -> list[Column]:
+    """Filters for so many equal spans of a table's days. They compare the bare column, so they reach the scan."""
+    time = F.col(quoted(time_column))
+    first, last = df.agg(F.to_date(F.min(time)), F.to_date(F.max(time))).first()
+    if first is None:
+        return [F.lit(True)]
+    days = [first + timedelta(((last - first).days + 1) * period // periods) for period in range(periods + 1)]
+    midnights = [F.lit(day.isoformat()).cast(df.schema[time_column].dataType) for day in days]
+    return [(time >= start) & (time < end) for start, end in pairwise(midnights)]
+
+
+def period_number(df: DataFrame, time_column: str, periods: int) -> Column:
+    """Numbers ``periods`` equal spans of the table's time from 0."""
+    tick = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'0001-01-01', CAST({quoted(time_column)} AS TIMESTAMP_NTZ))")
     first, last = df.agg(F.min(tick), F.max(tick)).first()
     if first is None:
         return F.lit(0)

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from rowmend.operators import knn
 from rowmend.scaling import blocks, components, copies, lookup, nearest, quantiles
 from rowmend.sources import bundle, workbooks
 from rowmend.sources.files import Folder
@@ -16,7 +17,8 @@ _TINY_LIMITS = {
     blocks: {"QUERIES_AT_ONCE": 16},
     components: {"EDGES_PER_TASK": 150},
     copies: {"COPIES_PER_RUN": 3},
-    bundle: {"MAX_UPSERT_PARTS": 2},
+    bundle: {"MAX_UPSERT_PARTS": 2, "HEAVY_KEY_ROWS": 20},
+    knn: {"RARE_PATTERN_ROWS": 8},
     workbooks: {"ROWS_PER_PAGE": 4, "ROWS_PER_BATCH": 10},
 }
 

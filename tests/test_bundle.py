@@ -51,6 +51,32 @@ def test_an_upsert_replaces_all_rows_of_its_keys_before_and_after_a_rewrite(spar
         assert len(bundle.paths("a")) <= 2
 
 
+def test_a_bucketed_table_keeps_heavy_keys_apart_and_survives_rewrites(spark, table, tmp_path, tiny_limits):
+    bundle, rows = Bundle(spark, tmp_path / "it's 100% odd"), [
+        *((k, "old") for k in range(300)), *[(None, "old"), (7, "old")] * 50
+    ]
+    with bundle.change() as draft:
+        draft.replace_bucketed("a", table(rows, PAIRS), "k")
+    assert spark.read.parquet(bundle.paths("a")[0]).count() == 101
+    for keys in (range(200, 400), range(100)):
+        asked = table(zip(keys), "k int")
+        assert_rows(bundle.history_of("a", asked), [row for row in rows if row[0] in keys])
+        with bundle.change() as draft:
+            draft.upsert("a", asked.withColumn("v", F.lit("new")), ["k"])
+        rows = [*(row for row in rows if row[0] not in keys), *((k, "new") for k in keys)]
+        assert_rows(bundle.read("a"), rows)
+    assert spark.catalog.listTables() == []
+
+
+def test_remembered_keys_are_found_after_a_rewrite(spark, tmp_path, tiny_limits):
+    bundle = Bundle(spark, tmp_path)
+    for start in range(0, 400, 100):
+        with bundle.change() as draft:
+            assert draft.remember("a", spark.range(start, start + 100), "id").count() == 100
+    assert len(bundle.paths("a")) == 2
+    assert_rows(bundle.history_of("a", spark.range(50, 999, 2)), zip(range(50, 400, 2)))
+
+
 def test_a_split_makes_every_table_even_an_empty_one(spark, table, tmp_path):
     with Bundle(spark, tmp_path).change() as draft:
         draft.append_split(table([(1, "x")], PAIRS), F.lit("a"), ["a", "b"])

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowmend import school
+from rowmend.operators import duplicates, profile, scorecard, statistics, validity
 from rowmend.plans import incremental, publish, register, stages
 from rowmend.queries import duplicates_sql, inputs, scoring_sql, shared_sql
 from rowmend.sources.bundle import Bundle
@@ -36,6 +37,19 @@ def test_the_profile_and_audit_stages_hand_on_the_raw_rows_unchanged(students, t
     assert [audited.read(name).count() for name in ("scorecard", "validity_detail")] == [4, 3]
 
 
+def test_shared_passes_give_the_listings_of_the_single_operators(students, tmp_path):
+    profiled, audited = stages.profile_stage(students, tmp_path / "profile"), stages.audit_stage(
+        students, tmp_path / "audit"
+    )
+    assert_rows(profiled.read("schema_info"), profile.schema_info(students))
+    assert_rows(profiled.read("numeric_summary"), statistics.describe(students))
+    assert_rows(profiled.read("kurtosis_gate"), statistics.kurtosis_gate(students, ["attendance_pct"]))
+    assert_rows(audited.read("duplicate_rows"), duplicates.duplicate_rows(students))
+    assert_rows(audited.read("uniqueness_summary"), duplicates.uniqueness_summary(students, ["student_id"]))
+    assert_rows(audited.read("validity_detail"), validity.validity_detail(students, school.RULES))
+    assert_rows(audited.read("completeness"), scorecard.completeness_by_column(students))
+
+
 def test_a_resumed_run_redoes_only_the_stage_that_died(spark, students, vocabulary, tmp_path):
     with pytest.raises(FileNotFoundError, match="stage profile has not finished"):
         stages.run_stages(spark, None, vocabulary, tmp_path)

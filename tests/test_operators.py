@@ -3,11 +3,13 @@
 import math
 from datetime import datetime
 
+import numpy as np
 import pytest
 
 from rowmend.operators import duplicates, impute, knn, profile, statistics, validity
 from rowmend.operators.rules import RangeRule, rules_for
 from rowmend.operators.scorecard import QualityChecks, scorecard
+from rowmend.scaling.nearest import PointIndex
 from tests.support.compare import assert_rows
 
 XY = knn.Neighbourhood(["x", "y"], ["y"], tie_break="id")
@@ -67,6 +69,25 @@ def test_neighbour_fills(table, receiver, donors, fill):
     assert knn.impute_knn(df, XY).where("id = -1").first().y == fill
 
 
+@pytest.mark.parametrize("rare_rows", [15, 10_000])
+def test_eight_features_are_filled_exactly_and_rare_patterns_cost_no_donor_copies(table, monkeypatch, rare_rows):
+    dice, names = np.random.default_rng(4), list("abcdefgh")
+    given = np.where(dice.random((1_200, 8)) < 0.06, np.nan, dice.integers(0, 6, (1_200, 8)))
+    expected = given.copy()
+    for row, target in np.argwhere(np.isnan(given)):
+        donors = np.flatnonzero(~np.isnan(given[:, target]))
+        nearness = np.nanmean((given[donors] - given[row]) ** 2, axis=1)
+        expected[row, target] = given[donors[np.argsort(nearness, kind="stable")[:5]], target].mean()
+
+    indexed, build = [], PointIndex.build
+    monkeypatch.setattr(knn, "RARE_PATTERN_ROWS", rare_rows)
+    monkeypatch.setattr(PointIndex, "build", lambda *arguments: indexed.append(arguments[2]) or build(*arguments))
+    df = table([(i, *row) for i, row in enumerate(given)], ", ".join(["id int", *(f"{name} double" for name in names)]))
+    filled = knn.impute_knn(df, knn.Neighbourhood(names, names, tie_break="id"))
+    assert_rows(filled, [(i, *row) for i, row in enumerate(expected.tolist())])
+    assert sum(indexed) <= (len(names) * len(given) if rare_rows == 15 else 0)
+
+
 def test_profiling_and_scoring_take_any_column_names_and_types(table):
     schema = "`a.b` float, `value` map<string, int>, `count` binary, `x ``y` string, column_name array<double>"
     rows = [

@@ -11,6 +11,7 @@ from rowmend import school
 from rowmend.operators import duplicates, knn, profile, statistics, validity
 from rowmend.operators.repair import Repair
 from rowmend.plans import stages
+from rowmend.sources.bundle import Bundle
 from tests.support.compare import assert_rows
 
 STUDENTS = [
@@ -77,6 +78,16 @@ def test_the_repair_stage(students, vocabulary, tmp_path):
     assert_rows(saved.read("score_comparison"), changes)
 
 
+def test_a_repair_and_a_run_give_the_same_account(spark, students, vocabulary, tmp_path):
+    summary = stages.repair_stage(students, vocabulary, tmp_path / "alone").read("repair_summary")
+    counts = summary.where("column_name = 'attendance_pct'").select(
+        "rows_dropped", "cells_capped", "cells_filled", "fill_number"
+    )
+    assert_rows(counts, [(2, 1, 1, 78.0)])
+    stages.run_stages(spark, students, vocabulary, tmp_path)
+    assert_rows(Bundle(spark, tmp_path / "repair").notes["repair_summary"], summary)
+
+
 def test_the_repair_works_under_other_column_names(students, vocabulary):
     renamed = {"city": "home.town", "attendance_pct": "days `in` %", "marks_math": "value"}
     hood = knn.Neighbourhood(["value", "marks_science", "days `in` %"], ["value"], "student_id")
