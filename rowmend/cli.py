@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from rowmend import queries, school
 from rowmend.operators.labels import Vocabulary
 from rowmend.operators.rules import rules_for
-from rowmend.operators.vocabulary_learning import learn_vocabulary
 from rowmend.plans import export, generate, incremental, ingest, publish, register, stages
 from rowmend.session import get_session
 from rowmend.sources.bundle import Bundle
@@ -28,6 +27,7 @@ _OPTIONS = {
     "output": {"help": "where to publish the tables"},
     "table": {"help": "which of an earlier command's tables to read"},
     "uploads": {"help": "a folder of xlsx files"},
+    "sheet": {"help": "the only sheet to read, or '' for the first tab; by default raw_data, else the first tab"},
     "vocabulary": {"help": "Parquet with the columns spelling and canonical"},
     "rules": {"help": "Parquet with the columns column_name, lo and hi"},
     "rows": {"type": int, "help": "the number of students"},
@@ -93,7 +93,7 @@ def _audit(spark, args):
 
 @_command("clean", "input output", "table vocabulary")
 def _clean(spark, args):
-    """Repair a register, and report rows dropped and cells capped, filled and left."""
+    """Repair a register, and report rows dropped, cells capped, fill values and gaps left."""
     return stages.clean_stage(_input(spark, args), _vocabulary(spark, args), args.output)
 
 
@@ -110,16 +110,25 @@ def _run(spark, args):
     return stages.run_stages(spark, raw, _vocabulary(spark, args), args.output, args.stop_after, args.resume)
 
 
-@_command("ingest", "uploads output")
+@_command("ingest", "uploads output", "sheet")
 def _ingest(spark, args):
     """Load a folder of workbooks into one table, setting aside unusable files."""
-    return ingest.ingest_workbooks(spark, args.uploads, args.output)
+    return ingest.ingest_workbooks(spark, args.uploads, args.output, args.sheet)
 
 
-@_command("run-workbooks", "uploads output", "vocabulary")
+@_command("flag-workbooks", "uploads output", "vocabulary sheet")
+def _flag_workbooks(spark, args):
+    """List the cells and rows of a folder of workbooks that need correcting."""
+    saved = ingest.flag_workbooks(spark, args.uploads, _vocabulary(spark, args), args.output, args.sheet)
+    print("duplicated rows:")
+    _show_rows(saved.read("issues").where("issue = 'duplicate'").orderBy("student_id", "workbook_id", "sheet_row"))
+    return saved
+
+
+@_command("run-workbooks", "uploads output", "vocabulary sheet")
 def _run_workbooks(spark, args):
     """Take a folder of workbooks through all stages to one clean table."""
-    return ingest.workbooks_to_clean_data(spark, args.uploads, _vocabulary(spark, args), args.output)
+    return ingest.workbooks_to_clean_data(spark, args.uploads, _vocabulary(spark, args), args.output, args.sheet)
 
 
 @_command("gate", "input output", "table")
@@ -149,8 +158,13 @@ def _repair_until_stable(spark, args):
 @_command("propose-cities", "input output", "table vocabulary")
 def _propose_cities(spark, args):
     """Propose vocabulary entries for the city spellings that it lacks."""
-    proposals = learn_vocabulary(_input(spark, args), "student_id", "city", _vocabulary(spark, args))
-    return Bundle(spark, args.output).save({"proposals": proposals})
+    return publish.propose_cities(_input(spark, args), _vocabulary(spark, args), args.output)
+
+
+@_command("resolve", "input output", "table vocabulary")
+def _resolve(spark, args):
+    """Merge each student's rows into one record, and list the values on which they disagree."""
+    return register.resolve_students(_input(spark, args), _vocabulary(spark, args), args.output)
 
 
 @_command("fill-days", "input output", "table")
@@ -241,8 +255,7 @@ def _query(spark, args):
 @_command("export", "input output", "table")
 def _export(spark, args):
     """Write a table as Excel workbooks."""
-    export.export_table(_input(spark, args), args.table or "data", args.output)
-    return {}
+    return export.export_table(_input(spark, args), args.table or "data", args.output)
 
 
 @_command("show", "input")
@@ -265,6 +278,21 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _show_rows(rows: DataFrame) -> None:
+    rows.show(ROWS_SHOWN, truncate=70)
+
+
+def _show_bundle(bundle: Bundle) -> None:
+    for name in bundle.names:
+        print(f"{name}: {' '.join(bundle.paths(name))}")
+        rows = bundle.read(name)
+        _show_rows(rows.orderBy(*school.RECORD_COLUMNS) if name == "duplicate_rows" else rows)
+    for figures in bundle.notes.get("repair_summary", ()):
+        print(", ".join(f"{name}={value}" for name, value in figures.items() if value is not None))
+    if bundle.file_folder:
+        print(f"files: {bundle.file_folder}")
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and print the beginning of each table that it published."""
     args = _parser().parse_args(argv)
@@ -274,7 +302,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"rowmend: {error}", file=sys.stderr)
         return 1
     for bundle in published.values() if isinstance(published, dict) else [published]:
-        for name in bundle.names:
-            print(f"{name}: {' '.join(bundle.paths(name))}")
-            bundle.read(name).show(ROWS_SHOWN, truncate=70)
+        _show_bundle(bundle)
     return 0

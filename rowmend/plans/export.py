@@ -1,20 +1,42 @@
-"""Handing results back as Excel workbooks. Files of the same name are overwritten, and no others are touched."""
+"""Handing results back as Excel workbooks.
 
-from pyspark.sql import DataFrame
+Each export goes to a folder of its own within a bundle, so a smaller rerun never stands beside an earlier one's files.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmend import school
+from rowmend.operators.labels import Vocabulary
+from rowmend.operators.repair import Repair
+from rowmend.operators.scorecard import by_dimension, compare, scorecard
+from rowmend.scaling.scratch import stage
+from rowmend.sources.bundle import Bundle
 from rowmend.sources.uploads import write_files
 from rowmend.sources.workbook_sink import pack_workbooks
 
 
-def export_table(df: DataFrame, name: str, folder: str) -> None:
-    """Write a table, sorted by its columns, as ``<name>-0.xlsx`` and as many further files as it needs."""
+def _publish(packed: DataFrame, file: Column, output: str) -> Bundle:
+    bundle = Bundle(packed.sparkSession, output)
+    with bundle.change(from_scratch=True) as draft:
+        write_files(packed.withColumn("file", file), draft.new_file_folder())
+    return bundle
+
+
+def export_table(df: DataFrame, name: str, output: str) -> Bundle:
+    """Publish a table, sorted by its columns, as ``<name>-0.xlsx`` and as many further files as it needs."""
     packed = pack_workbooks(df, df.columns, name, order_by=df.columns)
-    write_files(packed.withColumn("file", F.format_string("%s-%d.xlsx", F.lit(name), "part")), folder)
+    return _publish(packed, F.format_string("%s-%d.xlsx", F.lit(name), "part"), output)
+
 
+def export_class_lists(rows: DataFrame, vocabulary: Vocabulary, output: str) -> Bundle:
+    """Repair each class list on its own, and publish it as ``workbook<id>-0.xlsx`` and so on.
 
-def export_class_lists(rows: DataFrame, folder: str) -> None:
-    """Write each class list's records, in their old order, as ``workbook<id>-0.xlsx`` and so on."""
-    packed = pack_workbooks(rows, school.RECORD_COLUMNS, "clean_data", order_by=["sheet_row"], by=["workbook_id"])
-    write_files(packed.withColumn("file", F.format_string("workbook%d-%d.xlsx", "workbook_id", "part")), folder)
+    The sheet ``clean_data`` has the records in their old order, and ``score_comparison`` the list's scores.
+    """
+    by, raw = ["workbook_id"], stage(rows)
+    clean = stage(Repair(raw, vocabulary, school.REPAIR_PER_WORKBOOK).clean)
+    before, after = (by_dimension(scorecard(records, school.CHECKS, by), by) for records in (raw, clean))
+    reports = {"score_comparison": compare(before, after, by)}
+    packed = pack_workbooks(clean, school.RECORD_COLUMNS, "clean_data", ["sheet_row"], by, reports)
+    return _publish(packed, F.format_string("workbook%d-%d.xlsx", "workbook_id", "part"), output)

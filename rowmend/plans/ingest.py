@@ -1,15 +1,19 @@
 """Loading uploaded class lists, and taking them all the way to clean data."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowmend import school
+from rowmend.functions.columns import union_by_name
+from rowmend.operators.cell_issues import cell_issues
 from rowmend.operators.labels import Vocabulary
 from rowmend.operators.repair import Repair
 from rowmend.plans.stages import run_stages
 from rowmend.scaling.scratch import stage
 from rowmend.sources.bundle import Bundle
 from rowmend.sources.uploads import read_uploads
-from rowmend.sources.workbooks import check_headers, rejection_reason, typed_rows, unpack_workbooks
+from rowmend.sources.workbooks import check_headers, files_without_rows, rejection_reason, typed_rows, unpack_workbooks
 
 
 def class_list_rows(files: DataFrame) -> DataFrame:
@@ -17,31 +21,68 @@ def class_list_rows(files: DataFrame) -> DataFrame:
     return typed_rows(unpack_workbooks(files.select("workbook_id", "content")), school.RECORD_SCHEMA, ["workbook_id"])
 
 
-def _load(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The rows of the usable files and the list of the others, from one reading of each file."""
-    pages = stage(check_headers(unpack_workbooks(read_uploads(spark, folder)), school.RECORD_COLUMNS))
-    unusable = pages.where("page = 0 AND status <> 'ok'")
-    rejected = unusable.select("workbook_id", "file", rejection_reason().alias("reason"))
-    return typed_rows(pages, school.RECORD_SCHEMA, ["workbook_id"]), rejected
+def _checked_pages(spark: SparkSession, folder: str, sheet: str | None) -> DataFrame:
+    """The cells of all files, from one reading of each. The output of an export stands for its latest files."""
+    files = read_uploads(spark, Bundle(spark, folder).file_folder or folder)
+    return stage(check_headers(unpack_workbooks(files, sheet), school.RECORD_COLUMNS))
+
+
+def _unusable(pages: DataFrame) -> DataFrame:
+    return pages.where("page = 0 AND status <> 'ok'").select("workbook_id", "file", rejection_reason().alias("reason"))
+
+
+def ingest_workbooks(spark: SparkSession, folder: str, output: str, sheet: str | None = None) -> Bundle:
+    """Save the typed ``rows`` of a folder of workbooks, and account for every file that gives none.
+
+    Unusable ones go to ``quarantined_files`` with their reasons, and those with just a header to
+    ``empty_files``. A ``sheet`` that is named is the only one read, and empty text takes the first tab.
+    """
+    pages = _checked_pages(spark, folder, sheet)
+    return Bundle(spark, output).save(
+        {
+            "rows": partial(typed_rows, pages, school.RECORD_SCHEMA, ["workbook_id"]),
+            "quarantined_files": partial(_unusable, pages),
+            "empty_files": partial(files_without_rows, pages, school.RECORD_COLUMNS, ["workbook_id", "file"]),
+        }
+    )
+
+
+def account_of_ingest(saved: Bundle) -> DataFrame:
+    """Each row that :func:`ingest_workbooks` loaded, and a row 0 with the ``status`` of each file that gave none."""
+    rows = saved.read("rows").selectExpr("workbook_id", "sheet_row", "'loaded' AS status", *school.RECORD_COLUMNS)
+    statuses = {"quarantined_files": "substring_index(reason, ':', 1)", "empty_files": "'no_rows'"}
+    files = [
+        saved.read(name).selectExpr("workbook_id", "0 AS sheet_row", f"{why} AS status")
+        for name, why in statuses.items()
+    ]
+    return union_by_name([rows, *files])
 
 
-def ingest_workbooks(spark: SparkSession, folder: str, output: str) -> Bundle:
-    """Save the typed ``rows`` of a folder of workbooks, and the ``quarantined_files`` with their reasons."""
-    rows, rejected = _load(spark, folder)
-    return Bundle(spark, output).save({"rows": rows, "quarantined_files": rejected})
+def flag_workbooks(
+    spark: SparkSession, folder: str, vocabulary: Vocabulary, output: str, sheet: str | None = None
+) -> Bundle:
+    """Save the ``issues`` of all cells and rows that the senders should correct, and the ``quarantined_files``."""
+    pages = _checked_pages(spark, folder, sheet)
+    found = cell_issues(pages, school.RECORD_SCHEMA, ["workbook_id", "school_id"], school.RULES, "city", vocabulary)
+    place = ["workbook_id", "sheet_row", "column_name"]
+    issues = found.select(*place, *found.drop(*place).columns).withColumnRenamed("suggestion", "suggested_city")
+    return Bundle(spark, output).save({"issues": issues, "quarantined_files": _unusable(pages)})
 
 
-def workbooks_to_clean_data(spark: SparkSession, folder: str, vocabulary: Vocabulary, output: str) -> dict[str, Bundle]:
+def workbooks_to_clean_data(
+    spark: SparkSession, folder: str, vocabulary: Vocabulary, output: str, sheet: str | None = None
+) -> dict[str, Bundle]:
     """Load a folder of workbooks as one register, then profile, audit and repair it.
 
     Unusable files and rows without a student id are set aside in the ``ingest`` stage.
     """
-    rows, rejected = _load(spark, folder)
+    pages = _checked_pages(spark, folder, sheet)
+    rows = typed_rows(pages, school.RECORD_SCHEMA, ["workbook_id"])
     loaded = Bundle(spark, f"{output}/ingest").save(
         {
             "raw_data": rows.where("student_id IS NOT NULL").select(*school.RECORD_COLUMNS),
             "quarantined_rows": rows.where("student_id IS NULL"),
-            "quarantined_files": rejected,
+            "quarantined_files": _unusable(pages),
         }
     )
     return {"ingest": loaded} | run_stages(spark, loaded.read("raw_data"), vocabulary, output, resume=False)

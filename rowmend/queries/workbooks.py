@@ -1,12 +1,16 @@
 """Loading, checking, scoring and repairing uploaded class lists."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmend import school
+from rowmend.functions.columns import union_by_name
 from rowmend.operators.scorecard import scorecard
 from rowmend.plans import export, ingest
 from rowmend.queries import inputs
+from rowmend.scaling.parallel import side_by_side
 from rowmend.scaling.scratch import scratch_path
 from rowmend.sources.uploads import lay_out_uploads, read_uploads
 from rowmend.sources.workbooks import inferred_types, intake_report, typed_rows, unpack_workbooks
@@ -23,6 +27,23 @@ def workbook_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ingest.ingest_workbooks(spark, _upload_folder(spark, sf_dir), scratch_path(spark, "ingest")).read("rows")
 
 
+def ingest_chosen_sheet(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What loading the sheet raw_data, the sheet Marks or the first tab gives for each upload: rows, or why none."""
+    folder = _upload_folder(spark, sf_dir)
+
+    def load(sheet: str) -> DataFrame:
+        saved = ingest.ingest_workbooks(spark, folder, scratch_path(spark, "ingest"), sheet)
+        return ingest.account_of_ingest(saved).select(F.lit(sheet).alias("chosen_sheet"), "*")
+
+    return union_by_name(side_by_side(spark, *[partial(load, sheet) for sheet in ("raw_data", "Marks", "")]))
+
+
+def flag_workbook_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every uploaded cell and row that its school should correct, with its address and what was found there."""
+    folder, vocabulary = _upload_folder(spark, sf_dir), inputs.cities(spark, sf_dir)
+    return ingest.flag_workbooks(spark, folder, vocabulary, scratch_path(spark, "issues")).read("issues")
+
+
 def workbooks_to_clean_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One clean register from all uploads, by way of the ingest, profile, audit and repair stages."""
     folder, vocabulary = _upload_folder(spark, sf_dir), inputs.cities(spark, sf_dir)
@@ -52,7 +73,7 @@ def clean_each_workbook(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def export_clean_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write every repaired class list back as a workbook for its school, and return the rows found in those files."""
-    folder = scratch_path(spark, "exports")
-    export.export_class_lists(clean_each_workbook(spark, sf_dir), folder)
+    """Write every repaired class list back as a workbook with its scores, and return the rows found in those files."""
+    rows, vocabulary = ingest.class_list_rows(inputs.workbooks(spark, sf_dir)), inputs.cities(spark, sf_dir)
+    folder = export.export_class_lists(rows, vocabulary, scratch_path(spark, "exports")).file_folder
     return typed_rows(unpack_workbooks(read_uploads(spark, folder)), school.RECORD_SCHEMA, ["file"])

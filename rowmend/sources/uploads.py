@@ -5,7 +5,9 @@ other name has no sender and is numbered by a hash of its path within the folder
 """
 
 import posixpath
+import re
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial
 from urllib.parse import quote
 
@@ -22,7 +24,9 @@ from rowmend.sources.files import WATCH_OPTIONS, Folder
 ship_with_tasks(__name__)
 
 _NAME = r"(?:\A|/)school(-?[0-9]+)_workbook(-?[0-9]+)\.xlsx\z"
-_HIDDEN = r"(\A|/)[._]"
+# The names that Spark's file sources take for hidden or unfinished, and those that Hadoop gives its own bookkeeping.
+_HIDDEN = re.compile(r"(\A|/)(\.|_[^/=]*(/|\Z))|\._COPYING_(/|\Z)")
+_BOOKKEEPING = re.compile(r"(\A|/)(_SUCCESS|\.[^/]*\.crc)\Z")
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -75,40 +79,58 @@ def _scanned(spark: SparkSession, reader, folder: str) -> DataFrame:
     return _identified(files.withColumn("file", F.substr("path", F.lit(len(location) + 2))))
 
 
+def _is_passed_over(file: str, size: int) -> bool:
+    return bool(size == 0 or _HIDDEN.search(file)) and not _BOOKKEEPING.search(file)
+
+
 def _look_inside(location: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each folder by the empty files in it and, unless ``recursive``, by its subfolders."""
+    """Replace each folder by the passed-over files in it and, unless ``recursive``, by its subfolders."""
     files, root = _open(location)
     for batch in batches:
         yield batch.filter(batch["is_file"])
         for folder in batch["file"].filter(pc.invert(batch["is_file"])).to_pylist():
+            entries = files.get_file_info(fs.FileSelector(f"{root}/{folder}", recursive=recursive))
             found = [
-                {"file": entry.path[len(root) :].lstrip("/"), "is_file": entry.is_file}
-                for entry in files.get_file_info(fs.FileSelector(f"{root}/{folder}", recursive=recursive))
-                if (entry.size == 0 if entry.is_file else not recursive)
+                {"file": file, "is_file": entry.is_file}
+                for file, entry in ((entry.path[len(root) :].lstrip("/"), entry) for entry in entries)
+                if (_is_passed_over(file, entry.size) if entry.is_file else not recursive)
             ]
             yield pa.RecordBatch.from_pylist(found, batch.schema)
 
 
-def empty_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The zero-length files of a folder, which Spark's file sources pass over without a word."""
+def list_passed_over(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``file`` that Spark's file sources pass over without a word: empty ones, and names such as ``_7b.xlsx``."""
     look_inside = partial(_look_inside, Folder(spark, folder).location)
     root = spark.range(1, numPartitions=1).selectExpr("'' AS file", "false AS is_file")
-    files = (
+    return (
         root.mapInArrow(partial(look_inside, False), root.schema)
         .repartition(spark.sparkContext.defaultParallelism, "file")
         .mapInArrow(partial(look_inside, True), root.schema)
-        .where(~F.col("file").rlike(_HIDDEN))
+        .select("file")
     )
-    return _identified(files.withColumn("content", F.lit(b"")))
+
+
+def _read_batches(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = _open(location)
+    for name in (name for batch in batches for name in batch["file"].to_pylist()):
+        # An upload in progress may get its final name between the listing and now.
+        with suppress(FileNotFoundError), files.open_input_stream(f"{root}/{name}", compression=None) as stream:
+            yield pa.record_batch({"file": [name], "content": [stream.read()]})
+
+
+def read_listed(listed: DataFrame, folder: str) -> DataFrame:
+    """The uploads that the column ``file`` names, in the form of :func:`read_uploads`."""
+    read = partial(_read_batches, Folder(listed.sparkSession, folder).location)
+    return _identified(listed.mapInArrow(read, "file string, content binary"))
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under a folder: ``workbook_id``, ``school_id``, ``file`` and ``content``."""
-    return _scanned(spark, spark.read, folder).unionByName(empty_uploads(spark, folder))
+    """Every file under a folder, whatever its name: ``workbook_id``, ``school_id``, ``file`` and ``content``."""
+    return _scanned(spark, spark.read, folder).unionByName(read_listed(list_passed_over(spark, folder), folder))
 
 
 def stream_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files of a folder as they arrive. See :func:`empty_uploads` for the others."""
+    """The ordinary files of a folder as they arrive. See :func:`list_passed_over` for the others."""
     cores = spark.sparkContext.defaultParallelism
     # Spark would otherwise start a task per file just to look up each batch's file sizes.
     spark = with_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)})

@@ -1,6 +1,6 @@
 """Turning rows into xlsx files, for people who work in a spreadsheet. Spark makes the XML; tasks zip it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowmend.functions.columns import column, nan_to_null, numeric_columns, quoted
+from rowmend.scaling.lookup import Lookup
 from rowmend.scaling.ordering import number_rows
 from rowmend.scaling.shipping import ship_with_tasks
-from rowmend.sources.xlsx import pack_sheet
+from rowmend.sources.xlsx import pack_sheets
 
-ship_with_tasks(pack_sheet.__module__)
+ship_with_tasks(pack_sheets.__module__)
 
 ROWS_PER_FILE = 100_000
 
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
-_NOT_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
 
 
 def _number_cell(value: Column) -> Column:
@@ -26,33 +26,47 @@ def _number_cell(value: Column) -> Column:
 
 def _text_cell(value: Column) -> Column:
     text = value.cast("string")
-    text = F.when(text.rlike(_NOT_IN_XML), F.raise_error("a workbook can't hold control characters")).otherwise(text)
     for character, escape in _ESCAPES.items():
         text = F.replace(text, F.lit(character), F.lit(escape))
     return F.concat(F.lit('<c t="inlineStr"><is><t xml:space="preserve">'), text, F.lit("</t></is></c>"))
 
 
+def _row_cells(df: DataFrame, columns: Sequence[str]) -> Column:
+    numbers = numeric_columns(df)
+    cells = [(_number_cell if name in numbers else _text_cell)(column(name)) for name in columns]
+    return F.concat(*[F.coalesce(cell, F.lit("<c/>")) for cell in cells]).alias("_cells")
+
+
 def pack_workbooks(
-    df: DataFrame, columns: Sequence[str], sheet: str, order_by: Sequence[str], by: Sequence[str] = ()
+    df: DataFrame,
+    columns: Sequence[str],
+    sheet: str,
+    order_by: Sequence[str],
+    by: Sequence[str] = (),
+    reports: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """One xlsx ``content`` per group and ``part``, with ``columns`` under a header on the named sheet.
 
     A group is cut into parts of ``ROWS_PER_FILE`` rows, so that no task and no sheet gets too many.
-    Gaps become empty cells, and empty text is read back as one.
+    Gaps become empty cells, and empty text is read back as one. ``reports`` are tables of a few rows
+    per group. Each becomes a further sheet in all of the group's parts, sorted by its first text.
     """
-    numbers = numeric_columns(df)
-    cells = [(_number_cell if name in numbers else _text_cell)(column(name)) for name in columns]
-    rows = number_rows(nan_to_null(df), order_by, "_position", by).select(
-        *map(quoted, by),
-        F.expr(f"_position div {ROWS_PER_FILE} AS part"),
-        "_position",
-        F.concat(*[F.coalesce(cell, F.lit("<c/>")) for cell in cells]).alias("_cells"),
-    )
-    key = [*by, "part"]
+    groups, key, headers = [quoted(name) for name in by], [*by, "part"], {sheet: list(columns)}
+    numbered = number_rows(nan_to_null(df), order_by, "_position", by)
+    part_number = F.expr(f"_position div {ROWS_PER_FILE} AS part")
+    rows = numbered.select(*groups, part_number, F.lit(sheet).alias("_sheet"), "_position", _row_cells(df, columns))
+    parts = rows.where(f"_position % {ROWS_PER_FILE} = 0").select(*groups, "part", "_position")
+    for name, report in (reports or {}).items():
+        headers[name] = [title for title in report.columns if title not in by]
+        lines = nan_to_null(report).select(*groups, F.lit(name).alias("_sheet"), _row_cells(report, headers[name]))
+        rows = rows.unionByName(Lookup(lines, by).attach(parts).where("_sheet IS NOT NULL"))
 
     def pack(part: pa.Table) -> pa.Table:
-        content = pack_sheet(sheet, columns, part.sort_by("_position")["_cells"].to_pylist())
-        return part.select(key).slice(0, 1).append_column("content", pa.array([content]))
+        bodies = {name: [] for name in headers}
+        ordered = part.sort_by([("_position", "ascending"), ("_cells", "ascending")])
+        for name, cells in zip(ordered["_sheet"].to_pylist(), ordered["_cells"].to_pylist()):
+            bodies[name].append(cells)
+        return part.select(key).slice(0, 1).append_column("content", pa.array([pack_sheets(headers, bodies)]))
 
     schema = T.StructType([rows.schema[name] for name in key]).add("content", "binary")
     return rows.groupBy(*map(quoted, key)).applyInArrow(pack, schema)

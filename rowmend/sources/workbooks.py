@@ -4,8 +4,9 @@ Tasks unpack the files into raw cells. Matching headers, typing cells and inferr
 are Spark expressions over those cells.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,60 +14,78 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from rowmend.functions.columns import quoted
 from rowmend.scaling.lookup import Lookup
 from rowmend.scaling.scratch import checkpoint
 from rowmend.scaling.shipping import ship_with_tasks
-from rowmend.sources.xlsx import read_sheet
+from rowmend.sources.xlsx import NoSuchSheet, Sheet
 
-ship_with_tasks(__name__, read_sheet.__module__)
+ship_with_tasks(__name__, Sheet.__module__)
 
-DATA_SHEET = "raw_data"
 ROWS_PER_PAGE = 2_000
 ROWS_PER_BATCH = 20_000
 TYPES_BY_WIDTH = ("empty", "bigint", "double", "string")
 
 _CELLS = "array<struct<column_number: int, text: string, is_number: boolean>>"
-_PAGE = f"""sheet_name string, error string, header {_CELLS}, data_rows bigint, page int,
+_PAGE = f"""sheet_name string, failure string, error string, header {_CELLS}, data_rows bigint, page int,
     rows array<struct<sheet_row: int, cells: {_CELLS}>>"""
 _PLAIN_DECIMAL = r"\A *-?[0-9]+(\.[0-9]+)? *\z"
 
 
-def _pages_of(content: bytes | None, sheet: str) -> list[dict]:
+def _checked_sheet(content: bytes, name: str | None) -> tuple[dict, Iterable]:
+    """What a sheet is, and its rows below the header.
+
+    It is parsed to its end first, so that damage anywhere rejects the whole file. The rows of a
+    sheet too long to hold are then parsed a second time, as they are asked for.
+    """
+    sheet, header, body, count = Sheet(content, name), [], [], 0
+    for number, cells in sheet.rows():
+        if number == 1:
+            header = header or cells
+        elif (count := count + 1) <= ROWS_PER_BATCH:
+            body.append((number, cells))
+    rows = body if count == len(body) else (row for row in sheet.rows() if row[0] > 1)
+    return {"sheet_name": sheet.name, "header": header, "data_rows": count}, rows
+
+
+def _pages_of(content: bytes | None, sheet: str | None) -> Iterable[dict]:
     if not content:
-        return [{"error": "the file is empty", "page": 0}]
+        return [{"failure": "unreadable", "error": "the file is empty", "page": 0}]
     try:
-        name, rows = read_sheet(content, sheet)
-    except MemoryError:
-        raise
+        about, rows = _checked_sheet(content, sheet)
+    except NoSuchSheet:
+        return [{"failure": "no_such_sheet", "error": sheet, "page": 0}]
     except Exception as error:
         # Damaged archives and XML fail in too many ways to list, and none of them may stop the job.
-        return [{"error": f"{type(error).__name__}: {error}", "page": 0}]
-    header = next((cells for number, cells in rows if number == 1), [])
-    body = [row for row in rows if row[0] > 1]
-    about = {"sheet_name": name, "header": header, "data_rows": len(body)}
-    starts = range(0, max(len(body), 1), ROWS_PER_PAGE)
-    return [about | {"page": page, "rows": body[start : start + ROWS_PER_PAGE]} for page, start in enumerate(starts)]
+        return [{"failure": "unreadable", "error": f"{type(error).__name__}: {error}", "page": 0}]
+    pages = batched(rows, ROWS_PER_PAGE) if about["data_rows"] else [()]
+    return (about | {"page": page, "rows": held} for page, held in enumerate(pages))
 
 
-def _unpack(sheet: str, layout: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(sheet: str | None, layout: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def joined(batch: pa.RecordBatch, files: list[int], pages: list[dict]) -> pa.RecordBatch:
+        kept, unpacked = batch.drop_columns("content").take(files), pa.RecordBatch.from_pylist(pages, layout)
+        return pa.record_batch(kept.columns + unpacked.columns, names=kept.column_names + unpacked.column_names)
+
     for batch in batches:
         files, pages, held = [], [], 0
         for index, content in enumerate(batch["content"]):
             for page in _pages_of(content.as_py(), sheet):
                 files.append(index)
                 pages.append(page)
-                held += len(page.get("rows", ()))
-            if held >= ROWS_PER_BATCH or index == len(batch) - 1:
-                kept, unpacked = batch.drop_columns("content").take(files), pa.RecordBatch.from_pylist(pages, layout)
-                yield pa.record_batch(kept.columns + unpacked.columns, names=kept.column_names + unpacked.column_names)
-                files, pages, held = [], [], 0
+                if (held := held + len(page.get("rows", ()))) >= ROWS_PER_BATCH:
+                    yield joined(batch, files, pages)
+                    files, pages, held = [], [], 0
+        if pages:
+            yield joined(batch, files, pages)
 
 
-def unpack_workbooks(files: DataFrame, sheet: str = DATA_SHEET) -> DataFrame:
+def unpack_workbooks(files: DataFrame, sheet: str | None = None) -> DataFrame:
     """Replace the binary ``content`` of each file by pages of raw cells. Works on streams too.
 
-    The sheet named ``sheet`` is read, else the first tab, and its row 1 is the ``header``. Every
-    file has a page 0; that of an unreadable file holds only the ``error``.
+    Exactly the named ``sheet`` is read, or with empty text the first tab. By default it is the sheet
+    ``raw_data``, else the first tab. Its row 1 is the ``header``. Every file has a page 0; that of a
+    file that can't supply the sheet holds only the kind of ``failure`` and the ``error``.
     """
     page = T.StructType.fromDDL(_PAGE)
     schema = T.StructType([*files.drop("content").schema, *page])
@@ -74,12 +93,11 @@ def unpack_workbooks(files: DataFrame, sheet: str = DATA_SHEET) -> DataFrame:
 
 
 def check_headers(pages: DataFrame, expected: Sequence[str]) -> DataFrame:
-    """Add ``status`` (ok, missing_columns or unreadable), ``missing_columns`` and ``extra_columns``."""
+    """Add ``status`` (ok, missing_columns, no_such_sheet or unreadable), ``missing_columns`` and ``extra_columns``."""
     absent = F.array_except(F.lit(list(expected)), "header.text")
-    status = F.when(F.isnotnull("error"), "unreadable").when(F.size(absent) > 0, "missing_columns").otherwise("ok")
     return pages.withColumns(
         {
-            "status": status,
+            "status": F.coalesce("failure", F.when(F.size(absent) > 0, "missing_columns").otherwise("ok")),
             "missing_columns": F.array_join(absent, ","),
             "extra_columns": F.array_size("header") - (len(expected) - F.array_size(absent)),
         }
@@ -112,18 +130,36 @@ def typed_rows(pages: DataFrame, schema: T.StructType, keep: Sequence[str]) -> D
     null, and a row with no cell in any of the columns is skipped. The result has the file's
     columns ``keep``, then ``sheet_row``, then the schema's columns.
     """
-    in_header = [F.array_position("header.text", name).cast("int") - 1 for name in schema.names]
-    places = F.array(*[F.get("header.column_number", index) for index in in_header])
-    picked = F.expr("transform(_places, p -> get(filter(cells, cell -> cell.column_number = p), 0))")
+    return rows_with_cells(pages, schema, keep).select(*keep, "sheet_row", *map(quoted, schema.names))
+
+
+def _places(names: Sequence[str]) -> Column:
+    """The column number of each name in a page's header, or null."""
+    return F.array(
+        *[F.get("header.column_number", F.array_position("header.text", name).cast("int") - 1) for name in names]
+    )
+
+
+def rows_with_cells(pages: DataFrame, schema: T.StructType, keep: Sequence[str]) -> DataFrame:
+    """:func:`typed_rows`, with the raw ``cells`` that they were made from and those cells' column ``places``."""
+    picked = F.expr("transform(places, p -> get(filter(cells, cell -> cell.column_number = p), 0))")
     rows = (
-        pages.select(*keep, places.alias("_places"), "rows")
-        .where("forall(_places, p -> p IS NOT NULL)")
-        .select(*keep, "_places", F.inline("rows"))
-        .where("arrays_overlap(_places, cells.column_number)")
-        .select(*keep, "sheet_row", picked.alias("_picked"))
+        pages.select(*keep, _places(schema.names).alias("places"), "rows")
+        .where("forall(places, p -> p IS NOT NULL)")
+        .select(*keep, "places", F.inline("rows"))
+        .where("arrays_overlap(places, cells.column_number)")
+        .select(*keep, "sheet_row", "places", picked.alias("cells"))
     )
-    typed = [_typed(F.col("_picked")[i], field.dataType).alias(field.name) for i, field in enumerate(schema)]
-    return rows.select(*keep, "sheet_row", *typed)
+    return rows.select(
+        "*", *[_typed(F.col("cells")[i], field.dataType).alias(field.name) for i, field in enumerate(schema)]
+    )
+
+
+def files_without_rows(checked: DataFrame, expected: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The files that pass :func:`check_headers`, but have no cell below any of the ``expected`` names."""
+    usable = checked.where("status = 'ok'").withColumn("places", _places(expected))
+    has_rows = F.expr("bool_or(exists(rows, row -> arrays_overlap(places, row.cells.column_number))) AS has_rows")
+    return usable.groupBy(*keep).agg(has_rows).where("NOT has_rows").drop("has_rows")
 
 
 def intake_report(files: DataFrame, expected: Sequence[str]) -> DataFrame:

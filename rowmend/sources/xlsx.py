@@ -2,8 +2,9 @@
 
 import io
 import posixpath
+import re
 import zipfile
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape, quoteattr
 
@@ -15,11 +16,17 @@ _STANDARD = "http://schemas.openxmlformats.org"
 _SPREADSHEET = f"{_STANDARD}/spreadsheetml/2006/main"
 _LINKS = f"{_STANDARD}/officeDocument/2006/relationships"
 _PART_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
-_CONTENT_TYPES = f"""<Types xmlns="{_STANDARD}/package/2006/content-types">
-<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>
-<Override PartName="/xl/workbook.xml" ContentType="{_PART_TYPE}.sheet.main+xml"/>
-<Override PartName="/xl/worksheets/sheet1.xml" ContentType="{_PART_TYPE}.worksheet+xml"/>
-</Types>"""
+_LINKS_TYPE = "application/vnd.openxmlformats-package.relationships+xml"
+
+# What XML can't hold is written as _xHHHH_, and so is an underscore that would look like the start of that.
+_ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
+_TO_ESCAPE = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
+
+DATA_SHEET = "raw_data"
+
+
+class NoSuchSheet(Exception):
+    """The workbook is intact, but lacks the sheet that was asked for."""
 
 
 def _relationships(archive: zipfile.ZipFile, part: str) -> list[tuple[str, str, str]]:
@@ -46,7 +53,14 @@ def _namespace(element: ElementTree.Element) -> str:
 
 
 def _joined_runs(item: ElementTree.Element, ns: str) -> str:
-    return item.findtext(f"{ns}t", "") + "".join(run.findtext(f"{ns}t", "") for run in item.findall(f"{ns}r"))
+    return "".join(_unescaped(run.findtext(f"{ns}t", "")) for run in (item, *item.findall(f"{ns}r")))
+
+
+def _unescaped(text: str) -> str:
+    if "_x" not in text:
+        return text
+    units = _ESCAPED.sub(lambda found: chr(int(found[1], 16)), text)
+    return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 def _column_number(address: str) -> int:
@@ -66,6 +80,8 @@ def _cells(row: ElementTree.Element, shared: list[str], ns: str) -> list[Cell]:
             text = "".join(_joined_runs(item, ns) for item in cell.findall(f"{ns}is"))
         elif kind == "s" and text:
             text = shared[int(text)]
+        elif kind == "str" and text:
+            text = _unescaped(text)
         elif kind == "b" and text:
             text = "FALSE" if text == "0" else "TRUE"
         if text and kind != "e":
@@ -79,50 +95,78 @@ def _in_sheet(number: int) -> int:
     return number
 
 
-def read_sheet(content: bytes, preferred: str) -> tuple[str, list[tuple[int, list[Cell]]]]:
-    """The name and the numbered non-empty rows of the sheet named ``preferred``, else the first tab."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+def _elements(archive: zipfile.ZipFile, member: str, parent_tag: str, tag: str) -> Iterator[ElementTree.Element]:
+    """A member's elements of one kind as they are parsed. Each is let go before the next is read."""
+    with archive.open(member) as stream:
+        parent = ElementTree.Element(parent_tag)
+        for event, element in ElementTree.iterparse(stream, ("start", "end")):
+            if element.tag == parent_tag:
+                parent = element
+            elif element.tag == tag and event == "end":
+                yield element
+                parent.clear()
+
+
+class Sheet:
+    """The sheet of this exact name. Empty text takes the first tab, and None ``DATA_SHEET`` or else the first tab."""
+
+    def __init__(self, content: bytes, name: str | None = None):
+        self._archive = archive = zipfile.ZipFile(io.BytesIO(content))
         main_part = _main_part(archive)
         workbook = ElementTree.fromstring(archive.read(main_part))
-        ns, links = _namespace(workbook), _relationships(archive, main_part)
-        tabs = list(workbook.iter(f"{ns}sheet"))
-        tab = next((tab for tab in tabs if tab.get("name") == preferred), tabs[0])
+        self._ns = ns = _namespace(workbook)
+        tabs, links = list(workbook.iter(f"{ns}sheet")), _relationships(archive, main_part)
+        tab = next((tab for tab in tabs if tab.get("name") == (DATA_SHEET if name is None else name)), tabs[0])
+        self.name = tab.attrib["name"]
+        if name and name != self.name:
+            raise NoSuchSheet(name)
         (link_id,) = (value for key, value in tab.attrib.items() if key.endswith("}id"))
-        (sheet,) = (member for found, _, member in links if found == link_id)
-        shared = [
+        (self._member,) = (member for found, _, member in links if found == link_id)
+        self._shared = [
             _joined_runs(item, ns)
             for _, kind, member in links
             if kind == "sharedStrings"
-            for item in ElementTree.fromstring(archive.read(member)).findall(f"{ns}si")
+            for item in _elements(archive, member, f"{ns}sst", f"{ns}si")
         ]
 
-        rows, number = [], 0
-        with archive.open(sheet) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag == f"{ns}row":
-                    number = _in_sheet(int(element.get("r", number + 1)))
-                    if cells := _cells(element, shared, ns):
-                        rows.append((number, cells))
-                    element.clear()
-        return tab.attrib["name"], rows
+    def rows(self) -> Iterator[tuple[int, list[Cell]]]:
+        """The non-empty rows with their numbers, as they are parsed."""
+        number = 0
+        for row in _elements(self._archive, self._member, f"{self._ns}sheetData", f"{self._ns}row"):
+            number = _in_sheet(int(row.get("r", number + 1)))
+            if cells := _cells(row, self._shared, self._ns):
+                yield number, cells
+
 
+def _links(kind: str, targets: Iterable[str]) -> str:
+    links = [f'<Relationship Id="rId{i}" Type="{_LINKS}/{kind}" Target="{to}"/>' for i, to in enumerate(targets, 1)]
+    return f'<Relationships xmlns="{_STANDARD}/package/2006/relationships">{"".join(links)}</Relationships>'
 
-def _link(kind: str, target: str) -> str:
-    link = f'<Relationship Id="rId1" Type="{_LINKS}/{kind}" Target="{target}"/>'
-    return f'<Relationships xmlns="{_STANDARD}/package/2006/relationships">{link}</Relationships>'
 
+def _content_types(sheets: Iterable[str]) -> str:
+    kinds = {"workbook.xml": "sheet.main"} | dict.fromkeys(sheets, "worksheet")
+    parts = [f'<Override PartName="/xl/{part}" ContentType="{_PART_TYPE}.{kind}+xml"/>' for part, kind in kinds.items()]
+    default = f'<Default Extension="rels" ContentType="{_LINKS_TYPE}"/>'
+    return f'<Types xmlns="{_STANDARD}/package/2006/content-types">{default}{"".join(parts)}</Types>'
 
-def pack_sheet(name: str, header: Iterable[str], rows: Iterable[str]) -> bytes:
-    """A workbook of one sheet, given each row's cells as XML. Equal sheets give equal bytes."""
+
+def _worksheet(header: Iterable[str], rows: Iterable[str]) -> str:
     titles = "".join(f'<c t="inlineStr"><is><t>{escape(title)}</t></is></c>' for title in header)
     body = "".join(f'<row r="{number}">{cells}</row>' for number, cells in enumerate((titles, *rows), 1))
-    tab = f'<sheet name={quoteattr(name)} sheetId="1" r:id="rId1"/>'
+    body = _TO_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", body)
+    return f'<worksheet xmlns="{_SPREADSHEET}"><sheetData>{body}</sheetData></worksheet>'
+
+
+def pack_sheets(headers: Mapping[str, Iterable[str]], rows: Mapping[str, Iterable[str]]) -> bytes:
+    """A workbook, given by sheet name the header and each row's cells as XML. Equal sheets give equal bytes."""
+    members = {name: f"worksheets/sheet{i}.xml" for i, name in enumerate(headers, 1)}
+    tabs = "".join(f'<sheet name={quoteattr(name)} sheetId="{i}" r:id="rId{i}"/>' for i, name in enumerate(headers, 1))
     parts = {
-        "[Content_Types].xml": _CONTENT_TYPES,
-        "_rels/.rels": _link("officeDocument", "xl/workbook.xml"),
-        "xl/workbook.xml": f'<workbook xmlns="{_SPREADSHEET}" xmlns:r="{_LINKS}"><sheets>{tab}</sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": _link("worksheet", "worksheets/sheet1.xml"),
-        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{_SPREADSHEET}"><sheetData>{body}</sheetData></worksheet>',
+        "[Content_Types].xml": _content_types(members.values()),
+        "_rels/.rels": _links("officeDocument", ["xl/workbook.xml"]),
+        "xl/workbook.xml": f'<workbook xmlns="{_SPREADSHEET}" xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": _links("worksheet", members.values()),
+        **{f"xl/{member}": _worksheet(headers[name], rows[name]) for name, member in members.items()},
     }
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:

@@ -1,6 +1,6 @@
 """Watching an upload folder for class lists."""
 
-from functools import partial
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,52 +10,75 @@ from rowmend import school
 from rowmend.functions.columns import local_table
 from rowmend.scaling.lookup import Lookup, with_keys_in
 from rowmend.scaling.parallel import side_by_side
-from rowmend.scaling.scratch import checkpoint
+from rowmend.scaling.scratch import checkpoint, checkpoint_and_measure, stage
 from rowmend.sources.bundle import Bundle, Draft
-from rowmend.sources.uploads import empty_uploads, stream_uploads
+from rowmend.sources.uploads import list_passed_over, read_listed, stream_uploads
 from rowmend.sources.workbooks import check_headers, rejection_reason, typed_rows, unpack_workbooks
 from rowmend.streaming.runner import start
 
 OUTCOMES = ("rejected", "repeated", "loaded")
+# The files that the stream can't see take a listing of their own: at every start, and then at most this often.
+SWEEP_SECONDS = 600
 
 
-def _with_outcome(files: DataFrame, ledger: DataFrame | None) -> DataFrame:
-    """Of a school's usable files with equal bytes, the first to arrive is loaded."""
-    claims = files.where("reason IS NULL").selectExpr("school_id", "digest", "true AS is_new", "file")
-    if ledger is not None:
-        claims = claims.union(ledger.where("outcome = 'loaded'").selectExpr("school_id", "digest", "false", "file"))
-    firsts = claims.groupBy("school_id", "digest").agg(F.min(F.struct("is_new", "file")).alias("first"))
-    claimed = Lookup(firsts.select("first.*").where("is_new"), ["file"]).attach(files)
-    outcome = F.when(F.isnotnull("reason"), "rejected").when(F.col("is_new"), "loaded").otherwise("repeated")
-    return claimed.withColumn("outcome", outcome).drop("is_new")
-
-
-def _load_batch(folder: str, batch: DataFrame, draft: Draft) -> None:
-    spark = batch.sparkSession
-    ledger = draft.read("uploads") if "uploads" in draft else None
-    empty = empty_uploads(spark, folder)
-    if ledger is not None:
-        empty = empty.join(ledger.where("outcome = 'rejected'").hint("merge"), "file", "left_anti")
-    arrived = batch.unionByName(empty).withColumn("digest", F.sha2("content", 256))
-    pages = checkpoint(check_headers(unpack_workbooks(arrived), school.RECORD_COLUMNS))
-
-    about = ["workbook_id", "school_id", "file", "digest", rejection_reason().alias("reason")]
-    files = draft.append("uploads", _with_outcome(pages.where("page = 0").select(*about), ledger))
-    loaded = with_keys_in(pages, files.where("outcome = 'loaded'"), ["file"])
+def _load_files(files: DataFrame, draft: Draft) -> None:
+    """Unpack each content that its school hasn't sent before, once. All other files take over its verdict."""
+    digest = F.concat_ws(":", F.sha2("content", 256), "school_id")
+    arrived = checkpoint(files.withColumn("digest", digest))
+    known = local_table(files.sparkSession, [], "digest string, first_file string, reason string")
+    if "contents" in draft:
+        known = stage(draft.history_of("contents", arrived.select("digest")))
+    firsts = arrived.groupBy("digest").agg(F.min("file").alias("file")).join(known.hint("merge"), "digest", "left_anti")
+    pages = checkpoint(check_headers(unpack_workbooks(with_keys_in(arrived, firsts, ["file"])), school.RECORD_COLUMNS))
+    judged = pages.where("page = 0").select(
+        "digest", F.col("file").alias("first_file"), rejection_reason().alias("reason")
+    )
+
+    def account_for_files() -> None:
+        outcome = F.when(F.isnotnull("reason"), "rejected").when(
+            F.expr("file = first_file"), "loaded"
+        ).otherwise("repeated")
+        with_verdict = Lookup(known.unionByName(judged), ["digest"]).attach(arrived.drop("content"))
+        saved = draft.append("uploads", with_verdict.withColumn("outcome", outcome).drop("first_file"))
+        draft.append("quarantined_files", saved.where("outcome = 'rejected'").drop("digest", "outcome"))
+
     side_by_side(
-        spark,
-        lambda: draft.append("rows", typed_rows(loaded, school.RECORD_SCHEMA, ["school_id", "workbook_id"])),
-        lambda: draft.append("quarantined_files", files.where("outcome = 'rejected'").drop("digest", "outcome")),
+        files.sparkSession,
+        account_for_files,
+        lambda: draft.remember("contents", judged, "digest"),
+        lambda: draft.append("rows", typed_rows(pages, school.RECORD_SCHEMA, ["school_id", "workbook_id"])),
     )
 
 
+def _unseen_passed_over(saved: Bundle, folder: str) -> DataFrame | None:
+    """The empty and hidden files that aren't in the ledger yet, if there are any."""
+    listed, measured = checkpoint_and_measure(list_passed_over(saved.spark, folder), files=F.count("*"))
+    if measured["files"] and "uploads" in saved:
+        unseen = listed.join(saved.history_of("uploads", listed).hint("merge"), "file", "left_anti")
+        listed, measured = checkpoint_and_measure(unseen, files=F.count("*"))
+    return read_listed(listed, folder) if measured["files"] else None
+
+
 def watch_uploads(spark: SparkSession, folder: str, output: str, every: str | None = None) -> StreamingQuery:
     """Load each usable workbook once per school, whatever it is called.
 
     Typed records are appended to ``rows`` and unusable files to ``quarantined_files``. The ledger
-    ``uploads`` tells the outcome of every file, and is how repeats are known after a restart.
+    ``uploads`` tells the outcome of every file. ``contents`` holds the verdict on each school's distinct
+    files, and is how a repeat is known without unpacking it, also after a restart.
     """
-    return start(stream_uploads(spark, folder), output, partial(_load_batch, folder), "append", every)
+    stream, saved, swept_at = stream_uploads(spark, folder), Bundle(spark, output), time.monotonic()
+    if (waiting := _unseen_passed_over(saved, folder)) is not None:
+        with saved.change() as draft:
+            _load_files(waiting, draft)
+
+    def load_batch(batch: DataFrame, draft: Draft) -> None:
+        nonlocal swept_at
+        if time.monotonic() - swept_at >= SWEEP_SECONDS:
+            swept_at, unseen = time.monotonic(), _unseen_passed_over(draft, folder)
+            batch = batch if unseen is None else batch.unionByName(unseen)
+        _load_files(batch, draft)
+
+    return start(stream, output, load_batch, "append", every)
 
 
 def uploads_by_school(saved: Bundle) -> DataFrame:

@@ -1,8 +1,12 @@
+import re
+
 import pytest
 
+from rowmend import school
 from rowmend.cli import main
 from rowmend.sources.bundle import Bundle
 from tests.support.compare import assert_rows
+from tests.support.spreadsheets import workbook
 
 
 def run(line: str) -> int:
@@ -24,13 +28,24 @@ def test_the_four_stages_take_a_generated_class_to_full_marks(spark, tmp_path, c
     assert_rows(repaired.read("scores_after").select("score_pct"), [(100.0,)] * 4)
 
 
-@pytest.mark.parametrize("command", ["profile", "audit", "clean", "repair", "run", "gate"])
+@pytest.mark.parametrize("command", ["profile", "audit", "clean", "repair", "run", "gate", "resolve"])
 def test_an_absent_column_fails_the_command_before_it_writes(spark, small, tmp_path, capsys, command):
     assert run(f"{command} --input {small}/term_results.parquet --output {tmp_path}") == 1
     assert "lacks the required columns: attendance_pct, city" in capsys.readouterr().err
     assert not list(tmp_path.iterdir())
 
 
+def test_a_chosen_sheet_is_loaded_and_checked_by_command(spark, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    rows = [list(school.RECORD_COLUMNS), *[[student, 5, 5, 5, "Delhi", "ok"] for student in (9002, 9001, 9002, 9001)]]
+    (tmp_path / "in" / "a.xlsx").write_bytes(workbook({"About": [["text"]], "Marks": rows}))
+    assert run(f"ingest --uploads {tmp_path}/in --sheet Marks --output {tmp_path}/rows") == 0
+    assert Bundle(spark, tmp_path / "rows").read("rows").count() == 4
+    capsys.readouterr()
+    assert run(f"flag-workbooks --uploads {tmp_path}/in --sheet Marks --output {tmp_path}/issues") == 0
+    assert re.findall(r"(900\d)\|", capsys.readouterr().out)[:4] == ["9001", "9001", "9002", "9002"]
+
+
 def test_a_stream_runs_as_a_command_and_its_tables_can_be_shown(spark, awkward, tmp_path, capsys):
     assert run(f"show --input {tmp_path}") == 1
     assert run(f"stream --job gate --inbox {awkward}/student_feed.parquet --output {tmp_path}") == 0

@@ -1,6 +1,7 @@
 """Properties of the plans that results alone can't show."""
 
 import re
+from collections.abc import Iterator
 from functools import partial
 
 import pytest
@@ -9,8 +10,15 @@ from rowmend import school
 from rowmend.operators.duplicates import duplicate_rows
 from rowmend.operators.gate import route_rows_and_copies
 from rowmend.operators.profile import profile
+from rowmend.operators.repair import Repair
 from rowmend.operators.validity import offending_cells
-from rowmend.queries import defects, duplicates, estimates, filling, inputs, labels, profiling, ranges, repair, scoring
+from rowmend.plans import ingest
+from rowmend.queries import (
+    defects, duplicates, estimates, filling, inputs, labels, profiling, ranges, repair, scoring, streams
+)
+from rowmend.scaling import lookup
+from rowmend.sources.bundle import Bundle
+from rowmend.sources.replay import day_ranges
 from tests.support.compare import physical_plan
 
 
@@ -80,3 +88,63 @@ def test_listing_copies_shuffles_the_table_once(spark, awkward, operator):
 
 def test_distinct_values_are_counted_without_sorting_or_padding_them(spark, small):
     assert not re.search("Sort|Expand", physical_plan(profile(inputs.results(spark, str(small)))))
+
+
+@pytest.fixture
+def nothing_broadcast(monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+
+
+def test_large_fill_tables_split_the_rows_only_once(spark, small, vocabulary, nothing_broadcast):
+    class_lists = ingest.class_list_rows(inputs.workbooks(spark, str(small)))
+    per_workbook = physical_plan(Repair(class_lists, vocabulary, school.REPAIR_PER_WORKBOOK).clean)
+    per_school = physical_plan(filling.impute_by_school(spark, str(small)))
+    assert (_nodes(per_workbook, "Scan parquet"), _nodes(per_workbook, "SortMergeJoin")) == (2, 3)
+    assert (_nodes(per_school, "Scan parquet"), _nodes(per_school, "SortMergeJoin")) == (2, 1)
+
+
+def test_a_range_of_days_reaches_the_scan(spark, small):
+    feed = inputs.feed(spark, str(small))
+    batches = [feed.where(is_due) for is_due in day_ranges(feed, "received_at", 3)]
+    assert all(re.search(r"PushedFilters.*GreaterThanOrEqual\(received_at", physical_plan(batch)) for batch in batches)
+    assert sum(batch.count() for batch in batches) == feed.count()
+
+
+def _shuffled_scans(node, is_shuffled: bool = False) -> Iterator[tuple[str, bool]]:
+    """The folder of each scan in a plan, and whether its rows reach an exchange before a join thins them out."""
+    name, children = node.nodeName(), node.children()
+    if name.startswith("Scan parquet"):
+        yield node.relation().location().rootPaths().toString(), is_shuffled
+    for child in map(children.apply, range(children.size())):
+        yield from _shuffled_scans(child, name == "Exchange" or (is_shuffled and "Join" not in name))
+
+
+def _assert_read_in_place(tables, folder: str) -> None:
+    plans = [df.repartition(2)._jdf.queryExecution().executedPlan() for df in tables]
+    roots = [plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan for plan in plans]
+    scans = [is_shuffled for root in roots for paths, is_shuffled in _shuffled_scans(root) if folder in paths]
+    assert scans and not any(scans)
+
+
+@pytest.mark.parametrize(
+    "query, history",
+    [
+        (scoring.incremental_scorecard, "seen"),
+        (duplicates.merge_feed_into_students, "register"),
+        (duplicates.append_unseen_records, "digests"),
+        (streams.stream_workbook_ingest, "contents"),
+    ],
+)
+def test_a_large_batch_leaves_the_saved_history_where_it_is(
+    spark, small, nothing_broadcast, monkeypatch, query, history
+):
+    consulted, history_of = [], Bundle.history_of
+    monkeypatch.setattr(
+        Bundle, "history_of", lambda *arguments: consulted.append(history_of(*arguments)) or consulted[-1]
+    )
+    query(spark, str(small))
+    _assert_read_in_place(consulted, f"/{history}/")
+
+
+def test_reading_a_table_with_large_upserts_leaves_its_base_where_it_is(spark, small, nothing_broadcast):
+    _assert_read_in_place([duplicates.merge_feed_into_students(spark, str(small))], "/register/v1-")

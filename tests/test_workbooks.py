@@ -3,15 +3,20 @@
 import math
 from datetime import timedelta
 from itertools import groupby
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rowmend import school
+from rowmend.operators.cell_issues import column_letters
 from rowmend.plans import export, ingest
 from rowmend.queries import shared_sql, streams, workbooks
 from rowmend.sources import workbook_sink
+from rowmend.sources.bundle import Bundle
+from rowmend.sources.xlsx import Sheet
+from rowmend.streaming.uploads import uploads_by_school, watch_uploads
 from tests.support import made_up
 from tests.support.compare import assert_rows, duckdb_over
 from tests.support.spreadsheets import ERROR, Stored, workbook
@@ -122,11 +127,19 @@ def test_files_of_any_name_are_loaded_or_quarantined(spark, tmp_path):
     folder = tmp_path / "up loads é"
     (folder / "7b").mkdir(parents=True)
     names = {"élèves (1).xlsx": 2, "7b/no city.XLSX": 4, "7b/empty 100%.xlsx": 8, "notes.txt": 7, ".hidden": 8}
-    for name, number in names.items():
+    usable = ["_7b.xlsx", "7b/.a.xlsx", "_old/b.xlsx", "_a=b.xlsx", "_metadata.xlsx", "c.xlsx._COPYING_"]
+    for name, number in (names | dict.fromkeys(usable, 2) | {"_SUCCESS": 8}).items():
+        (folder / name).parent.mkdir(exist_ok=True)
         (folder / name).write_bytes(FILES[number])
     saved = ingest.ingest_workbooks(spark, str(folder), tmp_path / "out")
-    assert_rows(saved.read("rows").drop("workbook_id"), [(2, 1, 2.0, 3.0, 4.0, "x", "an inline note")])
+    assert_rows(saved.read("rows").drop("workbook_id"), [(2, 1, 2.0, 3.0, 4.0, "x", "an inline note")] * 7)
+    for _ in range(2):
+        watch_uploads(spark, str(folder), str(tmp_path / "watched")).awaitTermination()
+    watched = Bundle(spark, tmp_path / "watched")
+    assert_rows(watched.read("uploads").select("file"), zip([*names, *usable]))
+    assert_rows(uploads_by_school(watched), [(None, 11, 4, 6, 1, 1)])
     expected = [
+        (".hidden", "unreadable: the file is empty"),
         ("7b/no city.XLSX", "missing_columns: student_id,city,teacher_notes"),
         ("7b/empty 100%.xlsx", "unreadable: the file is empty"),
         ("notes.txt", "unreadable: BadZipFile: File is not a zip file"),
@@ -182,13 +195,103 @@ def test_repaired_class_lists_come_back_from_their_exported_files(spark, class_l
 
 def test_odd_text_and_numbers_survive_an_export(spark, table, tmp_path):
     records = [(2**62 + 1, 1e-9, -1.5e22, None, " <b>&amp; ", "a\r\nb\t\U0001f642"), (2, None, 0.1, 3.0, None, "12")]
+    records.append((3, None, None, None, "a\vb\0\uffff", "_x000D_ _x005F_x0041_ _x0041\x0b"))
     export.export_table(table(records, school.RECORD_SCHEMA), "raw_data", tmp_path / "files")
     loaded = ingest.ingest_workbooks(spark, tmp_path / "files", tmp_path / "out").read("rows")
     assert_rows(loaded.select(*HEADER), records)
 
 
+def test_escaped_characters_are_decoded():
+    rows = Sheet(workbook({"Sheet1": [["_x000D_", Stored("str", "a_xD83D__xDE42__xD800_b")]]})).rows()
+    assert [text for _, text, _ in next(rows)[1]] == ["\r", "a\U0001f642\ufffdb"]
+
+
+def test_a_smaller_export_shows_no_part_of_an_earlier_one(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbook_sink, "ROWS_PER_FILE", 2)
+    for size in (6, 1):
+        records = [(student, *[None] * 5) for student in range(size)]
+        folder = export.export_table(table(records, school.RECORD_SCHEMA), "t", tmp_path / "files").file_folder
+    assert [path.name for path in Path(folder).iterdir()] == ["t-0.xlsx"]
+    assert_rows(
+        ingest.ingest_workbooks(spark, tmp_path / "files", tmp_path / "out").read("rows").select(*HEADER), records
+    )
+
+
+def test_each_exported_class_list_carries_its_scores(table, vocabulary, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbook_sink, "ROWS_PER_FILE", 1)
+    lists = {1: [[1, 5, 5, 141, "Delhi", "a"], [2, 5, 5, 50, "delhi", "b"]], 2: [[3, 5, 5, 5, "Delhi", "c"]] * 2}
+    files = table(
+        [(n, workbook({"Sheet1": [HEADER, *rows]})) for n, rows in lists.items()], "workbook_id long, content binary"
+    )
+    folder = Path(export.export_class_lists(ingest.class_list_rows(files), vocabulary, tmp_path).file_folder)
+    changes = {
+        path.name: [cells[4][1] for _, cells in Sheet(path.read_bytes(), "score_comparison").rows()]
+        for path in folder.iterdir()
+    }
+    first, second = ["change_str", "0.0", "+50.0", "+16.7", "0.0", "+16.7"], [
+        "change_str", "0.0", "0.0", "+12.5", "+50.0", "0.0"
+    ]
+    assert changes == {"workbook1-0.xlsx": first, "workbook1-1.xlsx": first, "workbook2-0.xlsx": second}
+
+
+def test_damage_at_the_end_of_a_long_sheet_rejects_all_of_it(table, tiny_limits):
+    content = workbook({"Sheet1": [HEADER, *[[1]] * 50, [Stored("s", "99")]]})
+    assert ingest.class_list_rows(table([(1, content)], "workbook_id long, content binary")).count() == 0
+
+
+def test_only_the_chosen_sheet_is_loaded_and_every_file_is_accounted_for(spark, odd_files):
+    from_marks, from_raw_data = {
+        2: [(2, 1, 2.0, 3.0, 4.0, "x", "an inline note")]
+    }, dict.fromkeys((1, 10, 11), ODD_ROWS)
+    expected = []
+    for sheet, loaded in {"raw_data": from_raw_data, "Marks": from_marks, "": from_marks}.items():
+        statuses = dict.fromkeys(FILES, "no_such_sheet" if sheet else "missing_columns") | (
+            {} if sheet else {3: "no_rows"}
+        )
+        statuses |= dict.fromkeys((6, 7, 8, 9) if sheet else (6, 7, 8, 9, -12), "unreadable")
+        expected += [(sheet, n, 0, status, *[None] * 6) for n, status in statuses.items() if n not in loaded]
+        expected += [(sheet, n, row[0], "loaded", *row[1:]) for n, rows in loaded.items() for row in rows]
+    assert_rows(workbooks.ingest_chosen_sheet(spark, odd_files), expected)
+
+
+def test_cells_to_correct_are_flagged_with_their_addresses(spark, small, tmp_path_factory):
+    gap = [None] * 24
+    rows = [
+        [*HEADER[:3], *gap, *HEADER[3:]],
+        [1, "absent", -3, *gap, " 141 ", "arv ", ERROR],
+        [7.5, 0, 100, *gap, 50, 411001, "a"],
+        [2, 5, 5, *gap, 5, "Arvale", "b"],
+        ["2.0", "5", 5, *gap, 5, "Arvale", "b"],
+    ]
+    files = {1: workbook({"Sheet1": rows}), 11: workbook({"Sheet1": [rows[0], rows[3]]}), 3: b"junk"}
+    folder = _folder(files, small, tmp_path_factory, city_aliases=list(made_up.ALIASES.items()))
+    expected = [
+        (1, 2, "marks_math", 1, 1, "unparsable", "B2", "absent", None, None, None),
+        (1, 2, "marks_science", 1, 1, "low", "C2", None, -3.0, None, None),
+        (1, 2, "attendance_pct", 1, 1, "high", "AB2", " 141 ", None, None, None),
+        (1, 2, "city", 1, 1, "spelling", "AC2", "arv ", None, "Arvale", None),
+        (1, 2, "teacher_notes", 1, 1, "missing", "AD2", None, None, None, None),
+        (1, 3, "student_id", 1, None, "unparsable", "A3", None, 7.5, None, None),
+        *[(1, row, "*", 1, 2, "duplicate", None, None, None, None, 4) for row in (4, 5)],
+    ]
+    assert_rows(workbooks.flag_workbook_cells(spark, str(folder)), expected)
+
+
+def test_column_letters(table):
+    numbers = table(zip([1, 26, 27, 52, 702, 703, 16_384]), "n int")
+    assert_rows(numbers.select(column_letters(numbers.n)), zip(["A", "Z", "AA", "AZ", "ZZ", "AAA", "XFD"]))
+
+
 @pytest.mark.parametrize(
-    "query", ["workbook_ingest", "workbook_intake_report", "workbook_inferred_types", "export_clean_workbooks"]
+    "query",
+    [
+        "ingest_chosen_sheet",
+        "flag_workbook_cells",
+        "workbook_ingest",
+        "workbook_intake_report",
+        "workbook_inferred_types",
+        "export_clean_workbooks",
+    ],
 )
 def test_no_files_give_no_rows(spark, empty, query):
     assert getattr(workbooks, query)(spark, str(empty)).count() == 0
