@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowmend import school
 from rowmend.functions.columns import nan_to_null
+from rowmend.functions.keys import fingerprint
 from rowmend.operators.gate import ROUTES, route_rows
 from rowmend.operators.labels import Vocabulary
 from rowmend.operators.repair import LearnedRepair, Repair
@@ -34,10 +35,20 @@ def gate_submissions(
 def deduplicate_records(
     feed: DataFrame, vocabulary: Vocabulary, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each distinct record to ``records`` once, with its city canonical, however late its copies come."""
+    """Append each distinct record to ``records`` once, with its city canonical, however late its copies come.
+
+    The query remembers a digest of 32 bytes per record. The records themselves pass the state by.
+    """
     records = vocabulary.canonicalize(nan_to_null(feed.select(*school.RECORD_COLUMNS)), "city")
-    new = first_sightings(records, school.RECORD_COLUMNS)
-    return start(new, output, lambda batch, draft: draft.append("records", batch), "update", every)
+    records = records.withColumn("digest", fingerprint(records, school.RECORD_COLUMNS))
+    verdicts = first_sightings(records, ["digest"]).withColumn("is_new", F.lit(True))
+
+    def save(batch: DataFrame, draft: Draft) -> None:
+        # The copies of a record and the verdict on it become one row, and copies merge before the shuffle.
+        merged = batch.groupBy("digest").agg(*[F.max(name).alias(name) for name in (*school.RECORD_COLUMNS, "is_new")])
+        draft.append("records", merged.where("is_new").select(*school.RECORD_COLUMNS))
+
+    return start(records.unionByName(verdicts, allowMissingColumns=True), output, save, "update", every)
 
 
 def track_latest_valid_values(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:

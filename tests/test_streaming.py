@@ -5,44 +5,25 @@ import shutil
 import pytest
 
 from rowmend import school
-from rowmend.queries import inputs, streams_sql
+from rowmend.queries import catalogue, inputs, streams, streams_sql
 from rowmend.session import with_defaults
 from rowmend.sources.bundle import Bundle
 from rowmend.sources.files import Folder
-from rowmend.streaming import monitors, records
+from rowmend.streaming import monitors, records, uploads
 from rowmend.streaming.runner import stream_feed
 from tests.support.compare import assert_rows, duckdb_over
 from tests.support.limits import failing_to_publish
+from tests.support.spreadsheets import workbook
 
-JOBS = {
-    "records": (records.deduplicate_records, streams_sql.STREAM_DEDUPLICATE),
-    "students": (
-        lambda feed, _, output: records.track_latest_valid_values(feed, output),
-        streams_sql.STREAM_LATEST_VALID_VALUES,
-    ),
-    "scorecards": (
-        lambda feed, _, output: monitors.monitor_scorecards(feed, school.CHECKS, ["school_id"], output),
-        streams_sql.STREAM_SCHOOL_SCORECARDS,
-    ),
-}
-
-
-@pytest.mark.parametrize("saved_table", JOBS)
-def test_no_row_is_lost_or_repeated_across_failures(spark, awkward, tmp_path, monkeypatch, saved_table):
-    job, statement = JOBS[saved_table]
-    inbox, output, cities = tmp_path / "inbox", str(tmp_path / "output"), inputs.cities(spark, str(awkward))
-    inbox.mkdir()
+
+def _through_failures(run, monkeypatch) -> None:
+    """Deliver three parts out of order, and die once before and once just after publishing."""
     publish = Folder.publish_text
 
     def publish_and_die(*arguments) -> None:
         publish(*arguments)
         raise InterruptedError("died after publishing")
 
-    def run(part: int | None = None) -> None:
-        if part is not None:
-            shutil.copy(awkward / "student_feed.parquet" / f"part{part}.parquet", inbox)
-        job(stream_feed(spark, str(inbox)), cities, output).awaitTermination()
-
     with failing_to_publish():
         run(2)
     run()
@@ -50,8 +31,75 @@ def test_no_row_is_lost_or_repeated_across_failures(spark, awkward, tmp_path, mo
         patch.setattr(Folder, "publish_text", publish_and_die)
         run(0)
     run(1)
+
+
+@pytest.mark.parametrize("name", [name for name in catalogue() if hasattr(streams_sql, name.upper())])
+def test_no_row_is_lost_or_repeated_across_failures(spark, awkward, tmp_path, monkeypatch, name):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    inbox.mkdir()
+
+    def replay_with_failures(_, __, job, *settings) -> Bundle:
+        def run(part: int | None = None) -> None:
+            if part is not None:
+                shutil.copy(awkward / "student_feed.parquet" / f"part{part}.parquet", inbox)
+            job(stream_feed(spark, str(inbox)), *settings, output).awaitTermination()
+
+        _through_failures(run, monkeypatch)
+        return Bundle(spark, output)
+
+    monkeypatch.setattr(streams, "_replay_feed", replay_with_failures)
     with duckdb_over(awkward) as connection:
-        assert_rows(Bundle(spark, output).read(saved_table), connection.sql(statement).fetchall())
+        assert_rows(
+            catalogue()[name](spark, str(awkward)), connection.sql(getattr(streams_sql, name.upper())).fetchall()
+        )
+
+
+def test_no_upload_is_lost_or_repeated_across_failures(spark, tmp_path, monkeypatch):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    inbox.mkdir()
+    lists = [workbook({"Sheet1": [list(school.RECORD_COLUMNS), [student]]}) for student in range(3)]
+    deliveries = {
+        2: {"a": lists[0], "b": lists[0], "c": b"junk"},
+        0: {"d": lists[1], "e": b"junk"},
+        1: {"f": lists[1], "_g": lists[2], "h": b""},
+    }
+
+    def run(part: int | None = None) -> None:
+        for name, content in deliveries.get(part, {}).items():
+            (inbox / name).write_bytes(content)
+        uploads.watch_uploads(spark, str(inbox), output).awaitTermination()
+
+    _through_failures(run, monkeypatch)
+    saved = Bundle(spark, output)
+    outcomes = {"loaded": ["a", "d", "_g"], "repeated": ["b", "f"], "rejected": ["c", "e", "h"]}
+    assert_rows(
+        saved.read("uploads").select("file", "outcome"), [(name, kind) for kind in outcomes for name in outcomes[kind]]
+    )
+    assert_rows(saved.read("rows").select("student_id"), zip(range(3)))
+
+
+def test_a_running_watcher_sweeps_up_the_files_that_its_stream_cannot_see(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(uploads, "SWEEP_SECONDS", 0)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    query = uploads.watch_uploads(spark, str(inbox), str(tmp_path / "output"), every="100 milliseconds")
+    try:
+        for name in ("_a", "b", "c"):
+            (tmp_path / name).write_bytes(b"junk")
+            (tmp_path / name).rename(inbox / name)
+            query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(Bundle(spark, tmp_path / "output").read("quarantined_files").select("file"), zip(["_a", "b", "c"]))
+
+
+def test_deduplication_remembers_a_digest_and_not_the_record(spark, awkward, vocabulary, tmp_path):
+    feed = stream_feed(spark, str(awkward / "student_feed.parquet"))
+    records.deduplicate_records(feed, vocabulary, str(tmp_path)).awaitTermination()
+    state = spark.read.format("statestore").load(str(tmp_path / "_checkpoint"))
+    assert "string" not in state.schema.simpleString()
+    assert_rows(state.selectExpr("length(key.digest)").distinct(), [(32,)])
 
 
 def test_a_running_job_publishes_each_batch(spark, awkward, tmp_path):
