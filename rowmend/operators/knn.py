@@ -24,14 +24,15 @@ from rowmend.operators.impute import Filler, fill_in_turn, means
 from rowmend.scaling.donor_scan import scan_donors
 from rowmend.scaling.lookup import Lookup
 from rowmend.scaling.nearest import Nearest, PointIndex
-from rowmend.scaling.parallel import side_by_side, task_count
+from rowmend.scaling.parallel import side_by_side
 
 MAX_FEATURES = 16
 SMALL_TABLE = 1_000_000
-# Comparing a donor with so many receivers costs about as much as indexing one more copy of it.
+# Comparing a donor with so many distinct receivers costs about as much as indexing one more copy of it.
 RARE_PATTERN_ROWS = 1_000
 # The receivers of the rare patterns are collected and sent to every task.
 MAX_SCANNING_ROWS = 20_000
+DONORS_PER_SCAN = 8_000
 
 
 class _Search(NamedTuple):
@@ -99,9 +100,12 @@ class Neighbourhood:
         return [_Search(donor, shared, donated) for donated in ([sum(wanted)] if self.unique else wanted)]
 
 
-def _pattern_counts(df: DataFrame, hood: Neighbourhood) -> dict[int, int]:
-    """The rows of each pattern. There are at most two to the power of the number of features."""
-    return dict(df.groupBy(hood.pattern).count().collect())
+def _pattern_counts(df: DataFrame, hood: Neighbourhood) -> tuple[dict[int, int], dict[int, int]]:
+    """The rows of each pattern, and its distinct receivers. There are at most two to the power of the features."""
+    position = F.when(hood.has_gap, F.xxhash64(*map(quoted, hood.features)))
+    positions = df.groupBy(hood.pattern.alias("pattern"), position).count()
+    counts = positions.groupBy("pattern").agg(F.sum("count"), F.count("*")).collect()
+    return {pattern: rows for pattern, rows, _ in counts}, {pattern: distinct for pattern, _, distinct in counts}
 
 
 def _in_searches(
@@ -138,7 +142,7 @@ class Donors(NamedTuple):
     def of(cls, df: DataFrame, hood: Neighbourhood) -> "Donors":
         """The donors for receivers of any pattern, for filling other rows later."""
         rows = as_doubles(df, hood.features)
-        return _donors_among(rows, _pattern_counts(rows, hood), range(1 << len(hood.features)), hood, ())
+        return _donors_among(rows, _pattern_counts(rows, hood)[0], range(1 << len(hood.features)), hood, ())
 
     def tables(self) -> dict[str, DataFrame]:
         """What to save for :meth:`load`."""
@@ -172,19 +176,21 @@ def _donors_among(
 
 
 def _rare_patterns(counts: Mapping[int, int], receivers: Iterable[int]) -> list[int]:
-    """The patterns of receivers that are too rare to be worth a copy of the donors, within one bound on their rows."""
+    """The patterns of receivers that are too rare to be worth a copy of the donors, within one bound on their sum."""
     rarest = sorted((pattern for pattern in receivers if counts[pattern] <= RARE_PATTERN_ROWS), key=counts.get)
     return [pattern for pattern, rows in zip(rarest, accumulate(map(counts.get, rarest))) if rows <= MAX_SCANNING_ROWS]
 
 
-def _offers_from_scan(rows: DataFrame, hood: Neighbourhood, patterns: Sequence[int]) -> DataFrame:
+def _offers_from_scan(rows: DataFrame, hood: Neighbourhood, patterns: Sequence[int], row_count: int) -> DataFrame:
     """Receivers of rare patterns go to the donors, all in one pass."""
     positions = [column(name).alias(axis) for name, axis in zip(hood.features, hood.axes)]
-    receivers = rows.where(hood.pattern.isin(*patterns)).select(*positions).toArrow().group_by(hood.axes).aggregate([])
+    receivers = rows.where(hood.pattern.isin(*patterns)).select(*positions).distinct().toArrow()
     donors = rows.select(*positions, column(hood.tie_break).alias("donor_id"))
     scan = partial(scan_donors, receivers, [list(hood.features).index(name) for name in hood.targets], hood.k)
     schema = donors.schema.toNullable().add("donor_value", "double").add("target", "long").add("nearness", "double")
-    found = donors.coalesce(task_count(rows.sparkSession)).mapInArrow(scan, schema)
+    # Every task answers for every receiver, so there are no more tasks than the cluster runs at once.
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, row_count // DONORS_PER_SCAN + 1)
+    found = (donors.repartition(tasks) if row_count < SMALL_TABLE else donors.coalesce(tasks)).mapInArrow(scan, schema)
     named = found.withColumn("column_name", F.get(F.lit(list(hood.features)), F.col("target").cast("int")))
     return named.withColumnsRenamed(dict(zip(hood.axes, hood.features))).drop("target")
 
@@ -205,16 +211,16 @@ def _offers_from_index(
 
 def _neighbours(rows: DataFrame, hood: Neighbourhood, by: Sequence[str], donors: Donors | None) -> DataFrame:
     """The ranked donors of each distinct receiver and ``column_name``."""
-    counts = _pattern_counts(rows, hood)
+    counts, distinct = _pattern_counts(rows, hood)
     offered = donors.patterns if donors else counts
     asking = [pattern for pattern in counts if any(hood.searches(pattern, donor) for donor in offered)]
-    rare = [] if by or donors else _rare_patterns(counts, asking)
+    rare = [] if by or donors else _rare_patterns(distinct, asking)
     common = [pattern for pattern in asking if pattern not in rare]
 
     def from_index() -> DataFrame:
         return _offers_from_index(rows, hood, by, common, donors or _donors_among(rows, counts, common, hood, by))
 
-    ways = [partial(_offers_from_scan, rows, hood, rare)] if rare else []
+    ways = [partial(_offers_from_scan, rows, hood, rare, sum(counts.values()))] if rare else []
     if common or not rare:
         ways.append(from_index)
     receiver = map(quoted, (*by, *hood.features))

@@ -2,13 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmend.functions.columns import aggregate_into_rows, column, numeric_columns, quoted, stack
+from rowmend.functions.columns import column, local_table, numeric_columns, quoted, stack
 from rowmend.operators.repair import Repair
 from rowmend.operators.scorecard import QualityChecks, scorecard_of_versions
 
+_FILL = "fill_number double, fill_label string, neighbours int"
+_SUMMARY = f"""column_name string, rows_before long, rows_after long, rows_dropped long,
+    cells_capped long, min_after double, max_after double, method string, {_FILL},
+    cells_filled long, missing_after long, missing_before long, total_missing long, is_complete boolean"""
+
 
 def scores_by_step(repair: Repair, checks: QualityChecks) -> DataFrame:
     """The scorecard of the raw table (``after_step`` 0) and of the table after each step."""
@@ -49,32 +54,31 @@ def change_log(repair: Repair, keep: Sequence[str]) -> DataFrame:
     return stack(repair.traced, entries, keep).where("change_kind IS NOT NULL")
 
 
-def _fill_methods(repair: Repair) -> dict[str, dict[str, Column]]:
-    """For every column of an ungrouped repair: its ``method`` of filling, and the fill value or ``neighbours``."""
+def _fill_methods(repair: Repair) -> dict[str, tuple]:
+    """For every column of an ungrouped repair: its method of filling, the fill number or label, and the neighbours."""
     if repair.settings.by:
         raise ValueError("a grouped repair has fill values per group; see Repair.fillers")
     fills = {method: filler.values.first() for method, filler in repair.fillers.items()}
     methods = dict.fromkeys(repair.raw.columns) | repair.settings.fill_methods
     return {
-        name: {
-            "method": F.lit(method).cast("string"),
-            "fill_number": F.lit(fills[method][name] if method == "median" else None).cast("double"),
-            "fill_label": F.lit(fills[method][name] if method == "mode" else None).cast("string"),
-            "neighbours": F.lit(repair.settings.neighbours.k if method == "knn" else None).cast("int"),
-        }
+        name: (
+            method,
+            fills[method][name] if method == "median" else None,
+            str(fills[method][name]) if method == "mode" and fills[method][name] is not None else None,
+            repair.settings.neighbours.k if method == "knn" else None,
+        )
         for name, method in methods.items()
     }
 
 
 def imputation_audit(repair: Repair) -> DataFrame:
     """Per filled column of an ungrouped repair: the method, the cells filled, and the fill value or ``k``."""
-    fills = _fill_methods(repair)
-    filled = "if(count({0}) = 0, 0, count(*) - count({0}))"
-    rows = [
-        {"column_name": name, "method": method, "cells_filled": F.expr(filled.format(quoted(name)))} | fills[name]
-        for name, method in repair.settings.fill_methods.items()
-    ]
-    return aggregate_into_rows(repair.distinct, rows)
+    rows = []
+    for name, (method, *fill) in _fill_methods(repair).items():
+        gaps = repair.figure("gaps", name)
+        if method:
+            rows.append((name, method, gaps if gaps < repair.figure("rows_after") else 0, *fill))
+    return local_table(repair.raw.sparkSession, rows, f"column_name string, method string, cells_filled long, {_FILL}")
 
 
 def repair_summary(repair: Repair, clean: DataFrame) -> DataFrame:
@@ -83,25 +87,10 @@ def repair_summary(repair: Repair, clean: DataFrame) -> DataFrame:
     Every row also tells the rows dropped, the gaps left in all columns, and whether there are none.
     The gaps left are counted in ``clean``, the result as it was saved. All else was measured on the way.
     """
-
-    def count(kind: str, name: str | None = None) -> Column:
-        return F.lit(repair.figure(kind, name) or 0).cast("long")
-
-    gaps = {name: f"count_if({quoted(name)} IS NULL)" for name in repair.raw.columns}
-    rows = [
-        {
-            "column_name": name,
-            "cells_capped": count("capped", name),
-            "min_after": F.lit(repair.figure("min", name)).cast("double"),
-            "max_after": F.lit(repair.figure("max", name)).cast("double"),
-            **fill,
-            "cells_filled": count("gaps", name) - F.expr(gaps[name]),
-            "missing_after": F.expr(gaps[name]),
-            "missing_before": count("gaps", name),
-            "total_missing": F.expr(" + ".join(gaps.values())),
-        }
-        for name, fill in _fill_methods(repair).items()
-    ]
-    by_column, before, after = aggregate_into_rows(clean, rows), count("rows_before"), count("rows_after")
-    sizes = before.alias("rows_before"), after.alias("rows_after"), (before - after).alias("rows_dropped")
-    return by_column.select("column_name", *sizes, *by_column.columns[1:], F.expr("total_missing = 0 AS is_complete"))
+    left = clean.selectExpr(*[f"count_if({quoted(name)} IS NULL)" for name in repair.raw.columns]).first()
+    before, after, rows = repair.figure("rows_before"), repair.figure("rows_after"), []
+    for (name, fill), missing in zip(_fill_methods(repair).items(), left):
+        gaps, capped, least, greatest = (repair.figure(kind, name) for kind in ("gaps", "capped", "min", "max"))
+        sizes, caps = (before, after, before - after), (capped or 0, least, greatest)
+        rows.append((name, *sizes, *caps, *fill, gaps - missing, missing, gaps, sum(left), not any(left)))
+    return local_table(clean.sparkSession, rows, _SUMMARY).coalesce(1)

@@ -30,28 +30,29 @@ def _nearness(receivers: np.ndarray, values: np.ndarray) -> Iterator[tuple[int,
 def scan_donors(
     receivers: pa.Table, targets: Sequence[int], k: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each receiver and each ``target`` axis that it lacks, a few donors among which its ``k`` nearest are.
+    """For each receiver and each ``target`` axis that it lacks, the ``k`` nearest donors of these batches.
 
-    Donors have the receivers' columns and a ``donor_id``. A batch offers at most ``k`` of them, and only those that
-    are as near as the ``k`` nearest so far. Ties go to the smaller id and then the smaller ``donor_value``.
+    Donors have the receivers' columns and a ``donor_id``. Ties go to the smaller id, null first, and then to the
+    smaller ``donor_value``.
     """
     axes = receivers.column_names
     asking = _matrix(receivers, axes).T
-    wanted = [[target for target in targets if np.isnan(position[target])] for position in asking]
-    best = np.full((*asking.shape, k), np.inf)
+    best = [{target: [] for target in targets if np.isnan(position[target])} for position in asking]
     for donors in batches:
-        values, found = _matrix(donors, axes), []
+        values, ids = _matrix(donors, axes), donors["donor_id"].to_pylist()
         is_offered = ~np.isnan(values)
         id_order = pc.rank(donors["donor_id"], null_placement="at_start", tiebreaker="dense").to_numpy()
         for receiver, nearness in _nearness(asking, values):
-            for target in wanted[receiver]:
-                rows = np.flatnonzero((nearness <= best[receiver, target, -1]) & is_offered[target])
-                best[receiver, target] = np.partition(np.append(best[receiver, target], nearness[rows]), k - 1)[:k]
-                rows = rows[nearness[rows] <= best[receiver, target, -1]]
-                rows = rows[np.lexsort((values[target, rows], id_order[rows], nearness[rows]))[:k]]
-                found += [(receiver, target, row, nearness[row]) for row in rows]
-        if found:
-            receiver, target, row, nearness = map(np.array, zip(*found))
-            gifts = {"donor_id": donors["donor_id"].take(row), "donor_value": values[target, row]}
-            positions = {axis: receivers[axis].take(receiver).combine_chunks() for axis in axes}
-            yield pa.record_batch(positions | gifts | {"target": target, "nearness": nearness})
+            for target, held in best[receiver].items():
+                rows = np.flatnonzero((nearness <= (held[-1][0] if len(held) == k else np.inf)) & is_offered[target])
+                if len(rows) > k:
+                    rows = rows[nearness[rows] <= np.partition(nearness[rows], k - 1)[k - 1]]
+                    rows = rows[np.lexsort((values[target, rows], id_order[rows], nearness[rows]))[:k]]
+                offers = [(nearness[row], ids[row] is not None, ids[row], values[target, row]) for row in rows]
+                held[:] = sorted(held + offers)[:k]
+    found = [(receiver, target, *offer) for receiver, own in enumerate(best) for target in own for offer in own[target]]
+    if found:
+        receiver, target, nearness, _, ids, values = map(list, zip(*found))
+        positions = {axis: receivers[axis].take(receiver).combine_chunks() for axis in axes}
+        gifts = {"donor_id": pa.array(ids, donors["donor_id"].type), "donor_value": values}
+        yield pa.record_batch(positions | gifts | {"target": target, "nearness": nearness})
