@@ -22,6 +22,8 @@ from rowmend.llm.secret_scan import KNOWN_SHAPES, RANDOM, find_secrets
 from rowmend.llm.sharding import shuffle_into_shards
 from rowmend.llm.simhash import near_duplicate_groups
 from rowmend.llm.url_filter import UNWANTED, judge_urls, rule_table
+from rowmend.scaling.parallel import over_all_cores
+from rowmend.scaling.scratch import stage
 from rowmend.sources.tables import read_table
 
 SITE_RULES = (
@@ -39,6 +41,12 @@ FOLDS = 5
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
+def documents_on_all_cores(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, for work that is heavy for their size. A table of too few splits is saved anew in more."""
+    stored = read_table(spark, folder, "documents")
+    return stored if (spread := over_all_cores(stored)) is stored else stage(spread)
+
+
 def is_held_out() -> Column:
     """Whether a ``doc_id`` is in the one fold whose labels the quality model never sees."""
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
@@ -128,13 +136,13 @@ def exact_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id among its near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+    groups = near_duplicate_groups(documents_on_all_cores(spark, sf_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out of the training."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = documents_on_all_cores(spark, sf_dir)
     predicted = (F.col("score") >= MIN_SCORE).cast("int").alias("predicted")
     scored = score_quality(docs, quality_model(docs, sf_dir))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
@@ -142,4 +150,4 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    return tokenized(read_table(spark, sf_dir, "documents")).drop("token_ids")
+    return tokenized(documents_on_all_cores(spark, sf_dir)).drop("token_ids")

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 from rowmend.llm.__main__ import main
 from rowmend.sources.bundle import Bundle
 
@@ -6,3 +9,15 @@ def test_a_report_is_published_under_its_name(spark, medium, documents, tmp_path
     main(["line_dedup", "--tables", str(medium), "--output", str(tmp_path)])
     assert "n_removed" in capsys.readouterr().out
     assert Bundle(spark, tmp_path).read("line_dedup").count() == documents.count()
+
+
+def test_the_example_in_the_guide_runs(spark, small):
+    names = {
+        name: spark.read.parquet(str(small / f"{table}.parquet"))
+        for name, table in {"docs": "documents", "labels": "labels"}.items()
+    }
+    exec(
+        re.search(r"```python\n(.*?)```", (Path(__file__).parents[2] / "docs" / "corpus.md").read_text(), re.DOTALL)[1],
+        names,
+    )
+    assert {row.shard for row in names["sharded"].collect()} == set(range(8))
