@@ -15,12 +15,11 @@ from rowmend.llm.line_dedup import remove_boilerplate
 from rowmend.llm.mixing import mix_sources
 from rowmend.llm.passthrough import Passthrough
 from rowmend.llm.quality import keep_good_documents
-from rowmend.llm.queries import TRAINING_MIX, quality_model, tokenized
+from rowmend.llm.queries import TRAINING_MIX, documents_on_all_cores, quality_model, tokenized
 from rowmend.llm.simhash import drop_near_duplicates
 from rowmend.scaling.scratch import stage
 from rowmend.session import get_session
 from rowmend.sources.bundle import Bundle
-from rowmend.sources.tables import read_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the folder's ``documents`` through all stages. Each result is saved as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = documents_on_all_cores(spark, sf_dir)
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
