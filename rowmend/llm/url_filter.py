@@ -11,19 +11,22 @@ letter or digit, or for either end. Each rule is filed under the one of its lite
 hold. An address fetches the rules filed under its own tokens, and only those run as regular expressions.
 """
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowmend.functions.columns import column
 from rowmend.llm.expressions import ascii_lower, record
 from rowmend.llm.passthrough import Passthrough
 from rowmend.scaling.lookup import Lookup, with_keys_in
-from rowmend.scaling.scratch import stage
 
 ACTIONS = ("allow", "block")
 SCOPES = ("site", "host", "url")
+# An index of up to this measured size, some 20,000 rules, is looked up within each row.
+MAX_INLINE_BYTES = 4 << 20
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 # A rule without a whole literal token is filed under this one, which every address holds.
@@ -78,9 +81,12 @@ def _compiled(rules: DataFrame) -> DataFrame:
     )
 
 
+def _tokens() -> Column:
+    return F.array_union(F.split(ascii_lower(F.col("address")), "[^a-z0-9]+"), F.array(F.lit(_ANY_TOKEN)))
+
+
 def _address_tokens(addresses: DataFrame) -> DataFrame:
-    tokens = F.array_union(F.split(ascii_lower(F.col("address")), "[^a-z0-9]+"), F.array(F.lit(_ANY_TOKEN)))
-    return addresses.select("address", F.explode(tokens).alias("token"))
+    return addresses.select("address", F.explode(_tokens()).alias("token"))
 
 
 def index_rules(rules: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -95,14 +101,38 @@ def index_rules(rules: DataFrame, addresses: DataFrame) -> DataFrame:
     return frequencies.attach(choices).groupBy("action", "scope", "rule", "regex").agg(rarest.alias("token"))
 
 
-def _winning_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    candidates = Lookup(index_rules(rules, addresses), ["token"]).attach(_address_tokens(addresses))
-    searched = F.when(F.col("scope") == "host", F.regexp_extract("address", "[^/?]*", 0)).otherwise(F.col("address"))
-    fitting = candidates.where(F.regexp_like(searched, F.col("regex")))
-    precedence = record(
-        is_site=F.col("scope") == "site", length=F.length("rule"), action=F.col("action"), rule=F.col("rule")
+def _fits(rule: Column) -> Column:
+    searched = F.when(rule["scope"] == "host", F.regexp_extract("address", "[^/?]*", 0)).otherwise(F.col("address"))
+    return F.regexp_like(searched, rule["regex"])
+
+
+def _precedence(rule: Column) -> Column:
+    return record(
+        is_site=rule["scope"] == "site", length=F.length(rule["rule"]), action=rule["action"], rule=rule["rule"]
     )
-    return fitting.groupBy("address").agg(F.max(precedence).alias("winner"))
+
+
+def _with_winner_inline(rows: DataFrame, index: DataFrame, size: int) -> DataFrame:
+    """A small index travels with the plan as a hash table, and no page moves."""
+
+    def bucket_of(token: Column) -> Column:
+        return F.pmod(F.hash(token), F.lit(size))
+
+    buckets = [[] for _ in range(size)]
+    for bucket, rule in index.select(bucket_of(F.col("token")), F.struct("*")).collect():
+        buckets[bucket].append(rule.asDict())
+    table = F.from_json(F.lit(json.dumps(buckets)), T.ArrayType(T.ArrayType(index.schema)))
+    fetched = F.transform(
+        _tokens(), lambda token: F.filter(table[bucket_of(token)], lambda rule: rule["token"] == token)
+    )
+    return rows.withColumn("winner", F.array_max(F.transform(F.filter(F.flatten(fetched), _fits), _precedence)))
+
+
+def _with_winner_joined(rows: DataFrame, index: Lookup) -> DataFrame:
+    """A large index is joined to the tokens of the distinct addresses, and the winners are joined back."""
+    candidates, rule = index.attach(_address_tokens(rows.select("address").distinct())), F.struct(*index.table.columns)
+    winners = candidates.where(_fits(rule)).groupBy("address").agg(F.max(_precedence(rule)).alias("winner"))
+    return Lookup(winners, ["address"]).attach(rows)
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "allow") -> DataFrame:
@@ -113,16 +143,19 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     ``allow``. Where no rule fits, the verdict is ``default``.
 
     A null URL, or one without ``://``, has an empty host and path. Null and empty rules are ignored. Every row
-    comes back once, repeated ones too, and equal addresses are judged only once. An empty table stays empty.
-    Other columns pass through, nulls included; those named like an output are replaced.
+    comes back once, repeated ones too, and an empty table stays empty. Other columns pass through, nulls
+    included; those named like an output are replaced.
     """
     if default not in ACTIONS:
         raise ValueError(f"the default must be one of {ACTIONS}")
     host, path, query = (F.regexp_extract(F.coalesce(column(url), F.lit("")), _PARTS, part) for part in (1, 2, 3))
     host = ascii_lower(host)
     given = Passthrough(pages, host=host, path=path, address=F.concat(host, path, query))
-    addresses = stage(given.rows.select("address").distinct())
-    judged = Lookup(_winning_rules(addresses, rules), ["address"]).attach(given.rows)
+    index = Lookup(index_rules(rules, given.rows), ["token"], rules=F.count("*"))
+    if index.measured["bytes"] <= MAX_INLINE_BYTES:
+        judged = _with_winner_inline(given.rows, index.table, index.measured["rules"] + 1)
+    else:
+        judged = _with_winner_joined(given.rows, index)
     winner = F.col("winner")
     outputs = {
         "host": "host",

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from rowmend.llm import queries
+from rowmend.llm import queries, url_filter
 from rowmend.llm.url_filter import UNWANTED, index_rules, judge_urls, rule_table
 from tests.support.compare import assert_rows
 
@@ -44,7 +44,9 @@ def test_hand_worked_addresses(spark, table):
     assert_rows(judge_urls(pages, rule_table(spark, [*queries.SITE_RULES, *UNWANTED])), expected)
 
 
-def test_the_index_loses_no_rule(spark, table, either_join):
+def test_the_index_loses_no_rule(spark, table, either_join, monkeypatch):
+    if either_join == "shuffled":
+        monkeypatch.setattr(url_filter, "MAX_INLINE_BYTES", -1)
     chance = random.Random(4)
     words = ["ad", "ads", "Ads", "shop", "org", "a1", "é"]
 
