@@ -5,16 +5,16 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowmend.llm.batches import offsets_of, ranges
 from rowmend.llm.small_world import WALKERS, SmallWorld, layer_sizes
-from rowmend.llm.vector_shards import Arrays, build_shards, search_shards, usable_vectors
+from rowmend.llm.vector_shards import Arrays, build_shards, search_shards, usable_vectors, vector_type
 from rowmend.scaling.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_ARRAYS = """vectors array<double>, members array<int>, node_sizes array<int>,
-    layer_sizes array<int>, neighbours array<int>"""
+_GRAPH = "members array<int>, node_sizes array<int>, layer_sizes array<int>, neighbours array<int>"
 # The graph is walked in single precision. Nodes this close to the last place are all scored again in double.
 _ROUNDING = 1e-5
 
@@ -24,14 +24,24 @@ def _directed(table: DataFrame, row_id: str, vector: str) -> DataFrame:
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
-    """The vectors times a power of two, which changes no cosine and keeps their squares in range."""
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    """The vectors as doubles, times a power of two that changes no cosine and keeps their squares in range."""
+    return np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
 
+def _cosines(vectors: np.ndarray, norms: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Summed row by row, since a matrix product could round equal vectors differently and so break their tie."""
+    return (vectors * query).sum(axis=1) / (norms * np.linalg.norm(query))
+
+
+def _closest(ids: np.ndarray, cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    best = np.lexsort((ids, -cosines))[:k]
+    return ids[best], cosines[best]
+
+
 def _build_shard(_: np.ndarray, vectors: np.ndarray, links: int, beam: int, seed: int) -> Arrays:
     # Copies share one node. As separate nodes they would link only to each other and cut the graph apart.
     points, point_of_row = np.unique(_unit(_rescaled(vectors)), axis=0, return_inverse=True)
@@ -64,9 +74,7 @@ def _search_shard(
             is_other = ids[rows] != query_id
             rows, rough = rows[is_other], np.repeat(closeness, node_sizes[nodes])[is_other]
             rows = rows[rough >= rough[:k].min(initial=np.inf) - _ROUNDING]
-            cosines = (vectors[rows] * query).sum(axis=1) / (norms[rows] * np.linalg.norm(query))
-            best = np.lexsort((ids[rows], -cosines))[:k]
-            yield ids[rows[best]], cosines[best]
+            yield _closest(ids[rows], _cosines(vectors[rows], norms[rows], query), k)
 
 
 def build_graph_index(
@@ -86,8 +94,8 @@ def build_graph_index(
     """
     if not 2 <= links <= beam:
         raise ValueError("there must be at least two links, and the beam must be at least as wide")
-    build = partial(_build_shard, links=links, beam=beam, seed=seed)
-    return build_shards(_directed(table, row_id, vector), shard_size, build, _ARRAYS)
+    vectors, build = _directed(table, row_id, vector), partial(_build_shard, links=links, beam=beam, seed=seed)
+    return build_shards(vectors, shard_size, build, f"vectors {vector_type(vectors)}, {_GRAPH}")
 
 
 def nearest_by_cosine(
@@ -99,4 +107,27 @@ def nearest_by_cosine(
     a vector of another length, and gets fewer rows if there are no more. Unusable queries get none. A repeated
     query is asked once, and a repeated row of the index can be found as often as it occurs.
     """
-    return search_shards(index, _directed(queries, row_id, vector), k, partial(_search_shard, k=k, beam=beam))
+    return search_shards(index, _directed(queries, row_id, vector), k, partial(_search_shard, k=k, beam=beam), "double")
+
+
+def _compare_with_all(
+    shard: Arrays, query_ids: np.ndarray, queries: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    ids = shard["ids"]
+    vectors = _rescaled(shard["vectors"].reshape(len(ids), -1))
+    norms = np.linalg.norm(vectors, axis=1)
+    for query_id, query in zip(query_ids, _rescaled(queries)):
+        others = np.flatnonzero(ids != query_id)
+        yield _closest(ids[others], _cosines(vectors, norms, query)[others], k)
+
+
+def measure_recall(
+    found: DataFrame, index: DataFrame, queries: DataFrame, k: int, row_id: str = "vec_id", vector: str = "embedding"
+) -> float:
+    """The share of these queries' true ``k`` nearest that a search has ``found``; 1 if they have none.
+
+    Every query is compared with every vector, so a sample of the queries is the way to choose a ``beam``.
+    """
+    true = search_shards(index, _directed(queries, row_id, vector), k, partial(_compare_with_all, k=k), "double")
+    hits = found.select("query_id", "vec_id", F.lit(1).alias("hit")).distinct()
+    return true.join(hits, ["query_id", "vec_id"], "left").agg(F.expr("coalesce(avg(coalesce(hit, 0)), 1)")).first()[0]

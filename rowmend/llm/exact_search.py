@@ -11,7 +11,6 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rowmend.llm.vector_shards import Arrays, build_shards, search_shards, usable_vectors
 from rowmend.scaling.shipping import ship_with_tasks
@@ -27,12 +26,8 @@ LARGEST = 2**63 - 1024
 _ARRAYS = "cells array<byte>, cell_lows array<long>, cell_highs array<long>, vectors array<long>"
 
 
-def _scaled(table: DataFrame, row_id: str, vector: str, scale: float) -> DataFrame:
-    return usable_vectors(table, row_id, vector).withColumn("vector", F.transform("vector", lambda x: x * scale))
-
-
-def _whole(vectors: np.ndarray) -> np.ndarray:
-    return np.floor(vectors).clip(-LARGEST, LARGEST).astype(np.int64)
+def _whole(vectors: np.ndarray, scale: float) -> np.ndarray:
+    return np.floor(vectors.astype(np.float64) * scale).clip(-LARGEST, LARGEST).astype(np.int64)
 
 
 def _scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -41,9 +36,9 @@ def _scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     return (vectors.astype(object) @ query.astype(object)).clip(-LARGEST, LARGEST).astype(np.int64)
 
 
-def approximate_shard(_: np.ndarray, scaled: np.ndarray, bits: int) -> Arrays:
+def approximate_shard(_: np.ndarray, given: np.ndarray, scale: float, bits: int) -> Arrays:
     """A shard's vectors, their ``cells``, and the least and greatest value in each cell of each axis."""
-    vectors = _whole(scaled)
+    vectors = _whole(given, scale)
     ranked = np.sort(vectors, axis=0).T
     lows = ranked[:, np.arange(1 << bits) * len(vectors) >> bits]
     cells = np.column_stack([np.searchsorted(marks, values, "right") - 1 for marks, values in zip(lows, vectors.T)])
@@ -87,9 +82,9 @@ def read_until_certain(
 
 
 def _search_shard(
-    shard: Arrays, query_ids: np.ndarray, scaled: np.ndarray, k: int
+    shard: Arrays, query_ids: np.ndarray, given: np.ndarray, scale: float, k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    ids, queries = shard["ids"], _whole(scaled)
+    ids, queries = shard["ids"], _whole(given, scale)
     vectors = shard["vectors"].reshape(len(ids), -1)
     for query_id, query, (floors, ceilings) in zip(query_ids, queries, score_bounds(shard, queries)):
         own = slice(np.searchsorted(ids, query_id), np.searchsorted(ids, query_id, "right"))
@@ -116,9 +111,8 @@ def build_approximation_file(
     """
     if not 1 <= bits <= 7:
         raise ValueError("a cell number must have 1 to 7 bits")
-    return build_shards(
-        _scaled(table, row_id, vector, scale), shard_size, partial(approximate_shard, bits=bits), _ARRAYS
-    )
+    build = partial(approximate_shard, scale=scale, bits=bits)
+    return build_shards(usable_vectors(table, row_id, vector), shard_size, build, _ARRAYS)
 
 
 def top_inner_products(
@@ -135,4 +129,5 @@ def top_inner_products(
     there are no more. Unusable queries get none. A repeated query is asked once, and a repeated row of the index is
     found as often as it occurs.
     """
-    return search_shards(index, _scaled(queries, row_id, vector, scale), k, partial(_search_shard, k=k))
+    search = partial(_search_shard, scale=scale, k=k)
+    return search_shards(index, usable_vectors(queries, row_id, vector), k, search, "long")

@@ -30,11 +30,17 @@ Searcher = Callable[[Arrays, np.ndarray, np.ndarray], Iterator[tuple[np.ndarray,
 
 
 def usable_vectors(table: DataFrame, row_id: str, vector: str) -> DataFrame:
-    """The ``id`` and ``vector``, in doubles, of the rows that have an id and whose components are all finite."""
-    named = table.select(column(row_id).cast("long"), column(vector).cast("array<double>")).toDF("id", "vector")
+    """The ``id`` and ``vector`` of the rows that have an id and only finite components. Floats stay floats."""
+    named = table.select(column(row_id).cast("long"), column(vector)).toDF("id", "vector")
+    if vector_type(named) != "array<float>":
+        named = named.withColumn("vector", F.col("vector").cast("array<double>"))
     return named.where("id IS NOT NULL AND size(vector) > 0 AND forall(vector, x -> abs(x) < double('inf'))")
 
 
+def vector_type(vectors: DataFrame) -> str:
+    return vectors.schema["vector"].dataType.simpleString()
+
+
 def _packer(build: Builder) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (held := list(batches)):
@@ -66,7 +72,9 @@ def build_shards(vectors: DataFrame, shard_size: int, build: Builder, arrays: st
 def _visits(index: DataFrame, queries: DataFrame) -> DataFrame:
     """One row for each shard and each block of queries of the same number of dimensions."""
     asked = checkpoint(queries.groupBy("id").agg(F.min("vector").alias("vector")))
-    packed = _packed(asked, QUERIES_PER_BLOCK, 1, lambda _, vectors: {"queries": vectors}, "queries array<double>")
+    packed = _packed(
+        asked, QUERIES_PER_BLOCK, 1, lambda _, vectors: {"queries": vectors}, f"queries {vector_type(asked)}"
+    )
     numbered = packed.withColumnRenamed("ids", "query_ids").withColumn("block", F.spark_partition_id())
     blocks = Lookup(numbered, ["dimensions"], count=F.coalesce(F.max("block"), F.lit(0)) + 1)
     if blocks.is_small:
@@ -81,14 +89,13 @@ def _visits(index: DataFrame, queries: DataFrame) -> DataFrame:
     return shards.join(visitors.hint("merge"), keys)
 
 
-def search_shards(index: DataFrame, queries: DataFrame, k: int, search: Searcher) -> DataFrame:
+def search_shards(index: DataFrame, queries: DataFrame, k: int, search: Searcher, score_type: str) -> DataFrame:
     """The ``k`` highest scores of each query over all shards, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Ties go to the smaller id. Of queries that share an id, the one with the least vector is asked.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    score_type = index.schema["vectors"].dataType.elementType.simpleString()
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,7 +103,8 @@ def search_shards(index: DataFrame, queries: DataFrame, k: int, search: Searcher
                 names = [field.name for field in batch.schema if pa.types.is_list(field.type)]
                 arrays = {name: batch[name][row].values.to_numpy() for name in names}
                 query_ids = arrays["query_ids"]
-                ids, scores = zip(*search(arrays, query_ids, arrays["queries"].reshape(len(query_ids), -1)))
+                matrix = arrays["queries"].reshape(len(query_ids), -1).astype(np.float64)
+                ids, scores = zip(*search(arrays, query_ids, matrix))
                 asked = np.repeat(query_ids, list(map(len, ids)))
                 yield pa.record_batch(
                     {"query_id": asked, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)}

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from rowmend.llm import exact_search, queries, queries_sql, vector_shards
-from rowmend.llm.approximate_search import build_graph_index, nearest_by_cosine
+from rowmend.llm.approximate_search import build_graph_index, measure_recall, nearest_by_cosine
 from rowmend.llm.exact_search import build_approximation_file, top_inner_products
 from rowmend.llm.small_world import SmallWorld, layer_sizes
 from tests.support.compare import assert_rows, duckdb_over
@@ -59,6 +59,9 @@ def test_graph_search_recalls_the_true_neighbours_with_exact_scores(
         skewed_rows, 20, 5, cosines
     )
     assert len(found) == len(expected) and recall(found, expected) >= 0.97
+    asked = vectors.where("vec_id % 200 = 0")
+    best_three = table(brute_force(skewed_rows, 200, 3, cosines), "query_id long, rank int, vec_id long, score double")
+    assert measure_recall(best_three, index, asked, 5) == 0.6
     true_scores = {(row[0], row[2]): row[3] for row in expected}
     assert all(
         math.isclose(row.score, true_scores.get((row.query_id, row.vec_id), row.score), rel_tol=1e-14) for row in found
@@ -90,7 +93,7 @@ def test_exact_search_equals_brute_force(table, skewed_rows, bits, monkeypatch,
 
 @pytest.mark.parametrize("magnitude", [30, 1e8])
 def test_cells_bound_every_score_and_spare_most_reads(magnitude):
-    shard = exact_search.approximate_shard(None, np.random.default_rng(7).normal(size=(5_000, 32)) * magnitude, bits=6)
+    shard = exact_search.approximate_shard(None, np.random.default_rng(7).normal(size=(5_000, 32)), magnitude, bits=6)
     vectors = shard["vectors"]
     for query, (floors, ceilings) in zip(vectors[:20], exact_search.score_bounds(shard, vectors[:20])):
         assert (floors <= vectors @ query).all() and (vectors @ query <= ceilings).all()
