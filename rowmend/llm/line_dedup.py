@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmend.functions.columns import column
+from rowmend.llm.expressions import let
 from rowmend.llm.passthrough import Passthrough
 from rowmend.scaling.lookup import Lookup, with_keys_in
 from rowmend.scaling.scratch import checkpoint, checkpoint_and_measure, stage
@@ -88,7 +89,8 @@ def remove_boilerplate(
     sightings = stage(_sightings(docs, text, site))
     given = Passthrough(docs, text=column(text))
     marked = _with_dropped_positions(given.rows, sightings, widespread_lines(sightings, min_sites, sketch_bits))
-    kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), dropped), at -> lines[at])")
+    staying = F.expr("array_except(sequence(0, size(lines) - 1), dropped)")
+    kept = let(F.col("lines"), lambda lines: F.transform(staying, lambda at: lines[at]))
     removed = F.coalesce(F.array_size("dropped"), F.lit(0))
     outputs = {
         text: F.when(removed > 0, F.array_join(kept, "\n")).otherwise(F.col("text")),

@@ -72,9 +72,8 @@ def build_shards(vectors: DataFrame, shard_size: int, build: Builder, arrays: st
 def _visits(index: DataFrame, queries: DataFrame) -> DataFrame:
     """One row for each shard and each block of queries of the same number of dimensions."""
     asked = checkpoint(queries.groupBy("id").agg(F.min("vector").alias("vector")))
-    packed = _packed(
-        asked, QUERIES_PER_BLOCK, 1, lambda _, vectors: {"queries": vectors}, f"queries {vector_type(asked)}"
-    )
+    arrays = f"queries {vector_type(asked)}"
+    packed = _packed(asked, QUERIES_PER_BLOCK, 1, lambda _, vectors: {"queries": vectors}, arrays)
     numbered = packed.withColumnRenamed("ids", "query_ids").withColumn("block", F.spark_partition_id())
     blocks = Lookup(numbered, ["dimensions"], count=F.coalesce(F.max("block"), F.lit(0)) + 1)
     if blocks.is_small:

@@ -48,6 +48,7 @@ def test_a_very_long_text(table, either_removal):
     long_text = "\n".join(f"line {number}\nmenu" for number in range(50_000))
     cleaned = remove_boilerplate(table([("a", long_text), ("b", "menu")], "source string, text string"), min_sites=2)
     assert {row.text for row in cleaned.collect()} == {long_text.replace("\nmenu", ""), ""}
+    assert cleaned.where("text <> ''").count() == 1
 
 
 def test_empty_tables_and_clashing_columns(table, cluttered, assert_clutter_kept, either_removal):
