@@ -35,9 +35,7 @@ def _load_files(files: DataFrame, draft: Draft) -> None:
     )
 
     def account_for_files() -> None:
-        outcome = F.when(F.isnotnull("reason"), "rejected").when(
-            F.expr("file = first_file"), "loaded"
-        ).otherwise("repeated")
+        outcome = F.expr("if(reason IS NOT NULL, 'rejected', if(file = first_file, 'loaded', 'repeated'))")
         with_verdict = Lookup(known.unionByName(judged), ["digest"]).attach(arrived.drop("content"))
         saved = draft.append("uploads", with_verdict.withColumn("outcome", outcome).drop("first_file"))
         draft.append("quarantined_files", saved.where("outcome = 'rejected'").drop("digest", "outcome"))

@@ -1,6 +1,7 @@
 """The ready-made reports on a few made-up rows, against results worked out by hand or with plain NumPy."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import numpy as np
@@ -195,9 +196,15 @@ def report(spark, folder):
     return lambda name: catalogue()[name](spark, folder)
 
 
+@pytest.fixture(scope="module")
+def whole_reports(report):
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda chosen: report(chosen).collect(), name) for name in EXPECTED}
+
+
 @pytest.mark.parametrize("name", EXPECTED)
-def test_whole_reports(report, name):
-    assert_rows(report(name), EXPECTED[name])
+def test_whole_reports(whole_reports, name):
+    assert_rows(whole_reports[name].result(), EXPECTED[name])
 
 
 def test_the_preview_is_sorted_with_gaps_last(report):
