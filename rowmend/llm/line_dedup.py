@@ -74,6 +74,7 @@ def remove_boilerplate(
     site: str = "source",
     min_sites: int = MIN_SITES,
     sketch_bits: int = SKETCH_BITS,
+    keep_mirrors: bool = False,
 ) -> DataFrame:
     """Take every line that stands on at least ``min_sites`` sites out of all texts; add ``n_lines`` and ``n_removed``.
 
@@ -81,14 +82,20 @@ def remove_boilerplate(
     the remaining lines keep their order and every byte. Repeats within one site, repeated rows among them, count
     as one sighting, and all rows without a site count as one site.
 
-    Every row comes back once. A text that is all boilerplate becomes empty; a null one stays null and has no lines.
-    An empty table stays empty. Other columns pass through, nulls included; those named like an output are replaced.
+    A text that is all boilerplate is mirrored as a whole. It becomes empty, unless ``keep_mirrors`` leaves it as it is
+    for a later step that keeps one of its copies.
+
+    Every row comes back once. A null text stays null and has no lines, and an empty table stays empty. Other columns
+    pass through, nulls included; those named like an output are replaced.
     """
     if min_sites < 2:
         raise ValueError("boilerplate must stand on at least two sites")
     sightings = stage(_sightings(docs, text, site))
     given = Passthrough(docs, text=column(text))
     marked = _with_dropped_positions(given.rows, sightings, widespread_lines(sightings, min_sites, sketch_bits))
+    if keep_mirrors:
+        is_mirror = F.size("dropped") == F.regexp_count("text", F.lit(r"\S[^\n]*"))
+        marked = marked.withColumn("dropped", F.when((F.size("dropped") > 0) & ~is_mirror, F.col("dropped")))
     staying = F.expr("array_except(sequence(0, size(lines) - 1), dropped)")
     kept = let(F.col("lines"), lambda lines: F.transform(staying, lambda at: lines[at]))
     removed = F.coalesce(F.array_size("dropped"), F.lit(0))

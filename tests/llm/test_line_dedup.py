@@ -33,6 +33,12 @@ def test_hand_worked_documents(table, either_removal):
     assert_rows(remove_boilerplate(table(rows, "doc_id long, source string, text string"), min_sites=3), expected)
 
 
+def test_whole_mirrors_can_be_kept(table, either_removal):
+    rows = [("a", "menu\n \nstory\n"), ("b", "story"), ("c", "menu\nown"), ("d", None)]
+    cleaned = remove_boilerplate(table(rows, "source string, text string"), min_sites=2, keep_mirrors=True)
+    assert_rows(cleaned.drop("n_lines"), [(*rows[0], 0), (*rows[1], 0), ("c", "own", 1), ("d", None, 0)])
+
+
 def test_counts_near_the_threshold_are_exact_where_the_sketch_is_not(spark):
     spreads = spark.range(1, 400).selectExpr("id * 5 AS line_hash")
     sightings = spreads.selectExpr("line_hash", "explode(sequence(1, line_hash)) AS n").selectExpr(
