@@ -28,10 +28,13 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that many sources share, and recount ``n_chars`` where any went. Every row stays."""
+    """Take out the lines that many sources share, and recount ``n_chars`` where any went. Every row stays.
+
+    A document that is mirrored as a whole is left for the next stage, which keeps one copy of it.
+    """
     given = Passthrough(docs, text=F.col("text"), source=F.col("source"), n_chars=F.col("n_chars"))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return given.restore(remove_boilerplate(given.rows), {"text": "text", "n_chars": n_chars})
+    return given.restore(remove_boilerplate(given.rows, keep_mirrors=True), {"text": "text", "n_chars": n_chars})
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
