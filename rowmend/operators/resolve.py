@@ -22,9 +22,8 @@ def resolve_records(df: DataFrame, key: str) -> DataFrame:
     disputed = [F.when(F.min(value) != F.max(value), name) for name, value in values.items()]
     figures = F.count("*").alias("row_count"), F.concat_ws(",", *disputed).alias("disputed_columns")
     outcome = F.when(F.col("disputed_columns") != "", "disputed").when(F.col("row_count") == 1, "single")
-    return nan_to_null(df).groupBy(quoted(key)).agg(*settled, *figures).withColumn(
-        "outcome", outcome.otherwise("merged")
-    )
+    merged = nan_to_null(df).groupBy(quoted(key)).agg(*settled, *figures)
+    return merged.withColumn("outcome", outcome.otherwise("merged"))
 
 
 def rival_values(df: DataFrame, key: str, resolved: DataFrame) -> DataFrame:

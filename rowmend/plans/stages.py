@@ -97,6 +97,9 @@ def _write_audit(draft: Draft, raw: DataFrame, with_listings: bool = False) -> N
 def _write_repair(draft: Draft, raw: DataFrame, vocabulary: Vocabulary, with_listings: bool = False) -> None:
     spark, repair = raw.sparkSession, Repair(raw, vocabulary, school.REPAIR)
 
+    def save_clean() -> DataFrame:
+        return draft.replace("clean_data", repair.clean)
+
     def score(name: str, records: DataFrame) -> DataFrame:
         card = _scores(records)
         draft.replace(name, card.where(f"NOT {_IS_OVERALL}").drop("description"))
@@ -109,9 +112,7 @@ def _write_repair(draft: Draft, raw: DataFrame, vocabulary: Vocabulary, with_lis
         else:
             draft.notes["repair_summary"] = [row.asDict() for row in summary.collect()]
 
-    clean, before = side_by_side(
-        spark, lambda: draft.replace("clean_data", repair.clean), partial(score, "scores_before", raw)
-    )
+    clean, before = side_by_side(spark, save_clean, partial(score, "scores_before", raw))
     after, _ = side_by_side(spark, partial(score, "scores_after", clean), partial(give_account, clean))
     draft.replace("score_comparison", compare(before, after))
 

@@ -1,9 +1,9 @@
 """The school tables of a folder, as the queries read them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowmend import school
-from rowmend.functions.keys import compact
 from rowmend.operators.labels import Vocabulary
 from rowmend.scaling.parallel import over_all_cores
 from rowmend.sources.tables import read_table
@@ -17,8 +17,8 @@ def students(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def students_to_count(spark: SparkSession, folder: str) -> DataFrame:
-    """The register for reports that compare notes but show none: a long note is replaced by its digest."""
-    return students(spark, folder).withColumn("teacher_notes", compact(school.RECORD_SCHEMA["teacher_notes"]))
+    """The register for reports that compare notes but show none: each note is replaced by its digest."""
+    return students(spark, folder).withColumn("teacher_notes", F.unhex(F.sha2("teacher_notes", 256)))
 
 
 def feed(spark: SparkSession, folder: str) -> DataFrame:

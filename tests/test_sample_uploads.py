@@ -21,14 +21,20 @@ def _text(xml: str) -> str:
     return html.unescape("".join(re.findall(r"<[tv](?: [^>]*)?>([^<]*)<", xml)))
 
 
-def _sheet(content: bytes | None) -> tuple[str, dict[int, dict[int, tuple[str, Fraction | None]]]] | None:
-    """The sheet's name, and its text and number by row and column."""
+class Number(str):
+    """The text of a cell that is stored as a number."""
+
+
+def _sheet(content: bytes | None, chosen: str | None) -> tuple[str, dict[int, dict[int, tuple]]] | None:
+    """The sheet's name, empty if there is no such sheet, and its text and number by row and column."""
     if not zipfile.is_zipfile(io.BytesIO(content or b"")):
         return None
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         parts = {name: archive.read(name).decode() for name in archive.namelist()}
     tabs = dict(re.findall(r'<sheet name="(.*?)".*?r:id="(.*?)"', parts["xl/workbook.xml"]))
-    name = "raw_data" if "raw_data" in tabs else next(iter(tabs))
+    name = "raw_data" if chosen is None and "raw_data" in tabs else chosen or next(iter(tabs))
+    if name not in tabs:
+        return "", {}
     target = re.search(rf'Id="{tabs[name]}".*?Target="(.*?)"', parts["xl/_rels/workbook.xml.rels"])[1]
     shared = re.findall("<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.DOTALL)
     rows = defaultdict(dict)
@@ -37,14 +43,16 @@ def _sheet(content: bytes | None) -> tuple[str, dict[int, dict[int, tuple[str, F
         text = _text(shared[int(_text(body))] if kind == "s" else body)
         is_number = not kind or re.fullmatch(r" *-?\d+(\.\d+)? *", text)
         if text and kind != "e":
-            rows[int(row)][ord(letter) - ord("A") + 1] = (text, Fraction(text) if is_number else None)
+            rows[int(row)][ord(letter) - ord("A") + 1] = (
+                text if kind else Number(text), Fraction(text) if is_number else None
+            )
     return name, rows
 
 
 class Upload:
-    def __init__(self, workbook_id: int, school_id: int, content: bytes | None, **_):
+    def __init__(self, workbook_id: int, school_id: int, content: bytes | None, chosen: str | None = None, **_):
         self.number, self.school, self.content = workbook_id, school_id, content
-        self.sheet, self.body = _sheet(content) or (None, {})
+        self.sheet, self.body = _sheet(content, chosen) or (None, {})
         self.header = {column: text for column, (text, _) in self.body.pop(1, {}).items()}
         self.absent = [name for name in RECORD_COLUMNS if name not in self.header.values()]
 
@@ -57,7 +65,9 @@ class Upload:
             texts, (student, *numbers) = zip(*[cells.get(place, (None, None)) for place in places])
             whole = int(student) if student is not None and student.denominator == 1 else None
             measures = [None if number is None else float(number) for number in numbers[:3]]
-            found += [(self.number, row, whole, *measures, *texts[4:])] if any(texts) else []
+            found += [
+                (self.number, row, whole, *measures, *[text and str(text) for text in texts[4:]])
+            ] if any(texts) else []
         return found
 
 
@@ -75,6 +85,51 @@ def test_ingested_rows(spark, folder, uploads):
     assert_rows(workbooks.workbook_ingest(spark, folder), [row for upload in uploads for row in upload.records()])
 
 
+def test_chosen_sheets(spark, folder, uploads):
+    expected = []
+    for chosen in ("raw_data", "Marks", ""):
+        for upload in (Upload(sent.number, sent.school, sent.content, chosen) for sent in uploads):
+            status = {None: "unreadable", "": "no_such_sheet"}.get(
+                upload.sheet, "missing_columns" if upload.absent else "no_rows"
+            )
+            loaded = [(chosen, *row[:2], "loaded", *row[2:]) for row in upload.records()]
+            expected += loaded or [(chosen, upload.number, 0, status, *[None] * 6)]
+    assert_rows(workbooks.ingest_chosen_sheet(spark, folder), expected)
+
+
+def test_flagged_cells(spark, folder, uploads):
+    aliases, expected = dict(zip(*pq.read_table(f"{folder}/city_aliases.parquet").to_pydict().values())), []
+
+    def issue(name: str, text: str | None, value) -> tuple[str, str | None] | None:
+        if value is None:
+            return "unparsable" if text else "missing", None
+        if isinstance(value, float) and not 0 <= value <= 100:
+            return "low" if value < 0 else "high", None
+        if name == "city" and (canonical := aliases.get(value.strip().lower(), value.strip().title())) != value:
+            return "spelling", canonical
+        return None
+
+    for upload in uploads:
+        rows_of, places = defaultdict(list), {
+            name: column for column, name in sorted(upload.header.items(), reverse=True)
+        }
+        for _, row, *record in upload.records():
+            rows_of[tuple(record)].append(row)
+            for name, value in zip(RECORD_COLUMNS, record):
+                text, _ = upload.body[row].get(places[name], (None, None))
+                if fault := issue(name, text, value):
+                    cell = f"{chr(64 + places[name])}{row}", *(
+                        (None, float(text)) if isinstance(text, Number) else (text, None)
+                    )
+                    expected.append(
+                        (upload.number, row, name, upload.school, record[0], fault[0], *cell, fault[1], None)
+                    )
+        for record, rows in rows_of.items():
+            repeat = "*", upload.school, record[0], "duplicate", None, None, None, None, min(rows)
+            expected += [(upload.number, row, *repeat) for row in rows if len(rows) > 1]
+    assert_rows(workbooks.flag_workbook_cells(spark, folder), expected)
+
+
 def test_intake_report(spark, folder, uploads):
     def report(upload: Upload) -> tuple:
         twins = [other.number for other in uploads if other.content is not None and other.content == upload.content]
