@@ -7,18 +7,21 @@ count of an exclusive or.
 
 One grid over all axes would have thousands of cells in range. So the axes are shared out among several grids, enough
 for any two points in range to be at most one step apart in one of them. In each grid a point *resides* in its own
-cell and *visits* the cells one step below. A task compares the residents of a cell with all that are there, first by
-the lower bound and then exactly, and passes on only a spanning forest of the links that it found.
+cell and *visits* the cells one step below. A task cuts each cell further along the remaining axes, and compares its
+residents with all that are still beside them, first by the lower bound and then exactly. It passes on only a spanning
+forest of the links that it found.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowmend.llm.batches import offsets_of, ranges, runs_of_size
 from rowmend.scaling.components import merged_roots
 from rowmend.scaling.lookup import Lookup
 from rowmend.scaling.parallel import task_count
@@ -30,10 +33,13 @@ ship_with_tasks(__name__)
 # Narrow segments lose the least: random points meet in a cell of 16 such axes about once in 300,000 pairs.
 SEGMENT_BITS = 2
 # A cell with more points is cut into tiles of about this many, and each pair of tiles is compared on its own.
-POINTS_PER_TILE = 2_000
+POINTS_PER_TILE = 50_000
 # Crowded cells are recognised from a sample with this many points per tile. It decides the tiling, never the result.
 SAMPLED_PER_TILE = 20
 POINTS_PER_TASK = 100_000
+ROWS_AT_ONCE = 100_000
+PAIRS_AT_ONCE = 500_000
+FIRST_PARTNERS = 8
 
 _SEGMENTS = range(0, 64, SEGMENT_BITS)
 _SEGMENT_MASK = (1 << SEGMENT_BITS) - 1
@@ -43,6 +49,10 @@ def _signed(bits: int) -> str:
     return f"{int.from_bytes(bits.to_bytes(8), signed=True)}L"
 
 
+def _axis_mask(shifts: Iterable[int]) -> int:
+    return sum(_SEGMENT_MASK << shift for shift in shifts)
+
+
 def _point(fingerprint: str) -> Column:
     counts = {shift: f"bit_count(shiftright({fingerprint}, {shift}) & {_SEGMENT_MASK})" for shift in _SEGMENTS}
     return F.expr(" | ".join(f"shiftleft(shiftleft(1L, {count}) - 1, {shift})" for shift, count in counts.items()))
@@ -61,7 +71,7 @@ def _placements(points: DataFrame, max_distance: int) -> DataFrame:
     return (
         points.selectExpr("*", f"inline(array({', '.join(places)}))")
         .where("axis = 0 OR (point & axis) != 0")
-        .selectExpr(f"xxhash64(grid, {stepped}) AS cell", "axis != 0 AS is_visitor", "point", "fingerprint")
+        .selectExpr(f"xxhash64(grid, {stepped}) AS cell", "axis != 0 AS is_visitor", "fingerprint")
     )
 
 
@@ -76,36 +86,70 @@ def _meetings(points: DataFrame, max_distance: int) -> DataFrame:
         .fillna({"tiles": 1})
         .selectExpr("*", "pmod(xxhash64(fingerprint), tiles) AS own", "explode(sequence(0, tiles - 1)) AS other")
         .withColumn("meeting", F.expr("xxhash64(cell, least(own, other), greatest(own, other))"))
-        .select("meeting", "is_visitor", "point", "fingerprint")
+        .select("meeting", "is_visitor", "fingerprint")
     )
 
 
 def _whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted rows in batches that cut no meeting in two."""
-    rest = []
+    """Sorted rows in large batches that cut no meeting in two."""
+    held = []
     for batch in batches:
-        rows = pa.concat_batches([*rest, batch])
-        meetings = rows["meeting"].to_numpy()
-        last = np.searchsorted(meetings, meetings[-1])
-        yield rows[:last]
-        rest = [rows[last:]]
-    yield from rest
+        held.append(batch)
+        if sum(map(len, held)) >= ROWS_AT_ONCE:
+            rows = pa.concat_batches(held)
+            last = np.searchsorted(rows["meeting"], batch["meeting"][-1].as_py())
+            yield rows[:last]
+            held = [rows[last:]]
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _points_of(fingerprints: np.ndarray) -> np.ndarray:
+    """:func:`_point` once more inside a task, which is cheaper than shuffling it."""
+    counts = ((shift, np.bitwise_count(fingerprints >> shift & _SEGMENT_MASK)) for shift in _SEGMENTS)
+    return sum(((1 << count) - 1).astype(np.uint64) << shift for shift, count in counts)
+
+
+def _numbered(values: np.ndarray | pa.Array) -> np.ndarray:
+    return np.unique(values, return_inverse=True)[1]
+
+
+def _open_pairs(
+    cells: np.ndarray, is_visitor: np.ndarray, groups: np.ndarray, partners: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of one cell, up to so many ``partners`` each, that can still add a link.
+
+    Two visitors can't, nor can two members of the cell's largest group. That makes a dense crowd cheap.
+    """
+    standing = np.bincount(groups)[groups] * len(groups) + groups
+    largest = np.zeros(len(cells), np.int64)
+    np.maximum.at(largest, cells, standing)
+    # Each cell is sorted into: other residents, other visitors, the group's residents, the group's visitors.
+    keys = cells * 4 + (standing == largest[cells]) * 2 + is_visitor
+    order, bounds = np.argsort(keys, kind="stable"), offsets_of(np.bincount(keys, minlength=4 * len(cells)))
+    cell, kind = keys[order] // 4 * 4, keys[order] % 4
+    starts = np.where(kind == 0, np.arange(len(cells)) + 1, bounds[cell + 2])
+    ends = np.select([kind == 0, kind == 1], [bounds[cell + 4], bounds[cell + 3]], starts)
+    counts = np.minimum(ends - starts, partners)
+    for run in runs_of_size(counts, PAIRS_AT_ONCE):
+        yield np.repeat(order[run], counts[run]), order[ranges(starts[run], counts[run])]
 
 
 def _spanning_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    for rows in _whole_meetings(batches):
-        meetings, fingerprints = rows["meeting"].to_numpy(), rows["fingerprint"].to_numpy()
-        points, bits = rows["point"].to_numpy().view(np.uint64), fingerprints.view(np.uint64)
-        ends = np.searchsorted(meetings, meetings, "right")
-        # Residents come first in a meeting, so each need only look at the rows after it.
-        residents, gap = np.flatnonzero(~rows["is_visitor"].to_numpy(zero_copy_only=False)), 1
-        root = np.arange(len(rows))
-        while len(residents := residents[residents + gap < ends[residents]]):
-            in_range = residents[np.bitwise_count(points[residents] ^ points[residents + gap]) <= max_distance]
-            linked = in_range[np.bitwise_count(bits[in_range] ^ bits[in_range + gap]) <= max_distance]
-            root = merged_roots(root, np.column_stack([linked, linked + gap]))
-            gap += 1
-        joined = np.flatnonzero(root != np.arange(len(rows)))
+    # Two points in range agree on all axes of at least one of these finer grids.
+    finer_grids = [_axis_mask(shifts.tolist()) for shifts in np.array_split(_SEGMENTS, max_distance + 1)]
+    for rows in filter(len, _whole_meetings(batches)):
+        fingerprints, node = np.unique(rows["fingerprint"], return_inverse=True)
+        bits, is_visitor = fingerprints.view(np.uint64), np.array(rows["is_visitor"])
+        points, meetings, root = _points_of(bits)[node], _numbered(rows["meeting"]), np.arange(len(fingerprints))
+        finer_cells = [_numbered(meetings * len(rows) + _numbered(points & axes)) for axes in finer_grids]
+        # A first look at a few partners connects most of a crowd. The second is at all that are left.
+        for partners, cells in product((FIRST_PARTNERS, len(rows)), finer_cells):
+            for left, right in _open_pairs(cells, is_visitor, root[node], partners):
+                in_range = np.flatnonzero(np.bitwise_count(points[left] ^ points[right]) <= max_distance)
+                a, b = node[left[in_range]], node[right[in_range]]
+                root = merged_roots(root, np.column_stack([a, b])[np.bitwise_count(bits[a] ^ bits[b]) <= max_distance])
+        joined = np.flatnonzero(root != np.arange(len(root)))
         yield pa.record_batch({"a": fingerprints[root[joined]], "b": fingerprints[joined]})
 
 
@@ -120,5 +164,6 @@ def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     spread = fingerprints.select("fingerprint").distinct().repartition(cores)
     points, measured = checkpoint_and_measure(spread.withColumn("point", _point("fingerprint")), rows=F.count("*"))
     gathered = _meetings(points, max_distance).repartition(max(cores, measured["rows"] // POINTS_PER_TASK), "meeting")
-    in_order = gathered.sortWithinPartitions("meeting", "is_visitor", "fingerprint")
+    # The order is total, so that a task that is run again finds the very same forest.
+    in_order = gathered.sortWithinPartitions("meeting", "fingerprint")
     return in_order.mapInArrow(partial(_spanning_links, max_distance=max_distance), "a long, b long").distinct()

@@ -46,6 +46,8 @@ def test_fingerprints_cover_whole_texts_across_pieces(table, width, monkeypatch)
 @pytest.mark.parametrize("distance, tile", [(0, 2_000), (1, 2_000), (2, 2_000), (3, 2_000), (3, 20), (6, 2_000)])
 def test_the_grid_connects_exactly_what_all_pairs_do(table, distance, tile, monkeypatch):
     monkeypatch.setattr(popcount_grid, "POINTS_PER_TILE", tile)
+    monkeypatch.setattr(popcount_grid, "ROWS_AT_ONCE", tile)
+    monkeypatch.setattr(popcount_grid, "FIRST_PARTNERS", 1)
     chance = random.Random(8)
 
     def near(centre, flips, among=64):
