@@ -29,11 +29,21 @@ def _holds(rank: str) -> str:
     return f"({rank}) BETWEEN _before AND _before + _size - 1"
 
 
+def _steps(scale: str) -> str:
+    """SQL for the number of a value's bucket, if its span is cut evenly on a rising ``scale``."""
+    value, low, high = (scale.format(name) for name in ("value", "_low", "_high"))
+    return f"floor(try_divide({value} - {low}, {high} - {low}) * {BUCKETS})"
+
+
 def _narrow(cells: DataFrame, spans: Lookup, ranks: Iterable[str]) -> DataFrame:
     """Cut each span into buckets, and return those that hold a wanted rank as the new spans."""
     keys = [quoted(key) for key in spans.keys]
-    # Halves can't overflow, and the ends get buckets of their own so that every pass makes progress.
-    inner = f"floor(try_divide(value / 2 - _low / 2, _high / 2 - _low / 2) * {BUCKETS})"
+    # Halves can't overflow. One huge value would leave all others in the first of these even buckets, so a span
+    # of many magnitudes is cut on a logarithmic scale as well.
+    even, logarithmic = _steps("{0} / 2"), _steps("signum({0}) * log1p(abs(double({0})))")
+    is_stretched = f"_high / 2 - _low / 2 > {BUCKETS} * (1 + least(abs(double(_low)), abs(double(_high))))"
+    inner = f"{even} + if({is_stretched}, {logarithmic}, 0)"
+    # The ends get buckets of their own, so that every pass makes progress.
     bucket = F.expr(f"CASE value WHEN _low THEN -1 WHEN _high THEN -2 ELSE {inner} END AS _bucket")
     buckets = (
         spans.attach(cells)
