@@ -17,7 +17,7 @@ from rowmend.scaling.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BYTES_AT_ONCE = 1 << 21
+BYTES_AT_ONCE = 1 << 20
 
 # Places where a new word starts whatever surrounds them: after an ASCII letter or digit, before another kind of ASCII
 # character; after an ASCII sign, before white space; after a Chinese character, before white space or a full stop.
