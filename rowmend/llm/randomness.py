@@ -117,10 +117,13 @@ def battery(token: Column) -> Column:
 def deviation(scores: Column) -> Column:
     """The length of the vector of the scores that point towards ordinary text.
 
-    Text has uneven counts and few runs. Keys that people make up err the other way, which is not held against them.
+    Text has uneven counts, few runs and like neighbours. Keys that people make up err the other way, which is not
+    held against them.
     """
-    uneven, few_runs = F.greatest(scores["uniformity"], F.lit(0.0)), F.least(scores["runs"], F.lit(0.0))
-    return F.hypot(F.hypot(uneven, few_runs), scores["serial"])
+    uneven, few_runs, alike = (
+        F.greatest(z, F.lit(0.0)) for z in (scores["uniformity"], -scores["runs"], scores["serial"])
+    )
+    return F.hypot(F.hypot(uneven, few_runs), alike)
 
 
 def normal_cdf(score: Column) -> Column:

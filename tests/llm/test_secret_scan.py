@@ -97,7 +97,8 @@ def test_the_false_discovery_cutoff_steps_up(table):
 
 def test_a_short_token_needs_more_evidence_among_many_candidates(scan):
     short, long = "q7Zp2LxV9mKd4RtB", "q7Zp2LxV9mKd4RtB8wYc3NhFz7pQ2LLa9fK3dR1x"
-    clutter = " some_long_identifier_name" * 300
+    # Sixteen characters reach a p-value of 1.4e-5 at best, which is too much for second place among 10,000.
+    clutter = " some_long_identifier_name" * 10_000
     alone, crowded = scan([short, f"{short} {long}{clutter}"])
     assert len(alone) == 1 and [span.end - span.start for span in crowded] == [len(long)]
 
