@@ -89,7 +89,10 @@ def _draw_sample(points: DataFrame, wanted: Nearest, rate: float) -> tuple[pa.Ta
         .agg(F.count_if("as_row").alias("hits"))
         .toArrow()
     )
-    is_crowded = bool(drawn["hits"].to_numpy().max(initial=0) > wanted.k)
+    hits = drawn["hits"].to_numpy()
+    # Cutting down takes a shuffle. It is needed if one position fills half a block, and pays if it sheds many points.
+    is_skewed = hits.max(initial=0) > SAMPLE_PER_NEIGHBOUR * wanted.k / 2
+    is_crowded = bool(is_skewed or hits[hits > wanted.k].sum() > hits.sum() / 4)
     times = drawn["as_position" if is_crowded else "hits"].to_numpy()
     return drawn.select(["space", *wanted.axes]).take(np.repeat(np.arange(len(drawn)), times)), is_crowded
 
