@@ -215,6 +215,9 @@ def _neighbours(rows: DataFrame, hood: Neighbourhood, by: Sequence[str], donors:
     offered = donors.patterns if donors else counts
     asking = [pattern for pattern in counts if any(hood.searches(pattern, donor) for donor in offered)]
     rare = [] if by or donors else _rare_patterns(distinct, asking)
+    if len(rare) == 1 and sum(counts.values()) < SMALL_TABLE:
+        # In a small table, one more copy of the donors costs less than a pass of its own.
+        rare = []
     common = [pattern for pattern in asking if pattern not in rare]
 
     def from_index() -> DataFrame:
