@@ -26,7 +26,7 @@ def summarise_columns(
     cells = number_cells(df, columns, keep=by)
     if not by:
         cells = listing_every_column(cells, columns)
-    return exact_quantiles(cells, [*by, "column_name"], quantiles, aggregates)
+    return exact_quantiles(cells, [*by, "column_name"], quantiles, aggregates, few_groups=not by)
 
 
 def _distributions(df: DataFrame, columns: Sequence[str] | None = None, *more: Column) -> DataFrame:

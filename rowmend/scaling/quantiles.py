@@ -5,6 +5,8 @@ builds a histogram over the *spans* of values that can still hold a wanted rank,
 buckets that do. A pass narrows a span about a thousandfold and shuffles nothing but counts. A span
 is settled once it holds one distinct value, which for marks and percentages takes a single pass at
 any table size, or once it has been counted at no more than ``SMALL_SPAN`` values and can be sorted.
+
+The first pass finds each group's range. Where the groups are few, it is already a histogram, on a fixed scale.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -17,6 +19,11 @@ from rowmend.scaling.lookup import Lookup
 
 SMALL_SPAN = 50_000
 BUCKETS = 4096
+# Buckets of the fixed scale per factor of e. They keep half points apart up to 250.
+BUCKETS_PER_LOG = 512
+
+_LOG_SCALE = "signum({0}) * log1p(abs(double({0})))"
+_BUCKET_FIGURES = ("count(value) AS _size", "min(value) AS _low", "max(value) AS _high")
 
 
 def _measured(spans: DataFrame, keys: Sequence[str]) -> Lookup:
@@ -35,25 +42,36 @@ def _steps(scale: str) -> str:
     return f"floor(try_divide({value} - {low}, {high} - {low}) * {BUCKETS})"
 
 
+def _holding_ranks(buckets: DataFrame, keys: Sequence[str], ranks: Iterable[str]) -> DataFrame:
+    """The buckets that hold a wanted rank, as spans. A group without values keeps its one empty bucket."""
+    so_far = Window.partitionBy(*keys, "_before").orderBy("_low").rowsBetween(Window.unboundedPreceding, 0)
+    placed = buckets.withColumn("_before", F.sum("_size").over(so_far) + F.expr("_before - _size"))
+    return placed.where(" OR ".join(["value_count = 0", *map(_holds, ranks)])).drop("_bucket")
+
+
+def _fixed_scale_spans(cells: DataFrame, keys: Sequence[str], ranks: Iterable[str]) -> DataFrame:
+    """The first spans, with each group's count and range, from buckets that need to know neither."""
+    bucket = F.expr(f"floor({_LOG_SCALE.format('value')} * {BUCKETS_PER_LOG}) AS _bucket")
+    buckets = cells.groupBy(*keys, bucket).agg(*map(F.expr, _BUCKET_FIGURES)).selectExpr("*", "0L AS _before")
+    totals = {"value_count": F.sum("_size"), "min_value": F.min("_low"), "max_value": F.max("_high")}
+    summed = buckets.withColumns({name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()})
+    # A group must keep a span for its totals even if all ranks lie outside it.
+    return _holding_ranks(summed, keys, [f"least(greatest({rank}, 0), value_count - 1)" for rank in ranks])
+
+
 def _narrow(cells: DataFrame, spans: Lookup, ranks: Iterable[str]) -> DataFrame:
     """Cut each span into buckets, and return those that hold a wanted rank as the new spans."""
     keys = [quoted(key) for key in spans.keys]
     # Halves can't overflow. One huge value would leave all others in the first of these even buckets, so a span
     # of many magnitudes is cut on a logarithmic scale as well.
-    even, logarithmic = _steps("{0} / 2"), _steps("signum({0}) * log1p(abs(double({0})))")
+    even, logarithmic = _steps("{0} / 2"), _steps(_LOG_SCALE)
     is_stretched = f"_high / 2 - _low / 2 > {BUCKETS} * (1 + least(abs(double(_low)), abs(double(_high))))"
     inner = f"{even} + if({is_stretched}, {logarithmic}, 0)"
     # The ends get buckets of their own, so that every pass makes progress.
     bucket = F.expr(f"CASE value WHEN _low THEN -1 WHEN _high THEN -2 ELSE {inner} END AS _bucket")
-    buckets = (
-        spans.attach(cells)
-        .where("value BETWEEN _low AND _high")
-        .groupBy(*keys, "value_count", "_before", bucket)
-        .agg(F.count("*").alias("_size"), F.min("value").alias("_low"), F.max("value").alias("_high"))
-    )
-    so_far = Window.partitionBy(*keys, "_before").orderBy("_low").rowsBetween(Window.unboundedPreceding, 0)
-    placed = buckets.withColumn("_before", F.sum("_size").over(so_far) + F.expr("_before - _size"))
-    return placed.where(" OR ".join(map(_holds, ranks))).drop("_bucket")
+    inside = spans.attach(cells).where("value BETWEEN _low AND _high")
+    buckets = inside.groupBy(*keys, "value_count", "_before", bucket).agg(*map(F.expr, _BUCKET_FIGURES))
+    return _holding_ranks(buckets, keys, ranks)
 
 
 def _sorted_values(cells: DataFrame, spans: Lookup) -> DataFrame:
@@ -64,7 +82,11 @@ def _sorted_values(cells: DataFrame, spans: Lookup) -> DataFrame:
 
 
 def order_statistics(
-    cells: DataFrame, keys: Sequence[str], ranks: Mapping[str, str], aggregates: Sequence[Column] = ()
+    cells: DataFrame,
+    keys: Sequence[str],
+    ranks: Mapping[str, str],
+    aggregates: Sequence[Column] = (),
+    few_groups: bool = False,
 ) -> DataFrame:
     """Per group of ``cells``: the ``value`` at each named rank among its sorted non-null values.
 
@@ -72,6 +94,8 @@ def order_statistics(
     ``value_count - 1`` for the last. A rank outside the group gives null. The result also has
     ``value_count``, ``min_value``, ``max_value`` and any further ``aggregates``, which share the
     first pass. There must be at least one key that isn't a literal, such as an unpivot's column name.
+
+    ``few_groups`` says that the groups don't grow with the table. Without ``aggregates``, that saves a pass.
     """
     names = [quoted(key) for key in keys]
     summary = cells.groupBy(*names).agg(
@@ -80,8 +104,11 @@ def order_statistics(
         F.max("value").alias("max_value"),
         *aggregates,
     )
-    whole = summary.selectExpr("*", "0L AS _before", "value_count AS _size", "min_value AS _low", "max_value AS _high")
-    spans = groups = _measured(whole, keys)
+    whole = ("0L AS _before", "value_count AS _size", "min_value AS _low", "max_value AS _high")
+    if few_groups and not aggregates:
+        spans = groups = _measured(_fixed_scale_spans(cells, names, ranks.values()), keys)
+    else:
+        spans = groups = _measured(summary.selectExpr("*", *whole), keys)
     while spans.measured["any_large"]:
         spans = _measured(_narrow(cells, spans, ranks.values()), keys)
 
@@ -93,11 +120,17 @@ def order_statistics(
     if spans.measured["any_mixed"]:
         parts.append(picked(_sorted_values(cells, spans), "get(_values, int(({rank}) - _before))"))
     figures = [F.expr(f"max({name}) AS {name}") for name in map(quoted, (*summary.columns[len(keys) :], *ranks))]
-    return union_by_name(parts).groupBy(*names).agg(*figures)
+    together = union_by_name(parts)
+    is_tiny = few_groups and not spans.measured["any_mixed"]
+    return (together.coalesce(1) if is_tiny else together).groupBy(*names).agg(*figures)
 
 
 def exact_quantiles(
-    cells: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float], aggregates: Sequence[Column] = ()
+    cells: DataFrame,
+    keys: Sequence[str],
+    quantiles: Mapping[str, float],
+    aggregates: Sequence[Column] = (),
+    few_groups: bool = False,
 ) -> DataFrame:
     """Like :func:`order_statistics`, for named quantiles interpolated between neighbouring values."""
     ranks, blends = {}, {}
@@ -106,4 +139,4 @@ def exact_quantiles(
         ranks |= {below: f"floor({position})", above: f"ceil({position})"}
         between = f"{below} * (1 - {position} % 1) + {above} * ({position} % 1)"
         blends[name] = F.expr(f"if({below} = {above}, {below}, {between})")
-    return order_statistics(cells, keys, ranks, aggregates).withColumns(blends).drop(*ranks)
+    return order_statistics(cells, keys, ranks, aggregates, few_groups).withColumns(blends).drop(*ranks)
