@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowmend.functions.columns import quoted
+from rowmend.functions.columns import column, quoted
 from rowmend.scaling.parallel import task_count
 from rowmend.scaling.scratch import checkpoint, checkpoint_and_measure
 
@@ -17,6 +17,10 @@ ROWS_PER_SALT = 100_000
 MAX_SALTED_KEYS = 100_000
 STREAM_SALTS = 16
 
+# A sieve is a Bloom filter of at most so many 64-bit words. At its fullest, a sixth of all unlisted keys get through.
+SIEVE_WORDS = 1 << 19
+MAX_KEYS_PER_WORD = 16
+
 
 def _bytes_sql(value: str, kind: T.DataType, depth: int = 0) -> str:
     """SQL for the room that one value takes in a row."""
@@ -34,11 +38,28 @@ def _bytes_sql(value: str, kind: T.DataType, depth: int = 0) -> str:
     return "8L"
 
 
-def _left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A left join on same-named columns in which null keys match each other."""
     renamed = {key: f"_right_key{i}" for i, key in enumerate(keys)}
     match = F.expr(" AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), match, "left").drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), match, how).drop(*renamed.values())
+
+
+def _sieve_place(key_hash: Column) -> tuple[Column, Column]:
+    """A key's word in a sieve, and the three bits that it sets there."""
+    one = F.lit(1).cast("long")
+    places = [F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    return F.pmod(F.shiftright(key_hash, 18), F.lit(SIEVE_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
+
+
+def _salt_source(rows: DataFrame) -> Column:
+    """What tells the rows of one key apart and, unlike a random number, survives a retry.
+
+    The input partition parts identical rows. Whole numbers, such as ids, part those that share a partition.
+    """
+    numbers = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, T.IntegralType)]
+    return F.hash(F.lit(0), *numbers).cast("long") + F.spark_partition_id()
 
 
 class Lookup:
@@ -57,7 +78,7 @@ class Lookup:
         self.keys, self._rows_per_key = list(keys), rows_per_key
         row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in table.schema)
         size = F.expr(f"coalesce(sum(16L + {row_bytes}), 0)")
-        self.table, self.measured = checkpoint_and_measure(table, bytes=size, **aggregates)
+        self.table, self.measured = checkpoint_and_measure(table, bytes=size, entries=F.count("*"), **aggregates)
 
     @property
     def is_small(self) -> bool:
@@ -67,31 +88,53 @@ class Lookup:
         """``rows`` with the table's other columns added, null where a key isn't listed."""
         return _left_join(rows, F.broadcast(self.table), self.keys) if self.is_small else self._salted_join(rows)
 
+    def sieve(self, rows: DataFrame) -> DataFrame:
+        """``rows`` less most of those whose key isn't listed, without shuffling any. No listed key is lost.
+
+        A small table leaves exactly the listed keys. One with too many keys for a sieve lets all rows through.
+        """
+        if self.is_small:
+            return _left_join(rows, F.broadcast(self.table.select(*map(quoted, self.keys))), self.keys, "left_semi")
+        if self.measured["entries"] > SIEVE_WORDS * MAX_KEYS_PER_WORD:
+            return rows
+        word, bits = _sieve_place(self._key_hash)
+        words = checkpoint(self.table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+        may_be_listed = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+        return rows.join(F.broadcast(words), may_be_listed, "left_semi")
+
+    @property
+    def _key_hash(self) -> Column:
+        """Equal keys of different types hash differently, so all are hashed in the table's types."""
+
+        def as_listed(key: str) -> Column:
+            kind = self.table.schema[key].dataType
+            return column(key).try_cast(kind) if isinstance(kind, T.AtomicType) else column(key)
+
+        return F.xxhash64(*map(as_listed, self.keys))
+
     def _salted_join(self, rows: DataFrame) -> DataFrame:
         if rows.isStreaming:
             left, right = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, self.table))
         else:
-            key_hash = F.xxhash64(*map(quoted, self.keys))
-            heavy = F.broadcast(self._heavy_keys(rows, key_hash))
+            heavy, listed_hash = F.broadcast(self._heavy_keys(rows)), F.col("_key_hash")
             left, right = (
-                side.join(heavy, key_hash == F.col("_key_hash"), "left").drop("_key_hash").fillna({"_salts": 1})
+                side.join(heavy, self._key_hash == listed_hash, "left").drop("_key_hash").fillna({"_salts": 1})
                 for side in (rows, self.table)
             )
-        # The input partition tells identical rows apart and, unlike a random salt, survives a retry.
-        left = left.withColumn("_salt", F.expr("pmod(spark_partition_id(), _salts)")).drop("_salts")
+        left = left.withColumn("_salt", F.pmod(_salt_source(rows), F.col("_salts")).cast("int")).drop("_salts")
         right = right.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))")).drop("_salts")
         return _left_join(left, right.hint("merge"), [*self.keys, "_salt"]).drop("_salt")
 
-    def _heavy_keys(self, rows: DataFrame, key_hash: Column) -> DataFrame:
+    def _heavy_keys(self, rows: DataFrame) -> DataFrame:
         """The hashes of the heaviest keys, and the number of tasks to spread each over.
 
         Any key beyond the first ``MAX_SALTED_KEYS`` has too small a share of the rows to matter.
         """
         if self._rows_per_key:
-            weights = self.table.groupBy(key_hash).agg(F.max(quoted(self._rows_per_key)))
+            weights = self.table.groupBy(self._key_hash).agg(F.max(quoted(self._rows_per_key)))
         else:
             rate = min(1.0, 100 / ROWS_PER_SALT)
-            weights = rows.sample(rate, seed=0).groupBy(key_hash).agg(F.count("*") / rate)
+            weights = rows.sample(rate, seed=0).groupBy(self._key_hash).agg(F.count("*") / rate)
         heavy = weights.toDF("_key_hash", "weight").where(f"weight > {ROWS_PER_SALT}")
         salts = f"int(least(ceil(weight / {ROWS_PER_SALT}), {4 * task_count(rows.sparkSession)})) AS _salts"
         return checkpoint(heavy.orderBy(F.desc("weight")).limit(MAX_SALTED_KEYS).selectExpr("_key_hash", salts))
@@ -117,15 +160,16 @@ class Constants:
         return rows.withColumns(self._values)
 
 
-def _marked(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return Lookup(listed.select(*map(quoted, keys), F.lit(True).alias("_listed")), keys).attach(rows)
+def _marks(listed: DataFrame, keys: Sequence[str]) -> Lookup:
+    return Lookup(listed.select(*map(quoted, keys), F.lit(True).alias("_listed")), keys)
 
 
 def with_keys_in(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is in ``listed``, which holds each key once."""
-    return _marked(rows, listed, keys).where("_listed").drop("_listed")
+    marks = _marks(listed, keys)
+    return marks.attach(rows if marks.is_small else marks.sieve(rows)).where("_listed").drop("_listed")
 
 
 def without_keys_in(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``listed``."""
-    return _marked(rows, listed, keys).where("_listed IS NULL").drop("_listed")
+    return _marks(listed, keys).attach(rows).where("_listed IS NULL").drop("_listed")

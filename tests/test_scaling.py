@@ -10,11 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rowmend.scaling import nearest
+from rowmend.scaling import lookup, nearest, quantiles
 from rowmend.scaling.components import connected_components
 from rowmend.scaling.copies import repeat_rows
 from rowmend.scaling.kdforest import KdForest
-from rowmend.scaling.lookup import Lookup
+from rowmend.scaling.lookup import Lookup, with_keys_in
 from rowmend.scaling.nearest import Nearest, PointIndex
 from rowmend.scaling.ordering import number_rows, running_total
 from rowmend.scaling.quantiles import exact_quantiles, order_statistics
@@ -72,6 +72,31 @@ def test_a_large_lookup_with_several_rows_per_heavy_key_repeats_none(table, tiny
     assert_rows(found.groupBy("v").count(), [("a", 100), ("b", 100)])
 
 
+def test_a_heavy_key_that_lies_in_one_partition_is_spread_too(spark, table, tiny_limits, unmerged_partitions):
+    rows = spark.range(900, numPartitions=1).selectExpr("7L AS k", "id", "map(id, id) AS unhashable")
+    found = Lookup(table([(k, -k) for k in range(800)], "k long, v long"), ["k"]).attach(rows)
+    placed = found.select("id", "v", F.spark_partition_id().alias("task")).collect()
+    assert_rows([row[:2] for row in placed], [(number, -7) for number in range(900)])
+    assert len({row.task for row in placed}) > 2
+
+
+def test_a_large_lookup_matches_keys_of_a_wider_type(table, tiny_limits):
+    rows = table([(7,)] * 300 + [(1 << 40,)], "k long").repartition(12)
+    values = table([(k, -k) for k in range(800)], "k int, v long")
+    assert_rows(Lookup(values, ["k"]).attach(rows), [(7, -7)] * 300 + [(1 << 40, None)])
+    assert_rows(with_keys_in(rows, values, ["k"]), [(7,)] * 300)
+
+
+@pytest.mark.parametrize("words, most_let_through", [(128, 2_000), (1, 20_001)])
+def test_a_sieve_loses_no_listed_key(spark, table, tiny_limits, monkeypatch, words, most_let_through):
+    monkeypatch.setattr(lookup, "SIEVE_WORDS", words)
+    listed, rows = [None, *range(0, 20_000, 25)], table(zip([None, *range(20_000)]), "k long")
+    sieved = Lookup(table(zip(listed), "k long"), ["k"]).sieve(rows)
+    assert "hashpartitioning" not in physical_plan(sieved)
+    passed = [row.k for row in sieved.collect()]
+    assert set(listed) <= set(passed) and len(set(passed)) == len(passed) <= most_let_through
+
+
 def test_row_numbers_and_running_totals_continue_across_ranges(table, unmerged_partitions):
     rows = [(group, order, order % 7) for group, size in (("a", 300), (None, 20), ("b", 1)) for order in range(size)]
     df, sizes = table(rows[::-1], "g string, o int, w int"), Counter(group for group, *_ in rows)
@@ -88,7 +113,8 @@ def test_a_row_repeated_very_often_is_written_by_several_tasks(table):
     assert_rows(per_row.agg(F.count("*"), F.count_distinct("task")), [("a", 20_001, 4), ("b", 2, 1)])
 
 
-def test_quantiles_are_exact_on_hostile_distributions(table, tiny_limits):
+@pytest.mark.parametrize("few_groups", [False, True])
+def test_quantiles_are_exact_on_hostile_distributions(table, tiny_limits, few_groups):
     dice = np.random.default_rng(1)
     groups = {
         "normal": dice.normal(size=1500),
@@ -100,15 +126,27 @@ def test_quantiles_are_exact_on_hostile_distributions(table, tiny_limits):
         None: np.array([5.0]),
     }
     cells = table([("gaps", None), *((g, v) for g, values in groups.items() for v in values)], "g string, value double")
-    found = exact_quantiles(cells, ["g"], {"q1": 0.25, "q2": 0.5, "q3": 0.75}).drop("min_value", "max_value")
-    expected = [(g, len(values), *np.quantile(values, [0.25, 0.5, 0.75]).tolist()) for g, values in groups.items()]
-    assert_rows(found, [("gaps", 0, None, None, None), *expected])
+    found = exact_quantiles(cells, ["g"], {"q1": 0.25, "q2": 0.5, "q3": 0.75}, few_groups=few_groups)
+    shares = [0, 1, 0.25, 0.5, 0.75]
+    expected = [(g, len(values), *np.quantile(values, shares).tolist()) for g, values in groups.items()]
+    assert_rows(found, [("gaps", 0, *[None] * len(shares)), *expected])
+
+
+def test_the_median_of_many_half_point_marks_takes_one_pass(spark, monkeypatch):
+    monkeypatch.delattr(quantiles, "_narrow")
+    monkeypatch.delattr(quantiles, "_sorted_values")
+    monkeypatch.setattr(quantiles, "SMALL_SPAN", 10)
+    cells = spark.range(201 * 200).selectExpr("id % 2 AS g", "id % 201 / 2 AS value")
+    assert_rows(exact_quantiles(cells, ["g"], {"median": 0.5}, few_groups=True).select("median"), [(50.0,)] * 2)
 
 
-def test_order_statistics_end_on_infinite_values(table, tiny_limits):
+@pytest.mark.parametrize("few_groups", [False, True])
+def test_order_statistics_end_on_infinite_values(table, tiny_limits, few_groups):
     cells = table([(0, value) for value in (-np.inf, *range(200), np.inf)], "g int, value double")
-    found = order_statistics(cells, ["g"], {"tenth": "10", "last": "value_count - 1", "beyond": "value_count"})
-    assert found.select("tenth", "last", "beyond").first() == (9.0, np.inf, None)
+    ranks = {"tenth": "10", "last": "value_count - 1", "beyond": "value_count"}
+    assert order_statistics(cells, ["g"], ranks, few_groups=few_groups).select(*ranks).first() == (9.0, np.inf, None)
+    only_beyond = order_statistics(cells, ["g"], {"beyond": "value_count"}, few_groups=few_groups)
+    assert_rows(only_beyond, [(0, 202, -np.inf, np.inf, None)])
 
 
 def test_components_match_a_plain_search(table, tiny_limits):
