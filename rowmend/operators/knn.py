@@ -100,12 +100,23 @@ class Neighbourhood:
         return [_Search(donor, shared, donated) for donated in ([sum(wanted)] if self.unique else wanted)]
 
 
-def _pattern_counts(df: DataFrame, hood: Neighbourhood) -> tuple[dict[int, int], dict[int, int]]:
+class _PatternCounts(NamedTuple):
     """The rows of each pattern, and its distinct receivers. There are at most two to the power of the features."""
+
+    rows: dict[int, int]
+    distinct: dict[int, int]
+
+
+def _pattern_counts(df: DataFrame, hood: Neighbourhood) -> _PatternCounts:
     position = F.when(hood.has_gap, F.xxhash64(*map(quoted, hood.features)))
     positions = df.groupBy(hood.pattern.alias("pattern"), position).count()
     counts = positions.groupBy("pattern").agg(F.sum("count"), F.count("*")).collect()
-    return {pattern: rows for pattern, rows, _ in counts}, {pattern: distinct for pattern, _, distinct in counts}
+    return _PatternCounts({row[0]: row[1] for row in counts}, {row[0]: row[2] for row in counts})
+
+
+def _every_gap_has_donors(hood: Neighbourhood, patterns: Iterable[int]) -> bool:
+    gaps = [(receiver, bit) for receiver in patterns for bit in map(hood.bit, hood.targets) if not receiver & bit]
+    return all(any(donor & bit and donor & receiver for donor in patterns) for receiver, bit in gaps)
 
 
 def _in_searches(
@@ -142,7 +153,7 @@ class Donors(NamedTuple):
     def of(cls, df: DataFrame, hood: Neighbourhood) -> "Donors":
         """The donors for receivers of any pattern, for filling other rows later."""
         rows = as_doubles(df, hood.features)
-        return _donors_among(rows, _pattern_counts(rows, hood)[0], range(1 << len(hood.features)), hood, ())
+        return _donors_among(rows, _pattern_counts(rows, hood).rows, range(1 << len(hood.features)), hood, ())
 
     def tables(self) -> dict[str, DataFrame]:
         """What to save for :meth:`load`."""
@@ -209,9 +220,11 @@ def _offers_from_index(
     return stack(found, per_target, keep=[*receiver, "donor_id", "nearness"]).where("donor_value IS NOT NULL")
 
 
-def _neighbours(rows: DataFrame, hood: Neighbourhood, by: Sequence[str], donors: Donors | None) -> DataFrame:
+def _neighbours(
+    rows: DataFrame, patterns: _PatternCounts, hood: Neighbourhood, by: Sequence[str] = (), donors: Donors | None = None
+) -> DataFrame:
     """The ranked donors of each distinct receiver and ``column_name``."""
-    counts, distinct = _pattern_counts(rows, hood)
+    counts, distinct = patterns
     offered = donors.patterns if donors else counts
     asking = [pattern for pattern in counts if any(hood.searches(pattern, donor) for donor in offered)]
     rare = [] if by or donors else _rare_patterns(distinct, asking)
@@ -239,7 +252,8 @@ def list_neighbours(df: DataFrame, hood: Neighbourhood) -> DataFrame:
     Euclidean distance scaled up from the shared features to all of them.
     """
     rows = as_doubles(df, hood.features)
-    listed = Lookup(_neighbours(rows, hood, (), None), hood.features).attach(rows.where(hood.has_gap))
+    found = _neighbours(rows, _pattern_counts(rows, hood), hood)
+    listed = Lookup(found, hood.features).attach(rows.where(hood.has_gap))
     distance = F.expr(f"sqrt({len(hood.features)} * nearness)")
     return listed.where("neighbour_rank IS NOT NULL").withColumn("distance", distance).drop("nearness")
 
@@ -253,17 +267,21 @@ def neighbour_fillers(
 ) -> list[Filler]:
     """What fills these rows, whose features are doubles: the means of their neighbours, then ``fallback``.
 
-    By default the donors are the rows themselves, and the fallback is their mean.
+    By default the donors are the rows themselves, and the fallback is their mean. It is left out if no gap needs it.
     """
     if by and donors:
         raise ValueError("saved donors have no groups")
     keys, gifts = [*by, *hood.features], dict(zip(hood.targets, hood.gifts))
+    patterns = _pattern_counts(rows, hood)
 
     def neighbour_means() -> Filler:
         target, value = F.expr("column_name"), F.expr("donor_value")
         per_target = [F.avg(F.when(target == name, value)).alias(gift) for name, gift in gifts.items()]
-        return Filler(_neighbours(rows, hood, by, donors).groupBy(*map(quoted, keys)).agg(*per_target), keys, gifts)
+        found = _neighbours(rows, patterns, hood, by, donors)
+        return Filler(found.groupBy(*map(quoted, keys)).agg(*per_target), keys, gifts)
 
+    if not (by or donors) and _every_gap_has_donors(hood, patterns.rows):
+        return [neighbour_means()]
     return side_by_side(
         rows.sparkSession, neighbour_means, lambda: fallback or Filler(means(rows, hood.targets, by), by)
     )

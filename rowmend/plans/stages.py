@@ -100,10 +100,10 @@ def _write_repair(draft: Draft, raw: DataFrame, vocabulary: Vocabulary, with_lis
     def save_clean() -> DataFrame:
         return draft.replace("clean_data", repair.clean)
 
-    def score(name: str, records: DataFrame) -> DataFrame:
-        card = _scores(records)
-        draft.replace(name, card.where(f"NOT {_IS_OVERALL}").drop("description"))
-        return card
+    def save_scores(before: DataFrame, clean: DataFrame) -> None:
+        cards = {"scores_before": before, "scores_after": _scores(clean)}
+        dimensions = {name: card.where(f"NOT {_IS_OVERALL}").drop("description") for name, card in cards.items()}
+        draft.replace_all(dimensions | {"score_comparison": compare(*cards.values())})
 
     def give_account(clean: DataFrame) -> None:
         summary = repair_summary(repair, clean)
@@ -112,9 +112,8 @@ def _write_repair(draft: Draft, raw: DataFrame, vocabulary: Vocabulary, with_lis
         else:
             draft.notes["repair_summary"] = [row.asDict() for row in summary.collect()]
 
-    clean, before = side_by_side(spark, save_clean, partial(score, "scores_before", raw))
-    after, _ = side_by_side(spark, partial(score, "scores_after", clean), partial(give_account, clean))
-    draft.replace("score_comparison", compare(before, after))
+    clean, before = side_by_side(spark, save_clean, partial(_scores, raw))
+    side_by_side(spark, partial(save_scores, before, clean), partial(give_account, clean))
 
 
 def profile_stage(raw: DataFrame, output: str) -> Bundle:
