@@ -4,6 +4,7 @@ A scan is one projection of built-in functions. It shuffles nothing, so no sourc
 """
 
 import operator
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ from rowmend.llm.expressions import let, record, running
 RANDOM = "random"
 # Letters of one case, or digits alone, show no encoding.
 _WORD_OR_NUMBER = "^(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)=*$"
+# Java looks listed characters up in one table, but tries ranges one after the other.
+_ALPHANUMERIC = string.ascii_letters + string.digits
 
 
 @dataclass(frozen=True)
@@ -35,12 +38,14 @@ class SecretPattern:
 KNOWN_SHAPES = (
     SecretPattern(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        # The look-ahead spares nearly every position the five alternatives.
+        "(?i)(?=[psta][aeop][scki])"
+        r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
     SecretPattern("access", "AKIA[A-Z0-9]{16,}"),
-    SecretPattern("hex", "[0-9a-f]{24,}"),
+    SecretPattern("hex", "[0123456789abcdef]{24,}"),
 )
 
 
@@ -114,11 +119,11 @@ def _tested_tokens(text: Column, settings: RandomnessSettings) -> Column:
         )
 
     def whole_and_parts(token: Column) -> Column:
-        parts = tokens(token["value"], f"[A-Za-z0-9]{{{settings.min_length},}}", token["start"])
+        parts = tokens(token["value"], f"[{_ALPHANUMERIC}]{{{settings.min_length},}}", token["start"])
         is_settled = (token["deviation"] <= settings.max_deviation) | ~token["value"].rlike("[+/_-]")
         return F.when(is_settled, F.array(token)).otherwise(F.array_prepend(parts, token))
 
-    stretches = tokens(text, f"[A-Za-z0-9+/_-]{{{settings.min_length},}}={{0,2}}", F.lit(0))
+    stretches = tokens(text, f"[{_ALPHANUMERIC}+/_-]{{{settings.min_length},}}={{0,2}}", F.lit(0))
     return F.flatten(F.transform(stretches, whole_and_parts))
 
 

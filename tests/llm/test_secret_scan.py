@@ -38,7 +38,7 @@ def scan(table):
 def test_known_shapes_equal_brute_force(scan):
     chance = random.Random(1)
     parts = ["token", "PassWord", "api_key", "apikey", "ſecret", "toKen", "=", ":", " ", '"', "'", "\n", "é", "😀"]
-    parts += ["AKIA", "ABCD1234", "abcdef012345", "x.y", "token=", "secret: "]
+    parts += ["AKIA", "ABCD1234", "abcdef012345", "x.y", "token=", "secret: ", "PASSWD=", "Api_Key:"]
     texts = [None, "", "token=token:abcdefg", "😀 token = '" + "a1" * 20, "password=abcdef " * 20_000]
     texts += ["".join(chance.choices(parts, k=60)) for _ in range(400)]
     for text, spans in zip(texts, scan(texts)):
