@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from rowmend.functions.columns import column
 from rowmend.llm.expressions import ascii_lower, record
 from rowmend.llm.passthrough import Passthrough
-from rowmend.scaling.lookup import Lookup, with_keys_in
+from rowmend.scaling.lookup import Lookup
 
 ACTIONS = ("allow", "block")
 SCOPES = ("site", "host", "url")
@@ -95,7 +95,7 @@ def index_rules(rules: DataFrame, addresses: DataFrame) -> DataFrame:
     Of equally rare tokens the longest is taken.
     """
     choices = _compiled(rules).withColumn("token", F.explode("tokens")).drop("tokens")
-    in_rules = with_keys_in(_address_tokens(addresses), choices.select("token").distinct(), ["token"])
+    in_rules = Lookup(choices.select("token").distinct(), ["token"]).sieve(_address_tokens(addresses))
     frequencies = Lookup(in_rules.groupBy("token").agg(F.count("*").alias("addresses")), ["token"])
     rarest = F.min(F.struct(F.coalesce("addresses", F.lit(0)), -F.length("token"), "token"))["token"]
     return frequencies.attach(choices).groupBy("action", "scope", "rule", "regex").agg(rarest.alias("token"))
@@ -129,8 +129,12 @@ def _with_winner_inline(rows: DataFrame, index: DataFrame, size: int) -> DataFra
 
 
 def _with_winner_joined(rows: DataFrame, index: Lookup) -> DataFrame:
-    """A large index is joined to the tokens of the distinct addresses, and the winners are joined back."""
-    candidates, rule = index.attach(_address_tokens(rows.select("address").distinct())), F.struct(*index.table.columns)
+    """A large index is joined to the tokens of the distinct addresses, and the winners are joined back.
+
+    Most tokens have no rule filed under them, and are sieved out before they carry their address into the join.
+    """
+    tokens = index.sieve(_address_tokens(rows.select("address").distinct()))
+    candidates, rule = index.attach(tokens), F.struct(*index.table.columns)
     winners = candidates.where(_fits(rule)).groupBy("address").agg(F.max(_precedence(rule)).alias("winner"))
     return Lookup(winners, ["address"]).attach(rows)
 
