@@ -75,7 +75,7 @@ def permuted(index: Column, size: int, seed: int) -> Column:
     return F.aggregate(pivots, index.cast("long"), swap_or_not)
 
 
-def by_chance(chance: float, seed: int, purpose: str, *key: Column | str) -> Column:
+def by_chance(chance: float | Column, seed: int, purpose: str, *key: Column | str) -> Column:
     """True for about that share of keys, and for the same ones on every run."""
     scale = 1 << 52
     return F.pmod(random_bits(seed, purpose, *key), F.lit(scale)) < chance * scale

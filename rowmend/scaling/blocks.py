@@ -1,6 +1,6 @@
 """The part of the nearest-neighbour join that runs inside tasks: finding a row's blocks, and searching one."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -40,27 +40,30 @@ class BlockLayout:
             self.forest = KdForest(_positions(sample, axes), _tree_of(sample, self.spaces), leaf_size)
             self.forest.cover_all_space()
 
-    def place(self, rows: pa.Table, k: int | None) -> pa.Table:
+    def place(self, rows: pa.Table, k: int | None) -> Iterator[pa.Table]:
         """Points (``k`` is None) in their block, or queries in each block that can hold one of their ``k`` nearest.
 
         The rows' ``_block`` becomes that of the new block within their old one, and their squared
-        ``_reach`` is narrowed to what the sample shows to be enough.
+        ``_reach`` is narrowed to what the sample shows to be enough. A query may go to very many
+        blocks, so the result comes in pieces, at least one.
         """
         trees, positions = _tree_of(rows, self.spaces), _positions(rows, self.axes)
         reach, whole, cut = rows["_reach"].to_numpy().copy(), np.flatnonzero(trees < 0), np.flatnonzero(trees >= 0)
-        found = [(whole, rows["_space_hash"].to_numpy()[whole] % self.shared_blocks)]
+        outer, carried = rows["_block"].to_numpy(), rows.drop_columns(["_block", "_reach"]).combine_chunks()
+
+        def placed(row: np.ndarray, inner: np.ndarray) -> pa.Table:
+            numbered = carried.take(row).append_column("_block", [outer[row] * BLOCKS_PER_BLOCK + inner])
+            return numbered.append_column("_reach", [reach[row]]).select(rows.column_names)
+
+        yield placed(whole, rows["_space_hash"].to_numpy()[whole] % self.shared_blocks)
         for start in range(0, len(cut), QUERIES_AT_ONCE):
             some = cut[start : start + QUERIES_AT_ONCE]
             if k is None:
-                row, leaf = slice(None), self.forest.home(positions[some], trees[some])
+                yield placed(some, self.shared_blocks + self.forest.home(positions[some], trees[some]))
             else:
                 reach[some] = np.minimum(reach[some], self.forest.reach(positions[some], trees[some], k))
-                row, leaf = self.forest.leaves_within(positions[some], trees[some], reach[some])
-            found.append((some[row], self.shared_blocks + leaf))
-        row, inner = map(np.concatenate, zip(*found))
-        block = rows["_block"].to_numpy()[row] * BLOCKS_PER_BLOCK + inner
-        placed = rows.drop_columns(["_block", "_reach"]).take(row)
-        return placed.append_column("_block", [block]).append_column("_reach", [reach[row]]).select(rows.column_names)
+                for row, leaf in self.forest.leaves_within(positions[some], trees[some], reach[some]):
+                    yield placed(some[row], self.shared_blocks + leaf)
 
 
 def _in_tie_order(points: pa.Table, axes: Sequence[str], order_by: Sequence[str], k: int) -> pa.Table:

@@ -4,8 +4,13 @@ The nearest-neighbour join uses them twice: over a sample to cut space into bloc
 block inside a task. The method is from Friedman, Bentley and Finkel, ACM TOMS 3(3), 1977.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
+# Pairs of a query and a node that are looked at together. One query may have a whole tree within its reach.
+VISITS_AT_ONCE = 8_192
+
 
 def _runs(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Spell out ranges of integers: for each member, the number of its range and its value."""
@@ -121,17 +126,24 @@ class KdForest:
         """A squared distance within which each query is sure to find ``k`` points, or infinity."""
         return self._kth_in_leaf(queries, self._promising_leaf(queries, trees), k)
 
-    def leaves_within(self, queries: np.ndarray, trees: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query's index and a leaf whose region lies within its squared ``reach``."""
-        query, node = np.arange(len(queries)), trees.astype(np.int64)
-        found = [(query[:0], node[:0])]
-        while len(query):
+    def leaves_within(
+        self, queries: np.ndarray, trees: np.ndarray, reach: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a query's index and a leaf whose region lies within its squared ``reach``, in bounded pieces."""
+        waiting = [(np.arange(len(queries)), trees.astype(np.int64))]
+        while waiting:
+            query, node = waiting.pop()
+            if len(query) > VISITS_AT_ONCE:
+                waiting.extend(zip(np.array_split(query, 2), np.array_split(node, 2)))
+                continue
             near = _squared_gap(_rows(queries, query), *self.regions, node) <= reach[query]
             query, node = query[near], node[near]
             left = self.left[node]
-            found.append((query[left < 0], node[left < 0]))
-            query, node = np.repeat(query[left >= 0], 2), (left[left >= 0, None] + (0, 1)).ravel()
-        return tuple(map(np.concatenate, zip(*found)))
+            is_leaf = left < 0
+            if is_leaf.any():
+                yield query[is_leaf], node[is_leaf]
+            if not is_leaf.all():
+                waiting.append((np.repeat(query[~is_leaf], 2), (left[~is_leaf, None] + (0, 1)).ravel()))
 
     def nearest(
         self, queries: np.ndarray, trees: np.ndarray, k: int, reach: np.ndarray
@@ -141,13 +153,15 @@ class KdForest:
         Equally near points go by their index.
         """
         reach = np.minimum(reach, self.reach(queries, trees, k))
-        query, leaf = self.leaves_within(queries, trees, reach)
-        pair, slot = _runs(self.start[leaf], self.size[leaf])
-        query = query[pair]
-        squared = self._squared_distance(queries, query, slot)
-        near = squared <= reach[query]
-        query, point, squared = query[near], self.order[slot[near]], squared[near]
-        ranked = np.lexsort((point, squared, query))
-        counts = np.bincount(query, minlength=len(queries))
-        kept = ranked[_runs(np.cumsum(counts) - counts, np.minimum(counts, k))[1]]
-        return query[kept], point[kept], squared[kept]
+        best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        for query, leaf in self.leaves_within(queries, trees, reach):
+            pair, slot = _runs(self.start[leaf], self.size[leaf])
+            query = query[pair]
+            squared = self._squared_distance(queries, query, slot)
+            near = squared <= reach[query]
+            query, point, squared = map(np.concatenate, zip(best, (query[near], self.order[slot[near]], squared[near])))
+            ranked = np.lexsort((point, squared, query))
+            counts = np.bincount(query, minlength=len(queries))
+            kept = ranked[_runs(np.cumsum(counts) - counts, np.minimum(counts, k))[1]]
+            best = query[kept], point[kept], squared[kept]
+        return best

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
@@ -79,14 +79,21 @@ def _draw_sample(points: DataFrame, wanted: Nearest, rate: float) -> tuple[pa.Ta
     """A sample of the points that will be shuffled, and whether positions are crowded.
 
     One pass draws both a sample of rows and one of positions. If the first shows crowding, every
-    position will be cut down to about the same weight, and the second is the one to go by.
+    position will be cut down to ``k`` points, and the second is the one to go by. A position's chance
+    grows with the points that it keeps, so that blocks of repeated positions are no larger than others.
     """
-    draws = {"as_position": by_chance(rate, 0, "blocks", "space", *wanted.axes), "as_row": F.rand(0) < rate}
+
+    def as_position(kept: int | Column) -> Column:
+        return by_chance(kept * rate, 0, "blocks", "space", *wanted.axes)
+
     drawn = (
-        points.withColumns(draws)
-        .where("as_position OR as_row")
-        .groupBy("space", *wanted.axes, "as_position")
-        .agg(F.count_if("as_row").alias("hits"))
+        points.withColumn("as_row", F.rand(0) < rate)
+        .where(as_position(wanted.k) | F.col("as_row"))
+        .groupBy("space", *wanted.axes)
+        .agg(F.count_if("as_row").alias("hits"), F.least(F.count("*"), F.lit(wanted.k)).alias("kept"))
+        .withColumn("as_position", as_position(F.col("kept")))
+        .where("as_position OR hits > 0")
+        .drop("kept")
         .toArrow()
     )
     is_crowded = bool(drawn["hits"].to_numpy().max(initial=0) > wanted.k)
@@ -163,10 +170,12 @@ class PointIndex:
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks = pickle.loads(shipped.value)
             for batch in batches:
-                yield from blocks.place(pa.table(batch), k).to_batches()
+                for piece in blocks.place(pa.table(batch), k):
+                    yield from piece.to_batches()
 
         def place_again(rows: pa.Table, sample: pa.Table) -> pa.Table:
-            return BlockLayout(sample, axes, leaf_size, len(sample) // leaf_size + 1).place(rows.select(names), k)
+            blocks = BlockLayout(sample, axes, leaf_size, len(sample) // leaf_size + 1)
+            return pa.concat_tables(blocks.place(rows.select(names), k))
 
         placed = unplaced.mapInArrow(place, unplaced.schema)
         if self._fine_sample is not None:

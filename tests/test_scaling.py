@@ -1,6 +1,7 @@
 """The building blocks against brute force, mostly with limits so low that their large-table paths run."""
 
 import itertools
+import tracemalloc
 from collections import Counter, defaultdict
 from types import SimpleNamespace
 
@@ -201,3 +202,28 @@ def test_the_nearest_neighbour_join_is_exact_across_blocks(table, tiny_limits, m
         for i, query in enumerate(queries[space])
     }
     assert {key: [point for _, point in sorted(candidates)[:5]] for key, candidates in found.items()} == expected
+
+
+def _with_peak_megabytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1] >> 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_queries_with_every_point_in_reach_are_answered_in_little_memory():
+    # From so far away all distances round to the same number.
+    points, queries = np.random.default_rng(4).random((4_000, 2)), np.full((1_000, 2), 1e18)
+    forest, trees = KdForest(points, np.zeros(4_000, int), 16), np.zeros(1_000, int)
+    (_, point, _), peak = _with_peak_megabytes(lambda: forest.nearest(queries, trees, 5, np.full(1_000, np.inf)))
+    assert point.tolist() == [0, 1, 2, 3, 4] * 1_000
+    assert peak < 30
+
+
+def test_blocks_of_repeated_positions_are_no_larger_than_others(table, monkeypatch):
+    monkeypatch.setattr(nearest, "MAX_BLOCK", 2_000)
+    points = table([(0, float(min(i // 5, 10_000)), i) for i in range(60_000)], "space int, x double, id int")
+    placed = PointIndex.build(points, Nearest(["x"], ["id"], 5), 60_000).tables()["points"]
+    sizes = [size for _, size in placed.groupBy("_block").count().collect()]
+    assert sum(sizes) == 50_005 and max(sizes) <= 3_000
