@@ -11,7 +11,7 @@
 4. The queries of each block are counted. A block without any is not shuffled, and one with too
    many is searched by several tasks. A task gives at most ``k`` candidates per query.
 
-From some billions of points on, a bounded sample can't cut blocks small enough. Each block
+From about a billion points on, a bounded sample can't cut blocks small enough. Each block
 is then cut again inside tasks, by a finer sample that stays on the cluster.
 """
 
@@ -36,9 +36,10 @@ from rowmend.scaling.shipping import ship_with_tasks
 
 ship_with_tasks(BlockLayout.__module__, KdForest.__module__)
 
-# A task holds one block's points, and at most as many queries, in memory at a time.
+# A task holds one block's points, and at most as many queries, in memory at a time. With the tree and
+# the answers that is about a kilobyte a point, outside the JVM's heap and on every core.
 MIN_BLOCK = 4_096
-MAX_BLOCK = 250_000
+MAX_BLOCK = 50_000
 BLOCKS_PER_TASK = 4
 MAX_TASKS = 100_000
 

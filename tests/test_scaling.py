@@ -6,12 +6,14 @@ from collections import Counter, defaultdict
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rowmend.scaling import lookup, nearest, quantiles
+from rowmend.scaling.blocks import search_block
 from rowmend.scaling.components import connected_components
 from rowmend.scaling.copies import repeat_rows
 from rowmend.scaling.kdforest import KdForest
@@ -227,3 +229,12 @@ def test_blocks_of_repeated_positions_are_no_larger_than_others(table, monkeypat
     placed = PointIndex.build(points, Nearest(["x"], ["id"], 5), 60_000).tables()["points"]
     sizes = [size for _, size in placed.groupBy("_block").count().collect()]
     assert sum(sizes) == 50_005 and max(sizes) <= 3_000
+
+
+def test_a_full_block_of_a_very_large_table_is_searched_in_little_memory(spark):
+    _, size = nearest._split_up(spark.range(1), 10**9)
+    dice, space = np.random.default_rng(5), {"space": np.zeros(size, int)}
+    points = pa.table(space | {axis: dice.random(size) for axis in "xyz"} | {"id": np.arange(size)})
+    queries = pa.table(space | {axis: dice.random(size) for axis in "xyz"} | {"_reach": np.full(size, np.inf)})
+    (*_, squared), peak = _with_peak_megabytes(lambda: search_block(queries, points, "xyz", ["id"], 5))
+    assert len(squared) == 5 * size and peak < 50
