@@ -49,6 +49,12 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns({name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in floats})
 
 
+def unsigned_zeros(df: DataFrame) -> DataFrame:
+    """Turn -0.0 into 0.0, as grouping does with its keys."""
+    floats = _columns_of(df, T.FloatType, T.DoubleType)
+    return df.withColumns({name: column(name) + F.lit(0).cast(df.schema[name].dataType) for name in floats})
+
+
 def number_sql(name: str) -> str:
     """SQL for a numeric column as a double that is null where it is missing."""
     return f"nanvl(double({quoted(name)}), NULL)"

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowmend.functions.columns import column, nan_to_null, quoted
+from rowmend.functions.columns import column, nan_to_null, quoted, unsigned_zeros
 from rowmend.functions.keys import compact, fingerprint
 from rowmend.functions.numbers import percent_without, total
 from rowmend.operators.labels import Vocabulary
@@ -100,6 +100,22 @@ def keep_first(df: DataFrame, row_id: str | None, count_as: str = "copies") -> D
     return firsts.select(*map(quoted, df.columns), count_as)
 
 
+def mark_possible_copies(df: DataFrame, columns: Sequence[str], mark_as: str) -> DataFrame:
+    """Add a column that is true for every row that agrees with another in ``columns``, and may be for others.
+
+    NaN becomes null. Only a 64-bit hash of each row is shuffled.
+    """
+    hashed = nan_to_null(df).withColumn("_hash", F.xxhash64(F.lit(0), *map(quoted, columns)))
+    repeated = Lookup(hashed.groupBy("_hash").count().where("count > 1").select("_hash"), ["_hash"])
+    return repeated.mark(hashed, mark_as).drop("_hash")
+
+
+def keep_first_of_marked(df: DataFrame, mark: str, row_id: str | None, count_as: str = "copies") -> DataFrame:
+    """:func:`keep_first` for a table in which every row with a copy has the ``mark``. The others are not shuffled."""
+    single = unsigned_zeros(nan_to_null(df.where(~column(mark)))).withColumn(count_as, F.lit(1))
+    return keep_first(df.where(column(mark)), row_id, count_as).unionByName(single)
+
+
 def drop_duplicates(df: DataFrame, row_id: str | None = None) -> DataFrame:
     """One of each set of equal rows. A surrogate ``row_id`` isn't compared, and the smallest stays."""
     return keep_first(df, row_id, "_copies").drop("_copies")

@@ -5,7 +5,7 @@ copies don't weigh on any statistic. Caps come before fills, so that impossible
 them. Simple fills come before neighbour fills, which use the filled columns as features.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmend.functions.columns import as_doubles, column, nan_to_null, quoted, require_columns, text_columns
-from rowmend.functions.keys import fingerprint, row_key
+from rowmend.functions.keys import LONG_TEXT_BYTES, fingerprint, row_key
 from rowmend.functions.numbers import round_to_int, total
-from rowmend.operators.duplicates import keep_first
+from rowmend.operators.duplicates import keep_first, keep_first_of_marked, mark_possible_copies
 from rowmend.operators.impute import Filler, fill_in_turn, in_one_join, means, medians, modes
 from rowmend.operators.knn import Donors, Neighbourhood, neighbour_fillers
 from rowmend.operators.labels import Vocabulary
@@ -25,6 +25,8 @@ from rowmend.scaling.lookup import Lookup
 from rowmend.scaling.parallel import side_by_side
 from rowmend.scaling.scratch import stage, stage_and_measure
 
+_MAY_MERGE = "_may_merge"
+
 
 @dataclass(frozen=True)
 class RepairSettings:
@@ -69,6 +71,15 @@ def _round(df: DataFrame, settings: RepairSettings) -> DataFrame:
     return df.withColumns({name: round_to_int(column(name)) for name in settings.whole_columns})
 
 
+def mark_mergeable(raw: DataFrame, settings: RepairSettings) -> DataFrame:
+    """Add a column by which a :class:`Repair` shuffles only the rows that can ever have a copy.
+
+    Rows that differ in a column that no step touches stay different, however often they are repaired.
+    """
+    touched = {settings.label, settings.row_id, *settings.changed_columns, *settings.neighbours.features}
+    return mark_possible_copies(raw, [name for name in raw.columns if name not in touched], _MAY_MERGE)
+
+
 class Repair:
     """One table's repair. Its steps are worked out when they are first needed."""
 
@@ -84,7 +95,11 @@ class Repair:
             per_cap = {"capped": F.count_if(rule.broken), "min": F.min(rule.capped), "max": F.max(rule.capped)}
             figures |= {f"{kind}:{rule.column}": figure for kind, figure in per_cap.items()}
         canonical = self.vocabulary.canonicalize(self.raw, settings.label)
-        staged, measured = stage_and_measure(keep_first(canonical, settings.row_id, "_copies"), **figures)
+        if _MAY_MERGE in canonical.columns:
+            firsts = keep_first_of_marked(canonical, _MAY_MERGE, settings.row_id, "_copies")
+        else:
+            firsts = keep_first(canonical, settings.row_id, "_copies")
+        staged, measured = stage_and_measure(firsts, **figures)
         return staged.drop("_copies"), measured
 
     @property
@@ -151,6 +166,18 @@ class Repair:
         """After all six steps: values are capped, filled simply, filled from neighbours and rounded."""
         return self.traced.select(*map(quoted, self.raw.columns))
 
+    def changes_nothing(self) -> bool:
+        """Whether the clean table holds the same rows as the raw one, equally often."""
+        if self.figure("rows_after") != self.figure("rows_before"):
+            return False
+        label, cells = self.settings.label, map(quoted, self.settings.changed_columns)
+        labels = self.vocabulary.canonicalize(self.raw.withColumn("_typed", column(label)), label)
+        relabelled = labels.where(f"NOT {quoted(label)} <=> _typed")
+        differences = [f"NOT after_step2.{name} <=> after_step6.{name}" for name in cells]
+        altered = self.traced.where(" OR ".join(["false", *differences]))
+        # Rows that did change may only have traded places, as two cities do that are each other's new name.
+        return relabelled.select().union(altered.select()).count() == 0 or same_rows(self.raw, self.clean)
+
     def learned(self) -> dict[str, DataFrame]:
         """What the repair learned from its table, as tables to save for a :class:`LearnedRepair`."""
         if self.settings.by:
@@ -197,24 +224,36 @@ def same_rows(left: DataFrame, right: DataFrame) -> bool:
     return surplus.where("surplus <> 0").count() == 0
 
 
+def _without_long_text(raw: DataFrame, names: Sequence[str]) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The table with a digest in place of these columns where they are long, and a function that puts them back."""
+    if not names:
+        return raw, lambda rows: rows
+    is_long = F.expr(" OR ".join(f"octet_length({quoted(name)}) >= {LONG_TEXT_BYTES}" for name in names))
+    digested, is_short = raw.withColumn("_long_text", F.when(is_long, fingerprint(raw, names))), F.isnull("_long_text")
+
+    def put_back(rows: DataFrame) -> DataFrame:
+        texts = Lookup(digested.where(is_long).select("_long_text", *map(quoted, names)).distinct(), ["_long_text"])
+        return rows.where(is_short).unionByName(texts.attach(rows.where(~is_short).drop(*names)))
+
+    return digested.withColumns({name: F.when(is_short, column(name)) for name in names}), put_back
+
+
 def repair_until_stable(
     raw: DataFrame, vocabulary: Vocabulary, settings: RepairSettings, max_passes: int = 10
 ) -> tuple[DataFrame, int]:
     """Repair again and again until nothing changes, and return the result and the passes made.
 
     One pass can make rows equal by capping or filling them, and follows a renamed label by one
-    name only. ``max_passes`` ends the loop if the vocabulary holds a cycle. Free text, which no
-    pass changes, goes through them as one digest per row and is put back at the end.
+    name only. ``max_passes`` ends the loop if the vocabulary holds a cycle. Only rows that can ever
+    have a copy are shuffled. Long free text, which no pass changes, goes through them as one digest
+    per row and is put back at the end.
     """
     require_columns(raw, settings.used_columns)
     free_text = [name for name in text_columns(raw) if name not in settings.used_columns]
-    digested = raw.withColumn("_free_text", fingerprint(raw, free_text)) if free_text else raw
-    current = digested.select(*[quoted(name) for name in digested.columns if name not in free_text])
+    current, put_back = _without_long_text(mark_mergeable(raw, settings), free_text)
     for passes in range(1, max_passes + 1):
-        previous, current = current, Repair(current, vocabulary, settings).clean
-        if same_rows(previous, current):
+        repair = Repair(current, vocabulary, settings)
+        current = repair.clean
+        if repair.changes_nothing():
             break
-    if free_text:
-        texts = Lookup(digested.select("_free_text", *map(quoted, free_text)).distinct(), ["_free_text"])
-        current = texts.attach(current)
-    return current.select(*map(quoted, raw.columns)), passes
+    return put_back(current).select(*map(quoted, raw.columns)), passes

@@ -95,12 +95,26 @@ class Lookup:
         """
         if self.is_small:
             return _left_join(rows, F.broadcast(self.table.select(*map(quoted, self.keys))), self.keys, "left_semi")
-        if self.measured["entries"] > SIEVE_WORDS * MAX_KEYS_PER_WORD:
-            return rows
+        return self._through_sieve(rows, "left_semi") if self._fits_a_sieve else rows
+
+    def mark(self, rows: DataFrame, mark_as: str) -> DataFrame:
+        """All ``rows``, with a new column that is true for those that :meth:`sieve` lets through."""
+        if self.is_small:
+            listed = self.table.select(*map(quoted, self.keys)).distinct().withColumn(mark_as, F.lit(True))
+            return _left_join(rows, F.broadcast(listed), self.keys).withColumn(mark_as, F.isnotnull(quoted(mark_as)))
+        if not self._fits_a_sieve:
+            return rows.withColumn(mark_as, F.lit(True))
+        return self._through_sieve(rows, "left").withColumn(mark_as, F.isnotnull("_word")).drop("_word", "_bits")
+
+    @property
+    def _fits_a_sieve(self) -> bool:
+        return self.measured["entries"] <= SIEVE_WORDS * MAX_KEYS_PER_WORD
+
+    def _through_sieve(self, rows: DataFrame, how: str) -> DataFrame:
         word, bits = _sieve_place(self._key_hash)
         words = checkpoint(self.table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
         may_be_listed = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-        return rows.join(F.broadcast(words), may_be_listed, "left_semi")
+        return rows.join(F.broadcast(words), may_be_listed, how)
 
     @property
     def _key_hash(self) -> Column:
