@@ -33,6 +33,8 @@ RARE_PATTERN_ROWS = 1_000
 # The receivers of the rare patterns are collected and sent to every task.
 MAX_SCANNING_ROWS = 20_000
 DONORS_PER_SCAN = 8_000
+# A task sorts about so many copies of donors at most, which takes under 400 MB.
+POINTS_PER_SORT = 3_000_000
 
 
 class _Search(NamedTuple):
@@ -179,11 +181,16 @@ def _donors_among(
         for name, gift in zip(hood.targets, hood.gifts)
     ]
     point_count = sum(counts[donor] * len(found) for donor, found in searches.items())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     if sum(counts.values()) < min(SMALL_TABLE, point_count / 8):
         # A table small enough to be one input split is about to grow manyfold.
-        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    points = _in_searches(rows, searches, hood, by, [f"{quoted(hood.tie_break)} AS donor_id", *gifts])
-    return Donors(PointIndex.build(points, hood.nearest, point_count), sorted(counts))
+        rows = rows.repartition(cores)
+    carried = [f"{quoted(hood.tie_break)} AS donor_id", *gifts]
+    points, dealt_out = _in_searches(rows, searches, hood, by, carried), None
+    if point_count > POINTS_PER_SORT:
+        tasks = max(cores, point_count // POINTS_PER_SORT + 1)
+        dealt_out = _in_searches(rows.repartition(tasks), searches, hood, by, carried)
+    return Donors(PointIndex.build(points, hood.nearest, point_count, dealt_out), sorted(counts))
 
 
 def _rare_patterns(counts: Mapping[int, int], receivers: Iterable[int]) -> list[int]:

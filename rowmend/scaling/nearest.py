@@ -131,19 +131,29 @@ class PointIndex:
         self._blocks = points.sparkSession.sparkContext.broadcast(cloudpickle.dumps(blocks))
 
     @classmethod
-    def build(cls, points: DataFrame, wanted: Nearest, row_bound: int) -> "PointIndex":
-        """``row_bound`` is at least the number of points, and keeps the sample within ``MAX_SAMPLE``."""
+    def build(
+        cls, points: DataFrame, wanted: Nearest, row_bound: int, dealt_out: DataFrame | None = None
+    ) -> "PointIndex":
+        """``row_bound`` is at least the number of points, and keeps the sample within ``MAX_SAMPLE``.
+
+        Thinning out crowded positions sorts each partition. If those of ``points`` are too large for
+        that, ``dealt_out`` gives the same points in smaller ones.
+        """
         leaf_size = SAMPLE_PER_NEIGHBOUR * wanted.k
+        thinned = _first_per_position(points if dealt_out is None else dealt_out, wanted)
         if row_bound * leaf_size > MAX_SAMPLE * MAX_BLOCK:
             # So thin a sample could miss a crowded position.
-            points, measured = stage_and_measure(_first_per_position(points, wanted), rows=F.count("*"))
-            row_bound = measured["rows"]
+            thinned, measured = stage_and_measure(thinned, rows=F.count("*"))
+            points, row_bound = thinned, measured["rows"]
         _, rows_per_block = _split_up(points, row_bound)
         rate, affordable_rate = min(1.0, leaf_size / rows_per_block), MAX_SAMPLE / max(row_bound, 1)
         sample, is_crowded = _draw_sample(points, wanted, min(rate, affordable_rate))
+        if is_crowded:
+            # Searches are split up by the points that remain.
+            row_bound = min(row_bound, int((len(sample) + 1) / min(rate, affordable_rate)))
         sizes = {"row_bound": row_bound, "leaf_size": leaf_size, "shared_blocks": row_bound // rows_per_block + 1}
         layout = pa.concat_tables([sample, pa.table({"sizes": [sizes]})], promote_options="default")
-        index = cls(wanted, layout, _first_per_position(points, wanted) if is_crowded else points)
+        index = cls(wanted, layout, thinned if is_crowded else points)
         index._lay_out(fine_rate=rate if rate > affordable_rate else None)
         return index
 

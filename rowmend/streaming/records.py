@@ -14,7 +14,7 @@ from rowmend.functions.columns import nan_to_null
 from rowmend.functions.keys import fingerprint
 from rowmend.operators.gate import ROUTES, route_rows
 from rowmend.operators.labels import Vocabulary
-from rowmend.operators.repair import LearnedRepair, Repair
+from rowmend.operators.repair import LearnedRepair, Repair, mark_mergeable
 from rowmend.operators.rules import RangeRule
 from rowmend.scaling.scratch import checkpoint
 from rowmend.sources.bundle import Bundle, Draft
@@ -76,7 +76,7 @@ def track_latest_valid_values(feed: DataFrame, output: str, every: str | None =
 
 def learn_repair(register: DataFrame, vocabulary: Vocabulary, location: str) -> Bundle:
     """Save the vocabulary, fill values and donors with which :func:`repair_submissions` works."""
-    repair = Repair(school.conform(register), vocabulary, school.REPAIR)
+    repair = Repair(mark_mergeable(school.conform(register), school.REPAIR), vocabulary, school.REPAIR)
     return Bundle(register.sparkSession, location).save(repair.learned())
 
 

@@ -5,12 +5,15 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowmend import school
+from rowmend.operators import knn
 from rowmend.operators.duplicates import keep_first, keep_first_of_marked, mark_possible_copies
 from rowmend.operators.labels import Vocabulary
 from rowmend.operators.repair import repair_until_stable
-from rowmend.scaling import lookup
+from rowmend.scaling import lookup, nearest
+from rowmend.streaming.records import learn_repair, load_repair
 from tests.support.compare import assert_rows
 
 STUDENTS = school.RECORD_SCHEMA.simpleString()
@@ -67,3 +70,20 @@ def test_marking_rows_first_loses_no_copy(table, monkeypatch, broadcast_bytes, w
     assert 102 <= marked.where("mark").count() <= most_marked
     kept = keep_first_of_marked(marked, "mark", None).drop("mark")
     assert sorted(map(repr, kept.collect())) == sorted(map(repr, keep_first(rows, None).collect()))
+
+
+def test_learning_sorts_a_bounded_number_of_donors_per_task(spark, table, vocabulary, monkeypatch, tmp_path):
+    sorted_per_task, thin_out = [], nearest._first_per_position
+
+    def counting(points, wanted):
+        sorted_per_task.extend(count for _, count in points.groupBy(F.spark_partition_id()).count().collect())
+        return thin_out(points, wanted)
+
+    monkeypatch.setattr(nearest, "_first_per_position", counting)
+    monkeypatch.setattr(knn, "POINTS_PER_SORT", 2_000, raising=False)
+    register = table([(i, i % 7 * 10.0, i % 7 + 0.0, 90.0, "Delhi", None) for i in range(3_000)], STUDENTS)
+    learn_repair(register.coalesce(1), vocabulary, str(tmp_path / "learned"))
+    # A complete record takes part in six searches.
+    assert sum(sorted_per_task) == 6 * 3_000 and max(sorted_per_task) <= 2_000
+    arriving = table([(9_000, None, 3.0, 90.0, "delhi", None)], STUDENTS)
+    assert_rows(load_repair(spark, str(tmp_path / "learned")).apply(arriving), [(9_000, 30, 3.0, 90.0, "Delhi", None)])
