@@ -31,6 +31,15 @@ def normalise(text: Column | str) -> Column:
     return title_case(strip(text))
 
 
+def caseless(text: Column | str) -> Column:
+    """A form that is far cheaper than :func:`normalise`, and coarser: it is equal wherever that is equal.
+
+    Lower case alone would keep ``ß`` apart from ``Ss``, and upper case alone ``ß`` from its capital.
+    Spaces are left out, since :func:`title_case` can leave one more of them before ``ŉ``.
+    """
+    return F.upper(F.replace(F.lower(strip(text)), F.lit(" ")))
+
+
 def spelling(text: Column | str) -> Column:
     """The stripped, lower-case form under which a vocabulary lists a label."""
     return F.lower(strip(text))

@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowmend.functions.columns import aggregate_into_rows, as_doubles, number, quoted
+from rowmend.functions.columns import aggregate_into_rows, as_doubles, number, quoted, union_by_name
 from rowmend.operators.impute import Filler
 from rowmend.operators.knn import Neighbourhood, impute_knn
 from rowmend.operators.statistics import describe, summarise_columns
@@ -14,7 +14,7 @@ from rowmend.scaling.lookup import Lookup
 from rowmend.scaling.nearest import Nearest, PointIndex
 from rowmend.scaling.parallel import side_by_side
 from rowmend.scaling.quantiles import order_statistics
-from rowmend.scaling.scratch import checkpoint_and_measure
+from rowmend.scaling.scratch import checkpoint, checkpoint_and_measure
 
 
 def gap_bias(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -64,32 +64,47 @@ def _centre_statistics(cases: DataFrame) -> Lookup:
     return Lookup(order_statistics(cases, ["space"], middle_ranks, [F.sum("value").alias("value_sum")]), ["space"])
 
 
-def _nearest_cases(cases: DataFrame, axes: Sequence[str], k: int, case_count: int) -> Lookup:
-    """For each position, its ``k`` nearest cases in order."""
+def _nearest_cases(index: PointIndex, searched: DataFrame, axes: Sequence[str], k: int) -> Lookup:
+    """For each position that its own block didn't settle, its ``k`` nearest cases in order."""
     own = [f"own_{axis}" for axis in axes]
-    positions = cases.select("space", *axes).distinct().withColumns(dict(zip(own, map(F.col, axes))))
-    place = F.row_number().over(Window.partitionBy(*own).orderBy("squared_distance", "case_id"))
+    positions = searched.where("NOT settled").select("space", *axes, "_reach").distinct()
+    by_distance = Window.partitionBy(*own).orderBy("squared_distance", "case_id")
+    # Listing them in the same window saves the second shuffle that grouping by doubles would take.
+    whole = by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     listed = (
-        PointIndex.build(cases, Nearest(axes, ["case_id"], k), case_count)
-        .candidates(positions)
-        .withColumn("place", place)
+        index.candidates(positions.withColumns(dict(zip(own, map(F.col, axes)))), among=searched)
+        .withColumn("place", F.row_number().over(by_distance))
         .where(f"place <= {k}")
-        .groupBy(*own)
-        .agg(F.sort_array(F.collect_list(F.struct("place", "case_id", "value"))))
+        .withColumn("nearest", F.collect_list(F.struct("case_id", "value")).over(whole))
+        .where("place = 1")
     )
-    return Lookup(listed.toDF(*axes, "nearest"), axes)
+    return Lookup(listed.select(*own, "nearest").toDF(*axes, "nearest"), axes)
+
+
+def _with_neighbour_means(cases: DataFrame, ks: Sequence[int]) -> DataFrame:
+    """Replace each case's list of the ``nearest`` by what each number of the others among them predicts."""
+    others = cases.withColumn("others", F.expr("filter(nearest, near -> near.case_id <> case_id).value"))
+    mean = "try_divide(aggregate(slice(others, 1, {k}), 0D, (a, b) -> a + b), least({k}, size(others)))"
+    return others.withColumns({f"knn_{k}": F.expr(mean.format(k=k)) for k in ks}).drop("nearest", "others")
+
+
+def _predicted_by_neighbours(cases: DataFrame, axes: Sequence[str], ks: Sequence[int], case_count: int) -> DataFrame:
+    """Every case with its ``knn_<k>`` predictions. Neighbours are only shuffled for positions that stay unsettled."""
+    wanted = Nearest(axes, ["case_id"], max(ks) + 1)
+    index = PointIndex.build(cases, wanted, case_count)
+    searched = checkpoint(_with_neighbour_means(index.nearest_in_own_block(), ks))
+    nearest = _nearest_cases(index, searched, axes, wanted.k)
+    unsettled = nearest.attach(cases if nearest.is_small else nearest.sieve(cases)).where("nearest IS NOT NULL")
+    return union_by_name([searched.where("settled"), _with_neighbour_means(unsettled, ks)])
 
 
 def _predictions(ks: Sequence[int]) -> dict[str, str]:
-    """SQL for what each method predicts for a case from all the ``others``."""
-    predictions = {
+    """SQL for what each method predicts for a case from all the others."""
+    return {
         "mean": "try_divide(value_sum - value, value_count - 1)",
         "median": "(if(value > lower, lower, after_lower) + if(value > upper, upper, after_upper)) / 2",
+        **{f"knn_{k}": f"knn_{k}" for k in ks},
     }
-    for k in ks:
-        sum_of_nearest = f"aggregate(slice(others, 1, {k}), 0D, (a, b) -> a + b)"
-        predictions[f"knn_{k}"] = f"try_divide({sum_of_nearest}, least({k}, size(others)))"
-    return predictions
 
 
 def backtest(
@@ -104,15 +119,13 @@ def backtest(
     complete = df.select(quoted(row_id), *map(number, [target, *features])).toDF("row_id", "value", *axes).dropna()
     cases = complete.groupBy("value", *axes).agg(F.min("row_id").alias("case_id")).withColumn("space", F.lit(0))
     cases, measured = checkpoint_and_measure(cases, cases=F.count("*"))
-    centre, nearest = side_by_side(
+    centre, by_neighbours = side_by_side(
         df.sparkSession,
         lambda: _centre_statistics(cases),
-        lambda: _nearest_cases(cases, axes, max(ks) + 1, measured["cases"]),
+        lambda: _predicted_by_neighbours(cases, axes, ks, measured["cases"]),
     )
-    errors = (
-        centre.attach(nearest.attach(cases))
-        .withColumn("others", F.expr("filter(nearest, near -> near.case_id <> case_id).value"))
-        .selectExpr(*[f"{predicted} - value AS {method}" for method, predicted in _predictions(ks).items()])
+    errors = centre.attach(by_neighbours).selectExpr(
+        *[f"{predicted} - value AS {method}" for method, predicted in _predictions(ks).items()]
     )
     rows = [
         {

@@ -25,6 +25,7 @@ from rowmend.scaling.donor_scan import scan_donors
 from rowmend.scaling.lookup import Lookup
 from rowmend.scaling.nearest import Nearest, PointIndex
 from rowmend.scaling.parallel import side_by_side
+from rowmend.scaling.scratch import checkpoint
 
 MAX_FEATURES = 16
 SMALL_TABLE = 1_000_000
@@ -109,10 +110,14 @@ class _PatternCounts(NamedTuple):
     distinct: dict[int, int]
 
 
-def _pattern_counts(df: DataFrame, hood: Neighbourhood) -> _PatternCounts:
-    position = F.when(hood.has_gap, F.xxhash64(*map(quoted, hood.features)))
-    positions = df.groupBy(hood.pattern.alias("pattern"), position).count()
-    counts = positions.groupBy("pattern").agg(F.sum("count"), F.count("*")).collect()
+def _count_receivers(df: DataFrame, hood: Neighbourhood, columns: Sequence[str]) -> DataFrame:
+    """The ``_rows`` of each ``_pattern`` and distinct receiver. Rows without a gap have nulls for its ``columns``."""
+    receiver = [F.when(hood.has_gap, column(name)).alias(name) for name in columns]
+    return df.groupBy(hood.pattern.alias("_pattern"), *receiver).agg(F.count("*").alias("_rows"))
+
+
+def _pattern_counts(receivers: DataFrame) -> _PatternCounts:
+    counts = receivers.groupBy("_pattern").agg(F.sum("_rows"), F.count("*")).collect()
     return _PatternCounts({row[0]: row[1] for row in counts}, {row[0]: row[2] for row in counts})
 
 
@@ -155,7 +160,8 @@ class Donors(NamedTuple):
     def of(cls, df: DataFrame, hood: Neighbourhood) -> "Donors":
         """The donors for receivers of any pattern, for filling other rows later."""
         rows = as_doubles(df, hood.features)
-        return _donors_among(rows, _pattern_counts(rows, hood).rows, range(1 << len(hood.features)), hood, ())
+        counts = _pattern_counts(_count_receivers(rows, hood, ())).rows
+        return _donors_among(rows, counts, range(1 << len(hood.features)), hood, ())
 
     def tables(self) -> dict[str, DataFrame]:
         """What to save for :meth:`load`."""
@@ -199,12 +205,14 @@ def _rare_patterns(counts: Mapping[int, int], receivers: Iterable[int]) -> list[
     return [pattern for pattern, rows in zip(rarest, accumulate(map(counts.get, rarest))) if rows <= MAX_SCANNING_ROWS]
 
 
-def _offers_from_scan(rows: DataFrame, hood: Neighbourhood, patterns: Sequence[int], row_count: int) -> DataFrame:
+def _offers_from_scan(
+    rows: DataFrame, receivers: DataFrame, hood: Neighbourhood, patterns: Sequence[int], row_count: int
+) -> DataFrame:
     """Receivers of rare patterns go to the donors, all in one pass."""
     positions = [column(name).alias(axis) for name, axis in zip(hood.features, hood.axes)]
-    receivers = rows.where(hood.pattern.isin(*patterns)).select(*positions).distinct().toArrow()
+    asking = receivers.where(F.col("_pattern").isin(*patterns)).select(*positions).toArrow()
     donors = rows.select(*positions, column(hood.tie_break).alias("donor_id"))
-    scan = partial(scan_donors, receivers, [list(hood.features).index(name) for name in hood.targets], hood.k)
+    scan = partial(scan_donors, asking, [list(hood.features).index(name) for name in hood.targets], hood.k)
     schema = donors.schema.toNullable().add("donor_value", "double").add("target", "long").add("nearness", "double")
     # Every task answers for every receiver, so there are no more tasks than the cluster runs at once.
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, row_count // DONORS_PER_SCAN + 1)
@@ -214,13 +222,12 @@ def _offers_from_scan(rows: DataFrame, hood: Neighbourhood, patterns: Sequence[i
 
 
 def _offers_from_index(
-    rows: DataFrame, hood: Neighbourhood, by: Sequence[str], patterns: Sequence[int], donors: Donors
+    receivers: DataFrame, hood: Neighbourhood, by: Sequence[str], patterns: Sequence[int], donors: Donors
 ) -> DataFrame:
     """Each distinct receiver of these patterns with the best donors of each of its searches."""
     asked = {mine: [found for donor in donors.patterns for found in hood.searches(mine, donor)] for mine in patterns}
     receiver = [*by, *hood.features]
     identity = [quoted(name) for name in receiver]
-    receivers = rows.where(hood.has_gap).select(*identity).distinct()
     found = donors.index.candidates(_in_searches(receivers, asked, hood, by, [*identity, "_shared"]))
     found = found.withColumn("nearness", F.expr("squared_distance / bit_count(_shared)"))
     per_target = [{"column_name": name, "donor_value": column(gift)} for name, gift in zip(hood.targets, hood.gifts)]
@@ -228,7 +235,12 @@ def _offers_from_index(
 
 
 def _neighbours(
-    rows: DataFrame, patterns: _PatternCounts, hood: Neighbourhood, by: Sequence[str] = (), donors: Donors | None = None
+    rows: DataFrame,
+    receivers: DataFrame,
+    patterns: _PatternCounts,
+    hood: Neighbourhood,
+    by: Sequence[str] = (),
+    donors: Donors | None = None,
 ) -> DataFrame:
     """The ranked donors of each distinct receiver and ``column_name``."""
     counts, distinct = patterns
@@ -241,9 +253,9 @@ def _neighbours(
     common = [pattern for pattern in asking if pattern not in rare]
 
     def from_index() -> DataFrame:
-        return _offers_from_index(rows, hood, by, common, donors or _donors_among(rows, counts, common, hood, by))
+        return _offers_from_index(receivers, hood, by, common, donors or _donors_among(rows, counts, common, hood, by))
 
-    ways = [partial(_offers_from_scan, rows, hood, rare, sum(counts.values()))] if rare else []
+    ways = [partial(_offers_from_scan, rows, receivers, hood, rare, sum(counts.values()))] if rare else []
     if common or not rare:
         ways.append(from_index)
     receiver = map(quoted, (*by, *hood.features))
@@ -259,7 +271,8 @@ def list_neighbours(df: DataFrame, hood: Neighbourhood) -> DataFrame:
     Euclidean distance scaled up from the shared features to all of them.
     """
     rows = as_doubles(df, hood.features)
-    found = _neighbours(rows, _pattern_counts(rows, hood), hood)
+    receivers = checkpoint(_count_receivers(rows, hood, hood.features))
+    found = _neighbours(rows, receivers, _pattern_counts(receivers), hood)
     listed = Lookup(found, hood.features).attach(rows.where(hood.has_gap))
     distance = F.expr(f"sqrt({len(hood.features)} * nearness)")
     return listed.where("neighbour_rank IS NOT NULL").withColumn("distance", distance).drop("nearness")
@@ -279,12 +292,13 @@ def neighbour_fillers(
     if by and donors:
         raise ValueError("saved donors have no groups")
     keys, gifts = [*by, *hood.features], dict(zip(hood.targets, hood.gifts))
-    patterns = _pattern_counts(rows, hood)
+    receivers = checkpoint(_count_receivers(rows, hood, keys))
+    patterns = _pattern_counts(receivers)
 
     def neighbour_means() -> Filler:
         target, value = F.expr("column_name"), F.expr("donor_value")
         per_target = [F.avg(F.when(target == name, value)).alias(gift) for name, gift in gifts.items()]
-        found = _neighbours(rows, patterns, hood, by, donors)
+        found = _neighbours(rows, receivers, patterns, hood, by, donors)
         return Filler(found.groupBy(*map(quoted, keys)).agg(*per_target), keys, gifts)
 
     if not (by or donors) and _every_gap_has_donors(hood, patterns.rows):

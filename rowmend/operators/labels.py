@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowmend.functions.columns import column, listing_every_column, local_table, quoted, text_cells, text_columns
-from rowmend.functions.numbers import nearest_tenth, or_perfect
-from rowmend.functions.text import normalise, spelling
+from rowmend.functions.numbers import nearest_tenth, or_perfect, total
+from rowmend.functions.text import caseless, normalise, spelling
 from rowmend.scaling.lookup import Lookup
 from rowmend.scaling.ordering import number_rows
 
@@ -18,11 +18,24 @@ def consistency_score(normalised: Column | str, raw: Column | str) -> Column:
 
 
 def consistency_by_column(df: DataFrame) -> DataFrame:
-    """For every text column, how many of its spellings differ only in case or outer white space."""
+    """For every text column, how many of its spellings differ only in case or outer white space.
+
+    Only spellings that share their caseless form are normalised. Any other, which is nearly all
+    free text, can't be merged with another and counts as a label of its own.
+    """
     names = text_columns(df)
-    spellings = listing_every_column(text_cells(df, names), names).distinct()
-    counts = spellings.groupBy("column_name").agg(
-        F.count("value").alias("distinct_raw"), F.count_distinct(normalise("value")).alias("distinct_normalised")
+    spellings = text_cells(df, names).where("value IS NOT NULL").distinct()
+    alike = Window.partitionBy(F.xxhash64("column_name", caseless("value")))
+    merged = (
+        spellings.withColumn("may_merge", F.count("*").over(alike) > 1)
+        .groupBy("column_name", "may_merge", F.when(F.col("may_merge"), normalise("value")).otherwise(""))
+        .agg(F.count("*").alias("spellings"))
+        .selectExpr("column_name", "spellings", "if(may_merge, 1, spellings) AS labels")
+    )
+    counts = (
+        listing_every_column(merged, names)
+        .groupBy("column_name")
+        .agg(total("spellings").alias("distinct_raw"), total("labels").alias("distinct_normalised"))
     )
     return counts.withColumns(
         {

@@ -1,8 +1,8 @@
 """Accounts of what a repair did: to the scores, to each column and to each cell."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmend.functions.columns import column, local_table, numeric_columns, quoted, stack
@@ -81,13 +81,20 @@ def imputation_audit(repair: Repair) -> DataFrame:
     return local_table(repair.raw.sparkSession, rows, f"column_name string, method string, cells_filled long, {_FILL}")
 
 
-def repair_summary(repair: Repair, clean: DataFrame) -> DataFrame:
+def gap_counts(columns: Sequence[str]) -> dict[str, Column]:
+    """The aggregate that counts each column's gaps."""
+    return {name: F.count_if(F.isnull(quoted(name))) for name in columns}
+
+
+def repair_summary(repair: Repair, clean: DataFrame, gaps_left: Mapping[str, int] | None = None) -> DataFrame:
     """Per column of an ungrouped repair: cells capped and the range left, how it was filled, and its gaps.
 
     Every row also tells the rows dropped, the gaps left in all columns, and whether there are none.
-    The gaps left are counted in ``clean``, the result as it was saved. All else was measured on the way.
+    The gaps left are counted in ``clean``, the result as it was saved, unless ``gaps_left`` has its
+    :func:`gap_counts` already. All else was measured on the way.
     """
-    left = clean.selectExpr(*[f"count_if({quoted(name)} IS NULL)" for name in repair.raw.columns]).first()
+    names = repair.raw.columns
+    left = [gaps_left[name] for name in names] if gaps_left else clean.agg(*gap_counts(names).values()).first()
     before, after, rows = repair.figure("rows_before"), repair.figure("rows_after"), []
     for (name, fill), missing in zip(_fill_methods(repair).items(), left):
         gaps, capped, least, greatest = (repair.figure(kind, name) for kind in ("gaps", "capped", "min", "max"))

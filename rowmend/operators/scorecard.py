@@ -93,40 +93,58 @@ def _identity(df: DataFrame, checks: QualityChecks, by: Sequence[str] = ()) -> d
     return {name: key.alias(name) for name, key in (compared | {n: column(n) for n in (*by, checks.label)}).items()}
 
 
-def tally_merged(rows: DataFrame, checks: QualityChecks, by: Sequence[str] = ()) -> DataFrame:
-    """Tallies from distinct rows with their ``_copies``, and with the counts of any tests already made."""
+def tally_per_spelling(rows: DataFrame, checks: QualityChecks, by: Sequence[str] = ()) -> DataFrame:
+    """The first half of :func:`tally_merged`: one row of counts per group and ``_label`` as typed."""
     keys, tests, copies = [quoted(name) for name in by], checks.row_tests, F.expr("_copies")
     hits = {name: name if name in rows.columns else F.when(test, copies) for name, (_, test) in tests.items()}
-    spellings = rows.groupBy(*keys, column(checks.label).alias("_label")).agg(
+    return rows.groupBy(*keys, column(checks.label).alias("_label")).agg(
         F.sum(copies).alias("row_count"),
         *[F.sum(count).alias(name) for name, count in hits.items()],
         F.count("*").alias("distinct_rows"),
     )
+
+
+def tally_of_spellings(spellings: DataFrame, checks: QualityChecks, by: Sequence[str] = ()) -> DataFrame:
+    """All tallies per group, from those of :func:`tally_per_spelling`."""
+    keys, tests = [quoted(name) for name in by], checks.row_tests
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("row_count", *tests, "distinct_rows")]
     tidy = normalise("_label").alias("_tidy")
     labels = spellings.groupBy(*keys, tidy).agg(*sums, F.count("_label").alias("spellings"))
     return labels.groupBy(*keys).agg(*sums, total("spellings").alias("spellings"), F.count("_tidy").alias("labels"))
 
 
-def tally(df: DataFrame, checks: QualityChecks, by: Sequence[str] = ()) -> DataFrame:
-    """All tallies per group, from one scan and one shuffle of the rows.
+def tally_merged(rows: DataFrame, checks: QualityChecks, by: Sequence[str] = ()) -> DataFrame:
+    """Tallies from distinct rows with their ``_copies``, and with the counts of any tests already made."""
+    return tally_of_spellings(tally_per_spelling(rows, checks, by), checks, by)
 
-    Rows are merged into distinct rows, those into spellings, those into normalised labels and
-    those into groups. The number merged at each level is one of the distinct counts.
-    """
+
+def merge_copies(df: DataFrame, checks: QualityChecks, by: Sequence[str] = ()) -> DataFrame:
+    """The distinct rows, as :func:`tally_merged` takes them."""
     require_columns(df, [*by, *checks.needed])
     identity = _identity(df, checks, by)
     # Tests on compared columns wait until copies are merged, which keeps the shuffled rows narrow.
     tests = checks.row_tests.items()
     early = [F.count_if(test).alias(name) for name, (source, test) in tests if source not in identity]
-    merged = nan_to_null(df).groupBy(*identity.values()).agg(F.count("*").alias("_copies"), *early)
-    return tally_merged(merged, checks, by)
+    return nan_to_null(df).groupBy(*identity.values()).agg(F.count("*").alias("_copies"), *early)
+
+
+def tally(df: DataFrame, checks: QualityChecks, by: Sequence[str] = ()) -> DataFrame:
+    """All tallies per group, from one scan and one shuffle of the rows.
+
+    Rows are merged into distinct rows, those into spellings, those into normalised labels and
+    those into groups. The number merged at each level is one of the distinct counts.
+    """
+    return tally_merged(merge_copies(df, checks, by), checks, by)
 
 
 def _completeness(column_count: int) -> Column:
     return round_tenth((1 - mean_of([F.try_divide(f"missing{i}", "row_count") for i in range(column_count)])) * 100)
 
 
+def _with_overall(card: DataFrame) -> DataFrame:
+    return card.withColumn("overall", round_tenth(mean_of([F.col(name) for name in DIMENSIONS if name != "overall"])))
+
+
 def scores(tallies: DataFrame, checks: QualityChecks, by: Sequence[str] = ()) -> DataFrame:
     """``row_count`` and the five scores from tallies. Without rows, those that divide by it are null."""
     four = {
@@ -136,7 +154,7 @@ def scores(tallies: DataFrame, checks: QualityChecks, by: Sequence[str] = ()) ->
         "consistency": consistency_score("labels", "spellings"),
     }
     scored = tallies.select(*map(quoted, by), "row_count", *[score.alias(name) for name, score in four.items()])
-    return scored.withColumn("overall", round_tenth(mean_of([F.col(name) for name in four])))
+    return _with_overall(scored)
 
 
 def scorecard(df: DataFrame, checks: QualityChecks, by: Sequence[str] = ()) -> DataFrame:
@@ -168,6 +186,15 @@ def by_dimension(card: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return stack(card, rows, keep=by)
 
 
+def from_dimensions(dimensions: DataFrame) -> DataFrame:
+    """A whole table's five scores in one row, from its four dimensions in the form of :func:`by_dimension`."""
+    picks = [
+        F.max(F.when(F.col("dimension") == name, F.col("score_pct"))).alias(score)
+        for score, (name, _) in DIMENSIONS.items()
+    ]
+    return _with_overall(dimensions.agg(*picks))
+
+
 def compare(before: DataFrame, after: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Two scorecards in the form of :func:`by_dimension` side by side, with the change in each score."""
     key = [*by, "dimension"]

@@ -14,20 +14,24 @@ from rowmend.functions.columns import local_table, union_by_name
 from rowmend.operators import duplicates, labels, profile, statistics, validity
 from rowmend.operators.labels import Vocabulary
 from rowmend.operators.repair import Repair
-from rowmend.operators.repair_reports import repair_summary
+from rowmend.operators.repair_reports import gap_counts, repair_summary
 from rowmend.operators.scorecard import (
     DIMENSIONS,
     by_dimension,
     compare,
     completeness_of_tallies,
+    from_dimensions,
+    merge_copies,
     scorecard,
     scores,
-    tally,
     tally_merged,
+    tally_of_spellings,
+    tally_per_spelling,
 )
 from rowmend.scaling.copies import count_copies
 from rowmend.scaling.parallel import side_by_side
-from rowmend.scaling.scratch import checkpoint, stage
+from rowmend.scaling.scratch import checkpoint, save_and_measure, stage
+from rowmend.session import COUNTS_FROM_FOOTERS, with_defaults
 from rowmend.sources.bundle import Bundle, Draft
 
 STAGES = ("profile", "audit", "repair")
@@ -76,8 +80,13 @@ def _write_scores(draft: Draft, tallies: DataFrame, with_listings: bool) -> None
 def _write_audit(draft: Draft, raw: DataFrame, with_listings: bool = False) -> None:
     """The rows are shuffled once. Their counted copies give the tallies, and the tallies all scores."""
 
+    def map_spellings(rows: DataFrame, label: str) -> None:
+        draft.replace("consistency_map", labels.consistency_map(rows, label))
+
     def score() -> None:
-        _write_scores(draft, tally(raw, school.CHECKS), with_listings)
+        spellings = checkpoint(tally_per_spelling(merge_copies(raw, school.CHECKS), school.CHECKS))
+        write_scores = partial(_write_scores, draft, tally_of_spellings(spellings, school.CHECKS), with_listings)
+        side_by_side(spark, write_scores, partial(map_spellings, spellings, "_label"))
 
     def score_and_list_copies() -> None:
         counted = _counted_records(raw)
@@ -88,32 +97,39 @@ def _write_audit(draft: Draft, raw: DataFrame, with_listings: bool = False) -> N
         tallies = tally_merged(counted.withColumnRenamed("copies", "_copies"), school.CHECKS)
         side_by_side(spark, partial(_write_scores, draft, tallies, with_listings), partial(draft.replace_all, listings))
 
-    spark, tables = raw.sparkSession, {"raw_data": raw, "consistency_map": partial(labels.consistency_map, raw, "city")}
+    spark, tables, passes = raw.sparkSession, {"raw_data": raw}, [score]
     if with_listings:
         tables["offending_cells"] = partial(validity.offending_cells, raw, school.RULES, "student_id")
-    side_by_side(spark, score_and_list_copies if with_listings else score, partial(draft.replace_all, tables))
+        passes = [score_and_list_copies, partial(map_spellings, raw, "city")]
+    side_by_side(spark, *passes, partial(draft.replace_all, tables))
 
 
-def _write_repair(draft: Draft, raw: DataFrame, vocabulary: Vocabulary, with_listings: bool = False) -> None:
+def _write_repair(
+    draft: Draft, raw: DataFrame, vocabulary: Vocabulary, with_listings: bool = False, audit: Bundle | None = None
+) -> None:
+    """If ``raw`` is the ``raw_data`` of an ``audit``, the scorecard saved beside it gives the scores before."""
     spark, repair = raw.sparkSession, Repair(raw, vocabulary, school.REPAIR)
 
-    def save_clean() -> DataFrame:
-        return draft.replace("clean_data", repair.clean)
+    def save_clean() -> tuple[DataFrame, dict]:
+        return save_and_measure(partial(draft.replace, "clean_data"), repair.clean, **gap_counts(raw.columns))
+
+    def score_raw() -> DataFrame:
+        return checkpoint(by_dimension(from_dimensions(audit.read("scorecard")))) if audit else _scores(raw)
 
     def save_scores(before: DataFrame, clean: DataFrame) -> None:
         cards = {"scores_before": before, "scores_after": _scores(clean)}
         dimensions = {name: card.where(f"NOT {_IS_OVERALL}").drop("description") for name, card in cards.items()}
         draft.replace_all(dimensions | {"score_comparison": compare(*cards.values())})
 
-    def give_account(clean: DataFrame) -> None:
-        summary = repair_summary(repair, clean)
+    def give_account(clean: DataFrame, gaps_left: dict) -> None:
+        summary = repair_summary(repair, clean, gaps_left)
         if with_listings:
             draft.replace("repair_summary", summary)
         else:
             draft.notes["repair_summary"] = [row.asDict() for row in summary.collect()]
 
-    clean, before = side_by_side(spark, save_clean, partial(_scores, raw))
-    side_by_side(spark, partial(save_scores, before, clean), partial(give_account, clean))
+    (clean, gaps_left), before = side_by_side(spark, save_clean, score_raw)
+    side_by_side(spark, partial(save_scores, before, clean), partial(give_account, clean, gaps_left))
 
 
 def profile_stage(raw: DataFrame, output: str) -> Bundle:
@@ -169,8 +185,9 @@ def run_stages(
     One that died halfway published nothing and is done again. ``raw`` is only needed, and only
     read, when the first stage runs. The repair's account of itself is in its note ``repair_summary``.
     """
-    writers = dict(zip(STAGES, (_write_profile, _write_audit, partial(_write_repair, vocabulary=vocabulary))))
     bundles = {name: Bundle(spark, f"{output}/{name}") for name in STAGES}
+    write_repair = partial(_write_repair, vocabulary=vocabulary, audit=bundles["audit"])
+    writers = dict(zip(STAGES, (_write_profile, _write_audit, write_repair)))
     run = 1 + max(bundle.notes.get("run", 0) for bundle in bundles.values())
     wanted, previous = STAGES[: STAGES.index(stop_after) + 1], None
     for name in wanted:
@@ -189,9 +206,12 @@ def run_stages(
 def saved_tables(spark: SparkSession, bundles: dict[str, Bundle]) -> DataFrame:
     """One row per table that the stages saved: its rows as read back, and the run that wrote it."""
     listed = [(stage, table, bundle.notes["run"]) for stage, bundle in bundles.items() for table in bundle.names]
-    names = local_table(spark, listed, "stage string, table_name string, run int")
-    rows = [bundles[stage].read(table).select(F.lit(stage), F.lit(table)) for stage, table, _ in listed]
-    together = union_by_name([names, *(df.toDF("stage", "table_name") for df in rows)])
-    return together.groupBy("stage", "table_name").agg(
-        F.count_if(F.isnull("run")).alias("row_count"), F.max("run").alias("written_in_run")
-    )
+    counting = with_defaults(spark, COUNTS_FROM_FOOTERS)
+    counts = [
+        bundles[stage].in_session(counting).read(table).selectExpr(f"{i} AS place", "count(*) AS row_count")
+        for i, (stage, table, _) in enumerate(listed)
+    ]
+    counted = dict(union_by_name(counts).collect()) if counts else {}
+    # A count from footers is a sum over row groups, and so null for an empty table.
+    rows = [(stage, table, counted[i] or 0, run) for i, (stage, table, run) in enumerate(listed)]
+    return local_table(spark, rows, "stage string, table_name string, row_count long, written_in_run int").coalesce(1)

@@ -43,9 +43,9 @@ class BlockLayout:
     def place(self, rows: pa.Table, k: int | None) -> Iterator[pa.Table]:
         """Points (``k`` is None) in their block, or queries in each block that can hold one of their ``k`` nearest.
 
-        The rows' ``_block`` becomes that of the new block within their old one, and their squared
-        ``_reach`` is narrowed to what the sample shows to be enough. A query may go to very many
-        blocks, so the result comes in pieces, at least one.
+        The rows' ``_block`` becomes that of the new block within their old one. Their squared ``_reach``
+        is narrowed: a point's to its block's border, and a query's to what the sample shows to be
+        enough. A query may go to very many blocks, so the result comes in pieces, at least one.
         """
         trees, positions = _tree_of(rows, self.spaces), _positions(rows, self.axes)
         reach, whole, cut = rows["_reach"].to_numpy().copy(), np.flatnonzero(trees < 0), np.flatnonzero(trees >= 0)
@@ -59,7 +59,9 @@ class BlockLayout:
         for start in range(0, len(cut), QUERIES_AT_ONCE):
             some = cut[start : start + QUERIES_AT_ONCE]
             if k is None:
-                yield placed(some, self.shared_blocks + self.forest.home(positions[some], trees[some]))
+                leaf = self.forest.home(positions[some], trees[some])
+                reach[some] = np.minimum(reach[some], self.forest.room(positions[some], leaf))
+                yield placed(some, self.shared_blocks + leaf)
             else:
                 reach[some] = np.minimum(reach[some], self.forest.reach(positions[some], trees[some], k))
                 for row, leaf in self.forest.leaves_within(positions[some], trees[some], reach[some]):
@@ -93,3 +95,25 @@ def search_block(
             found.append((rows[query], point, squared))
     query, point, squared = map(np.concatenate, zip(*found))
     return queries.take(query), points.take(point), squared
+
+
+def search_own_block(
+    points: pa.Table, axes: Sequence[str], order_by: Sequence[str], k: int, listed: Sequence[str]
+) -> pa.Table:
+    """The first ``k`` points at each position of a block, with the ``listed`` columns of their ``nearest`` in it.
+
+    Their ``_reach`` to the block's border becomes the squared distance to the ``k``-th of those, or
+    infinity. A point is ``settled`` if that is the shorter one and fewer than ``k`` points lie at its position.
+    """
+    points = _in_tie_order(points, axes, order_by, k)
+    reach = np.full(len(points), np.inf)
+    queries = points.select(["space", *axes]).append_column("_row", [np.arange(len(points))])
+    asking, found, squared = search_block(queries.append_column("_reach", [reach]), points, axes, order_by, k)
+    counts = np.bincount(asking["_row"].to_numpy(), minlength=len(points))
+    ends = np.cumsum(counts)
+    reach[counts == k] = squared[ends[counts == k] - 1]
+    # A point with an infinite coordinate has no neighbour in any block, not even itself.
+    settled = (counts == 0) | ((reach > 0) & (reach < points["_reach"].to_numpy()))
+    entries = pa.StructArray.from_arrays([found[name].combine_chunks() for name in listed], listed)
+    added = {"_reach": reach, "nearest": pa.ListArray.from_arrays(np.append(0, ends), entries), "settled": settled}
+    return pa.table({name: points[name] for name in points.column_names} | added)

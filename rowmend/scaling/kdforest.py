@@ -104,6 +104,11 @@ class KdForest:
             node[rows] = self.left[at] + ((value > cut) | ((value == cut) & (ties[rows] >= self.cut_tie[at])))
         return node
 
+    def room(self, queries: np.ndarray, leaf: np.ndarray) -> np.ndarray:
+        """The squared distance from each query to the border of its ``leaf``'s region. Nothing outside is nearer."""
+        low, high = (_rows(side, leaf) for side in self.regions)
+        return np.minimum(queries - low, high - queries).min(axis=1) ** 2
+
     def _promising_leaf(self, queries: np.ndarray, trees: np.ndarray) -> np.ndarray:
         """The leaf reached by always going to the nearer box. For a remote query it beats its home."""
         node = trees.astype(np.int64)

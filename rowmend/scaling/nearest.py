@@ -11,6 +11,9 @@
 4. The queries of each block are counted. A block without any is not shuffled, and one with too
    many is searched by several tasks. A task gives at most ``k`` candidates per query.
 
+Points that look for their own neighbours first search the block that they are in. That settles all
+but those near its border, and tells these a much shorter reach.
+
 From about a billion points on, a bounded sample can't cut blocks small enough. Each block
 is then cut again inside tasks, by a finer sample that stays on the cluster.
 """
@@ -28,7 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from rowmend.functions.keys import by_chance
-from rowmend.scaling.blocks import BlockLayout, search_block
+from rowmend.scaling.blocks import BlockLayout, search_block, search_own_block
 from rowmend.scaling.kdforest import KdForest
 from rowmend.scaling.lookup import Lookup
 from rowmend.scaling.scratch import checkpoint, checkpoint_and_measure, stage_and_measure
@@ -161,11 +164,12 @@ class PointIndex:
         if fine_rate:
             drawn = self._points.select("space", *self._wanted.axes).sample(fine_rate, seed=1)
             self._fine_sample = checkpoint(self._in_blocks(drawn, None))
-        self._points = self._in_blocks(self._points, None).drop("_reach")
+        self._points = self._in_blocks(self._points, None)
 
     def tables(self) -> dict[str, DataFrame]:
         """The placed points, and the samples and sizes by which queries are placed."""
-        tables = {"points": self._points, "layout": self._points.sparkSession.createDataFrame(self._layout)}
+        points = self._points.drop("_reach")
+        tables = {"points": points, "layout": points.sparkSession.createDataFrame(self._layout)}
         return tables if self._fine_sample is None else tables | {"fine_sample": self._fine_sample}
 
     @classmethod
@@ -175,7 +179,8 @@ class PointIndex:
     def _in_blocks(self, df: DataFrame, k: int | None) -> DataFrame:
         """Points (``k`` is None) or queries with their ``_block`` and ``_reach``."""
         shipped, axes, leaf_size = self._blocks, self._wanted.axes, self._leaf_size
-        unplaced = df.selectExpr("*", "0L AS _block", "double('inf') AS _reach", "xxhash64(space) AS _space_hash")
+        reach = [] if "_reach" in df.columns else ["double('inf') AS _reach"]
+        unplaced = df.selectExpr("*", "0L AS _block", *reach, "xxhash64(space) AS _space_hash")
         names = unplaced.columns
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,14 +199,34 @@ class PointIndex:
             placed = _by_block(rehashed, self._fine_sample, self._row_bound).applyInArrow(place_again, unplaced.schema)
         return placed.drop("_space_hash")
 
-    def candidates(self, queries: DataFrame) -> DataFrame:
+    def nearest_in_own_block(self) -> DataFrame:
+        """The first ``k`` points at each position, each with the other columns of its block's ``nearest``, in order.
+
+        Where a position is ``settled``, these are its ``k`` nearest of all, and none of its points is
+        left out. Any other has to ask for :meth:`candidates` within its ``_reach``. The index must
+        be a built one, not a loaded one.
+        """
+        axes, order_by, k = self._wanted.axes, self._wanted.order_by, self._wanted.k
+        listed = self._points.drop("space", "_block", "_reach", *axes).schema
+        schema = T.StructType([*self._points.schema]).add("nearest", T.ArrayType(listed)).add("settled", "boolean")
+
+        def search(block: pa.Table) -> pa.Table:
+            return search_own_block(block.drop_columns("_task"), axes, order_by, k, listed.names)
+
+        tasks, _ = _split_up(self._points, self._row_bound)
+        dealt = self._points.withColumn("_task", F.expr(f"int(_block % {tasks})")).repartitionById(tasks, "_task")
+        return dealt.groupBy("_block", "_task").applyInArrow(search, schema.toNullable())
+
+    def candidates(self, queries: DataFrame, among: DataFrame | None = None) -> DataFrame:
         """For each query, a few points among which its ``k`` nearest are sure to be.
 
         The result has both sides' other columns, whose names must differ, and ``squared_distance``.
-        Queries should be few per position.
+        Queries should be few per position. They may have a squared ``_reach`` that is known to be enough.
+        The points of :meth:`nearest_in_own_block` can be given as ``among``, so that they aren't placed again.
         """
         axes, order_by, k = self._wanted.axes, self._wanted.order_by, self._wanted.k
-        asked, offered = (side.drop("space", "_block", *axes).columns for side in (queries, self._points))
+        points = (self._points if among is None else among.select(self._points.columns)).drop("_reach")
+        asked, offered = (side.drop("space", "_block", "_reach", *axes).columns for side in (queries, points))
         # Arrow functions can't take names with dots or backticks in them.
         plain = [f"_asked{i}" for i in range(len(asked))]
         queries = queries.withColumnsRenamed(dict(zip(asked, plain)))
@@ -211,7 +236,7 @@ class PointIndex:
             columns = {name: left[name] for name in plain} | {name: right[name] for name in offered}
             return pa.table(columns | {"squared_distance": squared})
 
-        fields = [*(queries.schema[name] for name in plain), *(self._points.schema[name] for name in offered)]
-        paired = _by_block(self._in_blocks(queries, k), self._points, self._row_bound)
+        fields = [*(queries.schema[name] for name in plain), *(points.schema[name] for name in offered)]
+        paired = _by_block(self._in_blocks(queries, k), points, self._row_bound)
         found = paired.applyInArrow(search, T.StructType(fields).add("squared_distance", "double"))
         return found.toDF(*asked, *offered, "squared_distance")

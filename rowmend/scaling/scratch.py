@@ -67,3 +67,10 @@ def checkpoint_and_measure(df: DataFrame, /, **aggregates: Column) -> tuple[Data
 def stage_and_measure(df: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """:func:`stage` a table, and evaluate aggregates over it in the same pass."""
     return _measuring(stage, df, aggregates)
+
+
+def save_and_measure(
+    save: Callable[[DataFrame], DataFrame], df: DataFrame, /, **aggregates: Column
+) -> tuple[DataFrame, dict]:
+    """Write a table with ``save``, which returns it as saved, and evaluate aggregates over it in the same pass."""
+    return _measuring(save, df, aggregates)

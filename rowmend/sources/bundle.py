@@ -70,6 +70,12 @@ class Bundle:
     def names(self) -> list[str]:
         return sorted(self._tables)
 
+    def in_session(self, spark: SparkSession) -> "Bundle":
+        """This same version, to be read with another session's settings."""
+        other = copy.copy(self)
+        other.spark = spark
+        return other
+
     def _table(self, name: str) -> dict:
         if name not in self:
             raise FileNotFoundError(f"no table named {name} has been published at {self.location}")

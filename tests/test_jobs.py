@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowmend import school
-from rowmend.operators import duplicates, profile, scorecard, statistics, validity
+from rowmend.operators import duplicates, knn, labels, profile, scorecard, statistics, validity
 from rowmend.plans import incremental, publish, register, stages
 from rowmend.queries import duplicates_sql, inputs, scoring_sql, shared_sql
 from rowmend.sources.bundle import Bundle
 from tests.support.compare import assert_rows, duckdb_over
 from tests.support.limits import failing_to_publish
+from tests.support.work import measured_work
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +69,60 @@ def test_a_resumed_run_redoes_only_the_stage_that_died(spark, students, vocabula
     assert outdated.read("raw_data").count() == 3
 
 
+# Made up for the test: a repeated id, a repeated row, a row of nulls, NaN, blank text and a column without values.
+ODD_STUDENTS = [
+    (1, 50.0, 60.0, None, "delhi ", "Fine."),
+    (1, 50.0, 60.0, None, "delhi ", "Fine."),
+    (1, float("nan"), -4.0, None, "Delhi", ""),
+    (2, 170.0, None, None, "", None),
+    (None, None, None, None, None, None),
+]
+
+
+@pytest.mark.parametrize("rows", [ODD_STUDENTS, []], ids=["odd", "empty"])
+def test_a_resumed_run_saves_what_the_single_operators_give(spark, table, vocabulary, tmp_path, rows):
+    raw = table(rows, school.RECORD_SCHEMA)
+    stages.run_stages(spark, raw, vocabulary, tmp_path, stop_after="audit")
+    saved = stages.run_stages(spark, None, vocabulary, tmp_path)
+    clean = saved["repair"].read("clean_data")
+    before, after = (scorecard.by_dimension(scorecard.scorecard(df, school.CHECKS)) for df in (raw, clean))
+    assert_rows(saved["repair"].read("score_comparison"), scorecard.compare(before, after))
+    assert_rows(saved["audit"].read("consistency_map"), labels.consistency_map(raw, "city"))
+    gaps = [(entry["column_name"], entry["missing_after"]) for entry in saved["repair"].notes["repair_summary"]]
+    assert_rows(profile.missing_counts(clean).drop("missing_pct"), gaps)
+    read_back = [
+        (stage, name, len(bundle.read(name).collect()), 2 if stage == "repair" else 1)
+        for stage, bundle in saved.items()
+        for name in bundle.names
+    ]
+    assert_rows(stages.saved_tables(spark, saved), read_back)
+
+
+def test_a_run_does_not_read_the_rows_again_for_what_it_knows(spark, students, vocabulary, tmp_path, monkeypatch):
+    rows, scored = students.count(), []
+    stages.run_stages(spark, students, vocabulary, tmp_path, stop_after="profile")
+    with measured_work(spark) as audit:
+        stages.run_stages(spark, None, vocabulary, tmp_path, stop_after="audit")
+    assert audit["rows_read"] == 2 * rows
+
+    monkeypatch.setattr(stages, "scorecard", lambda df, checks: scored.append(df) or scorecard.scorecard(df, checks))
+    saved = stages.run_stages(spark, None, vocabulary, tmp_path)
+    assert ["/clean_data/" in df.inputFiles()[0] for df in scored] == [True]
+
+    with measured_work(spark) as listing:
+        stages.saved_tables(spark, saved).collect()
+    assert listing["rows_read"] < rows
+
+
+def test_a_neighbour_fill_finds_its_receivers_in_one_pass(spark, tmp_path):
+    marks = spark.range(200).selectExpr("id", "if(id % 10 = 0, NULL, id / 2) AS a", "id / 3 AS b")
+    saved = Bundle(spark, tmp_path).save({"marks": marks}).read("marks")
+    with measured_work(spark) as work:
+        knn.neighbour_fillers(saved, knn.Neighbourhood(["a", "b"], ["a"], tie_break="id"))
+    # The other two passes sample the donors and index them.
+    assert work["rows_read"] == 3 * 200
+
+
 def test_merges_give_one_result_in_any_order_and_however_often(spark, students, feed, sql, tmp_path):
     started = register.start_register(students, tmp_path).read("register")
     batches = [feed.where(F.pmod("submission_id", F.lit(3)) == part) for part in range(3)]
