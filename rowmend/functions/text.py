consistency_score: don't strip text that has no outer white space

Symptom: Scoring free-text columns spent most of its CPU on the caseless form of each distinct value.
Evidence: On 2.4 million rows that stage took 9.4 of 16.8 JVM CPU seconds. Stripping was about a third of the expression's cost, because btrim indexes every character even when it removes nothing.
Fix: Look at the first and last byte, and strip only where one of them is not a visible ASCII character.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 703 -> 409 s, shuffle 0.55 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 37 -> 12 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 2610 -> 951 s, shuffle 2.90 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 78 -> 17 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 622 -> 361 s, shuffle 0.46 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 31 -> 9 s, peak JVM execution memory of a task 201 -> 118 MB.

@@ -31,13 +31,22 @@ def normalise(text: Column | str) -> Column:
     return title_case(strip(text))
 
 
+def _has_visible_ends(text: Column) -> Column:
+    """Whether text starts and ends with a visible ASCII character. Finding the last byte takes no walk through it."""
+    first, last = (F.substring(text.cast("binary"), end, 1).between(b"!", b"~") for end in (1, -1))
+    return first & last
+
+
 def caseless(text: Column | str) -> Column:
     """A form that is far cheaper than :func:`normalise`, and coarser: it is equal wherever that is equal.
 
     Lower case alone would keep ``ß`` apart from ``Ss``, and upper case alone ``ß`` from its capital.
     Spaces are left out, since :func:`title_case` can leave one more of them before ``ŉ``.
+    Stripping indexes every character of a text, so it is skipped where the ends show that it would change nothing.
     """
-    return F.upper(F.replace(F.lower(strip(text)), F.lit(" ")))
+    text = F.col(text) if isinstance(text, str) else text
+    stripped = F.when(_has_visible_ends(text), text).otherwise(strip(text))
+    return F.upper(F.replace(F.lower(stripped), F.lit(" ")))
 
 
 def spelling(text: Column | str) -> Column:

@@ -5,7 +5,7 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from rowmend.functions.text import caseless, normalise
+from rowmend.functions.text import WHITE_SPACE, caseless, normalise
 from rowmend.operators import labels
 from rowmend.scaling.scratch import stage
 from tests.support.compare import assert_rows
@@ -18,6 +18,20 @@ def test_normalising_never_changes_the_caseless_form(table):
     assert_rows(stored.where(caseless("text") != caseless(normalise("text"))), [])
 
 
+def test_white_space_at_either_end_leaves_the_caseless_form_alone(table):
+    places = ("{}a b", "a b{}", "{0} a b {0}", "é{}", "{}é", "{}")
+    padded = [(place.format(space),) for space in ["", *WHITE_SPACE] for place in places]
+    forms = stage(table([*padded, (None,)], "text string")).select(caseless("text")).distinct()
+    assert_rows(forms, [("AB",), ("É",), ("",), (None,)])
+
+
+def test_text_with_visible_ends_is_not_stripped(table, monkeypatch):
+    monkeypatch.setattr("rowmend.functions.text.strip", lambda _: F.raise_error("text was stripped").cast("string"))
+    # Made up for the test.
+    notes = table([("Didn’t hand it in.",), ("Très bien",)], "note string")
+    assert_rows(notes.select(caseless("note")), [("DIDN’THANDITIN.",), ("TRÈSBIEN",)])
+
+
 def test_the_counts_are_those_of_normalising_every_spelling(table):
     # Made up for the test: letters with irregular cases, white space, blank text, nulls and repeats.
     texts = [*map("".join, product(["", *"sSßẞſiIıİσςΣ-' \u00a0\u0307"], repeat=3)), "-ŉ", "- ʼn", None, None]
