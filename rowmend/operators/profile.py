@@ -4,16 +4,27 @@ Missing means null or NaN. Blank text, empty lists and structs of nulls are valu
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowmend.functions.columns import column, local_table, nan_to_null, quoted, text_cells, text_columns, union_by_name
+from rowmend.functions.columns import (
+    column,
+    local_table,
+    nan_to_null,
+    number,
+    numeric_columns,
+    quoted,
+    stack,
+    text_cells,
+    text_columns,
+    union_by_name,
+)
 from rowmend.functions.keys import compact
 from rowmend.functions.numbers import percent, total
 from rowmend.scaling.ordering import number_rows
-from rowmend.scaling.scratch import checkpoint_and_measure
+from rowmend.scaling.scratch import checkpoint_and_measure, save_and_measure
 
 
 def _per_column(df: DataFrame, counts: Sequence[DataFrame]) -> DataFrame:
@@ -58,35 +69,63 @@ def missing_patterns(df: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_values(df: DataFrame, positions: Sequence[int]) -> DataFrame:
-    """For columns of one type, what each distinct value adds to its column's counts."""
-    pairs = ", ".join(f"struct({i} AS column_position, value{i} AS value)" for i in positions)
+def _typed_cells(df: DataFrame, positions: Sequence[int]) -> DataFrame:
+    """One row per cell: its ``column_position``, and ``value0``, ``value1`` and so on, one for each type."""
+    values = df.select(*[compact(df.schema[i]) for i in positions]).toDF(*[f"cell{i}" for i in positions])
+    kinds = dict.fromkeys(field.dataType for field in values.schema)
+    cells = [
+        {"column_position": position}
+        | {f"value{n}": column(field.name) if field.dataType == kind else None for n, kind in enumerate(kinds)}
+        for position, field in zip(positions, values.schema)
+    ]
+    return stack(values, cells)
+
+
+def _distinct_values(df: DataFrame, positions: Sequence[int], count_rows: bool) -> DataFrame:
+    """What each distinct value of these columns adds to its column's counts."""
+    cells = _typed_cells(df, positions)
+    is_gap = " AND ".join(f"{name} IS NULL" for name in cells.columns[1:])
+    if not count_rows:
+        return cells.where(f"NOT ({is_gap})").distinct().selectExpr("column_position", "1 AS unique_values")
     return (
-        df.select(*[compact(df.schema[i]) for i in positions])
-        .toDF(*[f"value{i}" for i in positions])
-        .selectExpr(f"inline(array({pairs}))")
-        .groupBy("column_position", "value")
+        cells.groupBy(*cells.columns)
         .count()
         .selectExpr(
             "column_position",
             "count AS row_count",
-            "if(value IS NULL, count, 0) AS missing_count",
-            "if(value IS NULL, 0, 1) AS unique_values",
+            f"if({is_gap}, count, 0) AS missing_count",
+            f"if({is_gap}, 0, 1) AS unique_values",
         )
     )
 
 
-def profile(df: DataFrame) -> DataFrame:
+def _save_and_count(save: Callable[[DataFrame], DataFrame], df: DataFrame) -> DataFrame:
+    """Write a table, and return each column's rows and gaps as counted on the way."""
+    numbers = numeric_columns(df)
+    values = [number(name) if name in numbers else column(name) for name in df.columns]
+    present = {f"present{i}": F.count(value) for i, value in enumerate(values)}
+    _, measured = save_and_measure(save, df, rows=F.count("*"), **present)
+    counts = [(i, measured["rows"], measured["rows"] - measured[name], 0) for i, name in enumerate(present)]
+    schema = "column_position int, row_count long, missing_count long, unique_values int"
+    return local_table(df.sparkSession, counts, schema)
+
+
+def profile(df: DataFrame, save: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Per column of any type: ``dtype``, ``row_count``, its gaps and its exact ``unique_values``.
 
     Columns are unpivoted type by type. Each is read once, and each shuffled row holds one value,
     where several ``count_distinct`` in one aggregate would pad every value to the table's width.
+
+    If the table is to be written anyway, pass the function that does it as ``save``. Rows and gaps are then
+    counted while it is written. Values need no counter, which leaves room for all numbers to share one scan.
     """
-    by_type = defaultdict(list)
+    together = numeric_columns(df) if save else []
+    scans = defaultdict(list)
     for position, field in enumerate(df.schema):
-        by_type[field.dataType].append(position)
-    values = nan_to_null(df)
-    counted = _per_column(df, [_distinct_values(values, positions) for positions in by_type.values()])
+        scans["numbers" if field.name in together else field.dataType].append(position)
+    values, counts = nan_to_null(df), [_save_and_count(save, df)] if save else []
+    counts += [_distinct_values(values, positions, count_rows=not save) for positions in scans.values()]
+    counted = _per_column(df, counts)
     missing_pct = percent("missing_count", "row_count").alias("missing_pct")
     return counted.select("column_name", "dtype", "row_count", "missing_count", missing_pct, "unique_values")
 

@@ -43,8 +43,8 @@ def _scores(records: DataFrame) -> DataFrame:
 
 
 def _write_profile(draft: Draft, raw: DataFrame, with_listings: bool = False) -> None:
-    def count_values() -> None:
-        counts = checkpoint(profile.profile(raw))
+    def save_and_count_values() -> None:
+        counts = checkpoint(profile.profile(raw, save=partial(draft.replace, "raw_data")))
         listings = {"schema_info": profile.schema_info_of_profile(counts, raw.columns)} if with_listings else {}
         draft.replace_all({"profile_summary": counts.drop("row_count")} | listings)
 
@@ -52,7 +52,7 @@ def _write_profile(draft: Draft, raw: DataFrame, with_listings: bool = False) ->
         summary, gate = statistics.describe_and_gate(raw)
         draft.replace_all({"numeric_summary": summary, "kurtosis_gate": gate.where("column_name = 'attendance_pct'")})
 
-    passes = [partial(draft.replace, "raw_data", raw), count_values]
+    passes = [save_and_count_values]
     if with_listings:
         passes += [summarise_numbers, lambda: draft.replace("text_values", profile.text_values(raw))]
     side_by_side(raw.sparkSession, *passes)

@@ -7,6 +7,7 @@ from rowmend import school
 from rowmend.operators import duplicates, knn, labels, profile, scorecard, statistics, validity
 from rowmend.plans import incremental, publish, register, stages
 from rowmend.queries import duplicates_sql, inputs, scoring_sql, shared_sql
+from rowmend.scaling.scratch import stage
 from rowmend.sources.bundle import Bundle
 from tests.support.compare import assert_rows, duckdb_over
 from tests.support.limits import failing_to_publish
@@ -51,6 +52,30 @@ def test_shared_passes_give_the_listings_of_the_single_operators(students, tmp_p
     assert_rows(audited.read("completeness"), scorecard.completeness_by_column(students))
 
 
+def test_the_profile_stage_reads_all_numbers_in_one_scan(spark, table, vocabulary, tmp_path):
+    raw = stage(table([(i, 50.0, 60.0, 90.0, "Delhi", None) for i in range(1_000)], school.RECORD_SCHEMA))
+    with measured_work(spark) as work:
+        stages.run_stages(spark, raw, vocabulary, tmp_path, stop_after="profile")
+    assert work["rows_read"] == 3 * 1_000
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_counting_gaps_while_saving_gives_the_same_profile(table, copies):
+    # Made up for the test: ids that are one double, signed zeros, NaN, blank and long text, and a row of nulls.
+    rows = [
+        (2**53, 0.0, float("nan"), None, "", "long " * 100),
+        (2**53 + 1, -0.0, 1.0, None, "Delhi", "long " * 100 + "!"),
+        (1, 1.0, float("inf"), None, "delhi", "Delhi"),
+        (None,) * 6,
+    ]
+    raw = table(rows * copies, school.RECORD_SCHEMA)
+    profiled = profile.profile(raw, save=stage)
+    assert_rows(profiled, profile.profile(raw))
+    counts = zip(raw.columns, (1, 1, 2, 4, 1, 1), (3, 2, 2, 0, 3, 3))
+    expected = [(name, gaps * copies, distinct if copies else 0) for name, gaps, distinct in counts]
+    assert_rows(profiled.select("column_name", "missing_count", "unique_values"), expected)
+
+
 def test_a_resumed_run_redoes_only_the_stage_that_died(spark, students, vocabulary, tmp_path):
     with pytest.raises(FileNotFoundError, match="stage profile has not finished"):
         stages.run_stages(spark, None, vocabulary, tmp_path)
