imputation_backtest: shuffle only what the cases near a block border need

Symptom: The backtest shuffled about twice the size of its input.
Evidence: On 400,000 results, 35 of 64 shuffled MB served the 9% of cases near a block border: all cases moved a second time, then 641,394 candidate rows, then whole neighbour lists for a join.
Fix: Search across borders only among the cases within reach, send each candidate once to the block that asked for it, and predict there. Only crowded positions are still joined back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1291 -> 623 s, shuffle 5.26 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 453 -> 106 MB; at 6 GB of input CPU 4150 -> 1743 s, shuffle 31.14 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 59 -> 15 s, peak JVM execution memory of a task 419 -> 201 MB; with hot keys, at 1 GB of input CPU 1162 -> 587 s, shuffle 5.27 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 453 -> 104 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmend.functions.columns import aggregate_into_rows, as_doubles, number, quoted, union_by_name
@@ -64,21 +64,11 @@ def _centre_statistics(cases: DataFrame) -> Lookup:
     return Lookup(order_statistics(cases, ["space"], middle_ranks, [F.sum("value").alias("value_sum")]), ["space"])
 
 
-def _nearest_cases(index: PointIndex, searched: DataFrame, axes: Sequence[str], k: int) -> Lookup:
-    """For each position that its own block didn't settle, its ``k`` nearest cases in order."""
-    own = [f"own_{axis}" for axis in axes]
-    positions = searched.where("NOT settled").select("space", *axes, "_reach").distinct()
-    by_distance = Window.partitionBy(*own).orderBy("squared_distance", "case_id")
-    # Listing them in the same window saves the second shuffle that grouping by doubles would take.
-    whole = by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    listed = (
-        index.candidates(positions.withColumns(dict(zip(own, map(F.col, axes)))), among=searched)
-        .withColumn("place", F.row_number().over(by_distance))
-        .where(f"place <= {k}")
-        .withColumn("nearest", F.collect_list(F.struct("case_id", "value")).over(whole))
-        .where("place = 1")
-    )
-    return Lookup(listed.select(*own, "nearest").toDF(*axes, "nearest"), axes)
+def _nearest_cases(index: PointIndex, searched: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """The cases that their own block didn't settle, with their ``nearest`` in order. One case asks for a crowd."""
+    asking = searched.where("NOT settled AND (leads_crowd OR NOT crowded)")
+    needed = ["space", *axes, "_block", "_reach", "case_id", "value", "crowded", "leads_crowd"]
+    return index.nearest_across_borders(asking.select(needed), searched)
 
 
 def _with_neighbour_means(cases: DataFrame, ks: Sequence[int]) -> DataFrame:
@@ -89,13 +79,20 @@ def _with_neighbour_means(cases: DataFrame, ks: Sequence[int]) -> DataFrame:
 
 
 def _predicted_by_neighbours(cases: DataFrame, axes: Sequence[str], ks: Sequence[int], case_count: int) -> DataFrame:
-    """Every case with its ``knn_<k>`` predictions. Neighbours are only shuffled for positions that stay unsettled."""
-    wanted = Nearest(axes, ["case_id"], max(ks) + 1)
-    index = PointIndex.build(cases, wanted, case_count)
-    searched = checkpoint(_with_neighbour_means(index.nearest_in_own_block(), ks))
-    nearest = _nearest_cases(index, searched, axes, wanted.k)
-    unsettled = nearest.attach(cases if nearest.is_small else nearest.sieve(cases)).where("nearest IS NOT NULL")
-    return union_by_name([searched.where("settled"), _with_neighbour_means(unsettled, ks)])
+    """Every case with its ``knn_<k>`` predictions, which are made in the task that finds its neighbours.
+
+    The search leaves out cases of crowded positions, so only their lists are kept and joined back to the cases.
+    """
+
+    def predicted(listed: DataFrame) -> DataFrame:
+        return checkpoint(_with_neighbour_means(listed.selectExpr("*", "if(leads_crowd, nearest, NULL) AS shared"), ks))
+
+    index = PointIndex.build(cases, Nearest(axes, ["case_id"], max(ks) + 1), case_count)
+    searched = predicted(index.nearest_in_own_block())
+    found = union_by_name([searched.where("settled"), predicted(_nearest_cases(index, searched, axes))])
+    crowds = Lookup(found.where("leads_crowd").selectExpr(*axes, "shared AS nearest"), axes)
+    in_crowds = crowds.attach(cases if crowds.is_small else crowds.sieve(cases)).where("nearest IS NOT NULL")
+    return union_by_name([found.where("NOT crowded"), _with_neighbour_means(in_crowds, ks)])
 
 
 def _predictions(ks: Sequence[int]) -> dict[str, str]:

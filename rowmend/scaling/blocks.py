@@ -68,10 +68,15 @@ class BlockLayout:
                     yield placed(some[row], self.shared_blocks + leaf)
 
 
+def _places(points: pa.Table, axes: Sequence[str]) -> np.ndarray:
+    """Rows that are equal for the points at one position of one space."""
+    return np.column_stack([_tree_of(points, pc.unique(points["space"])), _positions(points, axes)])
+
+
 def _in_tie_order(points: pa.Table, axes: Sequence[str], order_by: Sequence[str], k: int) -> pa.Table:
     """The points sorted by ``order_by``, without those that come after ``k`` others at their position."""
     points = points.sort_by([(name, "ascending") for name in order_by], null_placement="at_start")
-    places = np.column_stack([_tree_of(points, pc.unique(points["space"])), _positions(points, axes)])
+    places = _places(points, axes)
     together = np.lexsort(places.T)
     needed = np.ones(len(points), dtype=bool)
     needed[together[k:]] = (places[together[k:]] != places[together[:-k]]).any(axis=1)
@@ -97,23 +102,49 @@ def search_block(
     return queries.take(query), points.take(point), squared
 
 
+def _numbered(rows: pa.Table) -> pa.Table:
+    return rows.append_column("_row", [np.arange(len(rows))])
+
+
+def _as_lists(found: pa.Table, listed: Sequence[str], counts: np.ndarray) -> pa.ListArray:
+    """The ``listed`` columns of the points that were found, cut into lists of these lengths."""
+    entries = pa.StructArray.from_arrays([found[name].combine_chunks() for name in listed], listed)
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), entries)
+
+
+def list_nearest(
+    queries: pa.Table, points: pa.Table, axes: Sequence[str], order_by: Sequence[str], k: int, listed: Sequence[str]
+) -> pa.Table:
+    """The queries, each with the ``listed`` columns of its ``k`` ``nearest`` among the points, in order."""
+    asking, found, _ = search_block(_numbered(queries.select(["space", *axes, "_reach"])), points, axes, order_by, k)
+    counts = np.bincount(asking["_row"].to_numpy(), minlength=len(queries))
+    return queries.append_column("nearest", _as_lists(found, listed, counts))
+
+
 def search_own_block(
     points: pa.Table, axes: Sequence[str], order_by: Sequence[str], k: int, listed: Sequence[str]
 ) -> pa.Table:
     """The first ``k`` points at each position of a block, with the ``listed`` columns of their ``nearest`` in it.
 
-    Their ``_reach`` to the block's border becomes the squared distance to the ``k``-th of those, or
-    infinity. A point is ``settled`` if that is the shorter one and fewer than ``k`` points lie at its position.
+    Their ``_reach`` to the block's border becomes their ``_depth``, and ``_reach`` the squared distance to the
+    ``k``-th of those, or infinity. A point is ``settled`` if that is the shorter one. The points that an unsettled
+    one lists are needed again, and so count as lying on the border. A position with ``k`` points is ``crowded``,
+    and the first of them ``leads_crowd``.
     """
     points = _in_tie_order(points, axes, order_by, k)
-    reach = np.full(len(points), np.inf)
-    queries = points.select(["space", *axes]).append_column("_row", [np.arange(len(points))])
-    asking, found, squared = search_block(queries.append_column("_reach", [reach]), points, axes, order_by, k)
+    # The depth of a point with an infinite coordinate can be NaN, which this makes 0.
+    reach, depth = np.full(len(points), np.inf), np.fmax(points["_reach"].to_numpy(), 0)
+    queries = _numbered(points.select(["space", *axes])).append_column("_reach", [reach])
+    offered = _numbered(points.drop_columns(["_block", "_reach"]))
+    asking, found, squared = search_block(queries, offered, axes, order_by, k)
     counts = np.bincount(asking["_row"].to_numpy(), minlength=len(points))
-    ends = np.cumsum(counts)
-    reach[counts == k] = squared[ends[counts == k] - 1]
+    reach[counts == k] = squared[np.cumsum(counts)[counts == k] - 1]
     # A point with an infinite coordinate has no neighbour in any block, not even itself.
-    settled = (counts == 0) | ((reach > 0) & (reach < points["_reach"].to_numpy()))
-    entries = pa.StructArray.from_arrays([found[name].combine_chunks() for name in listed], listed)
-    added = {"_reach": reach, "nearest": pa.ListArray.from_arrays(np.append(0, ends), entries), "settled": settled}
-    return pa.table({name: points[name] for name in points.column_names} | added)
+    settled = (counts == 0) | (reach < depth)
+    depth[found["_row"].to_numpy()[np.repeat(~settled, counts)]] = 0
+    crowded, leads_crowd = reach == 0, np.zeros(len(points), dtype=bool)
+    _, firsts = np.unique(_places(points, axes)[crowded], axis=0, return_index=True)
+    leads_crowd[np.flatnonzero(crowded)[firsts]] = True
+    added = {"_reach": reach, "_depth": depth, "settled": settled, "crowded": crowded, "leads_crowd": leads_crowd}
+    searched = pa.table({name: points[name] for name in points.column_names} | added)
+    return searched.append_column("nearest", _as_lists(found, listed, counts))

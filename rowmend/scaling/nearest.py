@@ -12,7 +12,8 @@
    many is searched by several tasks. A task gives at most ``k`` candidates per query.
 
 Points that look for their own neighbours first search the block that they are in. That settles all
-but those near its border, and tells these a much shorter reach.
+but those near its border, and tells these a much shorter reach. Only the points near a border are shuffled
+again, and a candidate goes back once to each block that asked for it, not once per query.
 
 From about a billion points on, a bounded sample can't cut blocks small enough. Each block
 is then cut again inside tasks, by a finer sample that stays on the cluster.
@@ -25,13 +26,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from rowmend.functions.keys import by_chance
-from rowmend.scaling.blocks import BlockLayout, search_block, search_own_block
+from rowmend.scaling.blocks import BlockLayout, list_nearest, search_block, search_own_block
 from rowmend.scaling.kdforest import KdForest
 from rowmend.scaling.lookup import Lookup
 from rowmend.scaling.scratch import checkpoint, checkpoint_and_measure, stage_and_measure
@@ -199,34 +200,72 @@ class PointIndex:
             placed = _by_block(rehashed, self._fine_sample, self._row_bound).applyInArrow(place_again, unplaced.schema)
         return placed.drop("_space_hash")
 
+    def _per_block(self, df: DataFrame) -> GroupedData:
+        tasks, _ = _split_up(df, self._row_bound)
+        dealt = df.withColumn("_task", F.expr(f"int(_block % {tasks})")).repartitionById(tasks, "_task")
+        return dealt.groupBy("_block", "_task")
+
+    @property
+    def _listed(self) -> T.StructType:
+        """What a list of the nearest tells of each point."""
+        return self._points.drop("space", "_block", "_reach", *self._wanted.axes).schema
+
     def nearest_in_own_block(self) -> DataFrame:
         """The first ``k`` points at each position, each with the other columns of its block's ``nearest``, in order.
 
-        Where a position is ``settled``, these are its ``k`` nearest of all, and none of its points is
-        left out. Any other has to ask for :meth:`candidates` within its ``_reach``. The index must
-        be a built one, not a loaded one.
+        Where a position is ``settled``, these are its ``k`` nearest of all. Any other has to ask for the
+        :meth:`nearest_across_borders`. Points are only left out where a position is ``crowded``, and there
+        exactly one of those that remain ``leads_crowd``. The index must be a built one, not a loaded one.
         """
-        axes, order_by, k = self._wanted.axes, self._wanted.order_by, self._wanted.k
-        listed = self._points.drop("space", "_block", "_reach", *axes).schema
-        schema = T.StructType([*self._points.schema]).add("nearest", T.ArrayType(listed)).add("settled", "boolean")
+        axes, order_by, k, listed = self._wanted.axes, self._wanted.order_by, self._wanted.k, self._listed
+        added = T.StructType.fromDDL("_depth double, settled boolean, crowded boolean, leads_crowd boolean")
+        schema = T.StructType([*self._points.schema, *added]).add("nearest", T.ArrayType(listed))
 
         def search(block: pa.Table) -> pa.Table:
             return search_own_block(block.drop_columns("_task"), axes, order_by, k, listed.names)
 
-        tasks, _ = _split_up(self._points, self._row_bound)
-        dealt = self._points.withColumn("_task", F.expr(f"int(_block % {tasks})")).repartitionById(tasks, "_task")
-        return dealt.groupBy("_block", "_task").applyInArrow(search, schema.toNullable())
+        return self._per_block(self._points).applyInArrow(search, schema.toNullable())
+
+    def _near_borders(self, searched: DataFrame, queries: DataFrame) -> DataFrame:
+        """The points that lie no deeper in their block than a query from another ``_home`` block can reach."""
+        visits = self._in_blocks(queries, self._wanted.k).where("_block <> _home")
+        deepest = Lookup(visits.groupBy("_block").agg(F.max("_reach").alias("_deepest")), ["_block"])
+        if not deepest.is_small:
+            # The join would shuffle more points than it spares.
+            return searched
+        return searched.join(F.broadcast(deepest.table), "_block", "left").where("_depth <= coalesce(_deepest, 0)")
+
+    def nearest_across_borders(self, unsettled: DataFrame, searched: DataFrame) -> DataFrame:
+        """Some ``unsettled`` points, each with its ``k`` ``nearest`` of all.
+
+        ``searched`` is the result of :meth:`nearest_in_own_block` without its lists, and ``unsettled`` is a part
+        of it. No two points may be equal in all columns.
+        """
+        axes, order_by, k, listed = self._wanted.axes, self._wanted.order_by, self._wanted.k, self._listed
+        queries = unsettled.selectExpr("space", *axes, "_reach", "_block AS _home")
+        offers = self.candidates(queries.distinct(), self._near_borders(searched, queries), with_positions=True)
+        # Queries that lie close together have most of their candidates in common.
+        gathered = offers.drop("squared_distance").distinct().withColumnRenamed("_home", "_block")
+
+        def search(asking: pa.Table, points: pa.Table) -> pa.Table:
+            return list_nearest(asking.drop_columns("_task"), points, axes, order_by, k, listed.names)
+
+        schema = T.StructType([*unsettled.schema]).add("nearest", T.ArrayType(listed))
+        return self._per_block(unsettled).cogroup(self._per_block(gathered)).applyInArrow(search, schema.toNullable())
 
-    def candidates(self, queries: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    def candidates(self, queries: DataFrame, among: DataFrame | None = None, with_positions: bool = False) -> DataFrame:
         """For each query, a few points among which its ``k`` nearest are sure to be.
 
         The result has both sides' other columns, whose names must differ, and ``squared_distance``.
         Queries should be few per position. They may have a squared ``_reach`` that is known to be enough.
         The points of :meth:`nearest_in_own_block` can be given as ``among``, so that they aren't placed again.
+        ``with_positions`` adds each point's ``space`` and axes to the result.
         """
         axes, order_by, k = self._wanted.axes, self._wanted.order_by, self._wanted.k
         points = (self._points if among is None else among.select(self._points.columns)).drop("_reach")
         asked, offered = (side.drop("space", "_block", "_reach", *axes).columns for side in (queries, points))
+        if with_positions:
+            offered = ["space", *axes, *offered]
         # Arrow functions can't take names with dots or backticks in them.
         plain = [f"_asked{i}" for i in range(len(asked))]
         queries = queries.withColumnsRenamed(dict(zip(asked, plain)))

@@ -62,3 +62,25 @@ def test_the_neighbours_of_most_cases_are_not_shuffled(spark, table):
     with measured_work(spark) as work:
         _neighbour_errors(table, _scattered(12_000)).collect()
     assert 0 < work["rows_shuffled"] < 8 * 12_000
+
+
+def test_cases_near_a_border_share_the_candidates_that_are_shuffled(spark, table):
+    with measured_work(spark) as work:
+        _neighbour_errors(table, _scattered(30_000)).collect()
+    assert 0 < work["rows_shuffled"] < 6 * 30_000
+
+
+def test_crowded_positions_inside_a_block_are_searched_once(spark, table):
+    rows = [(i, i * 7 % 1009 / 10, float(i % 20), float(i // 20 % 20)) for i in range(8_000)]
+    with measured_work(spark) as work:
+        errors = _neighbour_errors(table, rows).collect()
+    assert_rows(table(errors, "method string, cases long, mae double, rmse double"), _brute_force(rows))
+    assert 0 < work["rows_shuffled"] < 4 * 8_000
+
+
+def test_cases_with_one_id_do_not_predict_each_other(table):
+    # Made up for the test: a repeated id and a row without one.
+    rows = [(1, 10.0, 0.0, 0.0), (1, 20.0, 1.0, 0.0), (2, 40.0, 5.0, 0.0), (None, 99.0, 0.5, 0.0)]
+    nearest_one = ("knn_1", 3, 70 / 3, math.sqrt(1700 / 3))
+    all_others = [(f"knn_{k}", 3, 25.0, math.sqrt(1925 / 3)) for k in (5, 15)]
+    assert_rows(_neighbour_errors(table, rows), [nearest_one, *all_others])
